@@ -1,6 +1,6 @@
 """The pedestrian network: segments of walkable ways, and the edges and turns that follow."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,6 @@ from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import haversine_mm, is_placed
 from footreach.functions.sql import literal
 from footreach.operators import rules
-from footreach.operators.frames import union_all
 from footreach.operators.profile import DEFAULT_PROFILE, Profile, Rule
 from footreach.sources.scratch import stage
 
@@ -25,20 +24,24 @@ class Network:
     - ``forward_ms``, ``backward_ms``: weights, null if closed; two ``*_restricted`` flags.
     - ``u_turn_ms``, ``signal_ms``, ``entry_ms``: the turn costs of its profile.
 
-    ``surcharged`` says that ``entry_ms`` is not 0 everywhere. ``custom_turns`` holds the turns
-    if a caller's rule changed them, so that they no longer follow from the segments.
+    ``surcharged`` says that ``entry_ms`` is not 0 everywhere. Turns follow from the segments,
+    unless a caller's ``turn_rule`` changes them or such changed turns were loaded as a table.
     """
 
     segments: DataFrame
     scope: tuple[str, ...] = ()
     plane: Albers = PLANE
     surcharged: bool = False
-    custom_turns: DataFrame | None = None
+    turn_rule: Rule | None = None
+    stored_turns: DataFrame | None = None
+
+    @property
+    def has_custom_turns(self) -> bool:
+        return self.turn_rule is not None or self.stored_turns is not None
 
     def staged(self) -> "Network":
         """The same network with its segments computed once, for jobs that read them often."""
-        turns = None if self.custom_turns is None else stage(self.custom_turns, "turns")
-        return replace(self, segments=stage(self.segments, "segments"), custom_turns=turns)
+        return replace(self, segments=stage(self.segments, "segments"))
 
     def nodes(self) -> DataFrame:
         """The nodes at an end of an edge; ``startpoint`` is true if any of their edges is one."""
@@ -65,27 +68,8 @@ class Network:
 
         ``penalty_ms`` is the delay; ``weight_ms`` adds the surcharge for a restricted way.
         """
-        return self._derive_turns() if self.custom_turns is None else self.custom_turns
-
-    def with_turn_rule(self, rule: Rule) -> "Network":
-        """The network with its turns changed by a caller's rule."""
-        return replace(self, custom_turns=self._derive_turns(rule))
-
-    def without_barriers(self) -> "Network":
-        """The network as it would be with every fence, wall and gate open."""
-        if self.custom_turns is not None:
-            raise ValueError("custom turns already reflect the barriers; use a node rule instead")
-        opened = self.segments.drop("barrier1", "barrier2")
-        return replace(self, segments=opened.selectExpr("*", "false barrier1", "false barrier2"))
-
-    def _directed(self) -> DataFrame:
-        directions = """stack(2,
-            true, node1, node2, forward_ms, forward_restricted, barrier2, signal2,
-            false, node2, node1, backward_ms, backward_restricted, barrier1, signal1
-        ) AS (forward, src, dst, weight_ms, restricted, dst_barrier, dst_signal)"""
-        return self.segments.selectExpr("*", directions).where("weight_ms IS NOT NULL")
-
-    def _derive_turns(self, rule: Rule | None = None) -> DataFrame:
+        if self.stored_turns is not None:
+            return self.stored_turns
         edges, key = self._directed(), ("way_id", "seq", "forward")
         arriving = edges.selectExpr(
             *self.scope,
@@ -107,7 +91,7 @@ class Network:
             .where("u_turn OR NOT dst_barrier")
             .selectExpr("*", "coalesce(wait_ms, if(u_turn, u_turn_ms, 0L)) AS penalty_ms")
         )
-        return (turns.transform(rule) if rule else turns).selectExpr(
+        return (turns.transform(self.turn_rule) if self.turn_rule else turns).selectExpr(
             *self.scope,
             *(f"{side}_{name}" for side in ("from", "to") for name in key),
             "via_node",
@@ -116,6 +100,27 @@ class Network:
             "bigint(penalty_ms) + if(to_restricted AND NOT from_restricted, entry_ms, 0) weight_ms",
         )
 
+    def on_ways(self, ways: DataFrame, scope: Sequence[str] = ()) -> "Network":
+        """The part of a newly built network on the given ways, once for each of their scopes."""
+        if self.stored_turns is not None:
+            raise ValueError("stored turns cannot follow a change of ways; build the network anew")
+        kept = self.segments.join(ways.select("way_id", *scope), "way_id")
+        return replace(self, segments=kept, scope=(*self.scope, *scope))
+
+    def without_barriers(self) -> "Network":
+        """The network as it would be with every fence, wall and gate open."""
+        if self.stored_turns is not None:
+            raise ValueError("stored turns already reflect the barriers; build the network anew")
+        opened = self.segments.drop("barrier1", "barrier2")
+        return replace(self, segments=opened.selectExpr("*", "false barrier1", "false barrier2"))
+
+    def _directed(self) -> DataFrame:
+        directions = """stack(2,
+            true, node1, node2, forward_ms, forward_restricted, barrier2, signal2,
+            false, node2, node1, backward_ms, backward_restricted, barrier1, signal1
+        ) AS (forward, src, dst, weight_ms, restricted, dst_barrier, dst_signal)"""
+        return self.segments.selectExpr("*", directions).where("weight_ms IS NOT NULL")
+
 
 def build_network(
     nodes: DataFrame,
@@ -147,28 +152,7 @@ def build_network(
         f"{literal(int(profile.signal_ms))} AS signal_ms",
         f"{literal(profile.entry_ms)} AS entry_ms",
     )
-    network = Network(segments, tuple(scope), plane, surcharged=profile.entry_ms > 0)
-    return network.with_turn_rule(profile.turn_rule) if profile.turn_rule else network
-
-
-def stack_networks(networks: Mapping[str, Network], column: str) -> Network:
-    """Networks over one plane and scope as a single one, with their names in a new scope column."""
-
-    def named(frames: Sequence[DataFrame]) -> DataFrame:
-        return union_all(
-            frame.selectExpr(f"{literal(name)} AS {column}", "*")
-            for name, frame in zip(networks, frames, strict=True)
-        )
-
-    parts = list(networks.values())
-    has_custom_turns = any(part.custom_turns is not None for part in parts)
-    return Network(
-        named([part.segments for part in parts]),
-        (column, *parts[0].scope),
-        parts[0].plane,
-        any(part.surcharged for part in parts),
-        named([part.turns() for part in parts]) if has_custom_turns else None,
-    )
+    return Network(segments, tuple(scope), plane, profile.entry_ms > 0, profile.turn_rule)
 
 
 def _node_pairs(rated_ways: DataFrame, profile: Profile, scope: Sequence[str]) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Polygons for maps: merged stop buffers, and the area within a walk of each stop.
+"""Outlines for maps, and the union of buffers as one.
 
 An outline has ``polygons`` (parts, their closed rings, their ``[x, y]`` positions on the plane),
 the same as ``wkt``, and ``n_holes``, ``area_m2`` and ``perimeter_m``.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,6 @@ from footreach.functions import planar
 from footreach.functions.sql import double
 from footreach.kernels import rings
 from footreach.operators.frames import aggregate, attach, union_all
-from footreach.operators.network import Network
-from footreach.operators.routing import nodes_within, tile_network
 from footreach.operators.spatial import radius_join
 from footreach.sources.scratch import stage
 
@@ -27,7 +25,6 @@ _OUTLINE = (
 )
 _MIN_HOLE_M2 = 1.0
 _SLACK = 1e-9
-_WALKSHED_CELL_M = 25.0
 
 
 def dissolve_buffers(points: DataFrame, group: str, radius: float, sides: int) -> DataFrame:
@@ -58,77 +55,29 @@ def dissolve_buffers(points: DataFrame, group: str, radius: float, sides: int) -
         first, last = corners[side.astype(int)], corners[(side.astype(int) + 1) % sides]
         return rings.stitch_rings(*(x + 1j * y + first + t * (last - first) for t in (start, finish)))
 
-    return _outlines(stretches, chain)
+    return draw_outlines(stretches, chain)
 
 
-def walkshed_outlines(
-    origins: DataFrame, id_column: str, network: Network, minutes: Sequence[int]
-) -> DataFrame:
-    """Per snapped origin and number of ``minutes``, a smooth outline around the streets in reach.
-
-    Streets count as far as they can be walked in time, also partway along a segment. They are
-    drawn on a 25 m grid and widened by one cell, so an outline's size is bounded by the walk.
-    """
-    if network.scope or network.surcharged or network.custom_turns is not None:
-        raise ValueError("outlines are drawn for a single network with plain turn costs")
-    limit_ms = 60_000 * max(minutes)
-    stretches = _walked_stretches(origins, id_column, network, limit_ms)
-    cell = double(_WALKSHED_CELL_M)
-    share = f"least(coalesce(try_divide({limit_ms} - start_ms, weight_ms), 1D), 1D)"
-    samples = (
-        stretches.where(f"weight_ms IS NOT NULL AND start_ms <= {limit_ms}")
-        .selectExpr("*", f"{share} AS share")
-        .selectExpr("*", f"floor(share * hypot(x2 - x1, y2 - y1) / {cell}) + 1 AS steps")
-        .selectExpr("*", "explode(sequence(0, steps)) AS step")
-        .selectExpr("*", "share * step / steps AS along")
-        .selectExpr(
-            id_column,
-            f"floor((x1 + along * (x2 - x1)) / {cell}) AS cell_x",
-            f"floor((y1 + along * (y2 - y1)) / {cell}) AS cell_y",
-            "round(start_ms + along * weight_ms) AS at_ms",
-        )
-    )
-    cells = aggregate(samples, [id_column, "cell_x", "cell_y"], "min(at_ms) AS at_ms")
-    bands = f"explode(array({', '.join(str(int(each)) for each in minutes)})) AS minutes"
-    reached = aggregate(
-        cells.selectExpr("*", bands).where("at_ms <= 60000 * minutes"),
-        [id_column, "minutes"],
-        "flatten(collect_list(array(double(cell_x), double(cell_y)))) AS numbers",
-    )
-
-    def draw(numbers: np.ndarray) -> list[np.ndarray]:
-        found = rings.outline_cells(numbers[::2] + 1j * numbers[1::2])
-        return [ring * _WALKSHED_CELL_M for ring in found]
+def draw_outlines(groups: DataFrame, to_rings: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """Replace each row's ``numbers`` by the outline that ``to_rings`` makes of them."""
+    added = StructType.fromDDL(_OUTLINE)
+    schema = StructType([*groups.drop("numbers").schema, *added])
+    arrow_schema = to_arrow_schema(added)
 
-    return _outlines(reached, draw)
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [_measured(to_rings(each.values.to_numpy())) for each in batch["numbers"]]
+            outlines = pa.RecordBatch.from_pylist(rows, arrow_schema)
+            columns = [*batch.drop_columns("numbers").columns, *outlines.columns]
+            yield pa.record_batch(columns, names=schema.names)
 
+    def listed(items: str, name: str, text: str) -> str:
+        return f"'(' || array_join(transform({items}, {name} -> {text}), ', ') || ')'"
 
-def _walked_stretches(
-    origins: DataFrame, id_column: str, network: Network, limit_ms: int
-) -> DataFrame:
-    """Straight stretches that an origin starts on at ``start_ms`` and covers in ``weight_ms``."""
-    toll = "CASE WHEN barrier{0} THEN NULL WHEN signal{0} THEN signal_ms ELSE 0L END"
-    edges = network.segments.selectExpr(
-        "way_id",
-        "seq",
-        f"""stack(2,
-            true, node1, x1, y1, x2, y2, forward_ms, {toll.format(1)},
-            false, node2, x2, y2, x1, y1, backward_ms, {toll.format(2)}
-        ) AS (forward, node_id, x1, y1, x2, y2, weight_ms, toll_ms)""",
-    )
-    nodes = nodes_within(tile_network(network), origins, id_column, limit_ms)
-    onward = attach(nodes.selectExpr(id_column, "node_id", "weight_ms at_ms"), edges, ["node_id"])
-    first = origins.select(id_column, "way_id", "seq", "fraction").join(edges, ["way_id", "seq"])
-    first = first.selectExpr("*", "if(forward, fraction, 1 - fraction) AS behind").selectExpr(
-        id_column,
-        "x1 + behind * (x2 - x1) AS x1",
-        "y1 + behind * (y2 - y1) AS y1",
-        "x2",
-        "y2",
-        "(1 - behind) * weight_ms AS weight_ms",
-        "0L AS start_ms",
-    )
-    return first.union(onward.selectExpr(*first.columns[:-1], "at_ms + toll_ms AS start_ms"))
+    ring = listed("ring", "p", "concat_ws(' ', p[0]::decimal(20, 6), p[1]::decimal(20, 6))")
+    wkt = f"""if(size(polygons) = 1, 'POLYGON ' || {listed("polygons[0]", "ring", ring)},
+        'MULTIPOLYGON ' || {listed("polygons", "part", listed("part", "ring", ring))})"""
+    return groups.mapInArrow(assemble, schema).selectExpr("*", f"{wkt} AS wkt")
 
 
 def _outermost_in_crowds(spots: DataFrame, group: str, radius: float, sides: int) -> DataFrame:
@@ -189,28 +138,6 @@ def _exposed(
     return gaps.where(f"finish > start + {slack}")
 
 
-def _outlines(groups: DataFrame, to_rings: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
-    """Replace each row's ``numbers`` by the outline that ``to_rings`` makes of them."""
-    added = StructType.fromDDL(_OUTLINE)
-    schema = StructType([*groups.drop("numbers").schema, *added])
-    arrow_schema = to_arrow_schema(added)
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [_measured(to_rings(each.values.to_numpy())) for each in batch["numbers"]]
-            outlines = pa.RecordBatch.from_pylist(rows, arrow_schema)
-            columns = [*batch.drop_columns("numbers").columns, *outlines.columns]
-            yield pa.record_batch(columns, names=schema.names)
-
-    def listed(items: str, name: str, text: str) -> str:
-        return f"'(' || array_join(transform({items}, {name} -> {text}), ', ') || ')'"
-
-    ring = listed("ring", "p", "concat_ws(' ', p[0]::decimal(20, 6), p[1]::decimal(20, 6))")
-    wkt = f"""if(size(polygons) = 1, 'POLYGON ' || {listed("polygons[0]", "ring", ring)},
-        'MULTIPOLYGON ' || {listed("polygons", "part", listed("part", "ring", ring))})"""
-    return groups.mapInArrow(assemble, schema).selectExpr("*", f"{wkt} AS wkt")
-
-
 def _measured(found: list[np.ndarray]) -> dict:
     areas = [rings.signed_area(ring) for ring in found]
     return {

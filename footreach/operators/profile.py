@@ -4,9 +4,14 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, fields
 from fractions import Fraction
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+
+from footreach.functions.sql import literal
+from footreach.operators.frames import union_all
+from footreach.session import side_by_side
 
 Rule = Callable[[DataFrame], DataFrame]
 
@@ -164,11 +169,21 @@ class Profile:
 DEFAULT_PROFILE = Profile()
 
 
-def read_profiles(table: DataFrame) -> dict[str, Profile]:
-    """Profiles by ``profile_name``, from a settings table with one hand-written row for each."""
-    return {
-        row.profile_name: Profile.from_settings(row.asDict()) for row in table.toLocalIterator()
-    }
+def for_each_profile(settings: DataFrame, job: Callable[[Profile], DataFrame]) -> DataFrame:
+    """Run a job under every profile of a settings table, with ``profile_name`` before its rows.
+
+    A profile is configuration: its row is read by the application and becomes constants in the
+    job's plan, so no table is joined with it.
+    """
+
+    def run(row: Row) -> DataFrame:
+        result = job(Profile.from_settings(row.asDict()))
+        return result.selectExpr(f"{literal(row.profile_name)} AS profile_name", "*")
+
+    runs = [partial(run, row) for row in settings.toLocalIterator()]
+    if not runs:
+        return run(Row(profile_name="")).where("false")
+    return union_all(side_by_side(settings.sparkSession, *runs))
 
 
 def _usable(name: str, value: Any) -> Any:

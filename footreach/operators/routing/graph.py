@@ -43,7 +43,7 @@ class Graph:
 
 def build_graph(network: Network) -> Graph:
     """The smallest graph whose least-cost paths are those of the network."""
-    if network.custom_turns is not None:
+    if network.has_custom_turns:
         return _graph_of_turns(network)
     if network.surcharged:
         return _graph_of_layers(network)
@@ -52,6 +52,11 @@ def build_graph(network: Network) -> Graph:
     return Graph(links, _ports(segments, network), network.scope, "bigint")
 
 
+def toll_ms(end: int) -> str:
+    """What it costs to turn onto a segment at its end 1 or 2; null at a barrier."""
+    return f"CASE WHEN barrier{end} THEN NULL WHEN signal{end} THEN signal_ms ELSE 0L END"
+
+
 def leg_fields(port: str, fraction: str, direction: str, leaving: bool) -> dict[str, str]:
     """The stretch between a snap point and a vertex, along one direction of its segment.
 
@@ -104,8 +109,7 @@ def _with_vertices(segments: DataFrame, vertex: str, with_tolls: bool) -> DataFr
         for direction, ends in _ENDS.items()
         for side, end in zip(("start", "end"), ends, strict=True)
     ]
-    toll = "CASE WHEN barrier{0} THEN NULL WHEN signal{0} THEN signal_ms ELSE 0L END"
-    tolls = [f"{toll.format(end) if with_tolls else '0L'} AS toll{end}" for end in (1, 2)]
+    tolls = [f"{toll_ms(end) if with_tolls else '0L'} AS toll{end}" for end in (1, 2)]
     return segments.selectExpr("*", *names, *tolls)
 
 

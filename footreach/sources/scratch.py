@@ -34,9 +34,9 @@ def new_path(spark: SparkSession, name: str) -> str:
     return f"{_run_folders[root]}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(frame: DataFrame, name: str) -> DataFrame:
-    """Compute a DataFrame once, now, and return it as a scan of the written table."""
-    spark = frame.sparkSession
+def stage(frame: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a DataFrame once, now, and return a scan of it, in its own or another session."""
+    spark = spark or frame.sparkSession
     path = new_path(spark, name)
     # Most staged columns are ids and coordinates, on which dictionary encoding only costs time.
     frame.write.option("parquet.enable.dictionary", "false").parquet(path)

@@ -1,10 +1,14 @@
 """The input tables: their schemas, and Parquet reading and writing."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footreach.session import side_by_side
+
 TAGS = "map<string,string>"
 MEMBERS = "array<struct<type:string,ref:bigint,role:string>>"
 
@@ -58,3 +62,10 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in Spark's overwrite mode and return its stored rows."""
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``write_table`` for several tables at once, each into the subfolder of its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(spark, *writes), strict=True))
