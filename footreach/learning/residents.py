@@ -1,7 +1,7 @@
 """Estimating a house's residents from its kind, height and footprint."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, Interaction, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, Interaction, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ from footreach.functions.sql import clamp, double
 from footreach.learning.evaluation import Fit, judge, split
 from footreach.sources.scratch import stage
 
-_KIND_BUCKETS = 128
+_MAX_KINDS = 64
 _SIZES = ("one", "log_levels", "log_footprint", "lacks_levels", "lacks_footprint")
 
 
@@ -17,14 +17,14 @@ def learn_residents(houses: DataFrame) -> Fit:
     """Predict ``residents`` for every house; the baseline is the median of the training rows.
 
     Residents grow with floor area at a rate that depends on the kind of building, so the model is
-    linear in the logarithms, with its own coefficients for each kind.
+    linear in the logarithms, with its own coefficients for each common kind.
     """
     examples = houses.selectExpr(
         "house_id",
         split("house_id", "residents >= 0"),
         "residents",
         "log1p(residents) AS label",
-        "coalesce(lower(trim(building)), '') AS kind",
+        "array('any', concat_ws('=', 'building', lower(trim(building)))) AS tokens",
         "1D AS one",
         "coalesce(ln(levels), 0D) AS log_levels",
         "coalesce(ln(footprint_m2), 0D) AS log_footprint",
@@ -37,10 +37,10 @@ def learn_residents(houses: DataFrame) -> Fit:
     model, scored = None, examples.selectExpr("*", "0D AS prediction")
     if median is not None:
         stages = [
-            FeatureHasher(inputCols=["kind"], outputCol="kinds", numFeatures=_KIND_BUCKETS),
+            CountVectorizer(inputCol="tokens", outputCol="kinds", vocabSize=_MAX_KINDS),
             VectorAssembler(inputCols=list(_SIZES), outputCol="sizes"),
             Interaction(inputCols=["kinds", "sizes"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-4 if most else 0.0),
+            LinearRegression(solver="normal", regParam=1e-4),
         ]
         model = Pipeline(stages=stages).fit(training)
         scored = model.transform(examples)

@@ -12,7 +12,7 @@ def nodes_within(graph: TiledGraph, origins: DataFrame, id_column: str, limit_ms
     scope = graph.scope
     limits = origins.selectExpr(*scope, f"{id_column} AS source", f"{int(limit_ms)}L AS cap_ms")
     labels = spread(graph, _seeds(graph, origins, f"{id_column} AS source"), limits)
-    return _by_node(graph, labels).selectExpr(
+    return _by_node(graph, labels.where(f"weight_ms <= {int(limit_ms)}")).selectExpr(
         *scope, f"source AS {id_column}", "node_id", "weight_ms", "length_mm"
     )
 
