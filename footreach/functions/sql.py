@@ -38,8 +38,8 @@ def one_of(expression: str, values: Iterable[str]) -> str:
 
 def look_up(expression: str, table: Mapping[str, float]) -> str:
     """The number that ``table`` lists for the expression's value, or null."""
-    cases = " ".join(f"WHEN {literal(key)} THEN {double(value)}" for key, value in table.items())
-    return f"(CASE {expression} {cases} END)" if cases else "double(NULL)"
+    entries = ", ".join(f"{literal(key)}, {double(value)}" for key, value in table.items())
+    return f"map({entries})[{expression}]" if entries else "double(NULL)"
 
 
 def round_half_up(expression: str) -> str:

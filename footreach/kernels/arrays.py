@@ -61,12 +61,12 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
 
 
 def pairs_within(
-    centres: np.ndarray, points: np.ndarray, radius: float
-) -> tuple[np.ndarray, np.ndarray]:
+    centres: np.ndarray, points: np.ndarray, radius: float, chunk: int = 100_000
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Indices of the centres and points, given as ``x + iy``, that lie within ``radius``.
 
-    The pairs come ordered by centre. Points are sorted into rows one radius high, so that each
-    centre reads three short runs of them.
+    The pairs come ordered by centre, in one or more runs of about ``chunk`` tried pairs. Points
+    are sorted into rows one radius high, so that each centre reads three short stretches of them.
     """
     keys = np.floor(points.imag / radius) + 1j * points.real
     order = np.argsort(keys)
@@ -74,7 +74,20 @@ def pairs_within(
     rows = np.floor(centres.imag / radius)[:, None] + (-1, 0, 1)
     first = np.searchsorted(keys, rows + 1j * (centres.real[:, None] - radius), "left")
     counts = np.searchsorted(keys, rows + 1j * (centres.real[:, None] + radius), "right") - first
-    centre = np.arange(len(centres)).repeat(counts.sum(axis=1))
-    point = order[concatenated_ranges(first.ravel(), counts.ravel())]
-    is_near = np.abs(points[point] - centres[centre]) <= radius
-    return centre[is_near], point[is_near]
+    tried = counts.sum(axis=1)
+    cuts = np.flatnonzero(np.diff(tried.cumsum() // chunk)) + 1
+    for run in np.split(np.arange(len(centres)), cuts):
+        centre = run.repeat(tried[run])
+        point = order[concatenated_ranges(first[run].ravel(), counts[run].ravel())]
+        is_near = np.abs(points[point] - centres[centre]) <= radius
+        yield centre[is_near], point[is_near]
+
+
+def among_least(values: np.ndarray, group: np.ndarray, groups: int, count: int) -> np.ndarray:
+    """Whether each value is one of the ``count`` least distinct values of its group."""
+    remaining = np.ones(len(values), dtype=bool)
+    for _ in range(count):
+        lowest = np.full(groups, np.inf)
+        np.minimum.at(lowest, group[remaining], values[remaining])
+        remaining = values > lowest[group]
+    return ~remaining

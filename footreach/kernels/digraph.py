@@ -5,7 +5,9 @@ compares them in that order, which is the routing rule: least weight, then least
 whole numbers far below 2**53, so all sums and comparisons are exact.
 """
 
+import itertools
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +17,8 @@ from footreach.kernels.arrays import concatenated_ranges, sorted_distinct
 UNREACHED = complex(np.inf, np.inf)
 
 # Sources are searched together in blocks of about this many (source, vertex) labels.
-_BLOCK_LABELS = 1 << 21
-_STEPS_BETWEEN_LIMITS = 6
+_BLOCK_LABELS = 1 << 20
+_STEPS_BETWEEN_LIMITS = 8
 
 
 class Legs(NamedTuple):
@@ -87,15 +89,19 @@ class Digraph:
 
     def arcs_from(self, vertices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many arcs leave each of the vertices, and those arcs one after another."""
-        degree = self._degree[vertices]
-        return degree, concatenated_ranges(self._first[vertices], degree)
+        degree = self._degree.take(vertices)
+        return degree, concatenated_ranges(self._first.take(vertices), degree)
+
+    def reversed(self) -> "Digraph":
+        """The same arcs, pointing the other way."""
+        return Digraph(self.size, self.heads, self.tails, self.costs)
 
     def flood(self, vertices: np.ndarray, costs: np.ndarray) -> np.ndarray:
         """The least cost of every vertex from any of the given ones."""
         labels = np.full(self.size, UNREACHED)
         frontier = _improve(labels, vertices, costs.astype(complex))
         while len(frontier):
-            frontier = self._relax(labels, frontier)
+            frontier = self._relax(labels, frontier, frontier)
         return labels
 
     def closure(self, source: np.ndarray, vertex: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,53 +113,90 @@ class Digraph:
             keys.append(block.touched + block.sources.start * self.size)
         return np.divmod(np.concatenate(keys), self.size)
 
-    def search(self, sources: int, seeds: Seeds, goals: Goals) -> Iterator[Block]:
-        """Search from each source on its own, until its goals cannot get any cheaper."""
+    def search(
+        self, sources: int, seeds: Seeds, goals: Goals, floor: np.ndarray | None = None
+    ) -> Iterator[Block]:
+        """Search from each source on its own, until its goals cannot get any cheaper.
+
+        ``floor`` may give each vertex's least weight from any of the sources. A source's excess
+        over it never shrinks along a route, so labels with more excess than all of the source's
+        goals are not extended either. The goals must then be reachable, and only theirs are exact.
+        """
         rows = max(1, min(sources, _BLOCK_LABELS // max(self.size, 1)))
         labels = np.full(rows * self.size, UNREACHED)
         for start in range(0, sources, rows):
             span = slice(start, min(start + rows, sources))
             own_seeds = slice(*np.searchsorted(seeds.source, (span.start, span.stop)))
             own_goals = slice(*np.searchsorted(goals.source, (span.start, span.stop)))
-            goal_row, legs = goals.source[own_goals] - start, goals.legs.of(own_goals)
-            goal_keys = goal_row * self.size + legs.vertex
-            seed_keys = (seeds.source[own_seeds] - start) * self.size + seeds.vertex[own_seeds]
-            touched = [_improve(labels, seed_keys, seeds.cost[own_seeds])]
-            while True:
-                goal_cost = (labels[goal_keys] + legs.cost).min(axis=0)
-                limit = np.full(rows, -1.0)
-                np.maximum.at(limit, goal_row, np.minimum(goal_cost.real, goals.cap[own_goals]))
-                if not len(touched[-1]):
-                    break
-                touched += self._advance(labels, touched[-1], limit)
-            keys = np.concatenate(touched)
+            legs = goals.legs.of(own_goals)
+            wanted = Goals(goals.source[own_goals] - start, legs, goals.cap[own_goals])
             table = labels.reshape(rows, self.size)[: span.stop - start]
-            yield Block(span, own_seeds, own_goals, table, limit, keys, goal_cost)
+            seed_keys = (seeds.source[own_seeds] - start) * self.size + seeds.vertex[own_seeds]
+            frontier = _improve(labels, seed_keys, seeds.cost[own_seeds])
+            keys = np.concatenate([frontier, *self._frontiers(table, frontier, wanted, floor)])
+            cost = least(labels.take(wanted.source * self.size + legs.vertex) + legs.cost)
+            limit = _greatest(np.minimum(cost.real, wanted.cap), wanted.source, len(table))
+            yield Block(span, own_seeds, own_goals, table, limit, keys, cost)
             labels[keys] = UNREACHED
 
-    def _advance(
-        self, labels: np.ndarray, frontier: np.ndarray, limit: np.ndarray
+    def _frontiers(
+        self, table: np.ndarray, frontier: np.ndarray, goals: Goals, floor: np.ndarray | None
     ) -> Iterator[np.ndarray]:
-        """The next few frontiers. Labels beyond their source's limit are not extended."""
-        for _ in range(_STEPS_BETWEEN_LIMITS):
-            within = labels[frontier].real <= limit[frontier // self.size]
-            frontier = self._relax(labels, frontier[within])
-            yield frontier
+        """Extend a block's labels arc by arc, but not beyond what could still improve a goal."""
+        labels, sources = table.reshape(-1), len(table)
+        limit, excess = _greatest(goals.cap, goals.source, sources), None
+        for step in itertools.count(1):
             if not len(frontier):
                 return
+            row, weight = frontier // self.size, labels.take(frontier).real
+            if step % _STEPS_BETWEEN_LIMITS == 0:
+                # A goal that is lighter than its source's whole frontier is settled for good.
+                lightest = np.full(sources, np.inf)
+                np.minimum.at(lightest, row, weight)
+                at_legs = labels.take(goals.source * self.size + goals.legs.vertex).real
+                best = np.minimum(least(at_legs + goals.legs.cost.real), goals.cap)
+                pending = np.flatnonzero(best >= lightest.take(goals.source))
+                goals = Goals(goals.source[pending], goals.legs.of(pending), best[pending])
+                limit = _greatest(goals.cap, goals.source, sources)
+                excess = None if floor is None else _excess_limits(goals, floor, sources)
+            vertex, within = frontier - row * self.size, weight <= limit.take(row)
+            if excess is not None:
+                within &= weight - floor.take(vertex) <= excess.take(row)
+            frontier = self._relax(labels, frontier[within], vertex[within])
+            yield frontier
 
-    def _relax(self, labels: np.ndarray, frontier: np.ndarray) -> np.ndarray:
-        vertices = frontier % self.size
+    def _relax(self, labels: np.ndarray, keys: np.ndarray, vertices: np.ndarray) -> np.ndarray:
+        """Extend the labels at flat positions ``keys``, which belong to ``vertices``, by one arc."""
         degree, arcs = self.arcs_from(vertices)
-        keys = (frontier - vertices).repeat(degree) + self.heads[arcs]
-        return _improve(labels, keys, labels[frontier].repeat(degree) + self.costs[arcs])
+        targets, offers = self.heads.take(arcs), self.costs.take(arcs)
+        targets += (keys - vertices).repeat(degree)
+        offers += labels.take(keys).repeat(degree)
+        return _improve(labels, targets, offers)
+
+
+def least(alternatives: np.ndarray) -> np.ndarray:
+    """The minimum over a few rows; much faster than ``min(axis=0)`` on complex numbers."""
+    return reduce(np.minimum, alternatives)
+
+
+def _excess_limits(goals: Goals, floor: np.ndarray, sources: int) -> np.ndarray:
+    """Per source the most by which a label on the way to one of its goals can exceed the floor."""
+    at_goal = least(floor.take(goals.legs.vertex) + goals.legs.cost.real)
+    return _greatest(goals.cap - at_goal, goals.source, sources)
+
+
+def _greatest(values: np.ndarray, source: np.ndarray, sources: int) -> np.ndarray:
+    """The maximum per source; below any weight for a source that has no values."""
+    greatest = np.full(sources, -1.0)
+    np.maximum.at(greatest, source, values)
+    return greatest
 
 
 def _improve(labels: np.ndarray, keys: np.ndarray, offers: np.ndarray) -> np.ndarray:
     """Lower labels to the offers that beat them, and return the keys that changed."""
-    better = (offers < labels[keys]).nonzero()[0]
-    keys = keys[better]
-    np.minimum.at(labels, keys, offers[better])
+    better = (offers < labels.take(keys)).nonzero()[0]
+    keys = keys.take(better)
+    np.minimum.at(labels, keys, offers.take(better))
     return sorted_distinct(keys)
 
 

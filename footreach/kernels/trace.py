@@ -10,7 +10,7 @@ import numpy as np
 
 from footreach.kernels.arrays import sorted_distinct
 from footreach.kernels.digraph import Digraph, Goals, Legs, Seeds
-from footreach.kernels.window import Trips, Window
+from footreach.kernels.window import Ends
 
 
 class Traces(NamedTuple):
@@ -27,27 +27,23 @@ class Traces(NamedTuple):
     walks_last: np.ndarray
 
 
-def trace(window: Window, trips: Trips, cost: np.ndarray) -> tuple[Traces, np.ndarray]:
-    """The routes in a window that have the given costs, and per trip whether none is missing."""
-    graph = window.graph
-    backwards = Digraph(graph.size, graph.heads, graph.tails, graph.costs)
-    goals = Goals(trips.origin, trips.arrivals, cost.real)
+def trace(ends: Ends, origin: np.ndarray, cost: np.ndarray) -> tuple[Traces, np.ndarray]:
+    """The routes in a window that have the given costs, and per trip whether none is missing.
+
+    There is one trip for each destination, and ``origin`` says where it starts.
+    """
+    window, goals = ends.window, Goals(origin, ends.arrivals, cost.real)
     no_pairs, no_flags = np.empty((2, 0), dtype=np.int64), np.empty(0, dtype=bool)
-    detour, parts = np.empty_like(cost), [Traces(no_pairs, no_pairs, no_flags, no_flags)]
-    for block in graph.search(trips.origins, Seeds.from_legs(trips.departures), goals):
-        own, origin = block.goals, trips.origin[block.goals]
-        row = origin - block.sources.start
-        detour[own] = block.labels[row, window.exit]
-        legs = trips.departures.of(origin), trips.arrivals.of(own)
-        part = _walk_back(backwards, block.labels, row, *legs, cost[own])
+    parts = [Traces(no_pairs, no_pairs, no_flags, no_flags)]
+    for block in window.graph.search(ends.origins, Seeds.from_legs(ends.departures), goals):
+        own, row = block.goals, origin[block.goals] - block.sources.start
+        legs = ends.departures.of(origin[own]), ends.arrivals.of(own)
+        part = _walk_back(window.backwards, block.labels, row, *legs, cost[own])
         part.steps[0] += own.start
         part.arcs[0] += own.start
         parts.append(part)
-    doubtful = np.flatnonzero(cost >= detour)
-    if len(doubtful):
-        detour[doubtful] += window.way_in(trips.arrivals.of(doubtful))
     columns = (np.concatenate(column, axis=-1) for column in zip(*parts, strict=True))
-    return Traces(*columns), cost < detour
+    return Traces(*columns), cost < ends.detour_bound(origin, np.arange(len(cost)))
 
 
 def _walk_back(
@@ -80,9 +76,16 @@ def _walk_back(
     starts = base + departures.vertex
     is_first = (labels[row, departures.vertex] == departures.cost) & np.isin(starts, states)
     order = np.argsort(states)
-    path = [np.where(is_first[0], starts[0], starts[1])[is_first.any(axis=0)]]
+
+    def index_of(wanted: np.ndarray) -> np.ndarray:
+        return order[np.searchsorted(states, wanted, sorter=order)]
+
+    # The start found first has the fewest steps, so its path never doubles back at zero cost.
+    found_at = np.full(starts.shape, len(states))
+    found_at[is_first] = index_of(starts[is_first])
+    path = [states[found_at.min(axis=0)[is_first.any(axis=0)]]]
     while len(path[-1]):
-        following = successors[order[np.searchsorted(states, path[-1], sorter=order)]]
+        following = successors[index_of(path[-1])]
         path.append(following[following >= 0])
     return Traces(
         np.stack(np.divmod(np.concatenate(path), size)),

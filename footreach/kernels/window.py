@@ -6,26 +6,18 @@ the cheapest way in, and a local route that costs no more than that is the best
 """
 
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from footreach.kernels.arrays import floats, joined, numbered
-from footreach.kernels.digraph import UNREACHED, Digraph, Goals, Legs, Seeds, component_roots
+from footreach.kernels.digraph import UNREACHED, Digraph, Goals, Legs, Seeds, component_roots, least
 
-
-class Trips(NamedTuple):
-    """Wanted routes: legs per origin, and per trip its origin (ascending) and arrival legs."""
-
-    departures: Legs
-    origin: np.ndarray
-    arrivals: Legs
-
-    @property
-    def origins(self) -> int:
-        return self.departures.vertex.shape[1]
+# Up to this many labels, searching a whole window costs less than finding out what to skip.
+_CHEAP_SEARCH_LABELS = 10_000
+# An arc as heavy as a long walk would make searches that need it cover the whole window first.
+_HEAVY_ARC_MS = 1_000_000
 
 
 def as_costs(weight_ms: pa.Array, length_mm: pa.Array) -> np.ndarray:
@@ -86,66 +78,92 @@ class Window:
         cost = as_costs(flat.field("weight_ms"), flat.field("length_mm"))
         return Legs(vertex.reshape(-1, 2).T.copy(), cost.reshape(-1, 2).T.copy())
 
-    def way_in(self, arrivals: Legs) -> np.ndarray:
-        """The least cost from the border to each point."""
-        return (self._from_border[arrivals.vertex] + arrivals.cost).min(axis=0)
-
-    def route(self, trips: Trips) -> tuple[np.ndarray, np.ndarray]:
-        """Each trip's least cost within the window, and whether that is final."""
-        connected, can_leave = self._connections(trips)
-        wanted = np.flatnonzero(connected)
-        cost = np.full(len(connected), UNREACHED)
-        cost[wanted], way_out = _least_costs(
-            self.graph, Trips(trips[0], trips.origin[wanted], trips.arrivals.of(wanted)), self.exit
-        )
-        # A search that stopped early has not measured its way out for the unconnected trips.
-        unmeasured = np.where(can_leave[trips.origin], 0, UNREACHED)
-        detour = np.where(connected, way_out[trips.origin], unmeasured)
-        doubtful = np.flatnonzero(cost > detour)
-        if len(doubtful):
-            detour[doubtful] += self.way_in(trips.arrivals.of(doubtful))
-        return cost, cost <= detour
-
     @cached_property
-    def _from_border(self) -> np.ndarray:
-        return self.graph.flood(np.array([self.entry]), np.zeros(1))
+    def backwards(self) -> Digraph:
+        return self.graph.reversed()
 
-    def _connections(self, trips: Trips) -> tuple[np.ndarray, np.ndarray]:
-        """Which trips have any route in the window, and which origins can get to its border.
+    @cached_property
+    def blobs(self) -> tuple[np.ndarray, Digraph]:
+        """Each vertex's blob of two-way streets, and the tiny graph of one-way arcs between blobs.
 
-        Knowing this first keeps one fenced-in house from making each stop around it search the
-        whole window. Two-way streets are merged into blobs, which leaves a tiny graph.
+        That graph has one more vertex, without arcs, to stand for "nowhere".
         """
         roots = component_roots(self.size, *self._two_way)
         blob = (np.cumsum(roots == np.arange(self.size)) - 1)[roots]
-        nowhere = blob[self.entry] + 1
         tails, heads = blob[self.graph.tails], blob[self.graph.heads]
         apart = tails != heads
-        blobs = Digraph(nowhere + 1, tails[apart], heads[apart], np.zeros(apart.sum()))
-
-        def merged(legs: Legs) -> Legs:
-            is_open = np.isfinite(legs.cost.real)
-            return Legs(
-                np.where(is_open, blob[legs.vertex], nowhere), np.where(is_open, 0, UNREACHED)
-            )
-
-        starts = merged(trips.departures)
-        codes = starts.vertex[0] * blobs.size + starts.vertex[1]
-        _, example, kind = np.unique(codes, return_index=True, return_inverse=True)
-        order = np.argsort(kind[trips.origin], kind="stable")
-        alike = Trips(starts.of(example), kind[trips.origin[order]], merged(trips[2].of(order)))
-        cost, way_out = _least_costs(blobs, alike, blob[self.exit])
-        connected = np.empty(len(order), dtype=bool)
-        connected[order] = np.isfinite(cost.real)
-        return connected, np.isfinite(way_out.real)[kind]
-
-
-def _least_costs(graph: Digraph, trips: Trips, exit_vertex: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cost of each trip, and per origin that of the exit if it is not beyond all its trips."""
-    cost = np.empty(len(trips.origin), dtype=complex)
-    way_out = np.empty(trips.origins, dtype=complex)
-    goals = Goals(trips.origin, trips.arrivals, np.full(len(cost), np.inf))
-    for block in graph.search(trips.origins, Seeds.from_legs(trips.departures), goals):
+        return blob, Digraph(blob.max() + 2, tails[apart], heads[apart], np.zeros(apart.sum()))
+
+
+class Ends:
+    """Origins and destinations in a window. A trip is one index of each, ordered by origin."""
+
+    def __init__(self, window: Window, departures: pa.ChunkedArray, arrivals: pa.ChunkedArray):
+        self.window, self.origins = window, len(departures)
+        self.departures = window.legs(departures, window.exit)
+        self.arrivals = window.legs(arrivals, window.entry)
+        to_border = window.backwards.flood(np.array([window.exit]), np.zeros(1))
+        from_border = window.graph.flood(np.array([window.entry]), np.zeros(1))
+        self._way_out = least(self.departures.cost + to_border[self.departures.vertex])
+        self._way_in = least(from_border[self.arrivals.vertex] + self.arrivals.cost)
+
+    def detour_bound(self, origin: np.ndarray, destination: np.ndarray) -> np.ndarray:
+        """Per trip the least that any route which leaves the window can cost."""
+        return self._way_out[origin] + self._way_in[destination]
+
+    def route(self, origin: np.ndarray, destination: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each trip's least cost within the window, and whether that is final."""
+        cost, wanted, floor = np.full(len(origin), UNREACHED), slice(None), None
+        if self.origins * self.window.size > _CHEAP_SEARCH_LABELS:
+            wanted, floor = self._connected(origin, destination), self._floor
+        arrivals = self.arrivals.of(destination[wanted])
+        cost[wanted] = _least_costs(self.window.graph, self.departures, origin[wanted], arrivals, floor)
+        return cost, cost <= self.detour_bound(origin, destination)
+
+    @cached_property
+    def _floor(self) -> np.ndarray | None:
+        graph = self.window.graph
+        if graph.costs.real.max(initial=0) < _HEAVY_ARC_MS:
+            return None
+        return graph.flood(self.departures.vertex.ravel(), self.departures.cost.ravel()).real.copy()
+
+    @cached_property
+    def _on_blobs(self) -> list[Legs]:
+        blob, graph = self.window.blobs
+        return [
+            Legs(np.where(np.isfinite(legs.cost), blob[legs.vertex], graph.size - 1), legs.cost)
+            for legs in (self.departures, self.arrivals)
+        ]
+
+    def _connected(self, origin: np.ndarray, destination: np.ndarray) -> np.ndarray:
+        """Which trips have any route in the window.
+
+        Knowing this first keeps one fenced-in house from making each stop around it search the
+        whole window. Origins on the same blobs share one search of the blob graph.
+        """
+        graph, (starts, finishes) = self.window.blobs[1], self._on_blobs
+        first = starts.vertex[0, origin]
+        connected = (first == finishes.vertex[0, destination]) & (first < graph.size - 1)
+        unknown = np.flatnonzero(~connected)
+        codes = starts.vertex[0] * graph.size + starts.vertex[1]
+        _, examples, kind = np.unique(codes, return_index=True, return_inverse=True)
+        unknown = unknown[np.argsort(examples[kind[origin[unknown]]])]
+        stand_in, arrivals = examples[kind[origin[unknown]]], finishes.of(destination[unknown])
+        connected[unknown] = np.isfinite(_least_costs(graph, starts, stand_in, arrivals))
+        return connected
+
+
+def _least_costs(
+    graph: Digraph,
+    departures: Legs,
+    origin: np.ndarray,
+    arrivals: Legs,
+    floor: np.ndarray | None = None,
+) -> np.ndarray:
+    """The cost of trips, given as an ascending index into ``departures`` and their own arrivals."""
+    is_first = np.diff(origin, prepend=-1) > 0
+    seeds, cost = Seeds.from_legs(departures.of(origin[is_first])), np.empty(len(origin), complex)
+    goals = Goals(is_first.cumsum() - 1, arrivals, np.full(len(origin), np.inf))
+    for block in graph.search(is_first.sum(), seeds, goals, floor):
         cost[block.goals] = block.goal_cost
-        way_out[block.sources] = block.labels[:, exit_vertex]
-    return cost, way_out
+    return cost

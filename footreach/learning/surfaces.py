@@ -27,15 +27,11 @@ def learn_slow_surface(ways: DataFrame) -> Fit:
     others = "filter(map_entries(tags), e -> e.key != 'surface' AND e.value IS NOT NULL)"
     token = f"if({one_of('e.key', _LABEL_KEYS)}, e.key, e.key || '=' || e.value)"
     size = "'nodes~' || floor(log2(size(node_ids) + 1))"
-    examples = (
-        rules.with_speeds(ways)
-        .where(rules.IS_WALKABLE)
-        .selectExpr(
-            "way_id",
-            split("way_id", f"{tag('surface')} IS NOT NULL"),
-            f"if({tag('surface')} IS NULL, NULL, {one_of(tag('surface'), SURFACE_SHARES)}) AS slow",
-            f"array_append(transform({others}, e -> {token}), {size}) AS tokens",
-        )
+    examples = rules.walkable_ways(ways).selectExpr(
+        "way_id",
+        split("way_id", f"{tag('surface')} IS NOT NULL"),
+        f"if({tag('surface')} IS NULL, NULL, {one_of(tag('surface'), SURFACE_SHARES)}) AS slow",
+        f"array_append(transform({others}, e -> {token}), {size}) AS tokens",
     )
     examples = stage(examples, "examples")
     training = examples.where("split = 'train'").selectExpr("tokens", "double(slow) AS label")
@@ -47,9 +43,14 @@ def learn_slow_surface(ways: DataFrame) -> Fit:
             outputCol="features",
             vocabSize=_MAX_TOKENS,
             minDF=max(1, min(_MIN_WAYS_PER_TOKEN, count // 100)),
+        ).fit(training)
+        # Most ways are tagged like many others, so the iterations run over weighted patterns.
+        patterns = training.selectExpr("sort_array(tokens) AS tokens", "label")
+        patterns = stage(patterns.groupBy("tokens", "label").count(), "patterns")
+        classifier = LogisticRegression(
+            weightCol="count", regParam=1 / count, standardization=False, maxIter=20, tol=1e-4
         )
-        classifier = LogisticRegression(regParam=1 / count, standardization=False, maxIter=25)
-        model = Pipeline(stages=[vocabulary, classifier]).fit(training)
+        model = Pipeline(stages=[vocabulary, classifier]).fit(patterns)
         scored = model.transform(examples)
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
     scored = scored.selectExpr("way_id", "split", "slow", "probability", f"{double(share)} baseline")

@@ -5,6 +5,7 @@ the later stops of a batch are missed, so ``walks.nearest_stop_distance`` is the
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from footreach.functions.sql import double
 from footreach.operators.components import connected_components
 from footreach.operators.frames import aggregate, attach, with_position
 from footreach.operators.network import Network
-from footreach.operators.routing import Tiling
+from footreach.operators.routing import DEFAULT_TILING
 from footreach.operators.spatial import (
     DEFAULT_RADIUS_M,
     box_around,
@@ -34,9 +35,8 @@ BUFFER_SIDES = 16
 ANCHOR_BUFFER_SIDES = 20
 MATRIX_CELLS = 100_000
 
-# Stops may be far from their batch's houses, so their searches are long and tasks get fewer.
-_BATCH_TILING = Tiling(max_origins=128)
 _NEIGHBOURHOOD_M = 64_000.0
+_MAX_WINDOW_GROWTH = 4.0
 
 
 def cluster_stops(
@@ -137,8 +137,13 @@ def batch_catchments(
     """The pairs of ``anchor_pairs``, for projected destinations, ready to be routed."""
     centre = ("anchor_x", "anchor_y")
     origins = batches.select("stop_id", "lon", "lat", "x", "y", *centre)
+    # A stop can be far from its batch's houses: windows must hold longer walks, and tasks fewer.
+    gap = planar.distance("x", "y", *centre)
+    longest, mean = origins.selectExpr(f"nvl(max({gap}), 0D)", f"nvl(avg({gap}), 0D)").first()
+    tiling = DEFAULT_TILING.scaled(min(1 + longest / DEFAULT_TILING.halo_m, _MAX_WINDOW_GROWTH))
+    tiling = replace(tiling, max_origins=math.ceil(tiling.max_origins / min(1 + mean / radius, 3) ** 2))
     return snap_catchments(
-        origins, destinations, network, radius, ANCHOR_BUFFER_SIDES, centre, _BATCH_TILING
+        origins, destinations, network, radius, ANCHOR_BUFFER_SIDES, centre, tiling
     )
 
 

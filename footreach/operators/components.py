@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from footreach.kernels.arrays import in_chunks, numbered
 from footreach.kernels.digraph import Digraph, component_roots, strong_roots
 from footreach.operators.frames import aggregate, attach, union_all
-from footreach.sources.scratch import stage
+from footreach.sources.scratch import stage, stage_and_count
 
 CHUNK_EDGES = 1_000_000
 
@@ -103,8 +103,8 @@ def reachable(starts: DataFrame, arcs: DataFrame, chunk_edges: int = CHUNK_EDGES
         owner, vertex = Digraph(len(names), tails, heads, np.zeros(len(tails))).closure(source, at)
         return pa.table({"label": labels.take(owner), "vertex": names.take(vertex)})
 
-    arcs = stage(arcs.select("u", "v").dropna(), "arcs")
-    chunks = max(math.ceil(arcs.count() / chunk_edges), 1)
+    arcs, size = stage_and_count(arcs.select("u", "v").dropna(), "arcs")
+    chunks = max(math.ceil(size / chunk_edges), 1)
     # Arcs are dealt by both ends, so that a vertex with very many of them fills no chunk.
     chunk = f"pmod(xxhash64(u, v), {chunks}) AS chunk"
     frontier = found = stage(starts.select("label", "vertex").distinct(), "reached")

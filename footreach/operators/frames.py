@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footreach.functions.sql import quoted
+from footreach.functions.sql import literal, quoted
 from footreach.sources.scratch import stage
 
+_MAX_SALTED_KEYS = 500
+_MAX_SALTS = 20_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -35,6 +38,31 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
 
 
+def salted_join(
+    many: DataFrame, few: DataFrame, key: str, others: Sequence[str] = (), task_pairs: int = 2_000_000
+) -> DataFrame:
+    """A many-to-many inner join on a BIGINT ``key`` and ``others``, with its hot keys split.
+
+    A key can have few bytes and yet billions of matches, which adaptive execution does not see.
+    So the matches are counted first. For the hottest keys, rows of ``many`` are dealt over as many
+    salts as it takes to give each about ``task_pairs``, and rows of ``few`` go to all of them.
+    """
+    sides = many.selectExpr(key, "true AS is_many").union(few.selectExpr(key, "false"))
+    pairs = "double(count_if(is_many)) * count_if(NOT is_many)"
+    salts = f"int(least(ceil({pairs} / {task_pairs}), count_if(is_many), {_MAX_SALTS})) AS salts"
+    loads = aggregate(sides, [key], salts).where("salts > 1")
+    hottest = loads.orderBy("salts", ascending=False).take(_MAX_SALTED_KEYS)
+    if not hottest:
+        return many.join(few.hint("merge"), [key, *others])
+    table = ", ".join(f"{literal(value)}, {count}" for value, count in hottest)
+    count, salted_key = f"coalesce(map({table})[{key}], 1)", [key, "_salt", *others]
+    tasks = max(task_count(many), min(sum(row.salts for row in hottest), _MAX_SALTS))
+    many = many.selectExpr("*", f"int(pmod(xxhash64(*), {count})) AS _salt")
+    few = few.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _salt")
+    many, few = (side.repartition(tasks, *salted_key) for side in (many, few))
+    return many.join(few.hint("merge"), salted_key).drop("_salt")
+
+
 def top_rows(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``rank``.
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from footreach.functions import planar
 from footreach.functions.sql import double
 from footreach.kernels import rings
-from footreach.operators.frames import aggregate, attach, union_all
+from footreach.operators.frames import aggregate, attach
 from footreach.operators.spatial import radius_join
 from footreach.sources.scratch import stage
 
@@ -36,13 +36,13 @@ def dissolve_buffers(points: DataFrame, group: str, radius: float, sides: int) -
     if sides % 2:
         raise ValueError("buffers to dissolve need an even number of sides")
     spots = stage(points.select(group, "x", "y").distinct(), "buffer-centres")
-    side_key = ["x", "y", "side", group]
-    candidates = spots.selectExpr("*", f"explode(sequence(0, {sides - 1})) AS side")
+    candidates = spots.selectExpr("*", f"sequence(0, {sides - 1}) AS open_sides")
     outermost = _outermost_in_crowds(spots, group, radius, sides)
     if not outermost.isEmpty():
         # In a crowd a few buffers hide nearly all sides; only the rest must meet every neighbour.
         survivors = _exposed(candidates, outermost, group, radius, sides)
-        candidates = stage(survivors.select(*side_key).distinct(), "buffer-sides")
+        survivors = aggregate(survivors, spots.columns, "collect_set(side) AS open_sides")
+        candidates = stage(survivors, "buffer-sides")
     stretches = aggregate(
         _exposed(candidates, spots, group, radius, sides),
         [group],
@@ -100,7 +100,8 @@ def _exposed(
     """The stretches of buffer sides, from ``start`` to ``finish``, outside the others' buffers.
 
     Each neighbour is turned into the side's own frame: ``outward`` along its normal and ``along``
-    its direction. There every side of the neighbour's buffer bounds the covered stretch.
+    its direction. There every side of the neighbour's buffer bounds the covered stretch. Where two
+    sides lie on one line, the neighbour that comes first from the west covers the other.
     """
     sector = 2 * math.pi / sides
     apothem, length = radius * math.cos(sector / 2), 2 * radius * math.sin(sector / 2)
@@ -109,32 +110,30 @@ def _exposed(
         room = f"{double(apothem)} + (outward - {double(apothem)}) * {double(math.cos(turn))}"
         meets = f"0.5D + (along + ({room}) / {double(math.sin(turn))}) / {double(length)}"
         bounds[math.sin(turn) > 0].append(meets)
-    normal, slack = f"(centre.side + 0.5D) * {double(sector)}", double(_SLACK)
-    dx, dy = "(point.x - centre.x)", "(point.y - centre.y)"
+    normal, slack = f"(side + 0.5D) * {double(sector)}", double(_SLACK)
+    key = ["x", "y", "side", group]
+    low, high = f"greatest({', '.join(bounds[False])})", f"least({', '.join(bounds[True])})"
+    across = f"""if(dx < 0 OR (dx = 0 AND dy < 0), outward >= -{slack}, outward > {slack})
+        AND outward <= {double(2 * apothem)} + {slack}"""
     covered = (
         radius_join(candidates, others, 2 * radius, scope=[group])
+        .selectExpr("centre.*", "point.x - centre.x AS dx", "point.y - centre.y AS dy")
+        .selectExpr("*", "explode(open_sides) AS side")
         .selectExpr(
-            "centre.*",
-            f"{dx} * cos({normal}) + {dy} * sin({normal}) AS outward",
-            f"{dy} * cos({normal}) - {dx} * sin({normal}) AS along",
-            "(point.x, point.y) < (centre.x, centre.y) AS wins_ties",
-        )
-        .where(f"if(wins_ties, outward >= -{slack}, outward > {slack})")
-        .where(f"outward <= {double(2 * apothem)} + {slack}")
-        .selectExpr(
-            *candidates.columns,
-            f"greatest({', '.join(bounds[False])}) AS low",
-            f"least({', '.join(bounds[True])}) AS high",
+            "*",
+            f"dx * cos({normal}) + dy * sin({normal}) AS outward",
+            f"dy * cos({normal}) - dx * sin({normal}) AS along",
         )
+        .selectExpr(*key, f"inline(if({across}, array(struct({low} AS low, {high} AS high)), NULL))")
         .where("low < high")
     )
     # Stretches that hold the same end of a side merge into one before the shuffle.
-    ended = union_all([covered, candidates.selectExpr("*", "1D AS low", "1D AS high")])
-    ended = ended.selectExpr("*", "if(high = 1D, 1D, low) AS family")
-    merged = aggregate(ended, [*candidates.columns, "family"], "min(low) low", "max(high) high")
-    reach = f"""coalesce(max(high) OVER (PARTITION BY {", ".join(candidates.columns)}
+    ends = candidates.selectExpr("x", "y", group, "explode(open_sides) side", "1D low", "1D high")
+    ended = covered.unionByName(ends).selectExpr("*", "if(high = 1D, 1D, low) AS family")
+    merged = aggregate(ended, [*key, "family"], "min(low) AS low", "max(high) AS high")
+    reach = f"""coalesce(max(high) OVER (PARTITION BY {", ".join(key)}
         ORDER BY low, high ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0D)"""
-    gaps = merged.selectExpr(*candidates.columns, f"{reach} AS start", "low AS finish")
+    gaps = merged.selectExpr(*key, f"{reach} AS start", "low AS finish")
     return gaps.where(f"finish > start + {slack}")
 
 

@@ -13,7 +13,7 @@ from footreach.operators.frames import aggregate
 from footreach.operators.routing.relay import snap_key, spread
 from footreach.operators.routing.tiles import TiledGraph, extended_schema
 from footreach.operators.routing.trips import deal_pairs, direct_walk, read_trips, with_legs
-from footreach.sources.scratch import stage
+from footreach.sources.scratch import stage, stage_and_count
 
 
 def trace_routes(graph: TiledGraph, routes: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def trace_routes(graph: TiledGraph, routes: DataFrame) -> DataFrame:
     ``way_ids`` is the set of ways on which any best route covers more than 0 mm.
     """
     carried = [*routes.columns, "totals"]
-    plan, work = deal_pairs(graph, routes)
+    plan, work = deal_pairs(graph, stage(routes, "pairs"))
     schema = extended_schema(
         work,
         carried,
@@ -34,9 +34,10 @@ def trace_routes(graph: TiledGraph, routes: DataFrame) -> DataFrame:
     def kernel(links: pa.Table, rows: pa.Table) -> pa.Table:
         return _trace_in_window(links, rows, carried)
 
-    traced = stage(graph.run(plan, work, kernel, schema, link_columns=["way_id"]), "traces")
-    straying = traced.where("NOT is_complete").select(*routes.columns)
-    if not straying.isEmpty():
+    traced = graph.run(plan, work, kernel, schema, link_columns=["way_id"])
+    traced, incomplete = stage_and_count(traced, "traces", "NOT is_complete")
+    if incomplete:
+        graph, straying = graph.widened(), traced.where("NOT is_complete").select(*routes.columns)
         trips = with_legs(graph, straying, with_tiles=True)
         trips = stage(trips.selectExpr("*", f"{snap_key('destination')} AS target"), "trips")
         key = ["source", "target", *graph.scope]
@@ -64,8 +65,8 @@ def _trace_in_window(links: pa.Table, rows: pa.Table, carried: Sequence[str]) ->
     # Which of several equal routes is reported must not depend on the order of a shuffle.
     links = links.sort_by([("tail", "ascending"), ("head", "ascending")])
     window = Window(links)
-    rows, trips = read_trips(window, rows)
-    traces, is_complete = trace(window, trips, as_costs(rows["weight_ms"], rows["length_mm"]))
+    rows, ends, origin = read_trips(window, rows)
+    traces, is_complete = trace(ends, origin, as_costs(rows["weight_ms"], rows["length_mm"]))
     trip, arc = traces.arcs[:, window.graph.costs[traces.arcs[1]].imag > 0]
     link = np.mod(window.graph.given_as[arc], max(links.num_rows, 1))
     walker, vertex = traces.steps

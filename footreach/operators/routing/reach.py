@@ -22,7 +22,7 @@ def soonest_origin(graph: TiledGraph, origins: DataFrame, id_column: str) -> Dat
 
     All origins of a scope share one search, so the work follows the size of the network.
     """
-    scope = graph.scope
+    scope, graph = graph.scope, graph.widened()
     seeds = _seeds(graph, origins, "0L AS source", f"{id_column} AS tag")
     return _by_node(graph, spread(graph, seeds)).selectExpr(
         *scope, "node_id", f"tag AS {id_column}", "weight_ms", "length_mm"

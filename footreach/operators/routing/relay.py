@@ -7,7 +7,6 @@ search by at least a halo, so its cost in Spark jobs follows the tiles crossed,
 
 import itertools
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,14 @@ from footreach.kernels.arrays import floats, numbered, sorted_distinct
 from footreach.kernels.digraph import Block, Digraph, Goals, Legs, Seeds
 from footreach.kernels.window import Window, as_costs, cost_columns
 from footreach.operators.frames import aggregate, union_all
-from footreach.operators.routing.tiles import TiledGraph, extended_schema
-from footreach.sources.scratch import stage
+from footreach.operators.routing.tiles import Kernel, TiledGraph, extended_schema
+from footreach.sources.scratch import stage, stage_and_count
 
 # Searches still running after this many rounds are checked for goals that they can never reach.
 _ROUNDS_BEFORE_PRUNING = 2
-_ROUNDS_BETWEEN_COMPACTIONS = 8
+_ROUNDS_BETWEEN_COMPACTIONS = 4
+# A frontier this small needs no more than one task per window.
+_FEW_LABELS = 64
 
 _LABEL = ("weight_ms", "length_mm", "tag")
 
@@ -43,30 +44,32 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
     - (``source``, ``vertex``, ``cap_ms``): until those vertices are settled. The result is exact
       for each of them that can be reached within its cap, a null cap being no limit.
     """
-    key = ["vertex", "source", *graph.scope]
+    scope, key = graph.scope, ["vertex", "source", *graph.scope]
     is_tagged, has_targets = "tag" in seeds.columns, goals is not None and "vertex" in goals.columns
-    kernel = partial(
-        _spread_in_window, scope=graph.scope, has_targets=has_targets, is_tagged=is_tagged
-    )
+
+    def kernel(links: pa.Table, work: pa.Table) -> pa.Table:
+        return _spread_in_window(links, work, scope, has_targets, is_tagged)
+
     seeds = seeds if is_tagged else seeds.selectExpr("*", "0L AS tag")
-    seeds = frontier = stage(_least(seeds, key, [*_LABEL, "tile"]), "frontier")
-    known: list[DataFrame] = []
+    seeds, size = stage_and_count(_least(seeds, key, [*_LABEL, "tile"]), "frontier")
+    frontier, known = seeds, []
     for rounds in itertools.count(1):
-        known.append(frontier.drop("tile"))
-        found = stage(_search_round(graph, frontier, goals, kernel), "labels")
-        known.append(found.where("tile IS NULL").drop("tile"))
-        offers = found.where("tile IS NOT NULL")
-        if offers.isEmpty():
+        labels = _search_round(graph, frontier, size, goals, kernel)
+        found, at_borders = stage_and_count(labels, "labels", "tile IS NOT NULL")
+        known += [frontier.drop("tile"), found.where("tile IS NULL").drop("tile")]
+        if not at_borders:
             break
         # Known labels have no tile and nulls sort first, so an offer has to be strictly better.
+        offers = found.where("tile IS NOT NULL")
         rivals = union_all(known).join(offers.select(*key), key, "left_semi")
         winners = _least(union_all([offers, rivals]), key, [*_LABEL, "tile"])
-        frontier = stage(winners.where("tile IS NOT NULL"), "frontier")
-        if frontier.isEmpty():
+        frontier, size = stage_and_count(winners.where("tile IS NOT NULL"), "frontier")
+        if not size:
             break
         if has_targets:
-            goals = stage(_with_lower_caps(goals, found, key), "goals")
-            if rounds == _ROUNDS_BEFORE_PRUNING and not goals.where("cap_ms IS NULL").isEmpty():
+            lowered = _with_lower_caps(goals, found, key)
+            goals, unreached = stage_and_count(lowered, "goals", "cap_ms IS NULL")
+            if unreached and rounds == _ROUNDS_BEFORE_PRUNING:
                 goals = stage(_on_same_piece(graph, goals, seeds), "goals")
         if rounds % _ROUNDS_BETWEEN_COMPACTIONS == 0:
             known = [stage(_least(union_all(known), key, _LABEL), "labels")]
@@ -97,24 +100,26 @@ def _on_same_piece(graph: TiledGraph, goals: DataFrame, seeds: DataFrame) -> Dat
 
 
 def _search_round(
-    graph: TiledGraph, frontier: DataFrame, goals: DataFrame | None, kernel: partial
+    graph: TiledGraph, frontier: DataFrame, size: int, goals: DataFrame | None, kernel: Kernel
 ) -> DataFrame:
-    """Continue the searches in the tiles of the frontier. Border labels get their next tile."""
-    scope, tile_key = graph.scope, ["tile", *graph.scope]
-    active = frontier.select(*tile_key, "source").distinct()
+    """Continue the searches from the ``size`` labels of a frontier. Border labels get a tile."""
+    scope, tile_key, tiling = graph.scope, ["tile", *graph.scope], graph.tiling
     work = frontier
     if goals is not None:
+        active = frontier.select(*tile_key, "source").distinct()
         work = union_all([frontier, goals.join(active, ["source", *scope])])
-    sizes = aggregate(work, tile_key, "count(DISTINCT source) AS sources", "count(*) AS rows")
-    shards = f"greatest(sources / {graph.tiling.max_origins}, rows / {graph.tiling.max_pairs})"
-    plan = sizes.selectExpr(
-        *tile_key, f"int(least(ceil({shards}), sources)) AS origin_shards", "1 destination_shards"
-    )
-    plan = stage(plan, "plan")
-    work = work.join(plan, tile_key).selectExpr("*", "pmod(hash(source), origin_shards) AS shard")
+    if size <= _FEW_LABELS:
+        plan = frontier.selectExpr(*tile_key, "1 origin_shards", "1 destination_shards").distinct()
+        work = work.selectExpr("*", "0 AS shard")
+    else:
+        loads = aggregate(work, tile_key, "count(DISTINCT source) AS sources", "count(*) AS rows")
+        wanted = f"ceil(greatest(sources / {tiling.max_origins}, rows / {tiling.max_pairs}))"
+        shards = f"int(least({wanted}, sources)) AS origin_shards", "1 AS destination_shards"
+        plan = stage(loads.selectExpr(*tile_key, *shards), "plan")
+        work = work.join(plan, tile_key).selectExpr("*", "pmod(hash(source), origin_shards) shard")
     added = f"vertex {graph.graph.vertex_type}, weight_ms long, length_mm long, tag long, tile long"
     schema = extended_schema(work, [*scope, "source"], added)
-    return graph.run(plan, work, lambda links, rows: kernel(links, rows), schema, on_all_parts=True)
+    return graph.run(plan, work, kernel, schema, on_all_parts=True)
 
 
 def _spread_in_window(

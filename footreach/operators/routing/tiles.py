@@ -23,18 +23,20 @@ from footreach.sources.scratch import stage
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+_OUTPUT_BATCH_ROWS = 10_000
+_SCALES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
+
 
 @dataclass(frozen=True)
 class Tiling:
     """Window sizes, and the most that one task should be given.
 
-    Tiles and halos are halved, down to ``min_tile_m``, while a window has more than ``max_links``.
+    Windows shrink, down to a quarter of this size, if one would have more than ``max_links``.
     A tile with more origins, destinations or pairs than allowed is shared among several tasks.
     """
 
     tile_m: float = 8000.0
     halo_m: float = 2000.0
-    min_tile_m: float = 2000.0
     max_links: int = 1_000_000
     max_origins: int = 512
     max_destinations: int = 200_000
@@ -44,6 +46,9 @@ class Tiling:
         if not 0 <= 2 * self.halo_m < self.tile_m:
             raise ValueError("the halo must be less than half a tile")
 
+    def scaled(self, factor: float) -> "Tiling":
+        return replace(self, tile_m=self.tile_m * factor, halo_m=self.halo_m * factor)
+
     def home(self, x: str, y: str) -> str:
         """The tile that holds a position."""
         return planar.cell_of(x, y, self.tile_m)
@@ -69,12 +74,14 @@ DEFAULT_TILING = Tiling()
 class TiledGraph:
     """A graph with its windows, searched with or against the direction of travel.
 
-    ``crowded`` lists the windows that are too large even at the least tile size, with the number
-    of ``parts`` over which their links are dealt.
+    ``room`` is the factor by which the windows could grow and still fit in a task. ``crowded``
+    lists those that are too large even at the least size, with the number of ``parts`` over which
+    their links are dealt.
     """
 
     graph: Graph
     tiling: Tiling
+    room: float = 1.0
     crowded: DataFrame | None = None
     backwards: bool = False
 
@@ -86,6 +93,10 @@ class TiledGraph:
         """The graph on which a search from an origin finds the routes that lead to that origin."""
         return replace(self, backwards=not self.backwards)
 
+    def widened(self) -> "TiledGraph":
+        """The graph with the largest windows that fit, which long searches seldom leave."""
+        return replace(self, tiling=self.tiling.scaled(self.room), room=1.0)
+
     def legs(self, port: str, fraction: str, of_origin: bool, with_tiles: bool = False) -> str:
         """The two legs by which a search leaves an origin, or gets to a destination."""
         legs = []
@@ -98,10 +109,10 @@ class TiledGraph:
         return f"array(struct({legs[0]}), struct({legs[1]}))"
 
     def with_port(self, frame: DataFrame, point: str, name: str) -> DataFrame:
-        """Add the port of the segment to which the struct ``point`` is snapped; null if none."""
+        """Add the port of the segment to which the struct ``point`` is snapped, or drop the row."""
         keyed = frame.selectExpr("*", f"{point}.way_id AS _way_id", f"{point}.seq AS _seq")
         ports = self.graph.ports.toDF(*self.scope, "_way_id", "_seq", name)
-        return keyed.join(ports, ["_way_id", "_seq", *self.scope], "left").drop("_way_id", "_seq")
+        return keyed.join(ports, ["_way_id", "_seq", *self.scope]).drop("_way_id", "_seq")
 
     def link_columns(self) -> list[str]:
         """What a search needs to know of a link, in the direction of the search."""
@@ -138,12 +149,17 @@ class TiledGraph:
             work = self._with_parts(work).selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
         else:
             links, work = links.where("part = 0"), work.selectExpr("*", "0 AS part")
+
+        def in_batches(own_links: pa.Table, own_work: pa.Table) -> pa.Table:
+            result = kernel(own_links, own_work)
+            return pa.Table.from_batches(result.to_batches(_OUTPUT_BATCH_ROWS), result.schema)
+
         key = [*tile_key, "part", "shard"]
-        return links.groupBy(*key).cogroup(work.groupBy(*key)).applyInArrow(kernel, schema)
+        return links.groupBy(*key).cogroup(work.groupBy(*key)).applyInArrow(in_batches, schema)
 
     @cached_property
     def pieces(self) -> DataFrame:
-        """(scope, ``vertex``, ``piece``): no route continues from one piece into another.
+        """Each vertex's unique ``name`` and ``piece``: no route leads from one piece into another.
 
         Vertices that no link leaves, such as barriers, join nothing and are not listed.
         """
@@ -176,17 +192,28 @@ class TiledGraph:
 def tile_network(network: Network, tiling: Tiling = DEFAULT_TILING) -> TiledGraph:
     """Prepare a network for routing, with tiles small enough for its densest place."""
     graph = build_graph(network)
-    if graph.links.count() <= tiling.max_links:
-        return TiledGraph(graph, tiling)
-    while True:
-        parts = f"int(ceil(count(*) / {tiling.max_links})) AS parts"
-        sizes = aggregate(links_by_window(graph.links, tiling), ["tile", *graph.scope], parts)
-        crowded = stage(sizes.where("parts > 1"), "crowded-windows")
-        if crowded.isEmpty():
-            return TiledGraph(graph, tiling)
-        if tiling.tile_m / 2 < tiling.min_tile_m:
-            return TiledGraph(graph, tiling, crowded)
-        tiling = replace(tiling, tile_m=tiling.tile_m / 2, halo_m=tiling.halo_m / 2)
+    fitting = _SCALES if graph.links.count() <= tiling.max_links else _fitting_scales(graph, tiling)
+    if fitting:
+        scale = min(max(fitting), 1.0)
+        return TiledGraph(graph, tiling.scaled(scale), room=max(fitting) / scale)
+    tiling = tiling.scaled(min(_SCALES))
+    parts = f"int(ceil(count(*) / {tiling.max_links})) AS parts"
+    sizes = aggregate(links_by_window(graph.links, tiling), ["tile", *graph.scope], parts)
+    return TiledGraph(graph, tiling, crowded=stage(sizes.where("parts > 1"), "crowded-windows"))
+
+
+def _fitting_scales(graph: Graph, tiling: Tiling) -> list[float]:
+    """The scales at which no window is too large, from one count of links on a fine grid."""
+    cell = double(tiling.tile_m * min(_SCALES) / 4)
+    tail, head = (f"struct(floor(x{n} / {cell}) AS i, floor(y{n} / {cell}) AS j)" for n in (1, 2))
+    ends = graph.links.selectExpr(*graph.scope, f"inline(array_distinct(array({tail}, {head})))")
+    counts = aggregate(ends, ["i", "j", *graph.scope], "count(*) AS links")
+    scaled = counts.selectExpr("*", f"explode(array({', '.join(map(double, _SCALES))})) AS scale")
+    windows = tiling.windows(*(f"({index} + 0.5D) * {cell} / scale" for index in "ij"))
+    tiled = scaled.selectExpr("*", f"explode(array_distinct({windows})) AS tile")
+    sizes = aggregate(tiled, ["scale", "tile", *graph.scope], "sum(links) AS links")
+    largest = aggregate(sizes, ["scale"], "max(links) AS links").collect()
+    return [scale for scale, links in largest if links <= tiling.max_links]
 
 
 def links_by_window(links: DataFrame, tiling: Tiling) -> DataFrame:

@@ -5,6 +5,7 @@ Origins and destinations travel as structs that hold at least the columns added
 and ``distance_mm`` from door to door. All three are null if there is no route.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,15 +14,16 @@ from pyspark.sql import DataFrame
 
 from footreach.functions import planar
 from footreach.functions.sql import double
-from footreach.kernels.arrays import floats, numbered, pairs_within
-from footreach.kernels.window import Trips, Window, cost_columns
+from footreach.kernels.arrays import among_least, floats, numbered, pairs_within
+from footreach.kernels.window import Ends, Window, cost_columns
 from footreach.operators.frames import aggregate, attach, union_all
 from footreach.operators.routing.graph import direct_walks, totals
 from footreach.operators.routing.relay import snap_key, spread
 from footreach.operators.routing.tiles import TiledGraph, extended_schema
 from footreach.operators.spatial import box_around, cell_size_for, in_cells
-from footreach.sources.scratch import stage
+from footreach.sources.scratch import stage, stage_and_count
 
+_SLACK_M = 1e-6
 _VERDICT = "weight_ms long, length_mm long, is_final boolean"
 _DOOR_TO_DOOR = "origin.snap_mm + length_mm + destination.snap_mm AS distance_mm"
 _STRAIGHT = planar.distance("origin.x", "origin.y", "destination.x", "destination.y")
@@ -35,6 +37,7 @@ def route_within(
     columns: Sequence[str],
     sides: int | None = None,
     centre: tuple[str, str] = ("x", "y"),
+    shortest: int | None = None,
 ) -> DataFrame:
     """Route from every origin to all destinations in its circle, or its buffer of ``sides``.
 
@@ -42,7 +45,8 @@ def route_within(
     ``columns``: expressions over ``origin``, ``destination``, ``straight_m`` and the route.
 
     Pairs far outnumber points, so they are never shuffled: points are sent to the windows, and
-    pairs arise there together with their routes.
+    pairs arise there together with their routes. A caller that goes on to pick each destination's
+    ``shortest`` few walks can say so, and windows then leave out pairs that are sure to lose.
     """
     scope, (centre_x, centre_y) = graph.scope, (f"origin.{axis}" for axis in centre)
     snap = "struct(way_id, seq, fraction) AS snap"
@@ -56,21 +60,7 @@ def route_within(
     work = _deal_points(graph, points, plan, radius)
 
     def route_window(links: pa.Table, rows: pa.Table) -> pa.Table:
-        window = Window(links)
-        starts, ends = (rows.filter(rows[role].is_valid()) for role in ("origin", "destination"))
-        centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, ends))
-        start, end = pairs_within(centres, places, radius + 1e-6)
-        departures = window.legs(starts["legs"], window.exit)
-        arrivals = window.legs(ends["legs"], window.entry).of(end)
-        cost, is_final = window.route(Trips(departures, start, arrivals))
-        return pa.table(
-            {
-                **{name: starts[name].take(start) for name in (*scope, "origin", "totals")},
-                "destination": ends["destination"].take(end),
-                **cost_columns(cost),
-                "is_final": is_final,
-            }
-        )
+        return _route_catchments(links, rows, scope, radius, sides, shortest)
 
     schema = extended_schema(work, [*scope, "origin", "totals", "destination"], _VERDICT)
     offset = f"destination.x - {centre_x}", f"destination.y - {centre_y}"
@@ -83,18 +73,20 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
 
     Both need ``x`` and ``y``. The result has the scope and ``columns``, as in ``route_within``.
     """
+    pairs = stage(pairs, "pairs")
     plan, work = deal_pairs(graph, pairs)
     carried = [*graph.scope, "origin", "totals", "destination"]
 
     def route_window(links: pa.Table, rows: pa.Table) -> pa.Table:
-        window = Window(links)
-        rows, trips = read_trips(window, rows)
-        cost, is_final = window.route(trips)
+        rows, ends, origin = read_trips(Window(links), rows)
+        cost, is_final = ends.route(origin, np.arange(len(origin)))
         passed_on = {name: rows[name] for name in carried}
         return pa.table({**passed_on, **cost_columns(cost), "is_final": is_final})
 
     schema = extended_schema(work, carried, _VERDICT)
-    return _settle(graph, graph.run(plan, work, route_window, schema), columns)
+    unsnapped = pairs.where("origin.seq IS NULL OR destination.seq IS NULL")
+    unsnapped = unsnapped.selectExpr(*graph.scope, "origin", "destination", "true AS is_final")
+    return _settle(graph, union_all([graph.run(plan, work, route_window, schema), unsnapped]), columns)
 
 
 def with_legs(graph: TiledGraph, pairs: DataFrame, with_tiles: bool = False) -> DataFrame:
@@ -110,10 +102,9 @@ def with_legs(graph: TiledGraph, pairs: DataFrame, with_tiles: bool = False) ->
 
 
 def deal_pairs(graph: TiledGraph, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The plan for given pairs, and the pairs with legs, in the tiles of their origins."""
+    """The plan for staged pairs, and the pairs with legs, in the tiles of their origins."""
     tiling, tile_key = graph.tiling, ["tile", *graph.scope]
     homed = pairs.selectExpr("*", f"{tiling.home('origin.x', 'origin.y')} AS tile")
-    homed = stage(homed, "pairs")
     sources = homed.selectExpr(*tile_key, f"{snap_key('origin')} AS source")
     loads = aggregate(sources, [*tile_key, "source"], "count(*) AS pairs")
     plan = aggregate(loads, tile_key, *tiling.shards("count(*)", "max(pairs)", "sum(pairs)"))
@@ -123,13 +114,12 @@ def deal_pairs(graph: TiledGraph, pairs: DataFrame) -> tuple[DataFrame, DataFram
     return plan, with_legs(graph, homed).join(plan, tile_key).selectExpr("*", shard)
 
 
-def read_trips(window: Window, rows: pa.Table) -> tuple[pa.Table, Trips]:
-    """Rows of ``with_legs`` in the order of their sources, and as trips in a window."""
+def read_trips(window: Window, rows: pa.Table) -> tuple[pa.Table, Ends, np.ndarray]:
+    """Rows of ``with_legs`` in the order of their sources, their ends, and each row's origin."""
     rows = rows.sort_by("source")
     sources, (origin,) = numbered(rows["source"])
     first = np.searchsorted(origin, np.arange(len(sources)))
-    departures = window.legs(rows["departures"].take(first), window.exit)
-    return rows, Trips(departures, origin, window.legs(rows["arrivals"], window.entry))
+    return rows, Ends(window, rows["departures"].take(first), rows["arrivals"]), origin
 
 
 def direct_walk(graph: TiledGraph) -> str:
@@ -163,12 +153,13 @@ def _deal_points(graph: TiledGraph, points: DataFrame, plan: DataFrame, radius:
     so any two of them meet exactly once.
     """
     leaving, arriving = (graph.legs("port", "snap.fraction", role) for role in (True, False))
-    legged = graph.with_port(points, "snap", "port").selectExpr(
+    ported = union_all([graph.with_port(points, "snap", "port"), points.where("snap.seq IS NULL")])
+    legged = ported.selectExpr(
         "* EXCEPT (snap, port)",
         f"if(origin IS NULL, {arriving}, {leaving}) AS legs",
         f"if(origin IS NULL, NULL, {totals('port')}) AS totals",
     )
-    reach = f"if(origin IS NULL, {double(radius + 1e-6)}, 0D)"
+    reach = f"if(origin IS NULL, {double(radius + _SLACK_M)}, 0D)"
     tiled = in_cells(legged, box_around("x", "y", reach), graph.tiling.tile_m, "tile")
     row = "pmod(hash(origin), origin_shards) * destination_shards"
     column = "pmod(hash(destination), destination_shards)"
@@ -180,6 +171,48 @@ def _deal_points(graph: TiledGraph, points: DataFrame, plan: DataFrame, radius:
     )
 
 
+def _route_catchments(
+    links: pa.Table,
+    rows: pa.Table,
+    scope: Sequence[str],
+    radius: float,
+    sides: int | None,
+    shortest: int | None,
+) -> pa.Table:
+    """Pair and route the points of one task. Spark applies the exact catchment afterwards."""
+    starts, finishes = (rows.filter(rows[role].is_valid()) for role in ("origin", "destination"))
+    ends = Ends(Window(links), starts["legs"], finishes["legs"])
+    centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, finishes))
+    snaps = starts["origin"].combine_chunks(), finishes["destination"].combine_chunks()
+    legs = [floats(snap.field("snap_mm")) for snap in snaps]
+    segments = [floats(snap.field("way_id"), 0) + 1j * floats(snap.field("seq"), 0) for snap in snaps]
+    inner_radius = radius * (math.cos(math.pi / sides) if sides else 1) - _SLACK_M
+
+    def contenders(*trips: np.ndarray) -> list[np.ndarray]:
+        """Only pairs whose distance Spark cannot change any more compete with each other."""
+        start, end, cost, is_final = trips
+        is_sure = is_final & (segments[0][start] != segments[1][end])
+        sure = np.flatnonzero(is_sure & (np.abs(places[end] - centres[start]) < inner_radius))
+        distance = legs[0][start[sure]] + cost.imag[sure] + legs[1][end[sure]]
+        kept = np.ones(len(start), dtype=bool)
+        kept[sure] = among_least(distance, end[sure], len(places), shortest)
+        return [column[kept] for column in trips]
+
+    runs = []
+    for start, end in pairs_within(centres, places, radius + _SLACK_M):
+        routed = start, end, *ends.route(start, end)
+        runs.append(contenders(*routed) if shortest else routed)
+    start, end, cost, is_final = map(np.concatenate, zip(*runs, strict=True))
+    return pa.table(
+        {
+            **{name: starts[name].take(start) for name in (*scope, "origin", "totals")},
+            "destination": finishes["destination"].take(end),
+            **cost_columns(cost),
+            "is_final": is_final,
+        }
+    )
+
+
 def _settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the final answers of the windows, and relay the searches for the other pairs."""
 
@@ -193,12 +226,13 @@ def _settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> Data
         )
 
     unproven = "if(is_final, NULL, struct(origin, destination, weight_ms, length_mm)) AS unproven"
-    answers = stage(report(tried, unproven), "routes")
-    final = answers.where("unproven IS NULL").drop("unproven")
-    pending = answers.where("unproven.origin.x IS NOT NULL").select(*graph.scope, "unproven.*")
-    if pending.isEmpty():
-        return answers.drop("unproven")
-    return final.unionByName(stage(report(_relay_pairs(graph, pending)), "routes"))
+    answers, doubts = stage_and_count(report(tried, "is_final", unproven), "routes", "NOT is_final")
+    final = answers.where("is_final").drop("is_final", "unproven")
+    if not doubts:
+        return final
+    pending = answers.where("NOT is_final").select(*graph.scope, "unproven.*")
+    relayed = _relay_pairs(graph.widened(), stage(pending, "unproven-pairs"))
+    return final.unionByName(stage(report(relayed), "routes"))
 
 
 def _relay_pairs(graph: TiledGraph, pairs: DataFrame) -> DataFrame:

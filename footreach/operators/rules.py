@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from footreach.functions.sql import double, look_up, one_of, round_half_up
 from footreach.functions.tags import tag
+from footreach.operators.frames import once
 from footreach.operators.profile import COMFORT_FACTORS, DEFAULT_PROFILE, ROUTABLE_KEYS, Profile
 
 DIRECTIONS = ("forward", "backward")
@@ -73,6 +74,12 @@ def with_speeds(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFram
     return rated.transform(profile.way_rule) if profile.way_rule else rated
 
 
+def walkable_ways(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
+    """The rows of ``with_speeds`` that can be walked in some direction."""
+    judged = with_speeds(ways, profile).selectExpr("*", once(IS_WALKABLE, "is_walkable"))
+    return judged.where("is_walkable").drop("is_walkable")
+
+
 def walkable_directions(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """One row per way and direction that can be walked; forward means in node order."""
     directions = """stack(2,
@@ -88,8 +95,7 @@ def walkable_directions(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) ->
 
 def way_labels(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Road class, link and roundabout flags and names of the walkable ways."""
-    walkable = with_speeds(ways, profile).where(IS_WALKABLE)
-    return walkable.selectExpr(
+    return walkable_ways(ways, profile).selectExpr(
         "way_id",
         f"{tag('highway')} AS road_class",
         f"coalesce(endswith({tag('highway')}, '_link'), false) AS is_link",

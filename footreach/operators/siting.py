@@ -11,7 +11,13 @@ from footreach.operators.network import Network
 from footreach.operators.rankings import HOUSEHOLDS, best_stops
 from footreach.operators.routing import nodes_within, route_pairs
 from footreach.operators.snapping import snap_to_network
-from footreach.operators.spatial import DEFAULT_RADIUS_M, radius_join, sites, within_radius
+from footreach.operators.spatial import (
+    DEFAULT_RADIUS_M,
+    in_neighbourhood,
+    radius_join,
+    sites,
+    within_radius,
+)
 from footreach.operators.walks import stop_catchments
 from footreach.session import side_by_side
 from footreach.sources.scratch import stage
@@ -47,11 +53,9 @@ def new_stop_sites(
     ends = network.segments.where("startpoint").selectExpr(
         "stack(2, node1, x1, y1, node2, x2, y2) AS (node_id, x, y)"
     )
-    demand, places = side_by_side(
-        houses.sparkSession,
-        lambda: stage(_uncovered(houses, stops, radius, network.plane, *HOUSEHOLDS), "demand"),
-        lambda: stage(aggregate(ends, ["x", "y"], "min(node_id) AS node_id"), "sites"),
-    )
+    demand = stage(_uncovered(houses, stops, radius, network.plane, *HOUSEHOLDS), "demand")
+    near = in_neighbourhood(ends, demand, radius)
+    places = stage(aggregate(near, ["x", "y"], "min(node_id) AS node_id"), "sites")
     chosen = []
     for pick in range(1, picks + 1):
         covers = radius_join(demand, places, radius).select(

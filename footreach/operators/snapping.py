@@ -4,10 +4,11 @@ Nearly all points lie beside a street, so the search starts with a short reach a
 the rest. A result is accepted once it is nearer than everything that was not searched.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footreach.functions import planar
 from footreach.functions.geodesy import METRES_PER_DEGREE, haversine_mm, quantize
@@ -16,11 +17,11 @@ from footreach.operators.frames import aggregate, union_all
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
 from footreach.operators.spatial import in_cells
-from footreach.sources.scratch import stage
+from footreach.sources.scratch import stage, stage_and_count
 
 SNAP_COLUMNS = ("snap_mm", "way_id", "seq", "fraction")
 
-_REACHES_M = (64.0, 640.0)
+_REACHES_M = (56.0, 640.0)
 _SEGMENT_BOX = (
     "least(lon1, lon2)",
     "least(lat1, lat2)",
@@ -32,6 +33,8 @@ _SEGMENT_BOX = (
 _CELL_ASPECT = 1.5
 # Nearer to a pole than this, a reach spans too many cells for a grid search.
 _MAX_GRID_LATITUDE = 85.0
+# A point looks into about 5 cells and at most 18, so this many make a broadcast of tens of MB.
+_FEW_POINTS = 30_000
 
 
 def snap_to_network(
@@ -53,25 +56,23 @@ def snap_to_network(
         "seq",
         *(f"{axis}{end}" for end in (1, 2) for axis in ("lon", "lat", "x", "y")),
     )
-    columns, snapped = points.columns, []
+    columns, snapped, remaining = points.columns, [], None
     for reach in _REACHES_M:
-        candidates = _candidates_within(_probes(points, network), segments, reach, network)
-        tried = stage(_closest(points, candidates), "snaps")
         is_final = f"coalesce(snap_mm < {double(reach * 1000 - 1)}, false)"
+        candidates = _candidates_within(points, remaining, segments, reach, network)
+        tried, remaining = stage_and_count(_closest(candidates, columns), "snaps", f"NOT {is_final}")
+        if not remaining:
+            return union_all([*snapped, tried])
         snapped.append(tried.where(is_final))
         points = tried.where(f"NOT {is_final}").select(*columns)
-        if points.isEmpty():
-            return union_all(snapped)
     if worth_searching:
         everything = union_all([points, *snapped]).select(*columns)
-        points = stage(worth_searching(points, everything), "remote-points")
-        if points.isEmpty():
-            return union_all(snapped)
-    space = replace(GLOBE, axes=("_lon", "_lat"))
-    candidates = nearest_candidates(
-        _probes(points, network), segments, _SEGMENT_BOX, space, network.scope
-    )
-    return union_all([*snapped, stage(_closest(points, candidates), "snaps")])
+        points, remaining = stage_and_count(worth_searching(points, everything), "remote-points")
+    if remaining:
+        space, probes = replace(GLOBE, axes=("_lon", "_lat")), _probes(points, network)
+        candidates = nearest_candidates(probes, segments, _SEGMENT_BOX, space, network.scope)
+        snapped.append(stage(_closest(union_all([candidates, points]), columns), "snaps"))
+    return union_all(snapped)
 
 
 def _probes(points: DataFrame, network: Network) -> DataFrame:
@@ -81,34 +82,35 @@ def _probes(points: DataFrame, network: Network) -> DataFrame:
 
 
 def _candidates_within(
-    probes: DataFrame, segments: DataFrame, reach_m: float, network: Network
+    points: DataFrame, count: int | None, segments: DataFrame, reach_m: float, network: Network
 ) -> DataFrame:
-    """Each point with all segments that may pass within reach of it.
+    """Each point with all segments that may pass within reach of it, or else with nulls.
 
     The grid is in degrees, in which snap points are interpolated. Points whose reach would wrap
-    around a pole or the antimeridian get no candidates here.
+    around a pole or the antimeridian get no segments here. If the ``count`` of the points is known
+    to be small, they go to the segments, which saves shuffling those.
     """
     reach = reach_m / METRES_PER_DEGREE
     high, aspect = double(reach), double(_CELL_ASPECT)
     wide = f"{high} / cos(radians(abs(_lat) + {high}))"
     on_grid = f"abs(_lat) <= {double(_MAX_GRID_LATITUDE)} AND abs(_lon) + {wide} < 180D"
-    searching = probes.selectExpr("*", f"if({on_grid}, {wide}, NULL) AS _wide")
+    probes = _probes(points, network).selectExpr("*", f"if({on_grid}, {wide}, 0D) AS _wide")
     box = (
         f"(_lon - _wide) / {aspect}",
         f"_lat - {high}",
         f"(_lon + _wide) / {aspect}",
         f"_lat + {high}",
     )
-    west, south, east, north = _SEGMENT_BOX
+    probes, key = in_cells(probes, box, 2 * reach), ["cell", *network.scope]
     crossings = _cells_crossed(segments, 2 * reach * _CELL_ASPECT, 2 * reach)
-    return (
-        in_cells(searching, box, 2 * reach)
-        .join(crossings.hint("merge"), ["cell", *network.scope])
-        .where(
-            f"_lat BETWEEN {south} - {high} AND {north} + {high}"
-            f" AND _lon BETWEEN {west} - _wide AND {east} + _wide"
-        )
-    )
+    crossings = crossings.withColumnsRenamed({name: f"_{name}" for name in key})
+    west, south, east, north = _SEGMENT_BOX
+    in_reach = F.expr(f"""{" AND ".join(f"{name} = _{name}" for name in key)} AND _wide > 0
+        AND _lat >= {south} - {high} AND _lat <= {north} + {high}
+        AND _lon >= {west} - _wide AND _lon <= {east} + _wide""")
+    if count is not None and count <= _FEW_POINTS:
+        return union_all([crossings.join(F.broadcast(probes), in_reach), points])
+    return probes.join(crossings.hint("merge"), in_reach, "left")
 
 
 def _cells_crossed(segments: DataFrame, width: float, height: float) -> DataFrame:
@@ -128,15 +130,14 @@ def _cells_crossed(segments: DataFrame, width: float, height: float) -> DataFram
     )
 
 
-def _closest(points: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every point with the best of its candidates, or with nulls if it has none."""
-    columns = ["lon", "lat", *(name for name in points.columns if name not in ("lon", "lat"))]
+def _closest(candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The points' ``columns`` with the best of their candidate segments, or with nulls."""
+    key = ["lon", "lat", *(name for name in columns if name not in ("lon", "lat"))]
     fraction = planar.closest_fraction("_x", "_y", "x1", "y1", "x2", "y2")
     leg = haversine_mm(
         "_lon", "_lat", "(lon1 + fraction * (lon2 - lon1))", "(lat1 + fraction * (lat2 - lat1))"
     )
     measured = candidates.selectExpr("*", f"{fraction} AS fraction").selectExpr(
-        *columns, f"struct({leg} AS snap_mm, way_id, seq, fraction) AS snap"
+        *key, f"if(way_id IS NULL, NULL, struct({leg} AS snap_mm, way_id, seq, fraction)) AS snap"
     )
-    best = aggregate(union_all([measured, points]), columns, "min(snap) AS snap")
-    return best.selectExpr(*columns, "snap.*")
+    return aggregate(measured, key, "min(snap) AS snap").selectExpr(*key, "snap.*")

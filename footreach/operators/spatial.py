@@ -9,7 +9,7 @@ from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers, Crs
 from footreach.functions.geodesy import is_placed
 from footreach.functions.sql import double, is_finite, literal
-from footreach.operators.frames import aggregate
+from footreach.operators.frames import aggregate, once, salted_join
 
 DEFAULT_RADIUS_M = 500.0
 
@@ -48,10 +48,10 @@ def to_wgs84(
     status = f"""CASE
         WHEN {crs} NOT IN ({", ".join(converted)}) THEN 'bad_crs'
         WHEN {is_finite("x")} AND {is_finite("y")} AND {is_placed("_lon", "_lat")} THEN 'ok'
-        ELSE 'unplaced' END AS status"""
+        ELSE 'unplaced' END"""
     return (
         points.selectExpr("*", *axes)
-        .selectExpr("*", status)
+        .selectExpr("*", once(status, "status"))
         .selectExpr("*", "if(status = 'ok', _lon, NULL) lon", "if(status = 'ok', _lat, NULL) lat")
         .drop("_lon", "_lat")
     )
@@ -105,7 +105,7 @@ def radius_join(
     right = points.selectExpr(*scope, "struct(*) point", f"{planar.cell_of('x', 'y', size)} cell")
     straight = planar.distance("centre.x", "centre.y", "point.x", "point.y")
     return (
-        right.join(left.hint("merge"), ["cell", *scope])
+        salted_join(right, left, "cell", scope)
         .where(planar.in_buffer("point.x - centre.x", "point.y - centre.y", radius, sides))
         .selectExpr(*scope, "centre", "point", f"{straight} AS straight_m")
     )
@@ -131,6 +131,17 @@ def within_radius(
     return left.join(right.hint("merge"), F.expr(" AND ".join(terms)), how).drop("cell")
 
 
+def in_neighbourhood(points: DataFrame, centres: DataFrame, radius: float) -> DataFrame:
+    """The points in grid cells that reach within ``radius`` of a centre.
+
+    A cheap first cut of a large table: for few centres, it needs no shuffle of the points.
+    """
+    size = cell_size_for(radius)
+    cells = in_cells(centres.select("x", "y"), box_around("x", "y", double(radius)), size)
+    located = points.selectExpr("*", f"{planar.cell_of('x', 'y', size)} AS cell")
+    return located.join(cells.select("cell").distinct(), "cell", "left_semi").drop("cell")
+
+
 def stop_house_pairs(
     stops: DataFrame,
     houses: DataFrame,

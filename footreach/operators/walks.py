@@ -22,7 +22,7 @@ from footreach.operators.routing import (
     tile_network,
 )
 from footreach.operators.snapping import SNAP_COLUMNS, snap_to_network
-from footreach.operators.spatial import DEFAULT_RADIUS_M, sites, within_radius
+from footreach.operators.spatial import DEFAULT_RADIUS_M, in_neighbourhood, sites, within_radius
 from footreach.session import side_by_side
 
 HOUSE_POSITION = ("destination.lon", "destination.lat")
@@ -49,14 +49,14 @@ class Catchments:
         """The columns that identify a destination."""
         return ["lon", "lat", *self.graph.scope]
 
-    def walks(self, *columns: str) -> DataFrame:
+    def walks(self, *columns: str, shortest: int | None = None) -> DataFrame:
         """One row per origin and destination in its catchment; see ``route_within``."""
-        ends = self.origins, self.destinations
-        return route_within(self.graph, *ends, self.radius, columns, self.sides, self.centre)
+        ends, shape = (self.origins, self.destinations), (self.sides, self.centre)
+        return route_within(self.graph, *ends, self.radius, columns, *shape, shortest)
 
     def minima(self) -> DataFrame:
         """The least ``distance_mm`` of each destination in a catchment; null if none is routed."""
-        walks = self.walks(*HOUSE_POSITION, "distance_mm")
+        walks = self.walks(*HOUSE_POSITION, "distance_mm", shortest=1)
         return aggregate(walks, self.position, "min(distance_mm) AS distance_mm")
 
     def reversed(self) -> "Catchments":
@@ -84,6 +84,7 @@ def snap_catchments(
         moved = [f"if(is_origin, {new}, {old}) AS {old}" for new, old in zip(centre, "xy")]
         seekers = remote.selectExpr(*scope, *moved, "is_origin", "struct(*) AS site")
         partners = everything.selectExpr(*scope, *moved, "NOT is_origin AS is_origin")
+        partners = in_neighbourhood(partners, seekers, radius)
         return within_radius(seekers, partners, radius, [*scope, "is_origin"]).select("site.*")
 
     both = union_all(

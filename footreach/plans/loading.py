@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import is_placed
 from footreach.operators.changes import LAYERS
-from footreach.operators.extracts import filter_by_tag
-from footreach.operators.network import Network, build_network
+from footreach.operators.frames import with_position
+from footreach.operators.network import Network
 from footreach.operators.profile import DEFAULT_PROFILE, Profile
 from footreach.operators.spatial import DEFAULT_RADIUS_M, sites
 from footreach.operators.validation import POINT_STATUS, as_features, check_points
 from footreach.operators.walks import snap_catchments, with_min_distance
 from footreach.plans.exports import write_points
-from footreach.plans.networks import store_whole_network
+from footreach.plans.networks import prepare_whole_network
 from footreach.session import side_by_side
 from footreach.sources.layer_files import LayerFiles, read_layer_files
 from footreach.sources.map_files import read_map_files
+from footreach.sources.scratch import stage
 from footreach.sources.tables import StreetMap, write_tables
 
 # Attributes that every layer of a kind gets, with these types, whether its files have them or not.
@@ -44,6 +45,15 @@ def load_layer_files(files: DataFrame, output: str) -> LayerFiles:
     return layers
 
 
+def numbered_points(layers: LayerFiles, layer: str) -> DataFrame:
+    """The usable houses or stops of layer files, with ids that count from 0 in file order."""
+    points = layers.points(layer).selectExpr("0 AS one_group", "file_name", "fid", "struct(*) point")
+    numbered = with_position(points, ["one_group"], ["file_name", "fid"])
+    key = f"{layer}_id"
+    named = numbered.selectExpr("position AS _number", "point.*").withColumnRenamed(key, f"{key}_")
+    return stage(named.withColumnRenamed("_number", key), f"{layer}s")
+
+
 def validate_points(houses: DataFrame, stops: DataFrame, output: str) -> DataFrame:
     """Write the placed houses and stops, set the others aside, and return ``check_points``."""
     tables = {}
@@ -71,10 +81,7 @@ def run_from_files(
     def stored_network() -> Network:
         decoded = read_map_files(map_files)
         write_tables({"quarantine/map_files": decoded.unreadable}, output)
-        street_map = decoded.merged()
-        ways = filter_by_tag(street_map).ways
-        network = build_network(street_map.nodes, ways, profile, plane=plane)
-        return store_whole_network(network, f"{output}/network")
+        return prepare_whole_network(decoded.merged(), f"{output}/network", profile, plane=plane)
 
     network, layers = side_by_side(
         map_files.sparkSession, stored_network, partial(read_layer_files, layer_files)

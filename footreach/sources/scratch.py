@@ -41,3 +41,9 @@ def stage(frame: DataFrame, name: str, spark: SparkSession | None = None) -> Dat
     # Most staged columns are ids and coordinates, on which dictionary encoding only costs time.
     frame.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def stage_and_count(frame: DataFrame, name: str, condition: str = "true") -> tuple[DataFrame, int]:
+    """``stage``, and the number of staged rows that meet the condition."""
+    staged = stage(frame, name)
+    return staged, staged.where(condition).count()
