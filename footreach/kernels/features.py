@@ -35,7 +35,7 @@ _COLUMN_TYPES = {
 }
 _VALUE_TYPES = {type(None): "void", bool: "boolean", int: "bigint", float: "double"}
 
-_to_json = json.JSONEncoder(default=lambda blob: base64.b64encode(blob).decode()).encode
+_ENCODER = json.JSONEncoder(allow_nan=False, default=lambda blob: base64.b64encode(blob).decode())
 
 
 class Feature(NamedTuple):
@@ -140,6 +140,15 @@ def sqlite_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _to_json(attributes: dict[str, Any]) -> str:
+    """JSON has no infinite numbers, so they travel as text, which Spark casts back."""
+    try:
+        return _ENCODER.encode(attributes)
+    except ValueError:
+        numbers = {name: str(value) for name, value in attributes.items() if type(value) is float}
+        return json.dumps(attributes | numbers, default=_ENCODER.default)
+
+
 def _well_known(geometry_type: str, coordinates: list) -> bytes:
     head = struct.pack("<BI", 1, GEOMETRY_CODES[geometry_type])
     if geometry_type == "POINT":

@@ -104,23 +104,30 @@ def custom_profile_turns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def custom_profile_hooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Edges and turns per way at night: gates are shut, unlit ways slow, and junctions confusing."""
+def _shut_gates(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("barrier", F.expr(f"barrier OR {tag('barrier')} <=> 'gate'"))
+
+
+def _slow_down_unlit(ways: DataFrame) -> DataFrame:
+    capped = f"if({tag('lit')} = 'no' AND {{0}} > 3, 3D, {{0}})"
+    speeds = ("forward_kmh", "backward_kmh")
+    return ways.withColumns({speed: F.expr(capped.format(speed)) for speed in speeds})
 
-    def shut_gates(nodes: DataFrame) -> DataFrame:
-        return nodes.withColumn("barrier", F.expr(f"barrier OR {tag('barrier')} <=> 'gate'"))
 
-    def slow_down_unlit(ways: DataFrame) -> DataFrame:
-        capped = f"if({tag('lit')} = 'no' AND {{0}} > 3, 3D, {{0}})"
-        speeds = ("forward_kmh", "backward_kmh")
-        return ways.withColumns({speed: F.expr(capped.format(speed)) for speed in speeds})
+def _hesitate_between_ways(turns: DataFrame) -> DataFrame:
+    delayed = "penalty_ms + if(from_way_id = to_way_id, 0, 1000)"
+    return turns.withColumn("penalty_ms", F.expr(delayed))
 
-    def hesitate_between_ways(turns: DataFrame) -> DataFrame:
-        delayed = "penalty_ms + if(from_way_id = to_way_id, 0, 1000)"
-        return turns.withColumn("penalty_ms", F.expr(delayed))
 
-    night = Profile(node_rule=shut_gates, way_rule=slow_down_unlit, turn_rule=hesitate_between_ways)
-    network = inputs.whole_network(spark, folder, night).staged()
+# An example of caller-supplied rules: gates are shut, unlit ways slow, and junctions confusing.
+NIGHT_PROFILE = Profile(
+    node_rule=_shut_gates, way_rule=_slow_down_unlit, turn_rule=_hesitate_between_ways
+)
+
+
+def custom_profile_hooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges and turns of each way, and their costs, under ``NIGHT_PROFILE``."""
+    network = inputs.whole_network(spark, folder, NIGHT_PROFILE).staged()
     edges = aggregate(network.edges(), ["way_id"], "count(*) n_edges", "sum(weight_ms) weight_ms")
     leaving = network.turns().withColumnRenamed("from_way_id", "way_id")
     turns = aggregate(leaving, ["way_id"], "count(*) AS n_turns", "sum(penalty_ms) AS penalty_ms")

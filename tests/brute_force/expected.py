@@ -3,7 +3,7 @@
 import datetime
 import math
 import statistics
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 
 from tests.brute_force import geometry, streets
 from tests.brute_force.streets import Streets, tags_of
@@ -640,6 +640,44 @@ def new_stop_sites(w):
                 own = [pair for pair in own if pair[0]["house_id"] not in covered]
 
 
+def tags_text(row):
+    return "|".join(f"{key}={value}" for key, value in sorted(tags_of(row).items()))
+
+
+@returns(
+    "file_name string, kind string, object_id bigint, lon double, lat double, tags_text string,"
+    " refs_text string"
+)
+def read_map_files(w):
+    for name, objects in w.extracts.items():
+        for key, row in objects.items():
+            members = ("{type}:{ref}:{role}".format(**member) for member in row.get("members", ()))
+            listed = ",".join(map(str, row.get("node_ids", members)))
+            yield name, *key, row.get("lon"), row.get("lat"), tags_text(row), listed
+
+
+@returns(
+    "file_name string, fid bigint, layer string, status string, lon double, lat double,"
+    " address string, residents int, stop_name string"
+)
+def read_layer_files(w):
+    names = "file_name fid layer status lon lat address residents stop_name".split()
+    return [tuple(map(feature.get, names)) for feature in w.features]
+
+
+@returns(
+    "file_name string, fid bigint, lon double, lat double, address string, residents int,"
+    " min_distance double"
+)
+def nearest_stop_from_files(w):
+    objects = dict(ChainMap(*(w.extracts[name] for name in sorted(w.extracts))))
+    usable = [each | {"house_id": n} for n, each in enumerate(w.features) if each["status"] == "ok"]
+    layers = grouped(usable, lambda feature: feature["layer"])
+    least = minima(streets_of(highway_objects(objects)), pairs(layers["stop"], layers["house"], 1000))
+    names = "file_name fid lon lat address residents".split()
+    return [(*map(house.get, names), least[house["house_id"]]) for house in layers["house"]]
+
+
 @returns(HOUSES)
 def export_geopackage(w):
     return map(as_exported, w.houses)
@@ -719,8 +757,7 @@ def upsert_features(w):
 def upsert_ways(w):
     for way in w.ways_after:
         nodes = ",".join(str(node) for node in way["node_ids"] if node is not None)
-        tags = "|".join(f"{key}={value}" for key, value in sorted(tags_of(way).items()))
-        yield way["way_id"], way["version"], nodes, tags, way["change_id"]
+        yield way["way_id"], way["version"], nodes, tags_text(way), way["change_id"]
 
 
 @returns("house_id bigint, outcome string, old_distance double, new_distance double")

@@ -8,11 +8,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow.parquet as pq
 
-from tests.brute_force import geometry
+from tests.brute_force import files, geometry
+from tests.brute_force.files import KINDS
 from tests.brute_force.streets import Streets, tags_of
 
-KINDS = ("node", "way", "relation")
-
 
 def grouped(rows, key):
     found = defaultdict(list)
@@ -115,6 +114,8 @@ class World:
         self.responses = distinct("matrix_responses", "request_id", "attempt")
         self.feature_changes = distinct("feature_changes", "change_id")
         self.way_changes = distinct("way_changes", "change_id")
+        self.extracts = {row["file_name"]: files.map_objects(row["content"]) for row in rows("map_files")}
+        self.features = [each for row in rows("layer_files") for each in files.layer_features(**row)]
         shapes = {row["area_id"]: geometry.area_polygons(row["geojson"]) for row in rows("crop_areas")}
         self.areas = {area: parts for area, parts in shapes.items() if parts}
 

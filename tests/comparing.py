@@ -5,7 +5,8 @@ import math
 
 
 def rows_of(table):
-    """An Arrow table as tuples."""
+    """A DataFrame or an Arrow table as tuples."""
+    table = table.toArrow() if hasattr(table, "toArrow") else table
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 

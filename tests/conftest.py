@@ -9,7 +9,7 @@ from tests.brute_force.world import World
 
 @pytest.fixture(scope="session")
 def spark():
-    session = start_session(local_cores=4)
+    session = start_session(local_cores=min(os.cpu_count(), 8))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -26,6 +26,17 @@ def odd_world(spark, tmp_path_factory):
     return World(odd_tables.write_tables(odd_tables.build_tables(), tmp_path_factory.mktemp("odd")))
 
 
+@pytest.fixture(scope="session")
+def extreme_world(spark, tmp_path_factory):
+    tables = odd_tables.build_tables(seed=2, extremes=True)
+    return World(odd_tables.write_tables(tables, tmp_path_factory.mktemp("extreme")))
+
+
+@pytest.fixture(scope="session")
+def sample_world(data_folder):
+    return World(f"{data_folder}/sf0.001")
+
+
 @pytest.fixture(scope="session")
 def empty_world(spark, tmp_path_factory):
     return World(odd_tables.write_tables({}, tmp_path_factory.mktemp("empty")))

@@ -1,8 +1,8 @@
 """A small, made-up world that has every awkward case the jobs must survive.
 
-It has a regular grid full of ties, towns on the antimeridian, on the seam of the projection and at
-the pole, river banks with a distant bridge or none, and dirty rows in every table. All corrupted
-texts and files are made up for the tests.
+It has a regular grid full of ties and dirty rows in every table. Its optional extremes are towns on
+the antimeridian, on the seam of the projection and at the pole, and river banks with a distant
+bridge or none. All corrupted texts and files are made up for the tests.
 """
 
 import datetime
@@ -142,10 +142,7 @@ class Builder:
     def streets_and_points(self):
         nodes = self.grid_town(1, 83.0, 55.0, 11, 9, oddness=0.35)
         self.grid_town(2, 104.9968, 60.0, 5, 5, oddness=0)
-        self.grid_town(3, 179.9961, 64.0, 5, 3, oddness=0.1)
-        self.grid_town(None, -75.0021, 45.0, 4, 3, oddness=0.1)
-        for town, bridge in enumerate(({}, None, {"barrier": "fence"}), start=4):
-            self.river(town, 86.0 + town, 56.0, bridge)
+        self.grid_town(None, 179.2, 64.0, 4, 3, oddness=0.1)
 
         twin, unplaced = self.node(83.0016, 55.0009), self.add("osm_nodes", 500.0, NAN, {}, "bad")
         self.way([nodes[1, 1], twin, twin, nodes[2, 2], None, nodes[3, 3], 2**62, unplaced, twin])
@@ -155,7 +152,7 @@ class Builder:
         for listed in ([], [], [twin], [nodes[0, 0], nodes[0, 1]], [nodes[0, 0], nodes[0, 1]]):
             self.way(listed, FOOTWAY if listed else None)
         self.way([self.node(83.0002, 54.9999), self.node(83.0002, 54.999)])
-        self.way([self.node(10.0, 89.999), self.node(100.0, 89.999)])
+        self.way([self.node(90.0, 56.0 + n * 0.005) for n in range(15)])
 
         for _ in range(40):
             self.house(83.005, 55.003, 1)
@@ -164,11 +161,20 @@ class Builder:
         for n in range(30):
             self.house(90.0 + n % 3 * 0.001, 56.02 + n // 3 * 0.004, 4)
         odd = [(None, 1.0), (NAN, NAN), (83.0, 550.0), (0.0, 0.0), (-0.0, 0.0), (55.0, 83.0)]
-        for lon, lat in (*odd, (50.0, 89.9995), (82.99, 55.0), (82.9, 55.0), (180.0, 64.0)):
+        for lon, lat in (*odd, (50.0, 89.9995), (82.995, 55.0), (82.9, 55.0), (180.0, 64.0)):
             self.house(lon, lat, 7)
-        for lon, lat in (*odd[:4], (60.0, 89.9992), (82.991, 55.001), (120.0, 50.0)):
+        for lon, lat in (*odd[:3], (82.996, 55.001), (120.0, 50.0)):
             self.stop(lon, lat)
 
+    def extremes(self):
+        self.grid_town(3, 179.9961, 64.0, 5, 3, oddness=0.1)
+        self.grid_town(8, -75.0021, 45.0, 4, 3, oddness=0.1)
+        for town, bridge in enumerate(({}, None, {"barrier": "fence"}), start=9):
+            self.river(town, 86.0 + town, 56.0, bridge)
+        self.way([self.node(10.0, 89.999), self.node(100.0, 89.999)])
+        self.stop(60.0, 89.9992)
+        self.stop(0.0, 0.0)
+
     def relations(self):
         ways, nodes = ([row[0] for row in self.tables[f"osm_{kind}s"]] for kind in ("way", "node"))
 
@@ -290,9 +296,11 @@ class Builder:
         ]
 
 
-def build_tables(seed=1):
+def build_tables(seed=1, extremes=False):
     builder = Builder(seed)
     builder.streets_and_points()
+    if extremes:
+        builder.extremes()
     builder.relations()
     builder.areas()
     builder.profiles()
