@@ -18,7 +18,7 @@ from footreach.plans import distances, exports, loading, networks
 from footreach.session import start_session
 from footreach.sources.layer_files import read_layer_files
 from footreach.sources.map_files import read_map_files
-from footreach.sources.task_files import read_whole_files
+from footreach.sources.task_files import list_files
 
 METHODS = {
     "radius": distances.run_nearest_stop,
@@ -36,7 +36,7 @@ def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the network of each area, or of the whole map if no area is given."""
     settings = json.loads(Path(options.profile).read_text()) if options.profile else {}
     build_options = Profile.from_settings(settings), options.keys, Albers(*options.albers)
-    decoded = read_map_files(read_whole_files(spark, *options.maps).select("file_name"))
+    decoded = read_map_files(list_files(spark, *options.maps))
     _refuse(decoded.unreadable, "unreadable map")
     if options.area:
         texts = ((int(key), spark.read.text(path, wholetext=True)) for key, path in options.area)
@@ -52,7 +52,7 @@ def build(spark: SparkSession, options: argparse.Namespace) -> None:
 def route(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every usable house with its walking distance to a stop."""
     files = union_all(
-        read_whole_files(spark, path).selectExpr("*", f"'{layer}' AS layer")
+        list_files(spark, path).selectExpr("*", f"'{layer}' AS layer")
         for layer, path in zip(LAYERS, (options.houses, options.stops), strict=True)
     )
     layers = read_layer_files(files)

@@ -166,7 +166,7 @@ class Digraph:
             yield frontier
 
     def _relax(self, labels: np.ndarray, keys: np.ndarray, vertices: np.ndarray) -> np.ndarray:
-        """Extend the labels at flat positions ``keys``, which belong to ``vertices``, by one arc."""
+        """Extend the labels of ``vertices``, at the flat positions ``keys``, by one arc."""
         degree, arcs = self.arcs_from(vertices)
         targets, offers = self.heads.take(arcs), self.costs.take(arcs)
         targets += (keys - vertices).repeat(degree)

@@ -8,6 +8,7 @@ import struct
 from collections.abc import Iterator
 from contextlib import closing
 from itertools import chain
+from pathlib import Path
 from typing import Any, NamedTuple
 
 DECODING_ERRORS = (ValueError, LookupError, TypeError, RecursionError, sqlite3.Error, struct.error)
@@ -57,13 +58,9 @@ class Attribute(NamedTuple):
     data_type: str
 
 
-def read_geopackage(content: bytes, piece: int, pieces: int) -> Iterator[Attribute | Feature]:
+def read_geopackage(file: bytes | Path, piece: int, pieces: int) -> Iterator[Attribute | Feature]:
     """The first feature table of a GeoPackage, or one of ``pieces`` ranges of its row ids."""
-    with closing(sqlite3.connect(":memory:")) as database:
-        page_size, page_count = struct.unpack_from(">H10xI", content, 16)
-        if len(content) < page_count * (65536 if page_size == 1 else page_size):
-            raise ValueError("the file is cut off")
-        database.deserialize(content)
+    with closing(_open_database(file)) as database:
         database.execute("PRAGMA trusted_schema = OFF")
         layer = database.execute(
             """SELECT table_name, column_name, coalesce(c.srs_id, g.srs_id)
@@ -108,7 +105,9 @@ def read_geojson(content: bytes) -> Iterator[Attribute | Feature]:
             if (name, type(value)) not in seen:
                 seen.add((name, type(value)))
                 yield Attribute(name, place, _VALUE_TYPES.get(type(value), "string"))
-        yield Feature(fid, None, *_json_geometry(feature.get("geometry")), _to_json(properties or {}))
+        yield Feature(
+            fid, None, *_json_geometry(feature.get("geometry")), _to_json(properties or {})
+        )
 
 
 def decode_geometry(blob: bytes | None) -> tuple[str | None, float | None, float | None]:
@@ -140,6 +139,23 @@ def sqlite_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _open_database(file: bytes | Path) -> sqlite3.Connection:
+    """SQLite would read a cut-off last page as zeros, so the size is checked first."""
+    if isinstance(file, Path):
+        with file.open("rb") as stream:
+            header, size = stream.read(100), file.stat().st_size
+    else:
+        header, size = file, len(file)
+    page_size, page_count = struct.unpack_from(">H10xI", header, 16)
+    if size < page_count * (65536 if page_size == 1 else page_size):
+        raise ValueError("the file is cut off")
+    if isinstance(file, Path):
+        return sqlite3.connect(f"{file.as_uri()}?immutable=1", uri=True)
+    database = sqlite3.connect(":memory:")
+    database.deserialize(file)
+    return database
+
+
 def _to_json(attributes: dict[str, Any]) -> str:
     """JSON has no infinite numbers, so they travel as text, which Spark casts back."""
     try:

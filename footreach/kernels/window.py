@@ -117,7 +117,9 @@ class Ends:
         if self.origins * self.window.size > _CHEAP_SEARCH_LABELS:
             wanted, floor = self._connected(origin, destination), self._floor
         arrivals = self.arrivals.of(destination[wanted])
-        cost[wanted] = _least_costs(self.window.graph, self.departures, origin[wanted], arrivals, floor)
+        cost[wanted] = _least_costs(
+            self.window.graph, self.departures, origin[wanted], arrivals, floor
+        )
         return cost, cost <= self.detour_bound(origin, destination)
 
     @cached_property

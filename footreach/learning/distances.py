@@ -42,7 +42,9 @@ def learn_walk_distance(catchments: Catchments) -> Fit:
     Pairs of held-out houses are only predicted. The baseline is the straight line.
     """
     pairs = catchments.walks(*_PAIR_COLUMNS, f"{metres('distance_mm')} AS distance")
-    pairs = pairs.where("distance IS NOT NULL").selectExpr("*", f"{is_held_out('house_id')} held_out")
+    pairs = pairs.where("distance IS NOT NULL").selectExpr(
+        "*", f"{is_held_out('house_id')} held_out"
+    )
     label = clamp("ln(distance + 10D) - log_base", f"-{_MAX_LOG_RATIO}", _MAX_LOG_RATIO)
     training, model = pairs.where("NOT held_out").selectExpr(*_FEATURES, f"{label} AS label"), None
     if not training.isEmpty():

@@ -53,5 +53,7 @@ def learn_slow_surface(ways: DataFrame) -> Fit:
         model = Pipeline(stages=[vocabulary, classifier]).fit(patterns)
         scored = model.transform(examples)
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    scored = scored.selectExpr("way_id", "split", "slow", "probability", f"{double(share)} baseline")
+    scored = scored.selectExpr(
+        "way_id", "split", "slow", "probability", f"{double(share)} baseline"
+    )
     return judge(model, scored, "split = 'test'", "double(slow)", "probability", squared=True)

@@ -141,7 +141,9 @@ def batch_catchments(
     gap = planar.distance("x", "y", *centre)
     longest, mean = origins.selectExpr(f"nvl(max({gap}), 0D)", f"nvl(avg({gap}), 0D)").first()
     tiling = DEFAULT_TILING.scaled(min(1 + longest / DEFAULT_TILING.halo_m, _MAX_WINDOW_GROWTH))
-    tiling = replace(tiling, max_origins=math.ceil(tiling.max_origins / min(1 + mean / radius, 3) ** 2))
+    tiling = replace(
+        tiling, max_origins=math.ceil(tiling.max_origins / min(1 + mean / radius, 3) ** 2)
+    )
     return snap_catchments(
         origins, destinations, network, radius, ANCHOR_BUFFER_SIDES, centre, tiling
     )

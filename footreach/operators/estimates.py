@@ -94,7 +94,9 @@ def sample_houses(houses: DataFrame, areas: AreaIndex, size: int = 400, seed: in
     located = stage(areas.locate(houses.select("house_id", "lon", "lat")), "area-houses")
     draw = f"xxhash64(house_id, area_id, {int(seed)}), house_id"
     drawn = top_rows(located, ["area_id"], draw, size).drop("rank", "part")
-    return stage(drawn.join(aggregate(located, ["area_id"], "count(*) n_houses"), "area_id"), "sample")
+    return stage(
+        drawn.join(aggregate(located, ["area_id"], "count(*) n_houses"), "area_id"), "sample"
+    )
 
 
 def sample_share(sample: DataFrame, walk_m: float = DEFAULT_RADIUS_M) -> DataFrame:

@@ -39,7 +39,11 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, key: str, others: Sequence[str] = (), task_pairs: int = 2_000_000
+    many: DataFrame,
+    few: DataFrame,
+    key: str,
+    others: Sequence[str] = (),
+    task_pairs: int = 2_000_000,
 ) -> DataFrame:
     """A many-to-many inner join on a BIGINT ``key`` and ``others``, with its hot keys split.
 
@@ -114,6 +118,4 @@ def once(expression: str, name: str) -> str:
 
 def task_count(frame: DataFrame) -> int:
     """How many tasks to use for work that is heavy for its size in bytes."""
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(configured, len(frame.inputFiles())), 2)
+    return max(frame.sparkSession.sparkContext.defaultParallelism, 2)

@@ -32,7 +32,9 @@ def kmeans(points: DataFrame, group: str, k: int, grid: int = 256) -> DataFrame:
 
 def _first_centres(points: DataFrame, group: str, k: int, grid: int) -> DataFrame:
     cell = f"greatest(max(x) - min(x), max(y) - min(y), 1e-6D) / {grid} AS cell"
-    extents = aggregate(points, [group], cell, "count(*) AS size", f"int(least(count(*), {k})) AS k")
+    extents = aggregate(
+        points, [group], cell, "count(*) AS size", f"int(least(count(*), {k})) AS k"
+    )
     cells = (f"if(size > {grid**2}, floor({axis} / cell), {axis}) AS cell_{axis}" for axis in "xy")
     gridded = attach(points, extents, [group]).selectExpr("*", *cells)
     summary = aggregate(gridded, [group, "k", "cell_x", "cell_y"], *_means(), "sum(n) AS weight")

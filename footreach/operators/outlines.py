@@ -53,12 +53,16 @@ def dissolve_buffers(points: DataFrame, group: str, radius: float, sides: int) -
     def chain(numbers: np.ndarray) -> list[np.ndarray]:
         x, y, side, start, finish = numbers.reshape(-1, 5).T
         first, last = corners[side.astype(int)], corners[(side.astype(int) + 1) % sides]
-        return rings.stitch_rings(*(x + 1j * y + first + t * (last - first) for t in (start, finish)))
+        return rings.stitch_rings(
+            *(x + 1j * y + first + t * (last - first) for t in (start, finish))
+        )
 
     return draw_outlines(stretches, chain)
 
 
-def draw_outlines(groups: DataFrame, to_rings: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+def draw_outlines(
+    groups: DataFrame, to_rings: Callable[[np.ndarray], list[np.ndarray]]
+) -> DataFrame:
     """Replace each row's ``numbers`` by the outline that ``to_rings`` makes of them."""
     added = StructType.fromDDL(_OUTLINE)
     schema = StructType([*groups.drop("numbers").schema, *added])
@@ -124,7 +128,9 @@ def _exposed(
             f"dx * cos({normal}) + dy * sin({normal}) AS outward",
             f"dy * cos({normal}) - dx * sin({normal}) AS along",
         )
-        .selectExpr(*key, f"inline(if({across}, array(struct({low} AS low, {high} AS high)), NULL))")
+        .selectExpr(
+            *key, f"inline(if({across}, array(struct({low} AS low, {high} AS high)), NULL))"
+        )
         .where("low < high")
     )
     # Stretches that hold the same end of a side merge into one before the shuffle.

@@ -145,12 +145,15 @@ def detour_ratios(
     )
     ordered = with_position(ratios.where("ratio IS NOT NULL"), ["stop_id"], ["ratio"], weight="n")
     lower, upper = (
-        f"max(if(position <= {middle} div 2, ratio, NULL))" for middle in ("(n_routed - 1)", "n_routed")
+        f"max(if(position <= {middle} div 2, ratio, NULL))" for middle in (
+            "(n_routed - 1)", "n_routed"
+        )
     )
     medians = aggregate(
         ordered.join(totals, "stop_id"), ["stop_id"], f"({lower} + {upper}) / 2 AS median_ratio"
     )
-    by_site = catchments.origins.join(totals, "stop_id").join(medians, "stop_id", "left").selectExpr(
+    by_site = catchments.origins.join(totals, "stop_id").join(medians, "stop_id", "left")
+    by_site = by_site.selectExpr(
         *_POSITION, "n_pairs", "n_pairs - n_routed AS n_unrouted", "median_ratio", "max_ratio"
     )
     return attach(stops.select("stop_id", *_POSITION), by_site, _POSITION, "inner").drop(*_POSITION)

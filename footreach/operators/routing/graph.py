@@ -146,7 +146,7 @@ def _node_link(tail: str, head: str, forward_ms: str, backward_ms: str) -> list[
 
 
 def _graph_of_layers(network: Network) -> Graph:
-    """Restricted edges form a second layer: stepping onto it costs the surcharge, off it is free."""
+    """Restricted edges form a second layer. Entering it costs the surcharge; leaving is free."""
     scope = network.scope
     vertex = "concat(node{end}, if({direction}_restricted AND entry_ms > 0, '/restricted', ''))"
     segments = _with_vertices(network.segments, vertex, with_tolls=True)
@@ -166,7 +166,7 @@ def _graph_of_layers(network: Network) -> Graph:
 
 
 def _graph_of_turns(network: Network) -> Graph:
-    """Every edge has its own two vertices, and every turn links one edge's end to another's start."""
+    """Each edge has its own two vertices, and a turn links one edge's end to another's start."""
     scope = network.scope
     vertex = "concat_ws('/', node{end}, way_id, seq, '{direction}')"
     segments = _with_vertices(network.segments, vertex, with_tolls=False)

@@ -177,7 +177,8 @@ def _least_tags(graph: Digraph, block: Block, seeds: Seeds, tags: np.ndarray) ->
     for row, labels in enumerate(block.labels):
         tight = labels[graph.tails] + graph.costs == labels[graph.heads]
         routes = Digraph(graph.size, graph.tails[tight], graph.heads[tight], np.zeros(tight.sum()))
-        unbeaten = (seeds.source == block.sources.start + row) & (labels[seeds.vertex] == seeds.cost)
+        is_own = seeds.source == block.sources.start + row
+        unbeaten = is_own & (labels[seeds.vertex] == seeds.cost)
         ranks = routes.flood(seeds.vertex[unbeaten], rank[unbeaten]).real
         least[row] = distinct[np.where(np.isfinite(ranks), ranks, 0).astype(np.int64)]
     return least

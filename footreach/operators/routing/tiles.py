@@ -63,7 +63,7 @@ class Tiling:
         """Columns that say into how many groups a tile's origins and destinations are cut."""
         by_pairs = f"ceil({pairs} / {self.max_pairs})"
         rows = f"greatest(ceil({origins} / {self.max_origins}), least({origins}, {by_pairs}), 1)"
-        columns = f"greatest(ceil({destinations} / {self.max_destinations}), {by_pairs} / {rows}, 1)"
+        columns = f"greatest({destinations} / {self.max_destinations}, {by_pairs} / {rows}, 1)"
         return [f"int({rows}) AS origin_shards", f"int(ceil({columns})) AS destination_shards"]
 
 

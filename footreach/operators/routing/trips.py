@@ -52,7 +52,9 @@ def route_within(
     snap = "struct(way_id, seq, fraction) AS snap"
     points = union_all(
         [
-            origins.selectExpr(*scope, snap, "struct(*) origin", f"{centre[0]} x", f"{centre[1]} y"),
+            origins.selectExpr(
+                *scope, snap, "struct(*) origin", f"{centre[0]} x", f"{centre[1]} y"
+            ),
             destinations.selectExpr(*scope, snap, "struct(*) AS destination", "x", "y"),
         ]
     )
@@ -86,7 +88,9 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
     schema = extended_schema(work, carried, _VERDICT)
     unsnapped = pairs.where("origin.seq IS NULL OR destination.seq IS NULL")
     unsnapped = unsnapped.selectExpr(*graph.scope, "origin", "destination", "true AS is_final")
-    return _settle(graph, union_all([graph.run(plan, work, route_window, schema), unsnapped]), columns)
+    return _settle(
+        graph, union_all([graph.run(plan, work, route_window, schema), unsnapped]), columns
+    )
 
 
 def with_legs(graph: TiledGraph, pairs: DataFrame, with_tiles: bool = False) -> DataFrame:
@@ -185,7 +189,9 @@ def _route_catchments(
     centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, finishes))
     snaps = starts["origin"].combine_chunks(), finishes["destination"].combine_chunks()
     legs = [floats(snap.field("snap_mm")) for snap in snaps]
-    segments = [floats(snap.field("way_id"), 0) + 1j * floats(snap.field("seq"), 0) for snap in snaps]
+    segments = [
+        floats(snap.field("way_id"), 0) + 1j * floats(snap.field("seq"), 0) for snap in snaps
+    ]
     inner_radius = radius * (math.cos(math.pi / sides) if sides else 1) - _SLACK_M
 
     def contenders(*trips: np.ndarray) -> list[np.ndarray]:
@@ -250,10 +256,14 @@ def _relay_pairs(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
     for side in (0, 1):
         label, leg = f"label{side}", f"arrivals[{side}]"
         reached = labels.selectExpr(*key, f"struct(weight_ms, length_mm) AS {label}")
-        pairs = attach(pairs.selectExpr("*", f"{leg}.vertex AS vertex"), reached, key).drop("vertex")
+        pairs = attach(
+            pairs.selectExpr("*", f"{leg}.vertex AS vertex"), reached, key
+        ).drop("vertex")
         weight, length = (f"{label}.{part} + {leg}.{part}" for part in ("weight_ms", "length_mm"))
         options.append(
             f"if({weight} IS NULL, NULL, struct({weight} AS weight_ms, {length} AS length_mm))"
         )
-    best = pairs.selectExpr(*scope, "origin", "destination", "totals", f"least({', '.join(options)}) b")
+    best = pairs.selectExpr(
+        *scope, "origin", "destination", "totals", f"least({', '.join(options)}) b"
+    )
     return best.selectExpr("* EXCEPT (b)", "b.*")

@@ -16,7 +16,7 @@ from footreach.functions.sql import clamp, double
 from footreach.operators.frames import aggregate, union_all
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
-from footreach.operators.spatial import in_cells
+from footreach.operators.spatial import box_around, in_cells
 from footreach.sources.scratch import stage, stage_and_count
 
 SNAP_COLUMNS = ("snap_mm", "way_id", "seq", "fraction")
@@ -35,6 +35,8 @@ _CELL_ASPECT = 1.5
 _MAX_GRID_LATITUDE = 85.0
 # A point looks into about 5 cells and at most 18, so this many make a broadcast of tens of MB.
 _FEW_POINTS = 30_000
+# More than twice the widest reach, so a piece within reach of a point has its middle in range.
+_REGION_DEGREES = 0.15
 
 
 def snap_to_network(
@@ -57,10 +59,13 @@ def snap_to_network(
         *(f"{axis}{end}" for end in (1, 2) for axis in ("lon", "lat", "x", "y")),
     )
     columns, snapped, remaining = points.columns, [], None
+    stretches = _stretches_near(points, segments)
     for reach in _REACHES_M:
         is_final = f"coalesce(snap_mm < {double(reach * 1000 - 1)}, false)"
-        candidates = _candidates_within(points, remaining, segments, reach, network)
-        tried, remaining = stage_and_count(_closest(candidates, columns), "snaps", f"NOT {is_final}")
+        candidates = _candidates_within(points, remaining, stretches, reach, network)
+        tried, remaining = stage_and_count(
+            _closest(candidates, columns), "snaps", f"NOT {is_final}"
+        )
         if not remaining:
             return union_all([*snapped, tried])
         snapped.append(tried.where(is_final))
@@ -82,7 +87,7 @@ def _probes(points: DataFrame, network: Network) -> DataFrame:
 
 
 def _candidates_within(
-    points: DataFrame, count: int | None, segments: DataFrame, reach_m: float, network: Network
+    points: DataFrame, count: int | None, stretches: DataFrame, reach_m: float, network: Network
 ) -> DataFrame:
     """Each point with all segments that may pass within reach of it, or else with nulls.
 
@@ -102,7 +107,7 @@ def _candidates_within(
         f"_lat + {high}",
     )
     probes, key = in_cells(probes, box, 2 * reach), ["cell", *network.scope]
-    crossings = _cells_crossed(segments, 2 * reach * _CELL_ASPECT, 2 * reach)
+    crossings = _cells_crossed(stretches, 2 * reach * _CELL_ASPECT, 2 * reach)
     crossings = crossings.withColumnsRenamed({name: f"_{name}" for name in key})
     west, south, east, north = _SEGMENT_BOX
     in_reach = F.expr(f"""{" AND ".join(f"{name} = _{name}" for name in key)} AND _wide > 0
@@ -113,10 +118,39 @@ def _candidates_within(
     return probes.join(crossings.hint("merge"), in_reach, "left")
 
 
-def _cells_crossed(segments: DataFrame, width: float, height: float) -> DataFrame:
-    """Repeat each segment for the cells on its line, so that a long one costs only its length."""
-    u1, u2 = (f"(lon{end} / {double(width)})" for end in (1, 2))
-    v1, v2 = (f"(lat{end} / {double(height)})" for end in (1, 2))
+def _stretches_near(points: DataFrame, segments: DataFrame) -> DataFrame:
+    """The segments with the stretch of each, from ``_start`` to ``_end``, that is worth a search.
+
+    One misplaced node makes a segment thousands of kilometres long. Such a segment is cut into
+    pieces, and only those in a region with points are kept.
+    """
+    size = double(_REGION_DEGREES)
+    pieces = f"ceil(greatest(abs(lon2 - lon1), abs(lat2 - lat1)) / {size})"
+    whole, long = segments.selectExpr("*", "0D _start", "1D _end"), segments.where(f"{pieces} > 1")
+    if not long.count():
+        return whole
+    cut = long.selectExpr("*", f"explode(sequence(1, {pieces})) AS _piece").selectExpr(
+        "* EXCEPT (_piece)", f"(_piece - 1) / {pieces} AS _start", f"_piece / {pieces} AS _end"
+    )
+    middle = (_interpolated(axis, "(_start + _end) / 2") for axis in ("lon", "lat"))
+    cut = cut.selectExpr("*", f"{planar.cell_of(*middle, _REGION_DEGREES)} AS cell")
+    regions = in_cells(points, box_around("lon", "lat", size), _REGION_DEGREES).select("cell")
+    kept = cut.join(regions.distinct(), "cell", "left_semi").drop("cell")
+    return whole.where(f"{pieces} <= 1").unionByName(stage(kept, "long-segments"))
+
+
+def _interpolated(axis: str, fraction: str) -> str:
+    return f"({axis}1 + {fraction} * ({axis}2 - {axis}1))"
+
+
+def _cells_crossed(stretches: DataFrame, width: float, height: float) -> DataFrame:
+    """Repeat each stretch for the cells on its line, rather than for all of its bounding box."""
+    u1, u2, v1, v2 = ends = "_u1", "_u2", "_v1", "_v2"
+    scaled = [
+        f"{_interpolated(axis, fraction)} / {double(size)}"
+        for axis, size in (("lon", width), ("lat", height))
+        for fraction in ("_start", "_end")
+    ]
 
     def column_at(row: str, if_level: str) -> str:
         along = clamp(f"coalesce(try_divide({row} - {v1}, {v2} - {v1}), {if_level})")
@@ -124,9 +158,11 @@ def _cells_crossed(segments: DataFrame, width: float, height: float) -> DataFram
 
     columns = f"sequence({column_at('_row', '0D')}, {column_at('_row + 1', '1D')})"
     return (
-        segments.selectExpr("*", f"explode(sequence(floor({v1}), floor({v2}))) AS _row")
+        stretches.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(scaled, ends)))
+        .selectExpr("*", f"explode(sequence(floor({v1}), floor({v2}))) AS _row")
         .selectExpr("*", f"explode({columns}) AS _column")
-        .selectExpr("* EXCEPT (_column, _row)", f"{planar.cell_id('_column', '_row')} AS cell")
+        .selectExpr("*", f"{planar.cell_id('_column', '_row')} AS cell")
+        .drop("_start", "_end", *ends, "_column", "_row")
     )
 
 
@@ -135,7 +171,7 @@ def _closest(candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
     key = ["lon", "lat", *(name for name in columns if name not in ("lon", "lat"))]
     fraction = planar.closest_fraction("_x", "_y", "x1", "y1", "x2", "y2")
     leg = haversine_mm(
-        "_lon", "_lat", "(lon1 + fraction * (lon2 - lon1))", "(lat1 + fraction * (lat2 - lat1))"
+        "_lon", "_lat", *(_interpolated(axis, "fraction") for axis in ("lon", "lat"))
     )
     measured = candidates.selectExpr("*", f"{fraction} AS fraction").selectExpr(
         *key, f"if(way_id IS NULL, NULL, struct({leg} AS snap_mm, way_id, seq, fraction)) AS snap"

@@ -22,7 +22,13 @@ from footreach.operators.routing import (
     tile_network,
 )
 from footreach.operators.snapping import SNAP_COLUMNS, snap_to_network
-from footreach.operators.spatial import DEFAULT_RADIUS_M, in_neighbourhood, sites, within_radius
+from footreach.operators.spatial import (
+    DEFAULT_RADIUS_M,
+    in_neighbourhood,
+    project,
+    sites,
+    within_radius,
+)
 from footreach.session import side_by_side
 
 HOUSE_POSITION = ("destination.lon", "destination.lat")
@@ -127,6 +133,17 @@ def stop_catchments(
     return snap_catchments(origins, destinations, network, radius, sides, tiling=tiling)
 
 
+def pair_catchments(
+    houses: DataFrame, stops: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
+) -> Catchments:
+    """Catchments of single stops and houses, for results that have a row for every pair of ids."""
+    origins, destinations = (
+        project(points.select(*network.scope, key, "lon", "lat"), network.plane)
+        for points, key in ((stops, "stop_id"), (houses, "house_id"))
+    )
+    return snap_catchments(origins, destinations, network, radius)
+
+
 def with_min_distance(houses: DataFrame, catchments: Catchments) -> DataFrame:
     """Every house with its columns and ``min_distance`` in metres, +Infinity if it has no walk."""
     minima = catchments.minima().withColumnRenamed("distance_mm", "_least_mm")
@@ -170,3 +187,18 @@ def compact_distances(
         f"if(in_range, {metres('distance_mm')}, double('inf')) AS distance",
         "bigint(NULL) AS source",
     )
+
+
+def stop_transfers(
+    stops: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """The walk between every ordered pair of different stops within ``radius``."""
+    placed = project(stops.select(*network.scope, "stop_id", "lon", "lat"), network.plane)
+    walks = snap_catchments(placed, placed, network, radius).walks(
+        "origin.stop_id AS from_stop_id",
+        "destination.stop_id AS to_stop_id",
+        "straight_m",
+        f"{metres('distance_mm')} AS distance",
+        "weight_ms",
+    )
+    return walks.where("from_stop_id != to_stop_id")

@@ -26,7 +26,9 @@ MINUTE_MS = 60_000
 _CELL_M = 25.0
 
 
-def walk_time_field(stops: DataFrame, network: Network, tiling: Tiling = DEFAULT_TILING) -> DataFrame:
+def walk_time_field(
+    stops: DataFrame, network: Network, tiling: Tiling = DEFAULT_TILING
+) -> DataFrame:
     """Every node with the ``stop_id`` that reaches it soonest and the cost; null if none does."""
     key = [*network.scope, "node_id"]
     field = soonest_origin(tile_network(network, tiling), _stop_sites(stops, network), "site_id")

@@ -70,7 +70,9 @@ def export_cluster_outlines(
         members, "cluster_id", radius * clusters.BUFFER_SHARE, clusters.BUFFER_SIDES
     )
     sizes = members.where("stop_id = cluster_id").select("cluster_id", "n_stops")
-    return _write_outlines(sizes.join(shapes.hint("merge"), "cluster_id"), output, "clusters", plane)
+    return _write_outlines(
+        sizes.join(shapes.hint("merge"), "cluster_id"), output, "clusters", plane
+    )
 
 
 def export_walksheds(
@@ -83,5 +85,7 @@ def export_walksheds(
 
 def _write_outlines(shapes: DataFrame, output: str, name: str, plane: Albers) -> DataFrame:
     shapes = stage(shapes, "outlines")
-    write_geopackages(shapes, output, Layer(name, "MULTIPOLYGON", "polygons", ("polygons", "wkt"), plane))
+    write_geopackages(
+        shapes, output, Layer(name, "MULTIPOLYGON", "polygons", ("polygons", "wkt"), plane)
+    )
     return shapes.drop("polygons")

@@ -47,7 +47,9 @@ def load_layer_files(files: DataFrame, output: str) -> LayerFiles:
 
 def numbered_points(layers: LayerFiles, layer: str) -> DataFrame:
     """The usable houses or stops of layer files, with ids that count from 0 in file order."""
-    points = layers.points(layer).selectExpr("0 AS one_group", "file_name", "fid", "struct(*) point")
+    points = layers.points(layer).selectExpr(
+        "0 AS one_group", "file_name", "fid", "struct(*) point"
+    )
     numbered = with_position(points, ["one_group"], ["file_name", "fid"])
     key = f"{layer}_id"
     named = numbered.selectExpr("position AS _number", "point.*").withColumnRenamed(key, f"{key}_")
@@ -95,7 +97,9 @@ def run_on_layers(
     """Write the houses of layer files as GeoPackages, with all attributes and ``min_distance``."""
     write_tables(_layer_quarantine(layers), output)
     usable = layers.features.where("status = 'ok'")
-    homes, stops = (sites(usable.where(f"layer = '{name}'"), plane=network.plane) for name in LAYERS)
+    homes, stops = (
+        sites(usable.where(f"layer = '{name}'"), plane=network.plane) for name in LAYERS
+    )
     catchments = snap_catchments(stops, homes, network, max_distance)
     houses = with_min_distance(layers.points("house", STANDARD_ATTRIBUTES["house"]), catchments)
     return write_points(houses, f"{output}/houses", "geopackage")

@@ -25,7 +25,9 @@ def check_responses(responses: DataFrame, output: str) -> DataFrame:
 def run_matrix_minimum(houses: DataFrame, responses: DataFrame, output: str) -> DataFrame:
     """Check the log, and write every house with the least distance that the log has for it."""
     check_responses(responses, output)
-    return write_tables({"houses": matrices.with_logged_minimum(houses, responses)}, output)["houses"]
+    return write_tables(
+        {"houses": matrices.with_logged_minimum(houses, responses)}, output
+    )["houses"]
 
 
 def merge_daily_minima(responses: DataFrame, output: str) -> DataFrame:

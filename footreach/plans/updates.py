@@ -56,6 +56,8 @@ def refresh_distances(
     points = houses.select("house_id", "lon", "lat")
     current = nearest_stop_distance(points, stops, network, max_distance)
     moved = stage(changes.distance_changes(table.read(), current), "distance-changes")
-    kept = moved.where("outcome != 'removed'").selectExpr("house_id", "new_distance AS min_distance")
+    kept = moved.where("outcome != 'removed'").selectExpr(
+        "house_id", "new_distance AS min_distance"
+    )
     table.merge(kept, deleted=moved.where("outcome = 'removed'"))
     return moved

@@ -90,13 +90,13 @@ def snap_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Time and length of the quickest walk on the network, for every stop and house in range."""
-    catchments = rankings.pair_catchments(*inputs.points_and_network(spark, folder))
+    catchments = walks.pair_catchments(*inputs.points_and_network(spark, folder))
     return catchments.walks("origin.stop_id", "destination.house_id", "weight_ms", "length_mm")
 
 
 def route_from_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The door-to-door distance from each stop to each house in range, with both snap legs."""
-    return rankings.pair_catchments(*inputs.points_and_network(spark, folder)).walks(
+    return walks.pair_catchments(*inputs.points_and_network(spark, folder)).walks(
         "origin.stop_id AS source",
         "destination.house_id AS destination",
         f"{metres('distance_mm')} AS distance",
@@ -113,7 +113,7 @@ def route_paths(spark: SparkSession, folder: str) -> DataFrame:
 def stop_transfer_walks(spark: SparkSession, folder: str) -> DataFrame:
     """Walking transfers between stops within 500 m of each other."""
     network = inputs.whole_network(spark, folder).staged()
-    return rankings.stop_transfers(Tables(spark, folder)["stops"], network)
+    return walks.stop_transfers(Tables(spark, folder)["stops"], network)
 
 
 def _distances_under(spark: SparkSession, folder: str, profile: Profile) -> DataFrame:

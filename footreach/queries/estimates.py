@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footreach.learning import distances, residents, surfaces
 from footreach.operators import estimates
-from footreach.operators.rankings import pair_catchments
-from footreach.operators.walks import nearest_stop_distance
+from footreach.operators.walks import nearest_stop_distance, pair_catchments
 from footreach.plans.training import publish_fit
 from footreach.queries import inputs
 from footreach.session import side_by_side
@@ -21,7 +20,7 @@ def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_houses_in_range(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """The distinct houses in range of each transit mode, from stored sketches that can be merged."""
+    """The distinct houses in range of each transit mode, from stored, mergeable sketches."""
     sketches = estimates.mode_sketches(*inputs.points(spark, folder))
     return estimates.houses_in_range(write_table(sketches, inputs.output_folder(spark, output)))
 

@@ -16,7 +16,9 @@ _N_REFS = ("0", "size(node_ids)", "size(members)")
 
 def crop_to_area(spark: SparkSession, folder: str) -> DataFrame:
     """The map objects of every kind that each area's crop keeps, before any tag filter."""
-    cropped = extracts.crop_to_areas(Tables(spark, folder).street_map(), inputs.areas(spark, folder))
+    cropped = extracts.crop_to_areas(
+        Tables(spark, folder).street_map(), inputs.areas(spark, folder)
+    )
     return extracts.list_objects(cropped, "area_id")
 
 

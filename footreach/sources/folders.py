@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark is configured for."""
 
 import uuid
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def holds(self, file_uri: str) -> bool:
+        """Whether a file, named as by ``DataFrame.inputFiles``, lies in this folder."""
+        return unquote(urlsplit(file_uri).path).startswith(self._prefix)
+
+    @cached_property
+    def _prefix(self) -> str:
+        return self._files.makeQualified(self._root).toUri().getPath() + "/"
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._root, name))
         try:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from footreach.functions.geodesy import is_placed
 from footreach.functions.sql import is_finite, quoted
 from footreach.operators.frames import once
+from footreach.sources.tables import replacing_writer
 
 
 def parse_areas(areas: DataFrame) -> DataFrame:
@@ -67,12 +68,13 @@ def write_feature_lines(points: DataFrame, folder: str) -> None:
         else quoted(name)
         for name, kind in points.drop("lon", "lat").dtypes
     ]
+    point = "struct('Point' AS type, array(lon, lat) AS coordinates)"
     features = points.selectExpr(
         "'Feature' AS type",
-        f"if({is_placed()}, struct('Point' AS type, array(lon, lat) AS coordinates), NULL) geometry",
+        f"if({is_placed()}, {point}, NULL) AS geometry",
         f"struct({', '.join(properties)}) AS properties",
     )
-    features.write.json(folder, mode="overwrite", ignoreNullFields=False)
+    replacing_writer(features, folder).json(folder, ignoreNullFields=False)
 
 
 def read_feature_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -22,7 +22,7 @@ from footreach.functions.geodesy import is_placed
 from footreach.functions.sql import quoted
 from footreach.kernels.features import encode_geometry, sqlite_name
 from footreach.sources.layer_files import read_layer_files, with_attributes
-from footreach.sources.task_files import open_file_system, read_whole_files
+from footreach.sources.task_files import list_files, open_file_system
 
 _FILE_BYTES = 256 << 20
 _PART_NAME = re.compile(r"part-\d+\.gpkg")
@@ -128,7 +128,7 @@ def write_geopackages(rows: DataFrame, folder: str, layer: Layer) -> None:
 
 def read_geopackages(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back a point table of the given schema. A null geometry gives null coordinates."""
-    files = read_whole_files(spark, f"{folder}/part-*.gpkg").selectExpr("*", "'points' AS layer")
+    files = list_files(spark, f"{folder}/part-*.gpkg").selectExpr("*", "'points' AS layer")
     layers = read_layer_files(files)
     if broken := layers.unreadable.first():
         raise ValueError(f"cannot read {broken.file_name}: {broken.reason}")
@@ -165,7 +165,9 @@ def _write_file(
 def _create_layer(database: sqlite3.Connection, layer: Layer, attributes: StructType) -> None:
     row_id, geometry = (_unused(name, attributes) for name in ("fid", "geom"))
     columns = [f"{sqlite_name(field.name)} {_column_type(field.dataType)}" for field in attributes]
-    columns = [f"{row_id} INTEGER PRIMARY KEY NOT NULL", f"{geometry} {layer.geometry_type}", *columns]
+    columns = [
+        f"{row_id} INTEGER PRIMARY KEY NOT NULL", f"{geometry} {layer.geometry_type}", *columns
+    ]
     database.executescript(_REQUIRED_CONTENT)
     database.execute(f"CREATE TABLE {sqlite_name(layer.name)} ({', '.join(columns)})")
     if layer.plane is not None:
@@ -223,4 +225,5 @@ def _definition(plane: Albers) -> str:
         "false_northing": plane.false_northing,
     }
     listed = ",".join(f'PARAMETER["{name}",{value}]' for name, value in parameters.items())
-    return f'PROJCS["Albers",{_WGS84},PROJECTION["Albers_Conic_Equal_Area"],{listed},UNIT["metre",1]]'
+    projection = 'PROJECTION["Albers_Conic_Equal_Area"]'
+    return f'PROJCS["Albers",{_WGS84},{projection},{listed},UNIT["metre",1]]'

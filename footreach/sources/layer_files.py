@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby, islice
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from footreach.kernels import features
 from footreach.operators.frames import aggregate, once, task_count
 from footreach.operators.spatial import to_wgs84
 from footreach.sources.scratch import stage
+from footreach.sources.task_files import open_file_system
 
 _ROWS = (
     "file_name string, layer string, fid long, srs_id long, shape string, x double, y double,"
@@ -24,9 +26,10 @@ _ROWS = (
 _SQLITE_MAGIC = b"SQLite format 3\0"
 _OWN_COLUMNS = ("file_name", "fid", "lon", "lat")
 
-# Large GeoPackages are read by several tasks. Each gets a copy of the file, hence the limit.
-_PIECE_BYTES = 8 << 20
-_MAX_PIECES = 8
+# Large GeoPackages are read in pieces by several tasks, but a file in a table cell is copied to
+# each of them, so it gets only a few.
+_PIECE_BYTES = 16 << 20
+_MAX_COPIES = 8
 _BATCH_ROWS = 10_000
 _MAX_ATTRIBUTES = 2_000
 
@@ -72,7 +75,9 @@ class LayerFiles:
 def read_layer_files(files: DataFrame, systems: Mapping[int, Crs] = NUMBERED_SYSTEMS) -> LayerFiles:
     """Decode a table of ``file_name``, ``layer`` and ``content``.
 
-    ``systems`` lists the coordinate systems that are understood, by GeoPackage srs id.
+    With ``length`` in place of ``content``, as from ``list_files``, tasks read the files
+    themselves; a GeoPackage on a mounted file system may then have any size. ``systems`` lists
+    the coordinate systems that are understood, by GeoPackage srs id.
     """
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
@@ -82,10 +87,14 @@ def read_layer_files(files: DataFrame, systems: Mapping[int, Crs] = NUMBERED_SYS
             for piece in batch.to_pylist():
                 yield from _rows_of(piece, arrow_schema)
 
-    pieces = f"""if(startswith(content, X'{_SQLITE_MAGIC.hex()}'),
-        least(int(ceil(length(content) / {_PIECE_BYTES})), {_MAX_PIECES}), 1) AS pieces"""
+    if "content" in files.columns:
+        content, divisible = "content", f"startswith(content, X'{_SQLITE_MAGIC.hex()}')"
+        pieces = f"least(length(content) div {_PIECE_BYTES} + 1, {_MAX_COPIES})"
+    else:
+        content, divisible = "binary(NULL) AS content", "file_name ILIKE 'file:%.gpkg'"
+        pieces = f"length div {_PIECE_BYTES} + 1"
     rows = (
-        files.selectExpr("file_name", "layer", "content", pieces)
+        files.selectExpr("file_name", "layer", content, f"if({divisible}, {pieces}, 1) AS pieces")
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
         .repartition(task_count(files), "file_name", "piece")
         .mapInArrow(decode, schema)
@@ -142,10 +151,14 @@ def _rows_of(piece: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         arrays = [columns.get(field.name, pa.nulls(len(rows), field.type)) for field in schema]
         return pa.record_batch(arrays, schema=schema)
 
-    if piece["content"].startswith(_SQLITE_MAGIC):
-        records = features.read_geopackage(piece["content"], piece["piece"], piece["pieces"])
+    content = piece["content"]
+    if content is None:
+        files, path = open_file_system(piece["file_name"])
+        content = Path(path) if piece["pieces"] > 1 else files.open_input_file(path).readall()
+    if isinstance(content, Path) or content.startswith(_SQLITE_MAGIC):
+        records = features.read_geopackage(content, piece["piece"], piece["pieces"])
     else:
-        records = features.read_geojson(piece["content"])
+        records = features.read_geojson(content)
     try:
         for kind, run in groupby(records, key=type):
             while rows := list(islice(run, _BATCH_ROWS)):

@@ -75,7 +75,9 @@ def read_map_files(files: DataFrame) -> MapFiles:
                 yield from _objects_of(blob, arrow_objects)
 
     given = files.select(*{"file_name", "content"}.intersection(files.columns))
-    blobs = given.mapInArrow(split, blob_schema).repartition(task_count(files), "file_name", "offset")
+    blobs = given.mapInArrow(split, blob_schema).repartition(
+        task_count(files), "file_name", "offset"
+    )
     rows = stage(blobs.mapInArrow(decode, object_schema), "map-blocks")
     unreadable = aggregate(rows.where("reason IS NOT NULL"), ["file_name"], "min(reason) reason")
     unreadable = stage(unreadable, "unreadable-files")

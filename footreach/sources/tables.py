@@ -1,13 +1,15 @@
 """The input tables: their schemas, and Parquet reading and writing."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from footreach.session import side_by_side
+from footreach.sources.folders import Folder
 
 TAGS = "map<string,string>"
 MEMBERS = "array<struct<type:string,ref:bigint,role:string>>"
@@ -34,6 +36,8 @@ SCHEMAS = {
     ),
 }
 
+_SPARK_OUTPUT_NAME = re.compile(r"\.?part-.*|\.?_SUCCESS.*|_temporary")
+
 
 class StreetMap(NamedTuple):
     """The three object tables of a street map."""
@@ -58,9 +62,20 @@ class Tables:
         return StreetMap(self["osm_nodes"], self["osm_ways"], self["osm_relations"])
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but never other files or an input."""
+    folder = Folder(frame.sparkSession, path)
+    names = folder.names()
+    if foreign := [name for name in names if not _SPARK_OUTPUT_NAME.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+    if names and any(map(folder.holds, frame.inputFiles())):
+        raise ValueError(f"{path} is read by the job that would replace it")
+    return frame.write.mode("overwrite")
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in Spark's overwrite mode and return its stored rows."""
-    frame.write.mode("overwrite").parquet(path)
+    """Write a Parquet table in place of an earlier one, and return its stored rows."""
+    replacing_writer(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

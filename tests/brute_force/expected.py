@@ -117,7 +117,9 @@ def stop_house_pairs(w):
 @returns("stop_id bigint, house_id bigint, in_coarse boolean")
 def buffer_house_pairs(w):
     for stop, house, _ in w.pairs:
-        fine, coarse = (geometry.in_polygon_buffer(house["at"] - stop["at"], 500, n) for n in (64, 20))
+        fine, coarse = (
+            geometry.in_polygon_buffer(house["at"] - stop["at"], 500, n) for n in (64, 20)
+        )
         if fine:
             yield stop["stop_id"], house["house_id"], bool(coarse)
 
@@ -136,7 +138,9 @@ def read_crop_areas(w):
                     yield area, part, ring, seq, float(lon), float(lat)
 
 
-@returns("house_id bigint, town_id bigint, residents int, nearest_stop_id bigint, straight_m double")
+@returns(
+    "house_id bigint, town_id bigint, residents int, nearest_stop_id bigint, straight_m double"
+)
 def unserved_houses(w):
     stops = located(w.stops)
     for h in w.out_of_range:
@@ -195,7 +199,9 @@ def validate_map(w):
                 "too_short": len(listed) < 2,
                 "missing_node": absent,
                 "repeated_node": sum(a == b != ("node", None) for a, b in zip(listed, listed[1:])),
-                "duplicate_way": any(o["way_id"] < object_id for o in lists[tuple(row["node_ids"])]),
+                "duplicate_way": any(
+                    o["way_id"] < object_id for o in lists[tuple(row["node_ids"])]
+                ),
             }
         else:
             problems = {"empty": not listed, "missing_member": absent}
@@ -210,7 +216,11 @@ def map_source_summary(w):
     inner = {node["node_id"] for nodes in w.area_nodes.values() for node in nodes}
     for source, nodes in grouped(w.nodes, lambda node: node["source_name"]).items():
         ids, usable = {node["node_id"] for node in nodes}, list(filter(geometry.placed, nodes))
-        extent = [f((n[axis] for n in usable), default=None) for axis in ("lon", "lat") for f in (min, max)]
+        extent = [
+            f((n[axis] for n in usable), default=None)
+            for axis in ("lon", "lat")
+            for f in (min, max)
+        ]
         yield source, len(ids), len(ids & w.streets.islands.keys()), len(ids - inner), *extent
 
 
@@ -236,7 +246,9 @@ def prepare_network(w):
     return [(area, *network_figures(network)) for area, network in w.area_streets.items()]
 
 
-@returns("area_id bigint, rebuilt boolean, " + counts("n_edges", "n_turns", "length_mm", "weight_ms"))
+@returns(
+    "area_id bigint, rebuilt boolean, " + counts("n_edges", "n_turns", "length_mm", "weight_ms")
+)
 def rebuild_changed_areas(w):
     for area, cropped in w.crops(w.ways_after).items():
         before, after = w.area_maps[area], highway_objects(cropped)
@@ -255,7 +267,9 @@ def node_profile(w):
 )
 def way_access(w):
     for way in w.ways:
-        values, verdicts = zip(*(streets.direction_access(tags_of(way), f, {}) for f in (True, False)))
+        values, verdicts = zip(
+            *(streets.direction_access(tags_of(way), f, {}) for f in (True, False))
+        )
         yield way["way_id"], streets.way_status(tags_of(way)), *values, *verdicts
 
 
@@ -292,7 +306,8 @@ def custom_profile_speeds(w):
 def way_labels(w):
     for way in filter(streets.walkable, w.ways):
         tags = tags_of(way)
-        flags = tags.get("highway", "").endswith("_link"), tags.get("junction") in ("roundabout", "circular")
+        is_link = tags.get("highway", "").endswith("_link")
+        flags = is_link, tags.get("junction") in ("roundabout", "circular")
         names = map(tags.get, ("name", "ref", "name:pronunciation", "destination"))
         yield way["way_id"], tags.get("highway"), *flags, *names
 
@@ -304,7 +319,9 @@ def build_edges(w):
 
 @returns(EDGES)
 def comfort_edges(w):
-    return [(*k, *edge[:5]) for k, edge in Streets(w.nodes, w.ways, {"comfort": True}).edges.items()]
+    return [
+        (*k, *edge[:5]) for k, edge in Streets(w.nodes, w.ways, {"comfort": True}).edges.items()
+    ]
 
 
 @returns(TURNS)
@@ -314,7 +331,9 @@ def build_turns(w):
 
 @returns(f"profile_name string, {TURNS}, weight_ms bigint")
 def custom_profile_turns(w):
-    return [(p["profile_name"], *t) for p in w.profiles for t in turn_rows(Streets(w.nodes, w.ways, p))]
+    return [
+        (p["profile_name"], *t) for p in w.profiles for t in turn_rows(Streets(w.nodes, w.ways, p))
+    ]
 
 
 @returns(counts("way_id", "n_edges", "weight_ms", "n_turns", "penalty_ms"))
@@ -341,7 +360,9 @@ def strong_components(w):
     return [(*key, *root, sizes[root]) for key, root in w.streets.strong_roots.items()]
 
 
-@returns("node_id bigint, other_node_id bigint, gap_m double, island_id bigint, other_island_id bigint")
+@returns(
+    "node_id bigint, other_node_id bigint, gap_m double, island_id bigint, other_island_id bigint"
+)
 def missing_links(w):
     neighbours, island = defaultdict(set), w.streets.islands
     for edge in w.streets.edges.values():
@@ -350,7 +371,9 @@ def missing_links(w):
     nodes = [w.streets.nodes[node] for node in neighbours]
     near = pairs([node for node in nodes if len(neighbours[node["node_id"]]) == 1], nodes, 30)
     gaps = [(one["node_id"], gap, other["node_id"]) for one, other, gap in near]
-    for found in grouped([g for g in gaps if island[g[0]] != island[g[2]]], lambda g: g[0]).values():
+    for found in grouped(
+        [g for g in gaps if island[g[0]] != island[g[2]]], lambda g: g[0]
+    ).values():
         node, gap, other = min(found)
         yield node, other, gap, island[node], island[other]
 
@@ -365,7 +388,9 @@ def node_costs(w, stop):
 @returns(counts("stop_id", "node_id", "weight_ms", "length_mm"))
 def stop_walksheds(w):
     for stop in located(w.stops):
-        yield from ((stop["stop_id"], n, *c) for n, c in node_costs(w, stop).items() if c[0] <= 360_000)
+        yield from (
+            (stop["stop_id"], n, *c) for n, c in node_costs(w, stop).items() if c[0] <= 360_000
+        )
 
 
 @returns(counts("node_id", "stop_id", "weight_ms", "length_mm"))
@@ -404,7 +429,10 @@ def route_lengths(w):
     return [(s["stop_id"], h["house_id"], *w.streets.walk(s, h)[:2]) for s, h, _ in w.pairs]
 
 
-@returns("source bigint, destination bigint, distance double, source_snap double, destination_snap double")
+@returns(
+    "source bigint, destination bigint, distance double, source_snap double,"
+    " destination_snap double"
+)
 def route_from_stop(w):
     for stop, house, _ in w.pairs:
         snaps = (w.streets.snap(point["lon"], point["lat"]) for point in (stop, house))
@@ -412,7 +440,9 @@ def route_from_stop(w):
         yield stop["stop_id"], house["house_id"], metres(w.streets.walk(stop, house)[2]), *legs
 
 
-@returns("from_stop_id bigint, to_stop_id bigint, straight_m double, distance double, weight_ms bigint")
+@returns(
+    "from_stop_id bigint, to_stop_id bigint, straight_m double, distance double, weight_ms bigint"
+)
 def stop_transfer_walks(w):
     for one, other, straight in pairs(w.stops, w.stops):
         if one["stop_id"] != other["stop_id"]:
@@ -483,21 +513,26 @@ def three_nearest_stops(w):
         yield from ((house_id, n, r[1], r[0] / 1000) for n, r in enumerate(ranked[:3], start=1))
 
 
-@returns("stop_id bigint, house_id bigint, x1 double, y1 double, x2 double, y2 double, distance double")
+@returns(
+    "stop_id bigint, house_id bigint, x1 double, y1 double, x2 double, y2 double, distance double"
+)
 def debug_pair_lines(w):
     for stop, house, _ in w.anchor_pairs:
         line = stop["at"].real, stop["at"].imag, house["at"].real, house["at"].imag
         yield stop["stop_id"], house["house_id"], *line, metres(w.streets.walk(stop, house)[2])
 
 
-@returns(f"radius_m int, {counts('n_pairs', 'n_in_range', 'n_served', 'n_worse')}, mean_distance double")
+@returns(
+    f"radius_m int, {counts('n_pairs', 'n_in_range', 'n_served', 'n_worse')}, mean_distance double"
+)
 def radius_sweep(w):
     widest = dict(minima(w.streets, pairs(w.stops, w.houses, 1000)))
     for radius in (250, 500, 750, 1000):
         near = pairs(w.stops, w.houses, radius)
         least, in_range = dict(minima(w.streets, near)), {house["house_id"] for _, house, _ in near}
         worse = sum(least.get(house_id, INF) > best for house_id, best in widest.items())
-        yield radius, len(near), len(in_range), len(least), worse, mean_and_max([*least.values()])[0]
+        mean, _ = mean_and_max(list(least.values()))
+        yield radius, len(near), len(in_range), len(least), worse, mean
 
 
 @returns("house_id bigint, from_stop double, to_stop double, differs boolean")
@@ -564,15 +599,22 @@ def access_grid(w):
         yield *cell, len(distances), len(finite), *mean_and_max(finite)
 
 
-@returns("house_id bigint, town_id bigint, rank int, address string, residents int, min_distance double")
+@returns(
+    "house_id bigint, town_id bigint, rank int, address string, residents int, min_distance double"
+)
 def worst_served_houses(w):
-    served = sorted((-ranked[0][0], house_id, ranked[0][3]) for house_id, ranked in w.rankings.items())
+    served = sorted(
+        (-ranked[0][0], house_id, ranked[0][3]) for house_id, ranked in w.rankings.items()
+    )
     for town, own in grouped(served, lambda entry: entry[2]["town_id"]).items():
         for rank, (negated, house_id, house) in enumerate(own[:10], start=1):
             yield house_id, town, rank, house["address"], house["residents"], -negated / 1000
 
 
-@returns(f"{counts('stop_id', 'n_in_radius', 'n_houses', 'residents')}, mean_distance double, max_distance double")
+@returns(
+    f"{counts('stop_id', 'n_in_radius', 'n_houses', 'residents')},"
+    " mean_distance double, max_distance double"
+)
 def stop_catchment_load(w):
     in_radius = Counter(stop["stop_id"] for stop, _, _ in w.pairs)
     assigned = grouped((ranked[0] for ranked in w.rankings.values()), lambda walk: walk[1])
@@ -592,7 +634,9 @@ def stop_closure_impact(w):
 
 @returns("stop_id bigint, n_pairs bigint, n_unrouted bigint, median_ratio double, max_ratio double")
 def stop_detour_ratios(w):
-    for stop_id, own in grouped((p for p in w.pairs if p[2] >= 50), lambda p: p[0]["stop_id"]).items():
+    for stop_id, own in grouped(
+        (p for p in w.pairs if p[2] >= 50), lambda p: p[0]["stop_id"]
+    ).items():
         walks = [(w.streets.walk(stop, house)[2], straight) for stop, house, straight in own]
         ratios = [walk / 1000 / straight for walk, straight in walks if walk is not None]
         middle = statistics.median(ratios) if ratios else None
@@ -673,7 +717,9 @@ def nearest_stop_from_files(w):
     objects = dict(ChainMap(*(w.extracts[name] for name in sorted(w.extracts))))
     usable = [each | {"house_id": n} for n, each in enumerate(w.features) if each["status"] == "ok"]
     layers = grouped(usable, lambda feature: feature["layer"])
-    least = minima(streets_of(highway_objects(objects)), pairs(layers["stop"], layers["house"], 1000))
+    least = minima(
+        streets_of(highway_objects(objects)), pairs(layers["stop"], layers["house"], 1000)
+    )
     names = "file_name fid lon lat address residents".split()
     return [(*map(house.get, names), least[house["house_id"]]) for house in layers["house"]]
 
@@ -683,7 +729,9 @@ def export_geopackage(w):
     return map(as_exported, w.houses)
 
 
-@returns("stop_id bigint, lon double, lat double, stop_name string, transit_mode string, n_houses bigint")
+@returns(
+    "stop_id bigint, lon double, lat double, stop_name string, transit_mode string, n_houses bigint"
+)
 def export_geojson_lines(w):
     sizes = Counter(stop["stop_id"] for stop, _, _ in w.pairs)
     return [(*as_exported(stop), sizes[stop["stop_id"]]) for stop in w.stops]
@@ -697,12 +745,19 @@ def check_matrix_responses(w):
         yield *key, response_status(row), key in accepted
 
 
-@returns("request_id bigint, stop_pos int, house_pos int, stop_id bigint, house_id bigint, distance double")
+@returns(
+    "request_id bigint, stop_pos int, house_pos int, stop_id bigint, house_id bigint,"
+    " distance double"
+)
 def matrix_pair_distances(w):
-    return [(row["request_id"], *cell) for row in w.accepted_responses for cell in response_cells(row)]
+    return [
+        (row["request_id"], *cell) for row in w.accepted_responses for cell in response_cells(row)
+    ]
 
 
-@returns("house_id bigint, lon double, lat double, address string, n_pairs bigint, min_distance double")
+@returns(
+    "house_id bigint, lon double, lat double, address string, n_pairs bigint, min_distance double"
+)
 def matrix_min_distance(w):
     cells = grouped(matrix_pair_distances(w), lambda cell: cell[4])
     for h in w.houses:
@@ -720,7 +775,9 @@ def usable_cells(responses):
 @returns("house_id bigint, distance double, first_day date, best_day date, n_writes bigint")
 def merge_minima(w):
     table = {}
-    for day, distance, house_id, _ in sorted(usable_cells(w.accepted_responses), key=lambda c: c[:2]):
+    for day, distance, house_id, _ in sorted(
+        usable_cells(w.accepted_responses), key=lambda c: c[:2]
+    ):
         _, least, first_day, _, writes = table.get(house_id, (house_id, INF, day, day, 0))
         if distance < least:
             table[house_id] = house_id, distance, first_day, day, writes + 1
@@ -736,12 +793,20 @@ def stream_matrix_minima(w):
         yield house_id, least, min(stops, default=None)
 
 
-@returns("window_start timestamp, " + counts("n_attempts", "n_retries", "n_ok", "n_cells", "n_late"))
+@returns(
+    "window_start timestamp, " + counts("n_attempts", "n_retries", "n_ok", "n_cells", "n_late")
+)
 def stream_response_windows(w):
-    hours = grouped(w.responses, lambda r: r["requested_at"].replace(minute=0, second=0, microsecond=0))
+    hours = grouped(
+        w.responses, lambda r: r["requested_at"].replace(minute=0, second=0, microsecond=0)
+    )
     for hour, rows in hours.items():
-        timely = [r for r in rows if r["received_at"] - r["requested_at"] <= datetime.timedelta(hours=1)]
-        cells = [len(r["stop_ids"]) * len(r["house_ids"]) for r in timely if response_status(r) == "ok"]
+        timely = [
+            r for r in rows if r["received_at"] - r["requested_at"] <= datetime.timedelta(hours=1)
+        ]
+        cells = [
+            len(r["stop_ids"]) * len(r["house_ids"]) for r in timely if response_status(r) == "ok"
+        ]
         retries = sum(row["attempt"] > 1 for row in timely)
         yield hour, len(timely), retries, len(cells), sum(cells), len(rows) - len(timely)
 
@@ -775,7 +840,11 @@ def refresh_distances(w):
 @returns("change_id bigint, house_id bigint, lon double, lat double, min_distance double")
 def stream_house_distance(w):
     houses = {c["change_id"]: c["feature_id"] for c in w.feature_changes if c["layer"] == "house"}
-    puts = [(c, lon, lat) for c, status, lon, lat in reproject_to_wgs84(w) if status == "ok" and c in houses]
+    puts = [
+        (c, lon, lat)
+        for c, status, lon, lat in reproject_to_wgs84(w)
+        if status == "ok" and c in houses
+    ]
     points = [dict(zip(("house_id", "lon", "lat"), put)) for put in puts]
     least = minima(w.streets, pairs(w.stops, points))
     return [(change, houses[change], lon, lat, least[change]) for change, lon, lat in puts]
@@ -797,5 +866,7 @@ def stream_way_closures(w):
         after = [edit["op"] == "put" and streets.walkable(edit) for edit in edits]
         for n, was_open in enumerate([way_id in at_first, *after[:-1]]):
             if was_open and not after[n]:
-                later = (edit["changed_at"] for edit, is_open in zip(edits[n:], after[n:]) if is_open)
+                later = (
+                    edit["changed_at"] for edit, is_open in zip(edits[n:], after[n:]) if is_open
+                )
                 yield edits[n]["change_id"], way_id, edits[n]["changed_at"], next(later, None)

@@ -74,7 +74,9 @@ def block_objects(block):
             yield "way", {"way_id": way[1][0], "node_ids": running(way[8]), "tags": tags(way)}
         for found in map(message, group[4]):
             listed = zip(packed(found[10]), running(found[9]), packed(found[8]))
-            members = [{"type": KINDS[k], "ref": ref, "role": text[role]} for k, ref, role in listed]
+            members = [
+                {"type": KINDS[k], "ref": ref, "role": text[role]} for k, ref, role in listed
+            ]
             yield "relation", {"relation_id": found[1][0], "members": members, "tags": tags(found)}
 
 
@@ -133,5 +135,7 @@ def layer_features(file_name, layer, content):
             verdict = "not_point", None, None
         else:
             verdict = to_wgs84(*map(float, shape["coordinates"][:2]), SYSTEMS[srs_id])
-        own = zip(("file_name", "fid", "layer", "status", "lon", "lat"), (file_name, fid, layer, *verdict))
+        own = zip(
+            ("file_name", "fid", "layer", "status", "lon", "lat"), (file_name, fid, layer, *verdict)
+        )
         yield attributes | dict(own)

@@ -52,10 +52,13 @@ def union_figures(centres, radius, sides):
     ring, area, perimeter = geometry.corners(radius, sides), 0.0, 0.0
     for centre in centres:
         others = centres[(centres != centre) & (np.abs(centres - centre) <= 2 * radius)]
-        origins, steps = (others[:, None] + ring).ravel(), np.tile(np.roll(ring, -1) - ring, len(others))
+        origins, steps = (others[:, None] + ring).ravel(), np.tile(
+            np.roll(ring, -1) - ring, len(others)
+        )
         for start, step in zip(centre + ring, np.roll(ring, -1) - ring):
             turn = (step.conjugate() * steps).imag
-            cuts = ((origins - start).conjugate() * steps).imag[abs(turn) > 1e-6] / turn[abs(turn) > 1e-6]
+            crosses = abs(turn) > 1e-6
+            cuts = ((origins - start).conjugate() * steps).imag[crosses] / turn[crosses]
             points = start + step * np.unique(np.clip([0, 1, *cuts], 0, 1))
             middles = (points[:-1] + points[1:]) / 2
             free = ~geometry.in_polygon_buffer(middles[:, None] - others, radius, sides).any(axis=1)
@@ -70,7 +73,9 @@ def dissolve_stop_buffers(w, rows):
     for row in rows:
         centres = np.array([stop["at"] for stop in w.clusters[row["cluster_id"]]])
         assert row["n_stops"] == covers(rings_of(row), centres).sum() == len(centres)
-        assert (row["area_m2"], row["perimeter_m"]) == pytest.approx(union_figures(centres, 500 / 3, 16))
+        assert (row["area_m2"], row["perimeter_m"]) == pytest.approx(
+            union_figures(centres, 500 / 3, 16)
+        )
 
 
 @holds_for(f"stop_id bigint, minutes int, {OUTLINE}")
@@ -82,7 +87,9 @@ def walkshed_outlines(w, rows):
         inner, outer = (outlines[stop["stop_id"], minutes] for minutes in (3, 6))
         assert 0 < inner["area_m2"] <= outer["area_m2"] < 3e6
         for row in (inner, outer):
-            nodes = [n for n, cost in node_costs(w, stop).items() if cost[0] <= 60_000 * row["minutes"]]
+            nodes = [
+                n for n, cost in node_costs(w, stop).items() if cost[0] <= 60_000 * row["minutes"]
+            ]
             spots = np.array([geometry.albers(*w.streets.degrees(node)) for node in nodes])
             assert covers(rings_of(row), spots).all()
 
@@ -93,7 +100,8 @@ def route_paths(w, rows):
     for row in rows:
         millimetres, stop_id, stop, house = w.rankings[row["house_id"]][0]
         best = w.streets.walk(stop, house)[:2]
-        assert (row["stop_id"], row["distance"], row["weight_ms"]) == (stop_id, millimetres / 1000, best[0])
+        assert (row["stop_id"], row["distance"]) == (stop_id, millimetres / 1000)
+        assert row["weight_ms"] == best[0]
         path = [int(node) for node in row["node_path"].split(",") if node]
         assert w.streets.cost_along(stop, house, path) == best
 
@@ -101,7 +109,8 @@ def route_paths(w, rows):
 @holds_for("scope string, town_id bigint, n_served bigint, p50 double, p90 double, p99 double")
 def approx_distance_quantiles(w, rows):
     best = [ranked[0] for ranked in w.rankings.values()]
-    groups = grouped(best, lambda walk: ("town", walk[3]["town_id"])) | grouped(best, lambda _: ("all", None))
+    groups = grouped(best, lambda walk: ("town", walk[3]["town_id"]))
+    groups |= grouped(best, lambda _: ("all", None))
     assert len(rows) == len(groups)
     for row in rows:
         values = sorted(walk[0] / 1000 for walk in groups[row["scope"], row["town_id"]])
@@ -113,7 +122,8 @@ def approx_distance_quantiles(w, rows):
 
 @holds_for("scope string, transit_mode string, n_pairs bigint, approx_houses bigint")
 def approx_houses_in_range(w, rows):
-    groups = grouped(w.pairs, lambda p: ("mode", mode_of(p[0]))) | grouped(w.pairs, lambda _: ("all", None))
+    groups = grouped(w.pairs, lambda p: ("mode", mode_of(p[0])))
+    groups |= grouped(w.pairs, lambda _: ("all", None))
     assert len(rows) == len(groups)
     for row in rows:
         houses = [house["house_id"] for _, house, _ in groups[row["scope"], row["transit_mode"]]]
@@ -128,9 +138,13 @@ def approx_catchment_area(w, rows):
     assert sorted(row["area_id"] for row in rows) == sorted(w.areas)
     for row in rows:
         centres = np.array([stop["at"] for stop in located(inside[row["area_id"]])])
-        overlaps = ((np.abs(c + evenly_spread[:, None] - centres) <= 500).sum(axis=1) for c in centres)
+        overlaps = (
+            (np.abs(c + evenly_spread[:, None] - centres) <= 500).sum(axis=1) for c in centres
+        )
         assert row["n_stops"] == len(centres)
-        assert row["covered_km2"] == pytest.approx(sum((math.pi / 4 / n).mean() for n in overlaps), rel=0.02)
+        assert row["covered_km2"] == pytest.approx(
+            sum((math.pi / 4 / n).mean() for n in overlaps), rel=0.02
+        )
 
 
 @holds_for("area_id bigint, n_houses bigint, n_sampled bigint, share double")
@@ -144,10 +158,14 @@ def sampled_coverage(w, rows):
 
 @holds_for(f"{counts('house_id', 'town_id', 'group_id')}, centre_x double, centre_y double")
 def cluster_unserved_houses(w, rows):
-    at = {house["house_id"]: house["at"] for house in w.out_of_range if house["town_id"] is not None}
+    at = {
+        house["house_id"]: house["at"] for house in w.out_of_range if house["town_id"] is not None
+    }
     assert sorted(row["house_id"] for row in rows) == sorted(at)
     for town in grouped(rows, lambda row: row["town_id"]).values():
-        groups = grouped(town, lambda row: (row["group_id"], complex(row["centre_x"], row["centre_y"])))
+        groups = grouped(
+            town, lambda row: (row["group_id"], complex(row["centre_x"], row["centre_y"]))
+        )
         assert len(groups) == min(3, len({at[row["house_id"]] for row in town}))
         for (group_id, centre), members in groups.items():
             spots = np.array([at[row["house_id"]] for row in members])
@@ -215,7 +233,9 @@ def learn_residents(w, rows):
         (house["house_id"], house["residents"]) for house in w.houses
     )
     for row in rows:
-        assert row["split"] == split_of(row["house_id"], row["residents"] is not None and row["residents"] >= 0)
+        assert row["split"] == split_of(
+            row["house_id"], row["residents"] is not None and row["residents"] >= 0
+        )
         assert 0 <= row["predicted"] < math.inf
     splits = grouped(rows, lambda row: row["split"])
     median = statistics.median([row["residents"] for row in splits["train"]] or [0])
@@ -225,11 +245,17 @@ def learn_residents(w, rows):
 
 @holds_for("way_id bigint, split string, slow boolean, probability double")
 def learn_slow_surface(w, rows):
-    surfaces = {way["way_id"]: streets.tags_of(way).get("surface") for way in w.ways if streets.walkable(way)}
+    surfaces = {
+        way["way_id"]: streets.tags_of(way).get("surface")
+        for way in w.ways
+        if streets.walkable(way)
+    }
     assert sorted(row["way_id"] for row in rows) == sorted(surfaces)
     for row in rows:
         surface = surfaces[row["way_id"]]
-        assert row["slow"] == (None if surface is None else surface in " ".join(streets.LOOSE.values()).split())
+        assert row["slow"] == (
+            None if surface is None else surface in " ".join(streets.LOOSE.values()).split()
+        )
         assert row["split"] == split_of(row["way_id"], surface is not None)
         assert 0 <= row["probability"] <= 1
     splits = grouped(rows, lambda row: row["split"])

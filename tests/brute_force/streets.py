@@ -98,7 +98,9 @@ def direction_speed(tags, forward, profile):
         return None
     caps = {key: table(key) for key in ("surface", "tracktype", "smoothness")}
     for share, surfaces in LOOSE.items():
-        caps["surface"] = dict.fromkeys(surfaces.split(), walking * Decimal(share)) | caps["surface"]
+        caps["surface"] = dict.fromkeys(
+            surfaces.split(), walking * Decimal(share)
+        ) | caps["surface"]
     speed = min([speed, *(caps[key][tags[key]] for key in caps if tags.get(key) in caps[key])])
     speed = speed.quantize(Decimal("0.01"), ROUND_HALF_UP)
     return speed if speed > 0 else None
@@ -216,14 +218,17 @@ class Streets:
             if edge := self.edges.get((*snap[:2], forward)):
                 totals = edge.weight, edge.length
                 parts = [math.floor(snap[2] * total + 0.5) for total in totals]
-                found[*snap[:2], forward] = parts if forward else np.subtract(totals, parts).tolist()
+                rests = [total - part for total, part in zip(totals, parts)]
+                found[*snap[:2], forward] = parts if forward else rests
         return found
 
     def _labels(self, snap):
         """The least cost of getting to the start of each edge by a turn, and to its end."""
         entered, left, heap = {}, {}, []
         for key, (weight, length) in self.offsets(snap).items():
-            heapq.heappush(heap, (self.edges[key].weight - weight, self.edges[key].length - length, key))
+            heapq.heappush(
+                heap, (self.edges[key].weight - weight, self.edges[key].length - length, key)
+            )
         while heap:
             weight, length, key = heapq.heappop(heap)
             if key in left:
@@ -283,7 +288,7 @@ class Streets:
         return ways
 
     def cost_along(self, origin, destination, node_path):
-        """The least cost of a route that turns at exactly the given nodes; None if there is none."""
+        """The least cost of a route that turns at exactly the given nodes, or None."""
         start, finish = (self.snap(point["lon"], point["lat"]) for point in (origin, destination))
         if not node_path:
             return min((c for c, _, direct in self.endings(start, finish) if direct), default=None)

@@ -110,13 +110,20 @@ class World:
 
         self.folder = str(folder)
         self.nodes, self.ways, self.relations = (rows(f"osm_{kind}s") for kind in KINDS)
-        self.houses, self.stops, self.profiles = rows("houses"), rows("stops"), rows("walk_profiles")
+        self.houses, self.stops = rows("houses"), rows("stops")
+        self.profiles = rows("walk_profiles")
         self.responses = distinct("matrix_responses", "request_id", "attempt")
         self.feature_changes = distinct("feature_changes", "change_id")
         self.way_changes = distinct("way_changes", "change_id")
-        self.extracts = {row["file_name"]: files.map_objects(row["content"]) for row in rows("map_files")}
-        self.features = [each for row in rows("layer_files") for each in files.layer_features(**row)]
-        shapes = {row["area_id"]: geometry.area_polygons(row["geojson"]) for row in rows("crop_areas")}
+        self.extracts = {
+            row["file_name"]: files.map_objects(row["content"]) for row in rows("map_files")
+        }
+        self.features = [
+            each for row in rows("layer_files") for each in files.layer_features(**row)
+        ]
+        shapes = {
+            row["area_id"]: geometry.area_polygons(row["geojson"]) for row in rows("crop_areas")
+        }
         self.areas = {area: parts for area, parts in shapes.items() if parts}
 
     def in_areas(self, points):
@@ -191,7 +198,9 @@ class World:
 
     @cached_property
     def out_of_range(self):
-        return [house for house in located(self.houses) if not self.candidates.get(house["house_id"])]
+        return [
+            house for house in located(self.houses) if not self.candidates.get(house["house_id"])
+        ]
 
     @cached_property
     def clusters(self):
@@ -227,7 +236,11 @@ class World:
     @cached_property
     def anchor_pairs(self):
         """(stop, house, anchor id)."""
-        near = [(s, h) for s, h, _ in self.pairs if geometry.in_polygon_buffer(h["at"] - s["at"], 500, 20)]
+        near = [
+            (s, h)
+            for s, h, _ in self.pairs
+            if geometry.in_polygon_buffer(h["at"] - s["at"], 500, 20)
+        ]
         near = grouped(near, lambda pair: pair[0]["stop_id"])
         return [(stop, h, anchor) for stop, *_, anchor in self.batches for _, h in near[anchor]]
 
@@ -248,7 +261,9 @@ class World:
             if change["op"] == "delete":
                 state.pop(feature, None)
             elif change["op"] == "put" and status == "ok":
-                state[feature] = {key: feature, "lon": lon, "lat": lat, "change_id": change["change_id"]}
+                state[feature] = {
+                    key: feature, "lon": lon, "lat": lat, "change_id": change["change_id"]
+                }
         return list(state.values())
 
     @cached_property
@@ -265,6 +280,8 @@ class World:
 
     @cached_property
     def ways_after(self):
-        untouched = [{**w, "change_id": None} for w in self.ways if w["way_id"] not in self.way_edits]
+        untouched = [
+            {**w, "change_id": None} for w in self.ways if w["way_id"] not in self.way_edits
+        ]
         puts = [edits[-1] for edits in self.way_edits.values() if edits[-1]["op"] == "put"]
         return untouched + [{**way, "node_ids": way["node_ids"] or []} for way in puts]

@@ -19,7 +19,11 @@ def assert_same_rows(actual, expected):
 
 
 def _order(row):
-    exact = [v.timestamp() if isinstance(v, datetime.datetime) else v for v in row if not isinstance(v, float)]
+    exact = [
+        v.timestamp() if isinstance(v, datetime.datetime) else v
+        for v in row
+        if not isinstance(v, float)
+    ]
     return [str(value) for value in exact], [f"{v + 0.0:.5f}" for v in row if isinstance(v, float)]
 
 

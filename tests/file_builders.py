@@ -33,7 +33,8 @@ def deltas(values):
 
 
 def blob(blob_type, message, compress=True):
-    body = field(2, len(message)) + field(3, zlib.compress(message)) if compress else field(1, message)
+    compressed = field(2, len(message)) + field(3, zlib.compress(message))
+    body = compressed if compress else field(1, message)
     header = field(1, blob_type.encode()) + field(3, len(body))
     return len(header).to_bytes(4) + header + body
 
@@ -60,10 +61,10 @@ def pbf_block(nodes=(), ways=(), relations=(), dense=True, compress=True, step=1
         columns = field(1, deltas(ids)) + field(8, deltas(lats)) + field(9, deltas(lons))
         node_group = field(2, columns + field(10, [index(text) for own in texts for text in own]))
     else:
-        node_group = b"".join(
-            field(1, field(1, zigzag(n[0])) + tag_fields(n[3]) + field(8, zigzag(y)) + field(9, zigzag(x)))
-            for n, x, y in zip(nodes, lons, lats)
-        )
+        node_group = b""
+        for (node_id, *_, tags), lon, lat in zip(nodes, lons, lats):
+            position = field(8, zigzag(lat)) + field(9, zigzag(lon))
+            node_group += field(1, field(1, zigzag(node_id)) + tag_fields(tags) + position)
     way_group = b"".join(
         field(3, field(1, way_id) + tag_fields(tags) + field(8, deltas(refs)))
         for way_id, refs, tags in ways
@@ -110,4 +111,6 @@ def geopackage(rows, srs_id=4326, columns="address TEXT, residents INTEGER"):
 def feature_collection(features):
     """A GeoJSON file with features of (geometry, properties)."""
     listed = [{"type": "Feature", "geometry": shape, "properties": p} for shape, p in features]
-    return json.dumps({"type": "FeatureCollection", "features": listed}, ensure_ascii=False).encode()
+    return json.dumps(
+        {"type": "FeatureCollection", "features": listed}, ensure_ascii=False
+    ).encode()

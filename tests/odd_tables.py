@@ -103,7 +103,11 @@ class Builder:
 
     def grid_town(self, town, lon, lat, columns, rows, oddness):
         pick, chance = self.random.choice, self.random.random
-        spots = {(i, j): (lon + i * 0.0016, lat + j * 0.0009) for i in range(columns) for j in range(rows)}
+        spots = {
+            (i, j): (lon + i * 0.0016, lat + j * 0.0009)
+            for i in range(columns)
+            for j in range(rows)
+        }
         nodes = {
             at: self.node(*spot, pick(NODE_TAGS) if chance() < oddness else None)
             for at, spot in spots.items()
@@ -146,7 +150,9 @@ class Builder:
 
         twin, unplaced = self.node(83.0016, 55.0009), self.add("osm_nodes", 500.0, NAN, {}, "bad")
         self.way([nodes[1, 1], twin, twin, nodes[2, 2], None, nodes[3, 3], 2**62, unplaced, twin])
-        self.way([nodes[4, 4], nodes[5, 5], nodes[4, 6], nodes[4, 4]], FOOTWAY | {"oneway:foot": "1"})
+        self.way(
+            [nodes[4, 4], nodes[5, 5], nodes[4, 6], nodes[4, 4]], FOOTWAY | {"oneway:foot": "1"}
+        )
         for spoke in self.random.sample(sorted(nodes.values()), 6):
             self.way([nodes[8, 6], spoke], {"highway": "steps"})
         for listed in ([], [], [twin], [nodes[0, 0], nodes[0, 1]], [nodes[0, 0], nodes[0, 1]]):
@@ -179,7 +185,9 @@ class Builder:
         ways, nodes = ([row[0] for row in self.tables[f"osm_{kind}s"]] for kind in ("way", "node"))
 
         def relation(members, tags):
-            return self.add("osm_relations", [member and (*member, "role") for member in members], tags)
+            return self.add(
+                "osm_relations", [member and (*member, "role") for member in members], tags
+            )
 
         inner = relation([("way", way) for way in ways[:60]] + [("node", nodes[-1])], None)
         for depth in range(12):
@@ -199,7 +207,9 @@ class Builder:
             return {"coordinates": rings, "type": "Polygon"}
 
         holed = polygon(box(82.9, 54.9, 83.01, 55.006), box(83.002, 55.001, 83.005, 55.003))
-        parts = [[box(104, 59, 105, 61)[::-1]], [box(104.999, 59, 106, 61)], [box(89, 55, 91, 56.1)]]
+        parts = [
+            [box(104, 59, 105, 61)[::-1]], [box(104.999, 59, 106, 61)], [box(89, 55, 91, 56.1)]
+        ]
         slanted = polygon([[83, 55], [83.02, 55.001], [83.008, 55.004], [83.01, 55.01], [83, 55]])
         shapes = [
             {"type": "Feature", "geometry": holed},
@@ -225,7 +235,19 @@ class Builder:
         tables = {"steps": 0.0, "motorway": 4.4, "path": None}, {"sand": NAN}, {"grade5": 1.005}
         self.tables["walk_profiles"] += [
             ("as it's shipped", *[None] * 12),
-            ("slow", None, 4.5, *tables, {}, {"it's ${odd}\\": 7.0}, ["gate", None], [], None, 0, 9000),
+            (
+                "slow",
+                None,
+                4.5,
+                *tables,
+                {},
+                {"it's ${odd}\\": 7.0},
+                ["gate", None],
+                [],
+                None,
+                0,
+                9000,
+            ),
             ("polite", "routability", NAN, *[None] * 6, ["no"], ["private", "destination"], -1, 0),
         ]
 
@@ -254,40 +276,70 @@ class Builder:
             for attempt, answer in [(1, first), *later]:
                 asked = self.moment(6)
                 delay = datetime.timedelta(hours=self.random.choice([0, 1, 2, 30, 70]))
-                self.tables["matrix_responses"].append((request, attempt, *ids, *answer, asked, asked + delay))
+                self.tables["matrix_responses"].append(
+                    (request, attempt, *ids, *answer, asked, asked + delay)
+                )
 
     def feature_changes(self):
         pick = self.random.choice
         for _ in range(90):
             layer = pick(["house", "house", "stop", "stop", "Stop"])
-            feature = pick([row[0] for row in self.tables[f"{layer.lower()}s"][:10]] + [70_001, 70_002])
+            feature = pick(
+                [row[0] for row in self.tables[f"{layer.lower()}s"][:10]] + [70_001, 70_002]
+            )
             lon, lat = 83 + self.random.random() / 60, 55 + self.random.random() / 140
             mercator = math.radians(lon), math.asinh(math.tan(math.radians(lat)))
             good = [
                 (lon, lat, None),
                 (lon, lat, "EPSG:4326"),
                 (albers(lon, lat).real, albers(lon, lat).imag, "ALBERS"),
-                (6378137 * (mercator[0] + pick([0, 2 * math.pi])), 6378137 * mercator[1], "EPSG:3857"),
+                (
+                    6378137 * (mercator[0] + pick([0, 2 * math.pi])),
+                    6378137 * mercator[1],
+                    "EPSG:3857",
+                ),
+            ]
+            bad = [
+                (lon, lat, "LOCAL"),
+                (lon, 91.0, None),
+                (1e9, 0.0, "ALBERS"),
+                (0.0, math.inf, "EPSG:3857"),
             ]
-            bad = [(lon, lat, "LOCAL"), (lon, 91.0, None), (1e9, 0.0, "ALBERS"), (0.0, math.inf, "EPSG:3857")]
-            op, position = pick(["put"] * 6 + ["delete", "delete", "PUT", None]), pick(good * 3 + bad)
-            self.add("feature_changes", layer, feature, op, *position, self.moment(4), self.moment(99))
+            op, position = pick(
+                ["put"] * 6 + ["delete", "delete", "PUT", None]
+            ), pick(good * 3 + bad)
+            self.add(
+                "feature_changes", layer, feature, op, *position, self.moment(4), self.moment(99)
+            )
 
     def way_changes(self):
         pick, ways = self.random.choice, self.tables["osm_ways"]
         for _ in range(70):
             way_id = pick([row[0] for row in ways[:8]] + [80_001])
             tags = pick([FOOTWAY, FOOTWAY, FOOTWAY | {"foot": "no"}, None])
-            edit = pick([("put", pick(ways[:40])[1], tags)] * 4 + [("delete", None, None), ("PUT", [], {})])
-            self.add("way_changes", way_id, self.random.randint(1, 6), *edit, self.moment(99), self.moment(99))
+            edit = pick(
+                [("put", pick(ways[:40])[1], tags)] * 4 + [("delete", None, None), ("PUT", [], {})]
+            )
+            self.add(
+                "way_changes",
+                way_id,
+                self.random.randint(1, 6),
+                *edit,
+                self.moment(99),
+                self.moment(99),
+            )
 
     def input_files(self):
-        """A street 0.004 degrees long in one extract, and its nodes again, misplaced, in another."""
+        """A street in one extract, and one of its nodes again, misplaced, in two others."""
         nodes = [(1, 70.0, 58.0, {}), (2, 70.0, 58.004, {})]
         street = files.pbf_header() + files.pbf_block(nodes, [(1, [1, 2], FOOTWAY)])
         misplaced = files.pbf_header() + files.pbf_block([(2, 71.0, 58.0, {})])
-        self.tables["map_files"] += [("a.pbf", misplaced[:-3]), ("b.pbf", street), ("c.pbf", misplaced)]
-        houses = [(3, files.point_blob(70.0, 58.003), "near", 4), (9, files.point_blob(70, 59), "", None)]
+        self.tables["map_files"] += [
+            ("a.pbf", misplaced[:-3]), ("b.pbf", street), ("c.pbf", misplaced)
+        ]
+        houses = [
+            (3, files.point_blob(70.0, 58.003), "near", 4), (9, files.point_blob(70, 59), "", None)
+        ]
         stops = files.feature_collection([({"type": "Point", "coordinates": [70, 58.001]}, None)])
         self.tables["layer_files"] += [
             ("houses.gpkg", "house", files.geopackage([*houses, (10, None, None, 1)])),

@@ -11,15 +11,21 @@ from tests import file_builders as build
 @pytest.fixture
 def folder(tmp_path):
     """Steps 222 m long from a stop to a house, and a footway around them of about 350 m."""
-    nodes = [(1, 83.0, 55.0, {}), (2, 83.0, 55.002, {}), (3, 83.001, 55.0, {}), (4, 83.001, 55.002, {})]
+    nodes = [
+        (1, 83.0, 55.0, {}), (2, 83.0, 55.002, {}), (3, 83.001, 55.0, {}), (4, 83.001, 55.002, {})
+    ]
     ways = [(1, [1, 2], {"highway": "steps"}), (2, [1, 3, 4, 2], {"highway": "footway"})]
     ring = [[82, 54], [84, 54], [84, 56], [82, 56], [82, 54]]
     contents = {
         "my map.osm.pbf": build.pbf_header() + build.pbf_block(nodes, ways),
         "area.geojson": json.dumps({"type": "Polygon", "coordinates": [ring]}, indent=1).encode(),
         "profile.json": json.dumps({"highway_speeds": {"steps": 5}}).encode(),
-        "houses.gpkg": build.geopackage([(7, build.point_blob(83, 55.002), "Top", 3), (8, None, "", 1)]),
-        "stops.geojson": build.feature_collection([({"type": "Point", "coordinates": [83, 55]}, {"stop_id": "A"})]),
+        "houses.gpkg": build.geopackage(
+            [(7, build.point_blob(83, 55.002), "Top", 3), (8, None, "", 1)]
+        ),
+        "stops.geojson": build.feature_collection(
+            [({"type": "Point", "coordinates": [83, 55]}, {"stop_id": "A"})]
+        ),
     }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
@@ -30,7 +36,20 @@ def test_build_then_route(spark, folder, capsys):
     options = ["--area", "5", f"{folder}/area.geojson", "--profile", f"{folder}/profile.json"]
     main(["build", f"{folder}/*.pbf", f"{folder}/network", *options])
     paths = [f"{folder}/{name}" for name in ("houses.gpkg", "stops.geojson", "network", "out")]
-    main(["route", *paths, "--area", "5", "-m", "300", "--format", "parquet", "--debug", f"{folder}/debug"])
+    main(
+        [
+            "route",
+            *paths,
+            "--area",
+            "5",
+            "-m",
+            "300",
+            "--format",
+            "parquet",
+            "--debug",
+            f"{folder}/debug",
+        ]
+    )
 
     (house,) = spark.read.parquet(f"{folder}/out").collect()
     assert (house.fid, house.address, house.residents, house.min_distance) == (7, "Top", 3, 222.39)

@@ -30,11 +30,15 @@ def test_strong_components_beyond_one_chunk(spark):
     draw = random.Random(2).randrange
     arcs = [(ring + n, ring + (n + 1) % 5) for ring in range(0, 60, 5) for n in range(5)]
     arcs += [(draw(70), draw(70)) for _ in range(18)]
-    found = components.strong_components(spark.createDataFrame(arcs, "u long, v long"), 30).collect()
+    found = components.strong_components(
+        spark.createDataFrame(arcs, "u long, v long"), 30
+    ).collect()
     label = {vertex: vertex for vertex in range(70)} | dict(found)
     reach = {vertex: closure([vertex], successors(arcs)) for vertex in label}
     assert len(found) == len(dict(found))
-    assert all((label[a] == label[b]) == (a in reach[b] and b in reach[a]) for a in label for b in label)
+    assert all(
+        (label[a] == label[b]) == (a in reach[b] and b in reach[a]) for a in label for b in label
+    )
 
 
 def test_labels_spread_through_cycles_and_across_chunks(spark):

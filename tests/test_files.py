@@ -10,13 +10,14 @@ from decimal import Decimal
 
 import pytest
 
+from footreach.functions.crs import PLANE
 from footreach.kernels import pbf
 from footreach.plans.exports import export_geopackage, write_points
 from footreach.sources import layer_files
 from footreach.sources.geopackage import Layer, write_geopackages
-from footreach.functions.crs import PLANE
 from footreach.sources.map_files import read_map_files
 from footreach.sources.tables import SCHEMAS
+from footreach.sources.task_files import list_files
 from tests import file_builders as build
 from tests.comparing import assert_same_rows, rows_of
 
@@ -41,13 +42,17 @@ def test_all_encodings_agree_and_damaged_extracts_give_nothing(spark, tmp_path,
     good = {
         "dense": EXTRACT + build.blob("Other", b"skipped") + later_copy,
         "plain": build.pbf_header() + build.pbf_block(NODES, WAYS, RELATIONS, False, False),
-        "shifted": build.pbf_header() + build.pbf_block(NODES, WAYS, RELATIONS, step=5000, offset=-10**9),
+        "shifted": build.pbf_header() + build.pbf_block(
+            NODES, WAYS, RELATIONS, step=5000, offset=-10**9
+        ),
     }
     bad = {
         "cut in a block": EXTRACT[:-1],
         "cut in a header": EXTRACT + b"\0\0",
         "bad checksum": EXTRACT + later_copy[:-1] + b"?",
-        "bad string number": EXTRACT + build.blob("OSMData", bytes.fromhex("120a 1a08 0801 120105 1a0105")),
+        "bad string number": EXTRACT + build.blob(
+            "OSMData", bytes.fromhex("120a 1a08 0801 120105 1a0105")
+        ),
         "history": build.pbf_header("HistoricalInformation") + later_copy,
         "no extract": b"<html>" * 9,
     }
@@ -57,9 +62,12 @@ def test_all_encodings_agree_and_damaged_extracts_give_nothing(spark, tmp_path,
     table = spark.createDataFrame(rows, SCHEMAS["map_files"])
     decoded = read_map_files(table.drop("content") if from_paths else table)
 
-    assert {row.file_name for row in decoded.unreadable.collect()} == {str(tmp_path / n) for n in bad}
+    unreadable = {row.file_name for row in decoded.unreadable.collect()}
+    assert unreadable == {str(tmp_path / name) for name in bad}
     for found, wanted in zip(decoded.per_file(), (NODES, WAYS, RELATIONS), strict=True):
-        assert sorted(map(tuple, found.drop("file_name", "version").collect())) == sorted(wanted * 3)
+        assert sorted(
+            map(tuple, found.drop("file_name", "version").collect())
+        ) == sorted(wanted * 3)
 
 
 def test_feature_statuses_and_coordinate_systems(spark):
@@ -82,7 +90,9 @@ def test_feature_statuses_and_coordinate_systems(spark):
         {"type": "Point", "coordinates": ["83", 55]},
     ]
     contents = {
-        "shapes": build.geopackage([(2 * n, blob, None, None) for n, blob in enumerate(shapes)], -1),
+        "shapes": build.geopackage(
+            [(2 * n, blob, None, None) for n, blob in enumerate(shapes)], -1
+        ),
         "json": build.feature_collection((shape, None) for shape in in_json),
         "albers": build.geopackage([(1, point(17121823.870, 5767614.683), "", 1)], 100000),
         "mercator": build.geopackage([(1, point(9239517.736, 7361866.113), "", 1)], 3857),
@@ -96,7 +106,9 @@ def test_feature_statuses_and_coordinate_systems(spark):
     layers = layer_files.read_layer_files(spark.createDataFrame(rows, SCHEMAS["layer_files"]))
 
     found = layers.features.orderBy("fid").collect()
-    assert {name: [row.status for row in found if row.file_name == name] for name in list(contents)[:5]} == {
+    assert {
+        name: [row.status for row in found if row.file_name == name] for name in list(contents)[:5]
+    } == {
         "shapes": ["ok", "ok", *["no_geometry"] * 4, "not_point", "unplaced"],
         "json": ["ok", "no_geometry", "no_geometry", "not_point", "unplaced"],
         "albers": ["ok"],
@@ -104,38 +116,52 @@ def test_feature_statuses_and_coordinate_systems(spark):
         "local": ["bad_crs"],
     }
     for row in found:
-        assert (row.lon, row.lat) == (pytest.approx((83, 55)) if row.status == "ok" else (None, None))
+        assert (row.lon, row.lat) == (
+            pytest.approx((83, 55)) if row.status == "ok" else (None, None)
+        )
     assert {row.file_name for row in layers.unreadable.collect()} == set(list(contents)[5:])
 
 
-def test_attributes_of_all_files_become_columns_and_large_files_are_split(spark, monkeypatch):
+@pytest.mark.parametrize("from_paths", [False, True])
+def test_large_files_are_split_and_all_attributes_kept(spark, monkeypatch, tmp_path, from_paths):
     monkeypatch.setattr(layer_files, "_PIECE_BYTES", 4096)
     many = [(n * n, build.point_blob(83, 55), n, b"\0\xff") for n in range(-1, 300, 3)]
     one = [({"type": "Point", "coordinates": [1, 2]}, {"height": 2.5, "lon": "east", "a.b": [1]})]
-    rows = [
-        ("big", "house", build.geopackage(many, columns="height INTEGER, photo BLOB")),
-        ("small", "house", build.feature_collection(one)),
-    ]
-    layers = layer_files.read_layer_files(spark.createDataFrame(rows, SCHEMAS["layer_files"]))
-    points = layers.points("house")
-    assert points.columns == ["file_name", "fid", "lon", "lat", "height", "lon_", "photo", "a.b"]
-    wanted = [("big", fid, 83.0, 55.0, float(n), None, photo, None) for fid, _, n, photo in many]
-    assert_same_rows(rows_of(points), [*wanted, ("small", 1, 1.0, 2.0, 2.5, "east", None, "[1]")])
+    contents = {
+        "big file.gpkg": build.geopackage(many, columns="height INTEGER, photo BLOB"),
+        "small.geojson": build.feature_collection(one),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    in_table = spark.createDataFrame(contents.items(), SCHEMAS["map_files"])
+    files = list_files(spark, str(tmp_path)) if from_paths else in_table
+    layers = layer_files.read_layer_files(files.selectExpr("*", "'house' AS layer"))
+    points = layers.points("house").drop("file_name")
+    assert points.columns == ["fid", "lon", "lat", "height", "lon_", "photo", "a.b"]
+    wanted = [(fid, 83.0, 55.0, float(n), None, photo, None) for fid, _, n, photo in many]
+    assert_same_rows(rows_of(points), [*wanted, (1, 1.0, 2.0, 2.5, "east", None, "[1]")])
 
 
 @pytest.fixture(scope="module")
 def typed_points(spark):
     moment = datetime.datetime(2025, 3, 1, 1, 2, 3, 456789, datetime.UTC)
-    values = "nul\0 \U0001f3e0", True, Decimal("1" * 28 + ".05"), math.inf, moment, moment.date(), b"\0"
+    values = "nul\0 \U0001f3e0", True, Decimal("1" * 28 + ".05"), math.inf
+    values += moment, moment.date(), b"\0"
     return spark.createDataFrame(
-        [(2**63 - 1, 0.1 + 0.2, -89.99999999999, *values), (-1, *[None] * 9), (0, 1.0, 2.0, "", *[None] * 6)],
+        [
+            (2**63 - 1, 0.1 + 0.2, -89.99999999999, *values),
+            (-1, *[None] * 9),
+            (0, 1.0, 2.0, "", *[None] * 6),
+        ],
         "fid long, lon double, lat double, geom string, flag boolean, big decimal(30,2),"
         " `min distance` double, seen timestamp, day date, photo binary",
     )
 
 
 def test_geopackages_are_valid_and_keep_every_type(typed_points, tmp_path):
-    assert_same_rows(rows_of(export_geopackage(typed_points, "fid", str(tmp_path))), rows_of(typed_points))
+    assert_same_rows(
+        rows_of(export_geopackage(typed_points, "fid", str(tmp_path))), rows_of(typed_points)
+    )
     assert len(list(tmp_path.iterdir())) >= 2
     for path in tmp_path.iterdir():
         with closing(sqlite3.connect(path)) as database:
@@ -160,23 +186,38 @@ def test_a_rerun_replaces_geopackages_and_a_failure_changes_nothing(typed_points
 
 @pytest.mark.parametrize(
     ("geometry_type", "nesting", "counts"),
-    [("LINESTRING", "{}", "0102000000"), ("MULTIPOLYGON", "array(array({}))", "010600000001000000010300000001000000")],
+    [
+        ("LINESTRING", "{}", "0102000000"),
+        ("MULTIPOLYGON", "array(array({}))", "010600000001000000010300000001000000"),
+    ],
 )
 def test_lines_and_polygons_are_well_known_binary(spark, tmp_path, geometry_type, nesting, counts):
     coordinates = nesting.format("array(array(1D, 2D), array(3D, 4D))")
-    write_geopackages(spark.range(1), str(tmp_path), Layer("shapes", geometry_type, coordinates, (), PLANE))
+    write_geopackages(
+        spark.range(1), str(tmp_path), Layer("shapes", geometry_type, coordinates, (), PLANE)
+    )
     with closing(sqlite3.connect(tmp_path / "part-00000.gpkg")) as database:
         ((blob,),) = database.execute("SELECT geom FROM shapes")
-        ((text,),) = database.execute("SELECT definition FROM gpkg_spatial_ref_sys WHERE srs_id = 100000")
-    assert blob == bytes.fromhex(f"47500001 a0860100 {counts} 02000000") + struct.pack("<4d", 1, 2, 3, 4)
+        ((text,),) = database.execute(
+            "SELECT definition FROM gpkg_spatial_ref_sys WHERE srs_id = 100000"
+        )
+    assert blob == bytes.fromhex(
+        f"47500001 a0860100 {counts} 02000000"
+    ) + struct.pack("<4d", 1, 2, 3, 4)
     assert "Albers_Conic_Equal_Area" in text
 
 
 def test_geojson_lines_are_strict_json(spark, tmp_path):
     rows = [(1.5, 2.5, math.inf), (math.nan, 0.0, 3.0)]
-    write_points(spark.createDataFrame(rows, "lon double, lat double, d double"), str(tmp_path), "geojson")
+    write_points(
+        spark.createDataFrame(rows, "lon double, lat double, d double"), str(tmp_path), "geojson"
+    )
     lines = [line for path in tmp_path.glob("part-*") for line in path.read_text().splitlines()]
     assert [json.loads(line, parse_constant=pytest.fail) for line in sorted(lines)] == [
         {"type": "Feature", "geometry": None, "properties": {"d": 3.0}},
-        {"type": "Feature", "geometry": {"type": "Point", "coordinates": [1.5, 2.5]}, "properties": {"d": None}},
+        {
+            "type": "Feature",
+            "geometry": {"type": "Point", "coordinates": [1.5, 2.5]},
+            "properties": {"d": None},
+        },
     ]

@@ -30,7 +30,9 @@ def test_known_positions_on_the_plane(spark, lon, lat, x, y):
     assert found == pytest.approx((x, y), abs=1e-3)
 
 
-@pytest.mark.parametrize("plane", [PLANE, Albers(-18, -36, -10, 132, 0, 5e6), Albers(40, 40, 23, -96)])
+@pytest.mark.parametrize(
+    "plane", [PLANE, Albers(-18, -36, -10, 132, 0, 5e6), Albers(40, 40, 23, -96)]
+)
 def test_projecting_back_gives_the_same_place(spark, plane):
     places = spark.range(500).selectExpr("id * 0.71D - 179 AS lon", "id * 7 % 171 - 85D AS lat")
     lon, lat = plane.unproject("x", "y")
@@ -44,7 +46,9 @@ def test_coordinates_round_half_away_from_zero(spark):
 
 
 def test_literals_survive_the_sql_parser(spark):
-    values = ("", "it's", "back\\slash", "${env:HOME}", "Ёж\n", True, -(2**63), 1e-300, float("inf"))
+    values = (
+        "", "it's", "back\\slash", "${env:HOME}", "Ёж\n", True, -(2**63), 1e-300, float("inf")
+    )
     assert evaluate(spark, *map(sql.literal, values)) == values
 
 
@@ -56,7 +60,9 @@ def test_union_of_buffers_with_holes_crowds_and_shared_sides(spark):
         "island in a lake": np.append(400 * np.exp(2j * np.pi * np.arange(17) / 17), 3 + 4j),
         "in line": np.array([0, side / 3, side]),
     }
-    rows = [(name, spot.real, spot.imag) for name, spots in layouts.items() for spot in spots.tolist()]
+    rows = [
+        (name, spot.real, spot.imag) for name, spots in layouts.items() for spot in spots.tolist()
+    ]
     table = spark.createDataFrame(rows, "name string, x double, y double")
     found = {row["name"]: row for row in dissolve_buffers(table, "name", 100, 16).collect()}
 

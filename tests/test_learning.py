@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from footreach.learning.distances import learn_walk_distance, predict_walk_distance
 from footreach.learning.residents import learn_residents
 from footreach.learning.surfaces import learn_slow_surface
-from footreach.operators.rankings import pair_catchments
+from footreach.operators.walks import pair_catchments
 from footreach.plans.training import publish_fit
 from footreach.queries.inputs import points_and_network
 from footreach.sources.tables import Tables
@@ -27,8 +27,13 @@ def error_ratio(fit):
 def test_residents_are_learned_from_training_rows_only(tables):
     fit = learn_residents(tables["houses"])
     assert error_ratio(fit) <= 0.5
-    spoiled = tables["houses"].withColumn("residents", F.expr("if(house_id % 5 = 0, 9999, residents)"))
-    first, second = (dict(f.predictions.select("house_id", "predicted").collect()) for f in (fit, learn_residents(spoiled)))
+    spoiled = tables["houses"].withColumn(
+        "residents", F.expr("if(house_id % 5 = 0, 9999, residents)")
+    )
+    first, second = (
+        dict(f.predictions.select("house_id", "predicted").collect())
+        for f in (fit, learn_residents(spoiled))
+    )
     assert second == pytest.approx(first, abs=1e-6)
 
 

@@ -31,9 +31,9 @@ ALSO_ON = {
     "sample_world": """nearest_stop_distance route_paths street_foot_traffic dissolve_stop_buffers
         read_map_files read_layer_files nearest_stop_from_files""",
     "extreme_world": "snap_points route_paths walk_time_field unserved_houses",
-    "empty_world": """nearest_stop_batched nearest_stop_per_area nearest_stop_by_profile radius_sweep
+    "empty_world": """nearest_stop_batched nearest_stop_per_area nearest_stop_by_profile
         nearest_stop_from_files strong_components dissolve_stop_buffers stream_stop_changes
-        merge_minima learn_residents learn_slow_surface learn_walk_distance""",
+        radius_sweep merge_minima learn_residents learn_slow_surface learn_walk_distance""",
 }
 CASES = [(name, "odd_world") for name in QUERIES]
 CASES += [(name, world) for world, names in ALSO_ON.items() for name in names.split()]

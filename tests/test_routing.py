@@ -5,7 +5,7 @@ import math
 import pytest
 
 from footreach.functions.geodesy import METRES_PER_DEGREE
-from footreach.operators import clusters, rankings, walks, walksheds
+from footreach.operators import clusters, walks, walksheds
 from footreach.operators.network import build_network
 from footreach.operators.profile import Profile
 from footreach.operators.routing import Tiling, route_pairs, tile_network, trace_routes
@@ -116,11 +116,17 @@ def test_compact_result_tells_no_route_from_out_of_range(scenes):
 
 def test_pairs_keep_their_rows_without_any_street(scenes):
     nodes, ways, houses, stops = scenes
-    catchments = rankings.pair_catchments(houses, stops, build_network(nodes, ways.limit(0)).staged())
+    catchments = walks.pair_catchments(
+        houses, stops, build_network(nodes, ways.limit(0)).staged()
+    )
     assert rows_of(catchments.walks("origin.snap_mm", "distance_mm")) == [(None, None)] * 12
 
 
-POLITE = {"weight_name": "routability", "access_blacklist": ["no"], "restricted_access": ["private", "destination"]}
+POLITE = {
+    "weight_name": "routability",
+    "access_blacklist": ["no"],
+    "restricted_access": ["private", "destination"],
+}
 PROFILES = {
     "plain": (Profile(), {}),
     "surcharged": (Profile.from_settings(POLITE), POLITE),
@@ -133,13 +139,17 @@ ROUTE = ("origin", "destination", "weight_ms", "length_mm", "distance_mm")
 def catchments_of(spark, world, profile, tiling):
     tables = Tables(spark, world.folder)
     network = build_network(tables["osm_nodes"], tables["osm_ways"], profile).staged()
-    ends = (project(tables[f"{name}s"].select(f"{name}_id", "lon", "lat")) for name in ("stop", "house"))
+    ends = (
+        project(tables[f"{name}s"].select(f"{name}_id", "lon", "lat")) for name in ("stop", "house")
+    )
     return walks.snap_catchments(*ends, network, 500, tiling=tiling)
 
 
 def assert_routes(routes, world, walk):
     found = routes.select("origin.stop_id", "destination.house_id", *ROUTE[2:])
-    wanted = [(stop["stop_id"], house["house_id"], *walk(stop, house)) for stop, house, _ in world.pairs]
+    wanted = [
+        (stop["stop_id"], house["house_id"], *walk(stop, house)) for stop, house, _ in world.pairs
+    ]
     assert_same_rows(rows_of(found), wanted)
 
 
@@ -164,7 +174,9 @@ def test_given_pairs_are_routed_backwards_over_any_detour(spark, extreme_world):
     pairs = radius_join(catchments.origins, catchments.destinations, 500)
     pairs = pairs.selectExpr("centre AS origin", "point AS destination")
     routes = route_pairs(catchments.graph.reversed(), pairs, ROUTE)
-    assert_routes(routes, extreme_world, lambda stop, house: extreme_world.streets.walk(house, stop))
+    assert_routes(
+        routes, extreme_world, lambda stop, house: extreme_world.streets.walk(house, stop)
+    )
     assert routes.where("length_mm > 40000000").count() > 0
 
 

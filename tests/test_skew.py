@@ -47,15 +47,19 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
 def test_positions_of_a_huge_group_are_counted_in_ranges(spark):
     rows = skewed(spark, 3000)
     by_window, by_ranges = (
-        frames.with_position(rows, ["key"], ["id"], "id % 5", window_rows) for window_rows in (9999, 0)
+        frames.with_position(
+            rows, ["key"], ["id"], "id % 5", window_rows
+        ) for window_rows in (9999, 0)
     )
     assert_same_rows(rows_of(by_ranges), rows_of(by_window))
 
 
 def test_kmeans_refines_a_group_that_its_summary_cannot_resolve(spark):
     random = np.random.default_rng(3)
-    spots = [*random.normal(0, 20, (150, 2)), *random.normal(400, 20, (50, 2)), np.array([9e6, 9e6])]
+    spots = [
+        *random.normal(0, 20, (150, 2)), *random.normal(400, 20, (50, 2)), np.array([9e6, 9e6])
+    ]
     rows = [(1, *(spot + 1000).tolist(), 2) for spot in spots] + [(2, 5.0, 5.0, 1)]
     table = spark.createDataFrame(rows, "town long, x double, y double, n long")
     sizes = kmeans(table, "town", 3, grid=2).groupBy("town", "cluster").count()
-    assert sorted((row.town, row["count"]) for row in sizes.collect()) == [(1, 1), (1, 50), (1, 150), (2, 1)]
+    assert sorted(rows_of(sizes.drop("cluster"))) == [(1, 1), (1, 50), (1, 150), (2, 1)]

@@ -12,7 +12,7 @@ from footreach.queries.inputs import points_and_network
 from footreach.queries.streets import NIGHT_PROFILE
 from footreach.sources.scratch import shared_root, stage
 from footreach.sources.store import AreaStore, CommitLog, KeyedTable
-from footreach.sources.tables import Tables
+from footreach.sources.tables import Tables, write_table
 from tests.brute_force import expected
 from tests.brute_force.streets import Streets
 from tests.brute_force.world import minima
@@ -36,6 +36,16 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_an_output_replaces_only_an_earlier_output(spark, tmp_path):
+    write_table(spark.range(5), f"{tmp_path}/my table")
+    stored = write_table(spark.range(2), f"{tmp_path}/my table")
+    with pytest.raises(ValueError, match="is read by the job"):
+        write_table(stored.where("id > 0"), f"{tmp_path}/my table")
+    with pytest.raises(FileExistsError, match="my table"):
+        write_table(spark.range(1), str(tmp_path))
+    assert stored.count() == 2
+
+
 def test_only_one_of_two_writers_commits(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     state = log.commit({}, owner="nobody")
@@ -51,7 +61,9 @@ def test_keyed_table_merges_deletes_compacts_and_survives_a_failure(spark, tmp_p
     for turn in range(11):
         rows = spark.range(turn, turn + 3, 1, 1).selectExpr("id", f"{turn} AS turn")
         table.merge(rows, deleted=spark.range(turn % 4, turn + 1, 5, 1))
-        model = {key: value for key, value in model.items() if key not in range(turn % 4, turn + 1, 5)}
+        model = {
+            key: value for key, value in model.items() if key not in range(turn % 4, turn + 1, 5)
+        }
         model |= dict.fromkeys(range(turn, turn + 3), turn)
     with pytest.raises(Exception, match="made-up failure"):
         table.merge(spark.range(9).selectExpr(f"{FAILING} AS id", "99 AS turn"))
@@ -73,7 +85,9 @@ def test_an_area_is_replaced_alone_even_by_nothing(spark, tmp_path):
 
 def test_one_stored_area_routes_with_its_own_custom_turns(spark, odd_world, tmp_path):
     tables, area_id = Tables(spark, odd_world.folder), next(iter(odd_world.areas))
-    networks.prepare_networks(tables.street_map(), index_areas(tables["crop_areas"]), str(tmp_path), NIGHT_PROFILE)
+    networks.prepare_networks(
+        tables.street_map(), index_areas(tables["crop_areas"]), str(tmp_path), NIGHT_PROFILE
+    )
     network = networks.load_network(spark, str(tmp_path), area_id)
     found = nearest_stop_distance(tables["houses"].where("town_id = 1"), tables["stops"], network)
 
@@ -81,7 +95,9 @@ def test_one_stored_area_routes_with_its_own_custom_turns(spark, odd_world, tmp_
     least = minima(Streets(odd_world.nodes, ways, {"night": True}), odd_world.pairs)
     assert all(row.min_distance == least[row.house_id] for row in found.collect())
     reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/rejected_areas").collect()}
-    assert reasons == set("no_text malformed_json not_a_polygon bad_coordinates empty short_ring open_ring".split())
+    assert reasons == set(
+        "no_text malformed_json not_a_polygon bad_coordinates empty short_ring open_ring".split()
+    )
     with pytest.raises(KeyError):
         networks.load_network(spark, str(tmp_path), 123_456)
 
@@ -95,7 +111,9 @@ def test_a_resumed_run_discards_half_written_work_and_publishes_once(spark, odd_
     # A made-up remnant of a write that was cut short.
     (tmp_path / "portions/1/part-0.parquet").write_bytes(b"PAR1")
 
-    assert_same_rows(rows_of(distances.run_resumable(*job, portions=2)), expected.nearest_stop_resumed(odd_world))
+    assert_same_rows(
+        rows_of(distances.run_resumable(*job, portions=2)), expected.nearest_stop_resumed(odd_world)
+    )
     complete = files_under(tmp_path)
     distances.run_resumable(*job, portions=2)
     assert finished.items() <= complete.items() and files_under(tmp_path) == complete
@@ -115,17 +133,25 @@ def test_refreshing_twice_changes_nothing(spark, odd_world, tmp_path):
 def test_merging_a_day_again_changes_nothing(spark, odd_world, tmp_path):
     log = Tables(spark, odd_world.folder)["matrix_responses"]
     responses.merge_daily_minima(log, str(tmp_path))
-    assert_same_rows(rows_of(responses.merge_daily_minima(log, str(tmp_path))), expected.merge_minima(odd_world))
+    assert_same_rows(
+        rows_of(responses.merge_daily_minima(log, str(tmp_path))), expected.merge_minima(odd_world)
+    )
 
 
 def test_applying_the_feeds_twice_changes_nothing(spark, odd_world, tmp_path):
     tables = Tables(spark, odd_world.folder)
-    ways = updates.upsert_ways(tables["osm_ways"], tables["way_changes"], f"{tmp_path}/1").drop("change_id")
+    ways = updates.upsert_ways(
+        tables["osm_ways"], tables["way_changes"], f"{tmp_path}/1"
+    ).drop("change_id")
     again = updates.upsert_ways(ways, tables["way_changes"], f"{tmp_path}/2").drop("change_id")
     assert_same_rows(rows_of(again), rows_of(ways))
 
-    points = updates.upsert_features(tables["houses"], tables["stops"], tables["feature_changes"], f"{tmp_path}/3")
-    for once, twice in zip(points, updates.upsert_features(*points, tables["feature_changes"], f"{tmp_path}/4")):
+    points = updates.upsert_features(
+        tables["houses"], tables["stops"], tables["feature_changes"], f"{tmp_path}/3"
+    )
+    for once, twice in zip(
+        points, updates.upsert_features(*points, tables["feature_changes"], f"{tmp_path}/4")
+    ):
         assert_same_rows(rows_of(twice), rows_of(once))
     addresses = {house["house_id"]: house["address"] for house in odd_world.houses}
     assert all(row.address == addresses.get(row.house_id) for row in points[0].collect())
@@ -136,7 +162,9 @@ def test_applying_the_feeds_twice_changes_nothing(spark, odd_world, tmp_path):
 def test_bad_points_and_responses_are_quarantined(spark, odd_world, tmp_path):
     tables = Tables(spark, odd_world.folder)
     loading.validate_points(tables["houses"], tables["stops"], str(tmp_path))
-    kept, aside = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("houses", "quarantine/houses"))
+    kept, aside = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("houses", "quarantine/houses")
+    )
     assert sorted(row.status for row in aside.collect()) == ["missing", "missing", "out_of_range"]
     assert_same_rows(rows_of(kept.union(aside.drop("status"))), rows_of(tables["houses"]))
 
@@ -144,5 +172,7 @@ def test_bad_points_and_responses_are_quarantined(spark, odd_world, tmp_path):
     attempts = list(expected.check_matrix_responses(odd_world))
     bad = spark.read.parquet(f"{tmp_path}/log/quarantine").select("request_id", "attempt", "status")
     assert_same_rows(rows_of(bad), [row[:3] for row in attempts if row[2] != "ok"])
-    failed = {row.request_id for row in spark.read.parquet(f"{tmp_path}/log/failed_requests").collect()}
+    failed = {
+        row.request_id for row in spark.read.parquet(f"{tmp_path}/log/failed_requests").collect()
+    }
     assert failed == {row[0] for row in attempts} - {row[0] for row in attempts if row[3]}

@@ -15,18 +15,26 @@ VERTICES = 24
 vertices = st.integers(0, VERTICES - 1)
 weights = st.none() | st.integers(0, 4) | st.integers(0, 4) | st.just(3_000_000)
 link_costs = st.tuples(st.integers(0, 3), weights, weights)
-points = st.lists(st.tuples(*[st.tuples(vertices, weights, st.integers(0, 3))] * 2), min_size=1, max_size=5)
+points = st.lists(
+    st.tuples(*[st.tuples(vertices, weights, st.integers(0, 3))] * 2), min_size=1, max_size=5
+)
 
 
 @st.composite
 def graphs(draw):
     """A long chain, so that searches take many steps, with a few shortcuts."""
-    ends = [(n, n + 1) for n in range(VERTICES - 1)] + draw(st.lists(st.tuples(vertices, vertices), max_size=6))
+    ends = [(n, n + 1) for n in range(VERTICES - 1)] + draw(
+        st.lists(st.tuples(vertices, vertices), max_size=6)
+    )
     return [(*pair, *draw(link_costs | st.just((1, 1, 1)))) for pair in ends]
 
 
 def dijkstra(links, departures, arrivals):
-    arcs = [(u, v, w, mm) for a, b, mm, ahead, back in links for u, v, w in ((a, b, ahead), (b, a, back))]
+    arcs = [
+        (u, v, w, mm)
+        for a, b, mm, ahead, back in links
+        for u, v, w in ((a, b, ahead), (b, a, back))
+    ]
     heap, best = sorted((w, mm, vertex) for vertex, w, mm in departures if w is not None), {}
     while heap:
         weight, length, vertex = heapq.heappop(heap)
@@ -56,10 +64,11 @@ def legs_column(listed):
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(graphs(), points, points, st.sets(vertices, max_size=4), st.booleans())
-def test_final_answers_are_the_best_of_the_whole_graph(links, origins, destinations, outside, thrifty):
-    ends = window.Ends(
-        window_of(links, set(range(VERTICES)) - outside), legs_column(origins), legs_column(destinations)
-    )
+def test_final_answers_are_the_best_of_the_whole_graph(
+    links, origins, destinations, outside, thrifty
+):
+    part = window_of(links, set(range(VERTICES)) - outside)
+    ends = window.Ends(part, legs_column(origins), legs_column(destinations))
     origin, destination = np.divmod(np.arange(len(origins) * len(destinations)), len(destinations))
     with (
         mock.patch.object(window, "_CHEAP_SEARCH_LABELS", 0 if thrifty else 10**9),
@@ -67,7 +76,9 @@ def test_final_answers_are_the_best_of_the_whole_graph(links, origins, destinati
         mock.patch.object(digraph, "_STEPS_BETWEEN_LIMITS", 1 if thrifty else 8),
     ):
         cost, is_final = ends.route(origin, destination)
-    truth = np.array([dijkstra(links, origins[o], destinations[d]) for o, d in zip(origin, destination)])
+    truth = np.array(
+        [dijkstra(links, origins[o], destinations[d]) for o, d in zip(origin, destination)]
+    )
     assert (cost >= truth).all()
     assert (cost == truth)[is_final].all()
     assert is_final.all() or outside
@@ -84,4 +95,6 @@ def test_pairs_within_come_in_runs_and_miss_nothing():
 
 def test_among_least_keeps_ties_and_hopeless_groups():
     values, group = np.array([3, 1, 1, 2, np.inf, np.inf]), np.array([0, 0, 0, 0, 0, 1])
-    assert arrays.among_least(values, group, 2, 2).tolist() == [False, True, True, True, False, True]
+    assert arrays.among_least(values, group, 2, 2).tolist() == [
+        False, True, True, True, False, True
+    ]
