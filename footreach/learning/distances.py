@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from footreach.functions.geodesy import METRES_PER_DEGREE, metres, wrap_longitude
 from footreach.functions.sql import clamp, double
 from footreach.learning.evaluation import Fit, is_held_out, judge
+from footreach.operators.routing import Catchments
 from footreach.operators.spatial import radius_join
-from footreach.operators.walks import Catchments
 
 _EAST = f"abs({wrap_longitude('(destination.lon - origin.lon)')}) * cos(radians(origin.lat))"
 _NORTH = "abs(destination.lat - origin.lat)"
@@ -59,7 +59,7 @@ def learn_walk_distance(catchments: Catchments) -> Fit:
 
 def predict_walk_distance(model: PipelineModel | None, catchments: Catchments) -> DataFrame:
     """The ``predicted`` distance of each pair of ``pair_catchments``, without any routing."""
-    pairs = radius_join(catchments.origins, catchments.destinations, catchments.radius)
+    pairs = radius_join(catchments.origins, catchments.destinations, catchments.shape.radius)
     described = pairs.toDF("origin", "destination", "straight_m").selectExpr(*_PAIR_COLUMNS)
     return _with_prediction(model, described).select("stop_id", "house_id", "predicted")
 

@@ -6,6 +6,7 @@ the later stops of a batch are missed, so ``walks.nearest_stop_distance`` is the
 
 import math
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from footreach.functions.sql import double
 from footreach.operators.components import connected_components
 from footreach.operators.frames import aggregate, attach, with_position
 from footreach.operators.network import Network
-from footreach.operators.routing import DEFAULT_TILING
+from footreach.operators.routing import DEFAULT_TILING, Catchments, Shape, Tiling, snap_catchments
 from footreach.operators.spatial import (
     DEFAULT_RADIUS_M,
     box_around,
@@ -25,7 +26,7 @@ from footreach.operators.spatial import (
     radius_join,
     sites,
 )
-from footreach.operators.walks import Catchments, snap_catchments
+from footreach.session import side_by_side
 from footreach.sources.scratch import stage
 
 # A stop's buffer, and the reach of a cluster beyond its buffers, as shares of the radius.
@@ -37,6 +38,7 @@ MATRIX_CELLS = 100_000
 
 _NEIGHBOURHOOD_M = 64_000.0
 _MAX_WINDOW_GROWTH = 4.0
+_MAX_SEARCH_GROWTH = 9.0
 
 
 def cluster_stops(
@@ -135,25 +137,26 @@ def batch_catchments(
     batches: DataFrame, destinations: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
 ) -> Catchments:
     """The pairs of ``anchor_pairs``, for projected destinations, ready to be routed."""
-    centre = ("anchor_x", "anchor_y")
-    origins = batches.select("stop_id", "lon", "lat", "x", "y", *centre)
-    # A stop can be far from its batch's houses: windows must hold longer walks, and tasks fewer.
-    gap = planar.distance("x", "y", *centre)
-    longest, mean = origins.selectExpr(f"nvl(max({gap}), 0D)", f"nvl(avg({gap}), 0D)").first()
-    tiling = DEFAULT_TILING.scaled(min(1 + longest / DEFAULT_TILING.halo_m, _MAX_WINDOW_GROWTH))
-    tiling = replace(
-        tiling, max_origins=math.ceil(tiling.max_origins / min(1 + mean / radius, 3) ** 2)
-    )
-    return snap_catchments(
-        origins, destinations, network, radius, ANCHOR_BUFFER_SIDES, centre, tiling
-    )
+    shape = Shape(radius, ANCHOR_BUFFER_SIDES, "anchor_x", "anchor_y")
+    origins = batches.select("stop_id", "lon", "lat", "x", "y", shape.x, shape.y)
+    return snap_catchments(origins, destinations, network, shape, _tiling_for(origins, radius))
 
 
 def batched_catchments(
     houses: DataFrame, stops: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
 ) -> Catchments:
     """The clustered counterpart of ``walks.stop_catchments``."""
-    batches = stop_batches(stops, houses, radius, plane=network.plane)
+    cut = partial(stop_batches, stops, houses, radius, plane=network.plane)
+    batches, network = side_by_side(stops.sparkSession, cut, network.staged)
     alike = ["lon", "lat", "x", "y", "anchor_x", "anchor_y"]
     distinct = aggregate(batches, alike, "min(stop_id) AS stop_id")
     return batch_catchments(distinct, sites(houses, plane=network.plane), network, radius)
+
+
+def _tiling_for(batches: DataFrame, radius: float) -> Tiling:
+    """A stop can be far from its batch's houses. Then windows must be wider, and tasks smaller."""
+    gap = planar.distance("x", "y", "anchor_x", "anchor_y")
+    longest, mean = batches.selectExpr(f"nvl(max({gap}), 0D)", f"nvl(avg({gap}), 0D)").first()
+    tiling = DEFAULT_TILING.scaled(min(1 + longest / DEFAULT_TILING.halo_m, _MAX_WINDOW_GROWTH))
+    searched_area = min((1 + mean / radius) ** 2, _MAX_SEARCH_GROWTH)
+    return replace(tiling, max_origins=math.ceil(tiling.max_origins / searched_area))

@@ -34,14 +34,17 @@ class Network:
     surcharged: bool = False
     turn_rule: Rule | None = None
     stored_turns: DataFrame | None = None
+    is_staged: bool = False
 
     @property
     def has_custom_turns(self) -> bool:
         return self.turn_rule is not None or self.stored_turns is not None
 
     def staged(self) -> "Network":
-        """The same network with its segments computed once, for jobs that read them often."""
-        return replace(self, segments=stage(self.segments, "segments"))
+        """The same network with its segments computed once, for use in several jobs."""
+        if self.is_staged:
+            return self
+        return replace(self, segments=stage(self.segments, "segments"), is_staged=True)
 
     def nodes(self) -> DataFrame:
         """The nodes at an end of an edge; ``startpoint`` is true if any of their edges is one."""
@@ -105,7 +108,7 @@ class Network:
         if self.stored_turns is not None:
             raise ValueError("stored turns cannot follow a change of ways; build the network anew")
         kept = self.segments.join(ways.select("way_id", *scope), "way_id")
-        return replace(self, segments=kept, scope=(*self.scope, *scope))
+        return replace(self, segments=kept, scope=(*self.scope, *scope), is_staged=False)
 
     def without_barriers(self) -> "Network":
         """The network as it would be with every fence, wall and gate open."""

@@ -13,9 +13,10 @@ from footreach.operators.frames import aggregate, attach, top_rows, union_all, w
 from footreach.operators.nearest import FLAT, nearest_candidates
 from footreach.operators.network import Network
 from footreach.operators.rankings import HOUSEHOLDS, rank_walks, ranked_sites
+from footreach.operators.routing import DESTINATION_POSITION
 from footreach.operators.spatial import DEFAULT_RADIUS_M, project, radius_join, sites, within_radius
 from footreach.operators.topology import node_islands
-from footreach.operators.walks import HOUSE_POSITION, stop_catchments
+from footreach.operators.walks import stop_catchments
 from footreach.session import side_by_side
 from footreach.sources.scratch import stage
 
@@ -86,7 +87,7 @@ def catchment_load(
     """Per stop: the houses in its radius, and the houses and residents it is nearest to on foot."""
     catchments = stop_catchments(houses, stops, network, radius, house_measures=HOUSEHOLDS)
     walks = catchments.walks(
-        *HOUSE_POSITION,
+        *DESTINATION_POSITION,
         "destination.n_houses",
         "destination.residents",
         "origin.stop_id",
@@ -188,6 +189,7 @@ def unreachable_reasons(
     The reasons are 'unplaced', 'no_stop_near', 'no_network', 'island' (no candidate is on the same
     piece of the network) and 'blocked' (by barriers or one-way edges).
     """
+    network = network.staged()
     catchments, islands = side_by_side(
         houses.sparkSession,
         lambda: stop_catchments(houses, stops, network, radius),

@@ -1,23 +1,32 @@
 """Exact least-weight routing on a network of any size.
 
 ``graph`` folds turn costs into a plain weighted graph and ``tiles`` cuts it into overlapping
-windows. ``trips`` routes inside the windows, and hands whatever it cannot prove there to
-``relay``, which passes searches from window to window. ``paths`` recovers the routes themselves,
-and ``reach`` answers questions about all nodes.
+windows. ``catchments`` and ``trips`` route inside the windows, to the points around an origin or
+between given pairs. Whatever they cannot prove there goes to ``relay``, which passes searches from
+window to window. ``paths`` recovers the routes themselves, and ``reach`` routes to all nodes.
 """
 
+from footreach.operators.routing.catchments import (
+    DESTINATION_POSITION,
+    Catchments,
+    Shape,
+    snap_catchments,
+)
 from footreach.operators.routing.paths import trace_routes
 from footreach.operators.routing.reach import nodes_within, soonest_origin
 from footreach.operators.routing.tiles import DEFAULT_TILING, TiledGraph, Tiling, tile_network
-from footreach.operators.routing.trips import route_pairs, route_within
+from footreach.operators.routing.trips import route_pairs
 
 __all__ = [
     "DEFAULT_TILING",
+    "DESTINATION_POSITION",
+    "Catchments",
+    "Shape",
     "TiledGraph",
     "Tiling",
     "nodes_within",
     "route_pairs",
-    "route_within",
+    "snap_catchments",
     "soonest_origin",
     "tile_network",
     "trace_routes",

@@ -5,7 +5,6 @@ Origins and destinations travel as structs that hold at least the columns added
 and ``distance_mm`` from door to door. All three are null if there is no route.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,67 +12,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from footreach.functions import planar
-from footreach.functions.sql import double
-from footreach.kernels.arrays import among_least, floats, numbered, pairs_within
+from footreach.kernels.arrays import numbered
 from footreach.kernels.window import Ends, Window, cost_columns
 from footreach.operators.frames import aggregate, attach, union_all
 from footreach.operators.routing.graph import direct_walks, totals
 from footreach.operators.routing.relay import snap_key, spread
 from footreach.operators.routing.tiles import TiledGraph, extended_schema
-from footreach.operators.spatial import box_around, cell_size_for, in_cells
 from footreach.sources.scratch import stage, stage_and_count
 
-_SLACK_M = 1e-6
-_VERDICT = "weight_ms long, length_mm long, is_final boolean"
+WINDOW_ANSWER = "weight_ms long, length_mm long, is_final boolean"
+
 _DOOR_TO_DOOR = "origin.snap_mm + length_mm + destination.snap_mm AS distance_mm"
 _STRAIGHT = planar.distance("origin.x", "origin.y", "destination.x", "destination.y")
 
 
-def route_within(
-    graph: TiledGraph,
-    origins: DataFrame,
-    destinations: DataFrame,
-    radius: float,
-    columns: Sequence[str],
-    sides: int | None = None,
-    centre: tuple[str, str] = ("x", "y"),
-    shortest: int | None = None,
-) -> DataFrame:
-    """Route from every origin to all destinations in its circle, or its buffer of ``sides``.
-
-    The circle lies around the origin's columns ``centre``. The result has the scope and
-    ``columns``: expressions over ``origin``, ``destination``, ``straight_m`` and the route.
-
-    Pairs far outnumber points, so they are never shuffled: points are sent to the windows, and
-    pairs arise there together with their routes. A caller that goes on to pick each destination's
-    ``shortest`` few walks can say so, and windows then leave out pairs that are sure to lose.
-    """
-    scope, (centre_x, centre_y) = graph.scope, (f"origin.{axis}" for axis in centre)
-    snap = "struct(way_id, seq, fraction) AS snap"
-    points = union_all(
-        [
-            origins.selectExpr(
-                *scope, snap, "struct(*) origin", f"{centre[0]} x", f"{centre[1]} y"
-            ),
-            destinations.selectExpr(*scope, snap, "struct(*) AS destination", "x", "y"),
-        ]
-    )
-    plan = stage(_plan_catchments(graph, points, radius), "plan")
-    work = _deal_points(graph, points, plan, radius)
-
-    def route_window(links: pa.Table, rows: pa.Table) -> pa.Table:
-        return _route_catchments(links, rows, scope, radius, sides, shortest)
-
-    schema = extended_schema(work, [*scope, "origin", "totals", "destination"], _VERDICT)
-    offset = f"destination.x - {centre_x}", f"destination.y - {centre_y}"
-    tried = graph.run(plan, work, route_window, schema)
-    return _settle(graph, tried.where(planar.in_buffer(*offset, radius, sides)), columns)
-
-
 def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Route given pairs of the structs ``origin`` and ``destination``, however far apart.
 
-    Both need ``x`` and ``y``. The result has the scope and ``columns``, as in ``route_within``.
+    Both need ``x`` and ``y``. The result has the scope and ``columns``: expressions over the two
+    structs, ``straight_m`` and the three figures of the route.
     """
     pairs = stage(pairs, "pairs")
     plan, work = deal_pairs(graph, pairs)
@@ -85,12 +42,11 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
         passed_on = {name: rows[name] for name in carried}
         return pa.table({**passed_on, **cost_columns(cost), "is_final": is_final})
 
-    schema = extended_schema(work, carried, _VERDICT)
+    schema = extended_schema(work, carried, WINDOW_ANSWER)
     unsnapped = pairs.where("origin.seq IS NULL OR destination.seq IS NULL")
     unsnapped = unsnapped.selectExpr(*graph.scope, "origin", "destination", "true AS is_final")
-    return _settle(
-        graph, union_all([graph.run(plan, work, route_window, schema), unsnapped]), columns
-    )
+    tried = graph.run(plan, work, route_window, schema)
+    return settle(graph, union_all([tried, unsnapped]), columns)
 
 
 def with_legs(graph: TiledGraph, pairs: DataFrame, with_tiles: bool = False) -> DataFrame:
@@ -133,93 +89,7 @@ def direct_walk(graph: TiledGraph) -> str:
     return f"if({same_segment}, least({', '.join(direct_walks('totals', *ends))}), NULL)"
 
 
-def _plan_catchments(graph: TiledGraph, points: DataFrame, radius: float) -> DataFrame:
-    """Shard counts for the tiles with pairs, from counts of points on a grid of one radius."""
-    scope, size = graph.scope, cell_size_for(radius)
-    origins = points.where("origin IS NOT NULL")
-    origins = origins.selectExpr(*scope, "x", "y", f"{graph.tiling.home('x', 'y')} AS tile")
-    looking = in_cells(origins, box_around("x", "y", double(radius)), size)
-    looking = aggregate(looking, ["cell", "tile", *scope], "count(*) AS origins")
-    present = points.where("origin IS NULL")
-    present = present.selectExpr(*scope, f"{planar.cell_of('x', 'y', size)} AS cell")
-    present = aggregate(present, ["cell", *scope], "count(*) AS destinations")
-    # An origin looks into nine cells, and its circle covers about a third of them.
-    shards = graph.tiling.shards(
-        "ceil(sum(origins) / 9)", "sum(destinations)", "sum(double(origins) * destinations) / 3"
-    )
-    return aggregate(looking.join(present, ["cell", *scope]), ["tile", *scope], *shards)
-
-
-def _deal_points(graph: TiledGraph, points: DataFrame, plan: DataFrame, radius: float) -> DataFrame:
-    """Send origins to their tile and destinations to all tiles in range.
-
-    A tile's shards form a grid. An origin goes to one row and a destination to one column of it,
-    so any two of them meet exactly once.
-    """
-    leaving, arriving = (graph.legs("port", "snap.fraction", role) for role in (True, False))
-    ported = union_all([graph.with_port(points, "snap", "port"), points.where("snap.seq IS NULL")])
-    legged = ported.selectExpr(
-        "* EXCEPT (snap, port)",
-        f"if(origin IS NULL, {arriving}, {leaving}) AS legs",
-        f"if(origin IS NULL, NULL, {totals('port')}) AS totals",
-    )
-    reach = f"if(origin IS NULL, {double(radius + _SLACK_M)}, 0D)"
-    tiled = in_cells(legged, box_around("x", "y", reach), graph.tiling.tile_m, "tile")
-    row = "pmod(hash(origin), origin_shards) * destination_shards"
-    column = "pmod(hash(destination), destination_shards)"
-    shards = f"""if(origin IS NULL,
-        sequence({column}, origin_shards * destination_shards - 1, destination_shards),
-        sequence({row}, {row} + destination_shards - 1))"""
-    return tiled.join(plan, ["tile", *graph.scope]).selectExpr(
-        "* EXCEPT (origin_shards, destination_shards)", f"explode({shards}) AS shard"
-    )
-
-
-def _route_catchments(
-    links: pa.Table,
-    rows: pa.Table,
-    scope: Sequence[str],
-    radius: float,
-    sides: int | None,
-    shortest: int | None,
-) -> pa.Table:
-    """Pair and route the points of one task. Spark applies the exact catchment afterwards."""
-    starts, finishes = (rows.filter(rows[role].is_valid()) for role in ("origin", "destination"))
-    ends = Ends(Window(links), starts["legs"], finishes["legs"])
-    centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, finishes))
-    snaps = starts["origin"].combine_chunks(), finishes["destination"].combine_chunks()
-    legs = [floats(snap.field("snap_mm")) for snap in snaps]
-    segments = [
-        floats(snap.field("way_id"), 0) + 1j * floats(snap.field("seq"), 0) for snap in snaps
-    ]
-    inner_radius = radius * (math.cos(math.pi / sides) if sides else 1) - _SLACK_M
-
-    def contenders(*trips: np.ndarray) -> list[np.ndarray]:
-        """Only pairs whose distance Spark cannot change any more compete with each other."""
-        start, end, cost, is_final = trips
-        is_sure = is_final & (segments[0][start] != segments[1][end])
-        sure = np.flatnonzero(is_sure & (np.abs(places[end] - centres[start]) < inner_radius))
-        distance = legs[0][start[sure]] + cost.imag[sure] + legs[1][end[sure]]
-        kept = np.ones(len(start), dtype=bool)
-        kept[sure] = among_least(distance, end[sure], len(places), shortest)
-        return [column[kept] for column in trips]
-
-    runs = []
-    for start, end in pairs_within(centres, places, radius + _SLACK_M):
-        routed = start, end, *ends.route(start, end)
-        runs.append(contenders(*routed) if shortest else routed)
-    start, end, cost, is_final = map(np.concatenate, zip(*runs, strict=True))
-    return pa.table(
-        {
-            **{name: starts[name].take(start) for name in (*scope, "origin", "totals")},
-            "destination": finishes["destination"].take(end),
-            **cost_columns(cost),
-            "is_final": is_final,
-        }
-    )
-
-
-def _settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataFrame:
+def settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the final answers of the windows, and relay the searches for the other pairs."""
 
     def report(routes: DataFrame, *extra: str) -> DataFrame:

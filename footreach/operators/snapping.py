@@ -4,7 +4,7 @@ Nearly all points lie beside a street, so the search starts with a short reach a
 the rest. A result is accepted once it is nearer than everything that was not searched.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -39,20 +39,13 @@ _FEW_POINTS = 30_000
 _REGION_DEGREES = 0.15
 
 
-def snap_to_network(
-    points: DataFrame,
-    network: Network,
-    worth_searching: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
     """Add ``way_id``, ``seq``, ``fraction`` and ``snap_mm`` to distinct, placed points.
 
     Points are rounded to 1e-5 degree first. Ties go to the least way and segment. All four
     columns are null only if the point's network has no segment to start from.
-
-    ``worth_searching(remote, everything)`` may pick those of the points far from any street that
-    are needed at all. The others are left out of the result.
     """
-    segments = network.segments.where("startpoint").selectExpr(
+    segments = network.staged().segments.where("startpoint").selectExpr(
         *network.scope,
         "way_id",
         "seq",
@@ -63,21 +56,15 @@ def snap_to_network(
     for reach in _REACHES_M:
         is_final = f"coalesce(snap_mm < {double(reach * 1000 - 1)}, false)"
         candidates = _candidates_within(points, remaining, stretches, reach, network)
-        tried, remaining = stage_and_count(
-            _closest(candidates, columns), "snaps", f"NOT {is_final}"
-        )
+        closest = _closest(candidates, columns)
+        tried, remaining = stage_and_count(closest, "snaps", f"NOT {is_final}")
         if not remaining:
             return union_all([*snapped, tried])
         snapped.append(tried.where(is_final))
         points = tried.where(f"NOT {is_final}").select(*columns)
-    if worth_searching:
-        everything = union_all([points, *snapped]).select(*columns)
-        points, remaining = stage_and_count(worth_searching(points, everything), "remote-points")
-    if remaining:
-        space, probes = replace(GLOBE, axes=("_lon", "_lat")), _probes(points, network)
-        candidates = nearest_candidates(probes, segments, _SEGMENT_BOX, space, network.scope)
-        snapped.append(stage(_closest(union_all([candidates, points]), columns), "snaps"))
-    return union_all(snapped)
+    space, probes = replace(GLOBE, axes=("_lon", "_lat")), _probes(points, network)
+    candidates = nearest_candidates(probes, segments, _SEGMENT_BOX, space, network.scope)
+    return union_all([*snapped, stage(_closest(union_all([candidates, points]), columns), "snaps")])
 
 
 def _probes(points: DataFrame, network: Network) -> DataFrame:

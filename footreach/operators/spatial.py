@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footreach.functions import planar
@@ -123,12 +123,21 @@ def within_radius(
     No pairs are produced: a point's search ends at its first match.
     """
     size = cell_size_for(radius)
-    renamed = centres.selectExpr(*(f"{name} AS _{name}" for name in ("x", "y", *scope)))
-    right = in_cells(renamed, box_around("_x", "_y", double(radius)), size, "_cell")
+    around = box_around("_x", "_y", double(radius))
+    right = in_cells(_underscored(centres, scope), around, size, "_cell")
     left = points.selectExpr("*", f"{planar.cell_of('x', 'y', size)} AS cell")
-    terms = [f"{name} = _{name}" for name in ("cell", *scope)]
-    terms.append(planar.in_buffer("x - _x", "y - _y", radius))
-    return left.join(right.hint("merge"), F.expr(" AND ".join(terms)), how).drop("cell")
+    return left.join(right.hint("merge"), _is_near(radius, scope), how).drop("cell")
+
+
+def occupied_centres(
+    centres: DataFrame, points: DataFrame, radius: float, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct centres that have a point within ``radius``: ``within_radius`` turned around."""
+    size = cell_size_for(radius)
+    left = in_cells(centres, box_around("x", "y", double(radius)), size)
+    right = _underscored(points, scope).selectExpr("*", f"{planar.cell_of('_x', '_y', size)} _cell")
+    matched = left.join(right.hint("merge"), _is_near(radius, scope), "left_semi")
+    return matched.drop("cell").distinct()
 
 
 def in_neighbourhood(points: DataFrame, centres: DataFrame, radius: float) -> DataFrame:
@@ -163,3 +172,13 @@ def stop_house_pairs(
         "point.x - centre.x AS dx",
         "point.y - centre.y AS dy",
     )
+
+
+def _underscored(points: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return points.selectExpr(*(f"{name} AS _{name}" for name in ("x", "y", *scope)))
+
+
+def _is_near(radius: float, scope: Sequence[str]) -> Column:
+    """The join condition between points and underscored points."""
+    same = [f"{name} = _{name}" for name in ("cell", *scope)]
+    return F.expr(" AND ".join([*same, planar.in_buffer("x - _x", "y - _y", radius)]))

@@ -6,112 +6,17 @@ back to single houses by ``lon`` and ``lat``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from footreach.functions.geodesy import metres, metres_or_infinity
 from footreach.functions.sql import quoted
-from footreach.operators.frames import aggregate, attach, union_all
+from footreach.operators.frames import attach
 from footreach.operators.network import Network
-from footreach.operators.routing import (
-    DEFAULT_TILING,
-    TiledGraph,
-    Tiling,
-    route_within,
-    tile_network,
-)
-from footreach.operators.snapping import SNAP_COLUMNS, snap_to_network
-from footreach.operators.spatial import (
-    DEFAULT_RADIUS_M,
-    in_neighbourhood,
-    project,
-    sites,
-    within_radius,
-)
-from footreach.session import side_by_side
-
-HOUSE_POSITION = ("destination.lon", "destination.lat")
-PER_STOP_BUFFER_SIDES = 64
-
-
-@dataclass(frozen=True)
-class Catchments:
-    """Snapped origins and destinations on a network, ready to be routed.
-
-    An origin's catchment is the circle of ``radius`` around its columns ``centre``, or the buffer
-    of so many ``sides``.
-    """
-
-    graph: TiledGraph
-    origins: DataFrame
-    destinations: DataFrame
-    radius: float
-    sides: int | None = None
-    centre: tuple[str, str] = ("x", "y")
-
-    @property
-    def position(self) -> list[str]:
-        """The columns that identify a destination."""
-        return ["lon", "lat", *self.graph.scope]
-
-    def walks(self, *columns: str, shortest: int | None = None) -> DataFrame:
-        """One row per origin and destination in its catchment; see ``route_within``."""
-        ends, shape = (self.origins, self.destinations), (self.sides, self.centre)
-        return route_within(self.graph, *ends, self.radius, columns, *shape, shortest)
-
-    def minima(self) -> DataFrame:
-        """The least ``distance_mm`` of each destination in a catchment; null if none is routed."""
-        walks = self.walks(*HOUSE_POSITION, "distance_mm", shortest=1)
-        return aggregate(walks, self.position, "min(distance_mm) AS distance_mm")
-
-    def reversed(self) -> "Catchments":
-        """The same pairs, walked from destination to origin."""
-        return replace(self, graph=self.graph.reversed())
+from footreach.operators.routing import DEFAULT_TILING, Catchments, Shape, Tiling, snap_catchments
+from footreach.operators.spatial import DEFAULT_RADIUS_M, project, sites
 
-    def on(self, network: Network) -> "Catchments":
-        """The same snaps on a variant of the network that has the same segments."""
-        return replace(self, graph=tile_network(network, self.graph.tiling))
-
-
-def snap_catchments(
-    origins: DataFrame,
-    destinations: DataFrame,
-    network: Network,
-    radius: float,
-    sides: int | None = None,
-    centre: tuple[str, str] = ("x", "y"),
-    tiling: Tiling = DEFAULT_TILING,
-) -> Catchments:
-    """Snap two tables of sites together. Remote sites that are in no pair are not searched for."""
-    scope = network.scope
-
-    def paired(remote: DataFrame, everything: DataFrame) -> DataFrame:
-        moved = [f"if(is_origin, {new}, {old}) AS {old}" for new, old in zip(centre, "xy")]
-        seekers = remote.selectExpr(*scope, *moved, "is_origin", "struct(*) AS site")
-        partners = everything.selectExpr(*scope, *moved, "NOT is_origin AS is_origin")
-        partners = in_neighbourhood(partners, seekers, radius)
-        return within_radius(seekers, partners, radius, [*scope, "is_origin"]).select("site.*")
-
-    both = union_all(
-        [
-            origins.selectExpr("*", "true AS is_origin"),
-            destinations.selectExpr("*", "false AS is_origin"),
-        ]
-    )
-    snapped, graph = side_by_side(
-        both.sparkSession,
-        lambda: snap_to_network(both, network, paired),
-        lambda: tile_network(network, tiling),
-    )
-    return Catchments(
-        graph,
-        snapped.where("is_origin").select(*origins.columns, *SNAP_COLUMNS),
-        snapped.where("NOT is_origin").select(*destinations.columns, *SNAP_COLUMNS),
-        radius,
-        sides,
-        centre,
-    )
+PER_STOP_BUFFER_SIDES = 64
 
 
 def stop_catchments(
@@ -130,7 +35,7 @@ def stop_catchments(
     where = {"scope": network.scope, "plane": network.plane}
     origins = sites(stops, "min(stop_id) AS stop_id", "count(*) AS n_stops", **where)
     destinations = sites(houses, *house_measures, **where)
-    return snap_catchments(origins, destinations, network, radius, sides, tiling=tiling)
+    return snap_catchments(origins, destinations, network, Shape(radius, sides), tiling)
 
 
 def pair_catchments(
@@ -141,7 +46,7 @@ def pair_catchments(
         project(points.select(*network.scope, key, "lon", "lat"), network.plane)
         for points, key in ((stops, "stop_id"), (houses, "house_id"))
     )
-    return snap_catchments(origins, destinations, network, radius)
+    return snap_catchments(origins, destinations, network, Shape(radius))
 
 
 def with_min_distance(houses: DataFrame, catchments: Catchments) -> DataFrame:
@@ -194,7 +99,7 @@ def stop_transfers(
 ) -> DataFrame:
     """The walk between every ordered pair of different stops within ``radius``."""
     placed = project(stops.select(*network.scope, "stop_id", "lon", "lat"), network.plane)
-    walks = snap_catchments(placed, placed, network, radius).walks(
+    walks = snap_catchments(placed, placed, network, Shape(radius)).walks(
         "origin.stop_id AS from_stop_id",
         "destination.stop_id AS to_stop_id",
         "straight_m",

@@ -30,7 +30,7 @@ def walk_time_field(
     stops: DataFrame, network: Network, tiling: Tiling = DEFAULT_TILING
 ) -> DataFrame:
     """Every node with the ``stop_id`` that reaches it soonest and the cost; null if none does."""
-    key = [*network.scope, "node_id"]
+    network, key = network.staged(), [*network.scope, "node_id"]
     field = soonest_origin(tile_network(network, tiling), _stop_sites(stops, network), "site_id")
     ends = network.segments.selectExpr(*network.scope, "explode(array(node1, node2)) AS node_id")
     return ends.distinct().join(field.withColumnRenamed("site_id", "stop_id"), key, "left")
@@ -40,6 +40,7 @@ def walkshed_nodes(
     stops: DataFrame, network: Network, minutes: float, tiling: Tiling = DEFAULT_TILING
 ) -> DataFrame:
     """Each stop with every node that it reaches within ``minutes``, and the least cost."""
+    network = network.staged()
     origins = _stop_sites(stops, network)
     reached = nodes_within(tile_network(network, tiling), origins, "site_id", minutes * MINUTE_MS)
     return _per_stop(reached, stops, origins, network)
@@ -53,6 +54,7 @@ def walkshed_outlines(stops: DataFrame, network: Network, minutes: Sequence[int]
     """
     if network.scope or network.surcharged or network.has_custom_turns:
         raise ValueError("outlines are drawn for a single network with plain turn costs")
+    network = network.staged()
     origins, limit_ms, cell = _stop_sites(stops, network), MINUTE_MS * max(minutes), double(_CELL_M)
     share = f"least(coalesce(try_divide({limit_ms} - start_ms, weight_ms), 1D), 1D)"
     samples = (

@@ -11,9 +11,10 @@ from footreach.operators.changes import LAYERS
 from footreach.operators.frames import with_position
 from footreach.operators.network import Network
 from footreach.operators.profile import DEFAULT_PROFILE, Profile
+from footreach.operators.routing import Shape, snap_catchments
 from footreach.operators.spatial import DEFAULT_RADIUS_M, sites
 from footreach.operators.validation import POINT_STATUS, as_features, check_points
-from footreach.operators.walks import snap_catchments, with_min_distance
+from footreach.operators.walks import with_min_distance
 from footreach.plans.exports import write_points
 from footreach.plans.networks import prepare_whole_network
 from footreach.session import side_by_side
@@ -100,7 +101,7 @@ def run_on_layers(
     homes, stops = (
         sites(usable.where(f"layer = '{name}'"), plane=network.plane) for name in LAYERS
     )
-    catchments = snap_catchments(stops, homes, network, max_distance)
+    catchments = snap_catchments(stops, homes, network, Shape(max_distance))
     houses = with_min_distance(layers.points("house", STANDARD_ATTRIBUTES["house"]), catchments)
     return write_points(houses, f"{output}/houses", "geopackage")
 

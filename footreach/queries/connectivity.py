@@ -14,21 +14,21 @@ def network_islands(spark: SparkSession, folder: str) -> DataFrame:
 
 def strong_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every edge with the set of edges that it can both reach and be reached from."""
-    return topology.edge_components(inputs.whole_network(spark, folder).staged())
+    return topology.edge_components(inputs.whole_network(spark, folder))
 
 
 def missing_links(spark: SparkSession, folder: str) -> DataFrame:
     """Dead ends that stop within 30 m of another piece of the network."""
-    return topology.missing_links(inputs.whole_network(spark, folder).staged())
+    return topology.missing_links(inputs.whole_network(spark, folder))
 
 
 def walk_time_field(spark: SparkSession, folder: str) -> DataFrame:
     """Every network node with the stop from which it is reached soonest, at any distance."""
-    network = inputs.whole_network(spark, folder).staged()
+    network = inputs.whole_network(spark, folder)
     return walksheds.walk_time_field(Tables(spark, folder)["stops"], network)
 
 
 def stop_walksheds(spark: SparkSession, folder: str) -> DataFrame:
     """The network nodes within a six-minute walk of each stop."""
-    network = inputs.whole_network(spark, folder).staged()
+    network = inputs.whole_network(spark, folder)
     return walksheds.walkshed_nodes(Tables(spark, folder)["stops"], network, minutes=6)

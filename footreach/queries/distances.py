@@ -51,7 +51,8 @@ def nearest_stop_per_area(spark: SparkSession, folder: str, output: str | None =
 
 def nearest_stop_resumed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The distance job in two saved portions, each done by a separate start."""
-    job = *inputs.points_and_network(spark, folder), inputs.output_folder(spark, output)
+    houses, stops, network = inputs.points_and_network(spark, folder)
+    job = houses, stops, network.staged(), inputs.output_folder(spark, output)
     result = None
     while result is None:
         result = distances.run_resumable(*job, portions=2, stop_after=1)
@@ -112,7 +113,7 @@ def route_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_transfer_walks(spark: SparkSession, folder: str) -> DataFrame:
     """Walking transfers between stops within 500 m of each other."""
-    network = inputs.whole_network(spark, folder).staged()
+    network = inputs.whole_network(spark, folder)
     return walks.stop_transfers(Tables(spark, folder)["stops"], network)
 
 

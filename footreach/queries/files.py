@@ -74,4 +74,4 @@ def dissolve_stop_buffers(spark: SparkSession, folder: str, output: str | None =
 def walkshed_outlines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write smooth polygons around the streets within three and six minutes of each stop."""
     stops, output = Tables(spark, folder)["stops"], inputs.output_folder(spark, output)
-    return exports.export_walksheds(stops, inputs.whole_network(spark, folder).staged(), output)
+    return exports.export_walksheds(stops, inputs.whole_network(spark, folder), output)

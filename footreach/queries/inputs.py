@@ -24,8 +24,8 @@ def points(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def points_and_network(
     spark: SparkSession, folder: str, profile: Profile = DEFAULT_PROFILE
 ) -> tuple[DataFrame, DataFrame, Network]:
-    """The houses, the stops and the whole network, ready for routing."""
-    return *points(spark, folder), whole_network(spark, folder, profile).staged()
+    """The houses, the stops and the whole network."""
+    return *points(spark, folder), whole_network(spark, folder, profile)
 
 
 def areas(spark: SparkSession, folder: str) -> AreaIndex:

@@ -72,12 +72,13 @@ def batched_method_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def highway_filter_loss(spark: SparkSession, folder: str) -> DataFrame:
     """The houses that change when the highway filter removes ferries, piers and the like."""
-    (houses, stops, network), kept = side_by_side(
+    network, kept = side_by_side(
         spark,
-        lambda: inputs.points_and_network(spark, folder),
+        inputs.whole_network(spark, folder).staged,
         lambda: filter_by_tag(Tables(spark, folder).street_map()),
     )
-    return comparisons.filter_loss(houses, stops, network, network.on_ways(kept.ways).staged())
+    houses, stops = inputs.points(spark, folder)
+    return comparisons.filter_loss(houses, stops, network, network.on_ways(kept.ways))
 
 
 def barrier_opening_gain(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,7 @@ def snap_audit(spark: SparkSession, folder: str) -> DataFrame:
         inputs.whole_network(spark, folder).staged,
         lambda: area_streets(tables.street_map(), areas),
     )
-    by_area = whole.on_ways(streets.ways, ["area_id"]).staged()
+    by_area = whole.on_ways(streets.ways, ["area_id"])
     return comparisons.snap_audit(tables["houses"], areas, by_area, whole)
 
 

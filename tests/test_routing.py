@@ -8,7 +8,14 @@ from footreach.functions.geodesy import METRES_PER_DEGREE
 from footreach.operators import clusters, walks, walksheds
 from footreach.operators.network import build_network
 from footreach.operators.profile import Profile
-from footreach.operators.routing import Tiling, route_pairs, tile_network, trace_routes
+from footreach.operators.routing import (
+    Shape,
+    Tiling,
+    route_pairs,
+    snap_catchments,
+    tile_network,
+    trace_routes,
+)
 from footreach.operators.spatial import project, radius_join
 from footreach.queries.streets import NIGHT_PROFILE
 from footreach.sources.tables import SCHEMAS, Tables
@@ -142,7 +149,7 @@ def catchments_of(spark, world, profile, tiling):
     ends = (
         project(tables[f"{name}s"].select(f"{name}_id", "lon", "lat")) for name in ("stop", "house")
     )
-    return walks.snap_catchments(*ends, network, 500, tiling=tiling)
+    return snap_catchments(*ends, network, Shape(500), tiling)
 
 
 def assert_routes(routes, world, walk):
