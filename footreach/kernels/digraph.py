@@ -7,7 +7,7 @@ whole numbers far below 2**53, so all sums and comparisons are exact.
 
 import itertools
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,7 @@ UNREACHED = complex(np.inf, np.inf)
 # Sources are searched together in blocks of about this many (source, vertex) labels.
 _BLOCK_LABELS = 1 << 20
 _STEPS_BETWEEN_LIMITS = 8
+_STRIDE_IN_ARCS = 0.7
 
 
 class Legs(NamedTuple):
@@ -101,7 +102,7 @@ class Digraph:
         labels = np.full(self.size, UNREACHED)
         frontier = _improve(labels, vertices, costs.astype(complex))
         while len(frontier):
-            frontier = self._relax(labels, frontier, frontier)
+            frontier = sorted_distinct(self._relax(labels, frontier, frontier))
         return labels
 
     def closure(self, source: np.ndarray, vertex: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,12 +140,24 @@ class Digraph:
             yield Block(span, own_seeds, own_goals, table, limit, keys, cost)
             labels[keys] = UNREACHED
 
+    @cached_property
+    def _stride(self) -> float:
+        """By how much the horizon moves in a step: a little less than a typical arc."""
+        weights = self.costs.real[self.costs.real > 0]
+        if not len(weights):
+            return np.inf
+        return _STRIDE_IN_ARCS * weights[weights <= np.quantile(weights, 0.9)].mean()
+
     def _frontiers(
         self, table: np.ndarray, frontier: np.ndarray, goals: Goals, floor: np.ndarray | None
     ) -> Iterator[np.ndarray]:
-        """Extend a block's labels arc by arc, but not beyond what could still improve a goal."""
+        """Extend a block's labels arc by arc, but not beyond what could still improve a goal.
+
+        Labels above a rising horizon wait, so that few are extended and then beaten. This is the
+        delta-stepping of Meyer and Sanders (2003). Yields the labels that each step has changed.
+        """
         labels, sources = table.reshape(-1), len(table)
-        limit, excess = _greatest(goals.cap, goals.source, sources), None
+        limit, excess, horizon = _greatest(goals.cap, goals.source, sources), None, 0.0
         for step in itertools.count(1):
             if not len(frontier):
                 return
@@ -162,8 +175,11 @@ class Digraph:
             vertex, within = frontier - row * self.size, weight <= limit.take(row)
             if excess is not None:
                 within &= weight - floor.take(vertex) <= excess.take(row)
-            frontier = self._relax(labels, frontier[within], vertex[within])
-            yield frontier
+            horizon = max(horizon, weight.min()) + self._stride
+            is_due = within & (weight <= horizon)
+            improved = self._relax(labels, frontier[is_due], vertex[is_due])
+            frontier = sorted_distinct(np.concatenate([improved, frontier[within ^ is_due]]))
+            yield improved
 
     def _relax(self, labels: np.ndarray, keys: np.ndarray, vertices: np.ndarray) -> np.ndarray:
         """Extend the labels of ``vertices``, at the flat positions ``keys``, by one arc."""
@@ -193,11 +209,11 @@ def _greatest(values: np.ndarray, source: np.ndarray, sources: int) -> np.ndarra
 
 
 def _improve(labels: np.ndarray, keys: np.ndarray, offers: np.ndarray) -> np.ndarray:
-    """Lower labels to the offers that beat them, and return the keys that changed."""
+    """Lower labels to the offers that beat them, and return the keys that changed, with repeats."""
     better = (offers < labels.take(keys)).nonzero()[0]
     keys = keys.take(better)
     np.minimum.at(labels, keys, offers.take(better))
-    return sorted_distinct(keys)
+    return keys
 
 
 def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

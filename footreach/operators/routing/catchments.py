@@ -21,6 +21,7 @@ from footreach.operators.network import Network
 from footreach.operators.routing.graph import build_graph, totals
 from footreach.operators.routing.tiles import (
     DEFAULT_TILING,
+    Plan,
     TiledGraph,
     Tiling,
     extended_schema,
@@ -65,7 +66,7 @@ class Catchments:
     origins: DataFrame
     destinations: DataFrame
     shape: Shape
-    plan: DataFrame
+    plan: Plan
 
     @property
     def position(self) -> list[str]:
@@ -129,7 +130,7 @@ class Catchments:
         shards = f"""if(origin IS NULL,
             sequence({column}, origin_shards * destination_shards - 1, destination_shards),
             sequence({row}, {row} + destination_shards - 1))"""
-        return tiled.join(self.plan, ["tile", *graph.scope]).selectExpr(
+        return tiled.join(self.plan.tiles, ["tile", *graph.scope]).selectExpr(
             "* EXCEPT (origin_shards, destination_shards)", f"explode({shards}) AS shard"
         )
 
@@ -154,7 +155,7 @@ def snap_catchments(
 
     network, sites = side_by_side(spark, network.staged, sites_in_range)
 
-    def tiled() -> tuple[TiledGraph, DataFrame]:
+    def tiled() -> tuple[TiledGraph, Plan]:
         graph, centres = tile_network(network, tiling), sites.where("is_origin").selectExpr(*centre)
         return graph, _plan(graph, centres, sites.where("NOT is_origin"), shape.radius)
 
@@ -168,7 +169,7 @@ def snap_catchments(
     )
 
 
-def _plan(graph: TiledGraph, centres: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+def _plan(graph: TiledGraph, centres: DataFrame, points: DataFrame, radius: float) -> Plan:
     """Shard counts for the tiles with pairs, from counts of points on a grid of one radius."""
     scope, size = graph.scope, cell_size_for(radius)
     homed = centres.selectExpr("*", f"{graph.tiling.home('x', 'y')} AS tile")
@@ -182,8 +183,7 @@ def _plan(graph: TiledGraph, centres: DataFrame, points: DataFrame, radius: floa
         "sum(destinations)",
         "sum(double(origins) * destinations) / 3",
     )
-    plan = aggregate(looking.join(present, ["cell", *scope]), ["tile", *scope], *shards)
-    return stage(plan, "plan")
+    return Plan.of(aggregate(looking.join(present, ["cell", *scope]), ["tile", *scope], *shards))
 
 
 def _route_in_window(

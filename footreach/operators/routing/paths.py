@@ -1,6 +1,7 @@
 """The routes behind routed pairs: the nodes passed and the ways walked."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from footreach.operators.routing.tiles import TiledGraph, extended_schema
 from footreach.operators.routing.trips import deal_pairs, direct_walk, read_trips, with_legs
 from footreach.sources.scratch import stage, stage_and_count
 
+# A search for a corridor reports every vertex that it meets, so a task runs only a few of them.
+_FEW_ENDS = 16
+
 
 def trace_routes(graph: TiledGraph, routes: DataFrame) -> DataFrame:
     """Add ``node_path`` and ``way_ids`` to pairs with their least ``weight_ms`` and ``length_mm``.
@@ -22,6 +26,24 @@ def trace_routes(graph: TiledGraph, routes: DataFrame) -> DataFrame:
     ``node_path`` lists the nodes at which one best route changes edge, from origin to destination.
     ``way_ids`` is the set of ways on which any best route covers more than 0 mm.
     """
+    is_direct = f"{direct_walk(graph)} <=> struct(weight_ms, length_mm)"
+    own_ways = f"""array(
+        if(walks_first OR ({is_direct} AND length_mm > 0), origin.way_id, NULL),
+        if(walks_last, destination.way_id, NULL))"""
+    nodes = "vertices"
+    if graph.graph.vertex_type != "bigint":
+        nodes = f"transform(vertices, v -> {graph.graph.node_of('v')})"
+        previous = graph.graph.node_of("vertices[i - 1]")
+        nodes = f"filter({nodes}, (node, i) -> i = 0 OR node != {previous})"
+    return _traced(graph, routes).selectExpr(
+        *routes.columns,
+        f"if({is_direct}, array(), {nodes}) AS node_path",
+        f"array_compact(array_union(ways, {own_ways})) AS way_ids",
+    )
+
+
+def _traced(graph: TiledGraph, routes: DataFrame) -> DataFrame:
+    """Trace in the windows. Routes that may leave them get wider windows, and then corridors."""
     carried = [*routes.columns, "totals"]
     plan, work = deal_pairs(graph, stage(routes, "pairs"))
     schema = extended_schema(
@@ -36,29 +58,17 @@ def trace_routes(graph: TiledGraph, routes: DataFrame) -> DataFrame:
 
     traced = graph.run(plan, work, kernel, schema, link_columns=["way_id"])
     traced, incomplete = stage_and_count(traced, "traces", "NOT is_complete")
-    if incomplete:
-        graph, straying = graph.widened(), traced.where("NOT is_complete").select(*routes.columns)
-        trips = with_legs(graph, straying, with_tiles=True)
-        trips = stage(trips.selectExpr("*", f"{snap_key('destination')} AS target"), "trips")
-        key = ["source", "target", *graph.scope]
-        corridors = stage(_corridors(graph, trips), "corridors")
-        retraced = corridors.groupBy(*key).cogroup(trips.groupBy(*key)).applyInArrow(kernel, schema)
-        traced = traced.where("is_complete").unionByName(retraced)
-
-    is_direct = f"{direct_walk(graph)} <=> struct(weight_ms, length_mm)"
-    own_ways = f"""array(
-        if(walks_first OR ({is_direct} AND length_mm > 0), origin.way_id, NULL),
-        if(walks_last, destination.way_id, NULL))"""
-    nodes = "vertices"
-    if graph.graph.vertex_type != "bigint":
-        nodes = f"transform(vertices, v -> {graph.graph.node_of('v')})"
-        previous = graph.graph.node_of("vertices[i - 1]")
-        nodes = f"filter({nodes}, (node, i) -> i = 0 OR node != {previous})"
-    return traced.selectExpr(
-        *routes.columns,
-        f"if({is_direct}, array(), {nodes}) AS node_path",
-        f"array_compact(array_union(ways, {own_ways})) AS way_ids",
-    )
+    if not incomplete:
+        return traced
+    complete, straying = traced.where("is_complete"), traced.where("NOT is_complete")
+    straying = straying.select(*routes.columns)
+    if graph.room > 1:
+        return complete.unionByName(_traced(graph.widened(), straying))
+    trips = with_legs(graph, straying, with_tiles=True)
+    trips = stage(trips.selectExpr("*", f"{snap_key('destination')} AS target"), "trips")
+    key = ["source", "target", *graph.scope]
+    corridors = stage(_corridors(graph, trips), "corridors").groupBy(*key)
+    return complete.unionByName(corridors.cogroup(trips.groupBy(*key)).applyInArrow(kernel, schema))
 
 
 def _trace_in_window(links: pa.Table, rows: pa.Table, carried: Sequence[str]) -> pa.Table:
@@ -88,7 +98,7 @@ def _corridors(graph: TiledGraph, trips: DataFrame) -> DataFrame:
     A vertex lies on a best route if its costs from the origin and to the destination add up to
     the trip's own. The result is a window without a border, about as large as the route is long.
     """
-    scope = graph.scope
+    scope, graph = graph.scope, replace(graph, tiling=replace(graph.tiling, max_origins=_FEW_ENDS))
 
     def labels(direction: TiledGraph, end: str, legs: str) -> DataFrame:
         starts = trips.selectExpr(*scope, f"{end} AS source", "weight_ms AS limit_ms", legs)

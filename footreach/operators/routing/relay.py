@@ -16,14 +16,14 @@ from footreach.kernels.arrays import floats, numbered, sorted_distinct
 from footreach.kernels.digraph import Block, Digraph, Goals, Legs, Seeds
 from footreach.kernels.window import Window, as_costs, cost_columns
 from footreach.operators.frames import aggregate, union_all
-from footreach.operators.routing.tiles import Kernel, TiledGraph, extended_schema
+from footreach.operators.routing.tiles import Kernel, Plan, TiledGraph, extended_schema
 from footreach.sources.scratch import stage, stage_and_count
 
 # Searches still running after this many rounds are checked for goals that they can never reach.
 _ROUNDS_BEFORE_PRUNING = 2
 _ROUNDS_BETWEEN_COMPACTIONS = 4
 # A frontier this small needs no more than one task per window.
-_FEW_LABELS = 64
+_FEW_LABELS = 32
 
 _LABEL = ("weight_ms", "length_mm", "tag")
 
@@ -109,14 +109,15 @@ def _search_round(
         active = frontier.select(*tile_key, "source").distinct()
         work = union_all([frontier, goals.join(active, ["source", *scope])])
     if size <= _FEW_LABELS:
-        plan = frontier.selectExpr(*tile_key, "1 origin_shards", "1 destination_shards").distinct()
-        work = work.selectExpr("*", "0 AS shard")
+        tiles = frontier.selectExpr(*tile_key, "1 origin_shards", "1 destination_shards").distinct()
+        plan, work = Plan(tiles, size), work.selectExpr("*", "0 AS shard")
     else:
         loads = aggregate(work, tile_key, "count(DISTINCT source) AS sources", "count(*) AS rows")
         wanted = f"ceil(greatest(sources / {tiling.max_origins}, rows / {tiling.max_pairs}))"
         shards = f"int(least({wanted}, sources)) AS origin_shards", "1 AS destination_shards"
-        plan = stage(loads.selectExpr(*tile_key, *shards), "plan")
-        work = work.join(plan, tile_key).selectExpr("*", "pmod(hash(source), origin_shards) shard")
+        plan = Plan.of(loads.selectExpr(*tile_key, *shards))
+        shard = "pmod(hash(source), origin_shards) AS shard"
+        work = work.join(plan.tiles, tile_key).selectExpr("*", shard)
     added = f"vertex {graph.graph.vertex_type}, weight_ms long, length_mm long, tag long, tile long"
     schema = extended_schema(work, [*scope, "source"], added)
     return graph.run(plan, work, kernel, schema, on_all_parts=True)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from footreach.functions import planar
 from footreach.functions.sql import double
 from footreach.operators.components import connected_components
-from footreach.operators.frames import aggregate
+from footreach.operators.frames import aggregate, task_count
 from footreach.operators.network import Network
 from footreach.operators.routing.graph import Graph, build_graph, leg_fields
 from footreach.operators.rules import DIRECTIONS
@@ -24,6 +24,9 @@ from footreach.sources.scratch import stage
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 _OUTPUT_BATCH_ROWS = 10_000
+_TASKS_PER_CORE = 4
+_MIN_SHARDS_PER_TASK = 4
+_MAX_SHARDS_PER_TASK = 64
 _SCALES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
 
 
@@ -70,6 +73,27 @@ class Tiling:
 DEFAULT_TILING = Tiling()
 
 
+@dataclass(frozen=True)
+class Plan:
+    """The ``tiles`` that have work, with their shard counts, and the number of all ``shards``."""
+
+    tiles: DataFrame
+    shards: int
+
+    @classmethod
+    def of(cls, tiles: DataFrame) -> "Plan":
+        tiles = stage(tiles, "plan")
+        total = tiles.selectExpr("sum(origin_shards * destination_shards)").first()[0]
+        return cls(tiles, total or 0)
+
+    @property
+    def tasks(self) -> int:
+        """Shards differ widely in cost, so each core gets several tasks, of a few shards each."""
+        cores = task_count(self.tiles)
+        balanced = min(self.shards // _MIN_SHARDS_PER_TASK, _TASKS_PER_CORE * cores)
+        return max(balanced, min(self.shards, cores), self.shards // _MAX_SHARDS_PER_TASK, 1)
+
+
 @dataclass(frozen=True)
 class TiledGraph:
     """A graph with its windows, searched with or against the direction of travel.
@@ -122,7 +146,7 @@ class TiledGraph:
 
     def run(
         self,
-        plan: DataFrame,
+        plan: Plan,
         work: DataFrame,
         kernel: Kernel,
         schema: StructType,
@@ -131,11 +155,11 @@ class TiledGraph:
     ) -> DataFrame:
         """Call ``kernel(links, work)`` for each ``tile`` and ``shard`` of the work.
 
-        ``plan`` has the shard counts of the tiles with work; other tiles are never shuffled. In a
-        crowded window the work meets the first part of the links, or every part in turn.
+        Links of tiles that are not in the plan are never shuffled. In a crowded window the work
+        meets the first part of the links, or every part in turn.
         """
         tile_key = ["tile", *self.scope]
-        links = links_by_window(self.graph.links, self.tiling).join(plan, tile_key)
+        links = links_by_window(self.graph.links, self.tiling).join(plan.tiles, tile_key)
         links = self._with_parts(links).selectExpr(
             *tile_key,
             *self.link_columns(),
@@ -155,7 +179,8 @@ class TiledGraph:
             return pa.Table.from_batches(result.to_batches(_OUTPUT_BATCH_ROWS), result.schema)
 
         key = [*tile_key, "part", "shard"]
-        return links.groupBy(*key).cogroup(work.groupBy(*key)).applyInArrow(in_batches, schema)
+        links, work = (side.repartition(plan.tasks, *key).groupBy(*key) for side in (links, work))
+        return links.cogroup(work).applyInArrow(in_batches, schema)
 
     @cached_property
     def pieces(self) -> DataFrame:
@@ -191,7 +216,7 @@ class TiledGraph:
 
 def tile_network(network: Network, tiling: Tiling = DEFAULT_TILING) -> TiledGraph:
     """Prepare a network for routing, with tiles small enough for its densest place."""
-    graph = build_graph(network)
+    graph = build_graph(network.staged())
     fitting = _SCALES if graph.links.count() <= tiling.max_links else _fitting_scales(graph, tiling)
     if fitting:
         scale = min(max(fitting), 1.0)

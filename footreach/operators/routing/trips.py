@@ -17,7 +17,7 @@ from footreach.kernels.window import Ends, Window, cost_columns
 from footreach.operators.frames import aggregate, attach, union_all
 from footreach.operators.routing.graph import direct_walks, totals
 from footreach.operators.routing.relay import snap_key, spread
-from footreach.operators.routing.tiles import TiledGraph, extended_schema
+from footreach.operators.routing.tiles import Plan, TiledGraph, extended_schema
 from footreach.sources.scratch import stage, stage_and_count
 
 WINDOW_ANSWER = "weight_ms long, length_mm long, is_final boolean"
@@ -61,17 +61,17 @@ def with_legs(graph: TiledGraph, pairs: DataFrame, with_tiles: bool = False) ->
     )
 
 
-def deal_pairs(graph: TiledGraph, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def deal_pairs(graph: TiledGraph, pairs: DataFrame) -> tuple[Plan, DataFrame]:
     """The plan for staged pairs, and the pairs with legs, in the tiles of their origins."""
     tiling, tile_key = graph.tiling, ["tile", *graph.scope]
     homed = pairs.selectExpr("*", f"{tiling.home('origin.x', 'origin.y')} AS tile")
     sources = homed.selectExpr(*tile_key, f"{snap_key('origin')} AS source")
     loads = aggregate(sources, [*tile_key, "source"], "count(*) AS pairs")
-    plan = aggregate(loads, tile_key, *tiling.shards("count(*)", "max(pairs)", "sum(pairs)"))
-    plan = stage(plan, "plan")
+    shards = tiling.shards("count(*)", "max(pairs)", "sum(pairs)")
+    plan = Plan.of(aggregate(loads, tile_key, *shards))
     shard = """pmod(hash(source), origin_shards) * destination_shards
         + pmod(hash(destination), destination_shards) AS shard"""
-    return plan, with_legs(graph, homed).join(plan, tile_key).selectExpr("*", shard)
+    return plan, with_legs(graph, homed).join(plan.tiles, tile_key).selectExpr("*", shard)
 
 
 def read_trips(window: Window, rows: pa.Table) -> tuple[pa.Table, Ends, np.ndarray]:
@@ -90,7 +90,7 @@ def direct_walk(graph: TiledGraph) -> str:
 
 
 def settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep the final answers of the windows, and relay the searches for the other pairs."""
+    """Keep the final answers of the windows. Other pairs get wider windows, and then the relay."""
 
     def report(routes: DataFrame, *extra: str) -> DataFrame:
         through = "if(weight_ms IS NULL, NULL, struct(weight_ms, length_mm))"
@@ -107,7 +107,10 @@ def settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataF
     if not doubts:
         return final
     pending = answers.where("NOT is_final").select(*graph.scope, "unproven.*")
-    relayed = _relay_pairs(graph.widened(), stage(pending, "unproven-pairs"))
+    if graph.room > 1:
+        retried = route_pairs(graph.widened(), pending.drop("weight_ms", "length_mm"), columns)
+        return final.unionByName(retried)
+    relayed = _relay_pairs(graph, stage(pending, "unproven-pairs"))
     return final.unionByName(stage(report(relayed), "routes"))
 
 

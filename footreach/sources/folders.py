@@ -49,10 +49,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has added {self.path}/{name}")
 
-    def add_temporary_folder(self, prefix: str) -> str:
-        """Make a subfolder with a fresh name that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        made = self._path_type(self._root, name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a fresh name, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove it now instead."""
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)

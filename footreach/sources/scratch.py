@@ -6,12 +6,16 @@ later steps column pruning and a true size, from which Spark decides whether it
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footreach.sources.folders import Folder
+from footreach.sources.folders import TemporaryFolder
 
 _run_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,11 +31,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, name: str) -> str:
-    """An unused path in this run's own scratch folder, which lasts until the application ends."""
+    """An unused path that lasts until the application, or the enclosing ``short_lived``, ends."""
     root = shared_root(spark)
     if root not in _run_folders:
-        _run_folders[root] = Folder(spark, root).add_temporary_folder("footreach")
-    return f"{_run_folders[root]}/{name}-{uuid.uuid4().hex[:12]}"
+        _run_folders[root] = TemporaryFolder(spark, root, "footreach").path
+    return f"{_step_folder.get() or _run_folders[root]}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged in this block when it ends, so that a long job does not pile up."""
+    folder = TemporaryFolder(spark, shared_root(spark), "footreach")
+    outer = _step_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        folder.remove()
 
 
 def stage(frame: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:

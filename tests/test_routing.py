@@ -1,6 +1,7 @@
 """Routing: hand-computed walks, and results that must not depend on how the work is cut."""
 
 import math
+from types import SimpleNamespace
 
 import pytest
 
@@ -21,6 +22,7 @@ from footreach.queries.streets import NIGHT_PROFILE
 from footreach.sources.tables import SCHEMAS, Tables
 from tests.brute_force import expected
 from tests.brute_force.streets import Streets
+from tests.brute_force.world import minima
 from tests.comparing import assert_same_rows, rows_of
 
 INF = math.inf
@@ -139,7 +141,7 @@ PROFILES = {
     "surcharged": (Profile.from_settings(POLITE), POLITE),
     "custom turns": (NIGHT_PROFILE, {"night": True}),
 }
-SMALL_WINDOWS = Tiling(tile_m=90, halo_m=40, max_origins=2, max_destinations=40, max_pairs=100)
+SMALL_WINDOWS = Tiling(tile_m=70, halo_m=20, max_origins=2, max_destinations=40, max_pairs=100)
 ROUTE = ("origin", "destination", "weight_ms", "length_mm", "distance_mm")
 
 
@@ -177,7 +179,7 @@ def test_routes_and_paths_are_exact_across_many_small_windows(spark, odd_world,
 
 
 def test_given_pairs_are_routed_backwards_over_any_detour(spark, extreme_world):
-    catchments = catchments_of(spark, extreme_world, Profile(), Tiling(2000, 900, max_pairs=50))
+    catchments = catchments_of(spark, extreme_world, Profile(), Tiling(1200, 500, max_pairs=50))
     pairs = radius_join(catchments.origins, catchments.destinations, 500)
     pairs = pairs.selectExpr("centre AS origin", "point AS destination")
     routes = route_pairs(catchments.graph.reversed(), pairs, ROUTE)
@@ -187,6 +189,26 @@ def test_given_pairs_are_routed_backwards_over_any_detour(spark, extreme_world):
     assert routes.where("length_mm > 40000000").count() > 0
 
 
+def test_scopes_stay_apart_in_the_relay(spark, extreme_world):
+    tables = Tables(spark, extreme_world.folder)
+    ways, houses, stops = (
+        tables[name].selectExpr("*", "explode(array(2, 4)) AS min_nodes")
+        for name in ("osm_ways", "houses", "stops")
+    )
+    ways = ways.where("size(node_ids) >= min_nodes")
+    network = build_network(tables["osm_nodes"], ways, scope=["min_nodes"])
+    by_rivers = houses.where("town_id >= 9")
+    found = walks.nearest_stop_distance(by_rivers, stops, network, tiling=Tiling(1200, 500))
+
+    rows = found.collect()
+    for size in (2, 4):
+        kept = [way for way in extreme_world.ways if len(way["node_ids"]) >= size]
+        least = minima(Streets(extreme_world.nodes, kept), extreme_world.pairs)
+        own = {row.house_id: row.min_distance for row in rows if row.min_nodes == size}
+        assert own == {house_id: least[house_id] for house_id in own}
+        assert any(40_000 < distance < INF for distance in own.values()) == (size == 2)
+
+
 def test_windows_shrink_and_then_split_where_links_are_dense(spark, odd_world):
     tables = Tables(spark, odd_world.folder)
     network = build_network(tables["osm_nodes"], tables["osm_ways"]).staged()
@@ -198,8 +220,11 @@ def test_windows_shrink_and_then_split_where_links_are_dense(spark, odd_world):
     assert_same_rows(rows_of(reached), expected.stop_walksheds(odd_world))
 
 
-def test_soonest_stop_is_exact_across_small_windows(spark, odd_world):
-    tables = Tables(spark, odd_world.folder)
-    network = build_network(tables["osm_nodes"], tables["osm_ways"]).staged()
-    field = walksheds.walk_time_field(tables["stops"], network, Tiling(40, 10))
-    assert_same_rows(rows_of(field), expected.walk_time_field(odd_world))
+@pytest.mark.parametrize("profile", ["plain", "surcharged"])
+def test_soonest_stop_is_exact_across_small_windows(spark, odd_world, profile):
+    tables, (rules, settings) = Tables(spark, odd_world.folder), PROFILES[profile]
+    network = build_network(tables["osm_nodes"], tables["osm_ways"], rules)
+    field = walksheds.walk_time_field(tables["stops"], network, Tiling(60, 15))
+    streets = Streets(odd_world.nodes, odd_world.ways, settings)
+    wanted = expected.walk_time_field(SimpleNamespace(stops=odd_world.stops, streets=streets))
+    assert_same_rows(rows_of(field), wanted)

@@ -10,7 +10,8 @@ from footreach.operators.walks import nearest_stop_distance
 from footreach.plans import distances, loading, networks, responses, updates
 from footreach.queries.inputs import points_and_network
 from footreach.queries.streets import NIGHT_PROFILE
-from footreach.sources.scratch import shared_root, stage
+from footreach.session import side_by_side
+from footreach.sources.scratch import shared_root, short_lived, stage
 from footreach.sources.store import AreaStore, CommitLog, KeyedTable
 from footreach.sources.tables import Tables, write_table
 from tests.brute_force import expected
@@ -30,6 +31,25 @@ def test_staged_tables_go_to_the_checkpoint_folder(spark):
     assert shared_root(spark).removeprefix("file:") in path
 
 
+def test_short_lived_tables_are_removed_and_others_stay(spark):
+    lasting = stage(spark.range(3), "lasting")
+    with short_lived(spark):
+        (passing,) = side_by_side(spark, lambda: stage(lasting, "passing"))
+        path = Path(passing.inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.exists() and lasting.count() == 3
+
+
+def test_actions_side_by_side_stay_in_the_callers_job_group(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        seen = side_by_side(spark, lambda: context.getLocalProperty("spark.jobGroup.id"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert seen == ["nightly"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
