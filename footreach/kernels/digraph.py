@@ -216,6 +216,28 @@ def _improve(labels: np.ndarray, keys: np.ndarray, offers: np.ndarray) -> np.nda
     return keys
 
 
+def join_chains(
+    ends: np.ndarray, is_kept: np.ndarray, costs: list[np.ndarray]
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Merge links that follow each other through vertices with no other link, adding their costs.
+
+    ``ends`` holds the tails and the heads. A ring without any kept vertex or junction disappears.
+    """
+    (tails, heads), links = ends, np.arange(ends.shape[1])
+    leaving, arriving = (np.bincount(end, minlength=len(is_kept)) for end in ends)
+    is_inner = (leaving == 1) & (arriving == 1) & ~is_kept
+    link_into = np.zeros(len(is_kept), dtype=np.int64)
+    link_into[heads] = links
+    first = np.where(is_inner[tails], link_into[tails], links)
+    for _ in range(len(links).bit_length()):
+        first = first[first]
+    last = np.flatnonzero(~is_inner[heads])
+    totals = [np.zeros(len(links), dtype=complex) for _ in costs]
+    for total, cost in zip(totals, costs, strict=True):
+        np.add.at(total, first, cost)
+    return np.stack([tails[first[last]], heads[last]]), [total[first[last]] for total in totals]
+
+
 def component_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each vertex the least vertex that undirected edges connect it with."""
     root = np.arange(size)

@@ -12,7 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from footreach.kernels.arrays import floats, joined, numbered
-from footreach.kernels.digraph import UNREACHED, Digraph, Goals, Legs, Seeds, component_roots, least
+from footreach.kernels.digraph import (
+    UNREACHED,
+    Digraph,
+    Goals,
+    Legs,
+    Seeds,
+    component_roots,
+    join_chains,
+    least,
+)
 
 # Up to this many labels, searching a whole window costs less than finding out what to skip.
 _CHEAP_SEARCH_LABELS = 10_000
@@ -42,23 +51,30 @@ class Window:
     """The links of one task as a graph.
 
     Two extra vertices stand for the rest of the network: every border vertex leads to ``exit`` at
-    no cost, and ``entry`` leads to every border vertex.
+    no cost, and ``entry`` leads to every border vertex. If only the vertices named in ``needed``
+    are of interest, those that merely lie along a street are left out.
     """
 
-    def __init__(self, links: pa.Table):
-        self.names, ends = numbered(links["tail"], links["head"])
-        self.exit, self.entry, self.size = (len(self.names) + extra for extra in range(3))
-
-        homes = joined(links["tail_home"], links["head_home"])
-        abroad = ends.ravel()[homes.is_valid().to_numpy(zero_copy_only=False)]
-        self.is_border = np.zeros(self.size, dtype=bool)
-        self.is_border[abroad] = True
-        self.home = np.zeros(self.size, dtype=np.int64)
-        self.home[abroad] = homes.drop_null().to_numpy()
-
-        border = np.flatnonzero(self.is_border)
+    def __init__(self, links: pa.Table, needed: pa.Array | None = None):
+        names, ends = numbered(links["tail"], links["head"])
         forward = as_costs(links["forward_ms"], links["length_mm"])
         backward = as_costs(links["backward_ms"], links["length_mm"])
+        homes = joined(links["tail_home"], links["head_home"])
+        abroad = names.take(ends.ravel()[homes.is_valid().to_numpy(zero_copy_only=False)])
+        if needed is not None:
+            kept = pc.is_in(
+                names, pa.concat_arrays([needed, abroad])
+            ).to_numpy(zero_copy_only=False)
+            ends, (forward, backward) = join_chains(ends, kept, [forward, backward])
+            remaining, ends = np.unique(ends, return_inverse=True)
+            names = names.take(remaining)
+
+        self.names = names
+        self.exit, self.entry, self.size = (len(names) + extra for extra in range(3))
+        self.is_border, self.home = np.zeros(self.size, dtype=bool), np.zeros(self.size, np.int64)
+        abroad = self.vertices(abroad, self.exit)
+        self.is_border[abroad], self.home[abroad] = True, homes.drop_null().to_numpy()
+        border = np.flatnonzero(self.is_border)
         self._two_way = ends[:, np.isfinite(forward.real) & np.isfinite(backward.real)]
         self.graph = Digraph(
             self.size,
@@ -96,10 +112,22 @@ class Window:
 
 
 class Ends:
-    """Origins and destinations in a window. A trip is one index of each, ordered by origin."""
+    """Origins and destinations in a window. A trip is one index of each, ordered by origin.
+
+    Costs need only the junctions of the window; tracing a route needs ``every_vertex``.
+    """
 
-    def __init__(self, window: Window, departures: pa.ChunkedArray, arrivals: pa.ChunkedArray):
-        self.window, self.origins = window, len(departures)
+    def __init__(
+        self,
+        links: pa.Table,
+        departures: pa.ChunkedArray,
+        arrivals: pa.ChunkedArray,
+        every_vertex: bool = False,
+    ):
+        legs = (column.combine_chunks().flatten() for column in (departures, arrivals))
+        needed = pa.concat_arrays([flat.field("vertex") for flat in legs])
+        self.window = window = Window(links, None if every_vertex else needed)
+        self.origins = len(departures)
         self.departures = window.legs(departures, window.exit)
         self.arrivals = window.legs(arrivals, window.entry)
         to_border = window.backwards.flood(np.array([window.exit]), np.zeros(1))

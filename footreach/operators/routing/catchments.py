@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from footreach.functions import planar
 from footreach.functions.sql import double
 from footreach.kernels.arrays import among_least, floats, pairs_within
-from footreach.kernels.window import Ends, Window, cost_columns
+from footreach.kernels.window import Ends, cost_columns
 from footreach.operators.frames import aggregate, union_all
 from footreach.operators.network import Network
 from footreach.operators.routing.graph import build_graph, totals
@@ -191,14 +191,16 @@ def _route_in_window(
 ) -> pa.Table:
     """Pair and route the points of one task. Spark applies the exact catchment afterwards."""
     starts, finishes = (points.filter(points[end].is_valid()) for end in ("origin", "destination"))
-    ends = Ends(Window(links), starts["legs"], finishes["legs"])
+    ends = Ends(links, starts["legs"], finishes["legs"])
     centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, finishes))
     snaps = starts["origin"].combine_chunks(), finishes["destination"].combine_chunks()
     legs = [floats(snap.field("snap_mm")) for snap in snaps]
     segments = [floats(at.field("way_id"), 0) + 1j * floats(at.field("seq"), 0) for at in snaps]
 
-    def contenders(*trips: np.ndarray) -> list[np.ndarray]:
+    def contenders(*trips: np.ndarray) -> Sequence[np.ndarray]:
         """Only pairs that Spark will neither drop nor shorten compete with each other."""
+        if shortest is None:
+            return trips
         start, end, cost, is_final = trips
         is_inside = np.abs(places[end] - centres[start]) < shape.inner_radius - _SLACK_M
         sure = np.flatnonzero(is_final & is_inside & (segments[0][start] != segments[1][end]))
@@ -207,11 +209,9 @@ def _route_in_window(
         kept[sure] = among_least(distance, end[sure], len(places), shortest)
         return [column[kept] for column in trips]
 
-    runs = []
-    for start, end in pairs_within(centres, places, shape.radius + _SLACK_M):
-        routed = start, end, *ends.route(start, end)
-        runs.append(contenders(*routed) if shortest else routed)
-    start, end, cost, is_final = map(np.concatenate, zip(*runs, strict=True))
+    pairs = pairs_within(centres, places, shape.radius + _SLACK_M)
+    runs = [contenders(start, end, *ends.route(start, end)) for start, end in pairs]
+    start, end, cost, is_final = contenders(*map(np.concatenate, zip(*runs, strict=True)))
     return pa.table(
         {
             **{name: starts[name].take(start) for name in (*scope, "origin", "totals")},

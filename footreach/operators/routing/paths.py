@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from footreach.kernels.arrays import grouped_lists
 from footreach.kernels.trace import trace
-from footreach.kernels.window import Window, as_costs
+from footreach.kernels.window import as_costs
 from footreach.operators.frames import aggregate
 from footreach.operators.routing.relay import snap_key, spread
 from footreach.operators.routing.tiles import TiledGraph, extended_schema
@@ -74,8 +74,8 @@ def _traced(graph: TiledGraph, routes: DataFrame) -> DataFrame:
 def _trace_in_window(links: pa.Table, rows: pa.Table, carried: Sequence[str]) -> pa.Table:
     # Which of several equal routes is reported must not depend on the order of a shuffle.
     links = links.sort_by([("tail", "ascending"), ("head", "ascending")])
-    window = Window(links)
-    rows, ends, origin = read_trips(window, rows)
+    rows, ends, origin = read_trips(links, rows, every_vertex=True)
+    window = ends.window
     traces, is_complete = trace(ends, origin, as_costs(rows["weight_ms"], rows["length_mm"]))
     trip, arc = traces.arcs[:, window.graph.costs[traces.arcs[1]].imag > 0]
     link = np.mod(window.graph.given_as[arc], max(links.num_rows, 1))

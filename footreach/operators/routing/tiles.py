@@ -41,7 +41,7 @@ class Tiling:
     tile_m: float = 8000.0
     halo_m: float = 2000.0
     max_links: int = 1_000_000
-    max_origins: int = 512
+    max_origins: int = 2048
     max_destinations: int = 200_000
     max_pairs: int = 500_000
 

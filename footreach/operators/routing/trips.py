@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from footreach.functions import planar
 from footreach.kernels.arrays import numbered
-from footreach.kernels.window import Ends, Window, cost_columns
+from footreach.kernels.window import Ends, cost_columns
 from footreach.operators.frames import aggregate, attach, union_all
 from footreach.operators.routing.graph import direct_walks, totals
 from footreach.operators.routing.relay import snap_key, spread
@@ -37,7 +37,7 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
     carried = [*graph.scope, "origin", "totals", "destination"]
 
     def route_window(links: pa.Table, rows: pa.Table) -> pa.Table:
-        rows, ends, origin = read_trips(Window(links), rows)
+        rows, ends, origin = read_trips(links, rows)
         cost, is_final = ends.route(origin, np.arange(len(origin)))
         passed_on = {name: rows[name] for name in carried}
         return pa.table({**passed_on, **cost_columns(cost), "is_final": is_final})
@@ -74,12 +74,14 @@ def deal_pairs(graph: TiledGraph, pairs: DataFrame) -> tuple[Plan, DataFrame]:
     return plan, with_legs(graph, homed).join(plan.tiles, tile_key).selectExpr("*", shard)
 
 
-def read_trips(window: Window, rows: pa.Table) -> tuple[pa.Table, Ends, np.ndarray]:
+def read_trips(
+    links: pa.Table, rows: pa.Table, every_vertex: bool = False
+) -> tuple[pa.Table, Ends, np.ndarray]:
     """Rows of ``with_legs`` in the order of their sources, their ends, and each row's origin."""
     rows = rows.sort_by("source")
     sources, (origin,) = numbered(rows["source"])
     first = np.searchsorted(origin, np.arange(len(sources)))
-    return rows, Ends(window, rows["departures"].take(first), rows["arrivals"]), origin
+    return rows, Ends(links, rows["departures"].take(first), rows["arrivals"], every_vertex), origin
 
 
 def direct_walk(graph: TiledGraph) -> str:

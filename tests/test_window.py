@@ -54,7 +54,7 @@ def window_of(links, inside):
     ]
     names = "tail head length_mm forward_ms backward_ms tail_home head_home".split()
     schema = pa.schema(dict.fromkeys(names, pa.int64()))
-    return window.Window(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema))
+    return pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)
 
 
 def legs_column(listed):
