@@ -1 +1 @@
-"""Models that fill gaps in the data, trained with Spark MLlib and judged on held-out rows."""
+"""Models that fill gaps in the data, trained with Spark MLlib and measured on held-out rows."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from footreach.functions.geodesy import METRES_PER_DEGREE, metres, wrap_longitude
 from footreach.functions.sql import clamp, double
-from footreach.learning.evaluation import Fit, is_held_out, judge
+from footreach.learning.evaluation import Fit, evaluate, is_held_out
 from footreach.operators.routing import Catchments
 from footreach.operators.spatial import radius_join
 
@@ -54,7 +54,7 @@ def learn_walk_distance(catchments: Catchments) -> Fit:
     scored = _with_prediction(model, pairs).selectExpr(
         "stop_id", "house_id", "held_out", "distance", "predicted", "straight_m AS baseline"
     )
-    return judge(model, scored, "held_out", "distance", "predicted")
+    return evaluate(model, scored, "held_out", "distance", "predicted")
 
 
 def predict_walk_distance(model: PipelineModel | None, catchments: Catchments) -> DataFrame:

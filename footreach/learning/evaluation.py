@@ -30,7 +30,7 @@ def split(id_column: str, has_label: str) -> str:
     return f"if({has_label}, if({is_held_out(id_column)}, 'test', 'train'), 'unknown') AS split"
 
 
-def judge(
+def evaluate(
     model: PipelineModel | None,
     scored: DataFrame,
     is_test: str,

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from footreach.functions.sql import clamp, double
-from footreach.learning.evaluation import Fit, judge, split
+from footreach.learning.evaluation import Fit, evaluate, split
 from footreach.sources.scratch import stage
 
 _MAX_KINDS = 64
@@ -51,4 +51,4 @@ def learn_residents(houses: DataFrame) -> Fit:
         f"{clamp('expm1(prediction)', '0D', double(most or 0))} AS predicted",
         f"{double(median or 0)} AS baseline",
     )
-    return judge(model, scored, "split = 'test'", "residents", "predicted")
+    return evaluate(model, scored, "split = 'test'", "residents", "predicted")

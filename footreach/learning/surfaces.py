@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from footreach.functions.sql import double, one_of
 from footreach.functions.tags import tag
-from footreach.learning.evaluation import Fit, judge, split
+from footreach.learning.evaluation import Fit, evaluate, split
 from footreach.operators import rules
 from footreach.operators.profile import SURFACE_SHARES
 from footreach.sources.scratch import stage
@@ -56,4 +56,4 @@ def learn_slow_surface(ways: DataFrame) -> Fit:
     scored = scored.selectExpr(
         "way_id", "split", "slow", "probability", f"{double(share)} baseline"
     )
-    return judge(model, scored, "split = 'test'", "double(slow)", "probability", squared=True)
+    return evaluate(model, scored, "split = 'test'", "double(slow)", "probability", squared=True)

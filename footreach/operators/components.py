@@ -1,11 +1,12 @@
 """Components and reachability on edge tables of any size.
 
 Vertices may be numbers or strings. Tasks work through bounded chunks of edges in memory, so a
-long chain costs a few Spark rounds instead of one per hop.
+long chain costs a few Spark passes instead of one per hop.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from footreach.kernels.arrays import in_chunks, numbered
 from footreach.kernels.digraph import Digraph, component_roots, strong_roots
 from footreach.operators.frames import aggregate, attach, union_all
+from footreach.session import side_by_side
 from footreach.sources.scratch import stage, stage_and_count
 
 CHUNK_EDGES = 1_000_000
@@ -24,7 +26,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """(``vertex``, ``component``) for undirected edges (``u``, ``v``, ``near``).
 
     A component is named by its least vertex. Each chunk of edges is contracted on its own, and
-    vertices that several chunks share are the edges of the next, smaller round. ``near`` only
+    vertices that several chunks share are the edges of the next, smaller pass. ``near`` only
     affects speed: edges with equal values, such as one map cell, start in the same chunk.
     """
     kind = edges.schema["u"].dataType.simpleString()
@@ -103,11 +105,14 @@ def reachable(starts: DataFrame, arcs: DataFrame, chunk_edges: int = CHUNK_EDGES
         owner, vertex = Digraph(len(names), tails, heads, np.zeros(len(tails))).closure(source, at)
         return pa.table({"label": labels.take(owner), "vertex": names.take(vertex)})
 
-    arcs, size = stage_and_count(arcs.select("u", "v").dropna(), "arcs")
-    chunks = max(math.ceil(size / chunk_edges), 1)
+    (arcs, size), found = side_by_side(
+        arcs.sparkSession,
+        partial(stage_and_count, arcs.select("u", "v").dropna(), "arcs"),
+        partial(stage, starts.select("label", "vertex").distinct(), "reached"),
+    )
+    frontier, chunks = found, max(math.ceil(size / chunk_edges), 1)
     # Arcs are dealt by both ends, so that a vertex with very many of them fills no chunk.
     chunk = f"pmod(xxhash64(u, v), {chunks}) AS chunk"
-    frontier = found = stage(starts.select("label", "vertex").distinct(), "reached")
     while True:
         seeds = frontier.join(arcs.selectExpr("u AS vertex", chunk).distinct(), "vertex")
         grouped = arcs.selectExpr("*", chunk).groupBy("chunk").cogroup(seeds.groupBy("chunk"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footreach.functions.sql import literal, quoted
+from footreach.functions.sql import double, literal, quoted
 from footreach.sources.scratch import stage
 
 _MAX_SALTED_KEYS = 500
@@ -44,17 +44,21 @@ def salted_join(
     key: str,
     others: Sequence[str] = (),
     task_pairs: int = 2_000_000,
+    counted_share: float = 1.0,
 ) -> DataFrame:
     """A many-to-many inner join on a BIGINT ``key`` and ``others``, with its hot keys split.
 
     A key can have few bytes and yet billions of matches, which adaptive execution does not see.
     So the matches are counted first. For the hottest keys, rows of ``many`` are dealt over as many
     salts as it takes to give each about ``task_pairs``, and rows of ``few`` go to all of them.
+    If a hot key is hot on both sides, counting a ``counted_share`` of the rows finds it cheaply.
     """
     sides = many.selectExpr(key, "true AS is_many").union(few.selectExpr(key, "false"))
-    pairs = "double(count_if(is_many)) * count_if(NOT is_many)"
-    salts = f"int(least(ceil({pairs} / {task_pairs}), count_if(is_many), {_MAX_SALTS})) AS salts"
-    loads = aggregate(sides, [key], salts).where("salts > 1")
+    on_many, on_few = (
+        f"count_if({side}is_many) / {double(counted_share)}" for side in ("", "NOT ")
+    )
+    salts = f"int(ceil(least({on_many} * {on_few} / {task_pairs}, {on_many}, {_MAX_SALTS}))) salts"
+    loads = aggregate(sides.sample(counted_share, seed=0), [key], salts).where("salts > 1")
     hottest = loads.orderBy("salts", ascending=False).take(_MAX_SALTED_KEYS)
     if not hottest:
         return many.join(few.hint("merge"), [key, *others])

@@ -9,6 +9,7 @@ from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import haversine_mm, is_placed
 from footreach.functions.sql import literal
 from footreach.operators import rules
+from footreach.operators.frames import aggregate, salted_join
 from footreach.operators.profile import DEFAULT_PROFILE, Profile, Rule
 from footreach.sources.scratch import stage
 
@@ -52,12 +53,8 @@ class Network:
         ends = f"""stack(2,
             node1, lon1, lat1, x1, y1, barrier1, signal1,
             node2, lon2, lat2, x2, y2, barrier2, signal2) AS ({", ".join(columns)})"""
-        return (
-            self.segments.selectExpr(*self.scope, "startpoint", ends)
-            .groupBy(*self.scope, *columns)
-            .agg({"startpoint": "max"})
-            .withColumnRenamed("max(startpoint)", "startpoint")
-        )
+        visits = self.segments.selectExpr(*self.scope, "startpoint", ends)
+        return aggregate(visits, [*self.scope, *columns], "bool_or(startpoint) AS startpoint")
 
     def edges(self) -> DataFrame:
         """One row per segment and open direction, with ``src`` and ``dst`` in travel order."""
@@ -73,7 +70,7 @@ class Network:
         """
         if self.stored_turns is not None:
             return self.stored_turns
-        edges, key = self._directed(), ("way_id", "seq", "forward")
+        edges, key = self.staged()._directed(), ("way_id", "seq", "forward")
         arriving = edges.selectExpr(
             *self.scope,
             "dst AS via_node",
@@ -89,7 +86,7 @@ class Network:
             *(f"{name} AS to_{name}" for name in (*key, "restricted")),
         )
         turns = (
-            arriving.join(leaving.hint("merge"), ["via_node", *self.scope])
+            salted_join(arriving, leaving, "via_node", self.scope, counted_share=0.01)
             .selectExpr("*", "from_way_id = to_way_id AND from_seq = to_seq AS u_turn")
             .where("u_turn OR NOT dst_barrier")
             .selectExpr("*", "coalesce(wait_ms, if(u_turn, u_turn_ms, 0L)) AS penalty_ms")

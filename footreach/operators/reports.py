@@ -206,8 +206,8 @@ def unreachable_reasons(
         WHEN true THEN 'blocked' WHEN false THEN 'island' ELSE 'no_network' END AS cause"""
     causes = aggregate(pairs, _POSITION, cause, "sum(n_stops) AS n_candidates")
     known = union_all([causes, minima.where("distance_mm IS NOT NULL")])
-    judged = attach(houses.select("house_id", *_POSITION), known, _POSITION)
-    return judged.where("distance_mm IS NULL").selectExpr(
+    explained = attach(houses.select("house_id", *_POSITION), known, _POSITION)
+    return explained.where("distance_mm IS NULL").selectExpr(
         "house_id",
         f"if({is_placed()}, coalesce(cause, 'no_stop_near'), 'unplaced') AS reason",
         "coalesce(n_candidates, 0L) AS n_candidates",

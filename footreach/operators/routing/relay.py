@@ -1,7 +1,7 @@
 """Searches of unlimited range, relayed from window to window.
 
-In each round every window with work searches as far as it can. Labels that arrive at its border
-and beat all earlier ones are handed to the tile where that vertex is at home. A round advances a
+In each step every window with work searches as far as it can. Labels that arrive at its border
+and beat all earlier ones are handed to the tile where that vertex is at home. A step advances a
 search by at least a halo, so its cost in Spark jobs follows the tiles crossed, not the edges.
 """
 
@@ -19,9 +19,9 @@ from footreach.operators.frames import aggregate, union_all
 from footreach.operators.routing.tiles import Kernel, Plan, TiledGraph, extended_schema
 from footreach.sources.scratch import stage, stage_and_count
 
-# Searches still running after this many rounds are checked for goals that they can never reach.
-_ROUNDS_BEFORE_PRUNING = 2
-_ROUNDS_BETWEEN_COMPACTIONS = 4
+# Searches still running after this many steps are checked for goals that they can never reach.
+_STEPS_BEFORE_PRUNING = 2
+_STEPS_BETWEEN_COMPACTIONS = 4
 # A frontier this small needs no more than one task per window.
 _FEW_LABELS = 32
 
@@ -53,8 +53,8 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
     seeds = seeds if is_tagged else seeds.selectExpr("*", "0L AS tag")
     seeds, size = stage_and_count(_least(seeds, key, [*_LABEL, "tile"]), "frontier")
     frontier, known = seeds, []
-    for rounds in itertools.count(1):
-        labels = _search_round(graph, frontier, size, goals, kernel)
+    for steps in itertools.count(1):
+        labels = _search_step(graph, frontier, size, goals, kernel)
         found, at_borders = stage_and_count(labels, "labels", "tile IS NOT NULL")
         known += [frontier.drop("tile"), found.where("tile IS NULL").drop("tile")]
         if not at_borders:
@@ -69,9 +69,9 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
         if has_targets:
             lowered = _with_lower_caps(goals, found, key)
             goals, unreached = stage_and_count(lowered, "goals", "cap_ms IS NULL")
-            if unreached and rounds == _ROUNDS_BEFORE_PRUNING:
+            if unreached and steps == _STEPS_BEFORE_PRUNING:
                 goals = stage(_on_same_piece(graph, goals, seeds), "goals")
-        if rounds % _ROUNDS_BETWEEN_COMPACTIONS == 0:
+        if steps % _STEPS_BETWEEN_COMPACTIONS == 0:
             known = [stage(_least(union_all(known), key, _LABEL), "labels")]
     return _least(union_all(known), key, _LABEL)
 
@@ -99,7 +99,7 @@ def _on_same_piece(graph: TiledGraph, goals: DataFrame, seeds: DataFrame) -> Dat
     return located(goals).join(located(seeds), key, "left_semi").drop("piece")
 
 
-def _search_round(
+def _search_step(
     graph: TiledGraph, frontier: DataFrame, size: int, goals: DataFrame | None, kernel: Kernel
 ) -> DataFrame:
     """Continue the searches from the ``size`` labels of a frontier. Border labels get a tile."""

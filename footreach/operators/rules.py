@@ -76,8 +76,8 @@ def with_speeds(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFram
 
 def walkable_ways(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """The rows of ``with_speeds`` that can be walked in some direction."""
-    judged = with_speeds(ways, profile).selectExpr("*", once(IS_WALKABLE, "is_walkable"))
-    return judged.where("is_walkable").drop("is_walkable")
+    flagged = with_speeds(ways, profile).selectExpr("*", once(IS_WALKABLE, "is_walkable"))
+    return flagged.where("is_walkable").drop("is_walkable")
 
 
 def walkable_directions(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:

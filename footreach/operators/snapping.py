@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footreach.functions import planar
 from footreach.functions.geodesy import METRES_PER_DEGREE, haversine_mm, quantize
 from footreach.functions.sql import clamp, double
-from footreach.operators.frames import aggregate, union_all
+from footreach.operators.frames import aggregate, task_count, union_all
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
 from footreach.operators.spatial import box_around, in_cells
@@ -22,6 +22,7 @@ from footreach.sources.scratch import stage, stage_and_count
 SNAP_COLUMNS = ("snap_mm", "way_id", "seq", "fraction")
 
 _REACHES_M = (56.0, 640.0)
+_EXTENT = "greatest(abs(lon2 - lon1), abs(lat2 - lat1))"
 _SEGMENT_BOX = (
     "least(lon1, lon2)",
     "least(lat1, lat2)",
@@ -35,8 +36,8 @@ _CELL_ASPECT = 1.5
 _MAX_GRID_LATITUDE = 85.0
 # A point looks into about 5 cells and at most 18, so this many make a broadcast of tens of MB.
 _FEW_POINTS = 30_000
-# More than twice the widest reach, so a piece within reach of a point has its middle in range.
-_REGION_DEGREES = 0.15
+# Long segments are cut, step by step, into pieces of these sizes.
+_PIECE_DEGREES = (0.5, 0.02)
 
 
 def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
@@ -111,19 +112,32 @@ def _stretches_near(points: DataFrame, segments: DataFrame) -> DataFrame:
     One misplaced node makes a segment thousands of kilometres long. Such a segment is cut into
     pieces, and only those in a region with points are kept.
     """
-    size = double(_REGION_DEGREES)
-    pieces = f"ceil(greatest(abs(lon2 - lon1), abs(lat2 - lat1)) / {size})"
-    whole, long = segments.selectExpr("*", "0D _start", "1D _end"), segments.where(f"{pieces} > 1")
-    if not long.count():
+    whole = segments.selectExpr("*", "0D AS _start", "1D AS _end")
+    is_long = f"{_EXTENT} > {double(max(_PIECE_DEGREES))}"
+    pieces = whole.where(is_long)
+    if not pieces.count():
         return whole
-    cut = long.selectExpr("*", f"explode(sequence(1, {pieces})) AS _piece").selectExpr(
-        "* EXCEPT (_piece)", f"(_piece - 1) / {pieces} AS _start", f"_piece / {pieces} AS _end"
+    for degrees in _PIECE_DEGREES:
+        pieces = stage(_pieces_near(points, pieces, degrees), "long-segments")
+    return whole.where(f"NOT {is_long}").unionByName(pieces)
+
+
+def _pieces_near(points: DataFrame, stretches: DataFrame, degrees: float) -> DataFrame:
+    """Cut stretches to at most ``degrees``, and keep the pieces that a point may reach."""
+    count = f"ceil((_end - _start) * {_EXTENT} / {double(degrees)})"
+    cut = stretches.repartition(task_count(points)).selectExpr("*", f"{count} AS _count")
+    cut = cut.selectExpr("*", "explode(sequence(1, _count)) AS _piece").selectExpr(
+        "* EXCEPT (_start, _end, _count, _piece)",
+        "_start + (_end - _start) * (_piece - 1) / _count AS _start",
+        "_start + (_end - _start) * _piece / _count AS _end",
     )
     middle = (_interpolated(axis, "(_start + _end) / 2") for axis in ("lon", "lat"))
-    cut = cut.selectExpr("*", f"{planar.cell_of(*middle, _REGION_DEGREES)} AS cell")
-    regions = in_cells(points, box_around("lon", "lat", size), _REGION_DEGREES).select("cell")
-    kept = cut.join(regions.distinct(), "cell", "left_semi").drop("cell")
-    return whole.where(f"{pieces} <= 1").unionByName(stage(kept, "long-segments"))
+    cut = cut.selectExpr("*", f"{planar.cell_of(*middle, degrees)} AS cell")
+    reach = double(2 * max(_REACHES_M) / METRES_PER_DEGREE)
+    widest = f"{reach} / cos(radians(least(abs(lat), {double(_MAX_GRID_LATITUDE)})))"
+    around = box_around("lon", "lat", f"({double(degrees / 2)} + {widest})")
+    regions = in_cells(points, around, degrees).select("cell").distinct()
+    return cut.join(regions, "cell", "left_semi").drop("cell")
 
 
 def _interpolated(axis: str, fraction: str) -> str:

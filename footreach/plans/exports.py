@@ -70,9 +70,8 @@ def export_cluster_outlines(
         members, "cluster_id", radius * clusters.BUFFER_SHARE, clusters.BUFFER_SIDES
     )
     sizes = members.where("stop_id = cluster_id").select("cluster_id", "n_stops")
-    return _write_outlines(
-        sizes.join(shapes.hint("merge"), "cluster_id"), output, "clusters", plane
-    )
+    sized = sizes.join(shapes.hint("merge"), "cluster_id")
+    return _write_outlines(sized, output, "clusters", plane)
 
 
 def export_walksheds(
@@ -85,7 +84,6 @@ def export_walksheds(
 
 def _write_outlines(shapes: DataFrame, output: str, name: str, plane: Albers) -> DataFrame:
     shapes = stage(shapes, "outlines")
-    write_geopackages(
-        shapes, output, Layer(name, "MULTIPOLYGON", "polygons", ("polygons", "wkt"), plane)
-    )
+    layer = Layer(name, "MULTIPOLYGON", "polygons", ("polygons", "wkt"), plane)
+    write_geopackages(shapes, output, layer)
     return shapes.drop("polygons")

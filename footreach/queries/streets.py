@@ -86,7 +86,7 @@ def comfort_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_turns(spark: SparkSession, folder: str) -> DataFrame:
     """The allowed moves from edge to edge, with their penalties."""
-    return inputs.whole_network(spark, folder).staged().turns().drop("weight_ms")
+    return inputs.whole_network(spark, folder).turns().drop("weight_ms")
 
 
 def custom_profile_speeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def custom_profile_turns(spark: SparkSession, folder: str) -> DataFrame:
     """The turns under each of the users' profiles."""
     return for_each_profile(
         Tables(spark, folder)["walk_profiles"],
-        lambda profile: inputs.whole_network(spark, folder, profile).staged().turns(),
+        lambda profile: inputs.whole_network(spark, folder, profile).turns(),
     )
 
 

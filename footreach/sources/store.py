@@ -113,6 +113,8 @@ class AreaStore:
         state, build = self._log.latest(), f"build-{uuid.uuid4().hex}"
         catalog, builds = areas.selectExpr("*", f"{literal(build)} AS build"), [build]
         if state:
+            if state["schemas"].keys() != {*tables, "areas"}:
+                raise ValueError(f"{self._folder} stores other tables: {sorted(state['schemas'])}")
             kept = self._catalog(state).join(areas, "area_id", "left_anti")
             builds += [row.build for row in kept.select("build").distinct().collect()]
             catalog = catalog.unionByName(kept)

@@ -1,4 +1,4 @@
-"""Components and reachability, with chunks so small that the distributed rounds do the work."""
+"""Components and reachability, with chunks so small that the distributed passes do the work."""
 
 import random
 from collections import defaultdict

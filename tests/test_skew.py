@@ -5,6 +5,7 @@ import pytest
 
 from footreach.operators import frames
 from footreach.operators.kmeans import kmeans
+from footreach.operators.network import build_network
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -44,6 +45,19 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     assert max(row["count"] for row in loads) < joined.count() / 5
 
 
+def test_the_turns_at_a_huge_junction_are_spread_over_tasks(spark):
+    nodes = spark.range(3001).selectExpr(
+        "id node_id", "83 + id / 1e6 lon", "55D lat", "map('', '') tags"
+    )
+    ways = spark.range(1, 3001).selectExpr(
+        "id AS way_id", "array(0, id) AS node_ids", "map('highway', 'path') AS tags"
+    )
+    turns = build_network(nodes, ways).turns().selectExpr("spark_partition_id() AS task")
+    loads = [row["count"] for row in turns.groupBy("task").count().collect()]
+    assert sum(loads) == 3000 * 3000 + 3000
+    assert max(loads) < 0.9 * sum(loads)
+
+
 def test_positions_of_a_huge_group_are_counted_in_ranges(spark):
     rows = skewed(spark, 3000)
     by_window, by_ranges = (

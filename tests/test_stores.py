@@ -97,6 +97,8 @@ def test_an_area_is_replaced_alone_even_by_nothing(spark, tmp_path):
     store.replace(areas.where("area_id > 0"), {"things": spark.sql("SELECT 1L area_id, 10L id")})
     with pytest.raises(Exception, match="made-up failure"):
         store.replace(areas, {"things": spark.range(6).selectExpr("0L area_id", f"{FAILING} id")})
+    with pytest.raises(ValueError, match="other tables"):
+        store.replace(areas, {"others": areas})
 
     assert_same_rows(rows_of(store.read("things")), [(0, 0), (0, 3), (1, 10)])
     assert (store.read("things", 1).count(), store.areas().count()) == (1, 3)
