@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from footreach.functions import geodesy, planar
 from footreach.functions.sql import clamp, double
-from footreach.operators.frames import aggregate
+from footreach.operators.frames import aggregate, salted_join
 from footreach.sources.scratch import stage
 
 _LEAVES_PER_HALF_AXIS = 1 << 15
@@ -59,7 +59,10 @@ def nearest_candidates(
     probes = points.repartition(*space.axes, *scope).selectExpr("*", quadrants)
     for shift in _LEVEL_SHIFTS:
         probes = _descend(probes, _discs(summary, shift, space, scope), space, scope)
-    return probes.join(leaves.hint("merge"), key).drop("_column", "_row")
+    # Points that lie far out in one direction all end up in the same few leaves.
+    in_leaf = "* EXCEPT (_column, _row)", f"{planar.cell_id('_column', '_row')} AS _leaf"
+    probes = stage(probes.selectExpr(*in_leaf), "probes")
+    return salted_join(probes, leaves.selectExpr(*in_leaf), "_leaf", scope).drop("_leaf")
 
 
 def _leaf(coordinate: str, space: Space) -> str:

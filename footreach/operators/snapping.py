@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footreach.functions import planar
 from footreach.functions.geodesy import METRES_PER_DEGREE, haversine_mm, quantize
 from footreach.functions.sql import clamp, double
-from footreach.operators.frames import aggregate, task_count, union_all
+from footreach.operators.frames import aggregate, salted_join, task_count, union_all
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
 from footreach.operators.spatial import box_around, in_cells
@@ -35,7 +35,7 @@ _CELL_ASPECT = 1.5
 # Nearer to a pole than this, a reach spans too many cells for a grid search.
 _MAX_GRID_LATITUDE = 85.0
 # A point looks into about 5 cells and at most 18, so this many make a broadcast of tens of MB.
-_FEW_POINTS = 30_000
+_FEW_POINTS = 20_000
 # Long segments are cut, step by step, into pieces of these sizes.
 _PIECE_DEGREES = (0.5, 0.02)
 
@@ -80,8 +80,9 @@ def _candidates_within(
     """Each point with all segments that may pass within reach of it, or else with nulls.
 
     The grid is in degrees, in which snap points are interpolated. Points whose reach would wrap
-    around a pole or the antimeridian get no segments here. If the ``count`` of the points is known
-    to be small, they go to the segments, which saves shuffling those.
+    around a pole or the antimeridian get no segments here. ``count`` is the number of points that
+    a shorter reach has left over. Each meets many segments: a few such points are sent to the
+    segments, which saves shuffling those, and more are salted where they crowd.
     """
     reach = reach_m / METRES_PER_DEGREE
     high, aspect = double(reach), double(_CELL_ASPECT)
@@ -96,14 +97,18 @@ def _candidates_within(
     )
     probes, key = in_cells(probes, box, 2 * reach), ["cell", *network.scope]
     crossings = _cells_crossed(stretches, 2 * reach * _CELL_ASPECT, 2 * reach)
-    crossings = crossings.withColumnsRenamed({name: f"_{name}" for name in key})
     west, south, east, north = _SEGMENT_BOX
-    in_reach = F.expr(f"""{" AND ".join(f"{name} = _{name}" for name in key)} AND _wide > 0
-        AND _lat >= {south} - {high} AND _lat <= {north} + {high}
-        AND _lon >= {west} - _wide AND _lon <= {east} + _wide""")
-    if count is not None and count <= _FEW_POINTS:
-        return union_all([crossings.join(F.broadcast(probes), in_reach), points])
-    return probes.join(crossings.hint("merge"), in_reach, "left")
+    in_reach = f"""_wide > 0 AND _lat >= {south} - {high} AND _lat <= {north} + {high}
+        AND _lon >= {west} - _wide AND _lon <= {east} + _wide"""
+    if count is None:
+        renamed = crossings.withColumnsRenamed({name: f"_{name}" for name in key})
+        matches = " AND ".join([*(f"{name} = _{name}" for name in key), in_reach])
+        return probes.join(renamed.hint("merge"), F.expr(matches), "left")
+    if count <= _FEW_POINTS:
+        in_same_cell = crossings.join(F.broadcast(probes), key)
+    else:
+        in_same_cell = salted_join(probes, crossings, "cell", network.scope)
+    return union_all([in_same_cell.where(in_reach), points])
 
 
 def _stretches_near(points: DataFrame, segments: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ def write_geopackages(rows: DataFrame, folder: str, layer: Layer) -> None:
 
 def read_geopackages(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back a point table of the given schema. A null geometry gives null coordinates."""
-    files = list_files(spark, f"{folder}/part-*.gpkg").selectExpr("*", "'points' AS layer")
+    files = list_files(spark, folder, names="part-*.gpkg").selectExpr("*", "'points' AS layer")
     layers = read_layer_files(files)
     if broken := layers.unreadable.first():
         raise ValueError(f"cannot read {broken.file_name}: {broken.reason}")

@@ -15,7 +15,7 @@ def open_file_system(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
 
 
-def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+def list_files(spark: SparkSession, *paths: str, names: str = "*") -> DataFrame:
     """Files, folders or patterns as a table of ``file_name`` (the full path) and ``length``."""
-    files = spark.read.format("binaryFile").load(list(paths))
+    files = spark.read.format("binaryFile").load(list(paths), pathGlobFilter=names)
     return files.selectExpr("path AS file_name", "length")

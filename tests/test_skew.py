@@ -1,11 +1,14 @@
 """One key holds a large share of the rows: results stay whole and the work is spread."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
-from footreach.operators import frames
+from footreach.operators import frames, nearest, snapping
 from footreach.operators.kmeans import kmeans
 from footreach.operators.network import build_network
+from footreach.queries.inputs import whole_network
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -58,6 +61,19 @@ def test_the_turns_at_a_huge_junction_are_spread_over_tasks(spark):
     assert max(loads) < 0.9 * sum(loads)
 
 
+def test_crowds_away_from_the_streets_are_snapped_through_salted_joins(
+    spark, odd_world, monkeypatch
+):
+    eager_to_salt = partial(frames.salted_join, task_pairs=500)
+    monkeypatch.setattr(snapping, "_FEW_POINTS", 0)
+    monkeypatch.setattr(snapping, "salted_join", eager_to_salt)
+    monkeypatch.setattr(nearest, "salted_join", eager_to_salt)
+    crowds = spark.range(300).selectExpr("82.997D - id % 2 - id / 1e6 lon", "55 + id / 1e5 lat")
+    snapped = snapping.snap_to_network(crowds, whole_network(spark, odd_world.folder))
+    found = rows_of(snapped.select("lon", "lat", "way_id", "seq", "fraction", "snap_mm"))
+    assert_same_rows(found, [(*at, *odd_world.streets.snap(*at)) for at in rows_of(crowds)])
+
+
 def test_positions_of_a_huge_group_are_counted_in_ranges(spark):
     rows = skewed(spark, 3000)
     by_window, by_ranges = (
