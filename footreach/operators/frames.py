@@ -95,8 +95,9 @@ def with_position(
     """
 
     def earlier(value: str, partition: Sequence[str], by: Sequence[str]) -> str:
+        groups = f"PARTITION BY {', '.join(partition)}" if partition else ""
         return f"""coalesce(sum({value}) OVER (
-            PARTITION BY {", ".join(partition)} ORDER BY {", ".join(by)}
+            {groups} ORDER BY {", ".join(by)}
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L)"""
 
     if frame.count() <= window_rows:

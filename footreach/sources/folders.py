@@ -16,6 +16,11 @@ class Folder:
         self._root = self._path_type(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same on every machine of a cluster."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self._files.exists(self._root):

@@ -6,9 +6,9 @@ later steps column pruning and a true size, from which Spark decides whether it
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,15 +50,24 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(frame: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+def stage(
+    frame: DataFrame, name: str, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute a DataFrame once, now, and return a scan of it, in its own or another session."""
     spark = spark or frame.sparkSession
     path = new_path(spark, name)
     # Most staged columns are ids and coordinates, on which dictionary encoding only costs time.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the tables that it staged on the way."""
+    outside = copy_context()
+    with short_lived(spark):
+        return outside.run(stage, compute(), name)
+
+
 def stage_and_count(frame: DataFrame, name: str, condition: str = "true") -> tuple[DataFrame, int]:
     """``stage``, and the number of staged rows that meet the condition."""
     staged = stage(frame, name)
