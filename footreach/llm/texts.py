@@ -16,6 +16,8 @@ from footreach.kernels.arrays import concatenated_ranges
 
 # Small enough for the arrays made from one batch to stay in the processor's cache.
 BATCH_BYTES = 1 << 19
+# What a row is taken to cost beside its text, so that short texts do not make huge batches.
+_ROW_BYTES = 128
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -29,7 +31,7 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches with about ``size`` bytes of a column. No row is cut."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
