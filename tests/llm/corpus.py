@@ -71,3 +71,12 @@ def with_clashes(frame):
 
 def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def least_reachable(pairs):
+    """For each value in some pair, the least value that a chain of pairs leads to."""
+    least = {value: value for pair in pairs for value in pair}
+    while unequal := [(a, b) for a, b in pairs if least[a] != least[b]]:
+        for a, b in unequal:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
