@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footreach.llm import bpe
 from footreach.llm.chat import rotate_perspectives
+from footreach.llm.jaccard import jaccard_components
+from footreach.llm.language_model import score_corpus
 from footreach.llm.packing import pack_by_powers_of_two
+from footreach.llm.quality import judge_quality
 from footreach.llm.secret_scan import RULES, scan_secrets
+from footreach.llm.shingle_sets import Similarity
 from footreach.llm.token_shards import read_token_shards, write_token_shards
 from footreach.llm.url_filter import Rule, judge_urls
 from footreach.sources.scratch import new_path
@@ -27,6 +31,23 @@ URL_RULES = (
 )
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its main statistics, whether it is kept, and its robust distance."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(Tables(spark, folder)["documents"])
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability by a model trained on four fifths of the documents."""
+    return score_corpus(Tables(spark, folder)["documents"])
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group and links at a similarity of 85% of four-word shingles."""
+    return jaccard_components(Tables(spark, folder)["documents"], Similarity(width=4, percent=85))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and digest of its token ids, and the digest of their decoding."""
     return bpe.round_trip(Tables(spark, folder)["documents"], WORD_TOKENIZER).selectExpr(
@@ -70,11 +91,11 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The sequences of at most 1024 tokens that all documents are cut into."""
-    return sequence_checksums(Tables(spark, folder)["documents"])
+    return placed_pieces(Tables(spark, folder)["documents"]).drop("ids")
 
 
-def sequence_checksums(docs: DataFrame) -> DataFrame:
-    """Per packed piece: its place in its document and in its sequence, and its checksum."""
+def placed_pieces(docs: DataFrame) -> DataFrame:
+    """Per packed piece: its place in its document and in its sequence, checksum and ids."""
     return pack_by_powers_of_two(docs, BYTE_TOKENIZER).selectExpr(
         "doc_id",
         "start",
@@ -84,6 +105,7 @@ def sequence_checksums(docs: DataFrame) -> DataFrame:
         "sequence_id",
         "0L AS offset",
         "batch",
+        "ids",
     )
 
 
