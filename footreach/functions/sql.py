@@ -30,6 +30,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, taken: Iterable[str]) -> str:
+    """The name, with underscores appended until it differs from the taken ones in any case."""
+    taken = {other.lower() for other in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def one_of(expression: str, values: Iterable[str]) -> str:
     """Whether the expression is among the values: false, never null, if it is null."""
     listed = ", ".join(literal(value) for value in values)
@@ -55,3 +63,9 @@ def is_finite(expression: str) -> str:
 def clamp(expression: str, low: str = "0D", high: str = "1D") -> str:
     """The value moved into [low, high]."""
     return f"greatest({low}, least({high}, {expression}))"
+
+
+def whole_number(expression: str, kind: str = "int") -> str:
+    """A number, or its text, in an integer type: 12.0 is 12, but 2.5 and "5-9" are null."""
+    number = f"try_cast(string({expression}) AS DECIMAL(38, 18))"
+    return f"try_cast(if({number} % 1 = 0, {number}, NULL) AS {kind})"

@@ -6,7 +6,7 @@ from footreach.functions.sql import literal
 def tag(*keys: str) -> str:
     """The value of the first of the keys that is present. A null value counts as absent."""
     values = ", ".join(f"tags[{literal(key)}]" for key in keys)
-    return f"coalesce({values})"
+    return f"coalesce({values or 'string(NULL)'})"
 
 
 def tags_text(tags: str = "tags") -> str:

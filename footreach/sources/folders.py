@@ -67,3 +67,7 @@ class TemporaryFolder(Folder):
         """Remove it now instead."""
         self._files.cancelDeleteOnExit(self._root)
         self._files.delete(self._root, True)
+
+    def remove_entry(self, name: str) -> None:
+        """Remove one of its files or subfolders now."""
+        self._files.delete(self._path_type(self._root, name), True)

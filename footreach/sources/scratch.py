@@ -9,13 +9,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footreach.sources.folders import TemporaryFolder
 
-_run_folders: dict[str, str] = {}
-_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_run_folders: dict[str, TemporaryFolder] = {}
+_step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
+_staged: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,17 +34,15 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, name: str) -> str:
     """An unused path that lasts until the application, or the enclosing ``short_lived``, ends."""
-    root = shared_root(spark)
-    if root not in _run_folders:
-        _run_folders[root] = TemporaryFolder(spark, root, "footreach").path
-    return f"{_step_folder.get() or _run_folders[root]}/{name}-{uuid.uuid4().hex[:12]}"
+    folder, entry = _new_entry(spark, name)
+    return f"{folder.path}/{entry}"
 
 
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged in this block when it ends, so that a long job does not pile up."""
     folder = TemporaryFolder(spark, shared_root(spark), "footreach")
-    outer = _step_folder.set(folder.path)
+    outer = _step_folder.set(folder)
     try:
         yield
     finally:
@@ -55,10 +55,24 @@ def stage(
 ) -> DataFrame:
     """Compute a DataFrame once, now, and return a scan of it, in its own or another session."""
     spark = spark or frame.sparkSession
-    path = new_path(spark, name)
+    folder, entry = _new_entry(spark, name)
+    path = f"{folder.path}/{entry}"
     # Most staged columns are ids and coordinates, on which dictionary encoding only costs time.
     frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
-    return spark.read.schema(frame.schema).parquet(path)
+    staged = spark.read.schema(frame.schema).parquet(path)
+    _staged[staged] = folder, entry
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``stage`` returned, so that an iteration's rounds do not pile up.
+
+    Any other DataFrame is ignored.
+    """
+    for table in tables:
+        if table in _staged:
+            folder, entry = _staged.pop(table)
+            folder.remove_entry(entry)
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame], name: str) -> DataFrame:
@@ -72,3 +86,10 @@ def stage_and_count(frame: DataFrame, name: str, condition: str = "true") -> tup
     """``stage``, and the number of staged rows that meet the condition."""
     staged = stage(frame, name)
     return staged, staged.where(condition).count()
+
+
+def _new_entry(spark: SparkSession, name: str) -> tuple[TemporaryFolder, str]:
+    root = shared_root(spark)
+    if root not in _run_folders:
+        _run_folders[root] = TemporaryFolder(spark, root, "footreach")
+    return _step_folder.get() or _run_folders[root], f"{name}-{uuid.uuid4().hex[:12]}"

@@ -11,7 +11,7 @@ from footreach.plans import distances, loading, networks, responses, updates
 from footreach.queries.inputs import points_and_network
 from footreach.queries.streets import NIGHT_PROFILE
 from footreach.session import side_by_side
-from footreach.sources.scratch import shared_root, short_lived, stage
+from footreach.sources.scratch import release, shared_root, short_lived, stage
 from footreach.sources.store import AreaStore, CommitLog, KeyedTable
 from footreach.sources.tables import Tables, write_table
 from tests.brute_force import expected
@@ -40,6 +40,13 @@ def test_short_lived_tables_are_removed_and_others_stay(spark):
     assert not path.exists() and lasting.count() == 3
 
 
+def test_only_staged_tables_can_be_released(spark, tmp_path):
+    staged, stored = stage(spark.range(3), "numbers"), write_table(spark.range(3), str(tmp_path))
+    path = Path(staged.inputFiles()[0].removeprefix("file:"))
+    release(staged, stored)
+    assert not path.exists() and stored.count() == 3
+
+
 def test_actions_side_by_side_stay_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")
