@@ -9,13 +9,12 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.sql import double
 from footreach.operators.components import connected_components
-from footreach.operators.frames import aggregate, attach, with_position
+from footreach.operators.frames import aggregate, attach, salted_join, with_position
 from footreach.operators.network import Network
 from footreach.operators.routing import DEFAULT_TILING, Catchments, Shape, Tiling, snap_catchments
 from footreach.operators.spatial import (
@@ -56,12 +55,11 @@ def cluster_stops(
     cell = f"{planar.cell_of('x', 'y', size)} AS cell"
     spots = stage(sites(stops, plane=plane).selectExpr("x", "y", cell), "stop-sites")
     near = f"{planar.cell_of('x', 'y', _NEIGHBOURHOOD_M)} AS near"
-    seekers = in_cells(spots.selectExpr("*", near), box_around("x", "y", double(link)), size, "v")
-    touches = f"v = other_cell AND {planar.in_buffer('x2 - x', 'y2 - y', link, BUFFER_SIDES)}"
-    links = seekers.where("v >= cell").join(
-        spots.toDF("x2", "y2", "other_cell"), F.expr(touches), "left_semi"
-    )
-    groups = connected_components(links.selectExpr("cell AS u", "v", "near").distinct())
+    seekers = spots.selectExpr("x", "y", "cell AS home", near)
+    seekers = in_cells(seekers, box_around("x", "y", double(link)), size).where("cell >= home")
+    touches = planar.in_buffer("x2 - x", "y2 - y", link, BUFFER_SIDES)
+    links = salted_join(seekers, spots.toDF("x2", "y2", "cell"), "cell", (), touches, "left_semi")
+    groups = connected_components(links.selectExpr("home AS u", "cell AS v", "near").distinct())
     placed = project(stops.select("stop_id", "lon", "lat"), plane).selectExpr("*", cell)
     grouped = attach(placed, groups.toDF("cell", "component"), ["cell"])
     names = aggregate(grouped, ["component"], "min(stop_id) AS cluster_id", "count(*) AS n_stops")
@@ -74,15 +72,14 @@ def catchment_houses(
     """Projected houses, once for every ``cluster_id`` whose merged buffers they are near."""
     buffer, reach = radius * BUFFER_SHARE, radius * CATCHMENT_SHARE
     size = buffer + reach
-    spots = clusters.selectExpr("cluster_id AS _cluster", "x AS _x", "y AS _y").distinct()
-    spots = in_cells(spots, box_around("_x", "_y", double(size)), size, "_cell")
-    nearby = spots.selectExpr("_cell AS cell", "_cluster AS cluster_id").distinct()
+    spots = clusters.selectExpr("cluster_id", "x AS _x", "y AS _y").distinct()
+    spots = in_cells(spots, box_around("_x", "_y", double(size)), size)
+    nearby = spots.select("cell", "cluster_id").distinct()
     located = houses.selectExpr("*", f"{planar.cell_of('x', 'y', size)} AS cell")
-    is_near = f"""cell = _cell AND cluster_id = _cluster
-        AND {planar.in_buffer("x - _x", "y - _y", size)}
+    is_near = f"""{planar.in_buffer("x - _x", "y - _y", size)}
         AND {planar.near_buffer("x - _x", "y - _y", buffer, BUFFER_SIDES, reach)}"""
-    candidates = attach(located, nearby.hint("merge"), ["cell"], "inner")
-    return candidates.join(spots.hint("merge"), F.expr(is_near), "left_semi").drop("cell")
+    candidates = stage(attach(located, nearby, ["cell"], "inner"), "cluster-candidates")
+    return salted_join(candidates, spots, "cell", ["cluster_id"], is_near, "left_semi").drop("cell")
 
 
 def cluster_counts(
@@ -134,12 +131,17 @@ def anchor_pairs(
 
 
 def batch_catchments(
-    batches: DataFrame, destinations: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
+    batches: DataFrame,
+    destinations: DataFrame,
+    network: Network,
+    radius: float = DEFAULT_RADIUS_M,
+    stacked: bool = False,
 ) -> Catchments:
     """The pairs of ``anchor_pairs``, for projected destinations, ready to be routed."""
     shape = Shape(radius, ANCHOR_BUFFER_SIDES, "anchor_x", "anchor_y")
     origins = batches.select("stop_id", "lon", "lat", "x", "y", shape.x, shape.y)
-    return snap_catchments(origins, destinations, network, shape, _tiling_for(origins, radius))
+    tiling = _tiling_for(origins, radius)
+    return snap_catchments(origins, destinations, network, shape, tiling, stacked)
 
 
 def batched_catchments(

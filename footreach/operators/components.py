@@ -5,7 +5,8 @@ long chain costs a few Spark passes instead of one per hop.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,12 +16,15 @@ from pyspark.sql import DataFrame
 
 from footreach.kernels.arrays import in_chunks, numbered
 from footreach.kernels.digraph import Digraph, component_roots, strong_roots
-from footreach.operators.frames import aggregate, attach, union_all
+from footreach.operators.frames import aggregate, attach, task_count, union_all
 from footreach.session import side_by_side
-from footreach.sources.scratch import stage, stage_and_count
+from footreach.sources.scratch import release, stage, stage_and_count
 
 CHUNK_EDGES = 1_000_000
 
+# Every bucket of labels takes its own copy of the arcs.
+_MAX_LABEL_BUCKETS = 256
+
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """(``vertex``, ``component``) for undirected edges (``u``, ``v``, ``near``).
@@ -64,20 +68,31 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 def strong_components(arcs: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """(``vertex``, ``component``) for arcs from ``u`` to ``v``; unlisted vertices stand alone.
 
-    While the graph exceeds one chunk, each vertex is labelled with the least vertex that reaches
+    No cycle leaves a weakly connected piece, so the pieces are solved side by side. One that
+    exceeds a chunk is broken up first: each vertex is labelled with the least vertex that reaches
     it and the least that it reaches. If the two agree, its component is found. Arcs between
     differently labelled vertices lie on no cycle and are dropped.
     """
     kind = arcs.schema["u"].dataType.simpleString()
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, chunk_edges):
-            names, ends = numbered(chunk["u"], chunk["v"])
-            roots = names.take(strong_roots(len(names), *ends))
-            yield pa.record_batch({"vertex": names, "component": roots})
+    def solve(piece: pa.Table) -> pa.Table:
+        names, ends = numbered(piece["u"], piece["v"])
+        return pa.table({"vertex": names, "component": names.take(strong_roots(len(names), *ends))})
 
-    arcs, found = stage(arcs.where("u != v").select("u", "v").distinct(), "arcs"), []
-    while arcs.count() > chunk_edges:
+    arcs, found = arcs.where("u != v").select("u", "v").distinct(), []
+    while True:
+        arcs = stage(arcs, "arcs")
+        pieces = connected_components(arcs.selectExpr("*", "u AS near"), chunk_edges)
+        arcs = attach(arcs, pieces.toDF("u", "piece"), ["u"])
+        arcs = attach(arcs, aggregate(arcs, ["piece"], "count(*) AS size"), ["piece"])
+        arcs, in_large_pieces = stage_and_count(arcs, "pieces", f"size > {chunk_edges}")
+        small = arcs.where(f"size BETWEEN 2 AND {chunk_edges}").select("piece", "u", "v")
+        small = small.repartition(task_count(arcs), "piece").groupBy("piece")
+        found.append(stage(small.applyInArrow(solve, f"vertex {kind}, component {kind}"), "cycles"))
+        if not in_large_pieces:
+            return union_all(found)
+
+        arcs = arcs.where(f"size > {chunk_edges}").select("u", "v")
         above = _least_ancestor(arcs).toDF("vertex", "above")
         below = _least_ancestor(arcs.toDF("v", "u")).toDF("vertex", "below")
         labels = stage(above.join(below, "vertex"), "labels")
@@ -86,15 +101,58 @@ def strong_components(arcs: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFr
         arcs = arcs.join(undecided.withColumnRenamed("vertex", "u"), "u").join(
             undecided.withColumnRenamed("vertex", "v"), ["v", "above", "below"]
         )
-        arcs = stage(arcs.select("u", "v"), "arcs")
-    rest = arcs.repartition(1).mapInArrow(solve, f"vertex {kind}, component {kind}")
-    return union_all([*found, stage(rest, "components")])
+        arcs = arcs.select("u", "v")
+
+
+def relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the vertices in the columns by their components, where they have one."""
+    for column in columns:
+        labelled = attach(rows, components.toDF(column, "_label"), [column])
+        rows = labelled.selectExpr(
+            f"* EXCEPT ({column}, _label)", f"coalesce(_label, {column}) AS {column}"
+        )
+    return rows
+
+
+@dataclass(frozen=True)
+class Condensation:
+    """A graph's strongly connected pieces, and the ``arcs`` from piece ``u`` to piece ``v``.
+
+    ``members`` has (``vertex``, ``component``); an unlisted vertex is a piece of its own.
+    """
+
+    members: DataFrame
+    arcs: DataFrame
+
+    def reached(self, goals: DataFrame, starts: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The goals to whose ``piece`` a path leads from the ``piece`` of a start of their key."""
+        apart = goals.join(starts, [*key, "piece"], "left_anti")
+        entered = self.arcs.select("v").union(starts.select("piece")).toDF("u")
+        backwards = self.arcs.join(entered, "u", "left_semi").selectExpr("v AS u", "u AS v")
+        # Two pieces with one hash could only keep a goal that might have been dropped.
+        apart = apart.selectExpr("*", "xxhash64(piece) AS label")
+        upstream = reachable(apart.selectExpr("label", "piece AS vertex"), backwards)
+        tried = apart.join(starts.withColumnRenamed("piece", "_start"), list(key))
+        led_to = tried.join(upstream.toDF("label", "_start"), ["label", "_start"], "left_semi")
+        together = goals.join(starts, [*key, "piece"], "left_semi")
+        return together.unionByName(led_to.select(*goals.columns).distinct())
+
+
+def condense(edges: DataFrame, arcs: DataFrame) -> Condensation:
+    """For two-way ``edges``, as ``connected_components`` takes them, and one-way ``arcs``."""
+    blobs = stage(connected_components(edges), "blobs")
+    arcs = stage(relabel(arcs.select("u", "v"), blobs, "u", "v").where("u != v").distinct(), "arcs")
+    cycles = strong_components(arcs)
+    members = relabel(blobs, cycles, "component").union(cycles.join(blobs, "vertex", "left_anti"))
+    between = relabel(arcs, cycles, "u", "v").where("u != v").distinct()
+    return Condensation(stage(members, "members"), stage(between, "arcs"))
 
 
 def reachable(starts: DataFrame, arcs: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Spread the BIGINT ``label`` of each start ``vertex`` along arcs from ``u`` to ``v``.
 
-    The result has each label once with every vertex that it starts at or gets to.
+    The result has each label once with every vertex that it starts at or gets to. Labels are
+    dealt into buckets, and each bucket meets each chunk of arcs in a task of its own.
     """
 
     def follow(chunk: pa.Table, seeds: pa.Table) -> pa.Table:
@@ -113,13 +171,19 @@ def reachable(starts: DataFrame, arcs: DataFrame, chunk_edges: int = CHUNK_EDGES
     frontier, chunks = found, max(math.ceil(size / chunk_edges), 1)
     # Arcs are dealt by both ends, so that a vertex with very many of them fills no chunk.
     chunk = f"pmod(xxhash64(u, v), {chunks}) AS chunk"
+    buckets, key = min(task_count(arcs), _MAX_LABEL_BUCKETS), ["chunk", "bucket"]
     while True:
         seeds = frontier.join(arcs.selectExpr("u AS vertex", chunk).distinct(), "vertex")
-        grouped = arcs.selectExpr("*", chunk).groupBy("chunk").cogroup(seeds.groupBy("chunk"))
+        seeds = seeds.selectExpr("*", f"pmod(xxhash64(label), {buckets}) AS bucket")
+        copies = arcs.selectExpr("*", chunk, f"explode(sequence(0L, {buckets - 1})) AS bucket")
+        sides = [side.repartition(max(chunks, buckets), *key) for side in (copies, seeds)]
+        grouped = sides[0].groupBy(*key).cogroup(sides[1].groupBy(*key))
+        spent = frontier, found
         frontier = stage(grouped.applyInArrow(follow, found.schema).subtract(found), "frontier")
         if chunks == 1 or frontier.isEmpty():
             return found.union(frontier)
         found = stage(found.union(frontier), "reached")
+        release(*spent)
 
 
 def _least_ancestor(arcs: DataFrame) -> DataFrame:
@@ -129,13 +193,15 @@ def _least_ancestor(arcs: DataFrame) -> DataFrame:
     """
     vertices = arcs.selectExpr("explode(array(u, v)) AS vertex").distinct()
     labels = vertices.selectExpr("vertex", "struct(xxhash64(vertex) AS draw, vertex) AS label")
+    step = labels
     while True:
         shortcuts = labels.selectExpr("label.vertex AS u", "vertex AS v")
         offers = attach(arcs.unionByName(shortcuts), labels.toDF("u", "label"), ["u"], "inner")
         offers = offers.selectExpr("v AS vertex", "label")
         both = union_all([offers, labels.selectExpr("*", "label AS previous")])
-        step = aggregate(both, ["vertex"], "min(label) AS label", "min(previous) AS previous")
-        step = stage(step, "labels")
+        lowered = aggregate(both, ["vertex"], "min(label) AS label", "min(previous) AS previous")
+        spent, step = step, stage(lowered, "labels")
+        release(spent)
         labels = step.drop("previous")
         if step.where("label != previous").isEmpty():
             return labels

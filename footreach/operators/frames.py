@@ -1,16 +1,21 @@
 """General DataFrame helpers, written to hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footreach.functions.sql import double, literal, quoted
+from footreach.functions.sql import double, quoted
 from footreach.sources.scratch import stage
 
-_MAX_SALTED_KEYS = 500
-_MAX_SALTS = 20_000
+TASK_PAIRS = 500_000
+
+# Up to this many matches per input row, sizing tasks by bytes, as Spark does, is good enough.
+_MATCHES_PER_ROW = 8
+# Beyond this, tasks get longer instead of more numerous.
+_MAX_TASKS_PER_CORE = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,32 +48,42 @@ def salted_join(
     few: DataFrame,
     key: str,
     others: Sequence[str] = (),
-    task_pairs: int = 2_000_000,
+    condition: str = "true",
+    how: str = "inner",
     counted_share: float = 1.0,
 ) -> DataFrame:
-    """A many-to-many inner join on a BIGINT ``key`` and ``others``, with its hot keys split.
+    """A many-to-many join on ``key``, ``others`` and a ``condition``, with all hot keys split.
 
     A key can have few bytes and yet billions of matches, which adaptive execution does not see.
-    So the matches are counted first. For the hottest keys, rows of ``many`` are dealt over as many
-    salts as it takes to give each about ``task_pairs``, and rows of ``few`` go to all of them.
-    If a hot key is hot on both sides, counting a ``counted_share`` of the rows finds it cheaply.
+    So the matches are counted first. For a hot key, rows of ``many`` are dealt over as many salts
+    as it takes to give each about ``TASK_PAIRS``, and rows of ``few`` go to all of them. That is
+    right for inner, left, semi and anti joins. The two sides share no columns but the keys. If a
+    hot key is hot on both sides, counting a ``counted_share`` of the rows finds it cheaply.
     """
-    sides = many.selectExpr(key, "true AS is_many").union(few.selectExpr(key, "false"))
-    on_many, on_few = (
-        f"count_if({side}is_many) / {double(counted_share)}" for side in ("", "NOT ")
-    )
-    salts = f"int(ceil(least({on_many} * {on_few} / {task_pairs}, {on_many}, {_MAX_SALTS}))) salts"
-    loads = aggregate(sides.sample(counted_share, seed=0), [key], salts).where("salts > 1")
-    hottest = loads.orderBy("salts", ascending=False).take(_MAX_SALTED_KEYS)
-    if not hottest:
-        return many.join(few.hint("merge"), [key, *others])
-    table = ", ".join(f"{literal(value)}, {count}" for value, count in hottest)
-    count, salted_key = f"coalesce(map({table})[{key}], 1)", [key, "_salt", *others]
-    tasks = max(task_count(many), min(sum(row.salts for row in hottest), _MAX_SALTS))
-    many = many.selectExpr("*", f"int(pmod(xxhash64(*), {count})) AS _salt")
-    few = few.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _salt")
-    many, few = (side.repartition(tasks, *salted_key) for side in (many, few))
-    return many.join(few.hint("merge"), salted_key).drop("_salt")
+    keys = [key, *others]
+    sides = many.selectExpr(*keys, "true AS is_many").union(few.selectExpr(*keys, "false"))
+    loads = aggregate(
+        sides.sample(counted_share, seed=0) if counted_share < 1 else sides,
+        keys,
+        f"count_if(is_many) / {double(counted_share)} AS dealt",
+        f"count_if(NOT is_many) / {double(counted_share)} AS copied",
+    ).selectExpr("*", f"ceil(least(dealt * copied / {TASK_PAIRS}, dealt)) AS _salts")
+    totals = "sum(dealt * copied)", "sum(dealt + copied)", "count_if(_salts > 1)"
+    pairs, rows, hot_keys = (total or 0 for total in loads.selectExpr(*totals).first())
+
+    if hot_keys:
+        hot = stage(loads.where("_salts > 1").select(*keys, "_salts"), "hot-keys")
+        many, few = (attach(side, hot, keys).fillna(1, "_salts") for side in (many, few))
+        many = many.selectExpr("* EXCEPT (_salts)", "pmod(xxhash64(*), _salts) AS _salt")
+        few = few.selectExpr("* EXCEPT (_salts)", "explode(sequence(0L, _salts - 1)) AS _salt")
+        keys.append("_salt")
+    if hot_keys or pairs > max(TASK_PAIRS, _MATCHES_PER_ROW * rows):
+        tasks = min(task_count(many, pairs / TASK_PAIRS), _MAX_TASKS_PER_CORE * task_count(many))
+        many, few = (side.repartition(tasks, *keys) for side in (many, few))
+    aliases = {name: f"_few_{name}" for name in keys}
+    matches = " AND ".join([*(f"{name} = {alias}" for name, alias in aliases.items()), condition])
+    joined = many.join(few.withColumnsRenamed(aliases).hint("merge"), F.expr(matches), how)
+    return joined.drop(*aliases.values(), "_salt")
 
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
@@ -121,6 +136,6 @@ def once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
-def task_count(frame: DataFrame) -> int:
-    """How many tasks to use for work that is heavy for its size in bytes."""
-    return max(frame.sparkSession.sparkContext.defaultParallelism, 2)
+def task_count(frame: DataFrame, wanted: float = 0) -> int:
+    """How many tasks to use for work that is heavy for its size: one per core at least."""
+    return max(frame.sparkSession.sparkContext.defaultParallelism, 2, math.ceil(wanted))

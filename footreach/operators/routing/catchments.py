@@ -7,9 +7,11 @@ arise there together with their routes.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footreach.functions import planar
@@ -28,7 +30,7 @@ from footreach.operators.routing.tiles import (
     tile_network,
 )
 from footreach.operators.routing.trips import WINDOW_ANSWER, settle
-from footreach.operators.snapping import SNAP_COLUMNS, snap_to_network
+from footreach.operators.snapping import SNAP_COLUMNS, snap_stacked, snap_to_network
 from footreach.operators.spatial import (
     box_around,
     cell_size_for,
@@ -124,7 +126,7 @@ class Catchments:
             f"if(origin IS NULL, NULL, {totals('port')}) AS totals",
         )
         reach = f"if(origin IS NULL, {double(shape.radius + _SLACK_M)}, 0D)"
-        tiled = in_cells(legged, box_around("x", "y", reach), graph.tiling.tile_m, "tile")
+        tiled = graph.tiling.in_tiles(legged, box_around("x", "y", reach))
         row = "pmod(hash(origin), origin_shards) * destination_shards"
         column = "pmod(hash(destination), destination_shards)"
         shards = f"""if(origin IS NULL,
@@ -141,15 +143,23 @@ def snap_catchments(
     network: Network,
     shape: Shape,
     tiling: Tiling = DEFAULT_TILING,
+    stacked: bool = False,
 ) -> Catchments:
-    """Snap those of the distinct, projected origins and destinations that are in some pair."""
+    """Snap those of the distinct, projected origins and destinations that are in some pair.
+
+    ``stacked`` says that many of them may share a position, which is then snapped only once.
+    """
+    snap = snap_stacked if stacked else snap_to_network
     spark, scope = origins.sparkSession, network.scope
     centre = [*scope, f"{shape.x} AS x", f"{shape.y} AS y"]
 
     def sites_in_range() -> DataFrame:
         centres = origins.selectExpr(*centre, "struct(*) AS origin")
-        starts = occupied_centres(centres, destinations, shape.radius, scope)
-        finishes = within_radius(destinations, centres, shape.radius, scope)
+        starts, finishes = side_by_side(
+            spark,
+            partial(occupied_centres, centres, destinations, shape.radius, scope),
+            partial(within_radius, destinations, centres, shape.radius, scope),
+        )
         starts = starts.selectExpr("origin.*", "true AS is_origin")
         return stage(union_all([starts, finishes.selectExpr("*", "false AS is_origin")]), "sites")
 
@@ -159,7 +169,7 @@ def snap_catchments(
         graph, centres = tile_network(network, tiling), sites.where("is_origin").selectExpr(*centre)
         return graph, _plan(graph, centres, sites.where("NOT is_origin"), shape.radius)
 
-    snapped, (graph, plan) = side_by_side(spark, lambda: snap_to_network(sites, network), tiled)
+    snapped, (graph, plan) = side_by_side(spark, lambda: snap(sites, network), tiled)
     return Catchments(
         graph,
         snapped.where("is_origin").select(*origins.columns, *SNAP_COLUMNS),
@@ -191,6 +201,7 @@ def _route_in_window(
 ) -> pa.Table:
     """Pair and route the points of one task. Spark applies the exact catchment afterwards."""
     starts, finishes = (points.filter(points[end].is_valid()) for end in ("origin", "destination"))
+    starts, searcher = _by_snap_point(starts)
     ends = Ends(links, starts["legs"], finishes["legs"])
     centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, finishes))
     snaps = starts["origin"].combine_chunks(), finishes["destination"].combine_chunks()
@@ -210,7 +221,7 @@ def _route_in_window(
         return [column[kept] for column in trips]
 
     pairs = pairs_within(centres, places, shape.radius + _SLACK_M)
-    runs = [contenders(start, end, *ends.route(start, end)) for start, end in pairs]
+    runs = [contenders(start, end, *ends.route(searcher[start], end)) for start, end in pairs]
     start, end, cost, is_final = contenders(*map(np.concatenate, zip(*runs, strict=True)))
     return pa.table(
         {
@@ -220,3 +231,13 @@ def _route_in_window(
             "is_final": is_final,
         }
     )
+
+
+def _by_snap_point(starts: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Origins sorted by snap point, and for each the first one there, whose search it shares."""
+    origins = starts["origin"].combine_chunks()
+    parts = (origins.field(name).cast(pa.string()) for name in ("way_id", "seq", "fraction"))
+    keys = pc.binary_join_element_wise(*parts, "/", null_handling="replace")
+    spots = keys.dictionary_encode().indices.to_numpy()
+    order = np.argsort(spots, kind="stable")
+    return starts.take(order), np.searchsorted(spots[order], spots[order])

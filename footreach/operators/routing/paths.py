@@ -62,7 +62,7 @@ def _traced(graph: TiledGraph, routes: DataFrame) -> DataFrame:
         return traced
     complete, straying = traced.where("is_complete"), traced.where("NOT is_complete")
     straying = straying.select(*routes.columns)
-    if graph.room > 1:
+    if graph.can_widen:
         return complete.unionByName(_traced(graph.widened(), straying))
     trips = with_legs(graph, straying, with_tiles=True)
     trips = stage(trips.selectExpr("*", f"{snap_key('destination')} AS target"), "trips")

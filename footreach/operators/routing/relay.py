@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from footreach.kernels.arrays import floats, numbered, sorted_distinct
 from footreach.kernels.digraph import Block, Digraph, Goals, Legs, Seeds
 from footreach.kernels.window import Window, as_costs, cost_columns
+from footreach.operators.components import relabel
 from footreach.operators.frames import aggregate, union_all
 from footreach.operators.routing.tiles import Kernel, Plan, TiledGraph, extended_schema
-from footreach.sources.scratch import stage, stage_and_count
+from footreach.sources.scratch import release, stage, stage_and_count
 
 # Searches still running after this many steps are checked for goals that they can never reach.
 _STEPS_BEFORE_PRUNING = 2
@@ -52,11 +53,12 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
 
     seeds = seeds if is_tagged else seeds.selectExpr("*", "0L AS tag")
     seeds, size = stage_and_count(_least(seeds, key, [*_LABEL, "tile"]), "frontier")
-    frontier, known = seeds, []
+    frontier, known, spent = seeds, [], []
     for steps in itertools.count(1):
         labels = _search_step(graph, frontier, size, goals, kernel)
         found, at_borders = stage_and_count(labels, "labels", "tile IS NOT NULL")
         known += [frontier.drop("tile"), found.where("tile IS NULL").drop("tile")]
+        spent += [found] if frontier is seeds else [found, frontier]
         if not at_borders:
             break
         # Known labels have no tile and nulls sort first, so an offer has to be strictly better.
@@ -67,12 +69,15 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
         if not size:
             break
         if has_targets:
-            lowered = _with_lower_caps(goals, found, key)
+            earlier, lowered = goals, _with_lower_caps(goals, found, key)
             goals, unreached = stage_and_count(lowered, "goals", "cap_ms IS NULL")
+            spent += [earlier] if steps > 1 else []
             if unreached and steps == _STEPS_BEFORE_PRUNING:
-                goals = stage(_on_same_piece(graph, goals, seeds), "goals")
+                goals = stage(_reachable_goals(graph, goals, seeds), "goals")
         if steps % _STEPS_BETWEEN_COMPACTIONS == 0:
             known = [stage(_least(union_all(known), key, _LABEL), "labels")]
+            release(*spent)
+            spent = known.copy()
     return _least(union_all(known), key, _LABEL)
 
 
@@ -87,16 +92,17 @@ def _with_lower_caps(goals: DataFrame, labels: DataFrame, key: Sequence[str]) ->
     return aggregate(goals.unionByName(reached), key, "min(cap_ms) AS cap_ms")
 
 
-def _on_same_piece(graph: TiledGraph, goals: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Drop goals cut off from their source, which would make it search its whole piece."""
+def _reachable_goals(graph: TiledGraph, goals: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Drop goals on an island or in a one-way pocket, for which a source would search on and on."""
 
     def located(frame: DataFrame) -> DataFrame:
-        named = frame.selectExpr("*", f"{graph.unique_name('vertex')} AS name")
-        pieces = named.join(graph.pieces, "name", "left")
-        return pieces.selectExpr(*frame.columns, "coalesce(piece, name) AS piece")
+        named = frame.selectExpr("*", f"{graph.unique_name('vertex')} AS piece")
+        return stage(relabel(named, graph.pieces.members, "piece"), "pieces")
 
-    key = ["source", "piece", *graph.scope]
-    return located(goals).join(located(seeds), key, "left_semi").drop("piece")
+    key = ["source", *graph.scope]
+    open_goals, starts = located(goals.where("cap_ms IS NULL")), located(seeds)
+    reached = graph.pieces.reached(open_goals, starts.select(*key, "piece"), key)
+    return goals.where("cap_ms IS NOT NULL").unionByName(reached.drop("piece"))
 
 
 def _search_step(

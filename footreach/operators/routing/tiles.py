@@ -1,20 +1,23 @@
 """Cutting a graph, and the searches on it, into tasks of bounded size.
 
 A window is a square tile of the plane plus a halo, and holds every link with an end inside it.
+Tiles form a quadtree: one whose window is too full is split, and the others keep their size.
 None of the sizes here affects a result, only how the work is spread.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footreach.functions import planar
-from footreach.functions.sql import double
-from footreach.operators.components import connected_components
+from footreach.functions.sql import double, literal
+from footreach.operators.components import Condensation, condense
 from footreach.operators.frames import aggregate, task_count
 from footreach.operators.network import Network
 from footreach.operators.routing.graph import Graph, build_graph, leg_fields
@@ -27,15 +30,21 @@ _OUTPUT_BATCH_ROWS = 10_000
 _TASKS_PER_CORE = 4
 _MIN_SHARDS_PER_TASK = 4
 _MAX_SHARDS_PER_TASK = 64
-_SCALES = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0)
+# A tile of level k has 2^-k of the usual side. The level is kept in the top bits of a tile's id.
+_WIDEST_LEVEL = -3
+_LEVEL_UNIT = 1 << 58
+_SMALLEST_TILE_M = 2.0
+_SIDES = "array(array(-1, -1), array(-1, 1), array(1, -1), array(1, 1))"
 
 
 @dataclass(frozen=True)
 class Tiling:
     """Window sizes, and the most that one task should be given.
 
-    Windows shrink, down to a quarter of this size, if one would have more than ``max_links``.
-    A tile with more origins, destinations or pairs than allowed is shared among several tasks.
+    A tile whose window would have more than ``max_links`` is replaced by its four quarters, each
+    with half the halo. A tile with more origins, destinations or pairs than allowed is shared among
+    several tasks. ``tile_network`` fills in the ids of the ``split`` tiles; per level there are at
+    most eight of them for every ``max_links`` links of the network.
     """
 
     tile_m: float = 8000.0
@@ -44,6 +53,8 @@ class Tiling:
     max_origins: int = 2048
     max_destinations: int = 200_000
     max_pairs: int = 500_000
+    top_level: int = 0
+    split: frozenset[int] = frozenset()
 
     def __post_init__(self) -> None:
         if not 0 <= 2 * self.halo_m < self.tile_m:
@@ -54,13 +65,70 @@ class Tiling:
 
     def home(self, x: str, y: str) -> str:
         """The tile that holds a position."""
-        return planar.cell_of(x, y, self.tile_m)
+        top = self.tile(x, y, self.top_level)
+        if len(self._levels) == 1:
+            return top
+        nested = f"transform({self._level_list}, level -> {self.tile(x, y, 'level')})"
+        unsplit = f"filter({nested}, one -> NOT {self._is_split('one')})"
+        return f"if({self._is_split(top)}, {unsplit}[0], {top})"
 
     def windows(self, x: str, y: str) -> str:
         """The tiles whose windows hold a position, possibly with repeats."""
-        halo = double(self.halo_m)
-        corners = (self.home(f"{x} {dx} {halo}", f"{y} {dy} {halo}") for dx in "-+" for dy in "-+")
-        return f"array({', '.join(corners)})"
+        top = self.windows_at(x, y, self.top_level)
+        if len(self._levels) == 1:
+            return top
+        halo = self._halo("level")
+        corner = f"{x} + side[0] * {halo}", f"{y} + side[1] * {halo}"
+        tile, parent = (self.tile(*corner, level) for level in ("level", "(level - 1)"))
+        exists = f"(level = {self.top_level} OR {self._is_split(parent)})"
+        in_use = f"if({exists} AND NOT {self._is_split(tile)}, {tile}, NULL)"
+        nested = f"transform({self._level_list}, level -> transform({_SIDES}, side -> {in_use}))"
+        is_dense = f"exists({top}, one -> {self._is_split('one')})"
+        return f"if({is_dense}, array_compact(flatten({nested})), {top})"
+
+    def tile(self, x: str, y: str, level: int | str) -> str:
+        """The tile of one level that holds a position, whether or not it is in use."""
+        size = f"({double(self.tile_m)} / pow(2, {level}))"
+        cell = planar.cell_id(f"floor(({x}) / {size})", f"floor(({y}) / {size})")
+        return f"({cell} + {level} * {literal(_LEVEL_UNIT)})"
+
+    def windows_at(self, x: str, y: str, level: int) -> str:
+        """``windows`` as if all tiles were of one level."""
+        halo = self._halo(level)
+        corners = ((f"{x} {dx} {halo}", f"{y} {dy} {halo}") for dx in "-+" for dy in "-+")
+        return f"array({', '.join(self.tile(*corner, level) for corner in corners)})"
+
+    def in_tiles(self, frame: DataFrame, box: Sequence[str]) -> DataFrame:
+        """Repeat each row for every ``tile`` that its box (west, south, east, north) touches."""
+        for level in self._levels:
+            size = double(self.tile_m / 2**level)
+            west, south, east, north = (f"floor(({side}) / {size})" for side in box)
+            tile = f"{planar.cell_id('_column', '_row')} + {literal(level * _LEVEL_UNIT)}"
+            descends = self._is_split("tile")
+            for axis, low, high in (("_column", west, east), ("_row", south, north)):
+                places = f"sequence({low}, {high})"
+                if level > self.top_level:
+                    halves = f"sequence(greatest({low}, 2 * {axis}), least({high}, 2 * {axis} + 1))"
+                    places = f"if({descends}, {halves}, array(0L))"
+                frame = frame.withColumn(axis, F.explode(F.expr(places)))
+            tile = tile if level == self.top_level else f"if({descends}, {tile}, tile)"
+            frame = frame.withColumn("tile", F.expr(tile))
+        return frame.drop("_column", "_row")
+
+    @property
+    def _levels(self) -> range:
+        finest = max((_level_of(tile) + 1 for tile in self.split), default=self.top_level)
+        return range(self.top_level, max(finest, self.top_level) + 1)
+
+    @property
+    def _level_list(self) -> str:
+        return f"sequence({self._levels[0]}, {self._levels[-1]})"
+
+    def _halo(self, level: int | str) -> str:
+        return f"({double(self.halo_m)} / pow(2, {level}))"
+
+    def _is_split(self, tile: str) -> str:
+        return f"({tile} IN ({', '.join(map(literal, sorted(self.split)))}))"
 
     def shards(self, origins: str, destinations: str, pairs: str) -> list[str]:
         """Columns that say into how many groups a tile's origins and destinations are cut."""
@@ -98,14 +166,12 @@ class Plan:
 class TiledGraph:
     """A graph with its windows, searched with or against the direction of travel.
 
-    ``room`` is the factor by which the windows could grow and still fit in a task. ``crowded``
-    lists those that are too large even at the least size, with the number of ``parts`` over which
-    their links are dealt.
+    ``crowded`` lists the windows that are too full even at a few metres across, which takes one
+    huge junction, with the number of ``parts`` over which their links are dealt.
     """
 
     graph: Graph
     tiling: Tiling
-    room: float = 1.0
     crowded: DataFrame | None = None
     backwards: bool = False
 
@@ -117,9 +183,13 @@ class TiledGraph:
         """The graph on which a search from an origin finds the routes that lead to that origin."""
         return replace(self, backwards=not self.backwards)
 
+    @property
+    def can_widen(self) -> bool:
+        return self.tiling.top_level > _WIDEST_LEVEL
+
     def widened(self) -> "TiledGraph":
         """The graph with the largest windows that fit, which long searches seldom leave."""
-        return replace(self, tiling=self.tiling.scaled(self.room), room=1.0)
+        return replace(self, tiling=replace(self.tiling, top_level=_WIDEST_LEVEL))
 
     def legs(self, port: str, fraction: str, of_origin: bool, with_tiles: bool = False) -> str:
         """The two legs by which a search leaves an origin, or gets to a destination."""
@@ -183,24 +253,19 @@ class TiledGraph:
         return links.cogroup(work).applyInArrow(in_batches, schema)
 
     @cached_property
-    def pieces(self) -> DataFrame:
-        """Each vertex's unique ``name`` and ``piece``: no route leads from one piece into another.
-
-        Vertices that no link leaves, such as barriers, join nothing and are not listed.
-        """
-        links, scope = self.graph.links, self.scope
-        exits = links.selectExpr(
-            *scope, "stack(2, tail, forward_ms, head, backward_ms) AS (vertex, weight_ms)"
-        ).where("weight_ms IS NOT NULL")
-        for end in ("tail", "head"):
-            passable = exits.selectExpr(*scope, f"vertex AS {end}")
-            links = links.join(passable, [end, *scope], "left_semi")
-        edges = links.selectExpr(
-            f"{self.unique_name('tail')} AS u",
-            f"{self.unique_name('head')} AS v",
-            f"{self.tiling.home('x1', 'y1')} AS near",
+    def pieces(self) -> Condensation:
+        """The parts of the graph within which every vertex reaches every other, by unique name."""
+        links = self.graph.links.selectExpr(
+            *self.scope, *self.link_columns(), f"{self.tiling.tile('x1', 'y1', 0)} AS near"
         )
-        return stage(connected_components(edges).toDF("name", "piece"), "pieces")
+        tail, head = self.unique_name("tail"), self.unique_name("head")
+        arcs = links.where("coalesce(forward_ms, backward_ms) IS NOT NULL").selectExpr(
+            f"if(forward_ms IS NULL, {head}, {tail}) AS u",
+            f"if(forward_ms IS NULL, {tail}, {head}) AS v",
+            "forward_ms + backward_ms IS NOT NULL AS is_two_way",
+            "near",
+        )
+        return condense(arcs.where("is_two_way"), arcs.where("NOT is_two_way"))
 
     def unique_name(self, vertex: str) -> str:
         """A vertex's name among the vertices of all scopes."""
@@ -215,30 +280,42 @@ class TiledGraph:
 
 
 def tile_network(network: Network, tiling: Tiling = DEFAULT_TILING) -> TiledGraph:
-    """Prepare a network for routing, with tiles small enough for its densest place."""
+    """Prepare a network for routing, with smaller tiles where, and only where, it is dense."""
     graph = build_graph(network.staged())
-    fitting = _SCALES if graph.links.count() <= tiling.max_links else _fitting_scales(graph, tiling)
-    if fitting:
-        scale = min(max(fitting), 1.0)
-        return TiledGraph(graph, tiling.scaled(scale), room=max(fitting) / scale)
-    tiling = tiling.scaled(min(_SCALES))
+    if graph.links.count() <= tiling.max_links:
+        return TiledGraph(graph, tiling)
+    finest = max(math.floor(math.log2(tiling.tile_m / _SMALLEST_TILE_M)), 0)
+    crowded = _crowded_windows(graph.links, graph.scope, tiling, range(_WIDEST_LEVEL, 1))
+    dense = crowded.where("level = 0").select("tile").distinct()
+    if finest and not dense.isEmpty():
+        # A window lies within its parent's, so only the links of crowded windows are counted on.
+        inside = links_by_window(graph.links, tiling).join(dense, "tile", "left_semi")
+        inside = inside.select(*graph.links.columns).distinct()
+        crowded = crowded.union(_crowded_windows(inside, graph.scope, tiling, range(1, finest + 1)))
+    tiles = {row.tile for row in crowded.select("tile").distinct().collect()}
+    split = frozenset(tile for tile in tiles if _level_of(tile) < finest)
+    dealt = crowded.where(f"level = {finest}").drop("level") if tiles - split else None
+    return TiledGraph(graph, replace(tiling, split=split), dealt)
+
+
+def _crowded_windows(
+    links: DataFrame, scope: Sequence[str], tiling: Tiling, levels: range
+) -> DataFrame:
+    """The windows of these levels with too many links, and how many ``parts`` those would fill."""
+
+    def holding(level: int) -> str:
+        ends = (tiling.windows_at(f"x{end}", f"y{end}", level) for end in (1, 2))
+        return f"{level}, array_union({', '.join(ends)})"
+
+    by_level = f"stack({len(levels)}, {', '.join(map(holding, levels))}) AS (level, tiles)"
+    held = links.selectExpr(*scope, by_level).selectExpr(*scope, "level", "explode(tiles) AS tile")
     parts = f"int(ceil(count(*) / {tiling.max_links})) AS parts"
-    sizes = aggregate(links_by_window(graph.links, tiling), ["tile", *graph.scope], parts)
-    return TiledGraph(graph, tiling, crowded=stage(sizes.where("parts > 1"), "crowded-windows"))
-
-
-def _fitting_scales(graph: Graph, tiling: Tiling) -> list[float]:
-    """The scales at which no window is too large, from one count of links on a fine grid."""
-    cell = double(tiling.tile_m * min(_SCALES) / 4)
-    tail, head = (f"struct(floor(x{n} / {cell}) AS i, floor(y{n} / {cell}) AS j)" for n in (1, 2))
-    ends = graph.links.selectExpr(*graph.scope, f"inline(array_distinct(array({tail}, {head})))")
-    counts = aggregate(ends, ["i", "j", *graph.scope], "count(*) AS links")
-    scaled = counts.selectExpr("*", f"explode(array({', '.join(map(double, _SCALES))})) AS scale")
-    windows = tiling.windows(*(f"({index} + 0.5D) * {cell} / scale" for index in "ij"))
-    tiled = scaled.selectExpr("*", f"explode(array_distinct({windows})) AS tile")
-    sizes = aggregate(tiled, ["scale", "tile", *graph.scope], "sum(links) AS links")
-    largest = aggregate(sizes, ["scale"], "max(links) AS links").collect()
-    return [scale for scale, links in largest if links <= tiling.max_links]
+    sizes = aggregate(held, ["tile", *scope, "level"], parts)
+    return stage(sizes.where("parts > 1"), "crowded-windows")
+
+
+def _level_of(tile: int) -> int:
+    return (tile + _LEVEL_UNIT // 2) // _LEVEL_UNIT
 
 
 def links_by_window(links: DataFrame, tiling: Tiling) -> DataFrame:

@@ -109,7 +109,7 @@ def settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataF
     if not doubts:
         return final
     pending = answers.where("NOT is_final").select(*graph.scope, "unproven.*")
-    if graph.room > 1:
+    if graph.can_widen:
         retried = route_pairs(graph.widened(), pending.drop("weight_ms", "length_mm"), columns)
         return final.unionByName(retried)
     relayed = _relay_pairs(graph, stage(pending, "unproven-pairs"))

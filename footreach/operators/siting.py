@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame
 from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import haversine_m, metres
-from footreach.operators.frames import aggregate, attach, top_rows, union_all
+from footreach.operators.frames import aggregate, attach, salted_join, top_rows, union_all
 from footreach.operators.kmeans import kmeans
 from footreach.operators.network import Network
 from footreach.operators.rankings import HOUSEHOLDS, best_stops
 from footreach.operators.routing import nodes_within, route_pairs
-from footreach.operators.snapping import snap_to_network
+from footreach.operators.snapping import snap_stacked
 from footreach.operators.spatial import (
     DEFAULT_RADIUS_M,
     in_neighbourhood,
@@ -56,20 +56,19 @@ def new_stop_sites(
     demand = stage(_uncovered(houses, stops, radius, network.plane, *HOUSEHOLDS), "demand")
     near = in_neighbourhood(ends, demand, radius)
     places = stage(aggregate(near, ["x", "y"], "min(node_id) AS node_id"), "sites")
-    chosen = []
+    gains, chosen = _coverage(demand, places, radius), []
     for pick in range(1, picks + 1):
-        covers = radius_join(demand, places, radius).select(
-            "centre.town_id", "centre.n_houses", "centre.residents", "point.*"
-        )
-        gains = aggregate(
-            covers,
-            ["town_id", "node_id", "x", "y"],
-            "sum(n_houses) AS n_houses",
-            "sum(residents) AS residents",
-        )
+        if chosen:
+            # Only the demand that the last pick took is joined with the nodes again.
+            taken = within_radius(demand, chosen[-1], radius, ["town_id"])
+            demand = within_radius(demand, chosen[-1], radius, ["town_id"], "left_anti")
+            lost = taken.withColumns({name: -taken[name] for name in ("n_houses", "residents")})
+            gains = gains.unionByName(_coverage(lost, places, radius))
+        totals = "sum(n_houses) AS n_houses", "sum(residents) AS residents"
+        gains = aggregate(gains, ["town_id", "node_id", "x", "y"], *totals)
+        gains = stage(gains.where("n_houses > 0"), "gains")
         best = top_rows(gains, ["town_id"], "n_houses DESC, node_id", 1)
         chosen.append(stage(best.selectExpr("*", f"{pick} AS pick"), "picks"))
-        demand = within_radius(demand, chosen[-1], radius, ["town_id"], "left_anti")
     return union_all(chosen).select("town_id", "pick", "node_id", "n_houses", "residents")
 
 
@@ -101,8 +100,8 @@ def relocate_stops(
     def options() -> DataFrame:
         nodes = network.nodes().where("startpoint").select("node_id", "lon", "lat", "x", "y")
         near = nodes_within(catchments.graph, catchments.origins, "stop_id", max_shift_ms)
-        snapped = snap_to_network(near.select("stop_id", "node_id").join(nodes, "node_id"), network)
-        return snapped.selectExpr("stop_id", "struct(*) AS origin")
+        snapped = snap_stacked(near.select("stop_id", "node_id").join(nodes, "node_id"), network)
+        return stage(snapped.selectExpr("stop_id", "struct(*) AS origin"), "options")
 
     clients, candidates = side_by_side(houses.sparkSession, served, options)
     total = "sum(double(distance_mm) * residents)"
@@ -115,7 +114,8 @@ def relocate_stops(
         f"{total} AS before_mm",
     )
     in_range = planar.in_buffer("destination.x - origin.x", "destination.y - origin.y", radius)
-    trials = clients.join(candidates, "stop_id").where(in_range).select("origin", "destination")
+    trials = salted_join(clients, candidates, "stop_id", (), in_range)
+    trials = trials.select("origin", "destination")
     site = ["origin.stop_id", "origin.node_id", "origin.lon AS new_lon", "origin.lat AS new_lat"]
     walks = route_pairs(catchments.graph, trials, [*site, "destination.residents", "distance_mm"])
     outcomes = aggregate(
@@ -142,6 +142,12 @@ def relocate_stops(
     )
 
 
+def _coverage(demand: DataFrame, places: DataFrame, radius: float) -> DataFrame:
+    """Each place with the houses and residents of every demand site in its radius."""
+    covers = radius_join(demand, places, radius)
+    return covers.select("centre.town_id", "centre.n_houses", "centre.residents", "point.*")
+
+
 def _uncovered(
     houses: DataFrame, stops: DataFrame, radius: float, plane: Albers, *measures: str
 ) -> DataFrame:

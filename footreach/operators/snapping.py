@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footreach.functions import planar
 from footreach.functions.geodesy import METRES_PER_DEGREE, haversine_mm, quantize
 from footreach.functions.sql import clamp, double
-from footreach.operators.frames import aggregate, salted_join, task_count, union_all
+from footreach.operators.frames import aggregate, attach, salted_join, task_count, union_all
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
 from footreach.operators.spatial import box_around, in_cells
@@ -34,8 +33,6 @@ _SEGMENT_BOX = (
 _CELL_ASPECT = 1.5
 # Nearer to a pole than this, a reach spans too many cells for a grid search.
 _MAX_GRID_LATITUDE = 85.0
-# A point looks into about 5 cells and at most 18, so this many make a broadcast of tens of MB.
-_FEW_POINTS = 20_000
 # Long segments are cut, step by step, into pieces of these sizes.
 _PIECE_DEGREES = (0.5, 0.02)
 
@@ -52,11 +49,11 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
         "seq",
         *(f"{axis}{end}" for end in (1, 2) for axis in ("lon", "lat", "x", "y")),
     )
-    columns, snapped, remaining = points.columns, [], None
+    columns, snapped = points.columns, []
     stretches = _stretches_near(points, segments)
     for reach in _REACHES_M:
         is_final = f"coalesce(snap_mm < {double(reach * 1000 - 1)}, false)"
-        candidates = _candidates_within(points, remaining, stretches, reach, network)
+        candidates = _candidates_within(points, stretches, reach, network)
         closest = _closest(candidates, columns)
         tried, remaining = stage_and_count(closest, "snaps", f"NOT {is_final}")
         if not remaining:
@@ -68,6 +65,13 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
     return union_all([*snapped, stage(_closest(union_all([candidates, points]), columns), "snaps")])
 
 
+def snap_stacked(points: DataFrame, network: Network) -> DataFrame:
+    """``snap_to_network`` for placed points that may share positions; each is snapped once."""
+    position = ["lon", "lat", *network.scope]
+    distinct = stage(points.select(*position).distinct(), "positions")
+    return attach(points, snap_to_network(distinct, network), position)
+
+
 def _probes(points: DataFrame, network: Network) -> DataFrame:
     """The points with their rounded position, in degrees and on the plane."""
     rounded = points.selectExpr("*", f"{quantize('lon')} AS _lon", f"{quantize('lat')} AS _lat")
@@ -75,14 +79,14 @@ def _probes(points: DataFrame, network: Network) -> DataFrame:
 
 
 def _candidates_within(
-    points: DataFrame, count: int | None, stretches: DataFrame, reach_m: float, network: Network
+    points: DataFrame, stretches: DataFrame, reach_m: float, network: Network
 ) -> DataFrame:
     """Each point with all segments that may pass within reach of it, or else with nulls.
 
     The grid is in degrees, in which snap points are interpolated. Points whose reach would wrap
-    around a pole or the antimeridian get no segments here. ``count`` is the number of points that
-    a shorter reach has left over. Each meets many segments: a few such points are sent to the
-    segments, which saves shuffling those, and more are salted where they crowd.
+    around a pole or the antimeridian get no segments here. Segments are first cut down to the
+    cells that points look into. That table is staged, so Spark knows its true size and, if it is
+    small, sends it to the segments: those far from all points are then never shuffled.
     """
     reach = reach_m / METRES_PER_DEGREE
     high, aspect = double(reach), double(_CELL_ASPECT)
@@ -95,20 +99,14 @@ def _candidates_within(
         f"(_lon + _wide) / {aspect}",
         f"_lat + {high}",
     )
-    probes, key = in_cells(probes, box, 2 * reach), ["cell", *network.scope]
+    probes = in_cells(probes, box, 2 * reach)
     crossings = _cells_crossed(stretches, 2 * reach * _CELL_ASPECT, 2 * reach)
     west, south, east, north = _SEGMENT_BOX
     in_reach = f"""_wide > 0 AND _lat >= {south} - {high} AND _lat <= {north} + {high}
         AND _lon >= {west} - _wide AND _lon <= {east} + _wide"""
-    if count is None:
-        renamed = crossings.withColumnsRenamed({name: f"_{name}" for name in key})
-        matches = " AND ".join([*(f"{name} = _{name}" for name in key), in_reach])
-        return probes.join(renamed.hint("merge"), F.expr(matches), "left")
-    if count <= _FEW_POINTS:
-        in_same_cell = crossings.join(F.broadcast(probes), key)
-    else:
-        in_same_cell = salted_join(probes, crossings, "cell", network.scope)
-    return union_all([in_same_cell.where(in_reach), points])
+    occupied = stage(probes.select("cell").distinct(), "occupied-cells")
+    crossings = crossings.join(occupied, "cell", "left_semi")
+    return salted_join(probes, crossings, "cell", network.scope, in_reach, "left")
 
 
 def _stretches_near(points: DataFrame, segments: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers, Crs
@@ -124,9 +123,9 @@ def within_radius(
     """
     size = cell_size_for(radius)
     around = box_around("_x", "_y", double(radius))
-    right = in_cells(_underscored(centres, scope), around, size, "_cell")
+    right = in_cells(_underscored(centres, scope), around, size)
     left = points.selectExpr("*", f"{planar.cell_of('x', 'y', size)} AS cell")
-    return left.join(right.hint("merge"), _is_near(radius, scope), how).drop("cell")
+    return salted_join(left, right, "cell", scope, _is_near(radius), how).drop("cell")
 
 
 def occupied_centres(
@@ -135,8 +134,8 @@ def occupied_centres(
     """The distinct centres that have a point within ``radius``: ``within_radius`` turned around."""
     size = cell_size_for(radius)
     left = in_cells(centres, box_around("x", "y", double(radius)), size)
-    right = _underscored(points, scope).selectExpr("*", f"{planar.cell_of('_x', '_y', size)} _cell")
-    matched = left.join(right.hint("merge"), _is_near(radius, scope), "left_semi")
+    right = _underscored(points, scope).selectExpr("*", f"{planar.cell_of('_x', '_y', size)} cell")
+    matched = salted_join(left, right, "cell", scope, _is_near(radius), "left_semi")
     return matched.drop("cell").distinct()
 
 
@@ -175,10 +174,9 @@ def stop_house_pairs(
 
 
 def _underscored(points: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return points.selectExpr(*(f"{name} AS _{name}" for name in ("x", "y", *scope)))
+    return points.selectExpr("x AS _x", "y AS _y", *scope)
 
 
-def _is_near(radius: float, scope: Sequence[str]) -> Column:
+def _is_near(radius: float) -> str:
     """The join condition between points and underscored points."""
-    same = [f"{name} = _{name}" for name in ("cell", *scope)]
-    return F.expr(" AND ".join([*same, planar.in_buffer("x - _x", "y - _y", radius)]))
+    return planar.in_buffer("x - _x", "y - _y", radius)

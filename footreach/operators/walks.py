@@ -6,15 +6,29 @@ back to single houses by ``lon`` and ``lat``.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from footreach.functions.geodesy import metres, metres_or_infinity
+from footreach.functions.geodesy import is_placed, metres, metres_or_infinity
 from footreach.functions.sql import quoted
-from footreach.operators.frames import attach
+from footreach.operators.frames import aggregate, attach
 from footreach.operators.network import Network
-from footreach.operators.routing import DEFAULT_TILING, Catchments, Shape, Tiling, snap_catchments
+from footreach.operators.routing import (
+    DEFAULT_TILING,
+    DESTINATION_POSITION,
+    Catchments,
+    Shape,
+    Tiling,
+    route_pairs,
+    snap_catchments,
+    tile_network,
+)
+from footreach.operators.snapping import snap_stacked
 from footreach.operators.spatial import DEFAULT_RADIUS_M, project, sites
+from footreach.operators.validation import as_features
+from footreach.session import side_by_side
+from footreach.sources.scratch import stage
 
 PER_STOP_BUFFER_SIDES = 64
 
@@ -46,7 +60,7 @@ def pair_catchments(
         project(points.select(*network.scope, key, "lon", "lat"), network.plane)
         for points, key in ((stops, "stop_id"), (houses, "house_id"))
     )
-    return snap_catchments(origins, destinations, network, Shape(radius))
+    return snap_catchments(origins, destinations, network, Shape(radius), stacked=True)
 
 
 def with_min_distance(houses: DataFrame, catchments: Catchments) -> DataFrame:
@@ -94,12 +108,66 @@ def compact_distances(
     )
 
 
+def house_lines(
+    houses: DataFrame, stops: DataFrame, network: Network, max_distance: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """``compact_distances`` explained: each house with its first candidate and its best one.
+
+    The house is at (``lon1``, ``lat1``) and its candidate of least id, ``line_stop_id``, at
+    (``lon2``, ``lat2``). ``line_distance`` is the walk from that stop, and ``distance`` the
+    shortest of all, which starts at ``best_stop_id``.
+    """
+    catchments = stop_catchments(houses, stops, network, max_distance, PER_STOP_BUFFER_SIDES)
+    walk = "struct(origin.stop_id, origin.lon, origin.lat, distance_mm) AS walk"
+    chosen = aggregate(
+        catchments.walks(*DESTINATION_POSITION, walk),
+        catchments.position,
+        "min(walk) AS line",
+        "min(struct(walk.distance_mm, walk.stop_id)) FILTER (WHERE walk.distance_mm >= 0) AS best",
+    )
+    located = houses.select("house_id", *catchments.position)
+    return attach(located, chosen, catchments.position).selectExpr(
+        *network.scope,
+        "house_id AS destination",
+        *(f"if({is_placed()}, {axis}, NULL) AS {axis}1" for axis in ("lon", "lat")),
+        "line.lon AS lon2",
+        "line.lat AS lat2",
+        "line.stop_id AS line_stop_id",
+        f"{metres('line.distance_mm')} AS line_distance",
+        "best.stop_id AS best_stop_id",
+        f"if(line IS NULL, double('inf'), {metres('best.distance_mm')}) AS distance",
+    )
+
+
+def given_walks(
+    pairs: DataFrame, houses: DataFrame, stops: DataFrame, network: Network
+) -> DataFrame:
+    """``distance_mm`` of distinct pairs of ``stop_id`` and ``house_id``, however far apart.
+
+    It is null without a route. A pair with an unknown or unplaced point gives no row.
+    """
+    network = network.staged()
+    named = pairs.selectExpr("stack(2, 'stop', stop_id, 'house', house_id) AS (layer, feature_id)")
+    points = as_features(houses, stops).join(named.distinct(), ["layer", "feature_id"], "left_semi")
+    snapped, graph = side_by_side(
+        pairs.sparkSession,
+        lambda: stage(snap_stacked(project(points, network.plane), network), "snaps"),
+        partial(tile_network, network),
+    )
+    for layer, end in (("stop", "origin"), ("house", "destination")):
+        own = snapped.where(f"layer = '{layer}'").drop("layer")
+        own = own.selectExpr(f"feature_id AS {layer}_id", f"struct(*) AS {end}")
+        pairs = attach(pairs, own, [f"{layer}_id"], "inner")
+    ids = "origin.feature_id AS stop_id", "destination.feature_id AS house_id"
+    return route_pairs(graph, pairs.select("origin", "destination"), [*ids, "distance_mm"])
+
+
 def stop_transfers(
     stops: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
 ) -> DataFrame:
     """The walk between every ordered pair of different stops within ``radius``."""
     placed = project(stops.select(*network.scope, "stop_id", "lon", "lat"), network.plane)
-    walks = snap_catchments(placed, placed, network, Shape(radius)).walks(
+    walks = snap_catchments(placed, placed, network, Shape(radius), stacked=True).walks(
         "origin.stop_id AS from_stop_id",
         "destination.stop_id AS to_stop_id",
         "straight_m",

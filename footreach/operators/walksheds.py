@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from footreach.functions.sql import double
 from footreach.kernels.rings import outline_cells
-from footreach.operators.frames import aggregate, attach
+from footreach.operators.frames import aggregate, attach, salted_join
 from footreach.operators.network import Network
 from footreach.operators.outlines import draw_outlines
 from footreach.operators.routing import (
@@ -20,6 +20,7 @@ from footreach.operators.routing import (
 from footreach.operators.routing.graph import toll_ms
 from footreach.operators.snapping import snap_to_network
 from footreach.operators.spatial import sites
+from footreach.sources.scratch import stage
 
 MINUTE_MS = 60_000
 
@@ -95,7 +96,7 @@ def _per_stop(rows: DataFrame, stops: DataFrame, origins: DataFrame, network: Ne
     """Repeat the rows of each site for all stops there."""
     position, key = ["lon", "lat", *network.scope], [*network.scope, "site_id"]
     members = attach(stops.select("stop_id", *position), origins, position).select(*key, "stop_id")
-    return members.join(rows.hint("merge"), key).drop("site_id")
+    return salted_join(members, stage(rows, "by-site"), "site_id", network.scope).drop("site_id")
 
 
 def _stretches(origins: DataFrame, network: Network, limit_ms: int) -> DataFrame:
@@ -109,8 +110,8 @@ def _stretches(origins: DataFrame, network: Network, limit_ms: int) -> DataFrame
         ) AS (forward, node_id, x1, y1, x2, y2, weight_ms, toll_ms)""",
     )
     nodes = nodes_within(tile_network(network), origins, "site_id", limit_ms)
-    arrivals = nodes.selectExpr("site_id", "node_id", "weight_ms AS at_ms")
-    onward = arrivals.join(edges.hint("merge"), "node_id")
+    arrivals = stage(nodes.selectExpr("site_id", "node_id", "weight_ms AS at_ms"), "arrivals")
+    onward = salted_join(arrivals, edges, "node_id")
     first = origins.select("site_id", "way_id", "seq", "fraction").join(edges, ["way_id", "seq"])
     first = first.selectExpr("*", "if(forward, fraction, 1 - fraction) AS behind").selectExpr(
         "site_id",

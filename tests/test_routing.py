@@ -12,11 +12,13 @@ from footreach.operators.profile import Profile
 from footreach.operators.routing import (
     Shape,
     Tiling,
+    relay,
     route_pairs,
     snap_catchments,
     tile_network,
     trace_routes,
 )
+from footreach.operators.routing.tiles import links_by_window
 from footreach.operators.spatial import project, radius_join
 from footreach.queries.streets import NIGHT_PROFILE
 from footreach.sources.tables import SCHEMAS, Tables
@@ -209,15 +211,55 @@ def test_scopes_stay_apart_in_the_relay(spark, extreme_world):
         assert any(40_000 < distance < INF for distance in own.values()) == (size == 2)
 
 
-def test_windows_shrink_and_then_split_where_links_are_dense(spark, odd_world):
-    tables = Tables(spark, odd_world.folder)
-    network = build_network(tables["osm_nodes"], tables["osm_ways"]).staged()
-    shrunk = tile_network(network, Tiling(800, 200, max_links=100))
-    assert shrunk.tiling.tile_m < 800 and shrunk.crowded is None
-    assert tile_network(network, Tiling(max_links=100)).crowded.count() > 0
+def test_only_dense_tiles_are_split_and_routes_stay_exact(spark, odd_world):
+    catchments = catchments_of(spark, odd_world, Profile(), Tiling(max_links=100))
+    graph = catchments.graph
+    sizes = links_by_window(graph.graph.links, graph.tiling).groupBy("tile").count()
+    assert max(size for _, size in sizes.collect()) <= 100 and graph.crowded is None
+    is_split = f"{graph.tiling.home('x', 'y')} != {Tiling().home('x', 'y')}"
+    assert {round(row.lon) for row in catchments.origins.where(is_split).collect()} == {83}
+    assert_routes(catchments.walks(*ROUTE), odd_world, odd_world.streets.walk)
 
-    reached = walksheds.walkshed_nodes(tables["stops"], network, 6, Tiling(max_links=100))
-    assert_same_rows(rows_of(reached), expected.stop_walksheds(odd_world))
+
+@pytest.fixture
+def relay_steps(monkeypatch):
+    """An entry for each round in which searches are handed between windows."""
+    steps, search_step = [], relay._search_step
+    monkeypatch.setattr(relay, "_search_step", lambda *a: steps.append(1) or search_step(*a))
+    return steps
+
+
+def street(spark, length, extra_ways=()):
+    """A footway northwards with a node every 1.1 m, and a stop at its start."""
+    nodes = [(n, 83.0, 55 + n / 1e5, None, "") for n in range(-length, length + 1)]
+    ways = [(list(range(length + 1)), FOOTWAY), *extra_ways]
+    ways = [(number, *way, 1) for number, way in enumerate(ways)]
+    tables = map(spark.createDataFrame, (nodes, ways), (SCHEMAS["osm_nodes"], SCHEMAS["osm_ways"]))
+    return spark.sql("SELECT 1L stop_id, 83D lon, 55.00001D lat"), build_network(*tables)
+
+
+def test_rounds_in_a_dense_place_follow_the_tiles_and_not_the_hops(spark, relay_steps):
+    house = spark.sql("SELECT 1L house_id, 83D lon, 55.00299D lat")
+    found = walks.nearest_stop_distance(house, *street(spark, 300), tiling=Tiling(max_links=200))
+    assert found.first().min_distance == pytest.approx(298 / 1e5 * METRES_PER_DEGREE, abs=0.1)
+    assert 1 <= len(relay_steps) <= 5
+
+
+def test_a_goal_in_a_one_way_pocket_does_not_make_the_search_cover_the_network(spark, relay_steps):
+    way_out = list(range(-1000, 1)), FOOTWAY | {"oneway:foot": "yes"}
+    house = spark.sql("SELECT 1L house_id, 83D lon, 54.999D lat")
+    found = walks.nearest_stop_distance(house, *street(spark, 1000, [way_out]), tiling=Tiling(8, 2))
+    assert found.first().min_distance == INF
+    assert len(relay_steps) <= 3
+
+
+def test_a_junction_with_more_links_than_a_window_may_hold(spark):
+    stops, network = street(spark, 8, [([0, -spoke], FOOTWAY) for spoke in range(1, 9)] * 3)
+    tiling = Tiling(16, 4, max_links=20)
+    assert tile_network(network, tiling).crowded.count() > 0
+    reached = walksheds.walkshed_nodes(stops, network, 6, tiling)
+    lengths = {node: pytest.approx(abs(node - 1) * 1112, abs=2) for node in range(-8, 9)}
+    assert dict(reached.select("node_id", "length_mm").collect()) == lengths
 
 
 @pytest.mark.parametrize("profile", ["plain", "surcharged"])

@@ -1,11 +1,10 @@
 """One key holds a large share of the rows: results stay whole and the work is spread."""
 
-from functools import partial
-
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from footreach.operators import frames, nearest, snapping
+from footreach.operators import frames, snapping, spatial
 from footreach.operators.kmeans import kmeans
 from footreach.operators.network import build_network
 from footreach.queries.inputs import whole_network
@@ -40,34 +39,91 @@ def test_attach_lets_spark_split_a_hot_key_after_an_aggregation(spark, as_if_lar
     assert "skew=true" in capsys.readouterr().out
 
 
-def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
+def largest_share(frame):
+    """The share of a table's rows that its busiest task makes, and the number of all rows."""
+    tasks = frame.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    loads = [row["count"] for row in tasks.collect()]
+    return max(loads) / sum(loads), sum(loads)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, monkeypatch, how):
+    monkeypatch.setattr(frames, "TASK_PAIRS", 1000)
     many, few = skewed(spark, 900), skewed(spark, 90).withColumnRenamed("id", "other")
-    joined = frames.salted_join(many, few, "key", task_pairs=1000)
-    assert_same_rows(rows_of(joined), rows_of(many.join(few, "key")))
-    loads = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(row["count"] for row in loads) < joined.count() / 5
+    joined = frames.salted_join(many, few, "key", (), "id % 180 < other", how)
+    plain = many.join(few.toDF("other", "k"), F.expr("key = k AND id % 180 < other"), how)
+    assert_same_rows(rows_of(joined), rows_of(plain.drop("k")))
+    assert largest_share(joined)[0] < 1 / 5
+
+
+def test_every_one_of_many_hot_keys_is_split(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_PAIRS", 10)
+    many, few = (spark.range(600 * n).selectExpr("id % 600 key", f"id AS id{n}") for n in (99, 9))
+    joined = frames.salted_join(many, few, "key").selectExpr("key", "spark_partition_id() AS task")
+    loads = joined.groupBy("key", "task").count().selectExpr("max(count)", "sum(count)").first()
+    assert loads[0] < 99 * 9 / 3 and loads[1] == 600 * 99 * 9
 
 
-def test_the_turns_at_a_huge_junction_are_spread_over_tasks(spark):
+def test_points_without_a_centre_do_not_scan_their_cell_in_one_task(spark):
+    points, centres = (spark.range(4000).selectExpr(f"{x}D + id / 1e3 x", "9D y") for x in (0, 900))
+    share, count = largest_share(spatial.within_radius(points, centres, 500, how="left_anti"))
+    assert share < 1 / 3 and count == 4000
+
+
+@pytest.fixture(scope="module")
+def junction(spark):
+    """Three thousand short ways that all start at one node."""
     nodes = spark.range(3001).selectExpr(
         "id node_id", "83 + id / 1e6 lon", "55D lat", "map('', '') tags"
     )
     ways = spark.range(1, 3001).selectExpr(
         "id AS way_id", "array(0, id) AS node_ids", "map('highway', 'path') AS tags"
     )
-    turns = build_network(nodes, ways).turns().selectExpr("spark_partition_id() AS task")
-    loads = [row["count"] for row in turns.groupBy("task").count().collect()]
-    assert sum(loads) == 3000 * 3000 + 3000
-    assert max(loads) < 0.9 * sum(loads)
+    return build_network(nodes, ways).staged()
+
+
+@pytest.fixture
+def snapping_joins(monkeypatch):
+    """The two sides and the result of each grid join that snapping makes."""
+    joins = []
+
+    def recorded(points, segments, *options):
+        joins.append((points, segments, frames.salted_join(points, segments, *options)))
+        return joins[-1][2]
+
+    monkeypatch.setattr(snapping, "salted_join", recorded)
+    return joins
+
+
+def test_the_turns_at_a_huge_junction_are_spread_over_tasks(junction):
+    share, count = largest_share(junction.turns())
+    assert share < 1 / 3 and count == 3000 * 3000 + 3000
+
+
+def test_a_crowd_at_a_huge_junction_is_snapped_by_many_tasks(spark, junction, snapping_joins):
+    crowd = spark.range(6000).selectExpr("82.9999D - id / 1e8 AS lon", "55.0001D AS lat")
+    snapped = snapping.snap_to_network(crowd, junction)
+    assert rows_of(snapped.groupBy("way_id", "fraction").count()) == [(1, 0.0, 6000)]
+    assert largest_share(snapping_joins[0][2])[0] < 1 / 3
+
+
+def test_a_stack_is_snapped_once_and_meets_only_the_segments_around_it(
+    spark, odd_world, snapping_joins
+):
+    stack = spark.range(500).selectExpr("id", "105D AS lon", "60.001D AS lat")
+    snapped = snapping.snap_stacked(stack, whole_network(spark, odd_world.folder))
+    segment = odd_world.streets.snap(105, 60.001)[:2]
+    assert rows_of(snapped.select("way_id", "seq")) == [segment] * 500
+    ((points, segments, _),) = snapping_joins
+    assert points.count() < 10
+    assert {round(row.lon1) for row in segments.collect()} == {105}
+    assert "hashpartitioning" not in segments._jdf.queryExecution().executedPlan().toString()
 
 
 def test_crowds_away_from_the_streets_are_snapped_through_salted_joins(
     spark, odd_world, monkeypatch
 ):
-    eager_to_salt = partial(frames.salted_join, task_pairs=500)
-    monkeypatch.setattr(snapping, "_FEW_POINTS", 0)
-    monkeypatch.setattr(snapping, "salted_join", eager_to_salt)
-    monkeypatch.setattr(nearest, "salted_join", eager_to_salt)
+    monkeypatch.setattr(frames, "TASK_PAIRS", 500)
     crowds = spark.range(300).selectExpr("82.997D - id % 2 - id / 1e6 lon", "55 + id / 1e5 lat")
     snapped = snapping.snap_to_network(crowds, whole_network(spark, odd_world.folder))
     found = rows_of(snapped.select("lon", "lat", "way_id", "seq", "fraction", "snap_mm"))
