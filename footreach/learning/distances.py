@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from footreach.functions.geodesy import METRES_PER_DEGREE, metres, wrap_longitude
-from footreach.functions.sql import clamp, double
+from footreach.functions.sql import double
 from footreach.learning.evaluation import Fit, evaluate, is_held_out
 from footreach.operators.routing import Catchments
 from footreach.operators.spatial import radius_join
@@ -32,24 +32,22 @@ _PAIR_COLUMNS = [
     *(f"float({formula}) AS {name}" for name, formula in _FEATURES.items()),
 ]
 
-# Detours around rivers cannot be seen in these features; limiting them keeps the fit typical.
-_MAX_LOG_RATIO = "0.7D"
-
 
 def learn_walk_distance(catchments: Catchments) -> Fit:
     """Route the pairs of ``pair_catchments`` and learn their ``distance``.
 
-    Pairs of held-out houses are only predicted. The baseline is the straight line.
+    Pairs of held-out houses are only predicted. The baseline is the straight line. Detours around
+    rivers cannot be seen in the features; Huber's loss keeps them from pulling the fit.
     """
     pairs = catchments.walks(*_PAIR_COLUMNS, f"{metres('distance_mm')} AS distance")
     pairs = pairs.where("distance IS NOT NULL").selectExpr(
         "*", f"{is_held_out('house_id')} held_out"
     )
-    label = clamp("ln(distance + 10D) - log_base", f"-{_MAX_LOG_RATIO}", _MAX_LOG_RATIO)
+    label = "ln(distance + 10D) - log_base"
     training, model = pairs.where("NOT held_out").selectExpr(*_FEATURES, f"{label} AS label"), None
     if not training.isEmpty():
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-        regression = LinearRegression(solver="normal", regParam=1e-6)
+        regression = LinearRegression(loss="huber", regParam=1e-6, maxIter=30, tol=1e-4)
         model = Pipeline(stages=[assembler, regression]).fit(training)
     scored = _with_prediction(model, pairs).selectExpr(
         "stop_id", "house_id", "held_out", "distance", "predicted", "straight_m AS baseline"
@@ -67,6 +65,5 @@ def predict_walk_distance(model: PipelineModel | None, catchments: Catchments) -
 def _with_prediction(model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
     if model is None:
         return pairs.selectExpr("*", "straight_m AS predicted")
-    log_ratio = clamp("prediction", f"-{_MAX_LOG_RATIO}", _MAX_LOG_RATIO)
-    predicted = f"greatest(exp(log_base + {log_ratio}) - 10D, 0D) AS predicted"
+    predicted = "greatest(exp(log_base + prediction) - 10D, 0D) AS predicted"
     return model.transform(pairs).selectExpr("*", predicted)

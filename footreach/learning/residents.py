@@ -1,7 +1,7 @@
 """Estimating a house's residents from its kind, height and footprint."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, Interaction, VectorAssembler
+from pyspark.ml.feature import HashingTF, Interaction, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
@@ -9,22 +9,25 @@ from footreach.functions.sql import clamp, double
 from footreach.learning.evaluation import Fit, evaluate, split
 from footreach.sources.scratch import stage
 
-_MAX_KINDS = 64
+# The greatest power of e that a double holds.
+_LARGEST_EXPONENT = "709D"
 _SIZES = ("one", "log_levels", "log_footprint", "lacks_levels", "lacks_footprint")
 
 
-def learn_residents(houses: DataFrame) -> Fit:
+def learn_residents(houses: DataFrame, kind_slots: int = 128) -> Fit:
     """Predict ``residents`` for every house; the baseline is the median of the training rows.
 
     Residents grow with floor area at a rate that depends on the kind of building, so the model is
-    linear in the logarithms, with its own coefficients for each common kind.
+    linear in the logarithms, with its own coefficients for each kind. Every kind, however rare,
+    is hashed to two of ``kind_slots`` sets of coefficients, so hardly any two kinds share both.
     """
+    kind = "coalesce(lower(trim(building)), '')"
     examples = houses.selectExpr(
         "house_id",
         split("house_id", "residents >= 0"),
         "residents",
         "log1p(residents) AS label",
-        "array('any', concat_ws('=', 'building', lower(trim(building)))) AS tokens",
+        f"array('any', 'first=' || {kind}, 'second=' || {kind}) AS tokens",
         "1D AS one",
         "coalesce(ln(levels), 0D) AS log_levels",
         "coalesce(ln(footprint_m2), 0D) AS log_footprint",
@@ -33,11 +36,13 @@ def learn_residents(houses: DataFrame) -> Fit:
     )
     examples = stage(examples, "examples")
     training = examples.where("split = 'train'")
-    median, most = training.selectExpr("median(residents)", "max(residents)").first()
+    (median,) = training.selectExpr("median(residents)").first()
     model, scored = None, examples.selectExpr("*", "0D AS prediction")
     if median is not None:
         stages = [
-            CountVectorizer(inputCol="tokens", outputCol="kinds", vocabSize=_MAX_KINDS),
+            HashingTF(inputCol="tokens", outputCol="slots", numFeatures=kind_slots),
+            # Assembling names the slots, without which they cannot enter an interaction.
+            VectorAssembler(inputCols=["slots"], outputCol="kinds"),
             VectorAssembler(inputCols=list(_SIZES), outputCol="sizes"),
             Interaction(inputCols=["kinds", "sizes"], outputCol="features"),
             LinearRegression(solver="normal", regParam=1e-4),
@@ -48,7 +53,7 @@ def learn_residents(houses: DataFrame) -> Fit:
         "house_id",
         "split",
         "residents",
-        f"{clamp('expm1(prediction)', '0D', double(most or 0))} AS predicted",
+        f"expm1({clamp('prediction', '0D', _LARGEST_EXPONENT)}) AS predicted",
         f"{double(median or 0)} AS baseline",
     )
     return evaluate(model, scored, "split = 'test'", "residents", "predicted")

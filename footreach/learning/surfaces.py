@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -13,15 +13,14 @@ from footreach.operators import rules
 from footreach.operators.profile import SURFACE_SHARES
 from footreach.sources.scratch import stage
 
-# Tags rarer than this, such as street names, say nothing about other ways.
-_MIN_WAYS_PER_TOKEN = 20
-_MAX_TOKENS = 2048
+# The values of these keys, such as street names, say nothing about other ways.
 _LABEL_KEYS = ("name", "ref", "name:pronunciation", "destination", "note")
 
 
-def learn_slow_surface(ways: DataFrame) -> Fit:
+def learn_slow_surface(ways: DataFrame, tag_slots: int = 1 << 15) -> Fit:
     """The ``probability`` that each walkable way is ``slow``, from its other tags and its size.
 
+    Every tag, however rare, is hashed to one of ``tag_slots`` coefficients.
     The baseline is the share of slow ways among the training rows.
     """
     others = "filter(map_entries(tags), e -> e.key != 'surface' AND e.value IS NOT NULL)"
@@ -38,19 +37,14 @@ def learn_slow_surface(ways: DataFrame) -> Fit:
     share, count = training.selectExpr("coalesce(avg(label), 0D)", "count(*)").first()
     model, scored = None, examples.selectExpr("*", f"{double(share)} AS probability")
     if 0 < share < 1:
-        vocabulary = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            vocabSize=_MAX_TOKENS,
-            minDF=max(1, min(_MIN_WAYS_PER_TOKEN, count // 100)),
-        ).fit(training)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=tag_slots)
         # Most ways are tagged like many others, so the iterations run over weighted patterns.
         patterns = training.selectExpr("sort_array(tokens) AS tokens", "label")
         patterns = stage(patterns.groupBy("tokens", "label").count(), "patterns")
         classifier = LogisticRegression(
             weightCol="count", regParam=1 / count, standardization=False, maxIter=20, tol=1e-4
         )
-        model = Pipeline(stages=[vocabulary, classifier]).fit(patterns)
+        model = Pipeline(stages=[hashing, classifier]).fit(patterns)
         scored = model.transform(examples)
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
     scored = scored.selectExpr(

@@ -1,6 +1,6 @@
 """K-means for many groups at once, whatever their sizes.
 
-Each group is solved in a task, a large one from a summary on a grid of bounded size. Lloyd steps
+Each group is first solved in a task, from a summary on a grid of bounded size. Lloyd steps
 over the full table then confirm or refine those centres, and groups drop out as they settle.
 """
 
@@ -32,10 +32,8 @@ def kmeans(points: DataFrame, group: str, k: int, grid: int = 256) -> DataFrame:
 
 def _first_centres(points: DataFrame, group: str, k: int, grid: int) -> DataFrame:
     cell = f"greatest(max(x) - min(x), max(y) - min(y), 1e-6D) / {grid} AS cell"
-    extents = aggregate(
-        points, [group], cell, "count(*) AS size", f"int(least(count(*), {k})) AS k"
-    )
-    cells = (f"if(size > {grid**2}, floor({axis} / cell), {axis}) AS cell_{axis}" for axis in "xy")
+    extents = aggregate(points, [group], cell, f"int(least(count(*), {k})) AS k")
+    cells = (f"floor({axis} / cell) AS cell_{axis}" for axis in "xy")
     gridded = attach(points, extents, [group]).selectExpr("*", *cells)
     summary = aggregate(gridded, [group, "k", "cell_x", "cell_y"], *_means(), "sum(n) AS weight")
 
