@@ -56,11 +56,14 @@ class Network:
         visits = self.segments.selectExpr(*self.scope, "startpoint", ends)
         return aggregate(visits, [*self.scope, *columns], "bool_or(startpoint) AS startpoint")
 
-    def edges(self) -> DataFrame:
-        """One row per segment and open direction, with ``src`` and ``dst`` in travel order."""
+    def edges(self, *extra: str) -> DataFrame:
+        """One row per segment and open direction, with ``src`` and ``dst`` in travel order.
+
+        ``extra`` may name columns of the segment, ``dst_barrier`` and ``dst_signal``.
+        """
         key = [*self.scope, "way_id", "seq", "forward"]
         return self._directed().select(
-            *key, "src", "dst", "length_mm", "weight_ms", "startpoint", "restricted"
+            *key, "src", "dst", "length_mm", "weight_ms", "startpoint", "restricted", *extra
         )
 
     def turns(self) -> DataFrame:
@@ -132,15 +135,17 @@ def build_network(
     """Apply a profile to a map and cut its walkable ways into segments.
 
     A segment is left out if its two node ids are equal or either node is absent or unplaced.
-    The ``scope`` columns of ``ways`` split the result into independent networks over shared nodes.
+    The ``scope`` columns of ``ways`` split the result into independent networks. These share the
+    nodes, unless those have the scope columns too.
     """
-    located = nodes.where(is_placed()).select("node_id", "lon", "lat", "tags")
+    own = [name for name in scope if name in nodes.columns]
+    located = nodes.where(is_placed()).select("node_id", "lon", "lat", "tags", *own)
     flagged = rules.with_node_flags(located, profile)
     spans = _node_pairs(rules.with_speeds(ways, profile), profile, scope)
     for end in (1, 2):
         columns = [f"{name} AS {name}{end}" for name in ("lon", "lat", "barrier", "signal")]
-        at_end = flagged.selectExpr(f"node_id AS node{end}", *columns)
-        spans = spans.join(at_end.hint("merge"), f"node{end}")
+        at_end = flagged.selectExpr(f"node_id AS node{end}", *own, *columns)
+        spans = spans.join(at_end, [f"node{end}", *own])
     measured = spans.selectExpr("*", f"{haversine_mm('lon1', 'lat1', 'lon2', 'lat2')} length_mm")
     segments = measured.selectExpr(
         "* EXCEPT (forward_kmh, backward_kmh, factor)",

@@ -24,6 +24,8 @@ _OBJECTS = (
     "file_name string, offset long, ordinal long, kind string, object_id long, lon double,"
     f" lat double, tags {TAGS}, node_ids array<long>, members {MEMBERS}, version int, reason string"
 )
+# Blocks are compressed, and grow about tenfold when they are decoded.
+_TASK_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,9 @@ def read_map_files(files: DataFrame) -> MapFiles:
                 yield from _objects_of(blob, arrow_objects)
 
     given = files.select(*{"file_name", "content"}.intersection(files.columns))
-    blobs = given.mapInArrow(split, blob_schema).repartition(
-        task_count(files), "file_name", "offset"
-    )
+    blobs = stage(given.mapInArrow(split, blob_schema), "map-blobs")
+    size = blobs.selectExpr("sum(size)").first()[0] or 0
+    blobs = blobs.repartition(task_count(files, size / _TASK_BYTES), "file_name", "offset")
     rows = stage(blobs.mapInArrow(decode, object_schema), "map-blocks")
     unreadable = aggregate(rows.where("reason IS NOT NULL"), ["file_name"], "min(reason) reason")
     unreadable = stage(unreadable, "unreadable-files")
