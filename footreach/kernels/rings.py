@@ -4,6 +4,7 @@ Every piece has the inside on its left, so outer rings come out anticlockwise an
 """
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -17,34 +18,32 @@ def signed_area(ring: np.ndarray) -> float:
     return float((local[:-1].conjugate() * local[1:]).imag.sum() / 2)
 
 
-def stitch_rings(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """Chain directed pieces into closed rings; each continues with the nearest unused start."""
-    order = np.argsort(starts)
-    starts, ends = starts[order], ends[order]
-    waiting = defaultdict(list)
-    for piece, cell in enumerate(np.round(starts / _JOIN_TOLERANCE_M).tolist()):
-        waiting[cell].append(piece)
-
-    following = {}
-    for piece, cell in enumerate(np.round(ends / _JOIN_TOLERANCE_M).tolist()):
-        near = [(cell + step, other) for step in _AROUND for other in waiting.get(cell + step, ())]
-        if near:
-            home, successor = min(near, key=lambda found: abs(starts[found[1]] - ends[piece]))
-            waiting[home].remove(successor)
-            following[piece] = successor
+def stitch_rings(paths: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Chain directed paths into closed rings; each continues with the nearest unused start."""
+    paths = sorted(paths, key=lambda path: (path[0].real, path[0].imag, path[1].real, path[1].imag))
+    starts, ends = (np.array([path[place] for path in paths]) for place in (0, -1))
+    following = _successors(starts, ends, range(len(paths)))
     # Where sides are all but parallel, rounding can move an end further than the tolerance.
-    loose = [piece for pieces in waiting.values() for piece in pieces]
-    for piece in sorted(set(range(len(starts))) - following.keys()):
+    loose = sorted(set(range(len(paths))) - set(following.values()))
+    for piece in sorted(set(range(len(paths))) - following.keys()):
         following[piece] = loose.pop(int(np.abs(starts[loose] - ends[piece]).argmin()))
-
     rings = []
-    for first in range(len(starts)):
-        pieces = [first]
-        while pieces[-1] in following:
-            pieces.append(following.pop(pieces[-1]))
-        if len(pieces) > 3:
-            rings.append(starts[pieces])
-    return rings
+    for chain in _chains(len(paths), following):
+        corners = np.concatenate([paths[piece][:-1] for piece in chain])
+        if len(corners) > 2:
+            rings.append(np.append(np.roll(corners, -corners.argmin()), corners.min()))
+    return sorted(rings, key=lambda ring: (ring[0].real, ring[0].imag))
+
+
+def stitch_paths(starts: np.ndarray, ends: np.ndarray, tile_m: float) -> list[np.ndarray]:
+    """Chain the pieces that start in one grid tile, as far as they stay clear of its border."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    middle = (complex(starts[0].real // tile_m, starts[0].imag // tile_m) + 0.5 + 0.5j) * tile_m
+    reach = np.maximum(np.abs((ends - middle).real), np.abs((ends - middle).imag))
+    inside = np.flatnonzero(reach < tile_m / 2 - 2 * _JOIN_TOLERANCE_M).tolist()
+    chains = _chains(len(starts), _successors(starts, ends, inside))
+    return [np.append(starts[chain], ends[chain[-1]]) for chain in chains]
 
 
 def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
@@ -64,14 +63,13 @@ def outline_cells(cells: np.ndarray) -> list[np.ndarray]:
     column, row = grown.real.astype(int), grown.imag.astype(int)
     filled = np.zeros((column.max() + 2, row.max() + 2), dtype=bool)
     filled[column, row] = True
-    starts, ends = [], []
+    sides = []
     for dx, dy in ((1, 0), (0, 1), (-1, 0), (0, -1)):
         column, row = np.nonzero(filled & ~np.roll(filled, (-dx, -dy), axis=(0, 1)))
         half_step = complex(dx, dy) / 2
         middle = corner + column + 1j * row + (0.5 + 0.5j) + half_step
-        starts.append(middle - 1j * half_step)
-        ends.append(middle + 1j * half_step)
-    return [_smoothed(ring) for ring in stitch_rings(np.concatenate(starts), np.concatenate(ends))]
+        sides.extend(middle[:, None] + [-1j * half_step, 1j * half_step])
+    return [_smoothed(ring) for ring in stitch_rings(sides)]
 
 
 def as_coordinates(polygons: list[list[np.ndarray]]) -> list:
@@ -79,6 +77,34 @@ def as_coordinates(polygons: list[list[np.ndarray]]) -> list:
     return [[np.stack([r.real, r.imag], axis=1).tolist() for r in rings] for rings in polygons]
 
 
+def _successors(starts: np.ndarray, ends: np.ndarray, pieces: Iterable[int]) -> dict[int, int]:
+    """For each of the pieces the nearest unused one that starts where it ends, if there is one."""
+    waiting, following = defaultdict(list), {}
+    for piece, cell in enumerate(np.round(starts / _JOIN_TOLERANCE_M).tolist()):
+        waiting[cell].append(piece)
+    cells = np.round(ends / _JOIN_TOLERANCE_M).tolist()
+    for piece in pieces:
+        around = (cells[piece] + step for step in _AROUND)
+        if near := [(cell, other) for cell in around for other in waiting.get(cell, ())]:
+            home, successor = min(near, key=lambda found: abs(starts[found[1]] - ends[piece]))
+            waiting[home].remove(successor)
+            following[piece] = successor
+    return following
+
+
+def _chains(count: int, following: dict[int, int]) -> Iterator[list[int]]:
+    """The pieces in runs: first those with a loose start, then the closed ones."""
+    unused = set(range(count))
+    for piece in [*sorted(unused - set(following.values())), *range(count)]:
+        chain = []
+        while piece in unused:
+            unused.remove(piece)
+            chain.append(piece)
+            piece = following.get(piece)
+        if chain:
+            yield chain
+
+
 def _smoothed(ring: np.ndarray, passes: int = 3) -> np.ndarray:
     """Cut corners by repeatedly joining the midpoints of the sides."""
     points = ring[:-1]

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from footreach.functions import planar
 from footreach.functions.sql import double
 from footreach.kernels import rings
-from footreach.operators.frames import aggregate, attach
+from footreach.operators.frames import aggregate, attach, task_count
 from footreach.operators.spatial import radius_join
 from footreach.sources.scratch import stage
 
@@ -27,11 +27,13 @@ _MIN_HOLE_M2 = 1.0
 _SLACK = 1e-9
 
 
-def dissolve_buffers(points: DataFrame, group: str, radius: float, sides: int) -> DataFrame:
+def dissolve_buffers(
+    points: DataFrame, group: str, radius: float, sides: int, tile_m: float = 4096.0
+) -> DataFrame:
     """The outline of the union of the buffers around each group's projected points.
 
-    Joins find the stretches of buffer sides that no other buffer covers. Only these, which are
-    the outline itself, are brought together per group to be chained into rings.
+    Joins find the stretches of buffer sides that no other buffer covers, and each tile of the plane
+    chains its own into long paths. Only those, which are the result itself, meet per group.
     """
     if sides % 2:
         raise ValueError("buffers to dissolve need an even number of sides")
@@ -43,21 +45,33 @@ def dissolve_buffers(points: DataFrame, group: str, radius: float, sides: int) -
         survivors = _exposed(candidates, outermost, group, radius, sides)
         survivors = aggregate(survivors, spots.columns, "collect_set(side) AS open_sides")
         candidates = stage(survivors, "buffer-sides")
-    stretches = aggregate(
-        _exposed(candidates, spots, group, radius, sides),
-        [group],
-        "flatten(collect_list(array(x, y, side, start, finish))) AS numbers",
+    ring = planar.buffer_ring("x", "y", radius, sides)
+    ends = (
+        f"ring[side].{v} + {end} * (ring[(side + 1) % {sides}].{v} - ring[side].{v})"
+        for end in ("start", "finish")
+        for v in "xy"
+    )
+    pieces = (
+        _exposed(candidates, spots, group, radius, sides)
+        .selectExpr("*", f"{ring} AS ring")
+        .selectExpr(group, f"array({', '.join(ends)}) AS piece")
+        .selectExpr("*", f"{planar.cell_of('piece[0]', 'piece[1]', tile_m)} AS tile")
     )
-    corners = np.array([complex(*offset) for offset in planar.buffer_offsets(radius, sides)])
 
-    def chain(numbers: np.ndarray) -> list[np.ndarray]:
-        x, y, side, start, finish = numbers.reshape(-1, 5).T
-        first, last = corners[side.astype(int)], corners[(side.astype(int) + 1) % sides]
-        return rings.stitch_rings(
-            *(x + 1j * y + first + t * (last - first) for t in (start, finish))
-        )
+    def chain_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chained = [_chained(each.values.to_numpy(), tile_m) for each in batch["numbers"]]
+            yield batch.set_column(2, "numbers", pa.array(chained, batch["numbers"].type))
 
-    return draw_outlines(stretches, chain)
+    def close(numbers: np.ndarray) -> list[np.ndarray]:
+        positions = numbers.view(complex)
+        paths = np.split(positions, np.flatnonzero(np.isnan(positions)) + 1)[:-1]
+        return rings.stitch_rings([path[:-1] for path in paths])
+
+    tiles = aggregate(pieces, [group, "tile"], "flatten(collect_list(piece)) AS numbers")
+    tiles = tiles.repartition(task_count(tiles), group, "tile")
+    paths = tiles.mapInArrow(chain_tiles, tiles.schema)
+    return draw_outlines(aggregate(paths, [group], "flatten(collect_list(numbers)) numbers"), close)
 
 
 def draw_outlines(
@@ -84,6 +98,12 @@ def draw_outlines(
     return groups.mapInArrow(assemble, schema).selectExpr("*", f"{wkt} AS wkt")
 
 
+def _chained(pieces: np.ndarray, tile_m: float) -> np.ndarray:
+    """From four numbers per piece to two per position, with NaN after each path."""
+    paths = rings.stitch_paths(*pieces.view(complex).reshape(-1, 2).T, tile_m)
+    return np.concatenate([np.append(path, np.nan) for path in paths]).view(float)
+
+
 def _outermost_in_crowds(spots: DataFrame, group: str, radius: float, sides: int) -> DataFrame:
     """In each small cell with more spots than a buffer has sides, the furthest out in each way."""
     key = ["cell", group]
