@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from footreach.functions.geodesy import quantize
+from footreach.functions.json import parse_object, parsed_object
 from footreach.functions.sql import quoted
 from footreach.operators.frames import aggregate, attach, once, top_rows
 from footreach.sources.scratch import stage
@@ -15,10 +16,6 @@ _MATRIX = (
     "code string, distances array<array<double>>,"
     " sources array<struct<distance: double>>, destinations array<struct<distance: double>>"
 )
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'rejected')"
-)
 
 
 def with_status(responses: DataFrame) -> DataFrame:
@@ -27,38 +24,37 @@ def with_status(responses: DataFrame) -> DataFrame:
     The status is the first that applies of 'no_connection', 'http_error', 'bad_json', 'not_ok',
     'bad_shape' and 'ok'. This works on streams as well as on tables.
     """
+    has_snaps = "size(matrix.{0}) = size({1}) AND forall(matrix.{0}, p -> p.distance IS NOT NULL)"
     # A body that does not fit the matrix is parsed again, to tell bad syntax from a bad shape.
-    fits = "parsed.rejected IS NULL"
-    envelope = f"""if({fits},
-        struct(if(parsed.body IS NULL, NULL, struct(parsed.body.code)) AS body,
-            parsed.complete, parsed.rejected),
-        {_parse("code string")})"""
-    has_snaps = (
-        "size(parsed.body.{0}) = size({1}) AND forall(parsed.body.{0}, p -> p.distance IS NOT NULL)"
-    )
+    envelope = parse_object("if(matrix IS NULL, body, NULL)", "code string")
     status = f"""CASE
         WHEN http_status IS NULL THEN 'no_connection'
         WHEN http_status != 200 THEN 'http_error'
-        WHEN envelope.rejected IS NOT NULL OR envelope.body IS NULL OR envelope.complete IS NULL
-            THEN 'bad_json'
-        WHEN NOT envelope.body.code <=> 'Ok' THEN 'not_ok'
-        WHEN {fits} AND size(parsed.body.distances) = size(stop_ids)
-            AND forall(parsed.body.distances, cells -> size(cells) = size(house_ids))
+        WHEN matrix IS NULL AND {parsed_object("envelope")} IS NULL THEN 'bad_json'
+        WHEN NOT coalesce(matrix.code, {parsed_object("envelope")}.code) <=> 'Ok' THEN 'not_ok'
+        WHEN matrix IS NOT NULL AND size(matrix.distances) = size(stop_ids)
+            AND forall(matrix.distances, cells -> size(cells) = size(house_ids))
             AND {has_snaps.format("sources", "stop_ids")}
             AND {has_snaps.format("destinations", "house_ids")} THEN 'ok'
         ELSE 'bad_shape' END"""
     return (
-        responses.selectExpr("*", once(_parse(_MATRIX), "parsed"))
+        responses.selectExpr("*", once(parse_object("body", _MATRIX), "parsed"))
+        .selectExpr("* EXCEPT (parsed)", f"{parsed_object('parsed')} AS matrix")
         .selectExpr("*", once(envelope, "envelope"))
         .selectExpr("*", once(status, "status"))
-        .selectExpr("* EXCEPT (body, parsed, envelope)", "parsed.body AS matrix")
+        .drop("body", "envelope")
     )
 
 
-def classify_attempts(responses: DataFrame) -> DataFrame:
-    """Each distinct attempt with its ``status``, and whether it is the one that is ``accepted``."""
-    attempts = with_status(responses).select("request_id", "attempt", "status").distinct()
-    attempts = stage(attempts, "attempts")
+def parse_log(responses: DataFrame) -> DataFrame:
+    """``with_status``, computed once for several uses. ``row_id`` tells repeated rows apart."""
+    parsed = with_status(responses).selectExpr("*", "monotonically_increasing_id() AS row_id")
+    return stage(parsed, "parsed-log")
+
+
+def classify_attempts(parsed: DataFrame) -> DataFrame:
+    """Each distinct attempt of ``with_status``, and whether it is the one that is ``accepted``."""
+    attempts = stage(parsed.select("request_id", "attempt", "status").distinct(), "attempts")
     firsts = aggregate(attempts.where(_IS_USABLE), ["request_id"], "min(attempt) AS first_good")
     return attach(attempts, firsts, ["request_id"]).selectExpr(
         "request_id", "attempt", "status", "attempt <=> first_good AS accepted"
@@ -108,9 +104,14 @@ def matrix_cells(good: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def with_logged_minimum(houses: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every house with its ``n_pairs`` in accepted matrices and their least distance."""
-    cells = matrix_cells(accepted_responses(responses))
+def with_logged_minimum(houses: DataFrame, log: DataFrame) -> DataFrame:
+    """Every house with its ``n_pairs`` in the accepted matrices of ``parse_log``, and their least.
+
+    Only keys take part in choosing the accepted rows, so no matrix is sorted for it.
+    """
+    first = "min(struct(attempt, row_id)).row_id AS row_id"
+    accepted = aggregate(log.where(_IS_USABLE), ["request_id"], first)
+    cells = matrix_cells(log.join(accepted, "row_id", "left_semi"))
     minima = aggregate(cells, ["house_id"], "count(*) AS _pairs", "min(distance) AS _least")
     return houses.join(minima, "house_id", "left").selectExpr(
         *map(quoted, houses.columns),
@@ -140,8 +141,8 @@ def improved_minima(stored: DataFrame, day: DataFrame) -> DataFrame:
     )
 
 
-def _parse(fields: str) -> str:
-    """Parse the body inside a wrapper, whose last member is reached only if no text trails it."""
-    wrapped = """'{"body":' || body || ',"complete":true}'"""
-    schema = f"body struct<{fields}>, complete boolean, rejected string"
-    return f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
+def logged_pairs(responses: DataFrame) -> DataFrame:
+    """Per ``stop_id`` and ``house_id`` in accepted matrices: how often, and the least distance."""
+    cells = matrix_cells(accepted_responses(responses)).dropna(subset=["stop_id", "house_id"])
+    measures = "count(*) AS n_logged", "min(distance) AS logged_distance"
+    return aggregate(cells, ["stop_id", "house_id"], *measures)

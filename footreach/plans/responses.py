@@ -1,33 +1,57 @@
 """Jobs over a log of router matrix responses."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from footreach.functions.geodesy import metres
 from footreach.operators import matrices
+from footreach.operators.network import Network
+from footreach.operators.walks import given_walks
+from footreach.session import side_by_side
 from footreach.sources.scratch import stage
 from footreach.sources.store import KeyedTable
-from footreach.sources.tables import write_tables
+from footreach.sources.tables import write_table, write_tables
 
 _MINIMA = "house_id bigint, distance double, first_day date, best_day date, n_writes bigint"
 
 
 def check_responses(responses: DataFrame, output: str) -> DataFrame:
     """Classify all attempts, and write the bad ones and the requests that were never answered."""
-    attempts, key = matrices.classify_attempts(responses), ["request_id", "attempt"]
-    bad = attempts.where("status != 'ok'").drop("accepted")
-    tables = {
-        "quarantine": responses.join(bad, key).dropDuplicates(key),
-        "failed_requests": matrices.failed_requests(attempts),
-    }
-    write_tables(tables, output)
-    return attempts
+    return _check(responses, matrices.with_status(responses), output)
 
 
 def run_matrix_minimum(houses: DataFrame, responses: DataFrame, output: str) -> DataFrame:
     """Check the log, and write every house with the least distance that the log has for it."""
-    check_responses(responses, output)
-    return write_tables(
-        {"houses": matrices.with_logged_minimum(houses, responses)}, output
-    )["houses"]
+    log = matrices.parse_log(responses)
+    _, written = side_by_side(
+        houses.sparkSession,
+        partial(_check, responses, log, output),
+        partial(write_table, matrices.with_logged_minimum(houses, log), f"{output}/houses"),
+    )
+    return written
+
+
+def reconcile_log(
+    responses: DataFrame, houses: DataFrame, stops: DataFrame, network: Network
+) -> DataFrame:
+    """Each pair that the outside router answered, with its distance beside the network's own.
+
+    ``outcome`` says which of the two exist, or that the stop or house is an 'unknown_point'.
+    ``gap_mm`` is by how much the own walk is longer.
+    """
+    key, logged = ["stop_id", "house_id"], stage(matrices.logged_pairs(responses), "logged-pairs")
+    own = given_walks(logged.select(*key), houses, stops, network).selectExpr("*", "true AS known")
+    outcome = """CASE
+        WHEN known IS NULL THEN 'unknown_point'
+        WHEN logged_distance IS NULL THEN if(distance_mm IS NULL, 'neither', 'only_own')
+        ELSE if(distance_mm IS NULL, 'only_logged', 'both') END"""
+    return logged.join(own, key, "left").selectExpr(
+        *logged.columns,
+        f"{metres('distance_mm')} AS own_distance",
+        "try_subtract(distance_mm, try_cast(rint(logged_distance * 1000D) AS BIGINT)) AS gap_mm",
+        f"{outcome} AS outcome",
+    )
 
 
 def merge_daily_minima(responses: DataFrame, output: str) -> DataFrame:
@@ -37,3 +61,14 @@ def merge_daily_minima(responses: DataFrame, output: str) -> DataFrame:
     for row in minima.select("day").distinct().orderBy("day").collect():
         table.merge(matrices.improved_minima(table.read(), minima.where(f"day = DATE '{row.day}'")))
     return table.read()
+
+
+def _check(responses: DataFrame, parsed: DataFrame, output: str) -> DataFrame:
+    attempts, key = matrices.classify_attempts(parsed), ["request_id", "attempt"]
+    bad = attempts.where("status != 'ok'").drop("accepted")
+    tables = {
+        "quarantine": responses.join(bad, key).dropDuplicates(key),
+        "failed_requests": matrices.failed_requests(attempts),
+    }
+    write_tables(tables, output)
+    return attempts

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footreach.functions.geodesy import is_placed
-from footreach.functions.sql import is_finite, quoted
+from footreach.functions.json import SEAL, parse_object, parsed_object, sealed
+from footreach.functions.sql import is_finite, quoted, unused_name
 from footreach.operators.frames import once
 from footreach.sources.tables import replacing_writer
 
+_GEOMETRY = "type string, coordinates variant"
+_FEATURE = f"geometry struct<{_GEOMETRY}>"
+_NEEDED_MEMBERS = f"{_GEOMETRY}, {_FEATURE}, features array<struct<{_FEATURE}>>"
+
 
 def parse_areas(areas: DataFrame) -> DataFrame:
     """Read each area's ``geojson`` into ``polygons``, or give the ``reason`` for rejecting it.
@@ -15,8 +20,11 @@ def parse_areas(areas: DataFrame) -> DataFrame:
     The text is a geometry, a Feature, or a FeatureCollection whose first feature counts.
     ``polygons`` lists parts, their rings and their (``lon``, ``lat``) positions.
     """
-    # Spark ignores text after the first JSON value; with a value appended, it has to read on.
-    document = "try_parse_json('[' || geojson || ', \"end\"]')"
+    # A variant cannot hold a repeated key, so a text with one is reduced to the members needed.
+    whole = f"try_parse_json({sealed('geojson')})"
+    reduced = parse_object("if(whole IS NULL, geojson, NULL)", _NEEDED_MEMBERS)
+    rewritten = sealed(f"to_json({parsed_object('reduced')})")
+    document = f"coalesce(whole, try_parse_json({rewritten}))"
     geometry = f"""CASE {_member("document", "$[0].type", "string")}
         WHEN 'FeatureCollection' THEN {_member("document", "$[0].features[0].geometry")}
         WHEN 'Feature' THEN {_member("document", "$[0].geometry")}
@@ -29,7 +37,7 @@ def parse_areas(areas: DataFrame) -> DataFrame:
     polygons = f"transform({parts}, g -> transform(g, r -> transform(r, p -> {position})))"
     reason = f"""CASE
         WHEN geojson IS NULL THEN 'no_text'
-        WHEN NOT {_member("document", "$[1]", "string")} <=> 'end' THEN 'malformed_json'
+        WHEN {_member("document", f"$[1].{SEAL}")} IS NULL THEN 'malformed_json'
         WHEN polygons IS NULL THEN 'not_a_polygon'
         WHEN rings IS NULL OR exists(rings, r -> r IS NULL OR NOT forall(
             r, p -> {is_finite("p.lon")} AND {is_finite("p.lat")})) THEN 'bad_coordinates'
@@ -37,7 +45,9 @@ def parse_areas(areas: DataFrame) -> DataFrame:
         WHEN exists(rings, r -> size(r) < 4) THEN 'short_ring'
         WHEN exists(rings, r -> get(r, 0) != get(r, size(r) - 1)) THEN 'open_ring' END"""
     return (
-        areas.selectExpr("area_id", "geojson", once(document, "document"))
+        areas.selectExpr("area_id", "geojson", once(whole, "whole"))
+        .selectExpr("*", once(reduced, "reduced"))
+        .selectExpr("area_id", "geojson", once(document, "document"))
         .selectExpr("*", once(geometry, "geometry"))
         .selectExpr("*", once(polygons, "polygons"))
         .selectExpr("*", "flatten(polygons) AS rings")
@@ -59,15 +69,19 @@ def area_positions(parsed: DataFrame) -> DataFrame:
 def write_feature_lines(points: DataFrame, folder: str) -> None:
     """Write one Point feature per line, with all columns but ``lon`` and ``lat`` as properties.
 
-    Strict JSON has no NaN or Infinity, so such values are written as null, and so is the geometry
-    of an unplaced point.
+    An unplaced point has a null geometry. Strict JSON has no NaN or Infinity, so those are written
+    as null too. Beside each floating-point property, a ``..._status`` therefore says 'finite',
+    'missing', 'Infinity', '-Infinity' or 'NaN': "out of range" stays apart from "no route".
     """
-    properties = [
-        f"if({is_finite(quoted(name))}, {quoted(name)}, NULL) AS {quoted(name)}"
-        if kind in ("float", "double")
-        else quoted(name)
-        for name, kind in points.drop("lon", "lat").dtypes
-    ]
+    attributes, properties = points.drop("lon", "lat"), []
+    statuses = _status_names(attributes.schema)
+    for name in attributes.columns:
+        value = quoted(name)
+        if name in statuses:
+            status = f"if({is_finite(value)}, 'finite', coalesce(string({value}), 'missing'))"
+            properties.append(f"if({is_finite(value)}, {value}, NULL) AS {value}")
+            value = f"{status} AS {quoted(statuses[name])}"
+        properties.append(value)
     point = "struct('Point' AS type, array(lon, lat) AS coordinates)"
     features = points.selectExpr(
         "'Feature' AS type",
@@ -80,11 +94,24 @@ def write_feature_lines(points: DataFrame, folder: str) -> None:
 def read_feature_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_feature_lines`` wrote for a table of the given schema."""
     properties = StructType([field for field in schema if field.name not in ("lon", "lat")])
+    values = {name: f"properties.{quoted(name)}" for name in properties.names}
+    for name, status in _status_names(properties).items():
+        special = f"try_cast(properties.{quoted(status)} AS {schema[name].dataType.simpleString()})"
+        values[name] = f"coalesce({values[name]}, {special})"
+        properties.add(status, "string")
+    values |= {"lon": "get(geometry.coordinates, 0)", "lat": "get(geometry.coordinates, 1)"}
     lines = StructType.fromDDL("geometry struct<coordinates: array<double>>")
     features = spark.read.json(folder, lines.add("properties", properties), mode="FAILFAST")
-    return features.selectExpr(
-        "properties.*", "get(geometry.coordinates, 0) AS lon", "get(geometry.coordinates, 1) AS lat"
-    ).select(*map(quoted, schema.names))
+    return features.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in schema.names))
+
+
+def _status_names(properties: StructType) -> dict[str, str]:
+    """For each floating-point property the name of its status."""
+    return {
+        field.name: unused_name(f"{field.name}_status", properties.names)
+        for field in properties
+        if field.dataType.typeName() in ("float", "double")
+    }
 
 
 def _member(variant: str, path: str, kind: str = "variant") -> str:
