@@ -87,7 +87,14 @@ COMFORT_FACTORS = {
     "motorway_link": 6,
 }
 
-FERRY_KMH = 5.0
+# The tags that close a way, by the name under which a profile avoids them.
+AVOIDABLE_TAGS = {
+    "impassable": {"status": "impassable", "impassable": "yes"},
+    "toll": {"toll": "yes"},
+    "ferry": {"route": "ferry"},
+    "steps": {"highway": "steps"},
+}
+
 RESTRICTED_ENTRY_MS = 3_000_000
 
 
@@ -96,7 +103,15 @@ class Profile:
     """Walking rules. Speeds are km/h by tag value, and a speed of 0 closes a way.
 
     ``weight_name`` "routability" adds a surcharge for entering a way whose access value is in
-    ``restricted_access``. ``comfort`` weighs roads by ``COMFORT_FACTORS`` instead of by time.
+    ``restricted_access``. ``comfort`` weighs roads by ``comfort_factors`` instead of by time.
+
+    The ``*_speeds`` of one key add to the defaults. These settings replace theirs:
+
+    - ``access_keys``: the access tags, of which the first that is present decides.
+    - ``avoid``: names out of ``AVOIDABLE_TAGS``.
+    - ``other_speeds``: speeds by key and value for ways that no highway value gives one; the
+      first key that fits wins. By default those of ``WALKABLE_VALUES``, at walking speed.
+    - ``ferry_speed`` and ``comfort_factors``.
 
     The three optional rules are DataFrame transformations, applied after the built-in ones:
 
@@ -120,6 +135,11 @@ class Profile:
     u_turn_ms: int = 2000
     signal_ms: int = 2000
     comfort: bool = False
+    access_keys: tuple[str, ...] = ("foot", "access")
+    avoid: tuple[str, ...] = ("impassable",)
+    other_speeds: Mapping[str, Mapping[str, float]] | None = None
+    ferry_speed: float = 5.0
+    comfort_factors: Mapping[str, float] = field(default_factory=COMFORT_FACTORS.copy)
     node_rule: Rule | None = None
     way_rule: Rule | None = None
     turn_rule: Rule | None = None
@@ -127,6 +147,10 @@ class Profile:
     def __post_init__(self) -> None:
         if min(self.u_turn_ms, self.signal_ms) < 0:
             raise ValueError("turn penalties cannot be negative")
+        if min(self.comfort_factors.values(), default=0) < 0:
+            raise ValueError("comfort factors cannot be negative")
+        if unknown := set(self.avoid) - AVOIDABLE_TAGS.keys():
+            raise ValueError(f"cannot avoid {sorted(unknown)}; choose from {list(AVOIDABLE_TAGS)}")
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> "Profile":
@@ -144,14 +168,20 @@ class Profile:
         """The speed on a way that no table lists but an access tag opens."""
         return _rounded_speed(self.walking_speed)
 
-    def base_speeds(self) -> dict[str, dict[str, float]]:
-        """Speed tables by tag key. The first table that lists a way's value sets its speed."""
-        tables = {"route": {"ferry": FERRY_KMH}, "bridge": _rounded_speeds(self.bridge_speeds)}
-        for key, values in WALKABLE_VALUES.items():
-            tables[key] = dict.fromkeys(values, self.default_speed)
-        tables["highway"]["steps"] = _rounded_speed(self.walking_speed, STEPS_SHARE)
-        tables["highway"] |= _rounded_speeds(self.highway_speeds)
-        return tables
+    def base_speeds(self) -> list[tuple[str, dict[str, float]]]:
+        """Tag keys with speed tables. The first table that lists a way's value sets its speed."""
+        others = {
+            key: dict.fromkeys(values, self.default_speed)
+            for key, values in WALKABLE_VALUES.items()
+        }
+        steps = {"steps": _rounded_speed(self.walking_speed, STEPS_SHARE)}
+        tables = [
+            ("route", {"ferry": self.ferry_speed}),
+            ("bridge", self.bridge_speeds),
+            ("highway", others.pop("highway") | steps | dict(self.highway_speeds)),
+            *(others if self.other_speeds is None else self.other_speeds).items(),
+        ]
+        return [(key, _rounded_speeds(table)) for key, table in tables]
 
     def speed_caps(self) -> dict[str, dict[str, float]]:
         """Speed limits by tag key. The lowest that applies to a way caps its speed."""

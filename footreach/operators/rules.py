@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from footreach.functions.sql import double, look_up, one_of, round_half_up
+from footreach.functions.sql import double, literal, look_up, one_of, round_half_up
 from footreach.functions.tags import tag
 from footreach.operators.frames import once
-from footreach.operators.profile import COMFORT_FACTORS, DEFAULT_PROFILE, ROUTABLE_KEYS, Profile
+from footreach.operators.profile import AVOIDABLE_TAGS, DEFAULT_PROFILE, ROUTABLE_KEYS, Profile
 
 DIRECTIONS = ("forward", "backward")
 
@@ -18,7 +18,7 @@ IS_WALKABLE = "coalesce(greatest(forward_kmh, backward_kmh) > 0, false)"
 
 def with_node_flags(nodes: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
     """Add ``access``, ``barrier`` and ``signal``. An access value overrules the barrier tag."""
-    access = tag("foot", "access")
+    access = tag(*profile.access_keys)
     obstacle = (
         f"{one_of(tag('barrier'), profile.barrier_blacklist)} AND NOT {tag('bollard')} <=> 'rising'"
     )
@@ -32,15 +32,21 @@ def with_node_flags(nodes: DataFrame, profile: Profile = DEFAULT_PROFILE) -> Dat
 
 
 def with_access(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame:
-    """Add ``status``, and per direction the deciding access value and whether it is open."""
-    status = f"""CASE
-        WHEN {tag(*ROUTABLE_KEYS)} IS NULL THEN 'no_key'
-        WHEN {tag("status")} = 'impassable' OR {tag("impassable")} = 'yes' THEN 'impassable'
+    """Add ``status``, and per direction the deciding access value and whether it is open.
+
+    The status is 'no_key', the name of something that the profile avoids, or 'considered'.
+    """
+    avoided = " ".join(
+        f"WHEN {tag(key)} = {literal(value)} THEN {literal(name)}"
+        for name in profile.avoid
+        for key, value in AVOIDABLE_TAGS[name].items()
+    )
+    status = f"""CASE WHEN {tag(*ROUTABLE_KEYS)} IS NULL THEN 'no_key' {avoided}
         ELSE 'considered' END AS status"""
-    values = [
-        f"{tag(f'foot:{way}', 'foot', f'access:{way}', 'access')} AS {way}_access"
-        for way in DIRECTIONS
-    ]
+    values = []
+    for way in DIRECTIONS:
+        keys = (name for key in profile.access_keys for name in (f"{key}:{way}", key))
+        values.append(f"{tag(*keys)} AS {way}_access")
     verdicts = [
         f"""status = 'considered'
         AND NOT {one_of(f"{way}_access", profile.access_blacklist)}
@@ -56,7 +62,7 @@ def with_speeds(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFram
     A direction can be walked if its speed is above 0. ``startpoint`` says whether houses and
     stops may attach to the way, which rules out ferries.
     """
-    listed = ", ".join(look_up(tag(key), table) for key, table in profile.base_speeds().items())
+    listed = ", ".join(look_up(tag(key), table) for key, table in profile.base_speeds())
     caps = ", ".join(look_up(tag(key), table) for key, table in profile.speed_caps().items())
     rated = with_access(ways, profile).selectExpr(
         "*",
@@ -109,12 +115,12 @@ def way_labels(ways: DataFrame, profile: Profile = DEFAULT_PROFILE) -> DataFrame
 
 def comfort_factor(profile: Profile) -> str:
     """A way's comfort factor, or null where walking time is the weight."""
-    return look_up(tag("highway"), COMFORT_FACTORS if profile.comfort else {})
+    return look_up(tag("highway"), profile.comfort_factors if profile.comfort else {})
 
 
 def weight_ms(length_mm: str, kmh: str, factor: str) -> str:
     """The routing weight of a stretch, null if it is closed. Integer arithmetic keeps it exact."""
     speed = f"greatest({round_half_up(f'least({kmh}, 1e15D) * 100D')}, 1L)"
     by_time = f"(720L * {length_mm} + {speed}) div (2L * {speed})"
-    by_comfort = f"({length_mm} * {round_half_up(f'{factor} * 100D')} + 50L) div 100L"
+    by_comfort = f"({length_mm} * {round_half_up(f'{factor} * 1e6D')} + 500000L) div 1000000L"
     return f"if({kmh} > 0, coalesce({by_comfort}, {by_time}), NULL)"
