@@ -16,14 +16,15 @@ from footreach.operators.profile import Profile
 from footreach.operators.spatial import DEFAULT_RADIUS_M
 from footreach.plans import distances, exports, loading, networks
 from footreach.session import start_session
-from footreach.sources.layer_files import read_layer_files
 from footreach.sources.map_files import read_map_files
+from footreach.sources.tables import write_tables
 from footreach.sources.task_files import list_files
 
+# Each method with the job that writes its result, and the one that draws its candidates.
 METHODS = {
-    "radius": distances.run_nearest_stop,
-    "batched": distances.run_batched,
-    "compact": distances.run_compact,
+    "radius": (distances.run_nearest_stop, exports.export_pair_lines),
+    "batched": (distances.run_batched, exports.export_batch_lines),
+    "compact": (distances.run_compact, exports.export_house_lines),
 }
 
 
@@ -50,21 +51,23 @@ def build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def route(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write every usable house with its walking distance to a stop."""
-    files = union_all(
-        list_files(spark, path).selectExpr("*", f"'{layer}' AS layer")
-        for layer, path in zip(LAYERS, (options.houses, options.stops), strict=True)
-    )
-    layers = read_layer_files(files)
+    """Write every input house with its walking distance to a stop."""
+    tables = options.house_table, options.stop_table
+    layers = loading.read_layer_folders(spark, options.houses, options.stops, tables)
     _refuse(layers.unreadable, "unreadable layer")
     for layer, reason, count in layers.rejected().groupBy("layer", "reason").count().collect():
-        print(f"skipped {count} {layer} features: {reason}")
+        print(f"{count} {layer} features have no usable position: {reason}")
+    if count := layers.skipped_tables.count():
+        print(f"{count} further feature tables were not read")
+    if options.report:
+        write_tables(loading.layer_quarantine(layers), options.report)
     houses, stops = (loading.numbered_points(layers, layer) for layer in LAYERS)
     network, radius = networks.load_network(spark, options.network, options.area), options.max_dist
-    METHODS[options.method](houses, stops, network, options.output, radius, options.format)
+    write_result, write_lines = METHODS[options.method]
+    write_result(houses, stops, network, options.output, radius, options.format)
     if options.debug:
         exports.export_cluster_outlines(stops, f"{options.debug}/clusters", radius, network.plane)
-        exports.export_pair_lines(houses, stops, network, f"{options.debug}/lines", radius)
+        write_lines(houses, stops, network, f"{options.debug}/lines", radius)
 
 
 def _refuse(problems: DataFrame, what: str) -> None:
@@ -104,5 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     router.add_argument("--area", type=int, default=networks.WHOLE_MAP, help="id of the network")
     router.add_argument("--method", choices=METHODS, default="radius")
     router.add_argument("--format", choices=exports.FORMATS, default="geopackage")
-    router.add_argument("--debug", help="folder for cluster outlines and pair lines")
+    router.add_argument("--house-table", help="feature table to read, if not the first")
+    router.add_argument("--stop-table", help="feature table to read, if not the first")
+    router.add_argument("--report", help="folder for the features and tables that were not used")
+    router.add_argument("--debug", help="folder for cluster outlines and the method's lines")
     return parser

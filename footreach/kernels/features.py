@@ -1,12 +1,14 @@
 """The features of one GeoPackage or GeoJSON file, and GeoPackage geometry blobs."""
 
 import base64
+import datetime
 import json
 import math
+import re
 import sqlite3
 import struct
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 from itertools import chain
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -34,7 +36,9 @@ _COLUMN_TYPES = {
     "DATE": "date",
     "DATETIME": "timestamp",
 }
-_VALUE_TYPES = {type(None): "void", bool: "boolean", int: "bigint", float: "double"}
+_VALUE_TYPES = {bool: "boolean", float: "double", bytes: "binary"}
+_INTEGER_RANGES = {"boolean": range(2), "int": range(-(2**31), 2**31)}
+_ISO_MOMENT = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[-+]\d\d:\d\d)?)?")
 
 _ENCODER = json.JSONEncoder(allow_nan=False, default=lambda blob: base64.b64encode(blob).decode())
 
@@ -58,25 +62,50 @@ class Attribute(NamedTuple):
     data_type: str
 
 
-def read_geopackage(file: bytes | Path, piece: int, pieces: int) -> Iterator[Attribute | Feature]:
-    """The first feature table of a GeoPackage, or one of ``pieces`` ranges of its row ids."""
+class Definition(NamedTuple):
+    """The well-known text of a file's coordinate system."""
+
+    definition: str
+
+
+class SkippedTable(NamedTuple):
+    """A feature table that was passed over because none was named and it is not the first."""
+
+    skipped_table: str
+
+
+Record = Attribute | Definition | Feature | SkippedTable
+
+
+def read_geopackage(
+    file: bytes | Path, table: str | None, piece: int, pieces: int
+) -> Iterator[Record]:
+    """The named or else the first feature table, or one of ``pieces`` ranges of its row ids."""
     with closing(_open_database(file)) as database:
         database.execute("PRAGMA trusted_schema = OFF")
-        layer = database.execute(
+        listed = database.execute(
             """SELECT table_name, column_name, coalesce(c.srs_id, g.srs_id)
             FROM gpkg_contents c JOIN gpkg_geometry_columns g USING (table_name)
             WHERE data_type = 'features' ORDER BY c.rowid"""
-        ).fetchone()
-        if layer is None:
-            raise ValueError("the GeoPackage has no feature table")
-        table, geometry, srs_id = layer
+        )
+        layers = {name: details for name, *details in listed}
+        is_named, table = table is not None, table or next(iter(layers), "")
+        if table not in layers:
+            raise ValueError(f"the GeoPackage has no feature table {table}".rstrip())
+        geometry, srs_id = layers.pop(table)
+        if piece == 0:
+            yield from map(SkippedTable, () if is_named else layers)
+            yield from _definitions(database, srs_id)
         columns = database.execute(
             "SELECT name, type FROM pragma_table_info(?) WHERE NOT pk AND lower(name) != lower(?)",
             (table, geometry),
         ).fetchall()
-        types = {name: _COLUMN_TYPES.get(kind.upper().split("(")[0]) for name, kind in columns}
+        types = {
+            name: _COLUMN_TYPES.get(kind.upper().split("(")[0], "string") for name, kind in columns
+        }
+        seen = [{data_type} for data_type in types.values()]
         for place, (name, data_type) in enumerate(types.items()):
-            yield Attribute(name, place, data_type or "string")
+            yield Attribute(name, place, data_type)
 
         table = sqlite_name(table)
         bounds = f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})"
@@ -85,11 +114,16 @@ def read_geopackage(file: bytes | Path, piece: int, pieces: int) -> Iterator[Att
         selected = ", ".join(map(sqlite_name, [geometry, *types]))
         query = f"SELECT rowid, {selected} FROM {table} WHERE rowid BETWEEN ? AND ?"
         for fid, blob, *values in database.execute(query, (low, high - 1)):
+            # SQLite lets any column hold any value.
+            for place, (name, declared) in enumerate(types.items()):
+                if (data_type := _type_of(values[place], declared)) not in seen[place]:
+                    seen[place].add(data_type)
+                    yield Attribute(name, place, data_type)
             properties = _to_json(dict(zip(types, values, strict=True)))
             yield Feature(fid, int(srs_id), *decode_geometry(blob), properties)
 
 
-def read_geojson(content: bytes) -> Iterator[Attribute | Feature]:
+def read_geojson(content: bytes) -> Iterator[Record]:
     """The features of a FeatureCollection, numbered from 1."""
     match json.loads(content.decode("utf-8-sig")):
         case {"type": "FeatureCollection", "features": list(features)}:
@@ -102,9 +136,9 @@ def read_geojson(content: bytes) -> Iterator[Attribute | Feature]:
         if not isinstance(properties, dict | None):
             raise ValueError(f"entry {fid} is no feature")
         for place, (name, value) in enumerate((properties or {}).items()):
-            if (name, type(value)) not in seen:
-                seen.add((name, type(value)))
-                yield Attribute(name, place, _VALUE_TYPES.get(type(value), "string"))
+            if (name, data_type := _type_of(value)) not in seen:
+                seen.add((name, data_type))
+                yield Attribute(name, place, data_type)
         yield Feature(
             fid, None, *_json_geometry(feature.get("geometry")), _to_json(properties or {})
         )
@@ -128,9 +162,15 @@ def decode_geometry(blob: bytes | None) -> tuple[str | None, float | None, float
 
 
 def encode_geometry(geometry_type: str, coordinates: list | None, srs_id: int) -> bytes | None:
-    """A GeoPackage geometry blob for coordinates that are nested as in GeoJSON."""
+    """A GeoPackage geometry blob for coordinates that are nested as in GeoJSON.
+
+    The type GEOMETRY takes a list of positions: one is a point, and more are a line.
+    """
     if coordinates is None:
         return None
+    if geometry_type == "GEOMETRY":
+        shape = ("POINT", coordinates[0]) if len(coordinates) == 1 else ("LINESTRING", coordinates)
+        geometry_type, coordinates = shape
     return struct.pack("<2sBBi", b"GP", 0, 1, srs_id) + _well_known(geometry_type, coordinates)
 
 
@@ -139,6 +179,30 @@ def sqlite_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _type_of(value: Any, declared: str = "void") -> str:
+    """The declared type if it holds the value without loss, or else one that does."""
+    if value is None:
+        return declared
+    if type(value) is int:
+        if value in _INTEGER_RANGES.get(declared, ()):
+            return declared
+        return "bigint" if -(2**63) <= value < 2**63 else "string"
+    if type(value) is str and declared in ("date", "timestamp") and _ISO_MOMENT.fullmatch(value):
+        with suppress(ValueError):
+            (datetime.date if declared == "date" else datetime.datetime).fromisoformat(value)
+            return declared
+    return _VALUE_TYPES.get(type(value), "string")
+
+
+def _definitions(database: sqlite3.Connection, srs_id: int) -> list[Definition]:
+    """None or one. A file without the table of systems can still be read by its srs id."""
+    query = "SELECT CAST(definition AS TEXT) FROM gpkg_spatial_ref_sys WHERE srs_id = ? LIMIT 1"
+    try:
+        return [Definition(*row) for row in database.execute(query, (srs_id,))]
+    except sqlite3.OperationalError:
+        return []
+
+
 def _open_database(file: bytes | Path) -> sqlite3.Connection:
     """SQLite would read a cut-off last page as zeros, so the size is checked first."""
     if isinstance(file, Path):

@@ -1,13 +1,18 @@
 """Layers for GIS tools and web maps: points, pair lines and outlines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import metres
-from footreach.operators import clusters, outlines, walksheds
+from footreach.operators import clusters, map_layers, outlines, walks, walksheds
 from footreach.operators.frames import task_count
+from footreach.operators.grids import ZoneGrid, to_zones
 from footreach.operators.network import Network
+from footreach.operators.routing import Catchments
 from footreach.operators.spatial import DEFAULT_RADIUS_M, project
+from footreach.session import side_by_side
 from footreach.sources.geojson import read_feature_lines, write_feature_lines
 from footreach.sources.geopackage import Layer, read_geopackages, write_geopackages
 from footreach.sources.scratch import stage
@@ -15,6 +20,8 @@ from footreach.sources.tables import write_table
 
 FORMATS = ("parquet", "geopackage", "geojson")
 
+_POINTS_PER_FILE = 1_000_000
+
 
 def write_points(points: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
     """Write a table with ``lon`` and ``lat`` as a folder of files, and return what they hold."""
@@ -32,8 +39,20 @@ def write_points(points: DataFrame, output: str, file_format: str = "parquet") -
 
 def export_geopackage(points: DataFrame, id_column: str, output: str) -> DataFrame:
     """Write points as several GeoPackages, each with one range of ids."""
-    ranged = points.repartitionByRange(task_count(points), id_column)
-    return write_points(ranged, output, "geopackage")
+    files = task_count(points, points.count() / _POINTS_PER_FILE)
+    return write_points(points.repartitionByRange(files, id_column), output, "geopackage")
+
+
+def export_zoned(points: DataFrame, id_column: str, output: str, grid: ZoneGrid) -> None:
+    """Write points as GeoPackages in a zone grid, each file in one zone and with its definition.
+
+    Points outside all zones are written without a geometry.
+    """
+    files = task_count(points, points.count() / _POINTS_PER_FILE)
+    zoned = to_zones(points, grid).repartitionByRange(files, "srs_id", id_column)
+    replaced = ("lon", "lat", "zone", "srs_id", "x", "y")
+    layer = Layer("points", "POINT", "if(zone IS NULL, NULL, array(x, y))", replaced, grid=grid)
+    write_geopackages(zoned.sortWithinPartitions("srs_id", id_column), output, layer)
 
 
 def export_pair_lines(
@@ -43,24 +62,59 @@ def export_pair_lines(
     output: str,
     radius: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
-    """Write a straight line with its walking distance for each pair of the clustered method."""
+    """Write a straight line with its walking distance for each stop and house in its radius."""
+    catchments = walks.pair_catchments(houses, stops, network, radius)
+    return _write_pair_lines(catchments, output, network.plane)
+
+
+def export_batch_lines(
+    houses: DataFrame,
+    stops: DataFrame,
+    network: Network,
+    output: str,
+    radius: float = DEFAULT_RADIUS_M,
+) -> DataFrame:
+    """Like ``export_pair_lines``, for the pairs of the clustered method."""
     batches = clusters.stop_batches(stops, houses, radius, plane=network.plane)
     placed = project(houses.select("house_id", "lon", "lat"), network.plane)
-    lines = clusters.batch_catchments(batches, placed, network, radius).walks(
-        "origin.stop_id",
-        "destination.house_id",
-        "origin.x AS x1",
-        "origin.y AS y1",
-        "destination.x AS x2",
-        "destination.y AS y2",
-        f"{metres('distance_mm')} AS distance",
-    )
-    ends = "array(array(x1, y1), array(x2, y2))"
-    layer = Layer("pair_lines", "LINESTRING", ends, ("x1", "y1", "x2", "y2"), network.plane)
-    write_geopackages(lines, output, layer)
+    catchments = clusters.batch_catchments(batches, placed, network, radius, stacked=True)
+    return _write_pair_lines(catchments, output, network.plane)
+
+
+def export_house_lines(
+    houses: DataFrame,
+    stops: DataFrame,
+    network: Network,
+    output: str,
+    radius: float = DEFAULT_RADIUS_M,
+) -> DataFrame:
+    """Write ``walks.house_lines`` in WGS84; a house without a candidate is a point."""
+    lines = stage(walks.house_lines(houses, stops, network, radius), "house-lines")
+    ends = "filter(array(array(lon1, lat1), array(lon2, lat2)), p -> p[0] IS NOT NULL)"
+    shape, replaced = f"if(lon1 IS NULL, NULL, {ends})", ("lon1", "lat1", "lon2", "lat2")
+    write_geopackages(lines, output, Layer("house_lines", "GEOMETRY", shape, replaced))
     return lines
 
 
+def export_map_layers(
+    nodes: DataFrame, ways: DataFrame, output: str, plane: Albers = PLANE
+) -> tuple[DataFrame, DataFrame]:
+    """Write a map's usable buildings and bus stops as the layers ``houses`` and ``stops``.
+
+    Returns all of both, with their ``status``.
+    """
+
+    def export(points: DataFrame, name: str) -> DataFrame:
+        points = stage(points, name)
+        usable = points.where("status = 'ok'").drop("status")
+        write_geopackages(usable, f"{output}/{name}", Layer(name))
+        return points
+
+    houses = partial(export, map_layers.building_points(nodes, ways, plane), "houses")
+    stops = partial(export, map_layers.bus_stop_points(nodes), "stops")
+    return tuple(side_by_side(nodes.sparkSession, houses, stops))
+
+
 def export_cluster_outlines(
     stops: DataFrame, output: str, radius: float = DEFAULT_RADIUS_M, plane: Albers = PLANE
 ) -> DataFrame:
@@ -82,6 +136,22 @@ def export_walksheds(
     return _write_outlines(drawn, output, "walksheds", network.plane)
 
 
+def _write_pair_lines(catchments: Catchments, output: str, plane: Albers) -> DataFrame:
+    lines = catchments.walks(
+        "origin.stop_id",
+        "destination.house_id",
+        "origin.x AS x1",
+        "origin.y AS y1",
+        "destination.x AS x2",
+        "destination.y AS y2",
+        f"{metres('distance_mm')} AS distance",
+    )
+    ends = "array(array(x1, y1), array(x2, y2))"
+    layer = Layer("pair_lines", "LINESTRING", ends, ("x1", "y1", "x2", "y2"), plane)
+    write_geopackages(lines, output, layer)
+    return lines
+
+
 def _write_outlines(shapes: DataFrame, output: str, name: str, plane: Albers) -> DataFrame:
     shapes = stage(shapes, "outlines")
     layer = Layer(name, "MULTIPOLYGON", "polygons", ("polygons", "wkt"), plane)

@@ -1,14 +1,15 @@
 """Jobs that take raw input: they write what is usable and quarantine the rest with a reason."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import is_placed
 from footreach.operators.changes import LAYERS
-from footreach.operators.frames import with_position
+from footreach.operators.frames import union_all, with_position
 from footreach.operators.network import Network
 from footreach.operators.profile import DEFAULT_PROFILE, Profile
 from footreach.operators.routing import Shape, snap_catchments
@@ -18,12 +19,13 @@ from footreach.operators.walks import with_min_distance
 from footreach.plans.exports import write_points
 from footreach.plans.networks import prepare_whole_network
 from footreach.session import side_by_side
+from footreach.sources.geopackage import list_layer_files
 from footreach.sources.layer_files import LayerFiles, read_layer_files
 from footreach.sources.map_files import read_map_files
 from footreach.sources.scratch import stage
 from footreach.sources.tables import StreetMap, write_tables
 
-# Attributes that every layer of a kind gets, with these types, whether its files have them or not.
+# Attributes that every layer of a kind gets; with these types if its files do not have them.
 STANDARD_ATTRIBUTES: Mapping[str, Mapping[str, str]] = {
     "house": {"address": "string", "levels": "int", "residents": "int"},
     "stop": {"stop_name": "string"},
@@ -42,16 +44,15 @@ def load_layer_files(files: DataFrame, output: str) -> LayerFiles:
     """Write the usable houses and stops of GeoPackage and GeoJSON files, with all attributes."""
     layers = read_layer_files(files)
     tables = {f"{layer}s": layers.points(layer, STANDARD_ATTRIBUTES[layer]) for layer in LAYERS}
-    write_tables({**tables, **_layer_quarantine(layers)}, output)
+    write_tables({**tables, **layer_quarantine(layers)}, output)
     return layers
 
 
 def numbered_points(layers: LayerFiles, layer: str) -> DataFrame:
-    """The usable houses or stops of layer files, with ids that count from 0 in file order."""
-    points = layers.points(layer).selectExpr(
-        "0 AS one_group", "file_name", "fid", "struct(*) point"
-    )
-    numbered = with_position(points, ["one_group"], ["file_name", "fid"])
+    """All houses or stops of layer files, with ``status`` and ids that count in file order."""
+    points = layers.points(layer, with_unusable=True)
+    points = points.selectExpr("file_name", "fid", "struct(*) AS point")
+    numbered = with_position(points, [], ["file_name", "fid"])
     key = f"{layer}_id"
     named = numbered.selectExpr("position AS _number", "point.*").withColumnRenamed(key, f"{key}_")
     return stage(named.withColumnRenamed("_number", key), f"{layer}s")
@@ -92,19 +93,51 @@ def run_from_files(
     return run_on_layers(layers, network, output, max_distance)
 
 
+def run_on_layer_folders(
+    houses: str, stops: str, network: Network, output: str, max_distance: float = DEFAULT_RADIUS_M
+) -> DataFrame:
+    """``run_on_layers`` for every input house, with files in any Transverse Mercator zones."""
+    layers = read_layer_folders(network.segments.sparkSession, houses, stops)
+    return run_on_layers(layers, network, output, max_distance, with_unusable=True)
+
+
+def read_layer_folders(
+    spark: SparkSession, houses: str, stops: str, tables: Sequence[str | None] = (None, None)
+) -> LayerFiles:
+    """Read a house and a stop file, folder or pattern, each file in the system that it declares."""
+    files = union_all(
+        list_layer_files(spark, path, layer).withColumn("table_name", F.lit(table).cast("string"))
+        for layer, path, table in zip(LAYERS, (houses, stops), tables, strict=True)
+    )
+    return read_layer_files(files, declared_grids=True)
+
+
 def run_on_layers(
-    layers: LayerFiles, network: Network, output: str, max_distance: float = DEFAULT_RADIUS_M
+    layers: LayerFiles,
+    network: Network,
+    output: str,
+    max_distance: float = DEFAULT_RADIUS_M,
+    with_unusable: bool = False,
 ) -> DataFrame:
-    """Write the houses of layer files as GeoPackages, with all attributes and ``min_distance``."""
-    write_tables(_layer_quarantine(layers), output)
+    """Write the houses of layer files as GeoPackages, with all attributes and ``min_distance``.
+
+    Houses without a usable position are quarantined. ``with_unusable`` also keeps them in the
+    output, with +Infinity, and adds the ``status`` of every house.
+    """
+    write_tables(layer_quarantine(layers), output)
     usable = layers.features.where("status = 'ok'")
     homes, stops = (
         sites(usable.where(f"layer = '{name}'"), plane=network.plane) for name in LAYERS
     )
     catchments = snap_catchments(stops, homes, network, Shape(max_distance))
-    houses = with_min_distance(layers.points("house", STANDARD_ATTRIBUTES["house"]), catchments)
-    return write_points(houses, f"{output}/houses", "geopackage")
+    houses = layers.points("house", STANDARD_ATTRIBUTES["house"], with_unusable)
+    return write_points(with_min_distance(houses, catchments), f"{output}/houses", "geopackage")
 
 
-def _layer_quarantine(layers: LayerFiles) -> dict[str, DataFrame]:
-    return {"quarantine/layer_files": layers.unreadable, "quarantine/features": layers.rejected()}
+def layer_quarantine(layers: LayerFiles) -> dict[str, DataFrame]:
+    """All that was not used, each with a ``reason``, as tables for ``write_tables``."""
+    return {
+        "quarantine/layer_files": layers.unreadable,
+        "quarantine/layer_tables": layers.skipped_tables,
+        "quarantine/features": layers.rejected(),
+    }

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footreach.functions.tags import member_list_text, node_list_text, tags_text
 from footreach.operators.extracts import list_objects
 from footreach.operators.reports import with_houses_in_radius
+from footreach.operators.validation import as_features
 from footreach.plans import exports, loading
 from footreach.queries import inputs
 from footreach.sources.geojson import area_positions, parse_areas
@@ -62,7 +63,22 @@ def export_geojson_lines(spark: SparkSession, folder: str, output: str | None =
 def debug_pair_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write a line with its walking distance for every pair of the clustered method."""
     output = inputs.output_folder(spark, output)
-    return exports.export_pair_lines(*inputs.points_and_network(spark, folder), output)
+    return exports.export_batch_lines(*inputs.points_and_network(spark, folder), output)
+
+
+def debug_house_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write each house as a line to its first candidate of the per-stop method, with distances."""
+    output = inputs.output_folder(spark, output)
+    return exports.export_house_lines(*inputs.points_and_network(spark, folder), output)
+
+
+def extract_map_layers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write house and stop layers made from the map's buildings and bus stops, and list all."""
+    tables, output = Tables(spark, folder), inputs.output_folder(spark, output)
+    houses, stops = exports.export_map_layers(tables["osm_nodes"], tables["osm_ways"], output)
+    stops = stops.selectExpr("*", "double(NULL) AS footprint_m2")
+    features = as_features(houses, stops, "status", "footprint_m2")
+    return features.select("layer", "feature_id", "status", "lon", "lat", "footprint_m2")
 
 
 def dissolve_stop_buffers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

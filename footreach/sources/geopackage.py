@@ -5,25 +5,33 @@ import json
 import re
 import sqlite3
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count, groupby, pairwise
 from typing import Any
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, StructType
 
 from footreach.functions.crs import NUMBERED_SYSTEMS, Albers
 from footreach.functions.geodesy import is_placed
-from footreach.functions.sql import quoted
+from footreach.functions.sql import literal, quoted, unused_name
 from footreach.kernels.features import encode_geometry, sqlite_name
+from footreach.operators.grids import ZoneGrid
+from footreach.sources.folders import Folder
 from footreach.sources.layer_files import read_layer_files, with_attributes
 from footreach.sources.task_files import list_files, open_file_system
 
+_STATE_FILE = "_STATE"
+_COMPLETE = "complete"
+_CONCURRENT_MOVES = 16
+_WGS84_SRS_ID = 4326
 _FILE_BYTES = 256 << 20
 _PART_NAME = re.compile(r"part-\d+\.gpkg")
 _EXACT_DIGITS = 15
@@ -76,8 +84,8 @@ _COLUMN_TYPES = {
 class Layer:
     """What to write. ``coordinates`` is SQL for arrays of doubles, nested as in GeoJSON.
 
-    They are metres on ``plane``, or WGS84 degrees if there is none. ``replaces`` lists the columns
-    that the geometry makes redundant.
+    They are metres on ``plane``, metres in the zone of ``grid`` that the column ``srs_id`` names,
+    or else WGS84 degrees. ``replaces`` lists the columns that the geometry makes redundant.
     """
 
     name: str
@@ -85,31 +93,39 @@ class Layer:
     coordinates: str = f"if({is_placed()}, array(lon, lat), NULL)"
     replaces: tuple[str, ...] = ("lon", "lat")
     plane: Albers | None = None
+    grid: ZoneGrid | None = None
 
     @property
     def srs_id(self) -> int:
+        """The system of all rows or, with a grid, of those without a zone."""
         known = {system: number for number, system in NUMBERED_SYSTEMS.items()}
-        return 4326 if self.plane is None else known.get(self.plane, _OTHER_PLANE_SRS_ID)
+        return _WGS84_SRS_ID if self.plane is None else known.get(self.plane, _OTHER_PLANE_SRS_ID)
 
 
 def write_geopackages(rows: DataFrame, folder: str, layer: Layer) -> None:
-    """Write each partition as one or more ``part-N.gpkg`` files.
+    """Write each partition as one or more ``part-N.gpkg`` files, each in one coordinate system.
 
-    Tasks write into a hidden folder of this run, and files move into place only after all tasks
-    have succeeded. They replace the parts of an earlier run; if that had more parts, the surplus
-    ones become empty layers. No other file in the folder is touched.
+    Tasks write into a hidden folder of this run, so their failure changes nothing. The parts then
+    replace those of an earlier run; if that had more, the surplus ones become empty layers. While
+    they do, the file ``_STATE`` marks the folder as unfinished, and one last step publishes them
+    all. No other file in the folder is touched.
     """
-    attributes = rows.drop(*layer.replaces).schema
-    draft_folder = f"{folder.rstrip('/')}/_writing-{uuid.uuid4().hex}"
+    attributes, folder = rows.drop(*layer.replaces).schema, Folder(rows.sparkSession, folder).uri
+    draft_folder = f"{folder}/_writing-{uuid.uuid4().hex}"
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, batches = TaskContext.get(), iter(batches)
-        for number, first in enumerate(batches):
-            name = f"{task.partitionId():09d}-{number:09d}-{task.taskAttemptId()}"
-            _write_file(f"{draft_folder}/{name}", layer, attributes, chain([first], batches))
-            yield pa.record_batch({"name": [name]})
-
-    features = rows.selectExpr(f"{layer.coordinates} AS _geometry", *map(quoted, attributes.names))
+        task, numbers = TaskContext.get(), count()
+        for srs_id, run in groupby(_one_system_each(batches), lambda batch: batch[0][0].as_py()):
+            for first in run:
+                name = f"{task.partitionId():09d}-{next(numbers):09d}-{task.taskAttemptId()}"
+                path = f"{draft_folder}/{name}"
+                _write_file(path, layer, srs_id, attributes, chain([first], run))
+                yield pa.record_batch({"name": [name]})
+
+    system = f"coalesce(srs_id, {layer.srs_id})" if layer.grid else layer.srs_id
+    features = rows.selectExpr(
+        f"{system} AS _srs_id", f"{layer.coordinates} AS _geometry", *map(quoted, attributes.names)
+    )
     (files, target), (_, drafts) = open_file_system(folder), open_file_system(draft_folder)
     files.create_dir(drafts)
     try:
@@ -118,17 +134,27 @@ def write_geopackages(rows: DataFrame, folder: str, layer: Layer) -> None:
         present = {info.base_name for info in files.get_file_info(FileSelector(target))}
         moves = {f"part-{number:05d}.gpkg": name for number, name in enumerate(names)}
         for part in {"part-00000.gpkg", *filter(_PART_NAME.fullmatch, present)} - moves.keys():
-            _write_file(f"{draft_folder}/{part}", layer, attributes, iter(()))
+            _write_file(f"{draft_folder}/{part}", layer, layer.srs_id, attributes, iter(()))
             moves[part] = part
-        for part, name in moves.items():
-            files.move(f"{drafts}/{name}", f"{target}/{part}")
+        _publish(files, drafts, target, moves)
     finally:
         files.delete_dir(drafts)
 
 
+def list_layer_files(spark: SparkSession, path: str, layer: str, names: str = "*") -> DataFrame:
+    """A file, folder or pattern as input for ``read_layer_files``.
+
+    A folder that ``write_geopackages`` began to change but did not finish is refused.
+    """
+    folder = Folder(spark, path)
+    if _STATE_FILE in folder.names() and folder.read_text(_STATE_FILE) != _COMPLETE:
+        raise ValueError(f"{path} is an unfinished set of GeoPackages; write it again")
+    return list_files(spark, path, names=names).selectExpr("*", f"{literal(layer)} AS layer")
+
+
 def read_geopackages(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back a point table of the given schema. A null geometry gives null coordinates."""
-    files = list_files(spark, folder, names="part-*.gpkg").selectExpr("*", "'points' AS layer")
+    files = list_layer_files(spark, folder, "points", "part-*.gpkg")
     layers = read_layer_files(files)
     if broken := layers.unreadable.first():
         raise ValueError(f"cannot read {broken.file_name}: {broken.reason}")
@@ -138,20 +164,42 @@ def read_geopackages(spark: SparkSession, folder: str, schema: StructType) -> Da
     return points.select(*map(quoted, schema.names))
 
 
+def _publish(files: FileSystem, drafts: str, target: str, moves: Mapping[str, str]) -> None:
+    def move(part: str, draft: str) -> None:
+        files.move(f"{drafts}/{draft}", f"{target}/{part}")
+
+    def mark(state: str) -> None:
+        with files.open_output_stream(f"{drafts}/{state}") as output:
+            output.write(state.encode())
+        move(_STATE_FILE, state)
+
+    mark("unfinished")
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list(pool.map(move, moves.keys(), moves.values()))
+    mark(_COMPLETE)
+
+
+def _one_system_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches wherever the srs id in their first column changes."""
+    for batch in batches:
+        for start, end in pairwise([0, *pc.run_end_encode(batch[0]).run_ends.to_pylist()]):
+            yield batch[start:end]
+
+
 def _write_file(
-    path: str, layer: Layer, attributes: StructType, batches: Iterator[pa.RecordBatch]
+    path: str, layer: Layer, srs_id: int, attributes: StructType, batches: Iterator[pa.RecordBatch]
 ) -> None:
     """Build one file in memory, from as many batches as fit, and store it."""
-    srs_id, marks = layer.srs_id, ", ".join("?" * (len(attributes) + 1))
+    marks = ", ".join("?" * (len(attributes) + 1))
     with closing(sqlite3.connect(":memory:")) as database:
-        _create_layer(database, layer, attributes)
+        _create_layer(database, layer, srs_id, attributes)
         size = 0
         for batch in batches:
-            shapes = batch.column(0).to_pylist()
+            shapes = batch.column(1).to_pylist()
             blobs = [encode_geometry(layer.geometry_type, shape, srs_id) for shape in shapes]
             database.executemany(
                 f"INSERT INTO {sqlite_name(layer.name)} VALUES (NULL, {marks})",
-                zip(blobs, *map(_stored_values, batch.columns[1:]), strict=True),
+                zip(blobs, *map(_stored_values, batch.columns[2:]), strict=True),
             )
             size += batch.nbytes
             if size >= _FILE_BYTES:
@@ -162,35 +210,32 @@ def _write_file(
             output.write(database.serialize())
 
 
-def _create_layer(database: sqlite3.Connection, layer: Layer, attributes: StructType) -> None:
-    row_id, geometry = (_unused(name, attributes) for name in ("fid", "geom"))
+def _create_layer(
+    database: sqlite3.Connection, layer: Layer, srs_id: int, attributes: StructType
+) -> None:
+    row_id, geometry = (unused_name(name, attributes.names) for name in ("fid", "geom"))
     columns = [f"{sqlite_name(field.name)} {_column_type(field.dataType)}" for field in attributes]
     columns = [
         f"{row_id} INTEGER PRIMARY KEY NOT NULL", f"{geometry} {layer.geometry_type}", *columns
     ]
     database.executescript(_REQUIRED_CONTENT)
     database.execute(f"CREATE TABLE {sqlite_name(layer.name)} ({', '.join(columns)})")
-    if layer.plane is not None:
+    if srs_id != _WGS84_SRS_ID:
+        text = layer.grid.definition(srs_id) if layer.grid else _definition(layer.plane)
         database.execute(
-            "INSERT INTO gpkg_spatial_ref_sys VALUES ('Albers', :id, 'NONE', :id, :text, NULL)",
-            {"id": layer.srs_id, "text": _definition(layer.plane)},
+            "INSERT INTO gpkg_spatial_ref_sys VALUES (:name, :id, 'NONE', :id, :text, NULL)",
+            {"name": text.split('"')[1], "id": srs_id, "text": text},
         )
     database.execute(
         "INSERT INTO gpkg_contents (table_name, data_type, identifier, srs_id) VALUES (?, ?, ?, ?)",
-        (layer.name, "features", layer.name, layer.srs_id),
+        (layer.name, "features", layer.name, srs_id),
     )
     database.execute(
         "INSERT INTO gpkg_geometry_columns VALUES (?, ?, ?, ?, 0, 0)",
-        (layer.name, geometry, layer.geometry_type, layer.srs_id),
+        (layer.name, geometry, layer.geometry_type, srs_id),
     )
 
 
-def _unused(name: str, attributes: StructType) -> str:
-    while name in (taken.lower() for taken in attributes.names):
-        name += "_"
-    return name
-
-
 def _column_type(data_type: DataType) -> str:
     if isinstance(data_type, DecimalType) and data_type.precision <= _EXACT_DIGITS:
         return "DOUBLE"
@@ -208,7 +253,8 @@ def _stored_values(column: pa.Array) -> list:
         convert = json.JSONEncoder(default=str).encode
     else:
         return column.to_pylist()
-    return [None if value is None else convert(value) for value in column.to_pylist()]
+    values = column.to_pylist(maps_as_pydicts="strict")
+    return [None if value is None else convert(value) for value in values]
 
 
 def _utc_text(moment: datetime.datetime) -> str:

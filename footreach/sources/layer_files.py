@@ -1,6 +1,5 @@
 """Reading point layers from GeoPackage and GeoJSON files, with their attributes, into WGS84."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby, islice
@@ -8,30 +7,33 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from footreach.functions.crs import NUMBERED_SYSTEMS, Crs
-from footreach.functions.sql import literal, quoted
+from footreach.functions.sql import literal, one_of, quoted, unused_name, whole_number
 from footreach.kernels import features
-from footreach.operators.frames import aggregate, once, task_count
+from footreach.operators.frames import aggregate, attach, once, task_count
+from footreach.operators.grids import declared_grid, from_grid
 from footreach.operators.spatial import to_wgs84
 from footreach.sources.scratch import stage
 from footreach.sources.task_files import open_file_system
 
 _ROWS = (
     "file_name string, layer string, fid long, srs_id long, shape string, x double, y double,"
-    " properties string, attribute string, place int, data_type string, reason string"
+    " properties string, attribute string, place int, data_type string, definition string,"
+    " skipped_table string, reason string"
 )
 _SQLITE_MAGIC = b"SQLite format 3\0"
-_OWN_COLUMNS = ("file_name", "fid", "lon", "lat")
 
 # Large GeoPackages are read in pieces by several tasks, but a file in a table cell is copied to
 # each of them, so it gets only a few.
 _PIECE_BYTES = 16 << 20
 _MAX_COPIES = 8
 _BATCH_ROWS = 10_000
-_MAX_ATTRIBUTES = 2_000
+
+OTHER_ATTRIBUTES = "other_attributes"
 
 
 @dataclass(frozen=True)
@@ -40,44 +42,69 @@ class LayerFiles:
 
     ``features`` has ``file_name``, ``fid``, ``layer``, ``status``, ``lon``, ``lat`` and the
     attributes as JSON in ``properties``. Only features with status 'ok' have coordinates.
+    ``skipped_tables`` lists the further feature tables of GeoPackages, which were not read.
     """
 
     features: DataFrame
     attributes: DataFrame
     unreadable: DataFrame
-
-    def points(self, layer: str, types: Mapping[str, str] | None = None) -> DataFrame:
-        """The usable features of a layer with every attribute that any of its files has.
-
-        ``types`` declares attributes that must exist with a certain type.
+    skipped_tables: DataFrame
+
+    def points(
+        self,
+        layer: str,
+        required: Mapping[str, str] | None = None,
+        with_unusable: bool = False,
+        columns: int = 200,
+    ) -> DataFrame:
+        """The usable features of a layer, or all with their ``status``, and every attribute.
+
+        The ``columns`` attributes that the most files have get a column, of a type that holds all
+        their values. Any others are kept in the map ``other_attributes``. ``required`` attributes
+        always get a column, of the given type if no file has a value for them.
         """
-        usable = self.features.where(f"status = 'ok' AND layer = {literal(layer)}")
-        wanted = {**self._attribute_types(layer), **(types or {})}
-        return with_attributes(usable.select(*_OWN_COLUMNS, "properties"), wanted)
+        own = self.features.where(f"layer = {literal(layer)}")
+        own = own if with_unusable else own.where("status = 'ok'").drop("status")
+        types = self._attribute_types(layer, required or {}, columns)
+        return with_attributes(own.drop("layer"), types, OTHER_ATTRIBUTES)
 
     def rejected(self) -> DataFrame:
         """The features that cannot be used, with their status as ``reason``."""
         unusable = self.features.where("status != 'ok'")
         return unusable.selectExpr("file_name", "fid", "layer", "status AS reason", "properties")
 
-    def _attribute_types(self, layer: str) -> dict[str, str]:
-        own = self.attributes.where(f"layer = {literal(layer)}")
-        listed = aggregate(own, ["attribute", "data_type"], "min(place) AS place")
-        rows = listed.orderBy("place", "attribute").take(_MAX_ATTRIBUTES + 1)
-        if len(rows) > _MAX_ATTRIBUTES:
-            raise ValueError(f"the {layer} files have too many attributes to become table columns")
-        found = defaultdict(set)
-        for row in rows:
-            found[row.attribute].add(row.data_type)
-        return {name: _common_type(types - {"void"}) for name, types in found.items()}
-
-
-def read_layer_files(files: DataFrame, systems: Mapping[int, Crs] = NUMBERED_SYSTEMS) -> LayerFiles:
+    def _attribute_types(
+        self, layer: str, required: Mapping[str, str], columns: int
+    ) -> dict[str, str]:
+        listed = aggregate(
+            self.attributes.where(f"layer = {literal(layer)}"),
+            ["attribute"],
+            "collect_set(nullif(data_type, 'void')) AS types",
+            "min(place) AS place",
+            "-count(DISTINCT file_name) AS rarity",
+            f"NOT {one_of('attribute', required)} AS is_optional",
+        )
+        ranked = listed.orderBy("is_optional", "rarity", "place", "attribute")
+        rows = ranked.take(max(columns, len(required)))
+        found = {
+            row.attribute: _common_type(set(row.types), required.get(row.attribute, "string"))
+            for row in sorted(rows, key=lambda row: (row.place, row.attribute))
+        }
+        return found | {name: kind for name, kind in required.items() if name not in found}
+
+
+def read_layer_files(
+    files: DataFrame, systems: Mapping[int, Crs] = NUMBERED_SYSTEMS, declared_grids: bool = False
+) -> LayerFiles:
     """Decode a table of ``file_name``, ``layer`` and ``content``.
 
     With ``length`` in place of ``content``, as from ``list_files``, tasks read the files
-    themselves; a GeoPackage on a mounted file system may then have any size. ``systems`` lists
-    the coordinate systems that are understood, by GeoPackage srs id.
+    themselves; a GeoPackage on a mounted file system may then have any size. An optional
+    ``table_name`` picks the feature table of a GeoPackage; otherwise the first is read.
+
+    ``systems`` lists the coordinate systems that are understood, by GeoPackage srs id. With
+    ``declared_grids``, so is any Transverse Mercator grid, such as a UTM or Gauss-Krüger zone, by
+    the definition that its file stores.
     """
     schema = StructType.fromDDL(_ROWS)
     arrow_schema = to_arrow_schema(schema)
@@ -88,15 +115,19 @@ def read_layer_files(files: DataFrame, systems: Mapping[int, Crs] = NUMBERED_SYS
                 yield from _rows_of(piece, arrow_schema)
 
     if "content" in files.columns:
+        files = files.withColumn("length", F.length("content"))
         content, divisible = "content", f"startswith(content, X'{_SQLITE_MAGIC.hex()}')"
-        pieces = f"least(length(content) div {_PIECE_BYTES} + 1, {_MAX_COPIES})"
+        pieces = f"least(length div {_PIECE_BYTES} + 1, {_MAX_COPIES})"
     else:
         content, divisible = "binary(NULL) AS content", "file_name ILIKE 'file:%.gpkg'"
         pieces = f"length div {_PIECE_BYTES} + 1"
+    pieces = f"if({divisible}, {pieces}, 1) AS pieces"
+    table = "table_name" if "table_name" in files.columns else "string(NULL) AS table_name"
+    size = files.selectExpr("sum(length)").first()[0] or 0
     rows = (
-        files.selectExpr("file_name", "layer", content, f"if({divisible}, {pieces}, 1) AS pieces")
+        files.selectExpr("file_name", "layer", table, content, pieces)
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-        .repartition(task_count(files), "file_name", "piece")
+        .repartition(task_count(files, size / _PIECE_BYTES), "file_name", "piece")
         .mapInArrow(decode, schema)
     )
     rows = stage(rows, "layer-rows")
@@ -107,37 +138,64 @@ def read_layer_files(files: DataFrame, systems: Mapping[int, Crs] = NUMBERED_SYS
         WHEN status = 'bad_crs' OR shape = 'point' THEN status
         WHEN shape IS NULL THEN 'no_geometry'
         ELSE 'not_point' END AS status"""
-    found = to_wgs84(rows.where("fid IS NOT NULL"), "srs_id", systems)
+    found = rows.where("fid IS NOT NULL")
+    if declared_grids:
+        found = _out_of_grids(found, rows.where("definition IS NOT NULL"))
+    found = to_wgs84(found, "srs_id", systems)
+    described = rows.where("attribute IS NOT NULL")
     return LayerFiles(
         found.selectExpr("file_name", "fid", "layer", status, "lon", "lat", "properties"),
-        rows.where("attribute IS NOT NULL").select("layer", "attribute", "place", "data_type"),
+        described.select("file_name", "layer", "attribute", "place", "data_type"),
         unreadable,
+        rows.where("skipped_table IS NOT NULL").selectExpr(
+            "file_name", "skipped_table AS table_name", "'further_feature_table' AS reason"
+        ),
     )
 
 
-def with_attributes(found: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Replace ``properties`` by typed columns. A value that does not fit its type becomes null.
+def with_attributes(
+    found: DataFrame, types: Mapping[str, str], others: str | None = None
+) -> DataFrame:
+    """Replace ``properties`` by typed columns, and by a map named ``others`` for the rest.
 
-    An attribute whose name is taken gets underscores appended.
+    A value that does not fit a type given by the caller becomes null; 12.0 fits an integer. An
+    attribute whose name is taken gets underscores appended.
     """
-    taken, columns = {name.lower() for name in found.drop("properties").columns}, []
-    for name, data_type in types.items():
-        text, alias = f"_values[{literal(name)}]", name
-        while alias.lower() in taken:
-            alias += "_"
-        taken.add(alias.lower())
-        value = f"try_cast({text} AS {data_type})"
-        if data_type == "binary":
-            value = f"try_to_binary({text}, 'base64')"
-        columns.append(f"{value} AS {quoted(alias)}")
+    values = [(name, _typed(f"_values[{literal(name)}]", kind)) for name, kind in types.items()]
+    if others:
+        rest = f"map_filter(_values, (name, value) -> NOT {one_of('name', types)})"
+        values.append((others, f"if(size({rest}) > 0, {rest}, NULL)"))
+    taken, columns = found.drop("properties").columns, []
+    for name, value in values:
+        taken.append(unused_name(name, taken))
+        columns.append(f"{value} AS {quoted(taken[-1])}")
     parsed = found.selectExpr("*", once("from_json(properties, 'map<string,string>')", "_values"))
     return parsed.selectExpr("* EXCEPT (properties, _values)", *columns)
 
 
-def _common_type(types: set[str]) -> str:
-    if len(types) == 1:
-        return next(iter(types))
-    if types and types <= {"int", "bigint", "double"}:
+def _typed(text: str, data_type: str) -> str:
+    if data_type == "binary":
+        return f"try_to_binary({text}, 'base64')"
+    if data_type.startswith(("map", "array", "struct")):
+        return f"from_json({text}, {literal(data_type)})"
+    if data_type.endswith("int"):
+        return f"coalesce(try_cast({text} AS {data_type}), {whole_number(text, data_type)})"
+    return f"try_cast({text} AS {data_type})"
+
+
+def _out_of_grids(found: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Bring the features of files that declare a Transverse Mercator grid to WGS84."""
+    key = ["file_name", "layer"]
+    grids = definitions.selectExpr(*key, f"{declared_grid('definition')} AS grid")
+    converted = from_grid(attach(found, stage(grids, "grids"), key))
+    converted = converted.withColumn("srs_id", F.expr("if(grid IS NULL, srs_id, NULL)"))
+    return stage(converted.drop("grid"), "features")
+
+
+def _common_type(types: set[str], default: str) -> str:
+    if len(types) <= 1:
+        return next(iter(types), default)
+    if types <= {"int", "bigint", "double"}:
         return "double" if "double" in types else "bigint"
     return "string"
 
@@ -151,12 +209,12 @@ def _rows_of(piece: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         arrays = [columns.get(field.name, pa.nulls(len(rows), field.type)) for field in schema]
         return pa.record_batch(arrays, schema=schema)
 
-    content = piece["content"]
+    content, share = piece["content"], (piece["piece"], piece["pieces"])
     if content is None:
         files, path = open_file_system(piece["file_name"])
         content = Path(path) if piece["pieces"] > 1 else files.open_input_file(path).readall()
     if isinstance(content, Path) or content.startswith(_SQLITE_MAGIC):
-        records = features.read_geopackage(content, piece["piece"], piece["pieces"])
+        records = features.read_geopackage(content, piece["table_name"], *share)
     else:
         records = features.read_geojson(content)
     try:

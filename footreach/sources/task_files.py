@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def open_file_system(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system for a path as Spark writes it, and the path within that system."""
+    """The Arrow file system for a path as Spark writes it, and the path within that system.
+
+    A task does not know Spark's default file system, so callers pass ``Folder.uri`` or a name
+    from ``list_files``.
+    """
     scheme = re.match(r"(\w+):/", path)
     if scheme is None or scheme[1] == "file":
         return LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", path))

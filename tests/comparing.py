@@ -1,7 +1,9 @@
-"""Comparing result rows whatever their order."""
+"""Reading results, and comparing their rows whatever their order."""
 
 import datetime
 import math
+import sqlite3
+from contextlib import closing
 
 
 def rows_of(table):
@@ -32,3 +34,12 @@ def _same(found, wanted):
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-13, abs_tol=1e-7)
     return found == wanted
+
+
+def written_features(folder):
+    """Per feature of a folder of GeoPackages: srs id, well-known binary and the attributes."""
+    for path in sorted(folder.glob("part-*.gpkg")):
+        with closing(sqlite3.connect(path)) as database:
+            ((table, srs_id),) = database.execute("SELECT table_name, srs_id FROM gpkg_contents")
+            for _, blob, *attributes in database.execute(f"SELECT * FROM {table}"):
+                yield srs_id, blob and blob[8:], *attributes

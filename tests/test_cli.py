@@ -1,60 +1,77 @@
 """The command line, from files on disk to files on disk."""
 
 import json
+import math
 
 import pytest
+from pyspark.sql.types import StructType
 
 from footreach.cli import main
+from footreach.sources.geojson import read_feature_lines
+from footreach.sources.geopackage import read_geopackages
 from tests import file_builders as build
+from tests.comparing import assert_same_rows, rows_of, written_features
 
 
-@pytest.fixture
-def folder(tmp_path):
-    """Steps 222 m long from a stop to a house, and a footway around them of about 350 m."""
-    nodes = [
-        (1, 83.0, 55.0, {}), (2, 83.0, 55.002, {}), (3, 83.001, 55.0, {}), (4, 83.001, 55.002, {})
-    ]
-    ways = [(1, [1, 2], {"highway": "steps"}), (2, [1, 3, 4, 2], {"highway": "footway"})]
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Steps 222 m long from a stop to a house, a longer footway around them, and an island."""
+    folder = tmp_path_factory.mktemp("files")
+    spots = (83, 55), (83, 55.002), (83.001, 55), (83.001, 55.002), (83, 54.999), (83, 54.998)
+    nodes = [(number, *spot, {}) for number, spot in enumerate(spots, start=1)]
+    footway = {"highway": "footway"}
+    ways = [(1, [1, 2], {"highway": "steps"}), (2, [1, 3, 4, 2], footway), (3, [5, 6], footway)]
     ring = [[82, 54], [84, 54], [84, 56], [82, 56], [82, 54]]
+    houses = [
+        (7, build.point_blob(83, 55.002), "Top", 3),
+        (8, None, "Nowhere", 1),
+        (9, build.point_blob(83, 54.998), "Island", 2),
+    ]
     contents = {
         "my map.osm.pbf": build.pbf_header() + build.pbf_block(nodes, ways),
         "area.geojson": json.dumps({"type": "Polygon", "coordinates": [ring]}, indent=1).encode(),
         "profile.json": json.dumps({"highway_speeds": {"steps": 5}}).encode(),
-        "houses.gpkg": build.geopackage(
-            [(7, build.point_blob(83, 55.002), "Top", 3), (8, None, "", 1)]
-        ),
+        "houses.gpkg": build.geopackage(houses),
         "stops.geojson": build.feature_collection(
             [({"type": "Point", "coordinates": [83, 55]}, {"stop_id": "A"})]
         ),
     }
     for name, content in contents.items():
-        (tmp_path / name).write_bytes(content)
-    return tmp_path
-
-
-def test_build_then_route(spark, folder, capsys):
+        (folder / name).write_bytes(content)
     options = ["--area", "5", f"{folder}/area.geojson", "--profile", f"{folder}/profile.json"]
     main(["build", f"{folder}/*.pbf", f"{folder}/network", *options])
-    paths = [f"{folder}/{name}" for name in ("houses.gpkg", "stops.geojson", "network", "out")]
-    main(
-        [
-            "route",
-            *paths,
-            "--area",
-            "5",
-            "-m",
-            "300",
-            "--format",
-            "parquet",
-            "--debug",
-            f"{folder}/debug",
-        ]
-    )
-
-    (house,) = spark.read.parquet(f"{folder}/out").collect()
-    assert (house.fid, house.address, house.residents, house.min_distance) == (7, "Top", 3, 222.39)
-    assert "skipped 1 house features: no_geometry" in capsys.readouterr().out
-    assert {path.parent.name for path in folder.glob("debug/*/*.gpkg")} == {"clusters", "lines"}
+    return folder
+
+
+def route(folder, output, *options):
+    paths = [f"{folder}/{name}" for name in ("houses.gpkg", "stops.geojson", "network")]
+    main(["route", *paths, f"{output}/result", "--area", "5", "-m", "300", *options])
+
+
+def test_every_input_house_is_written_and_drawn(spark, folder, tmp_path, capsys):
+    reports = "--debug", f"{tmp_path}/debug", "--report", str(tmp_path)
+    route(folder, tmp_path, "--format", "parquet", *reports)
+    houses = spark.read.parquet(f"{tmp_path}/result").orderBy("fid")
+    assert rows_of(houses.select("fid", "status", "address", "residents", "min_distance")) == [
+        (7, "ok", "Top", 3, 222.39),
+        (8, "no_geometry", "Nowhere", 1, math.inf),
+        (9, "ok", "Island", 2, math.inf),
+    ]
+    assert "1 house features have no usable position: no_geometry" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/quarantine/features").first().fid == 8
+    lines = [row[2:] for row in written_features(tmp_path / "debug/lines")]
+    assert_same_rows(lines, [(0, 0, 222.39), (0, 2, None)])
+    assert len(list(written_features(tmp_path / "debug/clusters"))) == 1
+
+
+@pytest.mark.parametrize(
+    ("file_format", "read"), [("geojson", read_feature_lines), ("geopackage", read_geopackages)]
+)
+def test_out_of_range_stays_apart_from_no_route(spark, folder, tmp_path, file_format, read):
+    route(folder, tmp_path, "--method", "compact", "--format", file_format)
+    schema = StructType.fromDDL("destination long, distance double, lon double, lat double")
+    found = read(spark, f"{tmp_path}/result", schema).drop("lon", "lat")
+    assert dict(found.collect()) == {0: 222.39, 1: math.inf, 2: None}
 
 
 def test_an_unreadable_map_ends_the_run(spark, folder):

@@ -7,14 +7,22 @@ import sqlite3
 import struct
 from contextlib import closing
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
 from footreach.functions.crs import PLANE
 from footreach.kernels import pbf
-from footreach.plans.exports import export_geopackage, write_points
-from footreach.sources import layer_files
-from footreach.sources.geopackage import Layer, write_geopackages
+from footreach.operators.grids import GAUSS_KRUGER, UTM, to_zones
+from footreach.plans.exports import export_geopackage, export_zoned, write_points
+from footreach.plans.loading import STANDARD_ATTRIBUTES
+from footreach.sources import geopackage, layer_files
+from footreach.sources.geopackage import (
+    Layer,
+    list_layer_files,
+    read_geopackages,
+    write_geopackages,
+)
 from footreach.sources.map_files import read_map_files
 from footreach.sources.tables import SCHEMAS
 from footreach.sources.task_files import list_files
@@ -25,6 +33,7 @@ NODES = [(2**40, -179.5, 64.25, {"name": "Ёж", "": ""}), (-3, 10.125, -0.5, {}
 WAYS = [(-9, [2**40, -3, -3], {"highway": "path"}), (8, [], {})]
 RELATIONS = [(1, [("way", 8, "outer"), ("node", -3, ""), ("relation", 1, "self")], {"a": "b"})]
 EXTRACT = build.pbf_header() + build.pbf_block(NODES, WAYS, RELATIONS)
+POINT = {"type": "Point", "coordinates": [83, 55]}
 
 
 def test_a_block_written_out_byte_by_byte():
@@ -136,12 +145,105 @@ def test_large_files_are_split_and_all_attributes_kept(spark, monkeypatch, tmp_p
     in_table = spark.createDataFrame(contents.items(), SCHEMAS["map_files"])
     files = list_files(spark, str(tmp_path)) if from_paths else in_table
     layers = layer_files.read_layer_files(files.selectExpr("*", "'house' AS layer"))
-    points = layers.points("house").drop("file_name")
+    points = layers.points("house").drop("file_name", "other_attributes")
     assert points.columns == ["fid", "lon", "lat", "height", "lon_", "photo", "a.b"]
     wanted = [(fid, 83.0, 55.0, float(n), None, photo, None) for fid, _, n, photo in many]
     assert_same_rows(rows_of(points), [*wanted, (1, 1.0, 2.0, 2.5, "east", None, "[1]")])
 
 
+def house_files(spark, contents, **options):
+    rows = [(name, "house", content) for name, content in contents.items()]
+    files = spark.createDataFrame(rows, SCHEMAS["layer_files"])
+    return layer_files.read_layer_files(files, **options)
+
+
+def edited(geopackage, script):
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.deserialize(geopackage)
+        database.executescript(script)
+        return database.serialize()
+
+
+def test_no_attribute_value_is_lost_to_its_type(spark):
+    spot, columns = build.point_blob(83, 55), "residents REAL, flats MEDIUMINT, built DATE"
+    properties = [{"residents": 7.0, "levels": 2.5}, {"levels": "5-9"}]
+    contents = {
+        "a": build.geopackage([(3, spot, 12, 2**40, "about 1900")], columns=columns),
+        "b": build.feature_collection((POINT, own) for own in properties),
+    }
+    layers = house_files(spark, contents)
+    points = layers.points("house", STANDARD_ATTRIBUTES["house"])
+    assert_same_rows(
+        rows_of(points.select("residents", "levels", "flats", "built")),
+        [(12.0, None, 2**40, "about 1900"), (7.0, "2.5", None, None), (None, "5-9", None, None)],
+    )
+    counted = layer_files.with_attributes(layers.features, {"residents": "int"})
+    assert dict(counted.select("fid", "residents").collect()) == {3: 12, 1: 7, 2: None}
+
+
+def test_a_very_wide_file_keeps_its_attributes_and_stops_nothing(spark, tmp_path):
+    wide = {f"a{number}": str(number) for number in range(2001)}
+    contents = {
+        "wide": build.feature_collection([(POINT, wide | {"note": "last"})]),
+        "narrow": build.feature_collection([(POINT, {"note": "only"})]),
+    }
+    points = house_files(spark, contents).points("house", columns=3)
+    narrow, row = write_points(points, str(tmp_path), "geopackage").orderBy("file_name").collect()
+    assert (narrow.note, narrow.other_attributes, row.note) == ("only", None, "last")
+    assert row.other_attributes | {"a0": row.a0, "a1": row.a1} == wide
+
+
+def test_a_second_feature_table_is_reported_or_read_by_name(spark):
+    second = """CREATE TABLE more AS SELECT geom, 'second' AS address FROM [my "points"];
+        INSERT INTO gpkg_contents VALUES ('more', 'features', 4326);
+        INSERT INTO gpkg_geometry_columns VALUES ('more', 'geom', 4326);"""
+    content = edited(build.geopackage([(1, build.point_blob(83, 55), "first", 1)]), second)
+    layers = house_files(spark, {"two": content})
+    assert rows_of(layers.skipped_tables) == [("two", "more", "further_feature_table")]
+    files = spark.createDataFrame([("two", "house", content)], SCHEMAS["layer_files"])
+    named = layer_files.read_layer_files(files.selectExpr("*", "'more' AS table_name"))
+    assert [one.points("house").first().address for one in (layers, named)] == ["first", "second"]
+
+
+def test_a_grid_is_taken_from_the_definition_in_its_file(spark):
+    # The British National Grid, and the worked example that the Ordnance Survey publishes for it.
+    shift = ",TOWGS84[446.448,-125.157,542.06,0.1502,0.247,0.8421,-20.4894]"
+    definition = f"""PROJCS["BNG",GEOGCS["OSGB",DATUM["OSGB",
+        SPHEROID["Airy",6377563.396,299.3249646]{shift}],PRIMEM["Greenwich",0],
+        UNIT["degree",0.0174532925199433]],PROJECTION["Transverse_Mercator"],
+        PARAMETER["latitude_of_origin",49],PARAMETER["central_meridian",-2],
+        PARAMETER["scale_factor",0.9996012717],PARAMETER["false_easting",400000],
+        PARAMETER["false_northing",-100000],UNIT["metre",1,AUTHORITY["EPSG","9001"]]]"""
+    bare = build.geopackage([(1, build.point_blob(422297.792, 412878.741), "", 1)], 27700)
+    script = "CREATE TABLE gpkg_spatial_ref_sys AS SELECT 27700 AS srs_id, '{}' AS definition"
+    contents = {
+        "declared": edited(bare, script.format(definition)),
+        "no shift": edited(bare, script.format(definition.replace(shift, ""))),
+        "undeclared": bare,
+    }
+    found = sorted(house_files(spark, contents, declared_grids=True).features.collect())
+    assert [row.status for row in found] == ["ok", "bad_crs", "bad_crs"]
+    published = -(1 + 39 / 60 + 51.9920 / 3600), 53 + 36 / 60 + 43.1653 / 3600
+    assert (found[0].lon, found[0].lat) == pytest.approx(published, abs=2e-7)
+
+
+@pytest.mark.parametrize(
+    ("grid", "example"),
+    [(UTM, (44, 627928.191, 6096620.706)), (GAUSS_KRUGER, (14, 14628026.591, 6099117.543))],
+)
+def test_points_return_from_their_zones_to_seven_decimals(spark, tmp_path, grid, example):
+    spots = [(83.0, 55.0), (-180.0, 84.0), (179.99999, -80.0), (0.0, 0.0), (-6.0, -33.33333)]
+    rows = [(number, *spot) for number, spot in enumerate([*spots, (9.0, 85.0), (None, None)])]
+    points = spark.createDataFrame(rows, "id long, lon double, lat double")
+    zoned = to_zones(points, grid).first()
+    assert (zoned.zone, zoned.x, zoned.y) == pytest.approx(example, abs=0.001)
+
+    export_zoned(points, "id", str(tmp_path), grid)
+    files = list_layer_files(spark, str(tmp_path), "house")
+    read = layer_files.read_layer_files(files, declared_grids=True).points("house", None, True)
+    assert rows_of(read.orderBy("id").select("lon", "lat")) == [*spots, *[(None, None)] * 2]
+
+
 @pytest.fixture(scope="module")
 def typed_points(spark):
     moment = datetime.datetime(2025, 3, 1, 1, 2, 3, 456789, datetime.UTC)
@@ -162,8 +264,8 @@ def test_geopackages_are_valid_and_keep_every_type(typed_points, tmp_path):
     assert_same_rows(
         rows_of(export_geopackage(typed_points, "fid", str(tmp_path))), rows_of(typed_points)
     )
-    assert len(list(tmp_path.iterdir())) >= 2
-    for path in tmp_path.iterdir():
+    assert len(list(tmp_path.glob("part-*"))) >= 2
+    for path in tmp_path.glob("part-*"):
         with closing(sqlite3.connect(path)) as database:
             assert database.execute("PRAGMA integrity_check").fetchall() == [("ok",)]
             assert database.execute("PRAGMA foreign_key_check").fetchall() == []
@@ -184,6 +286,31 @@ def test_a_rerun_replaces_geopackages_and_a_failure_changes_nothing(typed_points
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
+def test_a_failure_between_two_moves_leaves_nothing_readable(spark, typed_points, tmp_path):
+    export_geopackage(typed_points.where("fid != 0"), "fid", str(tmp_path))
+    # A folder in the way of the third part makes its move fail after others have succeeded.
+    (tmp_path / "part-00002.gpkg").mkdir()
+    with pytest.raises(OSError):
+        export_geopackage(typed_points, "fid", str(tmp_path))
+    with pytest.raises(ValueError, match="unfinished"):
+        read_geopackages(spark, str(tmp_path), typed_points.schema)
+    (tmp_path / "part-00002.gpkg").rmdir()
+    assert export_geopackage(typed_points, "fid", str(tmp_path)).count() == 3
+
+
+def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, typed_points, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        with patch.object(geopackage, "open_file_system", side_effect=LookupError) as opened:
+            with pytest.raises(LookupError):
+                write_geopackages(typed_points, "/data/out", Layer("points"))
+    finally:
+        settings.set("fs.defaultFS", "file:///")
+    opened.assert_called_once_with("viewfs://cluster/data/out")
+
+
 @pytest.mark.parametrize(
     ("geometry_type", "nesting", "counts"),
     [
@@ -214,10 +341,10 @@ def test_geojson_lines_are_strict_json(spark, tmp_path):
     )
     lines = [line for path in tmp_path.glob("part-*") for line in path.read_text().splitlines()]
     assert [json.loads(line, parse_constant=pytest.fail) for line in sorted(lines)] == [
-        {"type": "Feature", "geometry": None, "properties": {"d": 3.0}},
+        {"type": "Feature", "geometry": None, "properties": {"d": 3.0, "d_status": "finite"}},
         {
             "type": "Feature",
             "geometry": {"type": "Point", "coordinates": [1.5, 2.5]},
-            "properties": {"d": None},
+            "properties": {"d": None, "d_status": "Infinity"},
         },
     ]
