@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footreach.operators import topology, walksheds
+from footreach.operators import bottlenecks, topology, walksheds
 from footreach.queries import inputs
 from footreach.sources.tables import Tables
 
@@ -22,6 +22,11 @@ def missing_links(spark: SparkSession, folder: str) -> DataFrame:
     return topology.missing_links(inputs.whole_network(spark, folder))
 
 
+def critical_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The segments whose closure alone would cut houses off from every stop."""
+    return bottlenecks.critical_segments(*inputs.points_and_network(spark, folder))
+
+
 def walk_time_field(spark: SparkSession, folder: str) -> DataFrame:
     """Every network node with the stop from which it is reached soonest, at any distance."""
     network = inputs.whole_network(spark, folder)

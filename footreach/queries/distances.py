@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footreach.functions.geodesy import is_placed, metres
+from footreach.functions.sql import whole_number
 from footreach.operators import rankings, walks
-from footreach.operators.frames import attach
 from footreach.operators.profile import Profile, for_each_profile
-from footreach.operators.snapping import snap_to_network
+from footreach.operators.snapping import snap_stacked
 from footreach.operators.validation import as_features
 from footreach.plans import distances, loading, networks
 from footreach.queries import inputs
+from footreach.queries.streets import NIGHT_PROFILE
 from footreach.sources.tables import Tables
 
 
@@ -37,7 +38,8 @@ def nearest_stop_from_files(
     """From map extracts and layer files to GeoPackages of distances, with a radius of 1000 m."""
     tables, output = Tables(spark, folder), inputs.output_folder(spark, output)
     houses = loading.run_from_files(tables["map_files"], tables["layer_files"], output, 1000.0)
-    return houses.select("file_name", "fid", "lon", "lat", "address", "residents", "min_distance")
+    shown = "string(address) AS address", f"{whole_number('residents')} AS residents"
+    return houses.selectExpr("file_name", "fid", "lon", "lat", *shown, "min_distance")
 
 
 def nearest_stop_per_area(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -64,6 +66,17 @@ def nearest_stop_comfort(spark: SparkSession, folder: str) -> DataFrame:
     return _distances_under(spark, folder, Profile(comfort=True))
 
 
+def nearest_stop_custom_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every house's best stop and distance under the three rules of ``NIGHT_PROFILE``."""
+    tables = Tables(spark, folder)
+    return distances.distances_under_rules(
+        *(tables[name] for name in ("houses", "stops", "osm_nodes", "osm_ways")),
+        node_rule=NIGHT_PROFILE.node_rule,
+        way_rule=NIGHT_PROFILE.way_rule,
+        turn_rule=NIGHT_PROFILE.turn_rule,
+    )
+
+
 def nearest_stop_by_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every house's distance under each of the users' walking profiles."""
     settings = Tables(spark, folder)["walk_profiles"]
@@ -83,9 +96,7 @@ def three_nearest_stops(spark: SparkSession, folder: str) -> DataFrame:
 def snap_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every placed house and stop with its nearest walkable segment, however far away."""
     houses, stops, network = inputs.points_and_network(spark, folder)
-    features = as_features(houses, stops).where(is_placed())
-    snaps = snap_to_network(features.select("lon", "lat").distinct(), network)
-    snapped = attach(features, snaps, ["lon", "lat"])
+    snapped = snap_stacked(as_features(houses, stops).where(is_placed()), network)
     return snapped.select("layer", "feature_id", "way_id", "seq", "fraction", "snap_mm")
 
 

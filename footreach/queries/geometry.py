@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footreach.functions import planar
 from footreach.functions.crs import NAMED_SYSTEMS
-from footreach.operators import clusters, reports, spatial
+from footreach.operators import clusters, grids, reports, spatial
+from footreach.operators.frames import union_all
 from footreach.operators.spatial import DEFAULT_RADIUS_M
 from footreach.operators.validation import as_features
 from footreach.operators.walks import PER_STOP_BUFFER_SIDES
@@ -17,6 +18,16 @@ def project_albers(spark: SparkSession, folder: str) -> DataFrame:
     return spatial.project(as_features(*inputs.points(spark, folder))).drop("lon", "lat")
 
 
+def project_transverse_mercator(spark: SparkSession, folder: str) -> DataFrame:
+    """The placed houses and stops in their UTM and Gauss-Krüger zones."""
+    features = as_features(*inputs.points(spark, folder))
+    zoned = union_all(
+        grids.to_zones(features, grid).selectExpr("*", f"'{grid.name}' AS grid")
+        for grid in (grids.UTM, grids.GAUSS_KRUGER)
+    )
+    return zoned.where("zone IS NOT NULL").select("layer", "feature_id", "grid", "zone", "x", "y")
+
+
 def reproject_to_wgs84(spark: SparkSession, folder: str) -> DataFrame:
     """The positions in the change feed, brought from their own systems to WGS84."""
     puts = Tables(spark, folder)["feature_changes"].where("op = 'put'")

@@ -134,3 +134,36 @@ def custom_profile_hooks(spark: SparkSession, folder: str) -> DataFrame:
     leaving = network.turns().withColumnRenamed("from_way_id", "way_id")
     turns = aggregate(leaving, ["way_id"], "count(*) AS n_turns", "sum(penalty_ms) AS penalty_ms")
     return edges.join(turns, "way_id", "left").fillna(0)
+
+
+# An example of replaced settings: general access rules come first, tolls are shunned, ferries are
+# fast, platforms crowded, and parks open.
+VISITOR_PROFILE = Profile(
+    access_keys=("access", "foot"),
+    avoid=("toll",),
+    ferry_speed=12,
+    other_speeds={
+        "railway": {"platform": 3},
+        "public_transport": {"platform": 3.5},
+        "leisure": {"park": 4},
+    },
+    comfort=True,
+    comfort_factors={"footway": 0.9, "residential": 1.5, "primary": 3, "steps": 5},
+)
+
+
+def custom_profile_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges under ``VISITOR_PROFILE``, with their speed, walking time and comfort weight."""
+    key, ways = ["way_id", "forward"], Tables(spark, folder)["osm_ways"]
+    speeds = rules.walkable_directions(ways, VISITOR_PROFILE).select(*key, "speed_kmh")
+    edges = inputs.whole_network(spark, folder, VISITOR_PROFILE).edges("dst_barrier")
+    return edges.join(speeds, key).selectExpr(
+        "way_id",
+        "seq",
+        "forward",
+        "speed_kmh",
+        "length_mm",
+        f"{rules.weight_ms('length_mm', 'speed_kmh', 'NULL')} AS weight_ms",
+        "weight_ms AS comfort_weight",
+        "dst_barrier",
+    )

@@ -4,6 +4,7 @@ import datetime
 import math
 import statistics
 from collections import ChainMap, Counter, defaultdict
+from fractions import Fraction
 
 from tests.brute_force import geometry, streets
 from tests.brute_force.streets import Streets, tags_of
@@ -870,3 +871,86 @@ def stream_way_closures(w):
                     edit["changed_at"] for edit, is_open in zip(edits[n:], after[n:]) if is_open
                 )
                 yield edits[n]["change_id"], way_id, edits[n]["changed_at"], next(later, None)
+
+
+@returns("house_id bigint, stop_id bigint, weight_ms bigint, min_distance double")
+def nearest_stop_custom_turns(w):
+    night, options = Streets(w.nodes, w.ways, {"night": True}), defaultdict(list)
+    for stop, house, _ in w.pairs:
+        weight, _, millimetres = night.walk(stop, house)
+        if weight is not None:
+            options[house["house_id"]].append((millimetres / 1000, stop["stop_id"], weight))
+    for house in w.houses:
+        distance, *walk = min(options[house["house_id"]], default=(INF, None, None))
+        yield house["house_id"], *walk, distance
+
+
+@returns(
+    "destination bigint, lon1 double, lat1 double, lon2 double, lat2 double, line_stop_id bigint,"
+    " line_distance double, best_stop_id bigint, distance double"
+)
+def debug_house_lines(w):
+    lines = defaultdict(list)
+    for stop, house, _ in sorted(w.pairs, key=lambda pair: pair[0]["stop_id"]):
+        if geometry.in_polygon_buffer(house["at"] - stop["at"], 500, 64):
+            distance = metres(w.streets.walk(stop, house)[2])
+            lines[house["house_id"]].append((stop["lon"], stop["lat"], stop["stop_id"], distance))
+    for house in w.houses:
+        own = lines[house["house_id"]]
+        routed = [(distance, stop_id) for *_, stop_id, distance in own if distance is not None]
+        best = min(routed, default=(None if own else INF, None))
+        yield *as_exported(house)[:3], *(own[0] if own else [None] * 4), *best[::-1]
+
+
+@returns(
+    "stop_id bigint, house_id bigint, n_logged bigint, logged_distance double,"
+    " own_distance double, gap_mm bigint, outcome string"
+)
+def reconcile_router_log(w):
+    points = {(layer, key): row for layer, key, row in features(w) if geometry.placed(row)}
+    for (stop_id, house_id), cells in grouped(matrix_pair_distances(w), lambda c: c[3:5]).items():
+        ends = points.get(("stop", stop_id)), points.get(("house", house_id))
+        logged = min((cell[5] for cell in cells if cell[5] is not None), default=None)
+        own = w.streets.walk(*ends)[2] if all(ends) else None
+        outcome = [["both", "only_logged"], ["only_own", "neither"]][logged is None][own is None]
+        gap = own - round(logged * 1000) if outcome == "both" else None
+        outcome = outcome if all(ends) else "unknown_point"
+        if None not in (stop_id, house_id):
+            yield stop_id, house_id, len(cells), logged, metres(own), gap, outcome
+
+
+@returns("way_id bigint, seq int, n_houses bigint, residents bigint")
+def critical_segments(w):
+    ends, meeting = {key[:2]: edge[:2] for key, edge in w.streets.edges.items()}, defaultdict(set)
+    for segment, nodes in ends.items():
+        for node in nodes:
+            meeting[node].add(segment)
+    homes, stops = (
+        grouped(located(points), lambda point: w.streets.snap(point["lon"], point["lat"])[:2])
+        for points in (w.houses, w.stops)
+    )
+
+    def connected(closed):
+        return geometry.closure(
+            stops.keys() - closed, lambda at: (meeting[ends[at][0]] | meeting[ends[at][1]]) - closed
+        )
+
+    for segment in (before := connected(set())):
+        if lost := [h for other in before - connected({segment}) - {segment} for h in homes[other]]:
+            yield *segment, len(lost), residents(lost)
+
+
+@returns(
+    "way_id bigint, seq int, forward boolean, speed_kmh double, length_mm bigint, weight_ms bigint,"
+    " comfort_weight bigint, dst_barrier boolean"
+)
+def custom_profile_settings(w):
+    profile, tags = {"visitor": True}, {way["way_id"]: tags_of(way) for way in w.ways}
+    network = Streets(w.nodes, w.ways, profile)
+    for (way_id, seq, forward), edge in network.edges.items():
+        speed = float(streets.direction_speed(tags[way_id], forward, profile))
+        comfort = edge.weight
+        if factor := streets.VISITOR_COMFORT.get(tags[way_id].get("highway")):
+            comfort = math.floor(edge.length * Fraction(factor) + Fraction(1, 2))
+        barrier = streets.node_flags(tags_of(network.nodes[edge.dst]), profile)[1]
+        yield way_id, seq, forward, speed, edge.length, edge.weight, comfort, barrier

@@ -1,5 +1,6 @@
 """Projections, distances and polygon tests."""
 
+import cmath
 import json
 import math
 
@@ -123,3 +124,34 @@ def closure(starts, following):
         seen |= fresh
         waiting.extend(fresh)
     return seen
+
+
+def zone_position(lon, lat, grid):
+    """Zone, easting and northing by the power series in Snyder's manual, good to a millimetre."""
+    start, axis, flattening, scale, shift = {
+        "utm": (-180, AXIS, 1 / 298.257223563, 0.9996, (0, 0, 0)),
+        "gk": (0, 6378245, 1 / 298.3, 1, (-28, 130, 95)),
+    }[grid]
+    zone = int((lon - start) // 6 % 60) + 1
+    false_east = 500_000 + (1e6 * zone if grid == "gk" else 0)
+    false_north = 1e7 if grid == "utm" and lat < 0 else 0
+
+    lon, lat, e2 = math.radians(lon), math.radians(lat), (2 - 1 / 298.257223563) / 298.257223563
+    normal = AXIS / math.sqrt(1 - e2 * math.sin(lat) ** 2)
+    across = cmath.rect(normal * math.cos(lat), lon) + complex(*shift[:2])
+    up, e2 = normal * (1 - e2) * math.sin(lat) + shift[2], flattening * (2 - flattening)
+    for _ in range(10):
+        normal = axis / math.sqrt(1 - e2 * math.sin(lat) ** 2)
+        lat = math.atan2(up + e2 * normal * math.sin(lat), abs(across))
+
+    places, weights = np.polynomial.legendre.leggauss(20)
+    radii = axis * (1 - e2) * (1 - e2 * np.sin(lat * (places + 1) / 2) ** 2) ** -1.5
+    arc = lat / 2 * weights @ radii
+    a = cmath.phase(across / cmath.rect(1, math.radians(start + 6 * zone - 3))) * math.cos(lat)
+    t, second = math.tan(lat) ** 2, e2 / (1 - e2)
+    c = second * math.cos(lat) ** 2
+    east = a + (1 - t + c) * a**3 / 6 + (5 - 18 * t + t * t + 72 * c - 58 * second) * a**5 / 120
+    bend = a**2 / 2 + (5 - t + 9 * c + 4 * c * c) * a**4 / 24
+    bend += (61 - 58 * t + t * t + 600 * c - 330 * second) * a**6 / 720
+    north = arc + normal * math.tan(lat) * bend
+    return zone, false_east + scale * normal * east, false_north + scale * north

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.brute_force import geometry, streets
-from tests.brute_force.expected import counts, mode_of, node_costs
+from tests.brute_force.expected import counts, features, mode_of, node_costs
 from tests.brute_force.world import grouped, located
 
 LAWS = {}
@@ -262,3 +262,46 @@ def learn_slow_surface(w, rows):
     share = statistics.fmean([row["slow"] for row in splits["train"]] or [0])
     errors = [(row["probability"] - row["slow"]) ** 2 for row in splits["test"]]
     assert_beats(errors, [(share - row["slow"]) ** 2 for row in splits["test"]], 0.92)
+
+
+@holds_for("layer string, feature_id bigint, grid string, zone int, x double, y double")
+def project_transverse_mercator(w, rows):
+    wanted = {
+        (layer, feature_id, grid): geometry.zone_position(point["lon"], point["lat"], grid)
+        for layer, feature_id, point in features(w)
+        if geometry.placed(point) and -80 <= point["lat"] <= 84
+        for grid in ("utm", "gk")
+    }
+    for row in map(tuple, map(dict.values, rows)):
+        assert row[3:] == pytest.approx(wanted.pop(row[:3]), abs=0.002)
+    assert not wanted
+
+
+@holds_for(
+    "layer string, feature_id bigint, status string, lon double, lat double, footprint_m2 double"
+)
+def extract_map_layers(w, rows):
+    found = {(row["layer"], row["feature_id"]): tuple(row.values())[2:] for row in rows}
+    assert len(found) == len(rows)
+    for node in w.nodes:
+        if streets.tags_of(node).get("highway") == "bus_stop":
+            place = ("ok", node["lon"], node["lat"]) if geometry.placed(node) else ("unplaced",)
+            assert found.pop(("stop", node["node_id"])) == (*place, None, None, None)[:4]
+
+    spots = {node["node_id"]: node["at"] for node in located(w.nodes)}
+    for way in (way for way in w.ways if streets.tags_of(way).get("building", "no") != "no"):
+        ids, (status, *values) = way["node_ids"], found.pop(("house", way["way_id"]))
+        assert (status == "ok") == (values != [None] * 3)
+        if len(ids) < 4 or ids[0] is None or ids[0] != ids[-1]:
+            assert status == "not_ring"
+        elif not spots.keys() >= set(ids):
+            assert status == "unplaced"
+        else:
+            ring = np.array([spots[node] - spots[ids[0]] for node in ids])
+            areas = (ring[:-1].conjugate() * ring[1:]).imag / 2
+            assert status == ("ok" if abs(areas.sum()) >= 1 else "no_area")
+        if status == "ok":
+            centroid = spots[ids[0]] + areas @ (ring[:-1] + ring[1:]) / 3 / areas.sum()
+            assert abs(geometry.albers(*values[:2]) - centroid) < 0.01
+            assert values[2] == pytest.approx(abs(areas.sum()))
+    assert not found

@@ -27,6 +27,8 @@ COMFORT = {
     "4": "primary primary_link trunk trunk_link",
     "6": "motorway motorway_link",
 }
+VISITOR_SPEEDS = {"railway=platform": "3", "public_transport=platform": "3.5", "leisure=park": "4"}
+VISITOR_COMFORT = {"footway": "0.9", "residential": "1.5", "primary": "3", "steps": "5"}
 
 
 class Edge(NamedTuple):
@@ -48,8 +50,12 @@ def setting(profile, name, default):
     return default if unusable or (name.endswith("_ms") and value < 0) else value
 
 
+def access_keys(profile):
+    return ["access", "foot"] if profile.get("visitor") else ["foot", "access"]
+
+
 def node_flags(tags, profile):
-    access = tags.get("foot", tags.get("access"))
+    access = next((tags[key] for key in access_keys(profile) if key in tags), None)
     if access is not None:
         barrier = access in setting(profile, "access_blacklist", DENIED)
     else:
@@ -58,20 +64,23 @@ def node_flags(tags, profile):
     return access, barrier, tags.get("highway") == "traffic_signals"
 
 
-def way_status(tags):
+def way_status(tags, is_visitor=False):
     if not any(key in tags for key in KEYS):
         return "no_key"
+    if is_visitor:
+        return "toll" if tags.get("toll") == "yes" else "considered"
     blocked = tags.get("status") == "impassable" or tags.get("impassable") == "yes"
     return "impassable" if blocked else "considered"
 
 
 def direction_access(tags, forward, profile):
     side = "forward" if forward else "backward"
-    keys = [f"foot:{side}", "foot", f"access:{side}", "access"]
+    keys = [name for key in access_keys(profile) for name in (f"{key}:{side}", key)]
     access = next((tags[key] for key in keys if key in tags), None)
     denied = access is not None and access in setting(profile, "access_blacklist", DENIED)
     one_way = tags.get("oneway:foot") in (["-1"] if forward else ["yes", "1", "true"])
-    return access, way_status(tags) == "considered" and not denied and not one_way
+    status = way_status(tags, profile.get("visitor"))
+    return access, status == "considered" and not denied and not one_way
 
 
 def direction_speed(tags, forward, profile):
@@ -84,15 +93,19 @@ def direction_speed(tags, forward, profile):
     access, is_open = direction_access(tags, forward, profile)
     walking = Decimal(str(setting(profile, "walking_speed", 5)))
     highways = dict.fromkeys(HIGHWAYS, walking) | {"steps": walking / 2} | table("highway")
+    others = dict.fromkeys(OTHER_WAYS.split(), walking)
+    others = VISITOR_SPEEDS if profile.get("visitor") else others
     if not is_open:
         return None
     if tags.get("route") == "ferry":
-        speed = Decimal(5)
+        speed = Decimal(12 if profile.get("visitor") else 5)
     elif tags.get("bridge") in table("bridge"):
         speed = table("bridge")[tags["bridge"]]
     elif tags.get("highway") in highways:
         speed = highways[tags["highway"]]
-    elif access is not None or any(f"{k}={v}" in OTHER_WAYS.split() for k, v in tags.items()):
+    elif listed := [kmh for tag, kmh in others.items() if tuple(tag.split("=")) in tags.items()]:
+        speed = Decimal(listed[0])
+    elif access is not None:
         speed = walking
     else:
         return None
@@ -111,7 +124,7 @@ def walkable(row):
 
 
 class Streets:
-    """A network. Besides table settings, the profile may say "comfort", "open" or "night"."""
+    """A network. Besides settings, the profile may say "comfort", "open", "night" or "visitor"."""
 
     def __init__(self, nodes, ways, profile=None):
         self.profile = profile or {}

@@ -172,6 +172,21 @@ class Builder:
         for lon, lat in (*odd[:3], (82.996, 55.001), (120.0, 50.0)):
             self.stop(lon, lat)
 
+    def amenities(self):
+        """Building outlines of every status, bus stops, and ways that only some profiles walk."""
+        corners = (0, 0), (3, 0), (3, 1), (1, 1), (1, 2), (0, 2)
+        ring = [self.node(104.9 + east / 1e4, 60.1 + north / 1e4) for east, north in corners]
+        for listed in (ring, ring[::-1], [*ring[:2], ring[1]], [*ring, None], [*ring, 2**61]):
+            self.way([*listed, listed[0]], {"building": "house"})
+        for listed, kind in ((ring, "shed"), ([None, *ring, None], ""), ([*ring, ring[0]], "no")):
+            self.way(listed, {"building": kind})
+        self.node(104.9, 60.1, {"highway": "bus_stop"})
+        self.add("osm_nodes", 104.9, 91.0, {"highway": "bus_stop"}, "bad")
+        gate = self.node(104.9, 60.099, {"access": "no", "foot": "yes"})
+        for tags in ({"leisure": "park"}, {"public_transport": "platform", "leisure": "park"}):
+            self.way([ring[0], gate], tags)
+        self.way([ring[1], gate], FOOTWAY | {"toll": "yes"})
+
     def extremes(self):
         self.grid_town(3, 179.9961, 64.0, 5, 3, oddness=0.1)
         self.grid_town(8, -75.0021, 45.0, 4, 3, oddness=0.1)
@@ -228,7 +243,9 @@ class Builder:
             [holed],
         ]
         texts = [json.dumps(shape) for shape in shapes]
-        for text in (*texts, texts[0][:-9], texts[0] + " trailing", "", None):
+        repeated_key = texts[0][:-1] + ', "properties": {"name": 1, "name": 2}}'
+        texts += [repeated_key, repeated_key + ",1", texts[0] + ',"end"', texts[0] + " trailing"]
+        for text in (*texts, texts[0][:-9], "", None):
             self.add("crop_areas", None, text)
 
     def profiles(self):
@@ -256,6 +273,7 @@ class Builder:
 
     def responses(self):
         houses = [row[0] for row in self.tables["houses"][:12]] + [None, 2**50]
+        stops = [self.tables["stops"][row][0] for row in (0, 1, 14)] + [None, 2]
 
         def body(**changes):
             cells = [[self.random.choice([None, 80, 100.5, 230.25]) for _ in "abc"] for _ in "ab"]
@@ -268,10 +286,11 @@ class Builder:
             *(body(code=1), body(distances=[["1", 2, 3]] * 2), body(distances=[[1, 2, 3], None])),
             *(body(distances=[[1, 2]] * 2), body(sources=[{"distance": 1}, None]), body(sources=3)),
             *(body(destinations=[{"distance": True}] * 3), body(code="NoTable", distances="none")),
+            *(body() + ',"x":1', f"{body()},{body()}", body() + "]"),
         ]
         attempts = [(200, text) for text in broken] + [(None, None), (502, body())]
         for request, first in enumerate(attempts):
-            ids = self.random.sample([1, 2, None], 2), self.random.sample(houses, 3)
+            ids = self.random.sample(stops, 2), self.random.sample(houses, 3)
             later = [(number, (200, body())) for number in ([], [2], [2, 3], [11])[request % 4]]
             for attempt, answer in [(1, first), *later]:
                 asked = self.moment(6)
@@ -360,6 +379,7 @@ def build_tables(seed=1, extremes=False):
     builder.feature_changes()
     builder.way_changes()
     builder.input_files()
+    builder.amenities()
     for feed in ("matrix_responses", "feature_changes", "way_changes"):
         builder.tables[feed] += builder.tables[feed][::4]
     return builder.tables

@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
-from footreach.operators import components, topology
-from footreach.queries.inputs import whole_network
+from footreach.operators import bottlenecks, components, topology
+from footreach.queries.inputs import points_and_network, whole_network
 from footreach.queries.streets import NIGHT_PROFILE
+from tests.brute_force import expected
 from tests.brute_force.geometry import closure, groups
 from tests.brute_force.streets import Streets
 from tests.comparing import assert_same_rows, rows_of
@@ -57,3 +58,9 @@ def test_edge_components_follow_custom_turns(spark, odd_world):
     found = topology.edge_components(whole_network(spark, odd_world.folder, NIGHT_PROFILE).staged())
     roots = Streets(odd_world.nodes, odd_world.ways, {"night": True}).strong_roots
     assert_same_rows(rows_of(found.drop("n_edges")), [(*key, *root) for key, root in roots.items()])
+
+
+def test_critical_segments_do_not_depend_on_the_size_of_regions(spark, extreme_world):
+    job = points_and_network(spark, extreme_world.folder)
+    found = bottlenecks.critical_segments(*job, region_edges=12)
+    assert_same_rows(rows_of(found), expected.critical_segments(extreme_world))

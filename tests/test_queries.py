@@ -1,4 +1,4 @@
-"""Every query against its brute-force version or its laws, and a look at its plan."""
+"""Every query against its brute-force version or its laws, and a look at all of its plans."""
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
@@ -16,9 +16,11 @@ from footreach.queries import (
     reports,
     streets,
 )
+from footreach.sources.scratch import stage
 from tests.brute_force.expected import EXPECTED
 from tests.brute_force.laws import LAWS
 from tests.comparing import assert_same_rows, rows_of
+from tests.plans import scalable_plans_only
 
 QUERIES = {
     name: query
@@ -29,17 +31,18 @@ QUERIES = {
 
 ALSO_ON = {
     "sample_world": """nearest_stop_distance route_paths street_foot_traffic dissolve_stop_buffers
-        read_map_files read_layer_files nearest_stop_from_files""",
-    "extreme_world": "snap_points route_paths walk_time_field unserved_houses",
+        read_map_files read_layer_files nearest_stop_from_files extract_map_layers
+        critical_segments reconcile_router_log""",
+    "extreme_world": """snap_points route_paths walk_time_field unserved_houses
+        project_transverse_mercator""",
     "empty_world": """nearest_stop_batched nearest_stop_per_area nearest_stop_by_profile
         nearest_stop_from_files strong_components dissolve_stop_buffers stream_stop_changes
-        radius_sweep merge_minima learn_residents learn_slow_surface learn_walk_distance""",
+        radius_sweep merge_minima learn_residents learn_slow_surface learn_walk_distance
+        critical_segments reconcile_router_log extract_map_layers debug_house_lines""",
 }
 CASES = [(name, "odd_world") for name in QUERIES]
 CASES += [(name, world) for world, names in ALSO_ON.items() for name in names.split()]
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @pytest.fixture(scope="module")
 def running(spark, request):
@@ -56,12 +59,13 @@ def running(spark, request):
     ]
     folders = {world: request.getfixturevalue(world).folder for _, world in selected}
     pool = ThreadPoolExecutor(4)
-    yield {(name, world): pool.submit(run, name, folders[world]) for name, world in selected}
-    pool.shutdown(cancel_futures=True)
+    with scalable_plans_only(spark):
+        yield {(name, world): pool.submit(run, name, folders[world]) for name, world in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("name", "world"), CASES)
-def test_query(running, request, capsys, name, world):
+def test_query(running, request, name, world):
     result, table = running[name, world].result()
     schema, check = {**EXPECTED, **LAWS}[name]
     assert result.schema.simpleString() == StructType.fromDDL(schema).simpleString()
@@ -71,6 +75,7 @@ def test_query(running, request, capsys, name, world):
         assert_same_rows(rows_of(table), check(request.getfixturevalue(world)))
     assert table.num_rows > 0 or world == "empty_world"
 
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+def test_a_cross_join_in_a_staged_step_is_noticed(spark):
+    with scalable_plans_only(spark), pytest.raises(AssertionError, match="NestedLoop"):
+        stage(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
