@@ -156,9 +156,13 @@ def batched_catchments(
 
 
 def _tiling_for(batches: DataFrame, radius: float) -> Tiling:
-    """A stop can be far from its batch's houses. Then windows must be wider, and tasks smaller."""
+    """Stops can be far from their batch's houses. Then windows must be wider, and tasks smaller.
+
+    The size suits nine stops in ten. The router widens the windows of the others by itself.
+    """
     gap = planar.distance("x", "y", "anchor_x", "anchor_y")
-    longest, mean = batches.selectExpr(f"nvl(max({gap}), 0D)", f"nvl(avg({gap}), 0D)").first()
-    tiling = DEFAULT_TILING.scaled(min(1 + longest / DEFAULT_TILING.halo_m, _MAX_WINDOW_GROWTH))
+    measures = f"nvl(percentile_approx({gap}, 0.9), 0D)", f"nvl(avg({gap}), 0D)"
+    usual, mean = batches.selectExpr(*measures).first()
+    tiling = DEFAULT_TILING.scaled(min(1 + usual / DEFAULT_TILING.halo_m, _MAX_WINDOW_GROWTH))
     searched_area = min((1 + mean / radius) ** 2, _MAX_SEARCH_GROWTH)
     return replace(tiling, max_origins=math.ceil(tiling.max_origins / searched_area))
