@@ -56,6 +56,7 @@ _LOOKALIKE = re.compile(
 _BASE64_RUN = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
 _READABLE = re.compile(rb"(?:[\t\n\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){12}")
+_VALID_TEXT = re.compile(r"[^\udc80-\udcff]{12,}")
 
 # The first bytes of each compressed format.
 _COMPRESSED = re.compile(
@@ -69,7 +70,21 @@ _XZ_MEMORY = 1 << 28
 
 
 def unwrap(text: str, max_bytes: int, may_be_binary: bool) -> Iterator[Unwrapped]:
-    """Every text that results from taking one encoding off this one, or off a part of it."""
+    """Every text that results from taking one encoding off this one, or off a part of it.
+
+    In binary data, such as an embedded image, each stretch of valid text is unwrapped alone.
+    Otherwise every escape that its bytes form by chance would make a new copy of all of it.
+    """
+    if not may_be_binary:
+        yield from _unwrap_text(text)
+        return
+    yield from _decompressed(text, max_bytes)
+    for stretch in _VALID_TEXT.finditer(text):
+        for inner in _unwrap_text(stretch[0]):
+            yield inner._replace(to_source=partial(_shifted, inner.to_source, stretch.start()))
+
+
+def _unwrap_text(text: str) -> Iterator[Unwrapped]:
     yield from _replaced("url", _PERCENT_ESCAPE, _from_percent, text)
     yield from _replaced("escape", _BACKSLASH_ESCAPE, _from_backslash, text)
     yield from _replaced("html", _CHARACTER_REFERENCE, html.unescape, text)
@@ -77,8 +92,11 @@ def unwrap(text: str, max_bytes: int, may_be_binary: bool) -> Iterator[Unwrapped
         yield from _replaced("unicode", _LOOKALIKE, _from_lookalike, text)
     for run in _BASE64_RUN.finditer(text):
         yield from _from_base64(run)
-    if may_be_binary:
-        yield from _decompressed(text, max_bytes)
+
+
+def _shifted(to_source: SpanMap, shift: int, start: int, end: int) -> tuple[int, int]:
+    start, end = to_source(start, end)
+    return start + shift, end + shift
 
 
 def _as_text(data: bytes) -> str:

@@ -5,6 +5,7 @@ import bz2
 import gzip
 import json
 import lzma
+import random
 import re
 import zlib
 from hashlib import sha256
@@ -106,6 +107,12 @@ def test_a_cut_off_stream_is_scanned_as_far_as_it_goes():
     assert find_secrets(in_base64(data)) == [("access", 0, 400, ("base64", "gzip"))]
 
 
+def test_a_secret_inside_binary_data_is_found_within_a_small_budget():
+    noise, hidden = random.Random(0).randbytes(150_000), WRAPPERS["url"](f" {ACCESS_KEY} ").encode()
+    (found,) = find_secrets(in_base64(noise + hidden + noise), 1000, max_expansion=4)
+    assert found == ("access", 200_004, 200_084, ("base64", "url"))
+
+
 def test_a_cycle_of_layers_ends(monkeypatch):
     def reverse(text, *_):
         yield Unwrapped("mirror", text[::-1], lambda a, b: (len(text) - b, len(text) - a))
