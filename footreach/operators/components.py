@@ -44,19 +44,22 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             yield pa.record_batch({"vertex": names, "root": roots})
 
     edges = edges.hint("rebalance", "near").sortWithinPartitions("near").select("u", "v")
-    levels, chunks = [], None
+    levels, chunks, schema = [], None, f"vertex {kind}, root {kind}"
     while chunks != 0:
-        roots = edges.mapInArrow(contract, f"vertex {kind}, root {kind}")
         if chunks == 1:
+            # One chunk's roots are final only if the chunk really is in one task.
+            roots = edges.coalesce(1).mapInArrow(contract, schema)
             levels.append(stage(roots.selectExpr("vertex", "root AS component"), "roots"))
             break
+        if chunks:
+            edges = edges.repartitionByRange(chunks, "u", "v").sortWithinPartitions("u", "v")
+        roots = edges.mapInArrow(contract, schema)
         level = aggregate(roots, ["vertex"], "min(root) AS component", "collect_set(root) AS roots")
         others = "array_remove(roots, component) AS others"
         level = stage(level.selectExpr("vertex", "component", others), "roots")
         levels.append(level.drop("others"))
         edges = level.selectExpr("component AS u", "explode(others) AS v")
         chunks = math.ceil(edges.count() / chunk_edges)
-        edges = edges.repartitionByRange(max(chunks, 1), "u", "v").sortWithinPartitions("u", "v")
 
     labels = levels.pop()
     for level in reversed(levels):
