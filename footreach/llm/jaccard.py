@@ -3,8 +3,8 @@
 Signature trees (``signature_tree``) decide which sets are linked. Spark cuts the corpus into
 groups that a tree can hold, without parting any linked pair:
 
-1. Equal sets are merged. Each set is listed under its rarest shingles, so many that linked sets
-   share one. Sets under a shingle meet in the cell of that shingle's first set.
+1. Equal sets are merged. Each set is listed under fragments of a few shingles, so many that linked
+   sets share one. Sets under a fragment meet in the cell of that fragment's first set.
 2. In each cell, trees over short hashed bitmaps rule out the pairs that met by chance or by a
    shared passage. What is left connects the sets into blocks.
 3. In each block, trees over collision-free bitmaps find exactly the links. Only here do whole
@@ -17,7 +17,6 @@ No task emits pairs: it reports one edge and one count per set.
 from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from footreach.llm import shingle_sets
@@ -32,7 +31,7 @@ NEAR_DUPLICATES = Similarity(width=5, percent=80)
 # Names a row's text even where ids are null or repeat.
 _ROW_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(coalesce(string(text), '')) AS hash) AS key"
 _DESCRIPTION = (
-    "key struct<doc_id: long, hash: long>, size long, digest binary, prefix array<long>,"
+    "key struct<doc_id: long, hash: long>, size long, digest binary, fragments array<long>,"
     " bitmap binary"
 )
 
@@ -101,11 +100,10 @@ def _blocked(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Any order of shingles gives the same links, so a sketch of fixed size is good enough."""
+    """Any order of fragments gives the same links, so a sketch of fixed size is good enough."""
     count = partial(shingle_sets.count_shingles, similarity)
     counts = sum_vectors(texts.select("text"), count, similarity.sketch_cells)
-    excess = np.minimum(counts - counts.min(), np.iinfo(np.int32).max).astype(np.int32)
-    sketch = texts.sparkSession.sparkContext.broadcast(excess)
+    sketch = texts.sparkSession.sparkContext.broadcast(shingle_sets.rarities(counts))
 
     def describe(batches: Batches) -> Batches:
         return shingle_sets.describe(similarity, sketch.value, batches)
@@ -116,9 +114,10 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _candidates(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect every two sets that may be linked."""
-    listed = rows.selectExpr("explode(prefix) AS shingle", "row_id AS set_id")
-    shared = aggregate(listed, ["shingle"], "min(set_id) AS group", "count(*) AS n").where("n > 1")
-    members = attach(listed, shared, ["shingle"], "inner").select("group", "set_id").distinct()
+    listed = rows.selectExpr("explode(fragments) AS fragment", "row_id AS set_id")
+    firsts = aggregate(listed, ["fragment"], "min(set_id) AS group", "count(*) AS n")
+    shared = stage(firsts.where("n > 1").drop("n"), "shared-fragments")
+    members = listed.join(shared, "fragment").select("group", "set_id").distinct()
     members = members.join(sets, "set_id", "left_semi")
 
     # A set visits the size class of the smallest set that it can be linked with, up to its own.

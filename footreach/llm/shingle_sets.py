@@ -8,13 +8,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from footreach.kernels.arrays import concatenated_ranges
 from footreach.llm.signature_tree import SignatureForest
 from footreach.llm.tasks import Batches, each_group, merged_roots, whole_groups
-from footreach.llm.texts import Ragged, offsets_of, run_starts, shingles, small_batches
+from footreach.llm.texts import Ragged, offsets_of, run_starts, scrambled, shingles, small_batches
 
 # A tile holds two slices of a group, or one slice if ``low`` equals ``high``.
 TILE_KEYS = ("size_class", "group", "low", "high")
 
+_FULL_WEIGHT = 60_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,29 +54,59 @@ def count_shingles(similarity: Similarity, batches: Batches) -> np.ndarray:
     return counts
 
 
-def describe(similarity: Similarity, counts: np.ndarray, batches: Batches) -> Batches:
-    """Replace each text by its set's ``size``, ``digest``, ``prefix`` and ``bitmap``.
+def rarities(counts: np.ndarray) -> np.ndarray:
+    """A weight per cell of the sketch: full if its count is within the noise, and less beyond."""
+    usual = np.median(counts)
+    excess = (counts - usual).astype(np.float32) / (3 * np.sqrt(usual + 1))
+    return np.ceil(_FULL_WEIGHT / np.maximum(excess, 1) ** 2).astype(np.uint16)
 
-    The prefix has so many of the set's rarest shingles that linked sets must share one of them.
-    """
+
+def describe(similarity: Similarity, weights: np.ndarray, batches: Batches) -> Batches:
+    """Replace each text by its set's ``size``, ``digest``, ``fragments`` and ``bitmap``."""
     for batch, sets in similarity.sets(batches):
-        sizes = sets.lengths
-        needed = -(-sizes * similarity.percent // 100)
-        lengths = np.minimum(sizes - needed + 1, sizes)
-        # Sets are sorted, so positions break ties between counts as the hashes themselves would.
-        ranks = counts[similarity.cells(sets.values)].astype(np.int64) << 32
-        ranks |= np.arange(len(ranks))
-        rows = zip(Ragged(ranks, sets.offsets).rows(), lengths.tolist(), strict=True)
-        rarest = np.concatenate([np.sort(row)[:length] for row, length in rows]) & 0xFFFFFFFF
         columns = {
-            "size": pa.array(sizes),
+            "size": pa.array(sets.lengths),
             "digest": pa.array([xxhash.xxh3_128_digest(row) for row in sets.rows()]),
-            "prefix": Ragged(sets.values[rarest].view(np.int64), offsets_of(lengths)).to_lists(),
+            "fragments": fragments(similarity, weights, sets).to_lists(),
             "bitmap": _hashed_bitmaps(sets).to_binary(),
         }
         yield pa.record_batch([*batch.columns, *columns.values()], [*batch.column_names, *columns])
 
 
+def fragments(similarity: Similarity, weights: np.ndarray, sets: Ragged) -> Ragged:
+    """Keys for each set, such that two linked sets are sure to share one (Deng et al., 2015).
+
+    Shingles are dealt by hash into a number of parts that is fixed for a size class. Sets that
+    differ in d shingles differ in d parts at most, so they share one of their first d + 1 parts in
+    any fixed order. The order here puts parts with many rare shingles first, which unrelated sets
+    hardly ever share. A set has keys for its own class and those of its smaller partners.
+    """
+    sizes, percent = sets.lengths, similarity.percent
+    lowest = _size_classes(-(-sizes * percent // 100))
+    visits = (_size_classes(sizes) - lowest + 1) * (sizes > 0)
+    classes = concatenated_ranges(lowest, visits)
+    visitors = sets.take(np.arange(len(sizes)).repeat(visits))
+
+    def most_differences(smaller_size: np.ndarray) -> np.ndarray:
+        return smaller_size * (100 - percent) // percent
+
+    # With a quarter more parts than are ever listed, the most common ones can be left out.
+    part_counts = most_differences(32 << classes) * 5 // 4 + 2
+    listed = most_differences(np.minimum(visitors.lengths, 32 << classes)) + 1
+    offsets, owners = offsets_of(part_counts), visitors.owners()
+    shares = (visitors.values >> np.uint64(33)).view(np.int64)
+    part = offsets[owners] + (shares * part_counts[owners] >> 31)
+
+    keys = scrambled(concatenated_ranges(classes << 40, part_counts).view(np.uint64))
+    np.add.at(keys, part, visitors.values)
+    rarity = np.bincount(part, weights[similarity.cells(visitors.values)], len(keys))
+    ranks = -np.minimum(rarity, 2**30).astype(np.int64) << 32 | np.arange(len(keys))
+    for row in Ragged(ranks, offsets).rows():
+        row.sort()
+    chosen = ranks[concatenated_ranges(offsets[:-1], listed)] & 0xFFFFFFFF
+    return Ragged(keys[chosen].view(np.int64), offsets_of(listed)[offsets_of(visits)])
+
+
 def with_sets(similarity: Similarity, batches: Batches) -> Batches:
     """Replace each text by its ``shingles``."""
     for batch, sets in similarity.sets(batches):
@@ -81,7 +114,7 @@ def with_sets(similarity: Similarity, batches: Batches) -> Batches:
 
 
 def size_class(size: str) -> str:
-    """SQL for the c with which a set of that size gets a hashed bitmap of 2^c 64-bit words."""
+    """SQL for the least c with size <= 32 * 2^c. Such a set has a hashed bitmap of 2^c words."""
     return f"length(bin(greatest(({size}) - 1, 31))) - 5"
 
 
@@ -129,9 +162,14 @@ def _traverse(
     return forest.similar_pairs(np.append(alone, second - 1), np.append(alone, second), percent)
 
 
+def _size_classes(sizes: np.ndarray) -> np.ndarray:
+    """The same as ``size_class``."""
+    return np.frexp(np.maximum(sizes - 1, 31))[1].astype(np.int64) - 5
+
+
 def _hashed_bitmaps(sets: Ragged) -> Ragged:
     """Two to four bits per shingle, in a power of two of words, so that bitmaps can be folded."""
-    words = 1 << np.frexp(np.maximum(sets.lengths - 1, 31))[1].astype(np.int64) - 5
+    words = 1 << _size_classes(sets.lengths)
     offsets, owners = offsets_of(words), sets.owners()
     bits = np.zeros(64 * offsets[-1], dtype=bool)
     bits[64 * offsets[owners] + (sets.values.view(np.int64) & (64 * words - 1)[owners])] = True

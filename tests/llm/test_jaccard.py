@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 
 from footreach.llm import queries
 from footreach.llm.jaccard import drop_near_duplicates, jaccard_components
-from footreach.llm.shingle_sets import Similarity
+from footreach.llm.shingle_sets import Similarity, fragments
 from footreach.llm.signature_tree import SignatureForest
+from footreach.llm.texts import Ragged
 from tests.llm.corpus import awkward_rows, documents, least_reachable, prose, unordered, words_of
 
 
@@ -65,6 +66,16 @@ def test_trees_that_cannot_match_are_pruned_at_their_roots(other):
     assert forest_pairs(sets, 64, 80, [0, 256, 512], [(0, 1)]) == ([], 1)
 
 
+@given(st.integers(1, 300), st.integers(30, 100), st.floats(0, 1), st.integers(0, 99))
+def test_sets_that_just_link_share_a_fragment(common, percent, share, seed):
+    random, apart = np.random.default_rng(seed), common * 100 // percent - common
+    hashes, cut = random.integers(0, 2**64, common + apart, np.uint64), round(share * apart)
+    sets = Ragged.from_rows([hashes[: cut + common], hashes[cut:]], "u8").tally()[0]
+    weights = random.integers(1, 9, 50)
+    one, other = fragments(Similarity(1, percent, sketch_cells=50), weights, sets).rows()
+    assert set(one) & set(other)
+
+
 def edited_rows():
     """Families of texts with similarities on both sides of any threshold, and a shared passage."""
     draw, passage, texts = random.Random(5), prose(999, 60), []
