@@ -10,19 +10,18 @@ groups that a tree can hold, without parting any linked pair:
 3. In each block, trees over collision-free bitmaps find exactly the links. Only here do whole
    sets travel, and only those that have a candidate.
 
-A cell or block that is too large for a task is cut into slices, and each pair of slices is a task.
-No task emits pairs: it reports one edge and one count per set.
+A cell or block that is too large for a task is cut into tiles (``tiling``). No task emits pairs:
+it reports one edge and one count per set.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from footreach.llm import shingle_sets
-from footreach.llm.shingle_sets import TILE_KEYS, Similarity, size_class
+from footreach.llm.shingle_sets import Similarity, size_class
 from footreach.llm.tasks import Batches, id_and_text, sum_vectors
-from footreach.operators.components import connected_components
+from footreach.llm.tiling import Slicing, components_of
 from footreach.operators.frames import aggregate, attach, top_rows
 from footreach.sources.scratch import stage, stage_result
 
@@ -36,7 +35,9 @@ _DESCRIPTION = (
 )
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES, count_links: bool = True
+) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``, ``n_links``) for every row.
 
     A text's set has its distinct runs of ``width`` words, with A-Z in lower case; a shorter text is
@@ -44,9 +45,15 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES
     ``n_links`` counts the other rows that this one is linked with. A null text and one without
     words is linked with nothing. Repeated rows are copies of each other, and a null ``doc_id``
     takes part but names no component.
+
+    Counting needs every two different texts of a group of near copies compared. Without
+    ``count_links`` there is no ``n_links``, and even a huge group costs little more than its size.
     """
-    return _labelled(docs, similarity).selectExpr(
-        "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links"
+    return _labelled(docs, similarity, count_links).selectExpr(
+        "key.doc_id",
+        "size AS n_shingles",
+        "leader.doc_id AS component_id",
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -55,27 +62,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
 
     Texts without words are no duplicates of each other. Of rows equal in id and text one stays.
     """
-    leaders = _labelled(docs, similarity).where("key = leader").select("key").distinct()
+    labelled = _labelled(docs, similarity, count_links=False)
+    leaders = labelled.where("key = leader").select("key").distinct()
     rows = docs.selectExpr(_ROW_KEY, "struct(*) AS document")
     others = "xxhash64(string(document))"
     return top_rows(rows, ["key"], others, 1).join(leaders, "key", "left_semi").select("document.*")
 
 
-def _labelled(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _labelled(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Per row: its ``key``, ``size`` and ``n_links``, and the key of its component's ``leader``."""
 
     def label() -> DataFrame:
         texts = id_and_text(docs).selectExpr(_ROW_KEY, "text")
         rows = stage_result(docs.sparkSession, partial(_blocked, texts, similarity), "blocked")
-        found = stage(_links(texts, rows, similarity), "links")
-        totals = aggregate(found, ["set_id"], "sum(links) AS links")
-        components = _components(found.selectExpr("root AS u", "set_id AS v"))
-        sets = stage(totals.join(components, "set_id"), "linked")
+        sets = stage(_linked_sets(texts, rows, similarity, count_links), "linked")
         rows = rows.join(sets, "set_id", "left").selectExpr(
             "key",
             "size",
             "coalesce(component, set_id) AS component",
-            "coalesce(links, 0) + copies - 1 AS n_links",
+            *(["coalesce(links, 0) + copies - 1 AS n_links"] if count_links else []),
         )
         least = "min(struct(key.doc_id IS NULL, key)).key AS leader"
         return attach(rows, aggregate(rows, ["component"], least), ["component"]).drop("component")
@@ -92,7 +97,7 @@ def _blocked(texts: DataFrame, similarity: Similarity) -> DataFrame:
     filled = rows.where("size > 0")
     sets = aggregate(filled, ["digest"], "min(row_id) AS set_id", "count(*) AS copies")
     sets = stage(sets, "sets")
-    blocks = _components(_candidates(filled, sets, similarity)).toDF("row_id", "block")
+    blocks = _blocks(filled, sets, similarity).toDF("row_id", "block")
     rows = rows.join(sets, "digest", "left").join(blocks, "row_id", "left")
     return rows.selectExpr(
         "key", "size", "nvl(set_id, row_id) AS set_id", "nvl(copies, 1) AS copies", "block"
@@ -112,8 +117,8 @@ def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return stage(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"), "descriptions")
 
 
-def _candidates(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that connect every two sets that may be linked."""
+def _blocks(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components of the sets under all links that their hashed bitmaps allow."""
     listed = rows.selectExpr("explode(fragments) AS fragment", "row_id AS set_id")
     firsts = aggregate(listed, ["fragment"], "min(set_id) AS group", "count(*) AS n")
     shared = stage(firsts.where("n > 1").drop("n"), "shared-fragments")
@@ -126,42 +131,22 @@ def _candidates(rows: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     members = members.join(rows.selectExpr("row_id AS set_id", "size", "bitmap"), "set_id")
     members = stage(members.selectExpr("*", classes), "cells")
     # A hashed bitmap takes a sixteenth of the room of its set, at most.
-    slices = _slice_counts(members, similarity.slice_sets, 16 * similarity.slice_shingles)
-    members = members.join(slices, ["size_class", "group"], "left")
-    connect = partial(shingle_sets.connect_candidates, similarity.percent)
-    return _by_tile(members, connect, "u long, v long")
+    slicing = Slicing.of(members, similarity.slice_sets, 16 * similarity.slice_shingles)
+    return slicing.components(members, partial(shingle_sets.connect_candidates, similarity.percent))
 
 
-def _links(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """(``set_id``, ``root``, ``links``) from every tile in which a set has links."""
+def _linked_sets(
+    texts: DataFrame, rows: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
+    """``set_id``, ``component`` and, if wanted, ``links`` of the sets that have a link."""
     members = rows.where("block IS NOT NULL").selectExpr("*", "block AS group", "0 AS size_class")
-    slices = _slice_counts(members, similarity.slice_sets, similarity.slice_shingles)
-    members = members.join(slices, ["size_class", "group"], "left")
+    slicing = Slicing.of(members, similarity.slice_sets, similarity.slice_shingles)
     members = members.join(texts.dropDuplicates(["key"]), "key").drop("key", "block")
     schema = members.drop("text").schema.add("shingles", "binary")
-    sets = members.mapInArrow(partial(shingle_sets.with_sets, similarity), schema)
-    link = partial(shingle_sets.link_exactly, similarity.percent)
-    return _by_tile(sets, link, "set_id long, root long, links long")
-
-
-def _slice_counts(members: DataFrame, max_sets: int, max_shingles: int) -> DataFrame:
-    """The groups that are too large for one tree, with their number of ``slices``."""
-    needed = f"greatest(count(*) / {max_sets}, least(sum(size) / {max_shingles}, count(*)))"
-    counts = aggregate(members, ["size_class", "group"], f"int(ceil({needed})) AS slices")
-    return stage(counts.where("slices > 1"), "slices")
-
-
-def _by_tile(members: DataFrame, compare: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Give ``compare`` every two sets of a group in exactly one tile, sorted by slice and size."""
-    members = members.fillna(1, "slices").selectExpr(
-        "*",
-        "int(pmod(xxhash64(set_id), slices)) AS slice",
-        "explode(sequence(0, slices - 1)) AS other",
-    )
-    tiles = members.selectExpr("*", "least(slice, other) AS low", "greatest(slice, other) AS high")
-    tiles = tiles.drop("slices", "other").repartition(*TILE_KEYS)
-    return tiles.sortWithinPartitions(*TILE_KEYS, "slice", "size").mapInArrow(compare, schema)
-
-
-def _components(edges: DataFrame) -> DataFrame:
-    return connected_components(edges.selectExpr("*", "u AS near")).toDF("set_id", "component")
+    members = members.mapInArrow(partial(shingle_sets.with_sets, similarity), schema)
+    if not count_links:
+        return slicing.components(members, partial(shingle_sets.connect_linked, similarity.percent))
+    count = partial(shingle_sets.count_links, similarity.percent)
+    found = stage(slicing.compare_all(members, count, "u long, v long, links long"), "links")
+    totals = aggregate(found.withColumnRenamed("v", "set_id"), ["set_id"], "sum(links) AS links")
+    return totals.join(components_of(found), "set_id")

@@ -12,9 +12,7 @@ from footreach.kernels.arrays import concatenated_ranges
 from footreach.llm.signature_tree import SignatureForest
 from footreach.llm.tasks import Batches, each_group, merged_roots, whole_groups
 from footreach.llm.texts import Ragged, offsets_of, run_starts, scrambled, shingles, small_batches
-
-# A tile holds two slices of a group, or one slice if ``low`` equals ``high``.
-TILE_KEYS = ("size_class", "group", "low", "high")
+from footreach.llm.tiling import TILE_KEYS
 
 _FULL_WEIGHT = 60_000
 
@@ -130,15 +128,20 @@ def connect_candidates(percent: int, batches: Batches) -> Batches:
             yield pa.record_batch({"u": roots, "v": ids}).filter(roots != ids)
 
 
-def link_exactly(percent: int, batches: Batches) -> Batches:
-    """Per linked set of a tile: a ``root`` of its component there, and its ``links`` there."""
+def count_links(percent: int, batches: Batches) -> Batches:
+    """Per linked set ``v`` of a tile: a set ``u`` of its component, and its ``links`` there."""
     for tile in each_group(batches, TILE_KEYS):
         ids, copies = tile["set_id"].to_numpy(), tile["copies"].to_numpy()
         bitmaps = _exact_bitmaps(Ragged.from_binary(tile["shingles"], "<u8"))
         links = np.zeros(len(ids), dtype=np.int64)
         pairs = _counted(_traverse(tile, bitmaps, percent, True), copies, links)
         roots = ids[merged_roots(len(ids), pairs)]
-        yield pa.record_batch({"set_id": ids, "root": roots, "links": links}).filter(links > 0)
+        yield pa.record_batch({"u": roots, "v": ids, "links": links}).filter(links > 0)
+
+
+def connect_linked(percent: int, batches: Batches) -> Batches:
+    """Just the edges of ``count_links``."""
+    return (batch.drop_columns("links") for batch in count_links(percent, batches))
 
 
 def _counted(pairs: Iterator[tuple], copies: np.ndarray, links: np.ndarray) -> Iterator[tuple]:

@@ -6,6 +6,7 @@ from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,7 +15,9 @@ from footreach.llm import queries
 from footreach.llm.jaccard import drop_near_duplicates, jaccard_components
 from footreach.llm.shingle_sets import Similarity, fragments
 from footreach.llm.signature_tree import SignatureForest
+from footreach.llm.tasks import each_group
 from footreach.llm.texts import Ragged
+from footreach.llm.tiling import TILE_KEYS, Slicing
 from tests.llm.corpus import awkward_rows, documents, least_reachable, prose, unordered, words_of
 
 
@@ -111,6 +114,30 @@ def test_join_is_exact_however_groups_are_cut(spark, similarity):
     assert len({row.n_links for row in found}) > 5
 
 
+def test_components_alone_are_exact_in_groups_of_many_slices(spark):
+    rows, similarity = edited_rows(), Similarity(4, 85, sketch_cells=1000, slice_sets=2)
+    found = jaccard_components(documents(spark, rows), similarity, count_links=False).collect()
+    assert sorted(found) == sorted(row[:3] for row in expected_components(rows, 4, 85))
+
+
+def test_a_huge_connected_group_is_not_compared_slice_by_slice(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def connect(batches):
+        """All sets from 2 on are alike; 0 is like 1 alone, and 1 also like 2."""
+        for tile in each_group(batches, TILE_KEYS):
+            ids = set(tile["set_id"].to_pylist())
+            compared.add(len(ids))
+            edges = [(max(ids), v) for v in ids - {0, 1}]
+            edges += [edge for edge in ((0, 1), (1, 2)) if ids >= set(edge)]
+            yield pa.record_batch(list(np.array(edges, int).reshape(-1, 2).T), ["u", "v"])
+
+    members = spark.range(4000).selectExpr("0 size_class", "0L group", "id set_id", "9L size")
+    found = Slicing.of(members, 40, 10**6).components(members, connect)
+    assert dict(found.collect()) == dict.fromkeys(range(4000), 0)
+    assert compared.value < 5 * 4000
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     kept = [(1, text), (4, prose(2)), (5, None), (6, None), (7, " "), (None, prose(3)), (4, "a b")]
