@@ -27,11 +27,11 @@ from footreach.sources.scratch import stage, stage_result
 
 NEAR_DUPLICATES = Similarity(width=5, percent=80)
 
-# Names a row's text even where ids are null or repeat.
-_ROW_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64(coalesce(string(text), '')) AS hash) AS key"
+# Names a row's text even where ids are null or repeat. A struct would be cast on its way into a
+# join, and the texts shuffled once more for that.
+_ROW_KEY = "concat_ws(':', bigint(doc_id), xxhash64(coalesce(string(text), ''))) AS key"
 _DESCRIPTION = (
-    "key struct<doc_id: long, hash: long>, size long, digest binary, fragments array<long>,"
-    " bitmap binary"
+    "doc_id long, key string, size long, digest binary, fragments array<long>, bitmap binary"
 )
 
 
@@ -50,7 +50,7 @@ def jaccard_components(
     ``count_links`` there is no ``n_links``, and even a huge group costs little more than its size.
     """
     return _labelled(docs, similarity, count_links).selectExpr(
-        "key.doc_id",
+        "doc_id",
         "size AS n_shingles",
         "leader.doc_id AS component_id",
         *(["n_links"] if count_links else []),
@@ -63,33 +63,34 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     Texts without words are no duplicates of each other. Of rows equal in id and text one stays.
     """
     labelled = _labelled(docs, similarity, count_links=False)
-    leaders = labelled.where("key = leader").select("key").distinct()
+    leaders = labelled.where("key = leader.key").select("key").distinct()
     rows = docs.selectExpr(_ROW_KEY, "struct(*) AS document")
     others = "xxhash64(string(document))"
     return top_rows(rows, ["key"], others, 1).join(leaders, "key", "left_semi").select("document.*")
 
 
 def _labelled(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Per row: its ``key``, ``size`` and ``n_links``, and the key of its component's ``leader``."""
+    """Per row: ``doc_id``, ``key``, ``size``, ``n_links``, and its component's ``leader``."""
 
     def label() -> DataFrame:
-        texts = id_and_text(docs).selectExpr(_ROW_KEY, "text")
+        texts = id_and_text(docs).selectExpr("*", _ROW_KEY)
         rows = stage_result(docs.sparkSession, partial(_blocked, texts, similarity), "blocked")
         sets = stage(_linked_sets(texts, rows, similarity, count_links), "linked")
         rows = rows.join(sets, "set_id", "left").selectExpr(
+            "doc_id",
             "key",
             "size",
             "coalesce(component, set_id) AS component",
             *(["coalesce(links, 0) + copies - 1 AS n_links"] if count_links else []),
         )
-        least = "min(struct(key.doc_id IS NULL, key)).key AS leader"
+        least = "min(struct(doc_id IS NULL AS is_unnamed, doc_id, key)) AS leader"
         return attach(rows, aggregate(rows, ["component"], least), ["component"]).drop("component")
 
     return stage_result(docs.sparkSession, label, "labels")
 
 
 def _blocked(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: ``key``, ``size``, ``set_id``, the set's ``copies``, and its ``block``.
+    """Per row: ``doc_id``, ``key``, ``size``, ``set_id``, the set's ``copies``, and its ``block``.
 
     Only one row of each set has a block, and only if the set has a candidate.
     """
@@ -99,9 +100,8 @@ def _blocked(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = stage(sets, "sets")
     blocks = _blocks(filled, sets, similarity).toDF("row_id", "block")
     rows = rows.join(sets, "digest", "left").join(blocks, "row_id", "left")
-    return rows.selectExpr(
-        "key", "size", "nvl(set_id, row_id) AS set_id", "nvl(copies, 1) AS copies", "block"
-    )
+    own_set = "nvl(set_id, row_id) AS set_id", "nvl(copies, 1) AS copies"
+    return rows.selectExpr("doc_id", "key", "size", *own_set, "block")
 
 
 def _described(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,7 +141,8 @@ def _linked_sets(
     """``set_id``, ``component`` and, if wanted, ``links`` of the sets that have a link."""
     members = rows.where("block IS NOT NULL").selectExpr("*", "block AS group", "0 AS size_class")
     slicing = Slicing.of(members, similarity.slice_sets, similarity.slice_shingles)
-    members = members.join(texts.dropDuplicates(["key"]), "key").drop("key", "block")
+    texts = texts.select("key", "text").dropDuplicates(["key"])
+    members = members.join(texts, "key").drop("doc_id", "key", "block")
     schema = members.drop("text").schema.add("shingles", "binary")
     members = members.mapInArrow(partial(shingle_sets.with_sets, similarity), schema)
     if not count_links:
