@@ -10,7 +10,9 @@ room for unseen ones. Only the frequent counts are broadcast; the others are joi
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -113,23 +115,24 @@ def _fit(texts: DataFrame, training: Training) -> tuple[LanguageModel, DataFrame
     lanes = math.ceil(round_tokens / shard_count / training.window / _UPDATES_PER_SHARD)
     lanes = min(max(lanes, 1), _MAX_LANES)
     for number in range(training.rounds):
-        shards = drawn.where(f"pmod(draw, {training.rounds}) = {number}")
-        shards = shards.repartition(shard_count, "draw").sortWithinPartitions("draw")
         rate = training.rate * (1 - number / training.rounds)
-        vector = _averaged_round(shards, network, vector, lanes, training.window, rate)
+        train = partial(network.trained, lanes=lanes, steps=training.window, rate=rate)
+        own = drawn.where(f"pmod(draw, {training.rounds}) = {number}")
+        vector = _averaged_round(own, shard_count, train, vector)
     return LanguageModel(counts, vocabulary, network, vector), encoded
 
 
 def _averaged_round(
-    shards: DataFrame, network: Network, vector: np.ndarray, lanes: int, window: int, rate: float
+    drawn: DataFrame, shard_count: int, train: Callable[..., np.ndarray], vector: np.ndarray
 ) -> np.ndarray:
     def change(batches: Batches) -> np.ndarray:
         """One shard's change of the weights, followed by 1 if it had anything to train on."""
         streams = (Ragged.from_binary(batch["symbols"], _SYMBOL_TYPE).values for batch in batches)
-        moved = network.trained(vector, streams, lanes, window, rate) - vector
+        moved = train(vector, streams) - vector
         return np.append(np.rint(moved / _WEIGHT_UNIT), moved.any()).astype(np.int64)
 
-    sums = sum_vectors(shards.select("symbols"), change, len(vector) + 1)
+    shards = drawn.repartition(shard_count, "draw").sortWithinPartitions("draw")
+    sums = sum_vectors(shards.select("symbols"), change, len(vector) + 1, shard_count)
     return vector + (sums[:-1] * _WEIGHT_UNIT / max(sums[-1], 1)).astype(vector.dtype)
 
 

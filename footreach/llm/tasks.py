@@ -16,6 +16,7 @@ from footreach.llm.texts import run_starts
 Batches = Iterator[pa.RecordBatch]
 
 _STRIP_LENGTH = 1 << 14
+_VECTORS_PER_TASK = 1000
 _STRIP_SCHEMA = "start long, kind string, numbers binary"
 
 
@@ -49,12 +50,13 @@ def per_worker(spark: SparkSession, build: Callable[[], Any]) -> Callable[[], An
 
 
 def sum_vectors(
-    frame: DataFrame, vector_of: Callable[[Batches], np.ndarray], length: int
+    frame: DataFrame, vector_of: Callable[[Batches], np.ndarray], length: int, partitions: int = 1
 ) -> np.ndarray:
     """The sum of one integer vector per partition.
 
     The vectors are cut into strips that are added up on the cluster, so the application receives
-    ``length`` numbers however many partitions there are.
+    ``length`` numbers however many partitions there are. Given the number of ``partitions``, the
+    sum takes as many levels as keep each task's share small.
     """
 
     def strip(start: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -74,9 +76,12 @@ def sum_vectors(
             sums[row["start"]] += np.frombuffer(row["numbers"], row["kind"]).astype(np.int64)
         return starmap(strip, sums.items())
 
-    strips = frame.mapInArrow(cut, _STRIP_SCHEMA).repartition("start")
+    strips = frame.mapInArrow(cut, _STRIP_SCHEMA)
+    while (partitions := partitions // _VECTORS_PER_TASK) > 0:
+        strips = strips.repartition(partitions).mapInArrow(add, _STRIP_SCHEMA)
+    sums = strips.repartition("start").mapInArrow(add, _STRIP_SCHEMA)
     total = np.zeros(length, dtype=np.int64)
-    for start, kind, numbers in strips.mapInArrow(add, _STRIP_SCHEMA).collect():
+    for start, kind, numbers in sums.collect():
         total[start : start + _STRIP_LENGTH] = np.frombuffer(numbers, kind)
     return total
 
