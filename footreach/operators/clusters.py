@@ -158,10 +158,10 @@ def batched_catchments(
 def _tiling_for(batches: DataFrame, radius: float) -> Tiling:
     """Stops can be far from their batch's houses. Then windows must be wider, and tasks smaller.
 
-    The size suits nine stops in ten. The router widens the windows of the others by itself.
+    The size suits all but one stop in a thousand, whose windows the router widens by itself.
     """
     gap = planar.distance("x", "y", "anchor_x", "anchor_y")
-    measures = f"nvl(percentile_approx({gap}, 0.9), 0D)", f"nvl(avg({gap}), 0D)"
+    measures = f"nvl(percentile_approx({gap}, 0.999), 0D)", f"nvl(avg({gap}), 0D)"
     usual, mean = batches.selectExpr(*measures).first()
     tiling = DEFAULT_TILING.scaled(min(1 + usual / DEFAULT_TILING.halo_m, _MAX_WINDOW_GROWTH))
     searched_area = min((1 + mean / radius) ** 2, _MAX_SEARCH_GROWTH)

@@ -145,7 +145,8 @@ def build_network(
     for end in (1, 2):
         columns = [f"{name} AS {name}{end}" for name in ("lon", "lat", "barrier", "signal")]
         at_end = flagged.selectExpr(f"node_id AS node{end}", *own, *columns)
-        spans = spans.join(at_end, [f"node{end}", *own])
+        # Nodes are about as many as segments, so a broadcast costs more than it saves.
+        spans = spans.join(at_end.hint("merge"), [f"node{end}", *own])
     measured = spans.selectExpr("*", f"{haversine_mm('lon1', 'lat1', 'lon2', 'lat2')} length_mm")
     segments = measured.selectExpr(
         "* EXCEPT (forward_kmh, backward_kmh, factor)",

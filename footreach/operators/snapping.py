@@ -16,6 +16,7 @@ from footreach.operators.frames import aggregate, attach, salted_join, task_coun
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
 from footreach.operators.spatial import box_around, in_cells
+from footreach.session import side_by_side
 from footreach.sources.scratch import stage, stage_and_count
 
 SNAP_COLUMNS = ("snap_mm", "way_id", "seq", "fraction")
@@ -68,7 +69,11 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
 def snap_stacked(points: DataFrame, network: Network) -> DataFrame:
     """``snap_to_network`` for placed points that may share positions; each is snapped once."""
     position = ["lon", "lat", *network.scope]
-    distinct = stage(points.select(*position).distinct(), "positions")
+    distinct, network = side_by_side(
+        points.sparkSession,
+        lambda: stage(points.select(*position).distinct(), "positions"),
+        network.staged,
+    )
     return attach(points, snap_to_network(distinct, network), position)
 
 
