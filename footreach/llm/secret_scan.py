@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from footreach.llm.tasks import Batches, id_and_text
 from footreach.llm.texts import small_batches
-from footreach.llm.unwrapping import SpanMap, unwrap
+from footreach.llm.unwrapping import ALL_ESCAPES, SpanMap, unwrap
 
 
 class Rule(NamedTuple):
@@ -59,7 +59,10 @@ _FINDINGS_TYPE = pa.list_(
 
 
 class Finding(NamedTuple):
-    """A span in code points, end exclusive, and the encodings around it from the outside in."""
+    """A span in code points, end exclusive, and the encodings around it from the outside in.
+
+    Encodings that came off in one step are joined by "+".
+    """
 
     kind: str
     start: int
@@ -71,6 +74,7 @@ class _Layer(NamedTuple):
     text: str | None
     encodings: tuple[str, ...] = ()
     span_maps: tuple[SpanMap, ...] = ()
+    escapes: tuple[str, ...] = ALL_ESCAPES
 
     def finding(self, kind: str, start: int, end: int) -> Finding:
         for to_source in reversed(self.span_maps):
@@ -84,8 +88,9 @@ class _Layer(NamedTuple):
                     yield self.finding(rule.kind, *match.span())
 
     def inner_layers(self, max_bytes: int) -> Iterator["_Layer"]:
-        for encoding, text, to_source in unwrap(self.text, max_bytes, bool(self.encodings)):
-            yield _Layer(text, (*self.encodings, encoding), (*self.span_maps, to_source))
+        steps = unwrap(self.text, max_bytes, bool(self.encodings), self.escapes)
+        for encoding, text, to_source, escapes in steps:
+            yield _Layer(text, (*self.encodings, encoding), (*self.span_maps, to_source), escapes)
 
 
 def find_secrets(
@@ -95,9 +100,9 @@ def find_secrets(
 
     A layer with the content and origin of an earlier one is not looked at again, which ends
     cycles, such as an archive that holds itself. Memory and time stay bounded without letting
-    anything slip through: a stream of over ``max_layer_bytes``, and whatever is still wrapped once
-    all layers together exceed that size plus ``max_expansion`` times the text, is reported as
-    ``UNSCANNED``.
+    anything slip through: a stream of over ``max_layer_bytes``, a heap of overlapping broken
+    streams, and whatever is still wrapped once all layers together exceed that size plus
+    ``max_expansion`` times the text, are reported as ``UNSCANNED``.
     """
     found: dict[tuple, Finding] = {}
     seen, budget = set(), max_layer_bytes + max_expansion * len(text)
@@ -122,13 +127,16 @@ def find_secrets(
         content = layer.text or " "
         whole = layer.finding(UNSCANNED, 0, len(content))
         identity = whole[:3], xxhash.xxh3_128_digest(content.encode(errors="surrogatepass"))
-        if identity in seen:
-            continue
-        seen.add(identity)
         budget -= max_layer_bytes if layer.text is None else len(content)
-        if layer.text is None or budget < 0:
+        if len(worklist) == 1:
+            outermost = whole
+        if budget < 0:
+            report(outermost)
+            del worklist[1:]
+        elif layer.text is None:
             report(whole)
-        else:
+        elif identity not in seen:
+            seen.add(identity)
             worklist.append(visit(layer))
     return sorted(found.values(), key=lambda one: (one.start, _KINDS.index(one.kind), one.end))
 

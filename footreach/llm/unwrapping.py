@@ -10,6 +10,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from array import array
@@ -17,81 +18,142 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote_plus
 
 import numpy as np
 import zstandard
 
 SpanMap = Callable[[int, int], tuple[int, int]]
 
-
-class Unwrapped(NamedTuple):
-    """``text`` is None for a stream that expands beyond the allowed size."""
-
-    encoding: str
-    text: str | None
-    to_source: SpanMap
-
-
-_PERCENT_ESCAPE = re.compile(
-    r"%(?:[cd][0-9a-f]%[89ab][0-9a-f]|e[0-9a-f](?:%[89ab][0-9a-f]){2}"
-    r"|f[0-4](?:%[89ab][0-9a-f]){3}|[0-9a-f]{2})",
-    re.ASCII | re.IGNORECASE,
-)
-_BACKSLASH_ESCAPE = re.compile(
-    r"""\\(?:u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|u[0-9a-fA-F]{4}"""
-    r"""|u\{[0-9a-fA-F]{1,5}\}|U000[0-9a-fA-F]{5}|x[0-9a-fA-F]{2}|[\\/"'nrt])"""
-)
-_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
-_CHARACTER_REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]{2,8});")
-
 # Soft hyphen, zero-width and direction marks, word joiner and byte order mark.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u200e\u200f\u2060\ufeff"
 # Besides those: wide spaces, ligatures, and circled, full-width and mathematical letters.
-_LOOKALIKE = re.compile(
-    f"[{_INVISIBLE}\u00a0\u2000-\u200a\u202f\u24b6-\u24e9\u3000\ufb00-\ufb06\uff01-\uff5e"
-    "\U0001d400-\U0001d7ff]"
+_LOOKALIKES = (
+    f"{_INVISIBLE}\u00a0\u2000-\u200a\u202f\u24b6-\u24e9\u3000\ufb00-\ufb06\uff01-\uff5e"
+    "\U0001d400-\U0001d7ff"
 )
+# The kinds of escape, each of which stands for a character. Web forms write a blank as "+", which
+# is told from a plus sign only where it matters: beside an escaped ":" or "=".
+_ESCAPES = {
+    "url": (
+        r"(?ai:(?:(?<!\+)\+++)?%3[ad]\+*|%(?:[cd][0-9a-f]%[89ab][0-9a-f]"
+        r"|e[0-9a-f](?:%[89ab][0-9a-f]){2}|f[0-4](?:%[89ab][0-9a-f]){3}|[0-9a-f]{2}))"
+    ),
+    "escape": (
+        r"""\\(?:u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|u[0-9a-fA-F]{4}"""
+        r"""|u\{[0-9a-fA-F]{1,5}\}|U000[0-9a-fA-F]{5}|x[0-9a-fA-F]{2}|[\\/"'nrt])"""
+    ),
+    "html": r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]{2,8});",
+    "unicode": f"[{_LOOKALIKES}]",
+}
+ALL_ESCAPES = tuple(_ESCAPES)
+
+_ESCAPE_PATTERNS = {
+    kinds: re.compile("|".join(f"(?P<{kind}>{_ESCAPES[kind]})" for kind in kinds))
+    for kinds in [ALL_ESCAPES, *((kind,) for kind in ALL_ESCAPES)]
+}
+_ESCAPE_START = re.compile(rf"[%\\&{_LOOKALIKES}]")
+_CONTROL_ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
+# The rest of a word and two more. Blanks cut a secret into three words at most: name, sign, value.
+_WORD_AND_CONTEXT = re.compile(r"([^ ]*)(?: ++[^ ]+){0,2}")
+
+# ASCII characters in UTF-16 of either byte order.
+_UTF16 = r"(?:[\t\n\r -~]\x00){11,}[\t\n\r -~]\x00?"
+_UTF16_RUN = re.compile(_UTF16)
 
 # Sixteen characters hold twelve bytes, the shortest secret. Long lines may be wrapped.
 _BASE64_RUN = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
-_READABLE = re.compile(rb"(?:[\t\n\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){12}")
+_READABLE = re.compile(rb"(?:[\t\n\r -~]|[\xc2-\xf4][\x80-\xbf]{1,3}){12}|" + _UTF16.encode())
 _VALID_TEXT = re.compile(r"[^\udc80-\udcff]{12,}")
 
 # The first bytes of each compressed format.
 _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)"
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    rb"|(?P<zip>PK\x03\x04.{4}\x08\x00.{20})",
+    re.DOTALL,
 )
+# The header of a ZIP entry ends in the lengths of its name and of an extra field.
+_ZIP_HEADER = "<26xHH"
 _CORRUPT_STREAM = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
 # Small enough that one feed of zstandard, which takes no output limit, gives at most 2 MB.
 _FEED_BYTES = 64
 _XZ_MEMORY = 1 << 28
+# Broken streams may overlap. This bounds how often, on average, they read each byte of a layer.
+_MAX_REREADS = 64
 
 
-def unwrap(text: str, max_bytes: int, may_be_binary: bool) -> Iterator[Unwrapped]:
-    """Every text that results from taking one encoding off this one, or off a part of it.
+class Unwrapped(NamedTuple):
+    """``text`` is None for a stream that costs too much to expand.
+
+    ``escapes`` are the kinds of escape that are still to be taken off it.
+    """
+
+    encoding: str
+    text: str | None
+    to_source: SpanMap
+    escapes: tuple[str, ...] = ALL_ESCAPES
+
+
+def unwrap(
+    text: str, max_bytes: int, may_be_binary: bool, escapes: tuple[str, ...] = ALL_ESCAPES
+) -> Iterator[Unwrapped]:
+    """Every text that results from taking one encoding off a part of this one.
 
     In binary data, such as an embedded image, each stretch of valid text is unwrapped alone.
-    Otherwise every escape that its bytes form by chance would make a new copy of all of it.
+    Otherwise every escape that its bytes form by chance would make a new copy of much of it.
     """
-    if not may_be_binary:
-        yield from _unwrap_text(text)
-        return
-    yield from _decompressed(text, max_bytes)
-    for stretch in _VALID_TEXT.finditer(text):
-        for inner in _unwrap_text(stretch[0]):
-            yield inner._replace(to_source=partial(_shifted, inner.to_source, stretch.start()))
+    if may_be_binary:
+        yield from _decompressed(text, max_bytes)
+    valid = map(re.Match.span, _VALID_TEXT.finditer(text)) if may_be_binary else [(0, len(text))]
+    for first, last in valid:
+        stretch = text[first:last]
+        for start, end in _escaped_spans(stretch, _ESCAPE_PATTERNS[escapes]):
+            for inner in _unescaped(stretch[start:end], escapes):
+                yield inner._replace(to_source=partial(_shifted, inner.to_source, first + start))
+        for run in _BASE64_RUN.finditer(text, first, last):
+            yield from _from_base64(run, max_bytes)
+    for run in _UTF16_RUN.finditer(text) if "\0" in text else ():
+        yield Unwrapped("utf-16", run[0][::2], partial(_doubled, *run.span()))
+
+
+def _escaped_spans(text: str, pattern: re.Pattern) -> Iterator[tuple[int, int]]:
+    """The words with an escape, with enough around them to hold a secret that is escaped in part.
+
+    Only these go on to the next layer, so one deeply escaped word does not copy a long text.
+    """
+    backwards, start, end, position = "", 0, 0, 0
+    while mark := _ESCAPE_START.search(text, position):
+        position = mark.end()
+        if not pattern.match(text, mark.start()):
+            continue
+        backwards = backwards or text[::-1]
+        first = len(text) - _WORD_AND_CONTEXT.match(backwards, len(text) - position).end()
+        if first > end:
+            if end:
+                yield start, end
+            start = first
+        following = _WORD_AND_CONTEXT.match(text, position)
+        position, end = following.end(1), following.end()
+    if end:
+        yield start, end
+
+
+def _unescaped(text: str, kinds: tuple[str, ...]) -> Iterator[Unwrapped]:
+    """All kinds of escape come off at once: taken in every order, their depths would multiply.
+
+    Where kinds mix, each is also followed alone, since another may be there by chance and hide
+    the start of a secret, as the backslash of a Windows path does.
+    """
+    if joint := _replaced(text, kinds):
+        yield joint
+        if len(mixed := joint.encoding.split("+")) > 1:
+            yield from filter(None, (_replaced(text, (kind,)) for kind in mixed))
 
 
-def _unwrap_text(text: str) -> Iterator[Unwrapped]:
-    yield from _replaced("url", _PERCENT_ESCAPE, _from_percent, text)
-    yield from _replaced("escape", _BACKSLASH_ESCAPE, _from_backslash, text)
-    yield from _replaced("html", _CHARACTER_REFERENCE, html.unescape, text)
-    if not text.isascii():
-        yield from _replaced("unicode", _LOOKALIKE, _from_lookalike, text)
-    for run in _BASE64_RUN.finditer(text):
-        yield from _from_base64(run)
+def _doubled(first: int, last: int, start: int, end: int) -> tuple[int, int]:
+    return first + 2 * start, min(first + 2 * end, last)
 
 
 def _shifted(to_source: SpanMap, shift: int, start: int, end: int) -> tuple[int, int]:
@@ -111,10 +173,6 @@ def _byte_offsets(text: str) -> np.ndarray:
     return np.concatenate([[0], widths.cumsum()])
 
 
-def _from_percent(escape: str) -> str:
-    return _as_text(bytes.fromhex(escape.replace("%", "")))
-
-
 def _from_backslash(escape: str) -> str:
     if len(escape) == 2:
         return _CONTROL_ESCAPES.get(escape[1], escape[1])
@@ -128,15 +186,25 @@ def _from_lookalike(character: str) -> str:
     return "" if character in _INVISIBLE else unicodedata.normalize("NFKC", character)
 
 
-def _replaced(
-    encoding: str, pattern: re.Pattern, decode: Callable[[str], str], text: str
-) -> Iterator[Unwrapped]:
-    """The whole text with its escapes replaced, since a secret may be escaped only in part."""
+_DECODERS = {
+    "url": partial(unquote_plus, errors="surrogateescape"),
+    "escape": _from_backslash,
+    "html": html.unescape,
+    "unicode": _from_lookalike,
+}
+
+
+def _replaced(text: str, kinds: tuple[str, ...]) -> Unwrapped | None:
+    """The text with its escapes replaced, named by the kinds that it had; None if it had none."""
     # Per escape: its span in the new text, and in the old one.
     starts, ends, old_starts, old_ends = (array("q", [0]) for _ in range(4))
+    met = set()
 
     def replace(escape: re.Match) -> str:
-        plain = decode(escape[0])
+        plain = _DECODERS[escape.lastgroup](escape[0])
+        if plain == escape[0]:
+            return plain
+        met.add(escape.lastgroup)
         starts.append(ends[-1] + escape.start() - old_ends[-1])
         ends.append(starts[-1] + len(plain))
         old_starts.append(escape.start())
@@ -153,11 +221,11 @@ def _replaced(
     def to_source(start: int, end: int) -> tuple[int, int]:
         return source_of(start)[0], source_of(end - 1)[1]
 
-    if (decoded := pattern.sub(replace, text)) not in ("", text):
-        yield Unwrapped(encoding, decoded, to_source)
+    decoded = _ESCAPE_PATTERNS[kinds].sub(replace, text)
+    return Unwrapped("+".join(sorted(met)), decoded, to_source, kinds) if met and decoded else None
 
 
-def _from_base64(run: re.Match) -> Iterator[Unwrapped]:
+def _from_base64(run: re.Match, max_bytes: int) -> Iterator[Unwrapped]:
     """A run may begin with characters that are not part of the code, so try all four phases."""
     digits = run[0].translate(_STANDARD_ALPHABET)
     for phase in range(min(4, len(digits) - 15)):
@@ -166,6 +234,15 @@ def _from_base64(run: re.Match) -> Iterator[Unwrapped]:
         if _READABLE.search(data) or _COMPRESSED.search(data):
             text = _as_text(data)
             yield Unwrapped("base64", text, _base64_spans(run, phase, text))
+        if phase == 0:
+            yield from _from_bare_deflate(data, run.span(), max_bytes)
+
+
+def _from_bare_deflate(data: bytes, span: tuple[int, int], max_bytes: int) -> Iterator[Unwrapped]:
+    """Such a stream has no header. It is told from chance by ending exactly where the data do."""
+    content, end, is_whole = _inflate("deflate", data, 0, max_bytes)
+    if len(content) > max_bytes or (content and is_whole and end == len(data)):
+        yield _expanded("base64+deflate", content, span, max_bytes)
 
 
 def _base64_spans(run: re.Match, phase: int, text: str) -> SpanMap:
@@ -180,16 +257,26 @@ def _base64_spans(run: re.Match, phase: int, text: str) -> SpanMap:
 
 
 def _decompressed(text: str, max_bytes: int) -> Iterator[Unwrapped]:
-    """No part of a stream stands for a part of its content, so any span maps to all of it."""
+    """The content of every stream. A header may be there by chance, so others count inside it."""
     data, offsets, position = text.encode(errors="surrogateescape"), None, 0
+    allowance = _MAX_REREADS * len(data)
     while header := _COMPRESSED.search(data, position):
         content, end, is_whole = _inflate(header.lastgroup, data, header.start(), max_bytes)
         position = end if is_whole else header.end()
-        if content:
+        allowance -= end - header.start()
+        if content or allowance < 0:
             offsets = _byte_offsets(text) if offsets is None else offsets
             span = bisect_right(offsets, header.start()) - 1, bisect_right(offsets, end - 1)
-            plain = _as_text(content) if len(content) <= max_bytes else None
-            yield Unwrapped(header.lastgroup, plain, partial(_constant, span))
+            if allowance < 0:
+                yield Unwrapped(header.lastgroup, None, partial(_constant, (span[0], len(text))))
+                return
+            yield _expanded(header.lastgroup, content, span, max_bytes)
+
+
+def _expanded(encoding: str, content: bytes, span: tuple[int, int], max_bytes: int) -> Unwrapped:
+    """No part of a stream stands for a part of its content, so any span maps to all of it."""
+    plain = _as_text(content) if len(content) <= max_bytes else None
+    return Unwrapped(encoding, plain, partial(_constant, span))
 
 
 def _constant(span: tuple[int, int], *_: int) -> tuple[int, int]:
@@ -201,10 +288,14 @@ def _inflate(kind: str, data: bytes, start: int, max_bytes: int) -> tuple[bytes,
     stream = {
         "gzip": partial(zlib.decompressobj, 31),
         "zlib": zlib.decompressobj,
+        "deflate": partial(zlib.decompressobj, -15),
+        "zip": partial(zlib.decompressobj, -15),
         "bzip2": bz2.BZ2Decompressor,
         "xz": partial(lzma.LZMADecompressor, memlimit=_XZ_MEMORY),
         "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
     }[kind]()
+    if kind == "zip":
+        start += struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data, start))
     content = bytearray()
     for position in range(start, len(data), _FEED_BYTES):
         feed = data[position : position + _FEED_BYTES]

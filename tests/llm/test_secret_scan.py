@@ -3,13 +3,15 @@
 import base64
 import bz2
 import gzip
+import io
 import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -29,6 +31,14 @@ def in_base64(data):
     return base64.b64encode(data).decode()
 
 
+def zipped(text):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as entries:
+        entries.writestr("notes.txt", prose(0))
+        entries.writestr("settings.env", text)
+    return archive.getvalue()
+
+
 WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "escape": lambda text: "".join(f"\\u{ord(character):04x}" for character in text),
@@ -39,6 +49,8 @@ WRAPPERS = {
     "wrapped": lambda text: base64.encodebytes(text.encode()).decode().strip(),
     "gzip": lambda text: in_base64(gzip.compress(text.encode())),
     "zlib": lambda text: in_base64(zlib.compress(text.encode())),
+    "deflate": lambda text: in_base64(zlib.compress(text.encode(), wbits=-15)),
+    "utf-16": lambda text: in_base64(text.encode("utf-16-le" if text.isascii() else "utf-8")),
     "bzip2": lambda text: in_base64(bz2.compress(text.encode())),
     "xz": lambda text: in_base64(lzma.compress(text.encode(), preset=0)),
     "zstd": lambda text: in_base64(zstandard.compress(text.encode())),
@@ -102,6 +114,51 @@ def test_depth_has_no_limit():
     assert assignments == [("assign", 0, len(text), ("url",) * 301)]
 
 
+def test_blanks_of_a_web_form_and_big_endian_utf16():
+    assert redact(f"?q={quote_plus('token = made-up')}&a=b+c") == "?q=[REDACTED]&a=b+c"
+    (found,) = find_secrets(in_base64(f"key {ACCESS_KEY}".encode("utf-16-be")))
+    assert (found.kind, found.encodings) == ("access", ("base64", "utf-16"))
+
+
+def test_only_the_entry_of_an_archive_that_holds_a_secret_is_reported():
+    archive = zipped(f"{prose(1)} {ASSIGNMENT}")
+    (found,) = find_secrets(in_base64(archive))
+    assert found.encodings == ("base64", "zip")
+    assert found.start == archive.rindex(b"PK\x03\x04") * 4 // 3
+    assert not find_secrets(redact(in_base64(archive)))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([None] * 12 + ["url", "escape", "html", "wide"]), min_size=19))
+def test_a_secret_of_several_words_may_be_escaped_anywhere_by_any_kinds(names):
+    characters = zip(names, "token  =  'made-up1")
+    mixed = "".join(WRAPPERS[name](one) if name else one for name, one in characters)
+    assert redact(f"a%20b c d e f g {mixed} h i j") == "a%20b c d e f g [REDACTED] h i j"
+
+
+def test_a_chance_escape_of_another_kind_hides_nothing():
+    assert find_secrets(r"C:\token%253Dmade-up") == [("assign", 3, 20, ("url", "url"))]
+
+
+def test_deep_escapes_of_several_kinds_cost_little_and_leave_clean_text_alone():
+    escapes = ["a%" + "25" * 9 + "20z", "\\" * 512 + "n", "&" + "amp;" * 9, "\u00a0"]
+    text = " ".join([prose(1, 20_000), *escapes, prose(2, 20_000)])
+    assert find_secrets(text, max_layer_bytes=10_000, max_expansion=1) == []
+
+
+def test_overlapping_endless_streams_are_reported_instead_of_each_read_to_the_end():
+    # Each of these gzip headers announces a file name that never ends.
+    text = in_base64(b"\x1f\x8b\x08\x08" * 20_000)
+    (found,) = find_secrets(text)
+    assert (found.kind, found.end) == ("unscanned", len(text))
+
+
+def test_streams_that_hold_each_other_use_up_the_budget_though_their_layers_repeat():
+    # Each of these zlib headers opens an uncompressed block, which holds the following ones.
+    text = in_base64(b"\x78\x01\x00\xff\xff\x00\x00" * 2000)
+    assert {one.kind for one in find_secrets(text)} == {"unscanned"}
+
+
 def test_a_cut_off_stream_is_scanned_as_far_as_it_goes():
     data = gzip.compress(f"{ACCESS_KEY} {prose(1, 500)}".encode())[:300]
     assert find_secrets(in_base64(data)) == [("access", 0, 400, ("base64", "gzip"))]
@@ -121,7 +178,7 @@ def test_a_cycle_of_layers_ends(monkeypatch):
     assert find_secrets(ACCESS_KEY[::-1] + " x") == [("access", 0, 20, ("mirror",))]
 
 
-@pytest.mark.parametrize("name", ["gzip", "bzip2", "xz", "zstd"])
+@pytest.mark.parametrize("name", ["gzip", "deflate", "bzip2", "xz", "zstd"])
 def test_a_bomb_is_reported_instead_of_expanded(name):
     bomb = WRAPPERS[name](" " * 3_000_000 + f"{prose(1)} {ASSIGNMENT}")
     assert [one[:3] for one in find_secrets(bomb, 100_000)] == [("unscanned", 0, len(bomb))]
