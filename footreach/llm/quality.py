@@ -3,7 +3,7 @@
 No labels and no thresholds per statistic are needed. Each document becomes a vector of transformed
 shares, each cohort gets a robust estimate of where its vectors lie, and a document goes if its
 Mahalanobis distance from there is too large. The estimate holds as long as more than half of a
-cohort is sound.
+cohort's different texts are sound. Copies count once, or one much copied text would be the norm.
 """
 
 from collections.abc import Sequence
@@ -37,6 +37,7 @@ FEATURES = {
 }
 
 _SOURCE = "struct(string(lang) AS lang, string(source) AS source) AS origin"
+_TEXT_HASH = "xxhash64(string(text)) AS text_hash"
 _VECTOR = f"array({', '.join(f'rint({GRID} * {name}) / {GRID}' for name in FEATURES)}) AS vector"
 
 
@@ -45,8 +46,8 @@ class QualityRules:
     """A document fails the base rules with too few words or too many repeated ones.
 
     It is an outlier if a normal vector would lie further out with a chance below ``tail``. A
-    language and source with fewer than ``min_cohort`` documents that pass the base rules is judged
-    by its whole language, and if that is as small, by the base rules alone.
+    language and source with fewer than ``min_cohort`` different texts that pass the base rules is
+    judged by its whole language, and if that is as small, by the base rules alone.
     """
 
     min_words: int = 50
@@ -68,7 +69,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataF
 
     The result has ``doc_id``, the counts of ``STATISTICS``, ``base_failed``, ``distance`` (null
     without an estimate) and ``kept``. Null text has no words, so it fails the base rules. Null is
-    a language or source like any other. Repeated rows each count and each get their verdict.
+    a language or source like any other. Repeated rows count once and each get their verdict.
     """
     counts = stage(_counts(docs, ["bigint(doc_id) AS doc_id"]), "statistics")
     judged = _judged(counts, _fitted(counts, rules), rules)
@@ -91,16 +92,17 @@ def keep_sound(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFram
 def _counts(docs: DataFrame, carried: Sequence[str]) -> DataFrame:
     # Behind a generator, the counting is not repeated for each filter on its result.
     counted = F.inline(F.array(text_statistics(F.col("text"))))
-    return docs.select(*map(F.expr, [*carried, _SOURCE]), counted)
+    return docs.select(*map(F.expr, [*carried, _SOURCE, _TEXT_HASH]), counted)
 
 
 def _fitted(counts: DataFrame, rules: QualityRules) -> DataFrame:
     """(``origin``, ``centre``, ``whitening``): the estimate that judges a language and source."""
 
     def fit() -> DataFrame:
-        sound = counts.where(f"NOT {rules.base_failed}")
+        sound = counts.where(f"NOT {rules.base_failed}").selectExpr("text_hash", "origin", _VECTOR)
+        sound = stage(sound.distinct().drop("text_hash"), "vectors")
         cohorts = stage(_cohorts(sound, rules.min_cohort), "cohorts")
-        samples = sound.join(cohorts, "origin").selectExpr("explode(member_of) AS cohort", _VECTOR)
+        samples = sound.join(cohorts, "origin").selectExpr("explode(member_of) AS cohort", "vector")
         estimates = fit_mcd(stage(samples, "samples"), list(FEATURES.values()))
         judges = cohorts.selectExpr("origin", "get(member_of, 0) AS cohort")
         return attach(judges, estimates, ["cohort"], "inner").drop("cohort")

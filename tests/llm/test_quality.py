@@ -95,6 +95,15 @@ def test_each_source_is_judged_by_its_own_habits(spark):
     assert unordered(keep_sound(docs).collect()) == unordered(documents(spark, rows).collect())
 
 
+def test_a_much_copied_text_does_not_become_the_norm_of_its_source(spark):
+    # The junk is made up for the test.
+    sound = [(number, prose(number), "en", "crawl") for number in range(100)]
+    junk = prose(100).upper().replace(" ", "$$ ")
+    copies = [(number, junk, "en", "crawl") for number in range(100, 400)]
+    kept = keep_sound(documents(spark, sound + copies)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(100))
+
+
 def test_awkward_rows_and_a_cohort_of_copies(spark):
     rows = awkward_rows() + [(700, prose(7), "en", "copies")] * 9
     found = judge_quality(documents(spark, rows), QualityRules(min_cohort=5)).collect()
