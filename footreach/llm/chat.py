@@ -18,7 +18,8 @@ class Template:
     """A message is ``start``, its role, a line break, its text, ``end`` and ``separator``.
 
     The role is ``assistant``, ``system``, or ``user`` followed by the speaker's name. The
-    defaults are those of ChatML.
+    defaults are those of ChatML. A text that holds ``start`` or ``end`` reads like several
+    messages; for untrusted dialogues, give a ``marker_stand_in`` to replace those in texts.
     """
 
     start: str = "<|im_start|>"
@@ -29,6 +30,12 @@ class Template:
     user: str = "user name="
     unknown_speaker: str = "unknown"
     system_speakers: tuple[str, ...] = ("system",)
+    marker_stand_in: str | None = None
+
+    def __post_init__(self):
+        stand_in = self.marker_stand_in
+        if stand_in is not None and (not stand_in or set(stand_in) & set(self.start + self.end)):
+            raise ValueError("a stand-in needs characters, and none that the markers have")
 
 
 CHAT_ML = Template()
@@ -52,7 +59,7 @@ def rotate_perspectives(
     perspective, and a conversation with no one else is rendered once, with a null perspective.
     Null text is empty. Null turns come last, and rows of one turn follow in a fixed order. Rows
     equal in all four columns are one message. Rows with a null ``conv_id`` form one conversation.
-    In names, anything but letters, digits, ``.`` and ``-`` becomes ``_``; texts are not changed.
+    In names, anything but letters, digits, ``.`` and ``-`` becomes ``_``.
     """
     messages = turns.selectExpr(
         "conv_id",
@@ -113,9 +120,12 @@ def _rendered(template: Template) -> str:
         WHEN m.speaker = perspective THEN {literal(template.assistant)}
         WHEN {one_of("m.speaker", template.system_speakers)} THEN {literal(template.system)}
         ELSE {literal(template.user)} || {name} END"""
+    text = "m.text"
+    for marker in (template.start, template.end) if template.marker_stand_in else ():
+        text = f"replace({text}, {literal(marker)}, {literal(template.marker_stand_in)})"
     return f"""transform(messages, m -> struct(
         {literal(template.start)} || {role} || char(10) AS header,
-        m.text || {literal(template.end)} AS body,
+        {text} || {literal(template.end)} AS body,
         coalesce(m.speaker = perspective, false) AS is_own))"""
 
 
