@@ -4,14 +4,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import haversine_mm, is_placed
 from footreach.functions.sql import literal
 from footreach.operators import rules
-from footreach.operators.frames import aggregate, salted_join
+from footreach.operators.frames import aggregate, salted_join, union_all
 from footreach.operators.profile import DEFAULT_PROFILE, Profile, Rule
-from footreach.sources.scratch import stage
+from footreach.sources.scratch import stage, stage_result
+
+# What a segment inherits from its way under a profile.
+_RATES = (
+    "startpoint",
+    *(f"{way}_{name}" for way in rules.DIRECTIONS for name in ("kmh", "restricted")),
+    "factor",
+)
+# A clustered network is ordered by square cells of these sides, one grid within the other.
+_CLUSTER_CELLS_M = (64_000.0, 4000.0)
 
 
 @dataclass(frozen=True)
@@ -36,6 +47,7 @@ class Network:
     turn_rule: Rule | None = None
     stored_turns: DataFrame | None = None
     is_staged: bool = False
+    is_clustered: bool = False
 
     @property
     def has_custom_turns(self) -> bool:
@@ -47,6 +59,20 @@ class Network:
             return self
         return replace(self, segments=stage(self.segments, "segments"), is_staged=True)
 
+    def clustered(self, files: int | None = None) -> "Network":
+        """The network staged in spatial order, for many small jobs such as a stream's batches.
+
+        Snapping and routing then read only those parts of its files that lie near their points.
+        """
+
+        def in_order() -> DataFrame:
+            cells = [F.expr(planar.cell_of("x1", "y1", side)) for side in _CLUSTER_CELLS_M]
+            ranges = self.staged().segments.repartitionByRange(*([files] if files else []), *cells)
+            return ranges.sortWithinPartitions(*cells)
+
+        segments = stage_result(self.segments.sparkSession, in_order, "segments")
+        return replace(self, segments=segments, is_staged=True, is_clustered=True)
+
     def nodes(self) -> DataFrame:
         """The nodes at an end of an edge; ``startpoint`` is true if any of their edges is one."""
         columns = ["node_id", "lon", "lat", "x", "y", "barrier", "signal"]
@@ -108,7 +134,8 @@ class Network:
         if self.stored_turns is not None:
             raise ValueError("stored turns cannot follow a change of ways; build the network anew")
         kept = self.segments.join(ways.select("way_id", *scope), "way_id")
-        return replace(self, segments=kept, scope=(*self.scope, *scope), is_staged=False)
+        scope = (*self.scope, *scope)
+        return replace(self, segments=kept, scope=scope, is_staged=False, is_clustered=False)
 
     def without_barriers(self) -> "Network":
         """The network as it would be with every fence, wall and gate open."""
@@ -141,35 +168,88 @@ def build_network(
     own = [name for name in scope if name in nodes.columns]
     located = nodes.where(is_placed()).select("node_id", "lon", "lat", "tags", *own)
     flagged = rules.with_node_flags(located, profile)
-    spans = _node_pairs(rules.with_speeds(ways, profile), profile, scope)
-    for end in (1, 2):
-        columns = [f"{name} AS {name}{end}" for name in ("lon", "lat", "barrier", "signal")]
-        at_end = flagged.selectExpr(f"node_id AS node{end}", *own, *columns)
-        # Nodes are about as many as segments, so a broadcast costs more than it saves.
-        spans = spans.join(at_end.hint("merge"), [f"node{end}", *own])
-    measured = spans.selectExpr("*", f"{haversine_mm('lon1', 'lat1', 'lon2', 'lat2')} length_mm")
-    segments = measured.selectExpr(
-        "* EXCEPT (forward_kmh, backward_kmh, factor)",
-        *plane.columns("lon1", "lat1", "x1", "y1"),
-        *plane.columns("lon2", "lat2", "x2", "y2"),
-        f"{rules.weight_ms('length_mm', 'forward_kmh', 'factor')} AS forward_ms",
-        f"{rules.weight_ms('length_mm', 'backward_kmh', 'factor')} AS backward_ms",
-        f"{literal(int(profile.u_turn_ms))} AS u_turn_ms",
-        f"{literal(int(profile.signal_ms))} AS signal_ms",
-        f"{literal(profile.entry_ms)} AS entry_ms",
-    )
+    spans = _node_pairs(_rated(ways, profile), [*scope, "way_id", *_RATES], rules.IS_WALKABLE)
+    measured = _measured(spans, flagged, ["barrier", "signal"], own, plane)
+    segments = _weighted(measured).selectExpr("*", *_turn_costs(profile))
     return Network(segments, tuple(scope), plane, profile.entry_ms > 0, profile.turn_rule)
 
 
-def _node_pairs(rated_ways: DataFrame, profile: Profile, scope: Sequence[str]) -> DataFrame:
+def build_networks(
+    nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile], plane: Albers = PLANE
+) -> Network:
+    """``build_network`` for several profiles, with the map joined and measured only once.
+
+    The scope is ``profile``, a profile's place in the list. A caller's own rule may change the map
+    itself, so a profile that has one cannot share it.
+    """
+    if not profiles or any(one.node_rule or one.way_rule or one.turn_rule for one in profiles):
+        raise ValueError("give at least one profile, and none with node, way or turn rules")
+    nodes = nodes.where(is_placed()).select("node_id", "lon", "lat", "tags")
+    names, rated = [f"flags{number}" for number in range(len(profiles))], []
+    for number, profile in enumerate(profiles):
+        flagged = rules.with_node_flags(nodes, profile)
+        nodes = flagged.selectExpr(*nodes.columns, f"struct(barrier, signal) AS {names[number]}")
+        rate = f"struct({', '.join([f'{number} AS profile', *_RATES, *_turn_costs(profile)])})"
+        rated.append(_rated(ways, profile).selectExpr("way_id", "node_ids", f"{rate} AS rate"))
+    nodes = nodes.selectExpr("*", f"array({', '.join(names)}) AS flags")
+    # Side by side in one row, the way rules of a few profiles are too much code to compile.
+    ways = aggregate(union_all(rated), ["way_id", "node_ids"], "collect_list(rate) AS rates")
+
+    is_walkable = "array_max(concat(rates.forward_kmh, rates.backward_kmh)) > 0"
+    spans = _node_pairs(ways, ["way_id", "rates"], is_walkable)
+    each = _measured(spans, nodes, ["flags"], [], plane).selectExpr("*", "inline(rates)")
+    flags = (
+        f"flags{end}[profile].{flag} AS {flag}{end}"
+        for end in (1, 2)
+        for flag in ("barrier", "signal")
+    )
+    each = each.where(rules.IS_WALKABLE).selectExpr("* EXCEPT (rates, flags1, flags2)", *flags)
+    return Network(_weighted(each), ("profile",), plane, any(one.entry_ms for one in profiles))
+
+
+def _rated(ways: DataFrame, profile: Profile) -> DataFrame:
+    """The ways with their ``_RATES``."""
+    factor = f"{rules.comfort_factor(profile)} AS factor"
+    return rules.with_speeds(ways, profile).drop("factor").selectExpr("*", factor)
+
+
+def _node_pairs(ways: DataFrame, inherited: Sequence[str], is_walkable: str) -> DataFrame:
     """Consecutive node ids of the walkable ways, with what their segments inherit."""
-    inherited = [*scope, "way_id", "startpoint"]
-    inherited += [f"{way}_{name}" for way in rules.DIRECTIONS for name in ("kmh", "restricted")]
     # Closed ways are dropped by the generator: a filter would evaluate all tag rules twice.
-    followers = f"if({rules.IS_WALKABLE}, slice(node_ids, 2, size(node_ids)), NULL)"
+    followers = f"if({is_walkable}, slice(node_ids, 2, size(node_ids)), NULL)"
     return (
-        rated_ways.selectExpr(*inherited, "node_ids", f"{rules.comfort_factor(profile)} AS factor")
+        ways.select(*inherited, "node_ids")
         .selectExpr("*", f"posexplode({followers}) AS (seq, node2)")
-        .selectExpr(*inherited, "factor", "seq", "node_ids[seq] AS node1", "node2")
+        .selectExpr(*inherited, "seq", "node_ids[seq] AS node1", "node2")
         .where("node1 != node2")
     )
+
+
+def _measured(
+    spans: DataFrame, nodes: DataFrame, flags: Sequence[str], scope: Sequence[str], plane: Albers
+) -> DataFrame:
+    """Node pairs with their length, and the positions and ``flags`` of both nodes."""
+    for end in (1, 2):
+        columns = [f"{name} AS {name}{end}" for name in ("lon", "lat", *flags)]
+        at_end = nodes.selectExpr(f"node_id AS node{end}", *scope, *columns)
+        # Nodes are about as many as segments, so a broadcast costs more than it saves.
+        spans = spans.join(at_end.hint("merge"), [f"node{end}", *scope])
+    return spans.selectExpr(
+        "*",
+        f"{haversine_mm('lon1', 'lat1', 'lon2', 'lat2')} AS length_mm",
+        *plane.columns("lon1", "lat1", "x1", "y1"),
+        *plane.columns("lon2", "lat2", "x2", "y2"),
+    )
+
+
+def _weighted(measured: DataFrame) -> DataFrame:
+    return measured.selectExpr(
+        "* EXCEPT (forward_kmh, backward_kmh, factor)",
+        f"{rules.weight_ms('length_mm', 'forward_kmh', 'factor')} AS forward_ms",
+        f"{rules.weight_ms('length_mm', 'backward_kmh', 'factor')} AS backward_ms",
+    )
+
+
+def _turn_costs(profile: Profile) -> list[str]:
+    names = "u_turn_ms", "signal_ms", "entry_ms"
+    return [f"{literal(int(getattr(profile, name)))} AS {name}" for name in names]

@@ -7,7 +7,7 @@ from fractions import Fraction
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from footreach.functions.sql import literal
 from footreach.operators.frames import union_all
@@ -199,20 +199,25 @@ class Profile:
 DEFAULT_PROFILE = Profile()
 
 
-def for_each_profile(settings: DataFrame, job: Callable[[Profile], DataFrame]) -> DataFrame:
-    """Run a job under every profile of a settings table, with ``profile_name`` before its rows.
+def named_profiles(settings: DataFrame) -> list[tuple[str, Profile]]:
+    """The ``profile_name`` and profile of every row of a settings table.
 
-    A profile is configuration: its row is read by the application and becomes constants in the
+    A profile is configuration: its row is read by the application and becomes constants in a
     job's plan, so no table is joined with it.
     """
+    rows = settings.toLocalIterator()
+    return [(row.profile_name, Profile.from_settings(row.asDict())) for row in rows]
+
+
+def for_each_profile(settings: DataFrame, job: Callable[[Profile], DataFrame]) -> DataFrame:
+    """Run a job under each of the ``named_profiles``, with ``profile_name`` before its rows."""
 
-    def run(row: Row) -> DataFrame:
-        result = job(Profile.from_settings(row.asDict()))
-        return result.selectExpr(f"{literal(row.profile_name)} AS profile_name", "*")
+    def run(name: str, profile: Profile) -> DataFrame:
+        return job(profile).selectExpr(f"{literal(name)} AS profile_name", "*")
 
-    runs = [partial(run, row) for row in settings.toLocalIterator()]
+    runs = [partial(run, *named) for named in named_profiles(settings)]
     if not runs:
-        return run(Row(profile_name="")).where("false")
+        return run("", DEFAULT_PROFILE).where("false")
     return union_all(side_by_side(settings.sparkSession, *runs))
 
 

@@ -5,7 +5,7 @@ arise there together with their routes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -32,6 +32,7 @@ from footreach.operators.routing.tiles import (
 from footreach.operators.routing.trips import WINDOW_ANSWER, settle
 from footreach.operators.snapping import SNAP_COLUMNS, snap_stacked, snap_to_network
 from footreach.operators.spatial import (
+    Vicinity,
     box_around,
     cell_size_for,
     in_cells,
@@ -81,13 +82,14 @@ class Catchments:
         These are expressions as in ``route_pairs``. A caller that goes on to pick each
         destination's ``shortest`` few walks can say so; pairs that are sure to lose are left out.
         """
-        scope, shape, work = self.graph.scope, self.shape, self._dealt_points()
+        nearby = self._nearby_graph()
+        scope, shape, work = nearby.scope, self.shape, self._dealt_points(nearby)
 
         def route_window(links: pa.Table, points: pa.Table) -> pa.Table:
             return _route_in_window(links, points, scope, shape, shortest)
 
         schema = extended_schema(work, [*scope, "origin", "totals", "destination"], WINDOW_ANSWER)
-        tried = self.graph.run(self.plan, work, route_window, schema)
+        tried = nearby.run(self.plan, work, route_window, schema)
         offset = f"destination.x - origin.{shape.x}", f"destination.y - origin.{shape.y}"
         inside = tried.where(planar.in_buffer(*offset, shape.radius, shape.sides))
         return settle(self.graph, inside, columns)
@@ -105,13 +107,29 @@ class Catchments:
         """The same snaps on a variant of the network that has the same segments."""
         return replace(self, graph=replace(self.graph, graph=build_graph(network)))
 
-    def _dealt_points(self) -> DataFrame:
+    def _nearby_graph(self) -> TiledGraph:
+        """Of a clustered graph, the part that holds the origins' windows and the points' ports."""
+        whole, tiling, shape = self.graph.graph, self.graph.tiling, self.shape
+        if not whole.is_clustered:
+            return self.graph
+        reach = (tiling.tile_m + tiling.halo_m) / 2**tiling.top_level + shape.radius + _SLACK_M
+        vicinity = Vicinity.of(self.origins, box_around(shape.x, shape.y, double(reach)), 4 * reach)
+        links = whole.links.where(vicinity.may_touch("x", "y"))
+        ports = whole.ports.where(vicinity.may_touch("port.x", "port.y"))
+        # Snapping has no limit, so a point may have its port anywhere.
+        key = ["way_id", "seq", *whole.scope]
+        snaps = self.origins.select(*key).union(self.destinations.select(*key))
+        if not snaps.where("seq IS NOT NULL").join(ports, key, "left_anti").isEmpty():
+            ports = whole.ports
+        return replace(self.graph, graph=replace(whole, links=links, ports=ports))
+
+    def _dealt_points(self, graph: TiledGraph) -> DataFrame:
         """Send origins to their tile and destinations to all tiles in range.
 
         A tile's shards form a grid. An origin goes to one row and a destination to one column of
         it, so any two of them meet exactly once.
         """
-        graph, shape = self.graph, self.shape
+        shape = self.shape
         shared = [*graph.scope, "struct(way_id, seq, fraction) AS snap"]
         origins = self.origins.selectExpr(
             *shared, "struct(*) origin", f"{shape.x} x", f"{shape.y} y"
@@ -142,15 +160,19 @@ def snap_catchments(
     destinations: DataFrame,
     network: Network,
     shape: Shape,
-    tiling: Tiling = DEFAULT_TILING,
+    tiling: Tiling | TiledGraph = DEFAULT_TILING,
     stacked: bool = False,
+    shared_by: Mapping[str, str] | None = None,
 ) -> Catchments:
     """Snap those of the distinct, projected origins and destinations that are in some pair.
 
     ``stacked`` says that many of them may share a position, which is then snapped only once.
+    ``shared_by`` has, for scope columns that the points lack, an array of all values. Every point
+    then belongs to each of those networks, and the points in range are searched for only once.
     """
     snap = snap_stacked if stacked else snap_to_network
-    spark, scope = origins.sparkSession, network.scope
+    spark, shared_by = origins.sparkSession, shared_by or {}
+    scope = [name for name in network.scope if name not in shared_by]
     centre = [*scope, f"{shape.x} AS x", f"{shape.y} AS y"]
 
     def sites_in_range() -> DataFrame:
@@ -161,19 +183,23 @@ def snap_catchments(
             partial(within_radius, destinations, centres, shape.radius, scope),
         )
         starts = starts.selectExpr("origin.*", "true AS is_origin")
-        return stage(union_all([starts, finishes.selectExpr("*", "false AS is_origin")]), "sites")
+        found = union_all([starts, finishes.selectExpr("*", "false AS is_origin")])
+        for name, values in shared_by.items():
+            found = found.selectExpr("*", f"explode({values}) AS {name}")
+        return stage(found, "sites")
 
     network, sites = side_by_side(spark, network.staged, sites_in_range)
 
     def tiled() -> tuple[TiledGraph, Plan]:
-        graph, centres = tile_network(network, tiling), sites.where("is_origin").selectExpr(*centre)
+        graph = tile_network(network, tiling)
+        centres = sites.where("is_origin").selectExpr(*shared_by, *centre)
         return graph, _plan(graph, centres, sites.where("NOT is_origin"), shape.radius)
 
     snapped, (graph, plan) = side_by_side(spark, lambda: snap(sites, network), tiled)
     return Catchments(
         graph,
-        snapped.where("is_origin").select(*origins.columns, *SNAP_COLUMNS),
-        snapped.where("NOT is_origin").select(*destinations.columns, *SNAP_COLUMNS),
+        snapped.where("is_origin").select(*origins.columns, *shared_by, *SNAP_COLUMNS),
+        snapped.where("NOT is_origin").select(*destinations.columns, *shared_by, *SNAP_COLUMNS),
         shape,
         plan,
     )

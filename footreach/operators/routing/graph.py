@@ -28,13 +28,14 @@ class Graph:
     ``links`` has ``tail`` at (``x1``, ``y1``), ``head`` at (``x2``, ``y2``), ``length_mm``, the
     weights ``forward_ms`` and ``backward_ms`` (null if closed) and ``way_id``. ``ports`` has a
     ``port`` struct per ``way_id`` and ``seq``. A vertex is a node id, or a string that starts
-    with one.
+    with one. ``is_clustered`` is that of the network.
     """
 
     links: DataFrame
     ports: DataFrame
     scope: tuple[str, ...]
     vertex_type: str
+    is_clustered: bool
 
     def node_of(self, vertex: str) -> str:
         """The id of the node at which a vertex lies."""
@@ -49,7 +50,7 @@ def build_graph(network: Network) -> Graph:
         return _graph_of_layers(network)
     segments = _with_vertices(network.segments, "node{end}", with_tolls=True)
     links = segments.selectExpr(*network.scope, *_segment_link("forward", "true", "true"))
-    return Graph(links, _ports(segments, network), network.scope, "bigint")
+    return _graph(links, segments, network, "bigint")
 
 
 def toll_ms(end: int) -> str:
@@ -113,10 +114,11 @@ def _with_vertices(segments: DataFrame, vertex: str, with_tolls: bool) -> DataFr
     return segments.selectExpr("*", *names, *tolls)
 
 
-def _ports(segments: DataFrame, network: Network) -> DataFrame:
+def _graph(links: DataFrame, segments: DataFrame, network: Network, vertex_type: str) -> Graph:
     per_direction = [f"{way}_{name}" for way in _ENDS for name in ("ms", "start", "end")]
     fields = ", ".join([*_POSITIONS, "length_mm", "toll1", "toll2", *per_direction])
-    return segments.selectExpr(*network.scope, "way_id", "seq", f"struct({fields}) AS port")
+    ports = segments.selectExpr(*network.scope, "way_id", "seq", f"struct({fields}) AS port")
+    return Graph(links, ports, network.scope, vertex_type, network.is_clustered)
 
 
 def _segment_link(between: str, has_forward: str, has_backward: str) -> list[str]:
@@ -162,7 +164,7 @@ def _graph_of_layers(network: Network) -> Graph:
             *scope, *_node_link("string(node)", "concat(node, '/restricted')", "entry_ms", "0")
         ),
     ]
-    return Graph(union_all(links), _ports(segments, network), scope, "string")
+    return _graph(union_all(links), segments, network, "string")
 
 
 def _graph_of_turns(network: Network) -> Graph:
@@ -183,4 +185,4 @@ def _graph_of_turns(network: Network) -> Graph:
         segments.selectExpr(*scope, *_segment_link("backward", "false", "true")),
         stage(turns.selectExpr(*scope, *_node_link(tail, head, weight, "NULL")), "turn-links"),
     ]
-    return Graph(union_all(links), _ports(segments, network), scope, "string")
+    return _graph(union_all(links), segments, network, "string")

@@ -279,8 +279,13 @@ class TiledGraph:
         return frame.join(self.crowded, ["tile", *self.scope], "left").fillna(1, ["parts"])
 
 
-def tile_network(network: Network, tiling: Tiling = DEFAULT_TILING) -> TiledGraph:
-    """Prepare a network for routing, with smaller tiles where, and only where, it is dense."""
+def tile_network(network: Network, tiling: Tiling | TiledGraph = DEFAULT_TILING) -> TiledGraph:
+    """Prepare a network for routing, with smaller tiles where, and only where, it is dense.
+
+    That takes a pass over the network. Jobs that route on it again give the result as ``tiling``.
+    """
+    if isinstance(tiling, TiledGraph):
+        return tiling
     graph = build_graph(network.staged())
     if graph.links.count() <= tiling.max_links:
         return TiledGraph(graph, tiling)

@@ -15,7 +15,7 @@ from footreach.functions.sql import clamp, double
 from footreach.operators.frames import aggregate, attach, salted_join, task_count, union_all
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
-from footreach.operators.spatial import box_around, in_cells
+from footreach.operators.spatial import Vicinity, box_around, in_cells
 from footreach.session import side_by_side
 from footreach.sources.scratch import stage, stage_and_count
 
@@ -36,6 +36,11 @@ _CELL_ASPECT = 1.5
 _MAX_GRID_LATITUDE = 85.0
 # Long segments are cut, step by step, into pieces of these sizes.
 _PIECE_DEGREES = (0.5, 0.02)
+# More degrees than any grid search reaches from a point, in either direction.
+_WIDEST_REACH = (
+    f"({double(2 * max(_REACHES_M) / METRES_PER_DEGREE)}"
+    f" / cos(radians(least(abs(lat), {double(_MAX_GRID_LATITUDE)}))))"
+)
 
 
 def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
@@ -51,7 +56,11 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
         *(f"{axis}{end}" for end in (1, 2) for axis in ("lon", "lat", "x", "y")),
     )
     columns, snapped = points.columns, []
-    stretches = _stretches_near(points, segments)
+    nearby = segments
+    if network.is_clustered:
+        vicinity = Vicinity.of(points, box_around("lon", "lat", _WIDEST_REACH), max(_PIECE_DEGREES))
+        nearby = segments.where(vicinity.may_touch("lon", "lat"))
+    stretches = _stretches_near(points, nearby)
     for reach in _REACHES_M:
         is_final = f"coalesce(snap_mm < {double(reach * 1000 - 1)}, false)"
         candidates = _candidates_within(points, stretches, reach, network)
@@ -141,9 +150,7 @@ def _pieces_near(points: DataFrame, stretches: DataFrame, degrees: float) -> Dat
     )
     middle = (_interpolated(axis, "(_start + _end) / 2") for axis in ("lon", "lat"))
     cut = cut.selectExpr("*", f"{planar.cell_of(*middle, degrees)} AS cell")
-    reach = double(2 * max(_REACHES_M) / METRES_PER_DEGREE)
-    widest = f"{reach} / cos(radians(least(abs(lat), {double(_MAX_GRID_LATITUDE)})))"
-    around = box_around("lon", "lat", f"({double(degrees / 2)} + {widest})")
+    around = box_around("lon", "lat", f"({double(degrees / 2)} + {_WIDEST_REACH})")
     regions = in_cells(points, around, degrees).select("cell").distinct()
     return cut.join(regions, "cell", "left_semi").drop("cell")
 

@@ -11,14 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from footreach.functions.geodesy import is_placed, metres, metres_or_infinity
-from footreach.functions.sql import quoted
+from footreach.functions.sql import literal, quoted
 from footreach.operators.frames import aggregate, attach
-from footreach.operators.network import Network
+from footreach.operators.network import Network, build_networks
+from footreach.operators.profile import DEFAULT_PROFILE, Profile
 from footreach.operators.routing import (
     DEFAULT_TILING,
     DESTINATION_POSITION,
     Catchments,
     Shape,
+    TiledGraph,
     Tiling,
     route_pairs,
     snap_catchments,
@@ -40,7 +42,7 @@ def stop_catchments(
     radius: float = DEFAULT_RADIUS_M,
     sides: int | None = None,
     house_measures: Sequence[str] = (),
-    tiling: Tiling = DEFAULT_TILING,
+    tiling: Tiling | TiledGraph = DEFAULT_TILING,
 ) -> Catchments:
     """The houses around each stop. Origins carry ``stop_id`` and ``n_stops``.
 
@@ -77,7 +79,7 @@ def nearest_stop_distance(
     stops: DataFrame,
     network: Network,
     max_distance: float = DEFAULT_RADIUS_M,
-    tiling: Tiling = DEFAULT_TILING,
+    tiling: Tiling | TiledGraph = DEFAULT_TILING,
 ) -> DataFrame:
     """Give every house the length of its shortest walk from a stop, as ``min_distance``.
 
@@ -88,6 +90,29 @@ def nearest_stop_distance(
     return with_min_distance(houses, catchments)
 
 
+def distances_by_profile(
+    houses: DataFrame,
+    stops: DataFrame,
+    nodes: DataFrame,
+    ways: DataFrame,
+    profiles: Sequence[tuple[str, Profile]],
+    max_distance: float = DEFAULT_RADIUS_M,
+) -> DataFrame:
+    """(``profile_name``, ``house_id``, ``min_distance``) for every named profile and house.
+
+    All profiles go through one job, and share the map's geometry and the search for candidates.
+    """
+    network = build_networks(nodes, ways, [profile for _, profile in profiles] or [DEFAULT_PROFILE])
+    names = f"CAST(array({', '.join(literal(name) for name, _ in profiles)}) AS array<string>)"
+    numbers = {"profile": f"transform({names}, (name, number) -> number)"}
+    origins, destinations = (sites(points, plane=network.plane) for points in (stops, houses))
+    shape = Shape(max_distance)
+    catchments = snap_catchments(origins, destinations, network, shape, shared_by=numbers)
+    each = f"posexplode({names}) AS (profile, profile_name)"
+    routed = with_min_distance(houses.selectExpr("house_id", "lon", "lat", each), catchments)
+    return routed.select("profile_name", "house_id", "min_distance")
+
+
 def compact_distances(
     houses: DataFrame, stops: DataFrame, network: Network, max_distance: float = DEFAULT_RADIUS_M
 ) -> DataFrame:

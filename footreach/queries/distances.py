@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footreach.functions.geodesy import is_placed, metres
 from footreach.functions.sql import whole_number
 from footreach.operators import rankings, walks
-from footreach.operators.profile import Profile, for_each_profile
+from footreach.operators.profile import Profile, named_profiles
 from footreach.operators.snapping import snap_stacked
 from footreach.operators.validation import as_features
 from footreach.plans import distances, loading, networks
@@ -63,7 +63,8 @@ def nearest_stop_resumed(spark: SparkSession, folder: str, output: str | None =
 
 def nearest_stop_comfort(spark: SparkSession, folder: str) -> DataFrame:
     """Every house's distance when walkers prefer footways to roads and steps."""
-    return _distances_under(spark, folder, Profile(comfort=True))
+    houses, stops, network = inputs.points_and_network(spark, folder, Profile(comfort=True))
+    return walks.nearest_stop_distance(houses, stops, network).select("house_id", "min_distance")
 
 
 def nearest_stop_custom_turns(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +80,11 @@ def nearest_stop_custom_turns(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_stop_by_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every house's distance under each of the users' walking profiles."""
-    settings = Tables(spark, folder)["walk_profiles"]
-    return for_each_profile(settings, lambda profile: _distances_under(spark, folder, profile))
+    tables = Tables(spark, folder)
+    return walks.distances_by_profile(
+        *(tables[name] for name in ("houses", "stops", "osm_nodes", "osm_ways")),
+        named_profiles(tables["walk_profiles"]),
+    )
 
 
 def nearest_stop_by_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +130,3 @@ def stop_transfer_walks(spark: SparkSession, folder: str) -> DataFrame:
     """Walking transfers between stops within 500 m of each other."""
     network = inputs.whole_network(spark, folder)
     return walks.stop_transfers(Tables(spark, folder)["stops"], network)
-
-
-def _distances_under(spark: SparkSession, folder: str, profile: Profile) -> DataFrame:
-    houses = walks.nearest_stop_distance(*inputs.points_and_network(spark, folder, profile))
-    return houses.select("house_id", "min_distance")
