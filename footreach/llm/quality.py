@@ -3,7 +3,8 @@
 No labels and no thresholds per statistic are needed. Each document becomes a vector of transformed
 shares, each cohort gets a robust estimate of where its vectors lie, and a document goes if its
 Mahalanobis distance from there is too large. The estimate holds as long as more than half of a
-cohort's different texts are sound. Copies count once, or one much copied text would be the norm.
+cohort's different texts are sound. Copies count once and near copies share their weight, or one much
+copied text would be the norm.
 """
 
 from collections.abc import Sequence
@@ -47,7 +48,8 @@ class QualityRules:
 
     It is an outlier if a normal vector would lie further out with a chance below ``tail``. A
     language and source with fewer than ``min_cohort`` different texts that pass the base rules is
-    judged by its whole language, and if that is as small, by the base rules alone.
+    judged by its whole language, and if that is as small, by the base rules alone. Near copies
+    count by their weight.
     """
 
     min_words: int = 50
@@ -99,20 +101,40 @@ def _fitted(counts: DataFrame, rules: QualityRules) -> DataFrame:
     """(``origin``, ``centre``, ``whitening``): the estimate that judges a language and source."""
 
     def fit() -> DataFrame:
-        sound = counts.where(f"NOT {rules.base_failed}").selectExpr("text_hash", "origin", _VECTOR)
-        sound = stage(sound.distinct().drop("text_hash"), "vectors")
+        sound = stage(_weighted(counts.where(f"NOT {rules.base_failed}")), "vectors")
         cohorts = stage(_cohorts(sound, rules.min_cohort), "cohorts")
-        samples = sound.join(cohorts, "origin").selectExpr("explode(member_of) AS cohort", "vector")
-        estimates = fit_mcd(stage(samples, "samples"), list(FEATURES.values()))
+        samples = sound.join(cohorts, "origin")
+        samples = samples.selectExpr("explode(member_of) AS cohort", "vector", "weight")
+        estimates = fit_mcd(stage(samples, "samples"), list(FEATURES.values()), "weight")
         judges = cohorts.selectExpr("origin", "get(member_of, 0) AS cohort")
         return attach(judges, estimates, ["cohort"], "inner").drop("cohort")
 
     return stage_result(counts.sparkSession, fit, "estimates")
 
 
+def _weighted(counts: DataFrame) -> DataFrame:
+    """(``origin``, ``vector``, ``weight``) for every different text of a language and source.
+
+    A text weighs one over the size of its largest family there.
+    """
+    texts = counts.selectExpr(
+        "xxhash64(text_hash, to_json(origin)) AS text_id",
+        "transform(families, key -> xxhash64(key, origin)) AS families",
+        "origin",
+        _VECTOR,
+    )
+    texts = stage(texts.distinct(), "texts")
+    listed = texts.selectExpr("text_id", "explode(families) AS family")
+    families = aggregate(listed, ["family"], "count(*) AS size").where("size > 1")
+    kin = aggregate(attach(listed, families, ["family"], "inner"), ["text_id"], "max(size) AS size")
+    return texts.join(kin, "text_id", "left").selectExpr(
+        "origin", "vector", "1 / coalesce(size, 1) AS weight"
+    )
+
+
 def _cohorts(sound: DataFrame, min_cohort: int) -> DataFrame:
     """Per ``origin`` the cohorts that it is a ``member_of``; it is judged by the first."""
-    sizes = aggregate(sound, ["origin"], "count(*) AS size")
+    sizes = aggregate(sound, ["origin"], f"sum(ceil({GRID} * weight)) / {GRID} AS size")
     sizes = sizes.selectExpr("*", "xxhash64('lang', to_json(struct(origin.lang))) AS language")
     languages = aggregate(sizes, ["language"], "sum(size) AS total", "min(size) AS least")
     own = f"if(size >= {min_cohort}, xxhash64(to_json(origin)), NULL)"

@@ -22,7 +22,7 @@ from footreach.functions.sql import double
 from footreach.operators.frames import aggregate, top_rows, union_all
 from footreach.sources.scratch import stage, stage_and_count
 
-# Vectors are rounded to multiples of 1 / GRID, so that their sums do not depend on row order.
+# Vectors and weights are multiples of 1 / GRID, so that their sums do not depend on row order.
 GRID = 1024
 
 _BANDS_PER_DOUBLING = 32
@@ -64,7 +64,11 @@ def squared_distance(dimensions: int) -> str:
 
 
 def fit_mcd(
-    samples: DataFrame, floors: Sequence[float], tolerance: float = 0.01, max_steps: int = 30
+    samples: DataFrame,
+    floors: Sequence[float],
+    weight: str = "1",
+    tolerance: float = 0.01,
+    max_steps: int = 30,
 ) -> DataFrame:
     """(``cohort``, ``centre``, ``whitening``) for rows of a BIGINT ``cohort`` and a ``vector``.
 
@@ -72,11 +76,14 @@ def fit_mcd(
     the least standard deviations. Each cohort starts both from its medians and from its means,
     and steps until its log determinant falls by less than ``tolerance``. The start with the lower
     determinant wins, and is estimated once more from all vectors that it finds ordinary.
+
+    ``weight`` is SQL for how much a row counts. It must be positive, and is rounded up to the grid.
     """
     dimensions = len(floors)
+    samples = samples.selectExpr("cohort", "vector", f"ceil({GRID}D * ({weight})) / {GRID} weight")
     # With a leading 1, the products of a vector also give the count and the plain sums.
     factors = ["1D", *(f"vector[{k}]" for k in range(dimensions))]
-    sums = (f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
+    sums = (f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(factors, 2))
     measures = f"array({', '.join(sums)}) AS moments", "min(log_det) AS log_det"
     band = f"floor({_BANDS_PER_DOUBLING} * log2(1 + {squared_distance(dimensions)})) AS band"
     step = _ConcentrationStep(floors)
@@ -112,12 +119,13 @@ def _starts(samples: DataFrame, floors: Sequence[float]) -> DataFrame:
         entries = ", ".join(entry(row, column) for row in features for column in features)
         return f"struct({number} AS start, array({centres}) centre, array({entries}) whitening)"
 
+    quartiles = f"array(0.25D, 0.5D, 0.75D), bigint({GRID} * weight)"
     summaries = aggregate(
         samples,
         ["cohort"],
-        *(f"percentile(vector[{k}], array(0.25D, 0.5D, 0.75D)) AS q{k}" for k in features),
-        *(f"avg(vector[{k}]) AS mean{k}" for k in features),
-        *(f"avg(vector[{k}] * vector[{k}]) AS square{k}" for k in features),
+        *(f"percentile(vector[{k}], {quartiles}) AS q{k}" for k in features),
+        *(f"sum(weight * vector[{k}]) / sum(weight) AS mean{k}" for k in features),
+        *(f"sum(weight * vector[{k}] * vector[{k}]) / sum(weight) AS square{k}" for k in features),
     )
     robust = start(0, "q{0}[1]", f"(q{{0}}[2] - q{{0}}[0]) * {double(_MAD_TO_DEVIATION / 2)}")
     classical = start(1, "mean{0}", "sqrt(abs(square{0} - mean{0} * mean{0}))")

@@ -32,14 +32,19 @@ STATISTICS = {
 }
 
 _REPEAT_WINDOW = 3
+_FAMILY_KEYS = 4
+_BINS_PER_KEY = 4
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(punctuation.encode()))
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of the counts in ``STATISTICS``; all are 0 for a null or empty text."""
+    """A struct of the counts in ``STATISTICS``, all 0 for a null or empty text, and ``families``.
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in STATISTICS))
+    Those are a few keys, of which near copies very likely share one and other texts none.
+    """
+
+    @F.arrow_udf("".join(f"{name} long, " for name in STATISTICS) + "families array<long>")
     def statistics(texts: pa.Array) -> pa.Array:
         batches = small_batches([pa.record_batch({"text": texts})])
         return pa.concat_arrays([count_all(batch["text"]).to_struct_array() for batch in batches])
@@ -48,10 +53,12 @@ def text_statistics(text: Column) -> Column:
 
 
 def count_all(column: pa.Array) -> pa.RecordBatch:
-    """The counts in ``STATISTICS`` for a batch of texts."""
+    """The fields of ``text_statistics`` for a batch of texts."""
     data, offsets = texts = Ragged.from_binary(column)
     words = Words.of(texts)
     lines = _line_hashes(texts, words)
+    hashes, is_whole = window_hashes(words.hashes(), _REPEAT_WINDOW)
+    windows = Ragged(hashes, words.offsets)
     word_bytes = sums_between(words.ends - words.starts, words.offsets)
     return pa.record_batch(
         {
@@ -59,11 +66,12 @@ def count_all(column: pa.Array) -> pa.RecordBatch:
             "word_chars": word_bytes - sums_between(data >> 6 == 0b10, offsets),
             "n_symbols": sums_between(_IS_SYMBOL[data], offsets),
             "n_dup_lines": lines.lengths - lines.tally()[0].lengths,
-            "n_repeat_words": _repeated_words(words.hashes()),
+            "n_repeat_words": _repeated_words(windows, is_whole),
             "n_lines": lines.lengths,
             "n_capitals": sums_between(is_capital(data), offsets),
             "n_digits": sums_between(data - np.uint8(ord("0")) < 10, offsets),
             "n_punctuation": sums_between(_IS_PUNCTUATION[data], offsets),
+            "families": _family_keys(windows.where(is_whole)).to_lists(),
         }
     )
 
@@ -78,14 +86,26 @@ def _line_hashes(texts: Ragged, words: Words) -> Ragged:
     return Ragged(hashes, np.searchsorted(starts, texts.offsets))
 
 
-def _repeated_words(words: Ragged) -> np.ndarray:
-    hashes, is_whole = window_hashes(words, _REPEAT_WINDOW)
-    windows = np.flatnonzero(is_whole)
-    keys = (hashes + words.owners().view(np.uint64) * GOLDEN)[windows]
+def _family_keys(windows: Ragged) -> Ragged:
+    """Windows are dealt by hash into bins, and each key joins the least hashes of several bins.
+
+    A few edits leave some key as it is. A common passage seldom wins all the bins of one.
+    """
+    bins, count = _FAMILY_KEYS * _BINS_PER_KEY, len(windows.lengths)
+    hashes = windows.values.view(np.int64)
+    least = np.full(count * bins, np.iinfo(np.int64).max)
+    np.minimum.at(least, windows.owners() * bins + hashes % bins, hashes)
+    return Ragged(least.reshape(-1, _BINS_PER_KEY).sum(axis=1), _FAMILY_KEYS * np.arange(count + 1))
+
+
+def _repeated_words(windows: Ragged, is_whole: np.ndarray) -> np.ndarray:
+    """``windows`` has a hash for each word: that of the window which starts there."""
+    starts = np.flatnonzero(is_whole)
+    keys = (windows.values + windows.owners().view(np.uint64) * GOLDEN)[starts]
     order = np.argsort(keys)
     again = np.flatnonzero(~run_starts(keys[order]))
-    repeated = windows[order[np.concatenate([again - 1, again])]]
-    is_covered = np.zeros(len(hashes), dtype=bool)
+    repeated = starts[order[np.concatenate([again - 1, again])]]
+    is_covered = np.zeros_like(is_whole)
     for step in range(_REPEAT_WINDOW):
         is_covered[repeated + step] = True
-    return sums_between(is_covered, words.offsets)
+    return sums_between(is_covered, windows.offsets)

@@ -74,6 +74,16 @@ def test_estimates_ignore_two_fifths_of_outliers_in_each_cohort(spark):
         assert covariance == pytest.approx(truth, rel=0.15, abs=0.15)
 
 
+def test_a_weight_counts_like_that_many_rows(spark):
+    vectors = (np.round(np.random.default_rng(2).normal(size=(300, 2)) * 1024) / 1024).tolist()
+    weighted = [(0, vector, 1 + at % 3) for at, vector in enumerate(vectors)]
+    repeated = [(1, vector, 1) for _, vector, times in weighted for _ in range(times)]
+    schema = "cohort long, vector array<double>, times int"
+    samples = spark.createDataFrame(weighted + repeated, schema)
+    one, other = fit_mcd(samples, [1e-3] * 2, "times").collect()
+    assert one.centre + one.whitening == pytest.approx(other.centre + other.whitening)
+
+
 def test_each_source_is_judged_by_its_own_habits(spark):
     # The junk is made up for the test. Capitals are normal in one source only.
     rows = [(number, prose(number), "en", "plain") for number in range(150)]
@@ -104,6 +114,34 @@ def test_a_much_copied_text_does_not_become_the_norm_of_its_source(spark):
     assert sorted(row.doc_id for row in kept) == list(range(100))
 
 
+def near_copies(text, count):
+    """Different texts, in each of which one word is another."""
+    words = text.split(" ")
+    for number in range(count):
+        at = number % len(words)
+        yield " ".join([*words[:at], f"W{number}", *words[at + 1 :]])
+
+
+def test_near_copies_share_a_family_but_texts_with_a_common_passage_seldom_do():
+    def share_with_kin(texts):
+        families = count_all(pa.array(texts))["families"].to_pylist()
+        sizes = Counter(key for keys in families for key in keys)
+        return np.mean([max(map(sizes.get, keys)) > 1 for keys in families])
+
+    assert share_with_kin(list(near_copies(prose(0, 150), 500))) > 0.98
+    assert share_with_kin([prose(number, 150) for number in range(500)]) == 0
+    assert share_with_kin([f"{prose(number, 150)} {prose(500, 50)}" for number in range(500)]) < 0.1
+
+
+def test_near_copies_do_not_become_the_norm_of_their_source(spark):
+    # The junk is made up for the test.
+    sound = [(number, prose(number), "en", "crawl") for number in range(100)]
+    junk = near_copies(prose(100).upper().replace(" ", "$$ "), 1000)
+    copies = [(number, text, "en", "crawl") for number, text in enumerate(junk, 100)]
+    kept = keep_sound(documents(spark, sound + copies)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(100))
+
+
 def test_awkward_rows_and_a_cohort_of_copies(spark):
     rows = awkward_rows() + [(700, prose(7), "en", "copies")] * 9
     found = judge_quality(documents(spark, rows), QualityRules(min_cohort=5)).collect()
