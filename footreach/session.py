@@ -1,6 +1,6 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -40,6 +40,16 @@ def start_session(local_cores: int | None = None) -> SparkSession:
     return builder.getOrCreate()
 
 
+def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster, whose extra settings leave the caller's untouched."""
+    tuned = spark.newSession()
+    inherited = tuned.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value:
+            tuned.conf.set(name, value)
+    return tuned
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results in order.
 

@@ -13,6 +13,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footreach.sources.buckets import Buckets
 from footreach.sources.folders import TemporaryFolder
 
 _run_folders: dict[str, TemporaryFolder] = {}
@@ -64,6 +65,18 @@ def stage(
     return staged
 
 
+def stage_in_buckets(
+    frame: DataFrame, name: str, buckets: Buckets, spark: SparkSession | None = None
+) -> DataFrame:
+    """``stage`` in a layout that later joins on its key find ready."""
+    spark = spark or frame.sparkSession
+    folder, entry = _new_entry(spark, name)
+    buckets.write(frame, f"{folder.path}/{entry}")
+    staged = buckets.read(spark, f"{folder.path}/{entry}", frame.schema)
+    _staged[staged] = folder, entry
+    return staged
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``stage`` returned, so that an iteration's rounds do not pile up.
 
