@@ -6,8 +6,11 @@ another implementation, are cheap to compare.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footreach.functions.sql import double, literal
 from footreach.llm import bpe
 from footreach.llm.chat import rotate_perspectives
+from footreach.llm.collocations import mine_collocations
+from footreach.llm.grid_order import embedding_components
 from footreach.llm.jaccard import jaccard_components
 from footreach.llm.language_model import score_corpus
 from footreach.llm.packing import pack_by_powers_of_two
@@ -16,7 +19,10 @@ from footreach.llm.secret_scan import RULES, scan_secrets
 from footreach.llm.shingle_sets import Similarity
 from footreach.llm.token_shards import read_token_shards, write_token_shards
 from footreach.llm.url_filter import Rule, judge_urls
-from footreach.sources.scratch import new_path
+from footreach.llm.vectors import is_finite_vector
+from footreach.llm.whitening import fit_whitening, identity_error, whiten
+from footreach.operators.frames import aggregate
+from footreach.sources.scratch import new_path, stage
 from footreach.sources.tables import Tables
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -112,3 +118,54 @@ def placed_pieces(docs: DataFrame) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: whether its URL is allowed, and by which rule or terms."""
     return judge_urls(Tables(spark, folder)["pages"], URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -> DataFrame:
+    """Per usable embedding and leading component: its whitened value, and figures of the fit.
+
+    Entries are first cut to whole 256ths, and each different vector is fitted on once.
+    ``deviation`` is a vector's squared distance from the mean, times ``n`` squared so that it is a
+    whole number; it is null if that takes more than 64 bits.
+    """
+    usable = Tables(spark, folder)["embeddings"].where(is_finite_vector("embedding"))
+    levels = "transform(embedding, entry -> floor(256 * double(entry))) AS embedding"
+    rows = stage(usable.selectExpr("vec_id", levels, "monotonically_increasing_id() row"), "levels")
+    distinct = stage(aggregate(rows, ["embedding"], "min(row) AS row"), "distinct-vectors")
+    model = fit_whitening(distinct)
+    whitened = whiten(rows, model, components, id_column="row")
+    varying = int((model.variances[:components] > 0).sum())
+    error = identity_error(whitened.join(distinct, "row", "left_semi"), varying)
+    shares = f"CAST(array({', '.join(map(double, model.explained[:components]))}) AS array<double>)"
+    described = rows.selectExpr("row", "vec_id", f"{_deviation(distinct, model.count)} deviation")
+    each = described.join(whitened, "row").selectExpr("*", "posexplode(whitened) AS (place, value)")
+    return each.selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{literal(model.count)} AS n",
+        "deviation",
+        "value AS whitened",
+        f"get({shares}, place) AS explained",
+        f"{double(error)} AS identity_error",
+    )
+
+
+def _deviation(vectors: DataFrame, count: int) -> str:
+    """The squared distance of ``count`` times an integer ``embedding`` from the vectors' sum."""
+    entries = vectors.selectExpr("posexplode(embedding) AS (place, entry)")
+    totals = [total for _, total in sorted(aggregate(entries, ["place"], "try_sum(entry)").collect())]
+    if not totals or None in totals:
+        return "bigint(NULL)"
+    offset = f"try_subtract(try_multiply({literal(count)}, nvl(entry, 0)), total)"
+    sums = f"array({', '.join(map(literal, totals))})"
+    offsets = f"zip_with(embedding, {sums}, (entry, total) -> {offset})"
+    return f"aggregate({offsets}, 0L, (so_far, one) -> try_add(so_far, try_multiply(one, one)))"
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to four words."""
+    return mine_collocations(Tables(spark, folder)["documents"])
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding: its links and its group at a cosine of 0.95."""
+    return embedding_components(Tables(spark, folder)["embeddings"])

@@ -63,3 +63,63 @@ SELECT conv_id, perspective, first_turn, 0::BIGINT AS slice, count(*) AS n_messa
         FILTER (role = perspective), []) AS loss_spans
 FROM placed GROUP BY conv_id, perspective, first_turn
 """
+
+# Every run of up to four words is counted, with no pruning by shorter ones.
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+), placed AS (
+    SELECT piece, lang, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM (SELECT *, row_number() OVER () AS piece FROM pieces)
+), runs AS (
+    SELECT lang, word, word || ' ' || lead(word) OVER w AS two,
+        two || ' ' || lead(word, 2) OVER w AS three, three || ' ' || lead(word, 3) OVER w AS four
+    FROM placed WINDOW w AS (PARTITION BY piece ORDER BY place)
+), frequent AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([word, two, three, four]) AS phrase FROM runs)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING f >= 30
+), inside AS (
+    SELECT lang, array_to_string(words[first:last], ' ') AS phrase, f
+    FROM frequent, range(1, 4) firsts(first), range(2, 5) lasts(last)
+    WHERE last <= len(words) AND last - first + 1 BETWEEN 2 AND len(words) - 1
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head,
+        array_to_string(words[k + 1:], ' ') AS rest
+    FROM frequent c, range(1, 4) places(k)
+    WHERE k < len(words) AND NOT EXISTS (
+        FROM inside i WHERE i.lang = c.lang AND i.phrase = c.phrase AND 100 * i.f >= 80 * c.f)
+), scored AS (
+    SELECT c.lang, c.phrase, a, h.f AS l, t.f AS r,
+        (2000000 * a::HUGEINT // (h.f + t.f))::BIGINT AS score
+    FROM cuts c JOIN frequent h ON (h.lang, h.phrase) = (c.lang, head)
+        JOIN frequent t ON (t.lang, t.phrase) = (c.lang, rest)
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+# Every two vectors are compared. This holds for unique ids and vectors of one length.
+COSINE_COMPONENTS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS MATERIALIZED (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id != b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.95
+), reached AS (
+    SELECT vec_id, vec_id AS start FROM embeddings
+    UNION
+    SELECT other, start FROM reached JOIN links ON one = vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(start) AS component_id, vec_id = min(start) AS kept
+FROM reached GROUP BY vec_id
+"""

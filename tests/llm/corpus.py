@@ -1,15 +1,19 @@
 """Small made-up corpora, and plain definitions that several tests share."""
 
+import math
 import random
 import re
 
+import numpy as np
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER_CASE = {point: point + 32 for point in range(ord("A"), ord("Z") + 1)}
 
 # Names that operators use inside, given to the input to show that they do no harm.
 CLASHING = (
     "ids start length tie part rank kept n_words cohort fingerprint size set_id key digest prefix "
-    "component_id word count row_id held_out findings host rule verdict speaker document"
+    "component_id word count row_id held_out findings host rule verdict speaker document "
+    "vector block position piece phrase shard whitened n_links"
 ).split()
 
 AWKWARD_TEXTS = [
@@ -28,6 +32,8 @@ AWKWARD_TEXTS = [
     "la " * 30_000,
 ]
 
+UNUSABLE_VECTORS = [None, *([odd, *[1.0] * 7] for odd in (None, math.nan, math.inf, -math.inf))]
+
 
 def words_of(text, lower=False):
     return WORD.findall((text or "").translate(LOWER_CASE) if lower else text or "")
@@ -65,6 +71,20 @@ def documents(spark, rows, partitions=3):
     return with_clashes(spark.createDataFrame(parts, schema))
 
 
+def clustered_vectors(count, dimensions, seed=0):
+    """Vectors of many lengths around a few directions, with cosines on both sides of 0.95."""
+    draw = np.random.default_rng(seed)
+    centres = draw.normal(size=(count // 10, dimensions))
+    vectors = draw.choice(centres, count) + draw.normal(0, 0.25, (count, dimensions))
+    return vectors * draw.uniform(0.1, 9, (count, 1))
+
+
+def embeddings(spark, rows, partitions=3):
+    """A table of (vec_id, embedding) rows, with clashing columns."""
+    parts = spark.sparkContext.parallelize(rows, partitions)
+    return with_clashes(spark.createDataFrame(parts, "vec_id long, embedding array<double>"))
+
+
 def with_clashes(frame):
     return frame.selectExpr("*", *(f"'other' AS `{name}`" for name in [*CLASHING, "a.b c"]))
 

@@ -7,14 +7,20 @@ import pytest
 
 from footreach.llm import queries, sql_definitions
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import awkward_rows, prose, words_of
+from tests.llm.corpus import UNUSABLE_VECTORS, awkward_rows, clustered_vectors, prose, words_of
 
 DEFINITIONS = {
     queries.similar_documents: sql_definitions.SHINGLE_COMPONENTS_SQL,
     queries.chat_perspectives: sql_definitions.ROTATED_DIALOGUES_SQL,
+    queries.phrase_collocations: sql_definitions.COLLOCATIONS_SQL,
+    queries.similar_embeddings: sql_definitions.COSINE_COMPONENTS_SQL,
 }
 
-COLUMNS = {"documents": ["doc_id", "text"], "conversations": ["conv_id", "turn", "role", "text"]}
+COLUMNS = {
+    "documents": ["doc_id", "text", "lang"],
+    "conversations": ["conv_id", "turn", "role", "text"],
+    "embeddings": ["vec_id", "embedding"],
+}
 
 # These turns are made up for the test.
 TURNS = [
@@ -35,7 +41,9 @@ def awkward_folder(tmp_path_factory):
     """Awkward rows, and a chain of texts in which only neighbours are linked."""
     folder, words = tmp_path_factory.mktemp("texts"), words_of(prose(50, 400))
     chain = [(900 - step, " ".join(words[12 * step :][:200])) for step in range(12)]
-    for table, rows in {"documents": awkward_rows() + chain, "conversations": TURNS}.items():
+    texts = [(*row, "en" if number % 5 else None) for number, row in enumerate(awkward_rows() + chain)]
+    vectors = list(enumerate([*UNUSABLE_VECTORS, [0.0] * 8, *clustered_vectors(300, 8).tolist()]))
+    for table, rows in {"documents": texts, "conversations": TURNS, "embeddings": vectors}.items():
         columns = [pa.array(column) for column in zip(*rows, strict=True)]
         pq.write_table(pa.table(columns, COLUMNS[table]), folder / f"{table}.parquet")
     return str(folder)
