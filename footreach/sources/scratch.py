@@ -13,9 +13,11 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footreach.sources.buckets import Buckets
 from footreach.sources.folders import TemporaryFolder
 
+# Spark reads up to a row group at a time, and by default sizes those only every hundred rows.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 _run_folders: dict[str, TemporaryFolder] = {}
 _step_folder: ContextVar[TemporaryFolder | None] = ContextVar("step_folder", default=None)
 _staged: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
@@ -52,29 +54,35 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
 
 
 def stage(
-    frame: DataFrame, name: str, spark: SparkSession | None = None, compression: str | None = None
+    frame: DataFrame,
+    name: str,
+    spark: SparkSession | None = None,
+    compression: str | None = None,
+    has_large_rows: bool = False,
 ) -> DataFrame:
     """Compute a DataFrame once, now, and return a scan of it, in its own or another session."""
     spark = spark or frame.sparkSession
     folder, entry = _new_entry(spark, name)
     path = f"{folder.path}/{entry}"
     # Most staged columns are ids and coordinates, on which dictionary encoding only costs time.
-    frame.write.option("parquet.enable.dictionary", "false").parquet(path, compression=compression)
+    options = {"parquet.enable.dictionary": "false", **(_SMALL_ROW_GROUPS if has_large_rows else {})}
+    frame.write.options(**options).parquet(path, compression=compression)
     staged = spark.read.schema(frame.schema).parquet(path)
     _staged[staged] = folder, entry
     return staged
 
 
-def stage_in_buckets(
-    frame: DataFrame, name: str, buckets: Buckets, spark: SparkSession | None = None
-) -> DataFrame:
-    """``stage`` in a layout that later joins on its key find ready."""
-    spark = spark or frame.sparkSession
-    folder, entry = _new_entry(spark, name)
-    buckets.write(frame, f"{folder.path}/{entry}")
-    staged = buckets.read(spark, f"{folder.path}/{entry}", frame.schema)
-    _staged[staged] = folder, entry
-    return staged
+def stage_once(frame: DataFrame, name: str) -> DataFrame:
+    """``stage``, unless the DataFrame is a staged table already."""
+    return frame if frame in _staged else stage(frame, name)
+
+
+def staged_bytes(table: DataFrame) -> int | None:
+    """The size of the files of a table that ``stage`` returned; None for any other DataFrame."""
+    if table not in _staged:
+        return None
+    folder, entry = _staged[table]
+    return folder.size_of(entry)
 
 
 def release(*tables: DataFrame) -> None:
