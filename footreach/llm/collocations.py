@@ -1,39 +1,21 @@
-"""Phrases whose words belong together, mined with relational operators only.
+"""Phrases whose words belong together, mined by relational steps.
 
-Frequent phrases are found by SETM (Houtsma and Swami, 1995). The occurrences of the frequent
-phrases of one length are a stored relation, sorted by piece and position. A merge join of adjacent
-positions gives the occurrences that are one word longer. These are grouped and counted, and a semi
-join with the frequent groups leaves the next relation. Every part of a frequent phrase is frequent,
-so no phrase is missed and every count is exact.
-
-All relations share one bucketing, so the merge joins shuffle nothing. Phrases are compared as text.
+Frequent phrases are found by SETM (Houtsma and Swami, 1995). The occurrences of the phrases of one
+length are a stored relation, sorted by piece and position. They are grouped and counted, a semi
+join keeps those of the frequent groups, and a merge join of adjacent positions gives the relation
+that is one word longer. Every part of a frequent phrase is frequent, so no phrase is missed and
+every count is exact. ``occurrences`` has these steps.
 """
 
-import math
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from footreach.functions.sql import literal
-from footreach.operators.frames import aggregate, task_count, top_rows, union_all
+from footreach.llm import occurrences
+from footreach.operators.frames import aggregate, top_rows, union_all
 from footreach.session import tuned_session
-from footreach.sources.buckets import Buckets
-from footreach.sources.scratch import release, stage, stage_in_buckets
-
-BUCKET_WORDS = 1_500_000
-
-_PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
-_SHARDS_PER_BUCKET = 64
-_PLACE = ("shard", "piece", "position")
-# Let a join on piece and position use tables that are bucketed by their shard alone.
-_MERGE_IN_PLACE = {
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+from footreach.sources.scratch import release, stage
 
 
 @dataclass(frozen=True)
@@ -54,7 +36,7 @@ DEFAULT_RULES = PhraseRules()
 
 
 def mine_collocations(docs: DataFrame, rules: PhraseRules = DEFAULT_RULES) -> DataFrame:
-    """Each language's best phrases in rows of ``doc_id``, ``text`` and ``lang``.
+    """Each language's best phrases in rows of ``text`` and ``lang``.
 
     The result has ``lang``, ``rank``, ``phrase``, its count ``a``, the counts ``l`` and ``r`` of the
     two parts at its weakest cut, the language's number of words ``n``, and ``score``: the Dice
@@ -63,14 +45,14 @@ def mine_collocations(docs: DataFrame, rules: PhraseRules = DEFAULT_RULES) -> Da
 
     ``frequent_phrases`` says how texts are read and what becomes of odd rows.
     """
-    spark = docs.sparkSession
+    spark, (phrases, sizes) = docs.sparkSession, _mine(docs, rules)
+    scored = _at_weakest_cut(_unabsorbed(phrases, rules.absorbed_percent), phrases)
     # With this threshold, each task cuts its own ranking before the languages are gathered.
     threshold = {"spark.sql.optimizer.windowGroupLimitThreshold": str(rules.per_language)}
-    phrases, sizes = _mine(docs, rules, tuned_session(spark, _MERGE_IN_PLACE | threshold))
-    scored = _at_weakest_cut(_unabsorbed(phrases, rules.absorbed_percent), phrases)
+    scored = stage(scored, "scores", tuned_session(spark, threshold))
     ranked = top_rows(scored, ["lang"], "score DESC, a DESC, phrase", rules.per_language)
     columns = "lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score"
-    return stage(ranked.join(sizes, "lang").selectExpr(*columns), "collocations", spark)
+    return stage(ranked, "collocations", spark).join(sizes, "lang").selectExpr(*columns)
 
 
 def frequent_phrases(docs: DataFrame, rules: PhraseRules = DEFAULT_RULES) -> DataFrame:
@@ -78,78 +60,35 @@ def frequent_phrases(docs: DataFrame, rules: PhraseRules = DEFAULT_RULES) -> Dat
 
     A-Z are lower-cased. A phrase does not cross a line break or one of ``.,;:!?``, and occurrences
     may overlap. Null text is empty, a null language is ``unknown_language``, and repeated rows
-    count each time. ``doc_id`` only spreads the work and may be null; no other column is read. An
-    empty table gives no rows. A task holds one text at a time, with its pieces and one piece's words.
+    count each time. No other column is read, and an empty table gives no rows. A text is never cut,
+    and takes about thirty times its size in memory while it is split into words.
     """
-    spark = docs.sparkSession
-    return stage(_mine(docs, rules, tuned_session(spark, _MERGE_IN_PLACE))[0], "phrases", spark)
-
-
-def _mine(docs: DataFrame, rules: PhraseRules, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The frequent phrases, and the number ``n`` of words in each language, in a tuned session."""
-    texts = docs.selectExpr(
-        "doc_id",
-        f"coalesce(string(lang), {literal(rules.unknown_language)}) AS lang",
-        "string(text) AS text",
-    )
-    words = stage(_counted(_word_occurrences(texts)), "words", spark)
-    sizes = stage(aggregate(words, ["lang"], "sum(count) AS n"), "languages")
-    is_frequent = f"count >= {rules.min_count}"
-    levels = [stage(words.where(is_frequent), "frequent")]
-    release(words)
-
-    buckets = _buckets_for(levels[0])
-    shard = f"int(pmod(xxhash64(doc_id, text), {buckets.count * _SHARDS_PER_BUCKET})) AS shard"
-    dealt = texts.selectExpr(shard, "lang", "text").repartition(buckets.count, "shard")
-    found, relation = _word_occurrences(dealt.sortWithinPartitions("shard")), None
-    for _ in range(1, rules.max_words):
-        # The frequent groups are staged, so Spark knows whether they are few enough to broadcast.
-        kept = found.join(levels[-1], ["lang", "phrase"], "left_semi")
-        spent, relation = relation, stage_in_buckets(kept, "occurrences", buckets, spark)
-        if spent is not None:
-            release(spent)
-        found = _extended(relation)
-        levels.append(stage(_counted(found).where(is_frequent), "frequent"))
-    if relation is not None:
-        release(relation)
-    return union_all(levels), sizes
-
-
-def _buckets_for(words: DataFrame) -> Buckets:
-    total = words.selectExpr("nvl(sum(count), 0)").first()[0]
-    limit = int(words.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return Buckets(min(task_count(words, total / BUCKET_WORDS), limit), _PLACE[:1], _PLACE)
-
-
-def _word_occurrences(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by a row per word: its ``piece``, its ``position`` there, and the ``phrase``.
-
-    Pieces are numbered by the task that stores them, so a repeated task cannot mix up two numberings.
-    """
-    pieces = f"split(replace(text, char(9), ' '), {literal(_PIECE_ENDS)})"
-    # ``lower`` is much quicker, but changes more than A-Z.
-    lowered = f"""if(length(word) = octet_length(word), lower(word),
-        translate(word, '{ascii_uppercase}', '{ascii_lowercase}'))"""
-    return (
-        texts.selectExpr("* EXCEPT (text)", f"explode({pieces}) AS words")
-        .selectExpr("*", "monotonically_increasing_id() AS piece")
-        .selectExpr("*", "posexplode(array_remove(split(words, ' '), '')) AS (position, word)")
-        .selectExpr("* EXCEPT (words, word)", f"{lowered} AS phrase")
-    )
-
-
-def _counted(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("lang", "phrase").count()
-
-
-def _extended(relation: DataFrame) -> DataFrame:
-    """Merge each occurrence with the one that starts a word later, and take on its last word."""
-    following = relation.selectExpr(
-        *(f"{name} AS next_{name}" for name in _PLACE), "substring_index(phrase, ' ', -1) AS word"
-    )
-    adjacent = F.expr("shard = next_shard AND piece = next_piece AND position + 1 = next_position")
-    merged = relation.join(following.hint("merge"), adjacent)
-    return merged.selectExpr(*_PLACE, "lang", "concat(phrase, ' ', word) AS phrase")
+    return _mine(docs, rules)[0]
+
+
+def _mine(docs: DataFrame, rules: PhraseRules) -> tuple[DataFrame, DataFrame]:
+    """The frequent phrases, and the number ``n`` of words in each language."""
+    lang = f"coalesce(string(lang), {literal(rules.unknown_language)}) AS lang"
+    relation = occurrences.word_occurrences(docs.selectExpr(lang, "nvl(string(text), '') AS text"))
+    words = relation.selectExpr("inline(arrays_zip(heads, counts)) AS (lang, count)")
+    sizes, levels = stage(aggregate(words, ["lang"], "sum(count) AS n"), "languages"), []
+    for length in range(1, rules.max_words + 1):
+        spent, counted = relation, occurrences.count_groups(relation, rules.min_count)
+        levels.append(stage(_spelled(counted.where("id IS NOT NULL"), *levels[-1:]), "phrases"))
+        if length < rules.max_words:
+            relation = occurrences.extend(relation, counted)
+        release(spent, counted)
+    return union_all(levels).drop("id"), sizes
+
+
+def _spelled(groups: DataFrame, shorter: DataFrame | None = None) -> DataFrame:
+    """The ``lang`` and ``phrase`` of words, or of groups whose keys are ids of ``shorter`` phrases."""
+    if shorter is None:
+        return groups.selectExpr("id", "head AS lang", "tail AS phrase", "count")
+    heads = shorter.selectExpr("id AS head", "lang", "phrase")
+    tails = shorter.selectExpr("id AS tail", "substring_index(phrase, ' ', -1) AS word")
+    named = groups.join(heads, "head").join(tails, "tail")
+    return named.selectExpr("id", "lang", "concat(phrase, ' ', word) AS phrase", "count")
 
 
 def _part(start: str, length: str) -> str:

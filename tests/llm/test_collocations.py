@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from footreach.llm import collocations
+from footreach.llm import occurrences
 from footreach.llm.collocations import PhraseRules, frequent_phrases, mine_collocations
 from tests.llm.corpus import LOWER_CASE, awkward_rows, documents, unordered
 
@@ -68,19 +68,13 @@ def test_overlaps_count_in_one_piece_of_several_megabytes(spark):
     assert sorted(found) == [("und", " ".join(["la"] * n), 1_000_001 - n) for n in range(1, 5)]
 
 
-def test_occurrences_are_merged_without_a_shuffle(spark, monkeypatch):
-    plans, extended = [], collocations._extended
-
-    def recorded(relation):
-        plans.append(extended(relation)._jdf.queryExecution().executedPlan().toString())
-        return extended(relation)
-
-    monkeypatch.setattr(collocations, "_extended", recorded)
-    rows = [(seed, babble(seed), "en") for seed in range(40)]
+def test_counts_do_not_depend_on_the_runs_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(occurrences, "RUN_BYTES", 1000)
+    monkeypatch.setattr(occurrences, "TASK_GROUPS", 200)
+    rows = [(seed, babble(seed) if seed % 9 else "...", "en") for seed in range(40)]
     found = frequent_phrases(documents(spark, rows), PhraseRules(min_count=3)).collect()
     counts = plain_counts(rows).items()
     assert sorted(found) == sorted((lang, " ".join(run), n) for (lang, run), n in counts if n >= 3)
-    assert ["SortMergeJoin" in plan and "Exchange" not in plan for plan in plans] == [True] * 3
 
 
 def test_empty_table(spark):
