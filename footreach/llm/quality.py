@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footreach.functions.sql import double
-from footreach.llm.robust_covariance import GRID, chi_square_quantile, fit_mcd, squared_distance
+from footreach.llm.robust_covariance import (
+    GRID,
+    chi_square_quantile,
+    fit_mcd,
+    mixed_estimate,
+    squared_distance,
+)
 from footreach.llm.text_statistics import STATISTICS, text_statistics
 from footreach.operators.frames import aggregate, attach
 from footreach.sources.scratch import stage, stage_result
@@ -38,6 +44,8 @@ FEATURES = {
 }
 
 _SOURCE = "struct(string(lang) AS lang, string(source) AS source) AS origin"
+# The cohorts that a text belongs to: its language and source, its language, and the corpus.
+_COHORTS = "array(xxhash64(to_json(origin)), xxhash64(0, to_json(struct(origin.lang))), 0L)"
 _TEXT_HASH = "xxhash64(string(text)) AS text_hash"
 _VECTOR = f"array({', '.join(f'rint({GRID} * {name}) / {GRID}' for name in FEATURES)}) AS vector"
 
@@ -46,16 +54,18 @@ _VECTOR = f"array({', '.join(f'rint({GRID} * {name}) / {GRID}' for name in FEATU
 class QualityRules:
     """A document fails the base rules with too few words or too many repeated ones.
 
-    It is an outlier if a normal vector would lie further out with a chance below ``tail``. A
-    language and source with fewer than ``min_cohort`` different texts that pass the base rules is
-    judged by its whole language, and if that is as small, by the base rules alone. Near copies
-    count by their weight.
+    It is an outlier if a normal vector would lie further out with a chance below ``tail``.
+
+    Every language and source has an estimate of its own. That is shrunk towards its language's, and
+    that towards the corpus's. A cohort of n different texts that pass the base rules keeps the share
+    ``1 / (1 + (even_cohort / n)^4)``. The curve is steep because a handful of vectors cannot show
+    their own outliers, while a few dozen can. Near copies count by their weight.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     tail: float = 0.001
-    min_cohort: int = 50
+    even_cohort: float = 20
 
     @property
     def base_failed(self) -> str:
@@ -69,9 +79,11 @@ DEFAULT_RULES = QualityRules()
 def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """A verdict for every row of ``doc_id``, ``text``, ``lang`` and ``source``.
 
-    The result has ``doc_id``, the counts of ``STATISTICS``, ``base_failed``, ``distance`` (null
-    without an estimate) and ``kept``. Null text has no words, so it fails the base rules. Null is
-    a language or source like any other. Repeated rows count once and each get their verdict.
+    The result has ``doc_id``, the counts of ``STATISTICS``, ``base_failed``, ``distance`` and
+    ``kept``. The distance is null only if no text of the language and source passes the base rules.
+    Null and empty texts have no words, so they fail those. Null is a language or source like any
+    other. Repeated rows count once and each get their verdict. No other column is read, and an
+    empty table stays empty. Counting a text takes about sixteen times its size in memory.
     """
     counts = stage(_counts(docs, ["bigint(doc_id) AS doc_id"]), "statistics")
     judged = _judged(counts, _fitted(counts, rules), rules)
@@ -101,13 +113,12 @@ def _fitted(counts: DataFrame, rules: QualityRules) -> DataFrame:
     """(``origin``, ``centre``, ``whitening``): the estimate that judges a language and source."""
 
     def fit() -> DataFrame:
-        sound = stage(_weighted(counts.where(f"NOT {rules.base_failed}")), "vectors")
-        cohorts = stage(_cohorts(sound, rules.min_cohort), "cohorts")
-        samples = sound.join(cohorts, "origin")
-        samples = samples.selectExpr("explode(member_of) AS cohort", "vector", "weight")
-        estimates = fit_mcd(stage(samples, "samples"), list(FEATURES.values()), "weight")
-        judges = cohorts.selectExpr("origin", "get(member_of, 0) AS cohort")
-        return attach(judges, estimates, ["cohort"], "inner").drop("cohort")
+        sound = _weighted(counts.where(f"NOT {rules.base_failed}"))
+        sound = stage(sound.selectExpr("*", f"{_COHORTS} AS cohorts"), "vectors")
+        samples = sound.selectExpr("explode(cohorts) AS cohort", "vector", "weight")
+        sizes = aggregate(samples, ["cohort"], f"sum(ceil({GRID} * weight)) / {GRID} AS size")
+        estimates = fit_mcd(samples, list(FEATURES.values()), "weight").join(sizes, "cohort")
+        return _shrunk(sound.select("origin").distinct(), estimates, rules.even_cohort)
 
     return stage_result(counts.sparkSession, fit, "estimates")
 
@@ -132,16 +143,16 @@ def _weighted(counts: DataFrame) -> DataFrame:
     )
 
 
-def _cohorts(sound: DataFrame, min_cohort: int) -> DataFrame:
-    """Per ``origin`` the cohorts that it is a ``member_of``; it is judged by the first."""
-    sizes = aggregate(sound, ["origin"], f"sum(ceil({GRID} * weight)) / {GRID} AS size")
-    sizes = sizes.selectExpr("*", "xxhash64('lang', to_json(struct(origin.lang))) AS language")
-    languages = aggregate(sizes, ["language"], "sum(size) AS total", "min(size) AS least")
-    own = f"if(size >= {min_cohort}, xxhash64(to_json(origin)), NULL)"
-    shared = f"if(least < {min_cohort} AND total >= {min_cohort}, language, NULL)"
-    return attach(sizes, languages, ["language"]).selectExpr(
-        "origin", f"array_compact(array({own}, {shared})) AS member_of"
-    )
+def _shrunk(origins: DataFrame, estimates: DataFrame, even_cohort: float) -> DataFrame:
+    """Per ``origin`` the mixture of its own estimate, its language's and the corpus's."""
+    levels = origins.selectExpr("origin", f"posexplode({_COHORTS}) AS (level, cohort)")
+    trust = f"1 / (1 + pow({double(even_cohort)} / size, 4)) AS trust"
+    listed = f"sort_array(collect_list(struct(level, {trust}, centre, whitening))) AS levels"
+    own, language = "levels[0].trust", "levels[1].trust"
+    shares = f"array({own}, (1 - {own}) * {language}, (1 - {own}) * (1 - {language}))"
+    parts = f"zip_with(levels, {shares}, (one, s) -> struct(s AS share, one.centre, one.whitening))"
+    gathered = aggregate(attach(levels, estimates, ["cohort"]), ["origin"], listed)
+    return gathered.withColumn("mixed", mixed_estimate(F.expr(parts))).select("origin", "mixed.*")
 
 
 def _judged(counts: DataFrame, estimates: DataFrame, rules: QualityRules) -> DataFrame:
@@ -151,4 +162,4 @@ def _judged(counts: DataFrame, estimates: DataFrame, rules: QualityRules) -> Dat
         "*",
         f"{rules.base_failed} AS base_failed",
         f"sqrt({squared_distance(len(FEATURES))}) AS distance",
-    ).selectExpr("*", f"NOT base_failed AND coalesce(distance <= {double(limit)}, true) AS kept")
+    ).selectExpr("*", f"NOT base_failed AND distance <= {double(limit)} AS kept")

@@ -16,7 +16,8 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from footreach.functions.sql import double
 from footreach.operators.frames import aggregate, top_rows, union_all
@@ -64,18 +65,15 @@ def squared_distance(dimensions: int) -> str:
 
 
 def fit_mcd(
-    samples: DataFrame,
-    floors: Sequence[float],
-    weight: str = "1",
-    tolerance: float = 0.01,
-    max_steps: int = 30,
+    samples: DataFrame, floors: Sequence[float], weight: str = "1", tolerance: float = 0.01
 ) -> DataFrame:
     """(``cohort``, ``centre``, ``whitening``) for rows of a BIGINT ``cohort`` and a ``vector``.
 
     ``whitening`` is the inverse Cholesky factor of the covariance, row by row, and ``floors`` are
     the least standard deviations. Each cohort starts both from its medians and from its means,
-    and steps until its log determinant falls by less than ``tolerance``. The start with the lower
-    determinant wins, and is estimated once more from all vectors that it finds ordinary.
+    and steps until its log determinant falls by less than ``tolerance``, which it must, as the
+    floors bound it. The start with the lower determinant wins, and is estimated once more from all
+    vectors that it finds ordinary.
 
     ``weight`` is SQL for how much a row counts. It must be positive, and is rounded up to the grid.
     """
@@ -92,7 +90,7 @@ def fit_mcd(
         return step(bands)
 
     moving, settled = stage(_starts(samples, floors), "estimates"), []
-    for _ in range(max_steps):
+    while True:
         placed = samples.join(moving, "cohort").selectExpr("*", band)
         bands = aggregate(placed, ["cohort", "start", "band"], *measures)
         estimates = bands.groupBy("cohort", "start").applyInArrow(concentrate, _STEP_SCHEMA)
@@ -102,10 +100,33 @@ def fit_mcd(
         settled.append(estimates.where(f"NOT {is_moving}"))
         if not moving_count:
             break
-    best = top_rows(union_all([*settled, moving]), ["cohort"], "log_det, start", 1)
+    best = top_rows(union_all(settled), ["cohort"], "log_det, start", 1)
     return best.selectExpr("cohort", "final_centre AS centre", "final_whitening AS whitening")
 
 
+def mixed_estimate(parts: Column) -> Column:
+    """The ``centre`` and ``whitening`` of a mixture of estimates, each with its ``share``.
+
+    The mixture is wide wherever their centres disagree.
+    """
+
+    def mix(estimates: list[dict]) -> dict:
+        shares, centres, whitenings = (
+            np.array([one[name] for one in estimates]) for name in ("share", "centre", "whitening")
+        )
+        centre = shares @ centres
+        factors = np.linalg.inv(whitenings.reshape(len(shares), len(centre), -1))
+        spreads = np.concatenate([factors, (centres - centre)[..., None]], axis=2)
+        covariance = np.einsum("p,pik,pjk->ij", shares, spreads, spreads)
+        return {"centre": centre, "whitening": np.linalg.inv(np.linalg.cholesky(covariance)).ravel()}
+
+    @F.arrow_udf("centre array<double>, whitening array<double>")
+    def mixtures(rows: pa.Array) -> pa.Array:
+        return pa.array([mix(row) for row in rows.to_pylist()])
+
+    return mixtures(parts)
+
+
 def _starts(samples: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Two estimates per cohort without correlations. On the grid, exact quartiles are cheap."""
     features = range(len(floors))

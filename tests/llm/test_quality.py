@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from functools import cache
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from footreach.llm import queries
-from footreach.llm.quality import QualityRules, judge_quality, keep_sound
+from footreach.llm.quality import FEATURES, QualityRules, judge_quality, keep_sound
 from footreach.llm.robust_covariance import chi_square_cdf, chi_square_quantile, fit_mcd
 from footreach.llm.text_statistics import count_all
 from tests.llm.corpus import awkward_rows, documents, prose, unordered, words_of
@@ -37,19 +39,63 @@ def test_chi_square_matches_published_tables():
     assert chi_square_quantile(0.999, 7) == pytest.approx(24.322, abs=1e-3)
 
 
-def sorting_mcd(vectors):
+def sorting_mcd(vectors, floors=(0, 0, 0)):
     """Concentration steps that sort the distances, and the reweighting after them."""
+    dimensions = len(floors)
 
     def estimate(chosen, share):
-        factor = share / chi_square_cdf(chi_square_quantile(share, 3), 5)
-        centre, covariance = chosen.mean(axis=0), factor * np.cov(chosen.T, bias=True)
+        factor = share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
+        centre = chosen.mean(axis=0)
+        covariance = factor * np.cov(chosen.T, bias=True) + np.diag(np.square(floors))
         offsets = vectors - centre
         return centre, covariance, (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
 
     distances = np.square(vectors - np.median(vectors, axis=0)).sum(axis=1)
-    for _ in range(50):
-        *_, distances = estimate(vectors[np.argsort(distances)[: len(vectors) // 2 + 2]], 0.5)
-    return estimate(vectors[distances <= chi_square_quantile(0.975, 3)], 0.975)[:2]
+    for _ in range(20):
+        half = np.argsort(distances)[: (len(vectors) + dimensions + 1) // 2]
+        *_, distances = estimate(vectors[half], 0.5)
+    return estimate(vectors[distances <= chi_square_quantile(0.975, dimensions)], 0.975)[:2]
+
+
+def plain_vector(text):
+    n_words, chars, symbols, dup_lines, repeats = plain_counts(text)
+    marks = [sum(map(text.count, kind)) for kind in (punctuation, ascii_uppercase, digits)]
+    shares = [*np.divide([symbols, *marks], chars), dup_lines / len(text.split("\n")), repeats / n_words]
+    return [np.log(chars / n_words), *np.arcsin(np.sqrt(shares))]
+
+
+def plain_distances(rows):
+    """For (doc_id, text, lang, source) rows of different texts that pass the base rules."""
+    vectors = np.array([plain_vector(row[1]) for row in rows])
+
+    @cache
+    def shrunk(*cohort):
+        own = vectors[[row[2 : 2 + len(cohort)] == cohort for row in rows]]
+        centre, covariance = sorting_mcd(own, list(FEATURES.values()))
+        if not cohort:
+            return centre, covariance
+        share, (wider_centre, wider) = 1 / (1 + (20 / len(own)) ** 4), shrunk(*cohort[:-1])
+        gap = centre - wider_centre
+        between = share * (1 - share) * np.outer(gap, gap)
+        return wider_centre + share * gap, share * covariance + (1 - share) * wider + between
+
+    for row, vector in zip(rows, vectors, strict=True):
+        centre, covariance = shrunk(*row[2:])
+        yield np.sqrt((vector - centre) @ np.linalg.solve(covariance, vector - centre))
+
+
+def test_verdicts_in_cohorts_of_every_size_equal_the_plain_version(spark):
+    rows, junk = [], []
+    for number, size in enumerate([1, 2, 8, 15, 25, 49, 50, 120]):
+        origin = ("en", f"source {size}") if number % 2 == 0 else (f"lang {size}", None)
+        # The junk is made up for the test.
+        junk.append(len(rows))
+        rows.append((len(rows), prose(len(rows)).replace(" ", "### "), *origin))
+        rows += [(at, prose(at), *origin) for at in range(len(rows), len(rows) + size - 1)]
+    found, expected = sorted(judge_quality(documents(spark, rows)).collect()), list(plain_distances(rows))
+    assert [row.distance for row in found] == pytest.approx(expected, rel=0.05, abs=0.1)
+    assert [row.kept for row in found] == [distance**2 <= 24.322 for distance in expected]
+    assert [row.doc_id for row in found if not row.kept] == junk
 
 
 def test_estimates_ignore_two_fifths_of_outliers_in_each_cohort(spark):
@@ -88,18 +134,19 @@ def test_each_source_is_judged_by_its_own_habits(spark):
     # The junk is made up for the test. Capitals are normal in one source only.
     rows = [(number, prose(number), "en", "plain") for number in range(150)]
     rows += [(number, prose(number).upper(), "en", "loud") for number in range(150, 210)]
-    rows += [(210, prose(210), "en", "tiny"), (211, prose(211).upper(), "xx", "tiny")]
+    rows += [(210, prose(210), "en", "tiny"), (211, prose(211), "xx", "tiny")]
     junk = [
         (300, prose(300).upper(), "en", "plain"),
         (301, prose(301).replace(" ", " | "), "en", "plain"),
         (302, prose(302), "en", "loud"),
         (303, prose(303).replace(" ", "### "), "en", "tiny"),
         (304, prose(304, 49), "en", "plain"),
+        (305, prose(305).replace(" ", "### "), "yy", "tiny"),
     ]
     docs = documents(spark, rows + junk)
     verdicts = judge_quality(docs).collect()
     assert sorted(row.doc_id for row in verdicts if not row.kept) == [row[0] for row in junk]
-    assert [row.doc_id for row in verdicts if row.distance is None] == [211]
+    assert None not in [row.distance for row in verdicts]
     shuffled = judge_quality(documents(spark, (rows + junk)[::-1], 7)).collect()
     assert unordered(shuffled) == unordered(verdicts)
     assert unordered(keep_sound(docs).collect()) == unordered(documents(spark, rows).collect())
@@ -144,7 +191,7 @@ def test_near_copies_do_not_become_the_norm_of_their_source(spark):
 
 def test_awkward_rows_and_a_cohort_of_copies(spark):
     rows = awkward_rows() + [(700, prose(7), "en", "copies")] * 9
-    found = judge_quality(documents(spark, rows), QualityRules(min_cohort=5)).collect()
+    found = judge_quality(documents(spark, rows), QualityRules(even_cohort=5)).collect()
     assert unordered(row[:6] for row in found) == unordered(
         (row[0], *plain_counts(row[1])) for row in rows
     )
