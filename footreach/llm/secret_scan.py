@@ -6,7 +6,8 @@ is reported as the span of the original text that carries it.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,12 +21,23 @@ from footreach.llm.unwrapping import ALL_ESCAPES, SpanMap, unwrap
 
 
 class Rule(NamedTuple):
-    """A match is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match is a secret if its ``group`` has at least ``min_length`` characters.
+
+    A rule with ``evidence`` also needs that to be found shortly before the match.
+    """
 
     kind: str
     pattern: re.Pattern
     group: int = 0
     min_length: int = 0
+    evidence: re.Pattern | None = None
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        for match in self.pattern.finditer(text):
+            before = max(match.start() - _EVIDENCE_CHARACTERS, 0), match.start()
+            is_backed = self.evidence is None or self.evidence.search(text, *before)
+            if is_backed and len(match[self.group]) >= self.min_length:
+                yield match.span()
 
 
 _ASSIGNMENT = (
@@ -38,13 +50,36 @@ RULES = (
     Rule("hex", re.compile(r"[0-9a-f][0-9a-f]{23,}")),
 )
 
-# The kind of a span that could not be unwrapped within the budget, such as a compression bomb.
+_EVIDENCE_CHARACTERS = 40
+_CREDENTIAL_WORD = re.compile(
+    r"(?ai)(?:key|token|secret|passw(?:or)?d|pwd|auth(?:orization)?|bearer|credential|session)s?"
+    r"(?![a-z])"
+)
+# Hexadecimal digits alone may as well be a checksum or a long number, which a text should keep.
+REDACTION_RULES = tuple(
+    rule._replace(evidence=_CREDENTIAL_WORD) if rule.kind == "hex" else rule for rule in RULES
+)
+
+# The kind of a span that could not be unwrapped within its limits, such as a compression bomb.
 UNSCANNED = "unscanned"
 
-MAX_LAYER_BYTES = 8 << 20
-MAX_EXPANSION = 1000
 
-_KINDS = [*(rule.kind for rule in RULES), UNSCANNED]
+@dataclass(frozen=True)
+class Limits:
+    """What the unwrapping of one encoded span may cost. The rest of its text is not affected.
+
+    A compressed stream is scanned in overlapping chunks of ``chunk_bytes``. All layers under a span
+    may add up to ``span_bytes`` plus ``expansion`` times its length, which is more than deflate
+    can reach. ``math.inf`` lifts that limit, for sources that are trusted to hold no bombs.
+    """
+
+    chunk_bytes: int = 8 << 20
+    span_bytes: float = 32 << 20
+    expansion: float = 1500
+
+
+DEFAULT_LIMITS = Limits()
+
 _FINDING = "struct<kind: string, start: long, end: long, encodings: array<string>>"
 _FINDINGS_TYPE = pa.list_(
     pa.struct(
@@ -81,11 +116,8 @@ class _Layer(NamedTuple):
             start, end = to_source(start, end)
         return Finding(kind, start, end, self.encodings)
 
-    def secrets(self) -> Iterator[Finding]:
-        for rule in RULES:
-            for match in rule.pattern.finditer(self.text):
-                if len(match[rule.group]) >= rule.min_length:
-                    yield self.finding(rule.kind, *match.span())
+    def secrets(self, rules: Sequence[Rule]) -> Iterator[Finding]:
+        return (self.finding(rule.kind, *span) for rule in rules for span in rule.spans(self.text))
 
     def inner_layers(self, max_bytes: int) -> Iterator["_Layer"]:
         steps = unwrap(self.text, max_bytes, bool(self.encodings), self.escapes)
@@ -94,18 +126,17 @@ class _Layer(NamedTuple):
 
 
 def find_secrets(
-    text: str, max_layer_bytes: int = MAX_LAYER_BYTES, max_expansion: int = MAX_EXPANSION
+    text: str, limits: Limits = DEFAULT_LIMITS, rules: Sequence[Rule] = RULES
 ) -> list[Finding]:
     """The secrets of one text, by start and then by kind. Each span is listed once per kind.
 
     A layer with the content and origin of an earlier one is not looked at again, which ends
     cycles, such as an archive that holds itself. Memory and time stay bounded without letting
-    anything slip through: a stream of over ``max_layer_bytes``, a heap of overlapping broken
-    streams, and whatever is still wrapped once all layers together exceed that size plus
-    ``max_expansion`` times the text, are reported as ``UNSCANNED``.
+    anything slip through: a span that exceeds its ``limits``, a heap of overlapping broken streams,
+    and a stream too long for a chunk inside another, are reported as ``UNSCANNED``.
     """
     found: dict[tuple, Finding] = {}
-    seen, budget = set(), max_layer_bytes + max_expansion * len(text)
+    seen, kinds = set(), [*(rule.kind for rule in rules), UNSCANNED]
 
     def report(finding: Finding) -> None:
         known = found.setdefault(finding[:3], finding)
@@ -113,12 +144,12 @@ def find_secrets(
             found[finding[:3]] = finding
 
     def visit(layer: _Layer) -> Iterator[_Layer]:
-        for finding in layer.secrets():
+        for finding in layer.secrets(rules):
             report(finding)
-        return layer.inner_layers(max_layer_bytes)
+        return layer.inner_layers(limits.chunk_bytes)
 
     # Entries are generators and the newest goes first, so only one chain of layers is in memory.
-    worklist = [visit(_Layer(text))]
+    worklist, outermost = [visit(_Layer(text))], ()
     while worklist:
         layer = next(worklist[-1], None)
         if layer is None:
@@ -127,9 +158,10 @@ def find_secrets(
         content = layer.text or " "
         whole = layer.finding(UNSCANNED, 0, len(content))
         identity = whole[:3], xxhash.xxh3_128_digest(content.encode(errors="surrogatepass"))
-        budget -= max_layer_bytes if layer.text is None else len(content)
-        if len(worklist) == 1:
+        if len(worklist) == 1 and whole[:3] != outermost[:3]:
             outermost = whole
+            budget = limits.span_bytes + limits.expansion * (whole.end - whole.start)
+        budget -= limits.chunk_bytes if layer.text is None else len(content)
         if budget < 0:
             report(outermost)
             del worklist[1:]
@@ -138,40 +170,55 @@ def find_secrets(
         elif identity not in seen:
             seen.add(identity)
             worklist.append(visit(layer))
-    return sorted(found.values(), key=lambda one: (one.start, _KINDS.index(one.kind), one.end))
+    return sorted(found.values(), key=lambda one: (one.start, kinds.index(one.kind), one.end))
 
 
-def redact(text: str, placeholder: str = "[REDACTED]") -> str:
+def redact(
+    text: str,
+    placeholder: str = "[REDACTED]",
+    limits: Limits = DEFAULT_LIMITS,
+    rules: Sequence[Rule] = REDACTION_RULES,
+) -> str:
     """The text with one placeholder for each stretch of overlapping findings."""
     parts, position = [], 0
-    for finding in find_secrets(text):
+    for finding in find_secrets(text, limits, rules):
         if finding.start >= position:
             parts += [text[position : finding.start], placeholder]
         position = max(position, finding.end)
     return "".join([*parts, text[position:]])
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, limits: Limits = DEFAULT_LIMITS, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """(``doc_id``, ``findings``): the result of ``find_secrets`` for every ``text``.
 
     One pass without a shuffle. Every row gives one row, also if its ``doc_id`` is null or
-    repeated; null and empty texts have no findings. The secrets themselves are not returned.
+    repeated; null and empty texts have no findings. The secrets themselves are not returned. No
+    other column is read, and an empty table stays empty. A run of base64 takes about fifty times
+    its size in memory while it is unwrapped.
     """
 
     def scan(batches: Batches) -> Batches:
         for batch in small_batches(batches):
-            findings = [find_secrets(text) for text in batch["text"].to_pylist()]
+            findings = [find_secrets(text, limits, rules) for text in batch["text"].to_pylist()]
             yield batch.set_column(1, "findings", pa.array(findings, _FINDINGS_TYPE))
 
     return id_and_text(docs).mapInArrow(scan, f"doc_id long, findings array<{_FINDING}>")
 
 
-def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame,
+    placeholder: str = "[REDACTED]",
+    limits: Limits = DEFAULT_LIMITS,
+    rules: Sequence[Rule] = REDACTION_RULES,
+) -> DataFrame:
     """All rows and columns, with the secrets in ``text`` replaced. Null text stays null."""
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         plain = (text.as_py() for text in texts)
-        return pa.array([text and redact(text, placeholder) for text in plain], pa.string())
+        scrubbed = [text and redact(text, placeholder, limits, rules) for text in plain]
+        return pa.array(scrubbed, pa.string())
 
     return docs.withColumn("text", redacted(F.col("text").cast("string")))

@@ -79,13 +79,21 @@ _ZIP_HEADER = "<26xHH"
 _CORRUPT_STREAM = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
 # Small enough that one feed of zstandard, which takes no output limit, gives at most 2 MB.
 _FEED_BYTES = 64
-_XZ_MEMORY = 1 << 28
+_DECOMPRESSORS = {
+    "gzip": partial(zlib.decompressobj, 31),
+    "zlib": zlib.decompressobj,
+    "deflate": partial(zlib.decompressobj, -15),
+    "zip": partial(zlib.decompressobj, -15),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": partial(lzma.LZMADecompressor, memlimit=1 << 28),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
 # Broken streams may overlap. This bounds how often, on average, they read each byte of a layer.
 _MAX_REREADS = 64
 
 
 class Unwrapped(NamedTuple):
-    """``text`` is None for a stream that costs too much to expand.
+    """``text`` is None for a stream whose content cannot be followed to its end.
 
     ``escapes`` are the kinds of escape that are still to be taken off it.
     """
@@ -240,9 +248,9 @@ def _from_base64(run: re.Match, max_bytes: int) -> Iterator[Unwrapped]:
 
 def _from_bare_deflate(data: bytes, span: tuple[int, int], max_bytes: int) -> Iterator[Unwrapped]:
     """Such a stream has no header. It is told from chance by ending exactly where the data do."""
-    content, end, is_whole = _inflate("deflate", data, 0, max_bytes)
-    if len(content) > max_bytes or (content and is_whole and end == len(data)):
-        yield _expanded("base64+deflate", content, span, max_bytes)
+    stream = _Stream("deflate", data, 0, max_bytes)
+    if stream.has_more or (stream.content and stream.is_whole and stream.end == len(data)):
+        yield from _expanded("base64+deflate", stream, span)
 
 
 def _base64_spans(run: re.Match, phase: int, text: str) -> SpanMap:
@@ -261,51 +269,72 @@ def _decompressed(text: str, max_bytes: int) -> Iterator[Unwrapped]:
     data, offsets, position = text.encode(errors="surrogateescape"), None, 0
     allowance = _MAX_REREADS * len(data)
     while header := _COMPRESSED.search(data, position):
-        content, end, is_whole = _inflate(header.lastgroup, data, header.start(), max_bytes)
-        position = end if is_whole else header.end()
-        allowance -= end - header.start()
-        if content or allowance < 0:
+        stream = _Stream(header.lastgroup, data, header.start(), max_bytes)
+        allowance -= stream.end - header.start()
+        if stream.content or allowance < 0:
             offsets = _byte_offsets(text) if offsets is None else offsets
+            end = len(data) if stream.has_more else stream.end
             span = bisect_right(offsets, header.start()) - 1, bisect_right(offsets, end - 1)
             if allowance < 0:
                 yield Unwrapped(header.lastgroup, None, partial(_constant, (span[0], len(text))))
                 return
-            yield _expanded(header.lastgroup, content, span, max_bytes)
+            yield from _expanded(header.lastgroup, stream, span)
+        position = stream.end if stream.is_whole else header.end()
+
 
+def _expanded(encoding: str, stream: "_Stream", span: tuple[int, int]) -> Iterator[Unwrapped]:
+    """The content in chunks that overlap by a quarter. Any span of it maps to the whole stream.
 
-def _expanded(encoding: str, content: bytes, span: tuple[int, int], max_bytes: int) -> Unwrapped:
-    """No part of a stream stands for a part of its content, so any span maps to all of it."""
-    plain = _as_text(content) if len(content) <= max_bytes else None
-    return Unwrapped(encoding, plain, partial(_constant, span))
+    Whatever is no longer than the overlap lies whole in some chunk. An overlap that is binary, or
+    one unbroken word, may be the middle of a longer inner stream, which is then reported.
+    """
+    to_source = partial(_constant, span)
+    while True:
+        yield Unwrapped(encoding, _as_text(stream.content), to_source)
+        if not stream.has_more:
+            return
+        overlap = stream.content = stream.content[-(stream.chunk_bytes // 4) :]
+        is_binary = len(overlap) - len(overlap.decode(errors="ignore").encode()) > 6
+        if is_binary or not (b" " in overlap or b"\0\0" in overlap):
+            yield Unwrapped(encoding, None, to_source)
+        stream.fill()
 
 
 def _constant(span: tuple[int, int], *_: int) -> tuple[int, int]:
     return span
 
 
-def _inflate(kind: str, data: bytes, start: int, max_bytes: int) -> tuple[bytes, int, bool]:
-    """What a stream holds as far as it is intact, where it ends, and whether it was complete."""
-    stream = {
-        "gzip": partial(zlib.decompressobj, 31),
-        "zlib": zlib.decompressobj,
-        "deflate": partial(zlib.decompressobj, -15),
-        "zip": partial(zlib.decompressobj, -15),
-        "bzip2": bz2.BZ2Decompressor,
-        "xz": partial(lzma.LZMADecompressor, memlimit=_XZ_MEMORY),
-        "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
-    }[kind]()
-    if kind == "zip":
-        start += struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data, start))
-    content = bytearray()
-    for position in range(start, len(data), _FEED_BYTES):
-        feed = data[position : position + _FEED_BYTES]
-        limit = [] if kind == "zstd" else [max_bytes + 1 - len(content)]
-        try:
-            content += stream.decompress(feed, *limit)
-        except _CORRUPT_STREAM:
-            return content, position + len(feed), False
-        if stream.eof:
-            return content, position + len(feed) - len(stream.unused_data), True
-        if len(content) > max_bytes:
-            break
-    return content, len(data), False
+class _Stream:
+    """A compressed stream, expanded into ``content`` as far as it is intact, one chunk at a time.
+
+    ``end`` is how far the data have been read.
+    """
+
+    def __init__(self, kind: str, data: bytes, start: int, chunk_bytes: int):
+        if kind == "zip":
+            start += struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data, start))
+        self._kind, self._data, self.chunk_bytes = kind, data, chunk_bytes
+        self._decoder = _DECOMPRESSORS[kind]()
+        self.content, self.end, self.is_whole = bytearray(), min(start, len(data)), False
+        self.fill()
+
+    @property
+    def has_more(self) -> bool:
+        return not self.is_whole and len(self.content) > self.chunk_bytes
+
+    def fill(self) -> None:
+        """Go on until the chunk is full, or the stream ends or breaks off."""
+        decoder, feed = self._decoder, b""
+        while not decoder.eof and len(self.content) <= self.chunk_bytes:
+            limit = [] if self._kind == "zstd" else [self.chunk_bytes + 1 - len(self.content)]
+            try:
+                more = decoder.decompress(getattr(decoder, "unconsumed_tail", b"") + feed, *limit)
+            except _CORRUPT_STREAM:
+                self.end += len(feed)
+                return
+            self.content += more
+            self.end += len(feed)
+            if not (feed := self._data[self.end : self.end + _FEED_BYTES]):
+                break
+        if decoder.eof:
+            self.is_whole, self.end = True, self.end - len(decoder.unused_data)

@@ -19,7 +19,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footreach.llm import queries, secret_scan
-from footreach.llm.secret_scan import find_secrets, redact, redact_secrets, scan_secrets
+from footreach.llm.secret_scan import Limits, find_secrets, redact, redact_secrets, scan_secrets
 from footreach.llm.unwrapping import Unwrapped
 from tests.llm.corpus import awkward_rows, documents, prose, unordered
 
@@ -143,7 +143,7 @@ def test_a_chance_escape_of_another_kind_hides_nothing():
 def test_deep_escapes_of_several_kinds_cost_little_and_leave_clean_text_alone():
     escapes = ["a%" + "25" * 9 + "20z", "\\" * 512 + "n", "&" + "amp;" * 9, "\u00a0"]
     text = " ".join([prose(1, 20_000), *escapes, prose(2, 20_000)])
-    assert find_secrets(text, max_layer_bytes=10_000, max_expansion=1) == []
+    assert find_secrets(text, Limits(10_000, 100_000, expansion=1)) == []
 
 
 def test_overlapping_endless_streams_are_reported_instead_of_each_read_to_the_end():
@@ -166,7 +166,7 @@ def test_a_cut_off_stream_is_scanned_as_far_as_it_goes():
 
 def test_a_secret_inside_binary_data_is_found_within_a_small_budget():
     noise, hidden = random.Random(0).randbytes(150_000), WRAPPERS["url"](f" {ACCESS_KEY} ").encode()
-    (found,) = find_secrets(in_base64(noise + hidden + noise), 1000, max_expansion=4)
+    (found,) = find_secrets(in_base64(noise + hidden + noise), Limits(1000, 1000, expansion=4))
     assert found == ("access", 200_004, 200_084, ("base64", "url"))
 
 
@@ -181,8 +181,37 @@ def test_a_cycle_of_layers_ends(monkeypatch):
 @pytest.mark.parametrize("name", ["gzip", "deflate", "bzip2", "xz", "zstd"])
 def test_a_bomb_is_reported_instead_of_expanded(name):
     bomb = WRAPPERS[name](" " * 3_000_000 + f"{prose(1)} {ASSIGNMENT}")
-    assert [one[:3] for one in find_secrets(bomb, 100_000)] == [("unscanned", 0, len(bomb))]
-    assert [one[:3] for one in find_secrets(bomb)] == [("assign", 0, len(bomb))]
+    tight = Limits(100_000, 100_000, expansion=10)
+    assert [one[:3] for one in find_secrets(bomb, tight)] == [("unscanned", 0, len(bomb))]
+    for limits in (Limits(), Limits(chunk_bytes=100_000)):
+        assert [one[:3] for one in find_secrets(bomb, limits)] == [("assign", 0, len(bomb))]
+
+
+@pytest.mark.parametrize("name", ["gzip", "deflate", "bzip2", "xz", "zstd"])
+def test_a_secret_is_found_wherever_the_chunks_of_a_stream_end(name):
+    filler = prose(1, 400)
+    for place in range(0, len(filler), 37):
+        text = WRAPPERS[name](f"{filler[:place]} {WRAPPERS['zlib'](ACCESS_KEY)} {filler[place:]}")
+        assert [one.kind for one in find_secrets(text, Limits(chunk_bytes=400))] == ["access"]
+
+
+def test_an_inner_stream_that_no_chunk_holds_is_reported():
+    text = WRAPPERS["gzip"](WRAPPERS["gzip"](f"{prose(1, 2000)} {ACCESS_KEY}"))
+    assert [one.kind for one in find_secrets(text, Limits(chunk_bytes=400))] == ["unscanned"]
+
+
+def test_bombs_do_not_touch_the_rest_of_their_text():
+    bomb, clean = WRAPPERS["bzip2"](" " * 9_000_000), WRAPPERS["base64"](prose(1))
+    text = f"{bomb} {bomb} {WRAPPERS['base64'](ASSIGNMENT)} {clean}"
+    tight = Limits(100_000, 100_000)
+    assert [one.kind for one in find_secrets(text, tight)] == ["unscanned", "unscanned", "assign"]
+    assert redact(text) == f"{bomb} {bomb} [REDACTED] {clean}"
+
+
+def test_hexadecimal_digits_are_redacted_only_after_a_word_for_credentials():
+    digits = "314159265358979323846264338327950"
+    assert redact(f"The author's commit {digits}") == f"The author's commit {digits}"
+    assert redact(f"Authorization: Bearer {digits}") == "Authorization: Bearer [REDACTED]"
 
 
 def test_clean_text_stays_clean_under_every_encoding():
@@ -197,8 +226,7 @@ def test_awkward_rows_keep_their_columns(spark):
     # The awkward text "abab..." is one long run of hexadecimal digits.
     firsts = {row.doc_id: row.findings[0][:2] for row in found if row.findings}
     assert firsts == {9: ("access", len(long_text) + 1), 24: ("hex", 0)}
-    clean = [(doc_id, "[REDACTED]" if doc_id == 24 else text) for doc_id, text in awkward_rows()]
-    expected = documents(spark, [*clean, (9, f"{long_text} [REDACTED]")])
+    expected = documents(spark, [*awkward_rows(), (9, f"{long_text} [REDACTED]")])
     assert unordered(redact_secrets(docs).collect()) == unordered(expected.collect())
     assert scan_secrets(docs.limit(0)).count() == redact_secrets(docs.limit(0)).count() == 0
 
