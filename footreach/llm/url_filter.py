@@ -24,9 +24,9 @@ STRICT_TERMS = (
 # Words that honest sites use too, by how strongly each points to such a site.
 SOFT_TERMS = {
     **dict.fromkeys("betting erotic escort escorts gambling nude nudes payday".split(), 1.5),
-    **dict.fromkeys("ads adult bet bets jackpot pills poker roulette sex slots spam".split(), 1.25),
+    **dict.fromkeys("adult bet bets blackjack jackpot pills poker roulette sex slots".split(), 1.25),
     **dict.fromkeys("crack dating loans lottery pharmacy replica torrent webcam".split(), 1.0),
-    **dict.fromkeys("bonus buy cash cheap click farm free hot prize track win x".split(), 0.75),
+    **dict.fromkeys("bonus buy cash cheap free hot prize win".split(), 0.75),
 }
 
 _HOST_AND_PATH = literal("://([^/?#]*)([^?#]*)")
@@ -126,7 +126,7 @@ def judge_urls(
     after percent escapes and international host names are decoded. A null URL is allowed.
 
     One pass without a shuffle, so a crowded host is no problem. Rows with a null or repeated
-    ``page_id`` are each judged.
+    ``page_id`` are each judged. No other column is read, and an empty table stays empty.
     """
     if wrong := [rule for rule in rules if rule.verdict not in ("allow", "block")]:
         raise ValueError(f"{wrong[0]} is neither allow nor block")

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -26,7 +27,7 @@ CASES = [
     ("http://a.test?u=http://example.com/de/", "a.test", "", None, "allow"),
     ("http://essex.test/alphabet/specialist", "essex.test", "/alphabet/specialist", None, "allow"),
     ("http://a.test/poker/poker", "a.test", "/poker/poker", None, "allow"),
-    ("http://a.test/free-farm", "a.test", "/free-farm", None, "allow"),
+    ("http://a.test/free-cash", "a.test", "/free-cash", None, "allow"),
     ("http://a.test/free_Poker7", "a.test", "/free_Poker7", None, "block"),
     ("http://a.test/?q=%63asino", "a.test", "/", None, "block"),
     ("http://xn--casino-gva.test", "xn--casino-gva.test", "", None, "allow"),
@@ -54,6 +55,19 @@ def test_overlapping_terms_are_all_found(text, terms):
     assert set(judge.terms_in(text)) == terms_by_search(text, terms)
 
 
+@pytest.mark.parametrize(
+    ("path", "verdict"),
+    [
+        *((path, "allow") for path in ("x/ads", "report-spam-ads", "farm/track-order", "sex-education")),
+        *((path, "allow") for path in ("buy-cheap-tickets", "adult-learning", "pharmacy/hours")),
+        *((path, "block") for path in ("buy-cheap-pills", "slots/bonus", "payday-loans", "warez")),
+    ],
+)
+def test_honest_and_shady_paths(path, verdict):
+    judge = UrlJudge([], DEFAULT_VOCABULARY)
+    assert judge(f"https://a.test/{path}", "a.test", f"/{path}")[1] == verdict
+
+
 def test_ties_between_rules():
     rules = [Rule("block", "test", "/ab"), Rule("allow", "a.test", "/")]
     assert UrlJudge(rules, DEFAULT_VOCABULARY).rule_for("b.a.test", "/ab") == rules[1]
@@ -61,7 +75,7 @@ def test_ties_between_rules():
     assert UrlJudge(rules, DEFAULT_VOCABULARY).rule_for("a.test", "/ab") == rules[2]
 
 
-def test_query(spark, sample_folder):
+def test_query(spark, sample_folder, tmp_path):
     def expected(page):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
         fitting = [
@@ -76,6 +90,8 @@ def test_query(spark, sample_folder):
         return page["page_id"], host, path, *max(fitting, key=lambda r: len(r[0]), default=default)
 
     pages = pq.read_table(f"{sample_folder}/pages.parquet").to_pylist()
-    found = queries.url_verdicts(spark, sample_folder).collect()
+    pages += [{"page_id": -1, "url": "http://slots.test/bonus"}]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path)).collect()
     assert sorted(row[:5] for row in found) == sorted(map(expected, pages))
     assert any(row.verdict == "block" and row.rule is None for row in found)
