@@ -95,7 +95,8 @@ def score_corpus(
     - ``score``: its log10 probability by the model, whose state runs through the whole text.
 
     A null or empty text is just an end token. Repeated rows each count and are each scored. With
-    nothing to train on, all endings are equally likely.
+    nothing to train on, all endings are equally likely. No other column is read, and an empty table
+    stays empty. The state is carried step by step, so a very long text keeps one task busy.
     """
     texts = id_and_text(docs, f"coalesce({held_out}, false) AS held_out")
     return _scores(*_fit(texts, training))
