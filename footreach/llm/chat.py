@@ -1,7 +1,7 @@
 """Chat training text from multi-party dialogues, once from each participant's point of view.
 
-Only built-in Spark functions are used. The texts are shuffled once, and no conversation has to fit
-in a task: a long one is rendered in parts.
+Only built-in Spark functions are used, and whole dialogues take one shuffle of their texts. A
+dialogue is one row of the result, so it has to fit in a task; for longer ones there are ``Windows``.
 """
 
 from dataclasses import dataclass
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from footreach.functions.sql import literal, one_of, quoted
-from footreach.operators.frames import aggregate, attach
+from footreach.operators.frames import aggregate, attach, with_position
 from footreach.sources.scratch import stage
 
 
@@ -41,79 +41,97 @@ class Template:
 CHAT_ML = Template()
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Cut dialogues into parts of so many ``messages``, however their turns are numbered.
+
+    A part starts with the dialogue's opening system message, if it has one, and the ``context``
+    messages before the part. Those are not trained on again.
+    """
+
+    messages: int = 512
+    context: int = 16
+
+    def __post_init__(self):
+        if self.messages < 1 or self.context < 0:
+            raise ValueError("a window needs a message, and its context cannot be negative")
+
+
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", template: Template = CHAT_ML, part_turns: int = 512
+    turns: DataFrame,
+    speaker: str = "role",
+    template: Template = CHAT_ML,
+    windows: Windows | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, a ``speaker`` column and ``text`` for each speaker.
 
     That speaker is the assistant, and the others are named users. The result has:
 
     - ``conv_id`` and ``perspective``: the speaker who plays the assistant.
-    - ``first_turn`` and ``slice``: the part. A part covers ``part_turns`` turn numbers, so most
-      conversations have one. In this order, nulls last, parts join up to the whole dialogue.
+    - ``part``: 0, or the number of the window. A window is rendered for those who speak in it.
     - ``n_messages`` and ``text``.
     - ``loss_spans``: the mask, as the spans to train on, in code points with the end exclusive.
       Each is one message of the assistant with its end marker.
 
     System speakers keep their role and a null speaker is an unknown user. Neither gets a
     perspective, and a conversation with no one else is rendered once, with a null perspective.
-    Null text is empty. Null turns come last, and rows of one turn follow in a fixed order. Rows
+    Null text is empty. Null turns come last, and rows of one turn follow by speaker and text. Rows
     equal in all four columns are one message. Rows with a null ``conv_id`` form one conversation.
-    In names, anything but letters, digits, ``.`` and ``-`` becomes ``_``.
+    In names, anything but letters, digits, ``.`` and ``-`` becomes ``_``. No other column is read,
+    and an empty table stays empty.
     """
     messages = turns.selectExpr(
-        "conv_id",
+        "struct(conv_id) AS conversation",
+        "turn IS NULL AS is_last",
         "bigint(turn) AS turn",
         f"string({quoted(speaker)}) AS speaker",
         "coalesce(string(text), '') AS text",
     )
-    messages = _with_parts(messages, part_turns)
-    is_participant = f"speaker IS NOT NULL AND NOT {one_of('speaker', template.system_speakers)}"
-    conversation = "struct(part.conv_id) AS conversation"
-    participants = messages.where(is_participant).selectExpr(conversation, "speaker AS perspective")
-    names = messages.select("part").distinct().selectExpr("part", conversation)
-    views = attach(names, participants.distinct(), ["conversation"]).drop("conversation")
-
-    ordered = "sort_array(collect_set(struct(turn IS NULL AS is_last, turn, speaker, text)))"
-    parts = aggregate(messages, ["part"], f"{ordered} AS messages")
-    rendered = parts.join(views, "part").selectExpr(
-        "part", "perspective", f"{_rendered(template)} AS messages"
+    if windows:
+        messages = _in_windows(messages, windows, template)
+    else:
+        messages = messages.selectExpr("*", "0L AS part", "false AS is_context")
+    ordered = "sort_array(collect_set(struct(is_last, turn, speaker, text, is_context))) AS messages"
+    takes_part = f"NOT m.is_context AND NOT {one_of('m.speaker', template.system_speakers)}"
+    participants = f"array_compact(array_distinct(filter(messages, m -> {takes_part}).speaker))"
+    view, separator = ["conversation", "part", "perspective"], literal(template.separator)
+    so_far = f"PARTITION BY {', '.join(view)} ORDER BY place ROWS UNBOUNDED PRECEDING"
+    rendered = (
+        aggregate(messages, ["conversation", "part"], ordered)
+        .selectExpr("*", f"explode_outer({participants}) AS perspective")
+        .selectExpr(*view, "posexplode(messages) AS (place, m)")
+        .selectExpr(*view, "place", *_rendered(template))
+        .selectExpr("*", f"header || body || {separator} AS line")
+        .selectExpr("*", f"sum(length(line)) OVER ({so_far}) - length({separator}) AS end")
     )
-    separator = literal(template.separator)
-    return rendered.selectExpr(
-        "part.conv_id",
-        "perspective",
-        "part.first_turn",
-        "part.slice",
-        "bigint(size(messages)) AS n_messages",
-        f"array_join(transform(messages, m -> m.header || m.body || {separator}), '') AS text",
-        f"{_loss_spans(template)} AS loss_spans",
+    return aggregate(
+        rendered,
+        view,
+        "count(*) AS n_messages",
+        "array_join(sort_array(collect_list(struct(place, line))).line, '') AS text",
+        "sort_array(collect_list(if(is_own, struct(end - length(body) AS start, end), NULL))) spans",
+    ).selectExpr(
+        "conversation.conv_id", "perspective", "part", "n_messages", "text", "spans AS loss_spans"
     )
 
 
-def _with_parts(messages: DataFrame, part_turns: int) -> DataFrame:
-    """Add ``part``, a key shared by about ``part_turns`` messages at most.
-
-    A stretch of turn numbers has more only if numbers repeat or are null. There each number gets
-    parts of its own, over which its messages are dealt by hash.
-    """
-    block = f"struct(conv_id, turn - pmod(turn, {part_turns}) AS first_turn) AS block"
-    messages = messages.selectExpr("*", block, "struct(conv_id, turn) AS place")
-    places = aggregate(messages, ["block", "place"], "count(*) AS n")
-    blocks = aggregate(messages, ["block"], "count(*) AS total").where(f"total > {part_turns}")
-    crowded = attach(places, blocks, ["block"], "inner")
-    crowded = stage(crowded.selectExpr("place", f"ceil(n / {part_turns}) AS slices"), "crowded")
-    part = """struct(
-        conv_id,
-        if(slices IS NULL, block.first_turn, turn) AS first_turn,
-        if(slices IS NULL, 0L, pmod(xxhash64(speaker, text), slices)) AS slice)"""
-    return messages.join(crowded, "place", "left").selectExpr(
-        f"{part} AS part", "turn", "speaker", "text"
+def _in_windows(messages: DataFrame, windows: Windows, template: Template) -> DataFrame:
+    """Each different message in its own ``part``, and again in those of which it ``is_context``."""
+    distinct, size = stage(messages.distinct(), "messages"), windows.messages
+    order = ["is_last", "turn", "speaker", "text"]
+    ranked = with_position(distinct, ["conversation"], order, window_rows=0)
+    lengths = aggregate(distinct, ["conversation"], f"(count(*) - 1) DIV {size} AS last_part")
+    is_prompt = f"position = 0 AND {one_of('speaker', template.system_speakers)}"
+    last = f"if({is_prompt}, last_part, least(last_part, (position + {windows.context}) DIV {size}))"
+    return (
+        attach(ranked, lengths, ["conversation"])
+        .selectExpr("*", f"explode(sequence(position DIV {size}, {last})) AS part")
+        .selectExpr("*", f"part > position DIV {size} AS is_context")
     )
 
 
-def _rendered(template: Template) -> str:
-    """Each message as its ``header``, its ``body`` and whether it ``is_own``."""
+def _rendered(template: Template) -> list[str]:
+    """The ``header`` and ``body`` of the message ``m``, and whether it ``is_own``."""
     unsafe, unknown = literal(r"[^\p{L}\p{M}\p{N}.-]"), literal(template.unknown_speaker)
     name = f"regexp_replace(coalesce(m.speaker, {unknown}), {unsafe}, '_')"
     role = f"""CASE
@@ -123,19 +141,8 @@ def _rendered(template: Template) -> str:
     text = "m.text"
     for marker in (template.start, template.end) if template.marker_stand_in else ():
         text = f"replace({text}, {literal(marker)}, {literal(template.marker_stand_in)})"
-    return f"""transform(messages, m -> struct(
-        {literal(template.start)} || {role} || char(10) AS header,
-        {text} || {literal(template.end)} AS body,
-        coalesce(m.speaker = perspective, false) AS is_own))"""
-
-
-def _loss_spans(template: Template) -> str:
-    start = "so_far.position + length(m.header)"
-    span = f"named_struct('start', {start}, 'end', {start} + length(m.body))"
-    return f"""aggregate(
-        messages,
-        struct(0L AS position, CAST(array() AS array<struct<start: long, end: long>>) AS spans),
-        (so_far, m) -> struct(
-            {start} + length(m.body) + {len(template.separator)} AS position,
-            if(m.is_own, array_append(so_far.spans, {span}), so_far.spans) AS spans),
-        so_far -> so_far.spans)"""
+    return [
+        f"{literal(template.start)} || {role} || char(10) AS header",
+        f"{text} || {literal(template.end)} AS body",
+        "m.speaker = perspective AND NOT m.is_context AS is_own",
+    ]

@@ -36,7 +36,6 @@ SELECT doc_id, (SELECT count(*) FROM members m WHERE m.row_id = t.row_id) AS n_s
 FROM texts t
 """
 
-# This holds where no stretch of 512 turn numbers has more than 512 rows, so no part is sliced.
 ROTATED_DIALOGUES_SQL = r"""
 WITH messages AS (
     SELECT DISTINCT conv_id, turn::BIGINT AS turn, role, coalesce(text, '') AS said
@@ -44,7 +43,7 @@ WITH messages AS (
 ), participants AS (
     SELECT DISTINCT conv_id, role AS perspective FROM messages WHERE role != 'system'
 ), rendered AS (
-    SELECT m.*, perspective, turn - (turn % 512 + 512) % 512 AS first_turn,
+    SELECT m.*, perspective,
         regexp_replace(coalesce(role, 'unknown'), '[^\p{L}\p{M}\p{N}.-]', '_', 'g') AS safe_name,
         '<|im_start|>' || CASE WHEN role = perspective THEN 'assistant'
             WHEN role = 'system' THEN 'system'
@@ -54,14 +53,13 @@ WITH messages AS (
 ), placed AS (
     SELECT *, (sum(length(heading || body) + 1) OVER so_far - 1)::BIGINT AS body_end
     FROM rendered
-    WINDOW so_far AS (
-        PARTITION BY conv_id, perspective, first_turn ORDER BY turn, role NULLS FIRST, said)
+    WINDOW so_far AS (PARTITION BY conv_id, perspective ORDER BY turn, role NULLS FIRST, said)
 )
-SELECT conv_id, perspective, first_turn, 0::BIGINT AS slice, count(*) AS n_messages,
+SELECT conv_id, perspective, 0::BIGINT AS part, count(*) AS n_messages,
     string_agg(heading || body || chr(10), '' ORDER BY body_end) AS text,
     coalesce(list({'start': body_end - length(body), 'end': body_end} ORDER BY body_end)
         FILTER (role = perspective), []) AS loss_spans
-FROM placed GROUP BY conv_id, perspective, first_turn
+FROM placed GROUP BY conv_id, perspective
 """
 
 # Every run of up to four words is counted, with no pruning by shorter ones.

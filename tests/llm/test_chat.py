@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from footreach.llm import queries
-from footreach.llm.chat import Template, rotate_perspectives
+from footreach.llm.chat import Template, Windows, rotate_perspectives
 from tests.llm.corpus import with_clashes
 
 AWKWARD_TURNS = [
@@ -50,12 +50,9 @@ def expected_dialogues(rows):
     return dialogues
 
 
-def joined_parts(rows):
-    dialogues = {}
-    for row in sorted(rows, key=lambda r: (r.first_turn is None, r.first_turn or 0, r.slice)):
-        whole, spans = dialogues.get((row.conv_id, row.perspective), ("", []))
-        spans += [(len(whole) + start, len(whole) + end) for start, end in row.loss_spans]
-        dialogues[row.conv_id, row.perspective] = whole + row.text, spans
+def dialogues_of(rows):
+    dialogues = {(row.conv_id, row.perspective): (row.text, row.loss_spans) for row in rows}
+    assert len(dialogues) == len(rows)
     return dialogues
 
 
@@ -63,7 +60,7 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
     rows = [(1, 0, "A", "hi"), (1, 1, "B", "yo"), (1, 2, "C", "hm"), (1, 3, "A", "bye")]
     template = Template(start="[", end="]", separator=" ", assistant="me", user="@")
     found = rotate_perspectives(turns_table(spark, rows), template=template).collect()
-    assert joined_parts(found) == {
+    assert dialogues_of(found) == {
         (1, "A"): ("[me\nhi] [@B\nyo] [@C\nhm] [me\nbye] ", [(4, 7), (28, 32)]),
         (1, "B"): ("[@A\nhi] [me\nyo] [@C\nhm] [@A\nbye] ", [(12, 15)]),
         (1, "C"): ("[@A\nhi] [@B\nyo] [me\nhm] [@A\nbye] ", [(20, 23)]),
@@ -79,28 +76,47 @@ def test_a_text_cannot_forge_a_message_when_markers_have_a_stand_in(spark):
         Template(marker_stand_in="_")
 
 
-def test_awkward_rows_give_the_same_dialogues_in_parts_of_any_size(spark):
+def test_awkward_rows(spark):
     turns = turns_table(spark, AWKWARD_TURNS)
-    for size in (2, 512):
-        found = rotate_perspectives(turns, part_turns=size).collect()
-        assert joined_parts(found) == expected_dialogues(AWKWARD_TURNS)
+    for windows in (None, Windows()):
+        found = rotate_perspectives(turns, windows=windows).collect()
+        assert dialogues_of(found) == expected_dialogues(AWKWARD_TURNS)
     assert rotate_perspectives(turns.limit(0)).count() == 0
 
 
-def test_a_huge_conversation_is_split_even_if_its_turns_tie(spark):
+def test_doubled_rows_and_sparse_turns_give_the_same_whole_dialogues(spark):
+    rows = [(1, turn, "AB"[turn % 2], f"line {turn}") for turn in range(700)]
+    stretched = [(1, 1000 * turn, *rest) for _, turn, *rest in rows] * 2
+    found = rotate_perspectives(turns_table(spark, stretched)).collect()
+    assert dialogues_of(found) == expected_dialogues(rows)
+
+
+def test_a_window_repeats_the_prompt_and_its_context_without_training_on_them(spark):
+    rows = [(1, 9 * turn, who, str(turn)) for turn, who in enumerate(["system", *"ABAB"])] * 2
+    template = Template(start="[", end="]", separator="", assistant="me", user="@")
+    found = rotate_perspectives(turns_table(spark, rows), "role", template, Windows(2, 1)).collect()
+    assert sorted((row.part, row.perspective, row.text, row.loss_spans) for row in found) == [
+        (0, "A", "[system\n0][me\n1]", [(14, 16)]),
+        (1, "A", "[system\n0][me\n1][@B\n2][me\n3]", [(26, 28)]),
+        (1, "B", "[system\n0][@A\n1][me\n2][@A\n3]", [(20, 22)]),
+        (2, "B", "[system\n0][@A\n3][me\n4]", [(20, 22)]),
+    ]
+
+
+def test_windows_split_a_huge_conversation_even_if_its_turns_tie(spark):
     turn = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 5 END AS turn"
     turns = spark.range(3000).selectExpr("1L conv_id", turn, "id % 2 AS role", "id AS text")
-    found = rotate_perspectives(turns, part_turns=50).collect()
-    assert max(row.n_messages for row in found) < 100
-    for (_, own), (text, spans) in joined_parts(found).items():
-        trained = sorted(int(text[start:end].removesuffix("<|im_end|>")) for start, end in spans)
+    found = rotate_perspectives(turns, windows=Windows(50, 5)).collect()
+    assert max(row.n_messages for row in found) == 55
+    for own in "01":
+        spans = (row.text[a:b] for row in found if row.perspective == own for a, b in row.loss_spans)
+        trained = sorted(int(span.removesuffix("<|im_end|>")) for span in spans)
         assert trained == list(range(int(own), 3000, 2))
-        assert text.count("<|im_start|>") == 3000
 
 
 def test_query_runs_no_python_on_executors(spark, sample_folder, capsys):
     rows = pq.read_table(f"{sample_folder}/conversations.parquet").to_pylist()
     result = queries.chat_perspectives(spark, sample_folder)
-    assert joined_parts(result.collect()) == expected_dialogues(row.values() for row in rows)
+    assert dialogues_of(result.collect()) == expected_dialogues(row.values() for row in rows)
     result.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
