@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 input tables. Its result is written as Parquet in the cluster's shared folder and read again, so a
 lost executor never sends the job back further than one stage.
+
+In every stage an empty table stays empty, texts of any length are read whole, and further columns,
+whatever their names, have no effect; all stages but the last pass them on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +20,34 @@ from footreach.sources.tables import Tables
 
 
 def reject_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unusual for their source."""
+    """Drop documents that are too short, too repetitive, or unusual for their source.
+
+    Null and empty texts go. Null is a language or source of its own. Repeated rows share a verdict.
+    """
     return keep_sound(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles overlap by 80% or more, keep the one of least id."""
+    """Of documents whose five-word shingles overlap by 80% or more, keep the one of least id.
+
+    Of repeated rows one stays, and a null id loses to any other. Texts without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials, plain or encoded, by a placeholder, and keep ``n_chars`` true."""
+    """Replace credentials, plain or encoded, by a placeholder, and keep ``n_chars`` true.
+
+    Every row stays, and null text stays null. Checksums and long numbers are left alone.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences whose lengths are powers of two."""
+    """Tokenize the documents and cut them into sequences whose lengths are powers of two.
+
+    Null text gives the end token alone. Repeated rows are each packed, and null ids come first.
+    """
     return placed_pieces(docs)
 
 
