@@ -8,17 +8,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from footreach.functions.crs import Albers
+from footreach.functions.sphere import SPHERE
 from footreach.operators.areas import index_areas
 from footreach.operators.changes import LAYERS
 from footreach.operators.extracts import STREET_KEYS
 from footreach.operators.frames import union_all
 from footreach.operators.profile import Profile
+from footreach.operators.routing.landmarks import DEFAULT_LANDMARKS
 from footreach.operators.spatial import DEFAULT_RADIUS_M
-from footreach.plans import distances, exports, loading, networks
+from footreach.plans import distances, exports, loading, networks, trips
 from footreach.session import start_session
+from footreach.sources.layer_files import MAX_COLUMNS
+from footreach.sources.map_catalogue import open_catalogue
 from footreach.sources.map_files import read_map_files
 from footreach.sources.tables import write_tables
-from footreach.sources.task_files import list_files
+from footreach.sources.task_files import list_files, task_path
 
 # Each method with the job that writes its result, and the one that draws its candidates.
 METHODS = {
@@ -36,24 +40,31 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the network of each area, or of the whole map if no area is given."""
     settings = json.loads(Path(options.profile).read_text()) if options.profile else {}
-    build_options = Profile.from_settings(settings), options.keys, Albers(*options.albers)
-    decoded = read_map_files(list_files(spark, *options.maps))
-    _refuse(decoded.unreadable, "unreadable map")
+    plane = SPHERE if options.sphere else Albers(*options.albers)
+    build_options = Profile.from_settings(settings), options.keys, plane
+    files = list_files(spark, *(task_path(spark, path) for path in options.maps))
     if options.area:
         texts = ((int(key), spark.read.text(path, wholetext=True)) for key, path in options.area)
         rows = (text.selectExpr(f"{key}L AS area_id", "value AS geojson") for key, text in texts)
         areas = index_areas(union_all(rows))
         _refuse(areas.rejected(), "unusable area")
-        networks.prepare_networks(decoded.merged(), areas, options.network, *build_options)
+        catalogue = open_catalogue(files, options.catalogue or f"{options.network}/catalogue")
+        _refuse(catalogue.unreadable, "unreadable map")
+        networks.prepare_networks(catalogue.around(areas), areas, options.network, *build_options)
     else:
+        decoded = read_map_files(files)
+        _refuse(decoded.unreadable, "unreadable map")
         networks.prepare_whole_network(decoded.merged(), options.network, *build_options)
     networks.describe_networks(spark, options.network).orderBy("area_id").show()
 
 
 def route(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write every input house with its walking distance to a stop."""
+    network, radius = networks.load_network(spark, options.network, options.area), options.max_dist
+    if network.is_on_sphere and (options.debug or options.method != "radius"):
+        raise SystemExit("a network on the sphere takes the method 'radius', without --debug")
     tables = options.house_table, options.stop_table
-    layers = loading.read_layer_folders(spark, options.houses, options.stops, tables)
+    layers = loading.read_layer_folders(spark, options.houses, options.stops, tables, options.columns)
     _refuse(layers.unreadable, "unreadable layer")
     for layer, reason, count in layers.rejected().groupBy("layer", "reason").count().collect():
         print(f"{count} {layer} features have no usable position: {reason}")
@@ -62,7 +73,6 @@ def route(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.report:
         write_tables(loading.layer_quarantine(layers), options.report)
     houses, stops = (loading.numbered_points(layers, layer) for layer in LAYERS)
-    network, radius = networks.load_network(spark, options.network, options.area), options.max_dist
     write_result, write_lines = METHODS[options.method]
     write_result(houses, stops, network, options.output, radius, options.format)
     if options.debug:
@@ -70,6 +80,17 @@ def route(spark: SparkSession, options: argparse.Namespace) -> None:
         write_lines(houses, stops, network, f"{options.debug}/lines", radius)
 
 
+def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store one area's network with landmark distances, for walks of any length."""
+    network = networks.load_network(spark, options.network, options.area)
+    trips.prepare_routing(network, options.store, options.landmarks)
+
+
+def walk(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write every trip of a table with the weight and distance of its quickest walk."""
+    trips.run_trips(spark.read.parquet(options.trips), options.store, options.output)
+
+
 def _refuse(problems: DataFrame, what: str) -> None:
     """Files named on the command line are all meant to be used, so a bad one ends the run."""
     if problem := problems.first():
@@ -88,7 +109,10 @@ def _parser() -> argparse.ArgumentParser:
     builder.add_argument("--area", nargs=2, action="append", metavar=("ID", "GEOJSON"))
     builder.add_argument("--profile", help="JSON file with settings of the walking profile")
     builder.add_argument("--keys", nargs="+", default=STREET_KEYS, help="tag keys of kept ways")
-    builder.add_argument(
+    builder.add_argument("--catalogue", help="folder for the maps' catalogue, to share it")
+    surface = builder.add_mutually_exclusive_group()
+    surface.add_argument("--sphere", action="store_true", help="measure by great circles")
+    surface.add_argument(
         "--albers",
         nargs=4,
         type=float,
@@ -99,8 +123,8 @@ def _parser() -> argparse.ArgumentParser:
 
     router = commands.add_parser("route", help=route.__doc__)
     router.set_defaults(command=route)
-    router.add_argument("houses", help="GeoPackage or GeoJSON file, folder or pattern")
-    router.add_argument("stops", help="GeoPackage or GeoJSON file, folder or pattern")
+    router.add_argument("houses", help="GeoPackage, GeoJSON or Shapefile; or a folder or pattern")
+    router.add_argument("stops", help="GeoPackage, GeoJSON or Shapefile; or a folder or pattern")
     router.add_argument("network", help="folder written by the build command")
     router.add_argument("output", help="folder for the result")
     router.add_argument("-m", "--max-dist", type=float, default=DEFAULT_RADIUS_M, help="metres")
@@ -111,4 +135,18 @@ def _parser() -> argparse.ArgumentParser:
     router.add_argument("--stop-table", help="feature table to read, if not the first")
     router.add_argument("--report", help="folder for the features and tables that were not used")
     router.add_argument("--debug", help="folder for cluster outlines and the method's lines")
+    router.add_argument("--columns", type=int, default=MAX_COLUMNS, help="most attribute columns")
+
+    preparer = commands.add_parser("prepare", help=prepare.__doc__)
+    preparer.set_defaults(command=prepare)
+    preparer.add_argument("network", help="folder written by the build command")
+    preparer.add_argument("store", help="folder for the network that is ready to route")
+    preparer.add_argument("--area", type=int, default=networks.WHOLE_MAP, help="id of the network")
+    preparer.add_argument("--landmarks", type=int, default=DEFAULT_LANDMARKS, help="per island")
+
+    walker = commands.add_parser("walk", help=walk.__doc__)
+    walker.set_defaults(command=walk)
+    walker.add_argument("trips", help="Parquet table with from_lon, from_lat, to_lon and to_lat")
+    walker.add_argument("store", help="folder written by the prepare command")
+    walker.add_argument("output", help="folder for the result")
     return parser

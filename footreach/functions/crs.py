@@ -1,7 +1,7 @@
-"""Coordinate systems: WGS84, Web Mercator and the Albers plane used for straight-line work."""
+"""Coordinate systems: WGS84, Web Mercator, Lambert, and the Albers plane for straight-line work."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 
 from footreach.functions.geodesy import wrap_longitude
@@ -14,23 +14,72 @@ FLATTENING = 1 / 298.257223563
 _E2 = FLATTENING * (2 - FLATTENING)
 _E = math.sqrt(_E2)
 
-# Coefficients of sin(2b), sin(4b), ... in the series from authalic to geodetic latitude.
-_AUTHALIC_SERIES = (
-    _E2 / 3 + 31 * _E2**2 / 180 + 517 * _E2**3 / 5040 + 120389 * _E2**4 / 1814400,
-    23 * _E2**2 / 360 + 251 * _E2**3 / 3780 + 102287 * _E2**4 / 1814400,
-    761 * _E2**3 / 45360 + 47561 * _E2**4 / 1814400,
-    6059 * _E2**4 / 1209600,
+WGS84_DEFINITION = (
+    'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
+    'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4326"]]'
 )
 
+# Row j holds the factors of e^2, e^4, e^6 and e^8 in the coefficient of sin(2jb), in the series from
+# authalic to geodetic latitude.
+FROM_AUTHALIC = (
+    (1 / 3, 31 / 180, 517 / 5040, 120389 / 1814400),
+    (0, 23 / 360, 251 / 3780, 102287 / 1814400),
+    (0, 0, 761 / 45360, 47561 / 1814400),
+    (0, 0, 0, 6059 / 1209600),
+)
+_AUTHALIC_SERIES = [
+    sum(factor * _E2**power for power, factor in enumerate(row, start=1)) for row in FROM_AUTHALIC
+]
+
+
+def albers_cone(
+    first: float,
+    second: float,
+    origin: float,
+    axis: float = SEMI_MAJOR_M,
+    flattening: float = FLATTENING,
+) -> tuple[float, float, float]:
+    """For two standard parallels: the constants n and C, and the way from the origin to the apex."""
+    e2 = flattening * (2 - flattening)
+    if first == second:
+        n = math.sin(math.radians(first))
+    else:
+        n = (_m_squared(first, e2) - _m_squared(second, e2)) / (_q(second, e2) - _q(first, e2))
+    c = _m_squared(first, e2) + n * _q(first, e2)
+    return n, c, axis * math.sqrt(c - n * _q(origin, e2)) / n
+
+
+def lambert_cone(
+    first: float,
+    second: float,
+    origin: float,
+    axis: float = SEMI_MAJOR_M,
+    flattening: float = FLATTENING,
+) -> tuple[float, float, float]:
+    """Like ``albers_cone``. The second constant is the way from the equator to the apex."""
+    e2 = flattening * (2 - flattening)
+    if first == second:
+        n = math.sin(math.radians(first))
+    else:
+        narrowing = math.log(_m_squared(first, e2) / _m_squared(second, e2)) / 2
+        n = narrowing / (_isometric(second, e2) - _isometric(first, e2))
+    c = axis * math.sqrt(_m_squared(first, e2)) * math.exp(n * _isometric(first, e2)) / n
+    return n, c, c * math.exp(-n * _isometric(origin, e2))
+
+
+def _q(latitude: float, e2: float = _E2) -> float:
+    sine, e = math.sin(math.radians(latitude)), math.sqrt(e2)
+    return (1 - e2) * (sine / (1 - e2 * sine**2) + (math.atanh(e * sine) / e if e else sine))
+
+
+def _m_squared(latitude: float, e2: float) -> float:
+    angle = math.radians(latitude)
+    return math.cos(angle) ** 2 / (1 - e2 * math.sin(angle) ** 2)
 
-def _q(latitude: float) -> float:
-    sine = math.sin(math.radians(latitude))
-    return (1 - _E2) * (sine / (1 - _E2 * sine**2) + math.atanh(_E * sine) / _E)
 
-
-def _m_squared(latitude: float) -> float:
-    angle = math.radians(latitude)
-    return math.cos(angle) ** 2 / (1 - _E2 * math.sin(angle) ** 2)
+def _isometric(latitude: float, e2: float) -> float:
+    angle, e = math.radians(max(-90.0, min(latitude, 90.0))), math.sqrt(e2)
+    return math.asinh(math.tan(angle)) - e * math.atanh(e * math.sin(angle))
 
 
 @dataclass(frozen=True)
@@ -71,14 +120,17 @@ class Albers:
     @cached_property
     def _cone(self) -> tuple[float, float, float]:
         """The constants n and C, and the northing of the cone's apex."""
-        first, second = self.first_parallel, self.second_parallel
-        if first == second:
-            n = math.sin(math.radians(first))
-        else:
-            n = (_m_squared(first) - _m_squared(second)) / (_q(second) - _q(first))
-        c = _m_squared(first) + n * _q(first)
-        rho0 = SEMI_MAJOR_M * math.sqrt(c - n * _q(self.origin_latitude)) / n
-        return n, c, rho0 + self.false_northing
+        n, c, to_apex = albers_cone(self.first_parallel, self.second_parallel, self.origin_latitude)
+        return n, c, to_apex + self.false_northing
+
+    @property
+    def definition(self) -> str:
+        """Its well-known text, of version 1."""
+        names = """standard_parallel_1 standard_parallel_2 latitude_of_center longitude_of_center
+            false_easting false_northing""".split()
+        listed = (f'PARAMETER["{name}",{value}]' for name, value in zip(names, astuple(self)))
+        projection = 'PROJECTION["Albers_Conic_Equal_Area"]'
+        return f'PROJCS["Albers",{WGS84_DEFINITION},{projection},{",".join(listed)},UNIT["metre",1]]'
 
     def project(self, lon: str, lat: str) -> tuple[str, str]:
         """Easting and northing in metres."""
@@ -115,6 +167,57 @@ class Albers:
         return wrap_longitude(lon), f"degrees({authalic} + {series})"
 
 
+@dataclass(frozen=True)
+class Lambert:
+    """The Lambert conformal conic projection of WGS84 (Snyder, chapter 15), to deliver layers in.
+
+    The false origin is in metres, and coordinates are in units of ``unit_m``.
+    """
+
+    first_parallel: float
+    second_parallel: float
+    origin_latitude: float
+    central_meridian: float
+    false_easting: float = 0.0
+    false_northing: float = 0.0
+    unit_m: float = 1.0
+
+    def project(self, lon: str, lat: str) -> tuple[str, str]:
+        """Easting and northing."""
+        n, c, to_apex = lambert_cone(self.first_parallel, self.second_parallel, self.origin_latitude)
+        angle, e, unit = f"radians({lat})", double(_E), double(self.unit_m)
+        isometric = f"(asinh(tan({angle})) - {e} * atanh({e} * sin({angle})))"
+        rho = f"{double(c)} * exp({double(-n)} * {isometric})"
+        turn = wrap_longitude(f"({lon} - {double(self.central_meridian)})")
+        theta = f"{double(n)} * radians({turn})"
+        return (
+            f"(({double(self.false_easting)} + {rho} * sin({theta})) / {unit})",
+            f"(({double(self.false_northing + to_apex)} - {rho} * cos({theta})) / {unit})",
+        )
+
+    @property
+    def definition(self) -> str:
+        """Its well-known text, of version 2."""
+        degree, metre = 'ANGLEUNIT["degree",0.0174532925199433]', 'LENGTHUNIT["metre",1]'
+        units = {
+            "Latitude of 1st standard parallel": degree,
+            "Latitude of 2nd standard parallel": degree,
+            "Latitude of false origin": degree,
+            "Longitude of false origin": degree,
+            "Easting at false origin": metre,
+            "Northing at false origin": metre,
+        }
+        listed = (f'PARAMETER["{n}",{value},{units[n]}]' for n, value in zip(units, astuple(self)))
+        unit_name = {1: "metre", 0.3048: "foot"}.get(self.unit_m, "grid unit")
+        return (
+            'PROJCRS["Lambert",BASEGEOGCRS["WGS 84",DATUM["World Geodetic System 1984",'
+            f'ELLIPSOID["WGS 84",6378137,298.257223563,{metre}]],PRIMEM["Greenwich",0,{degree}],'
+            'ID["EPSG",4326]],CONVERSION["Lambert",METHOD["Lambert Conic Conformal (2SP)"],'
+            f'{",".join(listed)}],CS[Cartesian,2],AXIS["easting (X)",east,ORDER[1]],'
+            f'AXIS["northing (Y)",north,ORDER[2]],LENGTHUNIT["{unit_name}",{self.unit_m}]]'
+        )
+
+
 Crs = Geographic | WebMercator | Albers
 
 PLANE = Albers()

@@ -7,7 +7,7 @@ C. F. F. Karney (2011); they are right to well under a millimetre within a few z
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from footreach.functions.crs import FLATTENING, SEMI_MAJOR_M
+from footreach.functions.crs import FLATTENING, FROM_AUTHALIC, SEMI_MAJOR_M
 from footreach.functions.sql import double
 
 # Row j holds the factors of n, n^2, n^3 and n^4 in the coefficient of sin(2jx), where n is the
@@ -73,6 +73,18 @@ class Ellipsoid:
     def geodetic_latitude(self, conformal: str) -> str:
         return f"{conformal} + {self._series(_TO_GEODETIC, f'sin({{0}} * {conformal})')}"
 
+    def authalic_latitude(self, q: str) -> str:
+        """For Snyder's measure q of the area from the equator. It is NaN beyond the poles."""
+        squared, e = self._eccentricity_squared, f"sqrt({self._eccentricity_squared})"
+        sine = f"{q} / (1D + (1D - {squared}) * nvl(try_divide(atanh({e}), {e}), 1D))"
+        # Rounding may carry a pole itself a little too far.
+        return f"asin(if(abs({sine}) BETWEEN 1 AND 1.000000000001D, signum({q}), {sine}))"
+
+    def from_authalic(self, authalic: str) -> str:
+        """The geodetic latitude."""
+        series = self._series(FROM_AUTHALIC, f"sin({{0}} * {authalic})", self._eccentricity_squared)
+        return f"{authalic} + {series}"
+
     def to_map(self, north: str, east: str) -> tuple[str, str]:
         """From the Transverse Mercator of the conformal sphere to that of the ellipsoid."""
         return self._bent(_TO_MAP, "+", north, east)
@@ -94,12 +106,12 @@ class Ellipsoid:
         across = self._series(table, f"cos({{0}} * {north}) * sinh({{0}} * {east})")
         return f"({north} {sign} {along})", f"({east} {sign} {across})"
 
-    def _series(self, table: Sequence, wave: str) -> str:
-        terms = []
+    def _series(self, table: Sequence, wave: str, variable: str | None = None) -> str:
+        terms, variable = [], variable or self._third_flattening
         for order, factors in enumerate(table, start=1):
             coefficient = "0D"
             for factor in reversed(factors):
-                coefficient = f"{self._third_flattening} * ({double(factor)} + {coefficient})"
+                coefficient = f"{variable} * ({double(factor)} + {coefficient})"
             terms.append(f"{coefficient} * {wave.format(2 * order)}")
         return f"({' + '.join(terms)})"
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from footreach.kernels.arrays import concatenated_ranges, sorted_distinct
+from footreach.kernels.guide import Guide
 
 UNREACHED = complex(np.inf, np.inf)
 
@@ -20,6 +21,8 @@ UNREACHED = complex(np.inf, np.inf)
 _BLOCK_LABELS = 1 << 20
 _STEPS_BETWEEN_LIMITS = 8
 _STRIDE_IN_ARCS = 0.7
+# A label that heads for its goal keeps its estimate, so a guided horizon may rise far more slowly.
+_GUIDED_PACE = 0.05
 
 
 class Legs(NamedTuple):
@@ -63,8 +66,8 @@ class Goals(NamedTuple):
 class Block(NamedTuple):
     """The finished searches of consecutive sources; valid until the next block is asked for.
 
-    ``labels`` has a row per source, exact up to that source's weight in ``limit``. ``touched``
-    lists the flat positions of the labels that are set, with repeats.
+    ``labels`` has a row per source, exact up to that source's weight in ``limit``, less what a
+    guide says remains. ``touched`` lists the flat positions of the labels that are set, with repeats.
     """
 
     sources: slice
@@ -115,13 +118,20 @@ class Digraph:
         return np.divmod(np.concatenate(keys), self.size)
 
     def search(
-        self, sources: int, seeds: Seeds, goals: Goals, floor: np.ndarray | None = None
+        self,
+        sources: int,
+        seeds: Seeds,
+        goals: Goals,
+        floor: np.ndarray | None = None,
+        guide: Guide | None = None,
     ) -> Iterator[Block]:
         """Search from each source on its own, until its goals cannot get any cheaper.
 
         ``floor`` may give each vertex's least weight from any of the sources. A source's excess
         over it never shrinks along a route, so labels with more excess than all of the source's
         goals are not extended either. The goals must then be reachable, and only theirs are exact.
+
+        With a ``guide``, a label counts as its weight plus the least that remains to a goal.
         """
         rows = max(1, min(sources, _BLOCK_LABELS // max(self.size, 1)))
         labels = np.full(rows * self.size, UNREACHED)
@@ -134,7 +144,8 @@ class Digraph:
             table = labels.reshape(rows, self.size)[: span.stop - start]
             seed_keys = (seeds.source[own_seeds] - start) * self.size + seeds.vertex[own_seeds]
             frontier = _improve(labels, seed_keys, seeds.cost[own_seeds])
-            keys = np.concatenate([frontier, *self._frontiers(table, frontier, wanted, floor)])
+            changed = self._frontiers(table, frontier, wanted, floor, guide and guide.of(span))
+            keys = np.concatenate([frontier, *changed])
             cost = least(labels.take(wanted.source * self.size + legs.vertex) + legs.cost)
             limit = _greatest(np.minimum(cost.real, wanted.cap), wanted.source, len(table))
             yield Block(span, own_seeds, own_goals, table, limit, keys, cost)
@@ -149,7 +160,12 @@ class Digraph:
         return _STRIDE_IN_ARCS * weights[weights <= np.quantile(weights, 0.9)].mean()
 
     def _frontiers(
-        self, table: np.ndarray, frontier: np.ndarray, goals: Goals, floor: np.ndarray | None
+        self,
+        table: np.ndarray,
+        frontier: np.ndarray,
+        goals: Goals,
+        floor: np.ndarray | None,
+        guide: Guide | None,
     ) -> Iterator[np.ndarray]:
         """Extend a block's labels arc by arc, but not beyond what could still improve a goal.
 
@@ -162,21 +178,28 @@ class Digraph:
             if not len(frontier):
                 return
             row, weight = frontier // self.size, labels.take(frontier).real
-            if step % _STEPS_BETWEEN_LIMITS == 0:
-                # A goal that is lighter than its source's whole frontier is settled for good.
+            vertex, updates_limits = frontier - row * self.size, step % _STEPS_BETWEEN_LIMITS == 0
+            estimate = weight + guide.remaining(row, vertex) if guide else weight
+            if updates_limits or guide:
                 lightest = np.full(sources, np.inf)
-                np.minimum.at(lightest, row, weight)
+                np.minimum.at(lightest, row, estimate)
+            if updates_limits:
+                # A goal that is lighter than its source's whole frontier is settled for good.
                 at_legs = labels.take(goals.source * self.size + goals.legs.vertex).real
                 best = np.minimum(least(at_legs + goals.legs.cost.real), goals.cap)
                 pending = np.flatnonzero(best >= lightest.take(goals.source))
                 goals = Goals(goals.source[pending], goals.legs.of(pending), best[pending])
                 limit = _greatest(goals.cap, goals.source, sources)
                 excess = None if floor is None else _excess_limits(goals, floor, sources)
-            vertex, within = frontier - row * self.size, weight <= limit.take(row)
+            within = estimate <= limit.take(row)
             if excess is not None:
                 within &= weight - floor.take(vertex) <= excess.take(row)
-            horizon = max(horizon, weight.min()) + self._stride
-            is_due = within & (weight <= horizon)
+            if guide:
+                horizon = np.maximum(horizon + _GUIDED_PACE * self._stride, lightest + self._stride)
+                is_due = within & (estimate <= horizon.take(row))
+            else:
+                horizon = max(horizon, weight.min()) + self._stride
+                is_due = within & (weight <= horizon)
             improved = self._relax(labels, frontier[is_due], vertex[is_due])
             frontier = sorted_distinct(np.concatenate([improved, frontier[within ^ is_due]]))
             yield improved

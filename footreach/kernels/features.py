@@ -1,19 +1,27 @@
 """The features of one GeoPackage or GeoJSON file, and GeoPackage geometry blobs."""
 
-import base64
-import datetime
 import json
 import math
 import re
 import sqlite3
 import struct
-from collections.abc import Iterator
-from contextlib import closing, suppress
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
+from itertools import batched, chain
 from pathlib import Path
 from typing import Any, NamedTuple
 
-DECODING_ERRORS = (ValueError, LookupError, TypeError, RecursionError, sqlite3.Error, struct.error)
+DECODING_ERRORS = (
+    ValueError,
+    LookupError,
+    TypeError,
+    RecursionError,
+    FileNotFoundError,
+    sqlite3.Error,
+    struct.error,
+)
+CHUNK_ROWS = 2048
 
 # Well-known binary codes of the geometry types that can be written.
 GEOMETRY_CODES = {"POINT": 1, "LINESTRING": 2, "POLYGON": 3, "MULTIPOLYGON": 6}
@@ -21,7 +29,7 @@ GEOMETRY_CODES = {"POINT": 1, "LINESTRING": 2, "POLYGON": 3, "MULTIPOLYGON": 6}
 _ENVELOPE_BYTES = (0, 32, 48, 48, 64)
 _EMPTY_FLAG = 0x10
 
-# Spark types for GeoPackage column types and for JSON values; anything else is read as text.
+# Spark types for GeoPackage column types; anything else is read as text.
 _COLUMN_TYPES = {
     "BOOLEAN": "boolean",
     "TINYINT": "int",
@@ -36,115 +44,111 @@ _COLUMN_TYPES = {
     "DATE": "date",
     "DATETIME": "timestamp",
 }
-_VALUE_TYPES = {bool: "boolean", float: "double", bytes: "binary"}
-_INTEGER_RANGES = {"boolean": range(2), "int": range(-(2**31), 2**31)}
-_ISO_MOMENT = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[-+]\d\d:\d\d)?)?")
+_ESCAPED_SURROGATE = re.compile(r"\\u[dD][89a-fA-F]")
 
-_ENCODER = json.JSONEncoder(allow_nan=False, default=lambda blob: base64.b64encode(blob).decode())
+# The shape is 'point', with its x and y, 'other' or, for a null or empty geometry, None.
+Geometry = tuple[str | None, float | None, float | None]
 
 
-class Feature(NamedTuple):
-    """``shape`` is 'point', 'other' or, for a null or empty geometry, None."""
-
-    fid: int
-    srs_id: int | None
-    shape: str | None
-    x: float | None
-    y: float | None
-    properties: str
+class Description(NamedTuple):
+    """What a reader yields first: the coordinate system, and the attributes' declared Spark types.
 
+    ``skipped_tables`` are the feature tables that were passed over because none was named.
+    """
 
-class Attribute(NamedTuple):
-    """A column that a file has, with its place among them and its Spark type."""
+    srs_id: int | None
+    types: Mapping[str, str]
+    definition: str | None = None
+    skipped_tables: Sequence[str] = ()
 
-    attribute: str
-    place: int
-    data_type: str
 
+class Chunk(NamedTuple):
+    """What a reader yields after that: some features, with their ``values`` by attribute."""
 
-class Definition(NamedTuple):
-    """The well-known text of a file's coordinate system."""
+    fids: Sequence[int]
+    geometries: Sequence[Geometry]
+    values: Mapping[str, Sequence]
 
-    definition: str
 
+class Selection(NamedTuple):
+    """The row ids to read. A reader may also skip rows that fail an (attribute, sign, value)."""
 
-class SkippedTable(NamedTuple):
-    """A feature table that was passed over because none was named and it is not the first."""
+    first_fid: int = -(2**63)
+    last_fid: int = 2**63 - 1
+    conditions: tuple[tuple[str, str, str | float], ...] = ()
 
-    skipped_table: str
+    def within(self, first: int | None, last: int | None) -> "Selection":
+        return self._replace(
+            first_fid=self.first_fid if first is None else max(self.first_fid, first),
+            last_fid=self.last_fid if last is None else min(self.last_fid, last),
+        )
 
 
-Record = Attribute | Definition | Feature | SkippedTable
+EVERYTHING = Selection()
 
 
 def read_geopackage(
-    file: bytes | Path, table: str | None, piece: int, pieces: int
-) -> Iterator[Record]:
-    """The named or else the first feature table, or one of ``pieces`` ranges of its row ids."""
+    file: bytes | Path, table: str | None, selection: Selection
+) -> Iterator[Description | Chunk]:
+    """The selected rows of the named or else the first feature table."""
     with closing(_open_database(file)) as database:
-        database.execute("PRAGMA trusted_schema = OFF")
-        listed = database.execute(
-            """SELECT table_name, column_name, coalesce(c.srs_id, g.srs_id)
-            FROM gpkg_contents c JOIN gpkg_geometry_columns g USING (table_name)
-            WHERE data_type = 'features' ORDER BY c.rowid"""
-        )
-        layers = {name: details for name, *details in listed}
-        is_named, table = table is not None, table or next(iter(layers), "")
-        if table not in layers:
-            raise ValueError(f"the GeoPackage has no feature table {table}".rstrip())
-        geometry, srs_id = layers.pop(table)
-        if piece == 0:
-            yield from map(SkippedTable, () if is_named else layers)
-            yield from _definitions(database, srs_id)
+        table, geometry, srs_id, skipped = _feature_table(database, table)
         columns = database.execute(
             "SELECT name, type FROM pragma_table_info(?) WHERE NOT pk AND lower(name) != lower(?)",
             (table, geometry),
         ).fetchall()
-        types = {
-            name: _COLUMN_TYPES.get(kind.upper().split("(")[0], "string") for name, kind in columns
-        }
-        seen = [{data_type} for data_type in types.values()]
-        for place, (name, data_type) in enumerate(types.items()):
-            yield Attribute(name, place, data_type)
-
-        table = sqlite_name(table)
-        bounds = f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})"
-        first, last = (bound or 0 for bound in database.execute(bounds).fetchone())
-        low, high = (first + (last - first + 1) * n // pieces for n in (piece, piece + 1))
+        types = {name: declared_type(kind) for name, kind in columns}
+        yield Description(int(srs_id), types, _definition(database, srs_id), skipped)
+
+        tests, bound = ["rowid BETWEEN ? AND ?"], [selection.first_fid, selection.last_fid]
+        for name, sign, value in selection.conditions:
+            # SQLite lets any column hold any value. Those of another kind are left for Spark.
+            column = f"+{sqlite_name(name)}" if name in types else "NULL"
+            kinds = "'text'" if isinstance(value, str) else "'integer', 'real'"
+            is_other = f"typeof({column}) NOT IN ('null', {kinds})"
+            tests.append(f"({is_other} OR {column} {sign} ? COLLATE BINARY)")
+            bound.append(value)
         selected = ", ".join(map(sqlite_name, [geometry, *types]))
-        query = f"SELECT rowid, {selected} FROM {table} WHERE rowid BETWEEN ? AND ?"
-        for fid, blob, *values in database.execute(query, (low, high - 1)):
-            # SQLite lets any column hold any value.
-            for place, (name, declared) in enumerate(types.items()):
-                if (data_type := _type_of(values[place], declared)) not in seen[place]:
-                    seen[place].add(data_type)
-                    yield Attribute(name, place, data_type)
-            properties = _to_json(dict(zip(types, values, strict=True)))
-            yield Feature(fid, int(srs_id), *decode_geometry(blob), properties)
-
-
-def read_geojson(content: bytes) -> Iterator[Record]:
-    """The features of a FeatureCollection, numbered from 1."""
-    match json.loads(content.decode("utf-8-sig")):
+        query = f"SELECT rowid, {selected} FROM {sqlite_name(table)} WHERE {' AND '.join(tests)}"
+        for rows in batched(database.execute(query, bound), CHUNK_ROWS):
+            fids, blobs, *values = zip(*rows, strict=True)
+            yield Chunk(fids, list(map(decode_geometry, blobs)), dict(zip(types, values, strict=True)))
+
+
+def declared_type(column_type: str) -> str:
+    """The Spark type for the type of a GeoPackage column."""
+    return _COLUMN_TYPES.get(column_type.upper().split("(")[0], "string")
+
+
+def fid_bounds(file: bytes | Path, table: str | None) -> tuple[int, int]:
+    """The least and the greatest row id of a GeoPackage's feature table."""
+    with closing(_open_database(file)) as database:
+        table = sqlite_name(_feature_table(database, table)[0])
+        bounds = (database.execute(f"SELECT {end}(rowid) FROM {table}") for end in ("min", "max"))
+        first, last = (cursor.fetchone()[0] or 0 for cursor in bounds)
+        return first, last
+
+
+def read_geojson(content: bytes, selection: Selection) -> Iterator[Description | Chunk]:
+    """The selected features of a FeatureCollection, numbered from 1."""
+    match _parse_json(content.decode("utf-8-sig")):
         case {"type": "FeatureCollection", "features": list(features)}:
-            pass
+            return _json_features(features, 1, selection)
         case _:
             raise ValueError("the JSON text is no FeatureCollection")
-    seen = set()
-    for fid, feature in enumerate(features, start=1):
-        properties = feature.get("properties") if isinstance(feature, dict) else False
-        if not isinstance(properties, dict | None):
-            raise ValueError(f"entry {fid} is no feature")
-        for place, (name, value) in enumerate((properties or {}).items()):
-            if (name, data_type := _type_of(value)) not in seen:
-                seen.add((name, data_type))
-                yield Attribute(name, place, data_type)
-        yield Feature(
-            fid, None, *_json_geometry(feature.get("geometry")), _to_json(properties or {})
-        )
 
 
-def decode_geometry(blob: bytes | None) -> tuple[str | None, float | None, float | None]:
+def read_geojson_range(
+    content: bytes, first_fid: int, last_fid: int | None, selection: Selection
+) -> Iterator[Description | Chunk]:
+    """Like ``read_geojson``, for the text of some consecutive features."""
+    features = _parse_json(f"[{content.decode()}]")
+    if last_fid is not None and len(features) != last_fid - first_fid + 1:
+        raise ValueError(f"entry {last_fid} is missing")
+    return _json_features(features, first_fid, selection)
+
+
+def decode_geometry(blob: bytes | None) -> Geometry:
     """The shape of a GeoPackage geometry and, for a point, its x and y."""
     if not blob:
         return None, None, None
@@ -179,28 +183,28 @@ def sqlite_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _type_of(value: Any, declared: str = "void") -> str:
-    """The declared type if it holds the value without loss, or else one that does."""
-    if value is None:
-        return declared
-    if type(value) is int:
-        if value in _INTEGER_RANGES.get(declared, ()):
-            return declared
-        return "bigint" if -(2**63) <= value < 2**63 else "string"
-    if type(value) is str and declared in ("date", "timestamp") and _ISO_MOMENT.fullmatch(value):
-        with suppress(ValueError):
-            (datetime.date if declared == "date" else datetime.datetime).fromisoformat(value)
-            return declared
-    return _VALUE_TYPES.get(type(value), "string")
-
-
-def _definitions(database: sqlite3.Connection, srs_id: int) -> list[Definition]:
-    """None or one. A file without the table of systems can still be read by its srs id."""
-    query = "SELECT CAST(definition AS TEXT) FROM gpkg_spatial_ref_sys WHERE srs_id = ? LIMIT 1"
+def _feature_table(database: sqlite3.Connection, name: str | None) -> tuple[str, str, int, list[str]]:
+    """The table to read, its geometry column and srs id, and the tables that are passed over."""
+    database.execute("PRAGMA trusted_schema = OFF")
+    listed = database.execute(
+        """SELECT table_name, column_name, coalesce(c.srs_id, g.srs_id)
+        FROM gpkg_contents c JOIN gpkg_geometry_columns g USING (table_name)
+        WHERE data_type = 'features' ORDER BY c.rowid"""
+    )
+    layers = {table: details for table, *details in listed}
+    table = name or next(iter(layers), "")
+    if table not in layers:
+        raise ValueError(f"the GeoPackage has no feature table {table}".rstrip())
+    return table, *layers.pop(table), [] if name else list(layers)
+
+
+def _definition(database: sqlite3.Connection, srs_id: int) -> str | None:
+    """A file without the table of systems can still be read by its srs id."""
+    query = "SELECT min(CAST(definition AS TEXT)) FROM gpkg_spatial_ref_sys WHERE srs_id = ?"
     try:
-        return [Definition(*row) for row in database.execute(query, (srs_id,))]
+        return database.execute(query, (srs_id,)).fetchone()[0]
     except sqlite3.OperationalError:
-        return []
+        return None
 
 
 def _open_database(file: bytes | Path) -> sqlite3.Connection:
@@ -220,13 +224,30 @@ def _open_database(file: bytes | Path) -> sqlite3.Connection:
     return database
 
 
-def _to_json(attributes: dict[str, Any]) -> str:
-    """JSON has no infinite numbers, so they travel as text, which Spark casts back."""
-    try:
-        return _ENCODER.encode(attributes)
-    except ValueError:
-        numbers = {name: str(value) for name, value in attributes.items() if type(value) is float}
-        return json.dumps(attributes | numbers, default=_ENCODER.default)
+def _parse_json(text: str) -> Any:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot; that becomes '?'."""
+    parsed = json.loads(text)
+    if _ESCAPED_SURROGATE.search(text):
+        return json.loads(json.dumps(parsed, ensure_ascii=False).encode(errors="replace"))
+    return parsed
+
+
+def _json_features(
+    features: list, first_fid: int, selection: Selection
+) -> Iterator[Description | Chunk]:
+    yield Description(None, {})
+    wanted = selection.within(first_fid, first_fid + len(features) - 1)
+    for fids in batched(range(wanted.first_fid, wanted.last_fid + 1), CHUNK_ROWS):
+        geometries, values = [], defaultdict(([None] * len(fids)).copy)
+        for row, fid in enumerate(fids):
+            feature = features[fid - first_fid]
+            properties = feature.get("properties") if isinstance(feature, dict) else False
+            if not isinstance(properties, dict | None):
+                raise ValueError(f"entry {fid} is no feature")
+            geometries.append(_json_geometry(feature.get("geometry")))
+            for name, value in (properties or {}).items():
+                values[name][row] = value
+        yield Chunk(fids, geometries, values)
 
 
 def _well_known(geometry_type: str, coordinates: list) -> bytes:
@@ -246,7 +267,7 @@ def _positions(positions: list) -> bytes:
     return struct.pack(f"<I{2 * len(positions)}d", len(positions), *chain.from_iterable(positions))
 
 
-def _json_geometry(geometry: Any) -> tuple[str | None, float | None, float | None]:
+def _json_geometry(geometry: Any) -> Geometry:
     match geometry:
         case None | {"coordinates": None | []} | {"geometries": []}:
             return None, None, None

@@ -22,6 +22,7 @@ from footreach.kernels.digraph import (
     join_chains,
     least,
 )
+from footreach.kernels.guide import FAR_MS, Guide, as_marks
 
 # Up to this many labels, searching a whole window costs less than finding out what to skip.
 _CHEAP_SEARCH_LABELS = 10_000
@@ -87,6 +88,14 @@ class Window:
         """The numbers of named vertices in this window."""
         return pc.index_in(names, self.names).fill_null(if_absent).to_numpy().astype(np.int64)
 
+    def marks(self, links: pa.Table, count: int) -> np.ndarray:
+        """The marks of each vertex. The two extra ones get marks that promise nothing."""
+        marks = np.empty((self.size, count))
+        for end in ("tail", "head"):
+            marks[self.vertices(links[end], self.exit)] = as_marks(links[f"{end}_marks"], count)
+        marks[self.exit :] = FAR_MS
+        return marks
+
     def legs(self, column: pa.ChunkedArray, if_absent: int) -> Legs:
         """Read a column that lists two legs per point."""
         flat = column.combine_chunks().flatten()
@@ -114,7 +123,8 @@ class Window:
 class Ends:
     """Origins and destinations in a window. A trip is one index of each, ordered by origin.
 
-    Costs need only the junctions of the window; tracing a route needs ``every_vertex``.
+    Costs need only the junctions of the window; tracing a route needs ``every_vertex``. If the
+    links have ``mark_count`` marks, searches head for their destinations.
     """
 
     def __init__(
@@ -123,11 +133,13 @@ class Ends:
         departures: pa.ChunkedArray,
         arrivals: pa.ChunkedArray,
         every_vertex: bool = False,
+        mark_count: int = 0,
     ):
         legs = (column.combine_chunks().flatten() for column in (departures, arrivals))
         needed = pa.concat_arrays([flat.field("vertex") for flat in legs])
         self.window = window = Window(links, None if every_vertex else needed)
         self.origins = len(departures)
+        self._marks = window.marks(links, mark_count) if mark_count else None
         self.departures = window.legs(departures, window.exit)
         self.arrivals = window.legs(arrivals, window.entry)
         to_border = window.backwards.flood(np.array([window.exit]), np.zeros(1))
@@ -146,7 +158,7 @@ class Ends:
             wanted, floor = self._connected(origin, destination), self._floor
         arrivals = self.arrivals.of(destination[wanted])
         cost[wanted] = _least_costs(
-            self.window.graph, self.departures, origin[wanted], arrivals, floor
+            self.window.graph, self.departures, origin[wanted], arrivals, floor, self._marks
         )
         return cost, cost <= self.detour_bound(origin, destination)
 
@@ -189,11 +201,15 @@ def _least_costs(
     origin: np.ndarray,
     arrivals: Legs,
     floor: np.ndarray | None = None,
+    marks: np.ndarray | None = None,
 ) -> np.ndarray:
     """The cost of trips, given as an ascending index into ``departures`` and their own arrivals."""
     is_first = np.diff(origin, prepend=-1) > 0
     seeds, cost = Seeds.from_legs(departures.of(origin[is_first])), np.empty(len(origin), complex)
     goals = Goals(is_first.cumsum() - 1, arrivals, np.full(len(origin), np.inf))
-    for block in graph.search(is_first.sum(), seeds, goals, floor):
+    sources, guide = is_first.sum(), None
+    if marks is not None:
+        guide = Guide.towards(marks, least(marks[arrivals.vertex]), goals.source, sources)
+    for block in graph.search(sources, seeds, goals, floor, guide):
         cost[block.goals] = block.goal_cost
     return cost

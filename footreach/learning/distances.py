@@ -57,6 +57,8 @@ def learn_walk_distance(catchments: Catchments) -> Fit:
 
 def predict_walk_distance(model: PipelineModel | None, catchments: Catchments) -> DataFrame:
     """The ``predicted`` distance of each pair of ``pair_catchments``, without any routing."""
+    if catchments.shape.is_on_sphere:
+        raise ValueError("the model's features need a network on a plane")
     pairs = radius_join(catchments.origins, catchments.destinations, catchments.shape.radius)
     described = pairs.toDF("origin", "destination", "straight_m").selectExpr(*_PAIR_COLUMNS)
     return _with_prediction(model, described).select("stop_id", "house_id", "predicted")

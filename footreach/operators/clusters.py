@@ -14,7 +14,8 @@ from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.sql import double
 from footreach.operators.components import connected_components
-from footreach.operators.frames import aggregate, attach, salted_join, with_position
+from footreach.operators.frames import aggregate, attach, with_position
+from footreach.operators.joins import Side, salted_join
 from footreach.operators.network import Network
 from footreach.operators.routing import DEFAULT_TILING, Catchments, Shape, Tiling, snap_catchments
 from footreach.operators.spatial import (
@@ -58,7 +59,8 @@ def cluster_stops(
     seekers = spots.selectExpr("x", "y", "cell AS home", near)
     seekers = in_cells(seekers, box_around("x", "y", double(link)), size).where("cell >= home")
     touches = planar.in_buffer("x2 - x", "y2 - y", link, BUFFER_SIDES)
-    links = salted_join(seekers, spots.toDF("x2", "y2", "cell"), "cell", (), touches, "left_semi")
+    sides = (Side(rows, is_view=True) for rows in (seekers, spots.toDF("x2", "y2", "cell")))
+    links = salted_join(*sides, "cell", (), touches, "left_semi")
     groups = connected_components(links.selectExpr("home AS u", "cell AS v", "near").distinct())
     placed = project(stops.select("stop_id", "lon", "lat"), plane).selectExpr("*", cell)
     grouped = attach(placed, groups.toDF("cell", "component"), ["cell"])
@@ -78,7 +80,7 @@ def catchment_houses(
     located = houses.selectExpr("*", f"{planar.cell_of('x', 'y', size)} AS cell")
     is_near = f"""{planar.in_buffer("x - _x", "y - _y", size)}
         AND {planar.near_buffer("x - _x", "y - _y", buffer, BUFFER_SIDES, reach)}"""
-    candidates = stage(attach(located, nearby, ["cell"], "inner"), "cluster-candidates")
+    candidates = attach(located, nearby, ["cell"], "inner")
     return salted_join(candidates, spots, "cell", ["cluster_id"], is_near, "left_semi").drop("cell")
 
 
@@ -148,7 +150,7 @@ def batched_catchments(
     houses: DataFrame, stops: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
 ) -> Catchments:
     """The clustered counterpart of ``walks.stop_catchments``."""
-    cut = partial(stop_batches, stops, houses, radius, plane=network.plane)
+    cut = partial(stop_batches, stops, houses, radius, plane=network.require_plane())
     batches, network = side_by_side(stops.sparkSession, cut, network.staged)
     alike = ["lon", "lat", "x", "y", "anchor_x", "anchor_y"]
     distinct = aggregate(batches, alike, "min(stop_id) AS stop_id")

@@ -1,23 +1,30 @@
-"""Transverse Mercator grids: into the UTM and Gauss-Krüger zones, and back from any such grid.
+"""Survey grids: into the UTM and Gauss-Krüger zones, and back from the grid that a file declares.
 
-All of it is column arithmetic without a shuffle, and every row may be in a grid of its own.
+Points are converted by column arithmetic without a shuffle, and every row may be in a grid of its own.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from footreach.functions.crs import FLATTENING, SEMI_MAJOR_M
+from footreach.functions.datums import DATUMS
 from footreach.functions.ellipsoid import WGS84, Ellipsoid
 from footreach.functions.geodesy import is_placed, quantize, wrap_longitude
 from footreach.functions.sql import double, literal, quoted
+from footreach.kernels.wkt import Grid, read_grid
 
 _ZONES = 60
 _ZONE_DEGREES = 6
 _DECIMALS = 7
-_NUMBER = r"\s*([-+0-9.eE]+)\s*"
+_GRID_TYPE = pa.struct(
+    dict.fromkeys(Grid._fields, pa.float64())
+    | {"method": pa.string(), "shift": pa.list_(pa.float64()), "datum": pa.int64()}
+)
 _XYZ = ("_x", "_y", "_z")
 
 
@@ -27,7 +34,8 @@ class ZoneGrid:
 
     ``to_wgs84`` is what the datum's geocentric coordinates lack, in metres. ``zone_easting`` is
     added to the false easting once per zone number. In files, zone z has the srs id
-    ``srs_base + z``, and 100 more south of the equator if it has a false northing there.
+    ``srs_base + z``, and 100 more south of the equator if it has a false northing there. With
+    a ``base_code``, definitions name that geographic system, and leave its shift implied.
     """
 
     name: str
@@ -40,6 +48,12 @@ class ZoneGrid:
     to_wgs84: tuple[float, float, float] = (0, 0, 0)
     zone_easting: float = 0
     southern_northing: float = 0
+    base_code: int | None = None
+
+    @property
+    def srs_ids(self) -> list[int]:
+        bases = [self.srs_base, *[self.srs_base + 100] * bool(self.southern_northing)]
+        return [base + zone for base in bases for zone in range(1, _ZONES + 1)]
 
     def definition(self, srs_id: int) -> str:
         """The well-known text of one zone."""
@@ -51,11 +65,12 @@ class ZoneGrid:
             "false_easting": 500_000 + zone * self.zone_easting,
             "false_northing": is_south * self.southern_northing,
         }
+        shift = "" if self.base_code else f",TOWGS84[{','.join(map(str, self.to_wgs84))},0,0,0,0]"
+        authority = f',AUTHORITY["EPSG","{self.base_code}"]' if self.base_code else ""
         return (
             f'PROJCS["{self.datum} / {self.name} zone {zone}",GEOGCS["{self.datum}",'
-            f'DATUM["{self.datum}",SPHEROID["{self.datum}",{self.axis},{1 / self.flattening:.12g}],'
-            f"TOWGS84[{','.join(map(str, self.to_wgs84))},0,0,0,0]],"
-            'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]],'
+            f'DATUM["{self.datum}",SPHEROID["{self.datum}",{self.axis},{1 / self.flattening:.12g}]'
+            f'{shift}],PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433]{authority}],'
             'PROJECTION["Transverse_Mercator"],'
             + "".join(f'PARAMETER["{name}",{value}],' for name, value in parameters.items())
             + 'UNIT["metre",1]]'
@@ -108,54 +123,44 @@ def to_zones(points: DataFrame, grid: ZoneGrid) -> DataFrame:
     )
 
 
-def declared_grid(definition: str) -> str:
-    """The parameters in the well-known text (version 1) of a Transverse Mercator grid.
+def with_grid(definitions: DataFrame) -> DataFrame:
+    """Add the ``grid`` that the well-known text in ``definition`` describes, for ``from_grid``.
 
-    The result is a struct for ``from_grid``, or null for any other system. It is null too for a
-    datum that neither states its shift to WGS84 nor has that ellipsoid, as its points would be
-    out by hundreds of metres.
+    It may be Transverse Mercator, Lambert conformal conic, Albers, Web Mercator or plain angles, in
+    any unit. The shift to WGS84 is the one that the text states, or else that of its datum in
+    ``DATUMS``. The grid is null for any other system. It is null too for an unknown datum on another
+    ellipsoid than that of WGS84, as its points would be out by hundreds of metres.
     """
 
-    def number(before: str) -> str:
-        pattern = literal(f"(?is){before}{_NUMBER}")
-        return f"try_cast(regexp_extract({definition}, {pattern}, 1) AS DOUBLE)"
-
-    def parameter(name: str) -> str:
-        return number(rf'PARAMETER\[\s*"{name}"\s*,')
-
-    named = r'\[\s*"[^"]*"\s*,'
-    axis, inverse = number(f"SPHEROID{named}"), number(f"SPHEROID{named}[^,]*,")
-    listed = f"regexp_extract({definition}, {literal(r'(?i)TOWGS84\[([^\]]*)')}, 1)"
-    shift = f"transform(split({listed} || ',0,0,0,0,0,0', ','), v -> nvl(try_cast(v AS DOUBLE), 0))"
-    is_known = f"""{definition} RLIKE {literal('(?i)"(Transverse_Mercator|Gauss_Kruger)"')}
-        AND ({listed} != '' OR {axis} = {double(SEMI_MAJOR_M)})"""
-    angle = number(f"UNIT{named}")
-    return f"""if({is_known}, struct(
-        {axis} AS axis,
-        nvl(try_divide(1D, {inverse}), 0D) AS flattening,
-        {shift} AS shift,
-        {angle} * {parameter("central_meridian")} + radians({number(f"PRIMEM{named}")}) AS meridian,
-        {angle} * nvl({parameter("latitude_of_origin")}, 0D) AS origin,
-        nvl({parameter("scale_factor")}, 1D) AS scale,
-        nvl({parameter("false_easting")}, 0D) AS easting,
-        nvl({parameter("false_northing")}, 0D) AS northing,
-        {number(f".*UNIT{named}")} AS unit), NULL)"""
+    @F.arrow_udf(from_arrow_type(_GRID_TYPE))
+    def parsed(texts: pa.Array) -> pa.Array:
+        return pa.array([read_grid(text or "") for text in texts.to_pylist()], _GRID_TYPE)
+
+    shifts = [[*map(float, datum.to_wgs84), *[0.0] * 7][:7] for datum in DATUMS.values()]
+    known = pa.table({"_datum": list(DATUMS), "_implied": shifts})
+    known, no_shift = definitions.sparkSession.createDataFrame(known), "array_repeat(0D, 7)"
+    assumed = f"if(_text.axis = {double(SEMI_MAJOR_M)} AND _text.flattening > 0, {no_shift}, NULL)"
+    is_wgs84 = f"""_text.method = 'geographic' AND _shift <=> {assumed} AND _text.meridian = 0
+        AND abs(degrees(_text.unit) - 1) < 1e-9D AS is_wgs84"""
+    fields = [f"_text.{name}" for name in Grid._fields if name not in ("shift", "datum")]
+    return (
+        definitions.withColumn("_text", parsed("definition"))
+        .join(F.broadcast(known), F.expr("_text.datum = _datum"), "left")
+        .selectExpr("*", f"coalesce(_text.shift, _implied, {assumed}) AS _shift")
+        .selectExpr(
+            *map(quoted, definitions.columns),
+            f"if(_shift IS NULL, NULL, struct({', '.join(fields)}, _shift shift, {is_wgs84})) grid",
+        )
+    )
 
 
 def from_grid(points: DataFrame) -> DataFrame:
-    """Where a point has a ``grid`` from ``declared_grid``, turn ``x`` and ``y`` into WGS84 degrees.
+    """Where a point has a ``grid`` other than WGS84 itself, turn ``x`` and ``y`` into its degrees.
 
     They are rounded to seven decimals, about a centimetre.
     """
     own = Ellipsoid("grid.axis", "grid.flattening")
-    rows = _let(points, ["_origin"], [f"atan({own.conformal_tangent('grid.origin')})"])
-    unit = f"try_divide(grid.unit, grid.scale * {own.rectifying_radius})"
-    north = f"(y - grid.northing) * {unit} + {own.to_map('_origin', '0D')[0]}"
-    rows = _let(rows, ("_north", "_east"), (north, f"(x - grid.easting) * {unit}"))
-    rows = _let(rows, ("_north", "_east"), own.from_map("_north", "_east"))
-    lon = "grid.meridian + atan2(sinh(_east), cos(_north))"
-    rows = _let(rows, ("_lon", "_lat"), (lon, "asin(sin(_north) / cosh(_east))"))
-    rows = _let(rows, ["_lat"], [own.geodetic_latitude("_lat")])
+    rows = _on_own_datum(points, own)
 
     # Grids carry no heights. The point is taken to lie on WGS84, which fixes one on its own datum.
     rows = _let(_let(rows, _XYZ, own.geocentric("_lon", "_lat")), _XYZ, _helmert())
@@ -163,10 +168,46 @@ def from_grid(points: DataFrame) -> DataFrame:
     rows = _let(_let(rows, _XYZ, own.geocentric("_lon", "_lat", "_height")), _XYZ, _helmert())
     rows = _let(rows, ("_lon", "_lat"), (f"degrees({angle})" for angle in WGS84.geodetic(*_XYZ)))
     lon, lat = wrap_longitude(quantize("_lon", _DECIMALS)), quantize("_lat", _DECIMALS)
-    rows = _let(rows, "xy", (f"if(grid IS NULL, x, {lon})", f"if(grid IS NULL, y, {lat})"))
+    rows = _let(rows, "xy", (f"if(NOT grid.is_wgs84, {lon}, x)", f"if(NOT grid.is_wgs84, {lat}, y)"))
     return rows.select(*map(quoted, points.columns))
 
 
+def _on_own_datum(points: DataFrame, own: Ellipsoid) -> DataFrame:
+    """Undo each row's projection, which gives ``_lon`` and ``_lat`` in radians."""
+
+    def by_method(**formulas: str) -> str:
+        return f"CASE grid.method {' '.join(f'WHEN {m!r} THEN {f}' for m, f in formulas.items())} END"
+
+    offsets = "x * grid.unit - grid.easting", "y * grid.unit - grid.northing"
+    constants = f"atan({own.conformal_tangent('grid.origin')})", f"grid.scale * {own.rectifying_radius}"
+    rows = _let(points, ("_dx", "_dy", "_origin", "_radius"), (*offsets, *constants))
+    north = f"_dy / _radius + {own.to_map('_origin', '0D')[0]}"
+    q = "(grid.c - pow(hypot(_dx, _dy) * grid.n / grid.axis / grid.scale, 2)) / grid.n"
+    rows = _let(rows, ("_north", "_east", "_q"), (north, "_dx / _radius", q))
+    rows = _let(rows, ("_north", "_east"), own.from_map("_north", "_east"))
+
+    around_apex = "atan2(signum(grid.n) * _dx, -signum(grid.n) * _dy) / grid.n"
+    turn = by_method(
+        mercator="atan2(sinh(_east), cos(_north))",
+        lambert=around_apex,
+        albers=around_apex,
+        web="_dx / grid.axis",
+        geographic="_dx",
+    )
+    on_sphere = by_method(
+        mercator="asin(sin(_north) / cosh(_east))",
+        lambert="atan(sinh(-ln(greatest(hypot(_dx, _dy) / abs(grid.c), 1e-300D)) / grid.n))",
+        albers=own.authalic_latitude("_q"),
+        web="atan(sinh(_dy / grid.axis))",
+        geographic="if(abs(degrees(_dy)) < 90.0000001D, _dy, NULL)",
+    )
+    rows = _let(rows, ("_lon", "_lat"), (f"grid.meridian + {turn}", on_sphere))
+    geodetic = f"""CASE
+        WHEN grid.method IN ('mercator', 'lambert') THEN {own.geodetic_latitude("_lat")}
+        WHEN grid.method = 'albers' THEN {own.from_authalic("_lat")} ELSE _lat END"""
+    return _let(rows, ["_lat"], [geodetic])
+
+
 def _helmert() -> list[str]:
     """The datum's shift in metres, turn in seconds of arc and stretch in parts per million."""
     turns = [f"radians(grid.shift[{3 + axis}] / 3600D)" for axis in range(3)]

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from footreach.functions import geodesy, planar
 from footreach.functions.sql import clamp, double
-from footreach.operators.frames import aggregate, salted_join
+from footreach.operators.frames import aggregate
+from footreach.operators.joins import Side, salted_join
 from footreach.sources.scratch import stage
 
 _LEAVES_PER_HALF_AXIS = 1 << 15
@@ -47,7 +48,8 @@ def nearest_candidates(
     """Join each point to a few items of its scope, among which its nearest is sure to be.
 
     ``box`` gives an item's west, south, east and north; the caller may measure to any spot in it.
-    The two inputs share only the scope columns. A point gets no row if its scope has no items.
+    The two inputs share only the scope columns, and the items are read more than once. A point
+    gets no row if its scope has no items.
     """
     west, south, east, north = box
     leaves = items.selectExpr(
@@ -61,8 +63,8 @@ def nearest_candidates(
         probes = _descend(probes, _discs(summary, shift, space, scope), space, scope)
     # Points that lie far out in one direction all end up in the same few leaves.
     in_leaf = "* EXCEPT (_column, _row)", f"{planar.cell_id('_column', '_row')} AS _leaf"
-    probes = stage(probes.selectExpr(*in_leaf), "probes")
-    return salted_join(probes, leaves.selectExpr(*in_leaf), "_leaf", scope).drop("_leaf")
+    items = Side(leaves.selectExpr(*in_leaf), is_view=True)
+    return salted_join(items, probes.selectExpr(*in_leaf), "_leaf", scope).drop("_leaf")
 
 
 def _leaf(coordinate: str, space: Space) -> str:

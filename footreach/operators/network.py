@@ -4,16 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import haversine_mm, is_placed
+from footreach.functions.sphere import Sphere
 from footreach.functions.sql import literal
 from footreach.operators import rules
-from footreach.operators.frames import aggregate, salted_join, union_all
+from footreach.operators.frames import aggregate, union_all
+from footreach.operators.joins import Side, salted_join
 from footreach.operators.profile import DEFAULT_PROFILE, Profile, Rule
-from footreach.sources.scratch import stage, stage_result
+from footreach.sources.clustering import write_clustered
+from footreach.sources.scratch import new_path, stage
 
 # What a segment inherits from its way under a profile.
 _RATES = (
@@ -21,8 +22,19 @@ _RATES = (
     *(f"{way}_{name}" for way in rules.DIRECTIONS for name in ("kmh", "restricted")),
     "factor",
 )
-# A clustered network is ordered by square cells of these sides, one grid within the other.
-_CLUSTER_CELLS_M = (64_000.0, 4000.0)
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """What routing would otherwise derive from a stored network in every run.
+
+    That is the ``split`` tiles and ``crowded`` windows of the default tiling, and the links that
+    stand for a caller's own turns.
+    """
+
+    split: frozenset[int]
+    crowded: DataFrame | None
+    turn_links: DataFrame | None
 
 
 @dataclass(frozen=True)
@@ -42,35 +54,46 @@ class Network:
 
     segments: DataFrame
     scope: tuple[str, ...] = ()
-    plane: Albers = PLANE
+    plane: Albers | Sphere = PLANE
     surcharged: bool = False
     turn_rule: Rule | None = None
     stored_turns: DataFrame | None = None
     is_staged: bool = False
     is_clustered: bool = False
+    prepared: Prepared | None = None
 
     @property
     def has_custom_turns(self) -> bool:
         return self.turn_rule is not None or self.stored_turns is not None
 
+    @property
+    def is_on_sphere(self) -> bool:
+        return isinstance(self.plane, Sphere)
+
+    def require_plane(self) -> Albers:
+        """The plane, for operators that draw on it or measure by ``x`` and ``y``."""
+        if isinstance(self.plane, Sphere):
+            raise ValueError("this needs a network on a plane, not on the sphere")
+        return self.plane
+
     def staged(self) -> "Network":
         """The same network with its segments computed once, for use in several jobs."""
         if self.is_staged:
             return self
         return replace(self, segments=stage(self.segments, "segments"), is_staged=True)
 
-    def clustered(self, files: int | None = None) -> "Network":
-        """The network staged in spatial order, for many small jobs such as a stream's batches.
+    def clustered(self) -> "Network":
+        """The network in spatial order, for many small jobs such as a stream's batches.
 
-        Snapping and routing then read only those parts of its files that lie near their points.
+        Snapping and routing then read only those parts of its files that lie near their points. A
+        network that was loaded from a store is in that order already.
         """
-
-        def in_order() -> DataFrame:
-            cells = [F.expr(planar.cell_of("x1", "y1", side)) for side in _CLUSTER_CELLS_M]
-            ranges = self.staged().segments.repartitionByRange(*([files] if files else []), *cells)
-            return ranges.sortWithinPartitions(*cells)
-
-        segments = stage_result(self.segments.sparkSession, in_order, "segments")
+        if self.is_clustered:
+            return self
+        spark = self.segments.sparkSession
+        path = new_path(spark, "segments")
+        write_clustered(self.segments, path)
+        segments = spark.read.schema(self.segments.schema).parquet(path)
         return replace(self, segments=segments, is_staged=True, is_clustered=True)
 
     def nodes(self) -> DataFrame:
@@ -114,8 +137,10 @@ class Network:
             "src AS via_node",
             *(f"{name} AS to_{name}" for name in (*key, "restricted")),
         )
+        # A junction that is hot on one side is hot on both, so a sample of the edges finds it.
+        sides = (Side(rows, is_view=True, counted_share=0.01) for rows in (arriving, leaving))
         turns = (
-            salted_join(arriving, leaving, "via_node", self.scope, counted_share=0.01)
+            salted_join(*sides, "via_node", self.scope)
             .selectExpr("*", "from_way_id = to_way_id AND from_seq = to_seq AS u_turn")
             .where("u_turn OR NOT dst_barrier")
             .selectExpr("*", "coalesce(wait_ms, if(u_turn, u_turn_ms, 0L)) AS penalty_ms")
@@ -135,7 +160,7 @@ class Network:
             raise ValueError("stored turns cannot follow a change of ways; build the network anew")
         kept = self.segments.join(ways.select("way_id", *scope), "way_id")
         scope = (*self.scope, *scope)
-        return replace(self, segments=kept, scope=scope, is_staged=False, is_clustered=False)
+        return Network(kept, scope, self.plane, self.surcharged, self.turn_rule)
 
     def without_barriers(self) -> "Network":
         """The network as it would be with every fence, wall and gate open."""
@@ -157,13 +182,14 @@ def build_network(
     ways: DataFrame,
     profile: Profile = DEFAULT_PROFILE,
     scope: Sequence[str] = (),
-    plane: Albers = PLANE,
+    plane: Albers | Sphere = PLANE,
 ) -> Network:
     """Apply a profile to a map and cut its walkable ways into segments.
 
     A segment is left out if its two node ids are equal or either node is absent or unplaced.
     The ``scope`` columns of ``ways`` split the result into independent networks. These share the
-    nodes, unless those have the scope columns too.
+    nodes, unless those have the scope columns too. With ``SPHERE`` as the ``plane``, candidates and
+    snap points are found by great circles, which is right anywhere on the globe.
     """
     own = [name for name in scope if name in nodes.columns]
     located = nodes.where(is_placed()).select("node_id", "lon", "lat", "tags", *own)
@@ -175,7 +201,7 @@ def build_network(
 
 
 def build_networks(
-    nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile], plane: Albers = PLANE
+    nodes: DataFrame, ways: DataFrame, profiles: Sequence[Profile], plane: Albers | Sphere = PLANE
 ) -> Network:
     """``build_network`` for several profiles, with the map joined and measured only once.
 

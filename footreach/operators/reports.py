@@ -189,6 +189,7 @@ def unreachable_reasons(
     The reasons are 'unplaced', 'no_stop_near', 'no_network', 'island' (no candidate is on the same
     piece of the network) and 'blocked' (by barriers or one-way edges).
     """
+    network.require_plane()
     network = network.staged()
     catchments, islands = side_by_side(
         houses.sparkSession,

@@ -3,7 +3,8 @@
 ``graph`` folds turn costs into a plain weighted graph and ``tiles`` cuts it into overlapping
 windows. ``catchments`` and ``trips`` route inside the windows, to the points around an origin or
 between given pairs. Whatever they cannot prove there goes to ``relay``, which passes searches from
-window to window. ``paths`` recovers the routes themselves, and ``reach`` routes to all nodes.
+window to window. ``landmarks`` makes searches head for far goals. ``paths`` recovers the routes
+themselves, and ``reach`` routes to all nodes.
 """
 
 from footreach.operators.routing.catchments import (

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footreach.functions import planar
+from footreach.functions.geodesy import EARTH_RADIUS_M, haversine_m
 from footreach.functions.sql import double
 from footreach.kernels.arrays import among_least, floats, pairs_within
 from footreach.kernels.window import Ends, cost_columns
@@ -49,15 +50,41 @@ _SLACK_M = 1e-6
 
 @dataclass(frozen=True)
 class Shape:
-    """An origin's catchment: a circle, or a buffer of so many ``sides``, around two columns."""
+    """An origin's catchment: a circle, or a buffer of so many ``sides``, around two columns.
+
+    ``snap_catchments`` sets ``is_on_sphere`` from the network.
+    """
 
     radius: float
     sides: int | None = None
     x: str = "x"
     y: str = "y"
+    is_on_sphere: bool = False
+
+    def __post_init__(self) -> None:
+        if self.is_on_sphere and (self.sides or (self.x, self.y) != ("x", "y")):
+            raise ValueError("on the sphere, a catchment is a circle around its own origin")
+
+    @property
+    def holds_pair(self) -> str:
+        """Whether the struct ``destination`` lies in the catchment of ``origin``."""
+        if self.is_on_sphere:
+            gap = haversine_m("origin.lon", "origin.lat", *DESTINATION_POSITION)
+            return f"{gap} <= {double(self.radius)}"
+        offset = f"destination.x - origin.{self.x}", f"destination.y - origin.{self.y}"
+        return planar.in_buffer(*offset, self.radius, self.sides)
+
+    def places(self, points: pa.Table, end: str) -> np.ndarray:
+        """One row of metres for each point; those within ``inner_radius`` are surely a pair."""
+        if not self.is_on_sphere:
+            return np.c_[floats(points["x"]), floats(points["y"])]
+        lon, lat = (np.radians(floats(pc.struct_field(points[end], name))) for name in ("lon", "lat"))
+        return EARTH_RADIUS_M * np.c_[np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
 
     @property
     def inner_radius(self) -> float:
+        if self.is_on_sphere:
+            return 2 * EARTH_RADIUS_M * math.sin(self.radius / EARTH_RADIUS_M / 2)
         return self.radius * (math.cos(math.pi / self.sides) if self.sides else 1)
 
 
@@ -90,9 +117,7 @@ class Catchments:
 
         schema = extended_schema(work, [*scope, "origin", "totals", "destination"], WINDOW_ANSWER)
         tried = nearby.run(self.plan, work, route_window, schema)
-        offset = f"destination.x - origin.{shape.x}", f"destination.y - origin.{shape.y}"
-        inside = tried.where(planar.in_buffer(*offset, shape.radius, shape.sides))
-        return settle(self.graph, inside, columns)
+        return settle(self.graph, tried.where(shape.holds_pair), columns)
 
     def minima(self) -> DataFrame:
         """The least ``distance_mm`` of each position in a catchment; null if none is routed."""
@@ -109,12 +134,11 @@ class Catchments:
 
     def _nearby_graph(self) -> TiledGraph:
         """Of a clustered graph, the part that holds the origins' windows and the points' ports."""
-        whole, tiling, shape = self.graph.graph, self.graph.tiling, self.shape
-        if not whole.is_clustered:
+        whole, shape = self.graph.graph, self.shape
+        vicinity = self.graph.vicinity(self.origins, shape.x, shape.y, shape.radius)
+        if vicinity.boxes is None:
             return self.graph
-        reach = (tiling.tile_m + tiling.halo_m) / 2**tiling.top_level + shape.radius + _SLACK_M
-        vicinity = Vicinity.of(self.origins, box_around(shape.x, shape.y, double(reach)), 4 * reach)
-        links = whole.links.where(vicinity.may_touch("x", "y"))
+        links = self.graph.within(vicinity).graph.links
         ports = whole.ports.where(vicinity.may_touch("port.x", "port.y"))
         # Snapping has no limit, so a point may have its port anywhere.
         key = ["way_id", "seq", *whole.scope]
@@ -172,15 +196,21 @@ def snap_catchments(
     """
     snap = snap_stacked if stacked else snap_to_network
     spark, shared_by = origins.sparkSession, shared_by or {}
+    shape = replace(shape, is_on_sphere=network.is_on_sphere)
     scope = [name for name in network.scope if name not in shared_by]
     centre = [*scope, f"{shape.x} AS x", f"{shape.y} AS y"]
 
     def sites_in_range() -> DataFrame:
-        centres = origins.selectExpr(*centre, "struct(*) AS origin")
+        # Both joins then share the two tables and their summaries.
+        centres, points = side_by_side(
+            spark,
+            partial(stage, origins.selectExpr(*centre, "struct(*) AS origin"), "origins"),
+            partial(stage, destinations, "destinations"),
+        )
         starts, finishes = side_by_side(
             spark,
-            partial(occupied_centres, centres, destinations, shape.radius, scope),
-            partial(within_radius, destinations, centres, shape.radius, scope),
+            partial(occupied_centres, centres, points, shape.radius, scope),
+            partial(within_radius, points, centres, shape.radius, scope),
         )
         starts = starts.selectExpr("origin.*", "true AS is_origin")
         found = union_all([starts, finishes.selectExpr("*", "false AS is_origin")])
@@ -230,6 +260,7 @@ def _route_in_window(
     starts, searcher = _by_snap_point(starts)
     ends = Ends(links, starts["legs"], finishes["legs"])
     centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, finishes))
+    spots = shape.places(starts, "origin"), shape.places(finishes, "destination")
     snaps = starts["origin"].combine_chunks(), finishes["destination"].combine_chunks()
     legs = [floats(snap.field("snap_mm")) for snap in snaps]
     segments = [floats(at.field("way_id"), 0) + 1j * floats(at.field("seq"), 0) for at in snaps]
@@ -239,7 +270,8 @@ def _route_in_window(
         if shortest is None:
             return trips
         start, end, cost, is_final = trips
-        is_inside = np.abs(places[end] - centres[start]) < shape.inner_radius - _SLACK_M
+        gaps = np.linalg.norm(spots[1][end] - spots[0][start], axis=1)
+        is_inside = gaps < shape.inner_radius - _SLACK_M
         sure = np.flatnonzero(is_final & is_inside & (segments[0][start] != segments[1][end]))
         distance = legs[0][start[sure]] + cost.imag[sure] + legs[1][end[sure]]
         kept = np.ones(len(start), dtype=bool)

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from footreach.functions import planar
+from footreach.functions.geodesy import haversine_m
 from footreach.functions.sql import round_half_up
 from footreach.operators.frames import union_all
 from footreach.operators.network import Network
@@ -28,7 +30,7 @@ class Graph:
     ``links`` has ``tail`` at (``x1``, ``y1``), ``head`` at (``x2``, ``y2``), ``length_mm``, the
     weights ``forward_ms`` and ``backward_ms`` (null if closed) and ``way_id``. ``ports`` has a
     ``port`` struct per ``way_id`` and ``seq``. A vertex is a node id, or a string that starts
-    with one. ``is_clustered`` is that of the network.
+    with one. ``is_clustered`` and ``is_on_sphere`` are those of the network.
     """
 
     links: DataFrame
@@ -36,6 +38,14 @@ class Graph:
     scope: tuple[str, ...]
     vertex_type: str
     is_clustered: bool
+    is_on_sphere: bool
+
+    @property
+    def straight_m(self) -> str:
+        """The distance in a straight line between the structs ``origin`` and ``destination``."""
+        if self.is_on_sphere:
+            return haversine_m("origin.lon", "origin.lat", "destination.lon", "destination.lat")
+        return planar.distance("origin.x", "origin.y", "destination.x", "destination.y")
 
     def node_of(self, vertex: str) -> str:
         """The id of the node at which a vertex lies."""
@@ -118,7 +128,8 @@ def _graph(links: DataFrame, segments: DataFrame, network: Network, vertex_type:
     per_direction = [f"{way}_{name}" for way in _ENDS for name in ("ms", "start", "end")]
     fields = ", ".join([*_POSITIONS, "length_mm", "toll1", "toll2", *per_direction])
     ports = segments.selectExpr(*network.scope, "way_id", "seq", f"struct({fields}) AS port")
-    return Graph(links, ports, network.scope, vertex_type, network.is_clustered)
+    layout = network.is_clustered, network.is_on_sphere
+    return Graph(links, ports, network.scope, vertex_type, *layout)
 
 
 def _segment_link(between: str, has_forward: str, has_backward: str) -> list[str]:
@@ -172,6 +183,18 @@ def _graph_of_turns(network: Network) -> Graph:
     scope = network.scope
     vertex = "concat_ws('/', node{end}, way_id, seq, '{direction}')"
     segments = _with_vertices(network.segments, vertex, with_tolls=False)
+    turns = network.prepared.turn_links if network.prepared else stage(turn_links(network), "links")
+    links = [
+        segments.selectExpr(*scope, *_segment_link("forward", "true", "false")),
+        segments.selectExpr(*scope, *_segment_link("backward", "false", "true")),
+        turns,
+    ]
+    return _graph(union_all(links), segments, network, "string")
+
+
+def turn_links(network: Network) -> DataFrame:
+    """A link for every turn, from the end of one edge to the start of the next."""
+    scope = network.scope
     places = network.nodes().selectExpr(*scope, "node_id AS via_node", "x", "y")
     turns = network.turns().join(places, ["via_node", *scope])
     tail, head = (
@@ -180,9 +203,4 @@ def _graph_of_turns(network: Network) -> Graph:
         for side in ("from", "to")
     )
     weight = "if(weight_ms < 0, raise_error('a turn rule gave a negative penalty'), weight_ms)"
-    links = [
-        segments.selectExpr(*scope, *_segment_link("forward", "true", "false")),
-        segments.selectExpr(*scope, *_segment_link("backward", "false", "true")),
-        stage(turns.selectExpr(*scope, *_node_link(tail, head, weight, "NULL")), "turn-links"),
-    ]
-    return _graph(union_all(links), segments, network, "string")
+    return turns.selectExpr(*scope, *_node_link(tail, head, weight, "NULL"))

@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from footreach.functions.sql import literal
 from footreach.kernels.arrays import floats, numbered, sorted_distinct
 from footreach.kernels.digraph import Block, Digraph, Goals, Legs, Seeds
+from footreach.kernels.guide import FAR_MS, Guide, as_marks
 from footreach.kernels.window import Window, as_costs, cost_columns
 from footreach.operators.components import relabel
 from footreach.operators.frames import aggregate, union_all
-from footreach.operators.routing.tiles import Kernel, Plan, TiledGraph, extended_schema
+from footreach.operators.routing.tiles import MARK_COLUMNS, Kernel, Plan, TiledGraph, extended_schema
 from footreach.sources.scratch import release, stage, stage_and_count
 
 # Searches still running after this many steps are checked for goals that they can never reach.
@@ -25,6 +27,9 @@ _STEPS_BEFORE_PRUNING = 2
 _STEPS_BETWEEN_COMPACTIONS = 4
 # A frontier this small needs no more than one task per window.
 _FEW_LABELS = 32
+# Guided searches first try routes that exceed their lower bound by at most these factors.
+_STRETCHES = (1.1, 1.6)
+_STRETCH_SLACK_MS = 60_000
 
 _LABEL = ("weight_ms", "length_mm", "tag")
 
@@ -43,13 +48,15 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
     - None: everywhere. The result has all labels.
     - (``source``, ``cap_ms``): up to that weight. The result has all labels within it.
     - (``source``, ``vertex``, ``cap_ms``): until those vertices are settled. The result is exact
-      for each of them that can be reached within its cap, a null cap being no limit.
+      for each of them that can be reached within its cap, a null cap being no limit. If the goals
+      have their ``marks``, labels that cannot get to one within its cap are dropped at once.
     """
     scope, key = graph.scope, ["vertex", "source", *graph.scope]
     is_tagged, has_targets = "tag" in seeds.columns, goals is not None and "vertex" in goals.columns
+    mark_count = graph.mark_count
 
     def kernel(links: pa.Table, work: pa.Table) -> pa.Table:
-        return _spread_in_window(links, work, scope, has_targets, is_tagged)
+        return _spread_in_window(links, work, scope, has_targets, is_tagged, mark_count)
 
     seeds = seeds if is_tagged else seeds.selectExpr("*", "0L AS tag")
     seeds, size = stage_and_count(_least(seeds, key, [*_LABEL, "tile"]), "frontier")
@@ -72,7 +79,7 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
             earlier, lowered = goals, _with_lower_caps(goals, found, key)
             goals, unreached = stage_and_count(lowered, "goals", "cap_ms IS NULL")
             spent += [earlier] if steps > 1 else []
-            if unreached and steps == _STEPS_BEFORE_PRUNING:
+            if unreached and steps == _STEPS_BEFORE_PRUNING and "marks" not in goals.columns:
                 goals = stage(_reachable_goals(graph, goals, seeds), "goals")
         if steps % _STEPS_BETWEEN_COMPACTIONS == 0:
             known = [stage(_least(union_all(known), key, _LABEL), "labels")]
@@ -81,6 +88,36 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
     return _least(union_all(known), key, _LABEL)
 
 
+def spread_towards(graph: TiledGraph, seeds: DataFrame, goals: DataFrame) -> DataFrame:
+    """``spread`` to goal vertices on a graph with landmarks, for the labels of the goals alone.
+
+    Goals that the landmarks show to be out of reach are dropped. The others are first looked for
+    with a cap just above their lower bound, which keeps a search in a narrow corridor. Only those
+    that need a longer detour are tried again, with a wider one, and at last with none.
+    """
+    key, known = ["vertex", "source"], graph.landmarks.table
+    starts = seeds.join(known, "vertex").selectExpr("source", "island", "weight_ms", "marks AS own")
+    bound = "weight_ms + greatest(array_max(zip_with(marks, own, (a, b) -> a - b)), 0)"
+    reachable = goals.join(known, "vertex").join(starts, ["source", "island"])
+    goals = aggregate(reachable, [*key, "cap_ms", "marks"], f"min({bound}) AS bound_ms")
+    goals = goals.where(f"bound_ms <= nvl(cap_ms, {literal(FAR_MS // 2)})")
+    (goals, pending), settled = stage_and_count(goals, "goals"), []
+    for stretch in (*_STRETCHES, "NULL"):
+        if not pending:
+            break
+        allowed = f"least(cap_ms, bigint(bound_ms * {stretch}) + {_STRETCH_SLACK_MS})"
+        capped = goals.selectExpr(*key, "marks", f"{allowed} AS cap_ms")
+        labels = spread(graph, seeds.join(goals, "source", "left_semi"), capped)
+        is_settled = f"nvl(weight_ms <= {allowed}, false) OR cap_ms <=> {allowed} AS is_settled"
+        tried = goals.join(labels, key, "left").selectExpr("*", is_settled)
+        tried, pending = stage_and_count(tried, "goals", "NOT is_settled")
+        settled.append(tried.where("is_settled AND weight_ms IS NOT NULL"))
+        goals = tried.where("NOT is_settled").selectExpr(
+            *key, "marks", "bound_ms", "least(cap_ms, weight_ms) AS cap_ms"
+        )
+    return union_all(settled or [seeds.limit(0)]).select(*key, "weight_ms", "length_mm")
+
+
 def _least(labels: DataFrame, key: Sequence[str], fields: Sequence[str]) -> DataFrame:
     best = aggregate(labels, key, f"min(struct({', '.join(fields)})) AS best")
     return best.selectExpr(*key, "best.*")
@@ -89,7 +126,8 @@ def _least(labels: DataFrame, key: Sequence[str], fields: Sequence[str]) -> Data
 def _with_lower_caps(goals: DataFrame, labels: DataFrame, key: Sequence[str]) -> DataFrame:
     """Once a goal has a label, only lighter routes to it are of interest."""
     reached = labels.join(goals, key, "left_semi").selectExpr(*key, "weight_ms AS cap_ms")
-    return aggregate(goals.unionByName(reached), key, "min(cap_ms) AS cap_ms")
+    least = (f"min({name}) AS {name}" for name in goals.columns if name not in key)
+    return aggregate(union_all([goals, reached]), key, *least)
 
 
 def _reachable_goals(graph: TiledGraph, goals: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -126,11 +164,17 @@ def _search_step(
         work = work.join(plan.tiles, tile_key).selectExpr("*", shard)
     added = f"vertex {graph.graph.vertex_type}, weight_ms long, length_mm long, tag long, tile long"
     schema = extended_schema(work, [*scope, "source"], added)
-    return graph.run(plan, work, kernel, schema, on_all_parts=True)
+    marks = MARK_COLUMNS if "marks" in work.columns else ()
+    return graph.run(plan, work, kernel, schema, marks, on_all_parts=True)
 
 
 def _spread_in_window(
-    links: pa.Table, work: pa.Table, scope: Sequence[str], has_targets: bool, is_tagged: bool
+    links: pa.Table,
+    work: pa.Table,
+    scope: Sequence[str],
+    has_targets: bool,
+    is_tagged: bool,
+    mark_count: int,
 ) -> pa.Table:
     """Search one window. Rows of ``work`` with a weight are seeds; the others are goals."""
     window, work = Window(links), work.sort_by("source")
@@ -139,21 +183,25 @@ def _spread_in_window(
     cost = as_costs(work["weight_ms"], work["length_mm"])
     is_seed = np.isfinite(cost.real) & (vertex != window.entry)
     seeds = Seeds(source[is_seed], vertex[is_seed], cost[is_seed])
-    seed_tags = work["tag"].filter(is_seed).to_numpy()
+    seed_tags, guide = work["tag"].filter(is_seed).to_numpy(), None
     if "cap_ms" in work.column_names:
         is_goal = np.isinf(cost.real)
         legs = Legs(vertex[None, is_goal], np.zeros((1, is_goal.sum()), dtype=complex))
         goals = Goals(source[is_goal], legs, floats(work["cap_ms"])[is_goal])
+        if "marks" in work.column_names:
+            aims = as_marks(work["marks"].filter(is_goal), mark_count)
+            guide = Guide.towards(window.marks(links, mark_count), aims, goals.source, len(names))
     else:
         goals = Goals.unlimited(len(names))
 
     no_rows = np.empty(0, dtype=np.int64)
     parts = [(no_rows, no_rows, no_rows.astype(complex), no_rows)]
-    for block in window.graph.search(len(names), seeds, goals):
+    for block in window.graph.search(len(names), seeds, goals, guide=guide):
         keys = sorted_distinct(block.touched)
         row, at = np.divmod(keys, window.size)
         label = block.labels[row, at]
-        wanted = (label.real <= block.limit[row]) & (at < window.exit)
+        remaining = guide.remaining(row + block.sources.start, at) if guide else 0
+        wanted = (label.real + remaining <= block.limit[row]) & (at < window.exit)
         if has_targets:
             goal_rows = goals.source[block.goals] - block.sources.start
             goal_keys = goal_rows * window.size + goals.legs.vertex[0, block.goals]

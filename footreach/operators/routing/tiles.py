@@ -22,10 +22,13 @@ from footreach.operators.frames import aggregate, task_count
 from footreach.operators.network import Network
 from footreach.operators.routing.graph import Graph, build_graph, leg_fields
 from footreach.operators.rules import DIRECTIONS
+from footreach.operators.spatial import Vicinity, box_around
 from footreach.sources.scratch import stage
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
+MARK_COLUMNS = ("tail_marks", "head_marks")
+
 _OUTPUT_BATCH_ROWS = 10_000
 _TASKS_PER_CORE = 4
 _MIN_SHARDS_PER_TASK = 4
@@ -162,18 +165,28 @@ class Plan:
         return max(balanced, min(self.shards, cores), self.shards // _MAX_SHARDS_PER_TASK, 1)
 
 
+@dataclass(frozen=True)
+class Landmarks:
+    """A ``table`` of each ``vertex`` with its ``island`` and its ``marks``, ``width`` of them."""
+
+    table: DataFrame
+    width: int
+
+
 @dataclass(frozen=True)
 class TiledGraph:
     """A graph with its windows, searched with or against the direction of travel.
 
     ``crowded`` lists the windows that are too full even at a few metres across, which takes one
-    huge junction, with the number of ``parts`` over which their links are dealt.
+    huge junction, with the number of ``parts`` over which their links are dealt. With
+    ``landmarks``, the links have ``tail_marks`` and ``head_marks``.
     """
 
     graph: Graph
     tiling: Tiling
     crowded: DataFrame | None = None
     backwards: bool = False
+    landmarks: Landmarks | None = None
 
     @property
     def scope(self) -> tuple[str, ...]:
@@ -191,6 +204,24 @@ class TiledGraph:
         """The graph with the largest windows that fit, which long searches seldom leave."""
         return replace(self, tiling=replace(self.tiling, top_level=_WIDEST_LEVEL))
 
+    @property
+    def mark_count(self) -> int:
+        """How many marks guide a search; they hold only in the direction of travel."""
+        return 0 if self.landmarks is None or self.backwards else self.landmarks.width
+
+    def vicinity(self, points: DataFrame, x: str, y: str, margin: float = 0) -> Vicinity:
+        """Where the windows of these points lie, if the graph's files can be skipped by place."""
+        if not self.graph.is_clustered:
+            return Vicinity(None)
+        side, halo = (m / 2**self.tiling.top_level for m in (self.tiling.tile_m, self.tiling.halo_m))
+        middle = (f"(floor({value} / {double(side)}) + 0.5D) * {double(side)}" for value in (x, y))
+        return Vicinity.of(points, box_around(*middle, double(side / 2 + halo + margin + 1)), 4 * side)
+
+    def within(self, vicinity: Vicinity) -> "TiledGraph":
+        """The graph with only the links that the windows of a ``vicinity`` need."""
+        links = self.graph.links.where(vicinity.may_touch("x", "y"))
+        return replace(self, graph=replace(self.graph, links=links))
+
     def legs(self, port: str, fraction: str, of_origin: bool, with_tiles: bool = False) -> str:
         """The two legs by which a search leaves an origin, or gets to a destination."""
         legs = []
@@ -282,11 +313,20 @@ class TiledGraph:
 def tile_network(network: Network, tiling: Tiling | TiledGraph = DEFAULT_TILING) -> TiledGraph:
     """Prepare a network for routing, with smaller tiles where, and only where, it is dense.
 
-    That takes a pass over the network. Jobs that route on it again give the result as ``tiling``.
+    Unless it was loaded from a store, that takes a pass over the network. Jobs that route on it
+    again give the result as ``tiling``.
     """
     if isinstance(tiling, TiledGraph):
         return tiling
     graph = build_graph(network.staged())
+    if network.prepared and tiling == DEFAULT_TILING:
+        stored = network.prepared
+        return TiledGraph(graph, replace(tiling, split=stored.split), stored.crowded)
+    return tile_graph(graph, tiling)
+
+
+def tile_graph(graph: Graph, tiling: Tiling = DEFAULT_TILING) -> TiledGraph:
+    """Find the tiles that have to be split, and the windows that stay crowded even so."""
     if graph.links.count() <= tiling.max_links:
         return TiledGraph(graph, tiling)
     finest = max(math.floor(math.log2(tiling.tile_m / _SMALLEST_TILE_M)), 0)

@@ -11,19 +11,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from footreach.functions import planar
 from footreach.kernels.arrays import numbered
 from footreach.kernels.window import Ends, cost_columns
 from footreach.operators.frames import aggregate, attach, union_all
 from footreach.operators.routing.graph import direct_walks, totals
-from footreach.operators.routing.relay import snap_key, spread
-from footreach.operators.routing.tiles import Plan, TiledGraph, extended_schema
+from footreach.operators.routing.relay import snap_key, spread, spread_towards
+from footreach.operators.routing.tiles import MARK_COLUMNS, Plan, TiledGraph, extended_schema
 from footreach.sources.scratch import stage, stage_and_count
 
 WINDOW_ANSWER = "weight_ms long, length_mm long, is_final boolean"
 
 _DOOR_TO_DOOR = "origin.snap_mm + length_mm + destination.snap_mm AS distance_mm"
-_STRAIGHT = planar.distance("origin.x", "origin.y", "destination.x", "destination.y")
 
 
 def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,10 +32,10 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
     """
     pairs = stage(pairs, "pairs")
     plan, work = deal_pairs(graph, pairs)
-    carried = [*graph.scope, "origin", "totals", "destination"]
+    carried, mark_count = [*graph.scope, "origin", "totals", "destination"], graph.mark_count
 
     def route_window(links: pa.Table, rows: pa.Table) -> pa.Table:
-        rows, ends, origin = read_trips(links, rows)
+        rows, ends, origin = read_trips(links, rows, mark_count=mark_count)
         cost, is_final = ends.route(origin, np.arange(len(origin)))
         passed_on = {name: rows[name] for name in carried}
         return pa.table({**passed_on, **cost_columns(cost), "is_final": is_final})
@@ -45,7 +43,8 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
     schema = extended_schema(work, carried, WINDOW_ANSWER)
     unsnapped = pairs.where("origin.seq IS NULL OR destination.seq IS NULL")
     unsnapped = unsnapped.selectExpr(*graph.scope, "origin", "destination", "true AS is_final")
-    tried = graph.run(plan, work, route_window, schema)
+    nearby = graph.within(graph.vicinity(pairs, "origin.x", "origin.y"))
+    tried = nearby.run(plan, work, route_window, schema, MARK_COLUMNS if mark_count else ())
     return settle(graph, union_all([tried, unsnapped]), columns)
 
 
@@ -75,13 +74,14 @@ def deal_pairs(graph: TiledGraph, pairs: DataFrame) -> tuple[Plan, DataFrame]:
 
 
 def read_trips(
-    links: pa.Table, rows: pa.Table, every_vertex: bool = False
+    links: pa.Table, rows: pa.Table, every_vertex: bool = False, mark_count: int = 0
 ) -> tuple[pa.Table, Ends, np.ndarray]:
     """Rows of ``with_legs`` in the order of their sources, their ends, and each row's origin."""
     rows = rows.sort_by("source")
     sources, (origin,) = numbered(rows["source"])
     first = np.searchsorted(origin, np.arange(len(sources)))
-    return rows, Ends(links, rows["departures"].take(first), rows["arrivals"], every_vertex), origin
+    departures = rows["departures"].take(first)
+    return rows, Ends(links, departures, rows["arrivals"], every_vertex, mark_count), origin
 
 
 def direct_walk(graph: TiledGraph) -> str:
@@ -99,7 +99,7 @@ def settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataF
         return (
             routes.selectExpr("*", f"least({through}, {direct_walk(graph)}) AS best")
             .selectExpr("* EXCEPT (weight_ms, length_mm)", "best.*")
-            .selectExpr("*", _DOOR_TO_DOOR, f"{_STRAIGHT} AS straight_m")
+            .selectExpr("*", _DOOR_TO_DOOR, f"{graph.graph.straight_m} AS straight_m")
             .selectExpr(*graph.scope, *columns, *extra)
         )
 
@@ -125,7 +125,7 @@ def _relay_pairs(graph: TiledGraph, pairs: DataFrame) -> DataFrame:
     key = ["source", "vertex", *scope]
     cap = "if(count(bound) = count(*), max(bound), NULL) AS cap_ms"
     goals = aggregate(ends.where("weight_ms IS NOT NULL"), key, cap)
-    labels = stage(spread(graph, seeds, goals), "labels")
+    labels = stage((spread_towards if graph.mark_count else spread)(graph, seeds, goals), "labels")
 
     options = ["if(weight_ms IS NULL, NULL, struct(weight_ms, length_mm))"]
     for side in (0, 1):

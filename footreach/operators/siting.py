@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import haversine_m, metres
-from footreach.operators.frames import aggregate, attach, salted_join, top_rows, union_all
+from footreach.operators.frames import aggregate, attach, top_rows, union_all
+from footreach.operators.joins import salted_join
 from footreach.operators.kmeans import kmeans
 from footreach.operators.network import Network
 from footreach.operators.rankings import HOUSEHOLDS, best_stops
@@ -53,7 +54,7 @@ def new_stop_sites(
     ends = network.segments.where("startpoint").selectExpr(
         "stack(2, node1, x1, y1, node2, x2, y2) AS (node_id, x, y)"
     )
-    demand = stage(_uncovered(houses, stops, radius, network.plane, *HOUSEHOLDS), "demand")
+    demand = stage(_uncovered(houses, stops, radius, network.require_plane(), *HOUSEHOLDS), "demand")
     near = in_neighbourhood(ends, demand, radius)
     places = stage(aggregate(near, ["x", "y"], "min(node_id) AS node_id"), "sites")
     gains, chosen = _coverage(demand, places, radius), []
@@ -89,6 +90,7 @@ def relocate_stops(
     The result has each stop's old and new position, ``node_id`` (null if it stays), ``moved_m``,
     its houses and residents, and their total walk before and after, in resident-metres.
     """
+    network.require_plane()
     network = network.staged()
     people = ["count(*) AS n_houses", "sum(greatest(residents, 0)) AS residents"]
     catchments = stop_catchments(houses, stops, network, radius, house_measures=people)

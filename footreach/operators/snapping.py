@@ -6,41 +6,24 @@ the rest. A result is accepted once it is nearer than everything that was not se
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from footreach.functions import planar
-from footreach.functions.geodesy import METRES_PER_DEGREE, haversine_mm, quantize
-from footreach.functions.sql import clamp, double
-from footreach.operators.frames import aggregate, attach, salted_join, task_count, union_all
+from footreach.functions.geodesy import quantize
+from footreach.functions.sql import double
+from footreach.operators.frames import aggregate, attach, union_all
+from footreach.operators.joins import Side, salted_join
 from footreach.operators.nearest import GLOBE, nearest_candidates
 from footreach.operators.network import Network
-from footreach.operators.spatial import Vicinity, box_around, in_cells
+from footreach.operators.segment_grids import REACHES_M, ArcGrid, LineGrid
+from footreach.operators.spatial import NEIGHBOUR_CELLS
 from footreach.session import side_by_side
-from footreach.sources.scratch import stage, stage_and_count
+from footreach.sources.scratch import stage, stage_and_count, stage_once
 
 SNAP_COLUMNS = ("snap_mm", "way_id", "seq", "fraction")
 
-_REACHES_M = (56.0, 640.0)
-_EXTENT = "greatest(abs(lon2 - lon1), abs(lat2 - lat1))"
-_SEGMENT_BOX = (
-    "least(lon1, lon2)",
-    "least(lat1, lat2)",
-    "greatest(lon1, lon2)",
-    "greatest(lat1, lat2)",
-)
-
-# Grid cells span more degrees of longitude than of latitude, to be square at middle latitudes.
-_CELL_ASPECT = 1.5
-# Nearer to a pole than this, a reach spans too many cells for a grid search.
-_MAX_GRID_LATITUDE = 85.0
-# Long segments are cut, step by step, into pieces of these sizes.
-_PIECE_DEGREES = (0.5, 0.02)
-# More degrees than any grid search reaches from a point, in either direction.
-_WIDEST_REACH = (
-    f"({double(2 * max(_REACHES_M) / METRES_PER_DEGREE)}"
-    f" / cos(radians(least(abs(lat), {double(_MAX_GRID_LATITUDE)}))))"
-)
+_ROUNDED = quantize("lon"), quantize("lat")
 
 
 def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
@@ -55,24 +38,22 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
         "seq",
         *(f"{axis}{end}" for end in (1, 2) for axis in ("lon", "lat", "x", "y")),
     )
-    columns, snapped = points.columns, []
-    nearby = segments
-    if network.is_clustered:
-        vicinity = Vicinity.of(points, box_around("lon", "lat", _WIDEST_REACH), max(_PIECE_DEGREES))
-        nearby = segments.where(vicinity.may_touch("lon", "lat"))
-    stretches = _stretches_near(points, nearby)
-    for reach in _REACHES_M:
+    points, columns, snapped = stage_once(points, "points"), points.columns, []
+    grid = ArcGrid() if network.is_on_sphere else LineGrid(network.plane)
+    nearby = segments.where(grid.may_be_near(points)) if network.is_clustered else segments
+    stretches = grid.stretches(points, nearby)
+    for reach in REACHES_M:
         is_final = f"coalesce(snap_mm < {double(reach * 1000 - 1)}, false)"
-        candidates = _candidates_within(points, stretches, reach, network)
-        closest = _closest(candidates, columns)
+        candidates = _candidates_within(points, stretches, reach, grid, network.scope)
+        closest = _closest(points, candidates, grid)
         tried, remaining = stage_and_count(closest, "snaps", f"NOT {is_final}")
         if not remaining:
             return union_all([*snapped, tried])
         snapped.append(tried.where(is_final))
         points = tried.where(f"NOT {is_final}").select(*columns)
-    space, probes = replace(GLOBE, axes=("_lon", "_lat")), _probes(points, network)
-    candidates = nearest_candidates(probes, segments, _SEGMENT_BOX, space, network.scope)
-    return union_all([*snapped, stage(_closest(union_all([candidates, points]), columns), "snaps")])
+    space, probes = replace(GLOBE, axes=("_lon", "_lat")), _probes(points, grid)
+    candidates = nearest_candidates(probes, grid.described(segments), grid.box, space, network.scope)
+    return union_all([*snapped, stage(_closest(points, candidates, grid), "snaps")])
 
 
 def snap_stacked(points: DataFrame, network: Network) -> DataFrame:
@@ -86,110 +67,39 @@ def snap_stacked(points: DataFrame, network: Network) -> DataFrame:
     return attach(points, snap_to_network(distinct, network), position)
 
 
-def _probes(points: DataFrame, network: Network) -> DataFrame:
-    """The points with their rounded position, in degrees and on the plane."""
-    rounded = points.selectExpr("*", f"{quantize('lon')} AS _lon", f"{quantize('lat')} AS _lat")
-    return rounded.selectExpr("*", *network.plane.columns("_lon", "_lat", "_x", "_y"))
+def _probes(points: DataFrame, grid: LineGrid | ArcGrid) -> DataFrame:
+    """The points with their rounded position, in degrees and as the grid measures from it."""
+    rounded = points.selectExpr("*", f"{_ROUNDED[0]} AS _lon", f"{_ROUNDED[1]} AS _lat")
+    return rounded.selectExpr("*", *grid.probe_columns)
 
 
 def _candidates_within(
-    points: DataFrame, stretches: DataFrame, reach_m: float, network: Network
+    points: DataFrame,
+    stretches: DataFrame,
+    reach_m: float,
+    grid: LineGrid | ArcGrid,
+    scope: Sequence[str],
 ) -> DataFrame:
-    """Each point with all segments that may pass within reach of it, or else with nulls.
+    """Each point with all segments that may pass within reach of it.
 
-    The grid is in degrees, in which snap points are interpolated. Points whose reach would wrap
-    around a pole or the antimeridian get no segments here. Segments are first cut down to the
-    cells that points look into. That table is staged, so Spark knows its true size and, if it is
-    small, sends it to the segments: those far from all points are then never shuffled.
+    Points that are few enough are sent to the segments, which are then not shuffled at all. Cells
+    are twice as wide as the reach, so a point looks into about four of them.
     """
-    reach = reach_m / METRES_PER_DEGREE
-    high, aspect = double(reach), double(_CELL_ASPECT)
-    wide = f"{high} / cos(radians(abs(_lat) + {high}))"
-    on_grid = f"abs(_lat) <= {double(_MAX_GRID_LATITUDE)} AND abs(_lon) + {wide} < 180D"
-    probes = _probes(points, network).selectExpr("*", f"if({on_grid}, {wide}, 0D) AS _wide")
-    box = (
-        f"(_lon - _wide) / {aspect}",
-        f"_lat - {high}",
-        f"(_lon + _wide) / {aspect}",
-        f"_lat + {high}",
-    )
-    probes = in_cells(probes, box, 2 * reach)
-    crossings = _cells_crossed(stretches, 2 * reach * _CELL_ASPECT, 2 * reach)
-    west, south, east, north = _SEGMENT_BOX
-    in_reach = f"""_wide > 0 AND _lat >= {south} - {high} AND _lat <= {north} + {high}
-        AND _lon >= {west} - _wide AND _lon <= {east} + _wide"""
-    occupied = stage(probes.select("cell").distinct(), "occupied-cells")
-    crossings = crossings.join(occupied, "cell", "left_semi")
-    return salted_join(probes, crossings, "cell", network.scope, in_reach, "left")
-
 
-def _stretches_near(points: DataFrame, segments: DataFrame) -> DataFrame:
-    """The segments with the stretch of each, from ``_start`` to ``_end``, that is worth a search.
+    def looking(rows: DataFrame) -> DataFrame:
+        return grid.cells_in_reach(_probes(rows, grid), reach_m)
 
-    One misplaced node makes a segment thousands of kilometres long. Such a segment is cut into
-    pieces, and only those in a region with points are kept.
-    """
-    whole = segments.selectExpr("*", "0D AS _start", "1D AS _end")
-    is_long = f"{_EXTENT} > {double(max(_PIECE_DEGREES))}"
-    pieces = whole.where(is_long)
-    if not pieces.count():
-        return whole
-    for degrees in _PIECE_DEGREES:
-        pieces = stage(_pieces_near(points, pieces, degrees), "long-segments")
-    return whole.where(f"NOT {is_long}").unionByName(pieces)
-
-
-def _pieces_near(points: DataFrame, stretches: DataFrame, degrees: float) -> DataFrame:
-    """Cut stretches to at most ``degrees``, and keep the pieces that a point may reach."""
-    count = f"ceil((_end - _start) * {_EXTENT} / {double(degrees)})"
-    cut = stretches.repartition(task_count(points)).selectExpr("*", f"{count} AS _count")
-    cut = cut.selectExpr("*", "explode(sequence(1, _count)) AS _piece").selectExpr(
-        "* EXCEPT (_start, _end, _count, _piece)",
-        "_start + (_end - _start) * (_piece - 1) / _count AS _start",
-        "_start + (_end - _start) * _piece / _count AS _end",
-    )
-    middle = (_interpolated(axis, "(_start + _end) / 2") for axis in ("lon", "lat"))
-    cut = cut.selectExpr("*", f"{planar.cell_of(*middle, degrees)} AS cell")
-    around = box_around("lon", "lat", f"({double(degrees / 2)} + {_WIDEST_REACH})")
-    regions = in_cells(points, around, degrees).select("cell").distinct()
-    return cut.join(regions, "cell", "left_semi").drop("cell")
-
-
-def _interpolated(axis: str, fraction: str) -> str:
-    return f"({axis}1 + {fraction} * ({axis}2 - {axis}1))"
-
-
-def _cells_crossed(stretches: DataFrame, width: float, height: float) -> DataFrame:
-    """Repeat each stretch for the cells on its line, rather than for all of its bounding box."""
-    u1, u2, v1, v2 = ends = "_u1", "_u2", "_v1", "_v2"
-    scaled = [
-        f"{_interpolated(axis, fraction)} / {double(size)}"
-        for axis, size in (("lon", width), ("lat", height))
-        for fraction in ("_start", "_end")
-    ]
-
-    def column_at(row: str, if_level: str) -> str:
-        along = clamp(f"coalesce(try_divide({row} - {v1}, {v2} - {v1}), {if_level})")
-        return f"floor({u1} + {along} * ({u2} - {u1}))"
-
-    columns = f"sequence({column_at('_row', '0D')}, {column_at('_row + 1', '1D')})"
-    return (
-        stretches.selectExpr("*", *(f"{value} AS {name}" for value, name in zip(scaled, ends)))
-        .selectExpr("*", f"explode(sequence(floor({v1}), floor({v2}))) AS _row")
-        .selectExpr("*", f"explode({columns}) AS _column")
-        .selectExpr("*", f"{planar.cell_id('_column', '_row')} AS cell")
-        .drop("_start", "_end", *ends, "_column", "_row")
-    )
+    home = grid.cell_of(*_ROUNDED, reach_m)
+    probes = Side(points, looking, home, NEIGHBOUR_CELLS, copies=4, is_view=True)
+    crossings = Side(stretches, partial(grid.cells_crossed, reach_m=reach_m), is_view=True)
+    return salted_join(crossings, probes, "cell", scope, grid.in_reach(reach_m))
 
 
-def _closest(candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The points' ``columns`` with the best of their candidate segments, or with nulls."""
-    key = ["lon", "lat", *(name for name in columns if name not in ("lon", "lat"))]
-    fraction = planar.closest_fraction("_x", "_y", "x1", "y1", "x2", "y2")
-    leg = haversine_mm(
-        "_lon", "_lat", *(_interpolated(axis, "fraction") for axis in ("lon", "lat"))
-    )
-    measured = candidates.selectExpr("*", f"{fraction} AS fraction").selectExpr(
-        *key, f"if(way_id IS NULL, NULL, struct({leg} AS snap_mm, way_id, seq, fraction)) AS snap"
+def _closest(points: DataFrame, candidates: DataFrame, grid: LineGrid | ArcGrid) -> DataFrame:
+    """The points with the best of their candidate segments, or with nulls."""
+    key = ["lon", "lat", *(name for name in points.columns if name not in ("lon", "lat"))]
+    measured = candidates.selectExpr("*", f"{grid.fraction} AS fraction").selectExpr(
+        *key, f"struct({grid.leg_mm} AS snap_mm, way_id, seq, fraction) AS snap"
     )
-    return aggregate(measured, key, "min(snap) AS snap").selectExpr(*key, "snap.*")
+    best = aggregate(union_all([measured, points]), key, "min(snap) AS snap")
+    return best.selectExpr(*key, "snap.*")

@@ -9,12 +9,17 @@ from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers, Crs
 from footreach.functions.geodesy import is_placed
 from footreach.functions.sql import double, is_finite, literal
-from footreach.operators.frames import aggregate, once, salted_join
+from footreach.operators.frames import aggregate, once
+from footreach.operators.joins import Side, salted_join
 
 DEFAULT_RADIUS_M = 500.0
 
+# By how much the ids of a cell and of the eight around it differ from its own.
+NEIGHBOUR_CELLS = tuple((column << 32) + row for column in (-1, 0, 1) for row in (-1, 0, 1))
+
 # A filter of more boxes than this costs more than the reading that it saves.
 _MAX_BOXES = 32
+_UNDERSCORED = "x AS _x", "y AS _y"
 
 
 def project(points: DataFrame, plane: Albers = PLANE) -> DataFrame:
@@ -136,10 +141,8 @@ def radius_join(
     structs ``centre`` and ``point``, and ``straight_m``. Centres are copied to nine cells, so they
     should be the smaller table.
     """
-    size = cell_size_for(radius)
-    around = box_around("centre.x", "centre.y", double(radius))
-    left = in_cells(centres.selectExpr(*scope, "struct(*) AS centre"), around, size)
-    right = points.selectExpr(*scope, "struct(*) point", f"{planar.cell_of('x', 'y', size)} cell")
+    left = _around(centres, radius, [*scope, "struct(*) AS centre"], "centre.")
+    right = _at_home(points, radius, [*scope, "struct(*) AS point"])
     straight = planar.distance("centre.x", "centre.y", "point.x", "point.y")
     return (
         salted_join(right, left, "cell", scope)
@@ -159,10 +162,8 @@ def within_radius(
 
     No pairs are produced: a point's search ends at its first match.
     """
-    size = cell_size_for(radius)
-    around = box_around("_x", "_y", double(radius))
-    right = in_cells(_underscored(centres, scope), around, size)
-    left = points.selectExpr("*", f"{planar.cell_of('x', 'y', size)} AS cell")
+    left = _at_home(points, radius, ["*"])
+    right = _around(centres, radius, [*scope, *_UNDERSCORED], "_")
     return salted_join(left, right, "cell", scope, _is_near(radius), how).drop("cell")
 
 
@@ -170,9 +171,7 @@ def occupied_centres(
     centres: DataFrame, points: DataFrame, radius: float, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The distinct centres that have a point within ``radius``: ``within_radius`` turned around."""
-    size = cell_size_for(radius)
-    left = in_cells(centres, box_around("x", "y", double(radius)), size)
-    right = _underscored(points, scope).selectExpr("*", f"{planar.cell_of('_x', '_y', size)} cell")
+    left, right = _around(centres, radius, ["*"]), _at_home(points, radius, [*scope, *_UNDERSCORED])
     matched = salted_join(left, right, "cell", scope, _is_near(radius), "left_semi")
     return matched.drop("cell").distinct()
 
@@ -211,8 +210,20 @@ def stop_house_pairs(
     )
 
 
-def _underscored(points: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return points.selectExpr("x AS _x", "y AS _y", *scope)
+def _at_home(points: DataFrame, radius: float, columns: Sequence[str]) -> Side:
+    """A side of a radius join that has these columns of each point in the point's own ``cell``."""
+    home = planar.cell_of("x", "y", cell_size_for(radius))
+    return Side(points, lambda rows: rows.selectExpr(*columns, f"{home} AS cell"), home)
+
+
+def _around(points: DataFrame, radius: float, columns: Sequence[str], prefix: str = "") -> Side:
+    """Like ``_at_home``, in all cells within the radius. The columns put ``prefix`` before x and y."""
+    size, box = cell_size_for(radius), box_around(f"{prefix}x", f"{prefix}y", double(radius))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        return in_cells(rows.selectExpr(*columns), box, size)
+
+    return Side(points, spread, planar.cell_of("x", "y", size), NEIGHBOUR_CELLS)
 
 
 def _is_near(radius: float) -> str:

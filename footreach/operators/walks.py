@@ -26,7 +26,7 @@ from footreach.operators.routing import (
     snap_catchments,
     tile_network,
 )
-from footreach.operators.snapping import snap_stacked
+from footreach.operators.snapping import snap_stacked, snap_to_network
 from footreach.operators.spatial import DEFAULT_RADIUS_M, project, sites
 from footreach.operators.validation import as_features
 from footreach.session import side_by_side
@@ -164,8 +164,43 @@ def house_lines(
     )
 
 
+def trip_walks(
+    trips: DataFrame, network: Network, tiling: Tiling | TiledGraph = DEFAULT_TILING
+) -> DataFrame:
+    """Every trip with its columns and its quickest walk on a single network, however long.
+
+    A trip leads from (``from_lon``, ``from_lat``) to (``to_lon``, ``to_lat``). It gets
+    ``straight_m``, the route's ``weight_ms``, and its ``distance`` in metres with both snap legs.
+    The last two are null without a route, and all three if an end is not placed. Trips between the
+    same positions are routed once.
+    """
+    network, ends = network.staged(), {"from": "origin", "to": "destination"}
+    key = [f"{end}_{axis}" for end in ends for axis in ("lon", "lat")]
+    is_routable = " AND ".join(is_placed(f"{end}_lon", f"{end}_lat") for end in ends)
+    pairs = stage(trips.select(*key).where(is_routable).distinct(), "trips")
+    spots = sites(pairs.selectExpr(f"stack(2, {', '.join(key)}) AS (lon, lat)"), plane=network.plane)
+    snapped, graph = side_by_side(
+        trips.sparkSession,
+        partial(snap_to_network, spots, network),
+        partial(tile_network, network, tiling),
+    )
+    for end, role in ends.items():
+        own = snapped.selectExpr(f"lon AS {end}_lon", f"lat AS {end}_lat", f"struct(*) AS {role}")
+        pairs = attach(pairs, own, own.columns[:2], "inner")
+    positions = [
+        f"{role}.{axis} AS {end}_{axis}" for end, role in ends.items() for axis in ("lon", "lat")
+    ]
+    figures = "straight_m", "weight_ms", f"{metres('distance_mm')} AS distance"
+    walks = route_pairs(graph, pairs.select(*ends.values()), [*positions, *figures])
+    return attach(trips.drop("straight_m", "weight_ms", "distance"), walks, key)
+
+
 def given_walks(
-    pairs: DataFrame, houses: DataFrame, stops: DataFrame, network: Network
+    pairs: DataFrame,
+    houses: DataFrame,
+    stops: DataFrame,
+    network: Network,
+    tiling: Tiling | TiledGraph = DEFAULT_TILING,
 ) -> DataFrame:
     """``distance_mm`` of distinct pairs of ``stop_id`` and ``house_id``, however far apart.
 
@@ -177,7 +212,7 @@ def given_walks(
     snapped, graph = side_by_side(
         pairs.sparkSession,
         lambda: stage(snap_stacked(project(points, network.plane), network), "snaps"),
-        partial(tile_network, network),
+        partial(tile_network, network, tiling),
     )
     for layer, end in (("stop", "origin"), ("house", "destination")):
         own = snapped.where(f"layer = '{layer}'").drop("layer")

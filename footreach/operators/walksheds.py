@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from footreach.functions.sql import double
 from footreach.kernels.rings import outline_cells
-from footreach.operators.frames import aggregate, attach, salted_join
+from footreach.operators.frames import aggregate, attach
+from footreach.operators.joins import Side, salted_join
 from footreach.operators.network import Network
 from footreach.operators.outlines import draw_outlines
 from footreach.operators.routing import (
@@ -55,6 +56,7 @@ def walkshed_outlines(stops: DataFrame, network: Network, minutes: Sequence[int]
     """
     if network.scope or network.surcharged or network.has_custom_turns:
         raise ValueError("outlines are drawn for a single network with plain turn costs")
+    network.require_plane()
     network = network.staged()
     origins, limit_ms, cell = _stop_sites(stops, network), MINUTE_MS * max(minutes), double(_CELL_M)
     share = f"least(coalesce(try_divide({limit_ms} - start_ms, weight_ms), 1D), 1D)"
@@ -111,7 +113,7 @@ def _stretches(origins: DataFrame, network: Network, limit_ms: int) -> DataFrame
     )
     nodes = nodes_within(tile_network(network), origins, "site_id", limit_ms)
     arrivals = stage(nodes.selectExpr("site_id", "node_id", "weight_ms AS at_ms"), "arrivals")
-    onward = salted_join(arrivals, edges, "node_id")
+    onward = salted_join(arrivals, Side(edges, is_view=True), "node_id")
     first = origins.select("site_id", "way_id", "seq", "fraction").join(edges, ["way_id", "seq"])
     first = first.selectExpr("*", "if(forward, fraction, 1 - fraction) AS behind").selectExpr(
         "site_id",

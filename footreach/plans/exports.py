@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from footreach.functions.crs import PLANE, Albers
-from footreach.functions.geodesy import metres
+from footreach.functions.crs import PLANE, Albers, Lambert
+from footreach.functions.geodesy import is_placed, metres
 from footreach.operators import clusters, map_layers, outlines, walks, walksheds
 from footreach.operators.frames import task_count
 from footreach.operators.grids import ZoneGrid, to_zones
@@ -55,6 +55,14 @@ def export_zoned(points: DataFrame, id_column: str, output: str, grid: ZoneGrid)
     write_geopackages(zoned.sortWithinPartitions("srs_id", id_column), output, layer)
 
 
+def export_projected(points: DataFrame, id_column: str, output: str, plane: Albers | Lambert) -> None:
+    """Write points as GeoPackages in a conic grid. Unplaced ones are written without a geometry."""
+    files = task_count(points, points.count() / _POINTS_PER_FILE)
+    position = f"if({is_placed()}, array({', '.join(plane.project('lon', 'lat'))}), NULL)"
+    layer = Layer("points", "POINT", position, plane=plane)
+    write_geopackages(points.repartitionByRange(files, id_column), output, layer)
+
+
 def export_pair_lines(
     houses: DataFrame,
     stops: DataFrame,
@@ -64,7 +72,7 @@ def export_pair_lines(
 ) -> DataFrame:
     """Write a straight line with its walking distance for each stop and house in its radius."""
     catchments = walks.pair_catchments(houses, stops, network, radius)
-    return _write_pair_lines(catchments, output, network.plane)
+    return _write_pair_lines(catchments, output, network.require_plane())
 
 
 def export_batch_lines(
@@ -75,10 +83,11 @@ def export_batch_lines(
     radius: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
     """Like ``export_pair_lines``, for the pairs of the clustered method."""
-    batches = clusters.stop_batches(stops, houses, radius, plane=network.plane)
-    placed = project(houses.select("house_id", "lon", "lat"), network.plane)
+    plane = network.require_plane()
+    batches = clusters.stop_batches(stops, houses, radius, plane=plane)
+    placed = project(houses.select("house_id", "lon", "lat"), plane)
     catchments = clusters.batch_catchments(batches, placed, network, radius, stacked=True)
-    return _write_pair_lines(catchments, output, network.plane)
+    return _write_pair_lines(catchments, output, plane)
 
 
 def export_house_lines(

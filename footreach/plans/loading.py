@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import is_placed
+from footreach.functions.sphere import Sphere
 from footreach.operators.changes import LAYERS
 from footreach.operators.frames import union_all, with_position
 from footreach.operators.network import Network
@@ -19,8 +20,7 @@ from footreach.operators.walks import with_min_distance
 from footreach.plans.exports import write_points
 from footreach.plans.networks import prepare_whole_network
 from footreach.session import side_by_side
-from footreach.sources.geopackage import list_layer_files
-from footreach.sources.layer_files import LayerFiles, read_layer_files
+from footreach.sources.layer_files import MAX_COLUMNS, LayerFiles, list_layer_files, read_layer_files
 from footreach.sources.map_files import read_map_files
 from footreach.sources.scratch import stage
 from footreach.sources.tables import StreetMap, write_tables
@@ -40,14 +40,23 @@ def load_map_files(files: DataFrame, output: str) -> StreetMap:
     return StreetMap(*(written[name] for name in StreetMap._fields))
 
 
-def load_layer_files(files: DataFrame, output: str) -> LayerFiles:
-    """Write the usable houses and stops of GeoPackage and GeoJSON files, with all attributes."""
-    layers = read_layer_files(files)
+def load_layer_files(
+    files: DataFrame, output: str, declared_grids: bool = False, columns: int = MAX_COLUMNS
+) -> LayerFiles:
+    """Write the usable houses and stops that ``read_layer_files`` finds, with all attributes."""
+    layers = read_layer_files(files, declared_grids=declared_grids, columns=columns)
     tables = {f"{layer}s": layers.points(layer, STANDARD_ATTRIBUTES[layer]) for layer in LAYERS}
     write_tables({**tables, **layer_quarantine(layers)}, output)
     return layers
 
 
+def load_layer_folder(
+    spark: SparkSession, path: str, layer: str, output: str, columns: int = MAX_COLUMNS
+) -> LayerFiles:
+    """``load_layer_files`` for a file, folder or pattern, each file in the system that it declares."""
+    return load_layer_files(list_layer_files(spark, path, layer), output, True, columns)
+
+
 def numbered_points(layers: LayerFiles, layer: str) -> DataFrame:
     """All houses or stops of layer files, with ``status`` and ids that count in file order."""
     points = layers.points(layer, with_unusable=True)
@@ -75,7 +84,8 @@ def run_from_files(
     output: str,
     max_distance: float = DEFAULT_RADIUS_M,
     profile: Profile = DEFAULT_PROFILE,
-    plane: Albers = PLANE,
+    plane: Albers | Sphere = PLANE,
+    columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """From map extracts and house and stop layers to GeoPackages of walking distances.
 
@@ -87,29 +97,37 @@ def run_from_files(
         write_tables({"quarantine/map_files": decoded.unreadable}, output)
         return prepare_whole_network(decoded.merged(), f"{output}/network", profile, plane=plane)
 
-    network, layers = side_by_side(
-        map_files.sparkSession, stored_network, partial(read_layer_files, layer_files)
-    )
+    read_layers = partial(read_layer_files, layer_files, columns=columns)
+    network, layers = side_by_side(map_files.sparkSession, stored_network, read_layers)
     return run_on_layers(layers, network, output, max_distance)
 
 
 def run_on_layer_folders(
-    houses: str, stops: str, network: Network, output: str, max_distance: float = DEFAULT_RADIUS_M
+    houses: str,
+    stops: str,
+    network: Network,
+    output: str,
+    max_distance: float = DEFAULT_RADIUS_M,
+    columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """``run_on_layers`` for every input house, with files in any Transverse Mercator zones."""
-    layers = read_layer_folders(network.segments.sparkSession, houses, stops)
+    """``run_on_layers`` for every input house, with files of any format in any declared grids."""
+    layers = read_layer_folders(network.segments.sparkSession, houses, stops, columns=columns)
     return run_on_layers(layers, network, output, max_distance, with_unusable=True)
 
 
 def read_layer_folders(
-    spark: SparkSession, houses: str, stops: str, tables: Sequence[str | None] = (None, None)
+    spark: SparkSession,
+    houses: str,
+    stops: str,
+    tables: Sequence[str | None] = (None, None),
+    columns: int = MAX_COLUMNS,
 ) -> LayerFiles:
     """Read a house and a stop file, folder or pattern, each file in the system that it declares."""
     files = union_all(
         list_layer_files(spark, path, layer).withColumn("table_name", F.lit(table).cast("string"))
         for layer, path, table in zip(LAYERS, (houses, stops), tables, strict=True)
     )
-    return read_layer_files(files, declared_grids=True)
+    return read_layer_files(files, declared_grids=True, columns=columns)
 
 
 def run_on_layers(

@@ -6,31 +6,38 @@ from footreach.functions.tags import member_list_text, node_list_text, tags_text
 from footreach.operators.extracts import list_objects
 from footreach.operators.reports import with_houses_in_radius
 from footreach.operators.validation import as_features
-from footreach.plans import exports, loading
+from footreach.plans import exports, loading, networks
 from footreach.queries import inputs
 from footreach.sources.geojson import area_positions, parse_areas
-from footreach.sources.layer_files import with_attributes
 from footreach.sources.tables import Tables, write_table
 
+_OBJECT_DETAILS = {
+    "lon": ("lon", "NULL", "NULL"),
+    "lat": ("lat", "NULL", "NULL"),
+    "tags_text": [tags_text()] * 3,
+    "refs_text": ("''", node_list_text(), member_list_text()),
+}
+
 
 def read_map_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load binary map extracts into tables, and list each file's objects."""
     files, output = Tables(spark, folder)["map_files"], inputs.output_folder(spark, output)
-    return list_objects(
-        loading.load_map_files(files, output),
-        "file_name",
-        lon=("lon", "NULL", "NULL"),
-        lat=("lat", "NULL", "NULL"),
-        tags_text=[tags_text()] * 3,
-        refs_text=("''", node_list_text(), member_list_text()),
-    )
+    return list_objects(loading.load_map_files(files, output), "file_name", **_OBJECT_DETAILS)
+
+
+def crop_map_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Catalogue the map extracts, cut each area's highways out of them, and list what was stored."""
+    files, output = Tables(spark, folder)["map_files"], inputs.output_folder(spark, output)
+    stored = networks.crop_map_files(files, inputs.areas(spark, folder), output)
+    origin = {name: [name] * 3 for name in ("file_name", "block")}
+    return list_objects(stored, "area_id", **origin, **_OBJECT_DETAILS)
 
 
 def read_layer_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load GeoPackage and GeoJSON layers into tables, and list every feature with its status."""
     files, output = Tables(spark, folder)["layer_files"], inputs.output_folder(spark, output)
     shown = {"address": "string", "residents": "int", "stop_name": "string"}
-    return with_attributes(loading.load_layer_files(files, output).features, shown)
+    return loading.load_layer_files(files, output).with_attributes(shown)
 
 
 def read_crop_areas(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -2,46 +2,34 @@
 
 import datetime
 import json
-import re
 import sqlite3
-import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain, count, groupby, pairwise
+from itertools import chain, groupby, pairwise
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.types import DataType, DecimalType, StructType
 
-from footreach.functions.crs import NUMBERED_SYSTEMS, Albers
+from footreach.functions.crs import NUMBERED_SYSTEMS, WGS84_DEFINITION, Albers, Lambert
 from footreach.functions.geodesy import is_placed
-from footreach.functions.sql import literal, quoted, unused_name
-from footreach.kernels.features import encode_geometry, sqlite_name
+from footreach.functions.sql import quoted, unused_name
+from footreach.kernels.features import declared_type, encode_geometry, sqlite_name
 from footreach.operators.grids import ZoneGrid
-from footreach.sources.folders import Folder
-from footreach.sources.layer_files import read_layer_files, with_attributes
-from footreach.sources.task_files import list_files, open_file_system
+from footreach.sources.file_sets import FileSetWriter
+from footreach.sources.layer_files import typed
+from footreach.sources.layer_source import attribute_field, read_layers
+from footreach.sources.task_files import registered, task_path
 
-_STATE_FILE = "_STATE"
-_COMPLETE = "complete"
-_CONCURRENT_MOVES = 16
 _WGS84_SRS_ID = 4326
 _FILE_BYTES = 256 << 20
-_PART_NAME = re.compile(r"part-\d+\.gpkg")
 _EXACT_DIGITS = 15
 _OTHER_PLANE_SRS_ID = 100001
 
-_WGS84 = (
-    'GEOGCS["WGS 84",DATUM["WGS_1984",SPHEROID["WGS 84",6378137,298.257223563]],'
-    'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4326"]]'
-)
-
 # The tables and rows that version 1.3 of the standard requires in every file.
 _REQUIRED_CONTENT = f"""
 PRAGMA application_id = 0x47504B47;
@@ -63,7 +51,7 @@ CREATE TABLE gpkg_geometry_columns (
 INSERT INTO gpkg_spatial_ref_sys VALUES
     ('Undefined Cartesian', -1, 'NONE', -1, 'undefined', NULL),
     ('Undefined geographic', 0, 'NONE', 0, 'undefined', NULL),
-    ('WGS 84', 4326, 'EPSG', 4326, '{_WGS84}', NULL);
+    ('WGS 84', 4326, 'EPSG', 4326, '{WGS84_DEFINITION}', NULL);
 """
 
 _COLUMN_TYPES = {
@@ -84,7 +72,7 @@ _COLUMN_TYPES = {
 class Layer:
     """What to write. ``coordinates`` is SQL for arrays of doubles, nested as in GeoJSON.
 
-    They are metres on ``plane``, metres in the zone of ``grid`` that the column ``srs_id`` names,
+    They are on ``plane``, metres in the zone of ``grid`` that the column ``srs_id`` names,
     or else WGS84 degrees. ``replaces`` lists the columns that the geometry makes redundant.
     """
 
@@ -92,7 +80,7 @@ class Layer:
     geometry_type: str = "POINT"
     coordinates: str = f"if({is_placed()}, array(lon, lat), NULL)"
     replaces: tuple[str, ...] = ("lon", "lat")
-    plane: Albers | None = None
+    plane: Albers | Lambert | None = None
     grid: ZoneGrid | None = None
 
     @property
@@ -101,82 +89,113 @@ class Layer:
         known = {system: number for number, system in NUMBERED_SYSTEMS.items()}
         return _WGS84_SRS_ID if self.plane is None else known.get(self.plane, _OTHER_PLANE_SRS_ID)
 
+    @property
+    def definitions(self) -> dict[int, str]:
+        """The well-known text of each system besides WGS84 that its rows may be in."""
+        if self.grid:
+            return {srs_id: self.grid.definition(srs_id) for srs_id in self.grid.srs_ids}
+        return {self.srs_id: self.plane.definition} if self.plane else {}
+
 
-def write_geopackages(rows: DataFrame, folder: str, layer: Layer) -> None:
-    """Write each partition as one or more ``part-N.gpkg`` files, each in one coordinate system.
+class GeoPackageSink(DataSource):
+    """The format ``geopackage``. Its columns are an srs id, the coordinates, and the attributes.
 
-    Tasks write into a hidden folder of this run, so their failure changes nothing. The parts then
-    replace those of an earlier run; if that had more, the surplus ones become empty layers. While
-    they do, the file ``_STATE`` marks the folder as unfinished, and one last step publishes them
-    all. No other file in the folder is touched.
+    The options are the ``table``, its ``geometry_type``, and as JSON the ``definitions`` by srs id.
     """
-    attributes, folder = rows.drop(*layer.replaces).schema, Folder(rows.sparkSession, folder).uri
-    draft_folder = f"{folder}/_writing-{uuid.uuid4().hex}"
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, numbers = TaskContext.get(), count()
+    @classmethod
+    def name(cls) -> str:
+        return "geopackage"
+
+    def writer(self, schema: StructType, overwrite: bool) -> "GeoPackageWriter":
+        return GeoPackageWriter(self.options, schema, overwrite)
+
+
+class GeoPackageWriter(FileSetWriter):
+    """Builds each file in memory. It ends when it is full, or where the srs id changes."""
+
+    def __init__(self, options: Mapping[str, str], schema: StructType, overwrite: bool):
+        super().__init__(options["path"], overwrite)
+        self._table, self._attributes = options.get("table", "points"), schema[2:]
+        self._geometry_type = options.get("geometry_type", "POINT")
+        self._definitions = json.loads(options.get("definitions", "{}"))
+
+    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, bytes]]:
         for srs_id, run in groupby(_one_system_each(batches), lambda batch: batch[0][0].as_py()):
             for first in run:
-                name = f"{task.partitionId():09d}-{next(numbers):09d}-{task.taskAttemptId()}"
-                path = f"{draft_folder}/{name}"
-                _write_file(path, layer, srs_id, attributes, chain([first], run))
-                yield pa.record_batch({"name": [name]})
-
-    system = f"coalesce(srs_id, {layer.srs_id})" if layer.grid else layer.srs_id
-    features = rows.selectExpr(
-        f"{system} AS _srs_id", f"{layer.coordinates} AS _geometry", *map(quoted, attributes.names)
-    )
-    (files, target), (_, drafts) = open_file_system(folder), open_file_system(draft_folder)
-    files.create_dir(drafts)
-    try:
-        written = features.mapInArrow(write_partition, "name string").collect()
-        names = sorted(row.name for row in written)
-        present = {info.base_name for info in files.get_file_info(FileSelector(target))}
-        moves = {f"part-{number:05d}.gpkg": name for number, name in enumerate(names)}
-        for part in {"part-00000.gpkg", *filter(_PART_NAME.fullmatch, present)} - moves.keys():
-            _write_file(f"{draft_folder}/{part}", layer, layer.srs_id, attributes, iter(()))
-            moves[part] = part
-        _publish(files, drafts, target, moves)
-    finally:
-        files.delete_dir(drafts)
-
-
-def list_layer_files(spark: SparkSession, path: str, layer: str, names: str = "*") -> DataFrame:
-    """A file, folder or pattern as input for ``read_layer_files``.
-
-    A folder that ``write_geopackages`` began to change but did not finish is refused.
-    """
-    folder = Folder(spark, path)
-    if _STATE_FILE in folder.names() and folder.read_text(_STATE_FILE) != _COMPLETE:
-        raise ValueError(f"{path} is an unfinished set of GeoPackages; write it again")
-    return list_files(spark, path, names=names).selectExpr("*", f"{literal(layer)} AS layer")
-
+                yield self._file(srs_id, chain([first], run))
+
+    def empty_part(self) -> Mapping[str, bytes]:
+        return self._file(int(next(iter(self._definitions), _WGS84_SRS_ID)), iter(()))
+
+    def _file(self, srs_id: int, batches: Iterator[pa.RecordBatch]) -> Mapping[str, bytes]:
+        marks, size = ", ".join("?" * (len(self._attributes) + 1)), 0
+        with closing(sqlite3.connect(":memory:")) as database:
+            self._create_layer(database, srs_id)
+            for batch in batches:
+                shapes = batch.column(1).to_pylist()
+                blobs = [encode_geometry(self._geometry_type, shape, srs_id) for shape in shapes]
+                database.executemany(
+                    f"INSERT INTO {sqlite_name(self._table)} VALUES (NULL, {marks})",
+                    zip(blobs, *map(_stored_values, batch.columns[2:]), strict=True),
+                )
+                size += batch.nbytes
+                if size >= _FILE_BYTES:
+                    break
+            database.commit()
+            return {"gpkg": database.serialize()}
+
+    def _create_layer(self, database: sqlite3.Connection, srs_id: int) -> None:
+        table, fields = self._table, self._attributes
+        row_id, geometry = (unused_name(name, fields.names) for name in ("fid", "geom"))
+        columns = [f"{row_id} INTEGER PRIMARY KEY NOT NULL", f"{geometry} {self._geometry_type}"]
+        columns += [f"{sqlite_name(field.name)} {_column_type(field.dataType)}" for field in fields]
+        database.executescript(_REQUIRED_CONTENT)
+        database.execute(f"CREATE TABLE {sqlite_name(table)} ({', '.join(columns)})")
+        if srs_id != _WGS84_SRS_ID:
+            text = self._definitions[str(srs_id)]
+            database.execute(
+                "INSERT INTO gpkg_spatial_ref_sys VALUES (:name, :id, 'NONE', :id, :text, NULL)",
+                {"name": text.split('"')[1], "id": srs_id, "text": text},
+            )
+        database.execute(
+            """INSERT INTO gpkg_contents (table_name, data_type, identifier, srs_id)
+            VALUES (?, 'features', ?, ?)""",
+            (table, table, srs_id),
+        )
+        database.execute(
+            "INSERT INTO gpkg_geometry_columns VALUES (?, ?, ?, ?, 0, 0)",
+            (table, geometry, self._geometry_type, srs_id),
+        )
 
-def read_geopackages(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read back a point table of the given schema. A null geometry gives null coordinates."""
-    files = list_layer_files(spark, folder, "points", "part-*.gpkg")
-    layers = read_layer_files(files)
-    if broken := layers.unreadable.first():
-        raise ValueError(f"cannot read {broken.file_name}: {broken.reason}")
-    types = {field.name: field.dataType.simpleString() for field in schema}
-    del types["lon"], types["lat"]
-    points = with_attributes(layers.features.select("lon", "lat", "properties"), types)
-    return points.select(*map(quoted, schema.names))
 
+def write_geopackages(rows: DataFrame, folder: str, layer: Layer, mode: str = "overwrite") -> None:
+    """Write each partition as one or more ``part-*.gpkg`` files, each in one coordinate system.
 
-def _publish(files: FileSystem, drafts: str, target: str, moves: Mapping[str, str]) -> None:
-    def move(part: str, draft: str) -> None:
-        files.move(f"{drafts}/{draft}", f"{target}/{part}")
+    They replace the folder's earlier parts or, in mode 'append', join them; see ``file_sets``.
+    """
+    spark, system = rows.sparkSession, f"nvl(srs_id, {layer.srs_id})" if layer.grid else layer.srs_id
+    attributes = map(quoted, rows.drop(*layer.replaces).columns)
+    features = rows.selectExpr(f"{system} AS _srs_id", f"{layer.coordinates} _geometry", *attributes)
+    features.write.format(registered(spark, GeoPackageSink)).mode(mode).save(
+        task_path(spark, folder),
+        table=layer.name,
+        geometry_type=layer.geometry_type,
+        definitions=json.dumps(layer.definitions),
+    )
 
-    def mark(state: str) -> None:
-        with files.open_output_stream(f"{drafts}/{state}") as output:
-            output.write(state.encode())
-        move(_STATE_FILE, state)
 
-    mark("unfinished")
-    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-        list(pool.map(move, moves.keys(), moves.values()))
-    mark(_COMPLETE)
+def read_geopackages(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read back a WGS84 point table of the given schema. A null geometry gives null coordinates."""
+    stored = StructType([attribute_field(axis, "double") for axis in "xy"])
+    values = {"lon": "x", "lat": "y"}
+    for number, field in enumerate(schema):
+        if field.name not in ("lon", "lat"):
+            column, data_type = f"attribute{number}", declared_type(_column_type(field.dataType))
+            stored.add(attribute_field(column, data_type, attribute=field.name))
+            values[field.name] = typed(column, field.dataType.simpleString())
+    features = read_layers(spark, f"{folder}/part-*.gpkg", schema=stored)
+    return features.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in schema.names))
 
 
 def _one_system_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,56 +205,6 @@ def _one_system_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch[start:end]
 
 
-def _write_file(
-    path: str, layer: Layer, srs_id: int, attributes: StructType, batches: Iterator[pa.RecordBatch]
-) -> None:
-    """Build one file in memory, from as many batches as fit, and store it."""
-    marks = ", ".join("?" * (len(attributes) + 1))
-    with closing(sqlite3.connect(":memory:")) as database:
-        _create_layer(database, layer, srs_id, attributes)
-        size = 0
-        for batch in batches:
-            shapes = batch.column(1).to_pylist()
-            blobs = [encode_geometry(layer.geometry_type, shape, srs_id) for shape in shapes]
-            database.executemany(
-                f"INSERT INTO {sqlite_name(layer.name)} VALUES (NULL, {marks})",
-                zip(blobs, *map(_stored_values, batch.columns[2:]), strict=True),
-            )
-            size += batch.nbytes
-            if size >= _FILE_BYTES:
-                break
-        database.commit()
-        files, path = open_file_system(path)
-        with files.open_output_stream(path, compression=None) as output:
-            output.write(database.serialize())
-
-
-def _create_layer(
-    database: sqlite3.Connection, layer: Layer, srs_id: int, attributes: StructType
-) -> None:
-    row_id, geometry = (unused_name(name, attributes.names) for name in ("fid", "geom"))
-    columns = [f"{sqlite_name(field.name)} {_column_type(field.dataType)}" for field in attributes]
-    columns = [
-        f"{row_id} INTEGER PRIMARY KEY NOT NULL", f"{geometry} {layer.geometry_type}", *columns
-    ]
-    database.executescript(_REQUIRED_CONTENT)
-    database.execute(f"CREATE TABLE {sqlite_name(layer.name)} ({', '.join(columns)})")
-    if srs_id != _WGS84_SRS_ID:
-        text = layer.grid.definition(srs_id) if layer.grid else _definition(layer.plane)
-        database.execute(
-            "INSERT INTO gpkg_spatial_ref_sys VALUES (:name, :id, 'NONE', :id, :text, NULL)",
-            {"name": text.split('"')[1], "id": srs_id, "text": text},
-        )
-    database.execute(
-        "INSERT INTO gpkg_contents (table_name, data_type, identifier, srs_id) VALUES (?, ?, ?, ?)",
-        (layer.name, "features", layer.name, srs_id),
-    )
-    database.execute(
-        "INSERT INTO gpkg_geometry_columns VALUES (?, ?, ?, ?, 0, 0)",
-        (layer.name, geometry, layer.geometry_type, srs_id),
-    )
-
-
 def _column_type(data_type: DataType) -> str:
     if isinstance(data_type, DecimalType) and data_type.precision <= _EXACT_DIGITS:
         return "DOUBLE"
@@ -259,17 +228,3 @@ def _stored_values(column: pa.Array) -> list:
 
 def _utc_text(moment: datetime.datetime) -> str:
     return moment.astimezone(datetime.UTC).isoformat().replace("+00:00", "Z")
-
-
-def _definition(plane: Albers) -> str:
-    parameters = {
-        "latitude_of_center": plane.origin_latitude,
-        "longitude_of_center": plane.central_meridian,
-        "standard_parallel_1": plane.first_parallel,
-        "standard_parallel_2": plane.second_parallel,
-        "false_easting": plane.false_easting,
-        "false_northing": plane.false_northing,
-    }
-    listed = ",".join(f'PARAMETER["{name}",{value}]' for name, value in parameters.items())
-    projection = 'PROJECTION["Albers_Conic_Equal_Area"]'
-    return f'PROJCS["Albers",{_WGS84},{projection},{listed},UNIT["metre",1]]'

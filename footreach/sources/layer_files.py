@@ -1,225 +1,241 @@
-"""Reading point layers from GeoPackage and GeoJSON files, with their attributes, into WGS84."""
+"""Reading point layers from GeoPackage, GeoJSON and Shapefiles, with their attributes, into WGS84.
 
-from collections.abc import Iterator, Mapping
+A first pass finds out which files read to their end and which types hold their attributes. A second
+decodes those files straight into typed columns.
+"""
+
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
-from pathlib import Path
+from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from footreach.functions.crs import NUMBERED_SYSTEMS, Crs
 from footreach.functions.sql import literal, one_of, quoted, unused_name, whole_number
-from footreach.kernels import features
-from footreach.operators.frames import aggregate, attach, once, task_count
-from footreach.operators.grids import declared_grid, from_grid
+from footreach.kernels.attributes import common_type
+from footreach.kernels.features import DECODING_ERRORS
+from footreach.operators.frames import aggregate, attach, top_rows
+from footreach.operators.grids import from_grid, with_grid
 from footreach.operators.spatial import to_wgs84
-from footreach.sources.scratch import stage
-from footreach.sources.task_files import open_file_system
-
-_ROWS = (
-    "file_name string, layer string, fid long, srs_id long, shape string, x double, y double,"
-    " properties string, attribute string, place int, data_type string, definition string,"
-    " skipped_table string, reason string"
+from footreach.sources import layer_pieces, layer_source
+from footreach.sources.file_sets import strays
+from footreach.sources.layer_pieces import OTHER_ATTRIBUTES, PIECE_SCHEMA, Piece
+from footreach.sources.layer_source import LayerSource, attribute_field, feature_schema
+from footreach.sources.layer_splits import map_rows, split_files
+from footreach.sources.scratch import stage, stage_and_count
+from footreach.sources.task_files import list_files, registered, task_path
+
+# With the columns that jobs add, this is as many as a GeoPackage can hold.
+MAX_COLUMNS = 1990
+
+_FINDINGS = (
+    f"{PIECE_SCHEMA}, definition string, skipped_tables array<string>,"
+    " attributes array<struct<name: string, types: array<string>>>"
 )
-_SQLITE_MAGIC = b"SQLite format 3\0"
 
-# Large GeoPackages are read in pieces by several tasks, but a file in a table cell is copied to
-# each of them, so it gets only a few.
-_PIECE_BYTES = 16 << 20
-_MAX_COPIES = 8
-_BATCH_ROWS = 10_000
 
-OTHER_ATTRIBUTES = "other_attributes"
+class Attribute(NamedTuple):
+    """An attribute of a layer, the ``column`` that holds it, and its type if it has any value."""
+
+    layer: str
+    name: str
+    column: str
+    data_type: str | None
 
 
 @dataclass(frozen=True)
 class LayerFiles:
     """The content of the files that could be read to their end, and the other files.
 
-    ``features`` has ``file_name``, ``fid``, ``layer``, ``status``, ``lon``, ``lat`` and the
-    attributes as JSON in ``properties``. Only features with status 'ok' have coordinates.
-    ``skipped_tables`` lists the further feature tables of GeoPackages, which were not read.
+    ``features`` has ``file_name``, ``fid``, ``layer``, ``status``, ``lon``, ``lat``, the stored
+    ``x`` and ``y``, the columns of the ``attributes``, and ``other_attributes``. Only features with
+    status 'ok' have degrees. ``skipped_tables`` lists the further feature tables of GeoPackages.
     """
 
     features: DataFrame
-    attributes: DataFrame
+    attributes: Sequence[Attribute]
     unreadable: DataFrame
     skipped_tables: DataFrame
 
     def points(
-        self,
-        layer: str,
-        required: Mapping[str, str] | None = None,
-        with_unusable: bool = False,
-        columns: int = 200,
+        self, layer: str, required: Mapping[str, str] | None = None, with_unusable: bool = False
     ) -> DataFrame:
         """The usable features of a layer, or all with their ``status``, and every attribute.
 
-        The ``columns`` attributes that the most files have get a column, of a type that holds all
-        their values. Any others are kept in the map ``other_attributes``. ``required`` attributes
-        always get a column, of the given type if no file has a value for them.
+        ``required`` attributes always get a column, of the given type if no file has a value for
+        them. An attribute whose name is taken gets underscores appended.
         """
         own = self.features.where(f"layer = {literal(layer)}")
-        own = own if with_unusable else own.where("status = 'ok'").drop("status")
-        types = self._attribute_types(layer, required or {}, columns)
-        return with_attributes(own.drop("layer"), types, OTHER_ATTRIBUTES)
+        own = own if with_unusable else own.where("status = 'ok'")
+        known = {one.name: one for one in self.attributes if one.layer == layer}
+        values = {name: one.column for name, one in known.items()}
+        for name, data_type in (required or {}).items():
+            if name not in known or known[name].data_type is None:
+                values[name] = typed(f"{OTHER_ATTRIBUTES}[{literal(name)}]", data_type)
+        taken = ["file_name", "fid", *["status"] * with_unusable, "lon", "lat"]
+        columns = taken.copy()
+        for name, value in [*values.items(), (OTHER_ATTRIBUTES, OTHER_ATTRIBUTES)]:
+            taken.append(unused_name(name, taken))
+            columns.append(f"{value} AS {quoted(taken[-1])}")
+        return own.selectExpr(*columns)
+
+    def with_attributes(self, types: Mapping[str, str]) -> DataFrame:
+        """The features of all layers with just these attributes, as far as they are ``typed`` so."""
+
+        def value(name: str) -> str:
+            own = [f"string({one.column})" for one in self.attributes if one.name == name]
+            text = f"coalesce({', '.join([*own, f'{OTHER_ATTRIBUTES}[{literal(name)}]'])})"
+            return f"{typed(text, types[name])} AS {quoted(name)}"
+
+        shared = "file_name", "fid", "layer", "status", "lon", "lat"
+        return self.features.selectExpr(*shared, *map(value, types))
 
     def rejected(self) -> DataFrame:
-        """The features that cannot be used, with their status as ``reason``."""
-        unusable = self.features.where("status != 'ok'")
-        return unusable.selectExpr("file_name", "fid", "layer", "status AS reason", "properties")
-
-    def _attribute_types(
-        self, layer: str, required: Mapping[str, str], columns: int
-    ) -> dict[str, str]:
-        listed = aggregate(
-            self.attributes.where(f"layer = {literal(layer)}"),
-            ["attribute"],
-            "collect_set(nullif(data_type, 'void')) AS types",
-            "min(place) AS place",
-            "-count(DISTINCT file_name) AS rarity",
-            f"NOT {one_of('attribute', required)} AS is_optional",
+        """The features that cannot be used: their status as ``reason``, and JSON ``properties``."""
+        entries: dict[str, list[str]] = {}
+        for one in self.attributes:
+            entries.setdefault(one.layer, []).append(f"{literal(one.name)}, {one.column}")
+        rest = f"'{OTHER_ATTRIBUTES}', {OTHER_ATTRIBUTES}"
+        cases = "".join(
+            f"WHEN layer = {literal(layer)} THEN to_json(named_struct({', '.join([*own, rest])}))"
+            for layer, own in entries.items()
         )
-        ranked = listed.orderBy("is_optional", "rarity", "place", "attribute")
-        rows = ranked.take(max(columns, len(required)))
-        found = {
-            row.attribute: _common_type(set(row.types), required.get(row.attribute, "string"))
-            for row in sorted(rows, key=lambda row: (row.place, row.attribute))
-        }
-        return found | {name: kind for name, kind in required.items() if name not in found}
+        properties = f"CASE {cases} WHEN true THEN to_json({OTHER_ATTRIBUTES}) END AS properties"
+        unusable = self.features.where("status != 'ok'")
+        return unusable.selectExpr("file_name", "fid", "layer", "status AS reason", properties)
+
+
+def list_layer_files(spark: SparkSession, path: str, layer: str) -> DataFrame:
+    """A file, folder or pattern as input for ``read_layer_files``.
+
+    A Shapefile is one row. Of a folder that this library wrote, only the current set is listed.
+    """
+    files = list_files(spark, task_path(spark, path))
+    unlisted = [stray.rpartition("/")[2] for stray in strays(map(unquote, files.inputFiles()))]
+    needed, name = layer_source.NEEDED_SUFFIXES, "file_name"
+    for suffixes, main in ((needed, ".shp"), (needed.upper(), ".SHP")):
+        name = f"regexp_replace({name}, {literal(suffixes)}, '{main}')"
+    parts = files.where(
+        f"""file_name NOT RLIKE {literal(layer_source.OPTIONAL_SUFFIXES)}
+        AND NOT {one_of("substring_index(file_name, '/', -1)", unlisted)}"""
+    ).selectExpr(f"{name} AS file_name", "length")
+    layers = aggregate(parts, ["file_name"], "sum(length) AS length")
+    return layers.selectExpr("*", f"{literal(layer)} AS layer")
 
 
 def read_layer_files(
-    files: DataFrame, systems: Mapping[int, Crs] = NUMBERED_SYSTEMS, declared_grids: bool = False
+    files: DataFrame,
+    systems: Mapping[int, Crs] = NUMBERED_SYSTEMS,
+    declared_grids: bool = False,
+    columns: int = MAX_COLUMNS,
+    piece_bytes: int = layer_pieces.PIECE_BYTES,
 ) -> LayerFiles:
     """Decode a table of ``file_name``, ``layer`` and ``content``.
 
-    With ``length`` in place of ``content``, as from ``list_files``, tasks read the files
-    themselves; a GeoPackage on a mounted file system may then have any size. An optional
-    ``table_name`` picks the feature table of a GeoPackage; otherwise the first is read.
+    With ``length`` in place of ``content``, as from ``list_layer_files``, the data source ``layers``
+    reads the files, and a large one is shared among tasks. An optional ``table_name`` picks the
+    feature table of a GeoPackage; otherwise the first is read.
 
     ``systems`` lists the coordinate systems that are understood, by GeoPackage srs id. With
-    ``declared_grids``, so is any Transverse Mercator grid, such as a UTM or Gauss-Krüger zone, by
-    the definition that its file stores.
-    """
-    schema = StructType.fromDDL(_ROWS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                yield from _rows_of(piece, arrow_schema)
+    ``declared_grids``, a definition that ``grids.with_grid`` understands comes first.
 
-    if "content" in files.columns:
-        files = files.withColumn("length", F.length("content"))
-        content, divisible = "content", f"startswith(content, X'{_SQLITE_MAGIC.hex()}')"
-        pieces = f"least(length div {_PIECE_BYTES} + 1, {_MAX_COPIES})"
-    else:
-        content, divisible = "binary(NULL) AS content", "file_name ILIKE 'file:%.gpkg'"
-        pieces = f"length div {_PIECE_BYTES} + 1"
-    pieces = f"if({divisible}, {pieces}, 1) AS pieces"
+    Each attribute gets a column of a type that holds all its values. If a layer has more than
+    ``columns`` of them, those that the fewest files have are kept as texts in ``other_attributes``.
+    """
+    is_inline = "content" in files.columns
+    content = ["content", "length(content) AS length"] if is_inline else ["length"]
     table = "table_name" if "table_name" in files.columns else "string(NULL) AS table_name"
-    size = files.selectExpr("sum(length)").first()[0] or 0
-    rows = (
-        files.selectExpr("file_name", "layer", table, content, pieces)
-        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-        .repartition(task_count(files, size / _PIECE_BYTES), "file_name", "piece")
-        .mapInArrow(decode, schema)
-    )
-    rows = stage(rows, "layer-rows")
-    unreadable = aggregate(rows.where("reason IS NOT NULL"), ["file_name"], "min(reason) reason")
-    unreadable = stage(unreadable, "unreadable-files")
-    rows = rows.join(unreadable, "file_name", "left_anti")
+    pieces = split_files(files.selectExpr("file_name", "layer", table, *content), piece_bytes)
+    findings = stage(map_rows(pieces, _survey, _FINDINGS), "layer-findings")
+    unreadable = aggregate(findings.where("reason IS NOT NULL"), ["file_name"], "min(reason) reason")
+    findings = findings.join(unreadable, "file_name", "left_anti")
+
+    attributes, schema = _attributes(findings, columns), feature_schema()
+    for one in attributes:
+        schema.add(attribute_field(one.column, one.data_type, attribute=one.name, layer=one.layer))
+    schema.add(OTHER_ATTRIBUTES, MapType(StringType(), StringType()))
+    if is_inline:
+        found = _decoded(pieces.join(unreadable, "file_name", "left_anti"), schema)
+    else:
+        found = _loaded(findings.select(*Piece._fields), schema)
+    found = found.selectExpr("*", "x AS stored_x", "y AS stored_y")
+    found = stage(_out_of_grids(found, findings) if declared_grids else found, "features")
+
     status = """CASE
         WHEN status = 'bad_crs' OR shape = 'point' THEN status
         WHEN shape IS NULL THEN 'no_geometry'
         ELSE 'not_point' END AS status"""
-    found = rows.where("fid IS NOT NULL")
-    if declared_grids:
-        found = _out_of_grids(found, rows.where("definition IS NOT NULL"))
-    found = to_wgs84(found, "srs_id", systems)
-    described = rows.where("attribute IS NOT NULL")
+    values = ["stored_x x", "stored_y y", *(one.column for one in attributes), OTHER_ATTRIBUTES]
+    placed = to_wgs84(found, "srs_id", systems)
+    further = findings.selectExpr("file_name", "explode(skipped_tables) AS table_name").distinct()
     return LayerFiles(
-        found.selectExpr("file_name", "fid", "layer", status, "lon", "lat", "properties"),
-        described.select("file_name", "layer", "attribute", "place", "data_type"),
+        placed.selectExpr("file_name", "fid", "layer", status, "lon", "lat", *values),
+        attributes,
         unreadable,
-        rows.where("skipped_table IS NOT NULL").selectExpr(
-            "file_name", "skipped_table AS table_name", "'further_feature_table' AS reason"
-        ),
+        further.selectExpr("*", "'further_feature_table' AS reason"),
     )
 
 
-def with_attributes(
-    found: DataFrame, types: Mapping[str, str], others: str | None = None
-) -> DataFrame:
-    """Replace ``properties`` by typed columns, and by a map named ``others`` for the rest.
-
-    A value that does not fit a type given by the caller becomes null; 12.0 fits an integer. An
-    attribute whose name is taken gets underscores appended.
-    """
-    values = [(name, _typed(f"_values[{literal(name)}]", kind)) for name, kind in types.items()]
-    if others:
-        rest = f"map_filter(_values, (name, value) -> NOT {one_of('name', types)})"
-        values.append((others, f"if(size({rest}) > 0, {rest}, NULL)"))
-    taken, columns = found.drop("properties").columns, []
-    for name, value in values:
-        taken.append(unused_name(name, taken))
-        columns.append(f"{value} AS {quoted(taken[-1])}")
-    parsed = found.selectExpr("*", once("from_json(properties, 'map<string,string>')", "_values"))
-    return parsed.selectExpr("* EXCEPT (properties, _values)", *columns)
-
-
-def _typed(text: str, data_type: str) -> str:
-    if data_type == "binary":
-        return f"try_to_binary({text}, 'base64')"
+def typed(value: str, data_type: str) -> str:
+    """A stored value, or its text, in a given type. It is null if it does not fit; 12.0 is whole."""
     if data_type.startswith(("map", "array", "struct")):
-        return f"from_json({text}, {literal(data_type)})"
+        return f"from_json({value}, {literal(data_type)})"
     if data_type.endswith("int"):
-        return f"coalesce(try_cast({text} AS {data_type}), {whole_number(text, data_type)})"
-    return f"try_cast({text} AS {data_type})"
+        return f"coalesce(try_cast({value} AS {data_type}), {whole_number(value, data_type)})"
+    return f"try_cast({value} AS {data_type})"
 
 
-def _out_of_grids(found: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Bring the features of files that declare a Transverse Mercator grid to WGS84."""
-    key = ["file_name", "layer"]
-    grids = definitions.selectExpr(*key, f"{declared_grid('definition')} AS grid")
-    converted = from_grid(attach(found, stage(grids, "grids"), key))
-    converted = converted.withColumn("srs_id", F.expr("if(grid IS NULL, srs_id, NULL)"))
-    return stage(converted.drop("grid"), "features")
-
-
-def _common_type(types: set[str], default: str) -> str:
-    if len(types) <= 1:
-        return next(iter(types), default)
-    if types <= {"int", "bigint", "double"}:
-        return "double" if "double" in types else "bigint"
-    return "string"
-
-
-def _rows_of(piece: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The attributes and features of one piece of a file, then a reason if reading broke off."""
-
-    def batch(names: tuple[str, ...], rows: list[tuple]) -> pa.RecordBatch:
-        columns = dict(zip(names, zip(*rows, strict=True), strict=True))
-        columns |= {name: pa.repeat(piece[name], len(rows)) for name in ("file_name", "layer")}
-        arrays = [columns.get(field.name, pa.nulls(len(rows), field.type)) for field in schema]
-        return pa.record_batch(arrays, schema=schema)
-
-    content, share = piece["content"], (piece["piece"], piece["pieces"])
-    if content is None:
-        files, path = open_file_system(piece["file_name"])
-        content = Path(path) if piece["pieces"] > 1 else files.open_input_file(path).readall()
-    if isinstance(content, Path) or content.startswith(_SQLITE_MAGIC):
-        records = features.read_geopackage(content, piece["table_name"], *share)
-    else:
-        records = features.read_geojson(content)
+def _survey(**fields: object) -> list[dict]:
+    piece, found = Piece(**fields), {}
     try:
-        for kind, run in groupby(records, key=type):
-            while rows := list(islice(run, _BATCH_ROWS)):
-                yield batch(kind._fields, rows)
-    except features.DECODING_ERRORS as error:
-        yield batch(("reason",), [(f"{type(error).__name__}: {error}",)])
+        description, types = layer_pieces.survey(piece)
+        found = description._asdict() | {"attributes": [(n, sorted(t)) for n, t in types.items()]}
+    except DECODING_ERRORS as error:
+        piece = piece if piece.reason else piece.failed(error)
+    return [piece._replace(content=None)._asdict() | found]
+
+
+def _attributes(findings: DataFrame, columns: int) -> list[Attribute]:
+    listed = findings.selectExpr("file_name", "layer", "posexplode(attributes) AS (place, one)")
+    merged = aggregate(
+        listed.selectExpr("*", "one.name"),
+        ["layer", "name"],
+        "flatten(collect_set(one.types)) AS types",
+        "min(place) AS place",
+        "count(DISTINCT file_name) AS files",
+    )
+    rows = top_rows(merged, ["layer"], "files DESC, place, name", columns).collect()
+    return [
+        Attribute(row.layer, row.name, f"attribute{number}", common_type(set(row.types)))
+        for number, row in enumerate(sorted(rows, key=lambda row: (row.layer, row.place, row.name)))
+    ]
+
+
+def _decoded(pieces: DataFrame, schema: StructType) -> DataFrame:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fields in batch.to_pylist():
+                yield from layer_pieces.decode(Piece(**fields), schema)
+
+    return pieces.mapInArrow(decode, schema)
+
+
+def _loaded(pieces: DataFrame, schema: StructType) -> DataFrame:
+    """As in any scan, the application holds one small entry per partition."""
+    spark = pieces.sparkSession
+    reader = spark.read.format(registered(spark, LayerSource))
+    return reader.load(schema=schema, pieces=json.dumps(pieces.collect()))
+
+
+def _out_of_grids(found: DataFrame, findings: DataFrame) -> DataFrame:
+    """Bring the features of files whose definition is understood to WGS84."""
+    key = ["file_name", "layer"]
+    grids = with_grid(findings.select(*key, "definition").distinct()).select(*key, "grid")
+    grids, foreign = stage_and_count(grids, "grids", "NOT grid.is_wgs84")
+    found = attach(found, grids, key).withColumn("srs_id", F.expr("if(grid IS NULL, srs_id, NULL)"))
+    return (from_grid(found) if foreign else found).drop("grid")

@@ -4,6 +4,7 @@ A file is a row of independent blocks. One cheap pass finds them, and a shuffle
 the cluster, so a single huge extract is decoded by as many tasks as many small ones.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,12 +18,13 @@ from footreach.kernels import pbf
 from footreach.operators.frames import aggregate, task_count, top_rows
 from footreach.sources.scratch import stage
 from footreach.sources.tables import MEMBERS, TAGS, StreetMap
-from footreach.sources.task_files import open_file_system
+from footreach.sources.task_files import open_file
 
-_BLOBS = "file_name string, offset long, size long, blob_type string, blob binary, reason string"
+_PLACE = "file_name string, offset long, block int"
+_BLOBS = f"{_PLACE}, size long, blob_type string, blob binary, reason string"
 _OBJECTS = (
-    "file_name string, offset long, ordinal long, kind string, object_id long, lon double,"
-    f" lat double, tags {TAGS}, node_ids array<long>, members {MEMBERS}, version int, reason string"
+    f"{_PLACE}, size long, ordinal long, kind string, object_id long, lon double, lat double,"
+    f" tags {TAGS}, node_ids array<long>, members {MEMBERS}, version int, reason string"
 )
 # Blocks are compressed, and grow about tenfold when they are decoded.
 _TASK_BYTES = 16 << 20
@@ -30,31 +32,40 @@ _TASK_BYTES = 16 << 20
 
 @dataclass(frozen=True)
 class MapFiles:
-    """The objects of the files that could be read to their end, and the other files."""
+    """The objects of the files that could be read to their end, and the other files.
+
+    An object has the ``offset``, ``size`` and number of its ``block``, and its ``ordinal`` there.
+    """
 
     objects: DataFrame
     unreadable: DataFrame
 
     def per_file(self) -> StreetMap:
         """Each file's own objects, with ``file_name``. The first of equal ids wins."""
-        return self._first_of(["object_id", "kind", "file_name"])
+        return as_street_map(self.firsts("file_name"), "file_name")
 
     def merged(self) -> StreetMap:
         """One map, in which an object comes from the least file name that has it."""
-        return self._first_of(["object_id", "kind"])
+        return as_street_map(self.firsts(), "file_name")
+
+    def firsts(self, *scope: str) -> DataFrame:
+        """The first occurrence of each object."""
+        firsts = top_rows(self.objects, ["object_id", "kind", *scope], "file_name, offset, ordinal", 1)
+        return stage(firsts, "map-objects")
 
-    def _first_of(self, key: list[str]) -> StreetMap:
-        firsts = stage(top_rows(self.objects, key, "file_name, offset, ordinal", 1), "map-objects")
 
-        def table(kind: str, *columns: str) -> DataFrame:
-            own = firsts.where(f"kind = '{kind}'")
-            return own.selectExpr(f"object_id AS {kind}_id", *columns, "file_name")
+def as_street_map(objects: DataFrame, *carried: str) -> StreetMap:
+    """Decoded objects as one table per kind."""
 
-        return StreetMap(
-            table("node", "lon", "lat", "tags"),
-            table("way", "node_ids", "tags", "version"),
-            table("relation", "members", "tags"),
-        )
+    def table(kind: str, *columns: str) -> DataFrame:
+        own = objects.where(f"kind = '{kind}'")
+        return own.selectExpr(f"object_id AS {kind}_id", *columns, *carried)
+
+    return StreetMap(
+        table("node", "lon", "lat", "tags"),
+        table("way", "node_ids", "tags", "version"),
+        table("relation", "members", "tags"),
+    )
 
 
 def read_map_files(files: DataFrame) -> MapFiles:
@@ -63,44 +74,50 @@ def read_map_files(files: DataFrame) -> MapFiles:
     Without a ``content`` column the names are paths, from which tasks read only their own blocks.
     That is the way for files too large for one table cell.
     """
-    blob_schema, object_schema = map(StructType.fromDDL, (_BLOBS, _OBJECTS))
-    arrow_blobs, arrow_objects = map(to_arrow_schema, (blob_schema, object_schema))
+    arrow_blobs = to_arrow_schema(StructType.fromDDL(_BLOBS))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
                 yield pa.RecordBatch.from_pylist(_blobs_of(**file), arrow_blobs)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for blob in batch.to_pylist():
-                yield from _objects_of(blob, arrow_objects)
-
     given = files.select(*{"file_name", "content"}.intersection(files.columns))
-    blobs = stage(given.mapInArrow(split, blob_schema), "map-blobs")
-    size = blobs.selectExpr("sum(size)").first()[0] or 0
-    blobs = blobs.repartition(task_count(files, size / _TASK_BYTES), "file_name", "offset")
-    rows = stage(blobs.mapInArrow(decode, object_schema), "map-blocks")
+    rows = stage(decode_blocks(given.mapInArrow(split, _BLOBS)), "map-blocks")
     unreadable = aggregate(rows.where("reason IS NOT NULL"), ["file_name"], "min(reason) reason")
     unreadable = stage(unreadable, "unreadable-files")
     return MapFiles(rows.join(unreadable, "file_name", "left_anti").drop("reason"), unreadable)
 
 
-def _open(path: str) -> pa.NativeFile:
-    files, path = open_file_system(path)
-    return files.open_input_file(path)
+def decode_blocks(blobs: DataFrame) -> DataFrame:
+    """The objects of located blobs. A task reads a null ``blob`` from its file.
+
+    Objects whose ordinals a blob lists as ``shadowed`` are left out.
+    """
+    arrow_objects = to_arrow_schema(StructType.fromDDL(_OBJECTS))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for blob in batch.to_pylist():
+                yield from _objects_of(blob, arrow_objects)
+
+    blobs = stage(blobs, "map-blobs")
+    size = blobs.selectExpr("sum(size)").first()[0] or 0
+    blobs = blobs.repartition(task_count(blobs, size / _TASK_BYTES), "file_name", "offset")
+    return blobs.mapInArrow(decode, _OBJECTS)
 
 
 def _blobs_of(file_name: str, content: bytes | None = None) -> list[dict]:
     try:
-        with _open(file_name) if content is None else pa.BufferReader(content) as file:
+        with open_file(file_name) if content is None else pa.BufferReader(content) as file:
             found = list(pbf.locate_blobs(file))
     except pbf.DECODING_ERRORS as error:
         return [{"file_name": file_name, "reason": str(error)}]
+    numbers = itertools.count()
     return [
         {
             "file_name": file_name,
             "offset": offset,
+            "block": next(numbers) if blob_type == "OSMData" else None,
             "size": size,
             "blob_type": blob_type,
             "blob": None if content is None else content[offset : offset + size],
@@ -115,7 +132,7 @@ def _objects_of(blob: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
         return [pa.RecordBatch.from_pylist([blob], schema)]
     data = blob["blob"]
     if data is None:
-        with _open(blob["file_name"]) as file:
+        with open_file(blob["file_name"]) as file:
             data = file.read_at(blob["size"], blob["offset"])
     try:
         groups = list(pbf.decode_blob(blob["blob_type"], data))
@@ -125,10 +142,12 @@ def _objects_of(blob: dict, schema: pa.Schema) -> list[pa.RecordBatch]:
     batches, before = [], 0
     for kind, columns in groups:
         count = len(columns["object_id"])
-        constants = {"file_name": blob["file_name"], "offset": blob["offset"], "kind": kind}
+        constants = {name: blob[name] for name in ("file_name", "offset", "block", "size")}
+        constants["kind"] = kind
         columns |= {name: pa.repeat(value, count) for name, value in constants.items()}
         columns["ordinal"] = np.arange(before, before + count)
         arrays = [columns.get(field.name, pa.nulls(count, field.type)) for field in schema]
-        batches.append(pa.record_batch(arrays, schema=schema))
+        batch, shadowed = pa.record_batch(arrays, schema=schema), blob.get("shadowed")
+        batches.append(batch.filter(~np.isin(columns["ordinal"], shadowed)) if shadowed else batch)
         before += count
     return batches

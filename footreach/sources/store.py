@@ -7,7 +7,7 @@ Superseded folders stay on disk; those that the newest commit does not name are
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from footreach.functions.sql import literal, quoted
 from footreach.operators.frames import top_rows, union_all
 from footreach.session import side_by_side
+from footreach.sources.clustering import write_clustered
 from footreach.sources.folders import Folder
 
 _MAX_DELTAS = 8
@@ -100,6 +101,8 @@ class AreaStore:
         state = self._committed()
         schema, parts = StructType.fromJson(state["schemas"][table]), []
         for build in state["builds"]:
+            if table not in Folder(self._spark, f"{self._folder}/{build}").names():
+                continue
             rows = self._spark.read.schema(schema).parquet(f"{self._folder}/{build}/{table}")
             if build != state["newest"]:
                 current = self._catalog(state).where(f"build = {literal(build)}")
@@ -108,8 +111,16 @@ class AreaStore:
         rows = union_all(parts)
         return rows if area_id is None else rows.where(f"area_id = {literal(area_id)}")
 
-    def replace(self, areas: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-        """Make ``tables``, which hold no other areas, the content of ``areas``, all at once."""
+    def replace(
+        self,
+        areas: DataFrame,
+        tables: Mapping[str, DataFrame | None],
+        clustered: Collection[str] = (),
+    ) -> None:
+        """Make ``tables``, which hold no other areas, the content of ``areas``, all at once.
+
+        A table that is None has no rows for them. The ``clustered`` ones are stored in spatial order.
+        """
         state, build = self._log.latest(), f"build-{uuid.uuid4().hex}"
         catalog, builds = areas.selectExpr("*", f"{literal(build)} AS build"), [build]
         if state:
@@ -120,17 +131,21 @@ class AreaStore:
             catalog = catalog.unionByName(kept)
 
         def write(name: str, rows: DataFrame) -> None:
-            # Rebalancing gives a small area one file and still spreads a huge one over many tasks.
-            writer = rows.hint("rebalance", "area_id").write.partitionBy("area_id")
-            writer.parquet(f"{self._folder}/{build}/{name}")
-
+            path = f"{self._folder}/{build}/{name}"
+            if name in clustered:
+                write_clustered(rows, path, ["area_id"])
+            else:
+                # Rebalancing gives a small area one file, and spreads a huge one over many tasks.
+                rows.hint("rebalance", "area_id").write.partitionBy("area_id").parquet(path)
+
+        filled = {name: rows for name, rows in tables.items() if rows is not None}
         side_by_side(
             self._spark,
             partial(catalog.write.parquet, f"{self._folder}/{build}/areas"),
-            *(partial(write, name, rows) for name, rows in tables.items()),
+            *(partial(write, name, rows) for name, rows in filled.items()),
         )
-        written = {**tables, "areas": catalog}
-        schemas = {name: rows.schema.jsonValue() for name, rows in written.items()}
+        written = {name: rows.schema.jsonValue() for name, rows in (filled | {"areas": catalog}).items()}
+        schemas = dict.fromkeys(tables) | state.get("schemas", {}) | written
         self._log.commit(state, newest=build, builds=builds, schemas=schemas)
 
     def _committed(self) -> dict[str, Any]:

@@ -1,25 +1,68 @@
-"""File access from inside tasks, for formats that Spark cannot read or write itself."""
+"""File access from inside tasks, for formats that Spark cannot read or write itself.
+
+Python tasks cannot use the session's Hadoop file systems. They use Arrow's, which cover mounted
+folders, HDFS, S3, GCS and Azure with their default credentials, or one that is registered here.
+"""
 
 import os
 import re
+from collections.abc import Callable
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
+
+from footreach.sources.folders import Folder
+
+Opener = Callable[[str], tuple[FileSystem, str]]
+
+_openers: dict[str, Opener] = {}
+
+
+def register_file_system(scheme: str, opener: Opener) -> None:
+    """Let ``opener`` do what ``open_file_system`` does, for one scheme and in all later jobs."""
+    _openers[scheme] = opener
 
 
 def open_file_system(path: str) -> tuple[FileSystem, str]:
     """The Arrow file system for a path as Spark writes it, and the path within that system.
 
-    A task does not know Spark's default file system, so callers pass ``Folder.uri`` or a name
+    A task does not know Spark's default file system, so callers pass a ``task_path`` or a name
     from ``list_files``.
     """
-    scheme = re.match(r"(\w+):/", path)
-    if scheme is None or scheme[1] == "file":
+    scheme = next(iter(re.findall(r"^([\w+.-]+):/", path)), "file")
+    if scheme in _openers:
+        return _openers[scheme](path)
+    if scheme == "file":
         return LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", path))
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    try:
+        return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    except (pa.ArrowInvalid, OSError) as error:
+        raise OSError(f"tasks cannot open {path}; see register_file_system") from error
+
+
+def open_file(path: str) -> pa.NativeFile:
+    """A file for reading at any offset."""
+    files, path = open_file_system(path)
+    return files.open_input_file(path)
+
+
+def task_path(spark: SparkSession, path: str) -> str:
+    """A path in full. If tasks would have no file system for it, this fails before any starts."""
+    uri = Folder(spark, path).uri
+    open_file_system(uri)
+    return uri
 
 
 def list_files(spark: SparkSession, *paths: str, names: str = "*") -> DataFrame:
-    """Files, folders or patterns as a table of ``file_name`` (the full path) and ``length``."""
+    """Files, folders or patterns as ``file_name`` (the full path), ``length`` and ``modified``."""
     files = spark.read.format("binaryFile").load(list(paths), pathGlobFilter=names)
-    return files.selectExpr("path AS file_name", "length")
+    return files.selectExpr("path AS file_name", "length", "modificationTime AS modified")
+
+
+def registered(spark: SparkSession, source: type[DataSource]) -> str:
+    """The name of a Python data source, once it is known to the session and to this thread."""
+    type(spark)._get_j_spark_session_class(spark._jvm).setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)
+    return source.name()

@@ -696,9 +696,27 @@ def tags_text(row):
 def read_map_files(w):
     for name, objects in w.extracts.items():
         for key, row in objects.items():
-            members = ("{type}:{ref}:{role}".format(**member) for member in row.get("members", ()))
-            listed = ",".join(map(str, row.get("node_ids", members)))
-            yield name, *key, row.get("lon"), row.get("lat"), tags_text(row), listed
+            yield name, *key, *object_details(row)
+
+
+def object_details(row):
+    members = ("{type}:{ref}:{role}".format(**member) for member in row.get("members", ()))
+    listed = ",".join(map(str, row.get("node_ids", members)))
+    return row.get("lon"), row.get("lat"), tags_text(row), listed
+
+
+@returns(
+    "area_id bigint, kind string, object_id bigint, file_name string, block int, lon double,"
+    " lat double, tags_text string, refs_text string"
+)
+def crop_map_files(w):
+    merged, names = World(w.folder), sorted(w.extracts, reverse=True)
+    objects = {k: row | {"file": name} for name in names for k, row in w.extracts[name].items()}
+    for kind in ("node", "way", "relation"):
+        setattr(merged, f"{kind}s", [row for key, row in objects.items() if key[0] == kind])
+    for area, kept in merged.area_maps.items():
+        for key, row in kept.items():
+            yield area, *key, row["file"], row["block"], *object_details(row)
 
 
 @returns(

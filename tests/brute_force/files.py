@@ -82,7 +82,7 @@ def block_objects(block):
 
 def map_objects(content):
     """An extract's objects by (kind, id); none if it is cut off."""
-    stream, objects = io.BytesIO(content), {}
+    stream, objects, number = io.BytesIO(content), {}, 0
     try:
         while stream.tell() < len(content):
             header = message(exactly(stream, int.from_bytes(exactly(stream, 4))))
@@ -90,7 +90,8 @@ def map_objects(content):
             if header[1] == [b"OSMData"]:
                 block = message(blob[1][0] if blob[1] else zlib.decompress(blob[3][0]))
                 for kind, row in block_objects(block):
-                    objects.setdefault((kind, row[f"{kind}_id"]), row)
+                    objects.setdefault((kind, row[f"{kind}_id"]), row | {"block": number})
+                number += 1
     except EOFError:
         return {}
     return objects

@@ -1,11 +1,16 @@
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from footreach.session import start_session
 from tests import odd_tables
 from tests.brute_force.world import World
 
+# A busy Spark session beside the tests makes their timing meaningless.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -232,7 +232,7 @@ class Builder:
             {"type": "FeatureCollection", "features": [{"geometry": slanted}, {"geometry": holed}]},
             polygon(box(179, 63, 181, 65)),
             polygon(box(-1, -1, 0, 0)),
-            polygon(box(20, 20, 21, 21)),
+            polygon(box(69.9, 57.9, 70.1, 58.002)),
             polygon(box(82, 54, 84, 56)[:-1]),
             polygon(box(82, 54, 84, 56), [[0, 0], [1, 1], [0, 0]]),
             polygon(box(82, 54, "84", 56)),

@@ -25,3 +25,55 @@ def scalable_plans_only(spark):
         for name in ("collect", "toArrow"):
             patch.setattr(frame_type, name, guarded(getattr(frame_type, name)))
         yield
+
+
+@contextmanager
+def measured_plans(spark):
+    """A list that gets (kind, path, rows) for the scans and shuffles of all that is written or fetched.
+
+    A write keeps no metrics that could be read afterwards, so its DataFrame is run once more.
+    """
+    frame_type, steps = type(spark.range(0)), []
+
+    def measuring(action):
+        def run(frame):
+            execution = frame.select("*")._jdf.queryExecution()
+            execution.executedPlan().executeCollect()
+            steps.extend(_steps_of(execution.executedPlan()))
+            return action(frame)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(measuring(frame_type.write.fget)))
+        for name in ("collect", "toArrow", "count", "isEmpty"):
+            patch.setattr(frame_type, name, measuring(getattr(frame_type, name)))
+        yield steps
+
+
+def rows_scanned(steps, folder):
+    """How many rows the file scans of ``measured_plans`` have read under a folder."""
+    return sum(rows for kind, path, rows in steps if kind == "scan" and str(folder) in path)
+
+
+def rows_shuffled(steps):
+    return sum(rows for kind, _, rows in steps if kind == "shuffle")
+
+
+def _steps_of(node):
+    kind = node.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        path = node.relation().location().rootPaths().head().toString()
+        yield "scan", path, node.metrics().apply("numOutputRows").value()
+    elif kind == "BatchScanExec":
+        yield "source", "", node.metrics().apply("numOutputRows").value()
+    elif kind == "ShuffleExchangeExec":
+        yield "shuffle", "", node.metrics().apply("shuffleRecordsWritten").value()
+    if kind == "AdaptiveSparkPlanExec":
+        children = [node.executedPlan()]
+    elif kind.endswith("QueryStageExec"):
+        children = [node.plan()]
+    else:
+        children = [node.children().apply(number) for number in range(node.children().size())]
+    for child in children:
+        yield from _steps_of(child)

@@ -74,6 +74,16 @@ def test_out_of_range_stays_apart_from_no_route(spark, folder, tmp_path, file_fo
     assert dict(found.collect()) == {0: 222.39, 1: math.inf, 2: None}
 
 
+def test_trips_are_walked_on_a_network_that_was_built_on_the_sphere(spark, folder, tmp_path):
+    main(["build", f"{folder}/*.pbf", f"{tmp_path}/network", "--sphere"])
+    main(["prepare", f"{tmp_path}/network", f"{tmp_path}/store", "--landmarks", "2"])
+    trips = spark.sql("SELECT 83D from_lon, 55D from_lat, 83.001D to_lon, 55D to_lat")
+    trips.write.parquet(f"{tmp_path}/trips")
+    main(["walk", f"{tmp_path}/trips", f"{tmp_path}/store", f"{tmp_path}/walks"])
+    (found,) = spark.read.parquet(f"{tmp_path}/walks").collect()
+    assert (found.distance, found.straight_m) == pytest.approx((63.779, 63.779), abs=0.001)
+
+
 def test_an_unreadable_map_ends_the_run(spark, folder):
     with pytest.raises(SystemExit, match="unreadable map"):
         main(["build", f"{folder}/houses.gpkg", f"{folder}/network"])

@@ -7,22 +7,18 @@ import sqlite3
 import struct
 from contextlib import closing
 from decimal import Decimal
-from unittest.mock import patch
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from footreach.functions.crs import PLANE
 from footreach.kernels import pbf
 from footreach.operators.grids import GAUSS_KRUGER, UTM, to_zones
 from footreach.plans.exports import export_geopackage, export_zoned, write_points
 from footreach.plans.loading import STANDARD_ATTRIBUTES
-from footreach.sources import geopackage, layer_files
-from footreach.sources.geopackage import (
-    Layer,
-    list_layer_files,
-    read_geopackages,
-    write_geopackages,
-)
+from footreach.sources import layer_files, task_files
+from footreach.sources.geopackage import Layer, write_geopackages
+from footreach.sources.layer_files import list_layer_files
 from footreach.sources.map_files import read_map_files
 from footreach.sources.tables import SCHEMAS
 from footreach.sources.task_files import list_files
@@ -132,8 +128,7 @@ def test_feature_statuses_and_coordinate_systems(spark):
 
 
 @pytest.mark.parametrize("from_paths", [False, True])
-def test_large_files_are_split_and_all_attributes_kept(spark, monkeypatch, tmp_path, from_paths):
-    monkeypatch.setattr(layer_files, "_PIECE_BYTES", 4096)
+def test_large_files_are_split_and_all_attributes_kept(spark, tmp_path, from_paths):
     many = [(n * n, build.point_blob(83, 55), n, b"\0\xff") for n in range(-1, 300, 3)]
     one = [({"type": "Point", "coordinates": [1, 2]}, {"height": 2.5, "lon": "east", "a.b": [1]})]
     contents = {
@@ -144,7 +139,7 @@ def test_large_files_are_split_and_all_attributes_kept(spark, monkeypatch, tmp_p
         (tmp_path / name).write_bytes(content)
     in_table = spark.createDataFrame(contents.items(), SCHEMAS["map_files"])
     files = list_files(spark, str(tmp_path)) if from_paths else in_table
-    layers = layer_files.read_layer_files(files.selectExpr("*", "'house' AS layer"))
+    layers = layer_files.read_layer_files(files.selectExpr("*", "'house' AS layer"), piece_bytes=4096)
     points = layers.points("house").drop("file_name", "other_attributes")
     assert points.columns == ["fid", "lon", "lat", "height", "lon_", "photo", "a.b"]
     wanted = [(fid, 83.0, 55.0, float(n), None, photo, None) for fid, _, n, photo in many]
@@ -177,17 +172,26 @@ def test_no_attribute_value_is_lost_to_its_type(spark):
         rows_of(points.select("residents", "levels", "flats", "built")),
         [(12.0, None, 2**40, "about 1900"), (7.0, "2.5", None, None), (None, "5-9", None, None)],
     )
-    counted = layer_files.with_attributes(layers.features, {"residents": "int"})
+    counted = layers.with_attributes({"residents": "int"})
     assert dict(counted.select("fid", "residents").collect()) == {3: 12, 1: 7, 2: None}
 
 
+def test_hundreds_of_attributes_keep_their_columns_and_no_integer_is_rounded(spark):
+    wide = {f"a{number}": number for number in range(300)}
+    features = [(POINT, wide | {"mixed": 2**53 + 1}), (POINT, {"mixed": 1.5})]
+    points = house_files(spark, {"wide": build.feature_collection(features)}).points("house")
+    first, second = sorted(points.collect())
+    assert wide.items() <= first.asDict().items() and first.other_attributes is None
+    assert (first.mixed, second.mixed) == ("9007199254740993", "1.5")
+
+
 def test_a_very_wide_file_keeps_its_attributes_and_stops_nothing(spark, tmp_path):
     wide = {f"a{number}": str(number) for number in range(2001)}
     contents = {
         "wide": build.feature_collection([(POINT, wide | {"note": "last"})]),
         "narrow": build.feature_collection([(POINT, {"note": "only"})]),
     }
-    points = house_files(spark, contents).points("house", columns=3)
+    points = house_files(spark, contents, columns=3).points("house")
     narrow, row = write_points(points, str(tmp_path), "geopackage").orderBy("file_name").collect()
     assert (narrow.note, narrow.other_attributes, row.note) == ("only", None, "last")
     assert row.other_attributes | {"a0": row.a0, "a1": row.a1} == wide
@@ -284,31 +288,28 @@ def test_a_rerun_replaces_geopackages_and_a_failure_changes_nothing(typed_points
 
     assert write_points(typed_points.where("fid = 0"), str(tmp_path), "geopackage").count() == 1
     assert (tmp_path / "notes.txt").read_text() == "not ours"
+    assert len(list(tmp_path.glob("*.gpkg"))) == 1
+    kept = {path.name: path.read_bytes() for path in tmp_path.glob("_superseded/*/*")}
+    assert kept == {name: content for name, content in before.items() if name.endswith(".gpkg")}
 
 
-def test_a_failure_between_two_moves_leaves_nothing_readable(spark, typed_points, tmp_path):
-    export_geopackage(typed_points.where("fid != 0"), "fid", str(tmp_path))
-    # A folder in the way of the third part makes its move fail after others have succeeded.
-    (tmp_path / "part-00002.gpkg").mkdir()
-    with pytest.raises(OSError):
-        export_geopackage(typed_points, "fid", str(tmp_path))
-    with pytest.raises(ValueError, match="unfinished"):
-        read_geopackages(spark, str(tmp_path), typed_points.schema)
-    (tmp_path / "part-00002.gpkg").rmdir()
-    assert export_geopackage(typed_points, "fid", str(tmp_path)).count() == 3
-
+def test_a_default_file_system_that_tasks_lack_is_refused_until_it_is_registered(
+    spark, typed_points, tmp_path, monkeypatch
+):
+    def mounted(path):
+        return LocalFileSystem(), path.replace("viewfs://cluster/data", str(tmp_path))
 
-def test_a_path_without_a_scheme_is_on_the_default_file_system(spark, typed_points, tmp_path):
+    monkeypatch.setattr(task_files, "_openers", {})
     settings = spark._jsc.hadoopConfiguration()
     settings.set("fs.viewfs.mounttable.cluster.link./data", tmp_path.as_uri())
     settings.set("fs.defaultFS", "viewfs://cluster")
     try:
-        with patch.object(geopackage, "open_file_system", side_effect=LookupError) as opened:
-            with pytest.raises(LookupError):
-                write_geopackages(typed_points, "/data/out", Layer("points"))
+        with pytest.raises(OSError, match="cannot open viewfs://cluster/data/out"):
+            write_geopackages(typed_points, "/data/out", Layer("points"))
+        task_files.register_file_system("viewfs", mounted)
+        assert write_points(typed_points, "/data/out", "geopackage").count() == 3
     finally:
         settings.set("fs.defaultFS", "file:///")
-    opened.assert_called_once_with("viewfs://cluster/data/out")
 
 
 @pytest.mark.parametrize(
@@ -323,7 +324,7 @@ def test_lines_and_polygons_are_well_known_binary(spark, tmp_path, geometry_type
     write_geopackages(
         spark.range(1), str(tmp_path), Layer("shapes", geometry_type, coordinates, (), PLANE)
     )
-    with closing(sqlite3.connect(tmp_path / "part-00000.gpkg")) as database:
+    with closing(sqlite3.connect(next(tmp_path.glob("*.gpkg")))) as database:
         ((blob,),) = database.execute("SELECT geom FROM shapes")
         ((text,),) = database.execute(
             "SELECT definition FROM gpkg_spatial_ref_sys WHERE srs_id = 100000"

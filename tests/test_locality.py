@@ -1,24 +1,26 @@
-"""A clustered network gives the same walks, and a small job reads only the streets around it."""
-
-from contextlib import contextmanager
+"""A stored network is ready to route, and a small job reads only the streets around it."""
 
+import numpy as np
 import pytest
 
 from footreach.functions.geodesy import METRES_PER_DEGREE
+from footreach.functions.hilbert import CELL_M, hilbert_index
 from footreach.operators.network import build_network, build_networks
 from footreach.operators.profile import Profile
-from footreach.operators.routing import tile_network
+from footreach.operators.routing import tiles
 from footreach.operators.walks import nearest_stop_distance
+from footreach.plans.networks import load_network, prepare_whole_network
 from footreach.queries.streets import NIGHT_PROFILE
-from footreach.sources.tables import Tables
+from footreach.sources.tables import SCHEMAS, StreetMap, Tables
 from tests.comparing import assert_same_rows, rows_of
+from tests.plans import measured_plans, rows_scanned
 
-TOWNS, NODES_PER_TOWN = 40, 500
+TOWNS, NODES_PER_TOWN = 90, 500
 
 
 @pytest.fixture(scope="module")
-def towns(spark):
-    """Towns one degree apart, each with one path that runs north from 55 degrees."""
+def towns(spark, tmp_path_factory):
+    """The store of towns one degree apart, each with one path that runs north from 55 degrees."""
     ids = spark.range(TOWNS * NODES_PER_TOWN)
     nodes = ids.selectExpr(
         "id AS node_id",
@@ -29,38 +31,32 @@ def towns(spark):
     ways = ids.where(f"id % {NODES_PER_TOWN} > 0").selectExpr(
         "id AS way_id", "array(id - 1, id) AS node_ids", "map('highway', 'path') AS tags"
     )
-    network = build_network(nodes, ways).clustered(files=2 * TOWNS)
-    return network, tile_network(network)
-
-
-@contextmanager
-def rows_read(spark):
-    """A list that, after the block, has the number of input rows of each stage that it ran."""
-    context, counts = spark.sparkContext, []
-    context.setLocalProperty("spark.jobGroup.id", "counted")
-    try:
-        yield counts
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counted"))
-    stages = {number for job in jobs for number in job.stageIds}
-    counts += [store.lastStageAttempt(number).inputRecords() for number in stages]
+    folder, relations = tmp_path_factory.mktemp("towns"), SCHEMAS["osm_relations"]
+    prepare_whole_network(StreetMap(nodes, ways, spark.createDataFrame([], relations)), str(folder))
+    return str(folder)
 
 
 def walk(spark, towns, lon):
     """The distance from a stop at 55.01 degrees north to a house 0.002 degrees further."""
     stops = spark.sql(f"SELECT 1L AS stop_id, {lon}D AS lon, 55.01D AS lat")
     houses = spark.sql(f"SELECT 1L AS house_id, {lon}D AS lon, 55.012D AS lat")
-    network, tiling = towns
-    return nearest_stop_distance(houses, stops, network, tiling=tiling).first().min_distance
+    return nearest_stop_distance(houses, stops, load_network(spark, towns, 0)).first().min_distance
+
+
+def test_the_curve_visits_every_cell_of_a_square_by_single_steps(spark):
+    cells = spark.range(64 * 64).selectExpr("id % 64 - 64 AS x", "id DIV 64 + 640 AS y")
+    placed = cells.selectExpr(hilbert_index(f"x * {CELL_M}D", f"y * {CELL_M}D"), "x", "y")
+    steps = np.abs(np.diff(sorted(rows_of(placed)), axis=0))
+    assert (steps[:, 0] == 1).all() and (steps[:, 1:].sum(axis=1) == 1).all()
 
 
-def test_all_scans_for_one_house_together_read_less_than_half_of_the_network(spark, towns):
-    with rows_read(spark) as counts:
+def test_one_house_reads_under_a_tenth_of_a_loaded_network_and_derives_nothing(
+    spark, towns, monkeypatch
+):
+    monkeypatch.delattr(tiles, "tile_graph")
+    with measured_plans(spark) as steps:
         assert walk(spark, towns, 100) == pytest.approx(0.002 * METRES_PER_DEGREE, abs=0.1)
-    assert 0 < sum(counts) < TOWNS * NODES_PER_TOWN / 2
+    assert 0 < rows_scanned(steps, towns) < TOWNS * NODES_PER_TOWN / 10
 
 
 def test_points_far_from_any_street_still_reach_the_network(spark, towns):

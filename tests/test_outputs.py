@@ -4,11 +4,16 @@ import struct
 
 import pytest
 
+from footreach.functions.crs import PLANE
 from footreach.operators import outlines
 from footreach.operators.areas import index_areas
+from footreach.operators.grids import GAUSS_KRUGER
+from footreach.operators.network import build_network
 from footreach.plans import loading, networks
+from footreach.plans.exports import export_zoned
 from footreach.queries import distances, files, inputs
-from footreach.sources.tables import Tables
+from footreach.sources.shapefile import write_shapefiles
+from footreach.sources.tables import SCHEMAS, Tables
 from tests.comparing import assert_same_rows, rows_of, written_features
 from tests.test_stores import files_under
 
@@ -77,6 +82,18 @@ def test_layers_from_the_map_feed_the_distance_job(spark, odd_world, tmp_path):
     assert [house.min_distance < 100 < house.footprint_m2 for house in houses] == [True, True]
 
 
+def test_a_shapefile_and_a_zoned_layer_are_paired_across_a_zone_border(spark, tmp_path):
+    nodes = spark.createDataFrame([(1, 83.99, 55.0, {}, ""), (2, 84.01, 55.0, {}, "")], SCHEMAS["osm_nodes"])
+    ways = spark.createDataFrame([(1, [1, 2], {"highway": "path"}, 1)], SCHEMAS["osm_ways"])
+    houses = spark.sql("SELECT * FROM VALUES (1, 83.998D, 55D), (2, 84.001D, 55D) (id, lon, lat)")
+    write_shapefiles(houses, f"{tmp_path}/houses", plane=PLANE)
+    stops = spark.sql("SELECT 1 AS id, 83.999D AS lon, 55D AS lat")
+    export_zoned(stops, "id", f"{tmp_path}/stops", GAUSS_KRUGER)
+    job = f"{tmp_path}/houses", f"{tmp_path}/stops", build_network(nodes, ways), f"{tmp_path}/result"
+    found = dict(loading.run_on_layer_folders(*job).select("id", "min_distance").collect())
+    assert found == pytest.approx({1: 63.779, 2: 127.558}, abs=0.1)
+
+
 def test_a_rebuild_leaves_the_other_areas_files_untouched(spark, odd_world, tmp_path):
     tables = Tables(spark, odd_world.folder)
     street_map, areas = tables.street_map(), index_areas(tables["crop_areas"])

@@ -32,13 +32,14 @@ QUERIES = {
 ALSO_ON = {
     "sample_world": """nearest_stop_distance route_paths street_foot_traffic dissolve_stop_buffers
         read_map_files read_layer_files nearest_stop_from_files extract_map_layers
-        critical_segments reconcile_router_log""",
+        critical_segments reconcile_router_log crop_map_files""",
     "extreme_world": """snap_points route_paths walk_time_field unserved_houses
         project_transverse_mercator""",
     "empty_world": """nearest_stop_batched nearest_stop_per_area nearest_stop_by_profile
         nearest_stop_from_files strong_components dissolve_stop_buffers stream_stop_changes
         radius_sweep merge_minima learn_residents learn_slow_surface learn_walk_distance
-        critical_segments reconcile_router_log extract_map_layers debug_house_lines""",
+        critical_segments reconcile_router_log extract_map_layers debug_house_lines
+        crop_map_files""",
 }
 CASES = [(name, "odd_world") for name in QUERIES]
 CASES += [(name, world) for world, names in ALSO_ON.items() for name in names.split()]

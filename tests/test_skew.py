@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from footreach.operators import frames, snapping, spatial
+from footreach.operators import frames, joins, snapping, spatial
 from footreach.operators.kmeans import kmeans
 from footreach.operators.network import build_network
 from footreach.queries.inputs import whole_network
@@ -27,6 +27,12 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_plan(request, monkeypatch):
+    if request.param == "salted":
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+
+
 def skewed(spark, rows):
     return spark.range(rows, numPartitions=8).selectExpr("id", "if(id % 3 > 0, -7L, id) AS key")
 
@@ -47,24 +53,24 @@ def largest_share(frame):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, monkeypatch, how):
+def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, monkeypatch, how, either_plan):
     monkeypatch.setattr(frames, "TASK_PAIRS", 1000)
     many, few = skewed(spark, 900), skewed(spark, 90).withColumnRenamed("id", "other")
-    joined = frames.salted_join(many, few, "key", (), "id % 180 < other", how)
+    joined = joins.salted_join(many, few, "key", (), "id % 180 < other", how)
     plain = many.join(few.toDF("other", "k"), F.expr("key = k AND id % 180 < other"), how)
     assert_same_rows(rows_of(joined), rows_of(plain.drop("k")))
     assert largest_share(joined)[0] < 1 / 5
 
 
-def test_every_one_of_many_hot_keys_is_split(spark, monkeypatch):
+def test_every_one_of_many_hot_keys_is_split(spark, monkeypatch, either_plan):
     monkeypatch.setattr(frames, "TASK_PAIRS", 10)
     many, few = (spark.range(600 * n).selectExpr("id % 600 key", f"id AS id{n}") for n in (99, 9))
-    joined = frames.salted_join(many, few, "key").selectExpr("key", "spark_partition_id() AS task")
+    joined = joins.salted_join(many, few, "key").selectExpr("key", "spark_partition_id() AS task")
     loads = joined.groupBy("key", "task").count().selectExpr("max(count)", "sum(count)").first()
     assert loads[0] < 99 * 9 / 3 and loads[1] == 600 * 99 * 9
 
 
-def test_points_without_a_centre_do_not_scan_their_cell_in_one_task(spark):
+def test_points_without_a_centre_do_not_scan_their_cell_in_one_task(spark, either_plan):
     points, centres = (spark.range(4000).selectExpr(f"{x}D + id / 1e3 x", "9D y") for x in (0, 900))
     share, count = largest_share(spatial.within_radius(points, centres, 500, how="left_anti"))
     assert share < 1 / 3 and count == 4000
@@ -84,15 +90,15 @@ def junction(spark):
 
 @pytest.fixture
 def snapping_joins(monkeypatch):
-    """The two sides and the result of each grid join that snapping makes."""
-    joins = []
+    """The points, the segments and the result of each grid join that snapping makes."""
+    made = []
 
-    def recorded(points, segments, *options):
-        joins.append((points, segments, frames.salted_join(points, segments, *options)))
-        return joins[-1][2]
+    def recorded(segments, points, *options):
+        made.append((points.rows, segments.rows, joins.salted_join(segments, points, *options)))
+        return made[-1][2]
 
     monkeypatch.setattr(snapping, "salted_join", recorded)
-    return joins
+    return made
 
 
 def test_the_turns_at_a_huge_junction_are_spread_over_tasks(junction):
@@ -114,14 +120,14 @@ def test_a_stack_is_snapped_once_and_meets_only_the_segments_around_it(
     snapped = snapping.snap_stacked(stack, whole_network(spark, odd_world.folder))
     segment = odd_world.streets.snap(105, 60.001)[:2]
     assert rows_of(snapped.select("way_id", "seq")) == [segment] * 500
-    ((points, segments, _),) = snapping_joins
+    ((points, _, met),) = snapping_joins
     assert points.count() < 10
-    assert {round(row.lon1) for row in segments.collect()} == {105}
-    assert "hashpartitioning" not in segments._jdf.queryExecution().executedPlan().toString()
+    assert {round(row.lon1) for row in met.collect()} == {105}
+    assert "hashpartitioning" not in met._jdf.queryExecution().executedPlan().toString()
 
 
 def test_crowds_away_from_the_streets_are_snapped_through_salted_joins(
-    spark, odd_world, monkeypatch
+    spark, odd_world, monkeypatch, either_plan
 ):
     monkeypatch.setattr(frames, "TASK_PAIRS", 500)
     crowds = spark.range(300).selectExpr("82.997D - id % 2 - id / 1e6 lon", "55 + id / 1e5 lat")
