@@ -1,5 +1,7 @@
 """The Hilbert curve: an order of grid cells in which every stretch covers a compact region."""
 
+from itertools import product
+
 from footreach.functions.sql import clamp, double
 
 CELL_M = 1000.0
@@ -15,15 +17,31 @@ _QUADRANTS = (
 )
 
 
-def hilbert_index(x: str, y: str) -> str:
-    """The place on the curve of the cell that holds a point of the plane."""
+def hilbert_columns(x: str, y: str, name: str) -> list[str]:
+    """Columns that end in ``name``: the place on the curve of the cell that holds a point.
+
+    Each descends four levels, to the place so far followed by two bits for the orientation.
+    """
     middle = 1 << BITS - 1
-    column, row = (
-        clamp(f"floor({value} / {double(CELL_M)}) + {middle}", "0L", f"{2 * middle - 1}L")
-        for value in (x, y)
-    )
-    # The running value has the place so far, followed by two bits for the orientation.
-    moves = ", ".join(str(4 * place + turn) for own in _QUADRANTS for place, turn in own)
-    entry = f"(so_far & 3) * 4 + bit_get({column}, bit) * 2 + bit_get({row}, bit)"
-    step = f"shiftright(so_far, 2) * 16 + array({moves})[int({entry})]"
-    return f"shiftright(aggregate(sequence({BITS - 1}, 0), 0L, (so_far, bit) -> {step}), 2)"
+    moves = (_descend(*entry) for entry in product(range(4), range(16), range(16)))
+    moves = f"CAST(split('{','.join(map(str, moves))}', ',') AS array<long>)"
+    columns = [
+        f"int({clamp(f'floor({value} / {double(CELL_M)}) + {middle}', '0', f'{2 * middle - 1}')})"
+        f" AS {name}_{axis}"
+        for value, axis in ((x, "column"), (y, "row"))
+    ]
+    so_far = "0L"
+    for shift in reversed(range(0, BITS, 4)):
+        column, row = (f"(shiftright({name}_{axis}, {shift}) & 15)" for axis in ("column", "row"))
+        entry = f"int({so_far} & 3) * 256 + {column} * 16 + {row}"
+        columns.append(f"shiftright({so_far}, 2) * 1024 + {moves}[{entry}] AS {name}_{shift}")
+        so_far = f"{name}_{shift}"
+    return [*columns, f"shiftright({so_far}, 2) AS {name}"]
+
+
+def _descend(orientation: int, column: int, row: int) -> int:
+    place = 0
+    for bit in reversed(range(4)):
+        quadrant, orientation = _QUADRANTS[orientation][(column >> bit & 1) * 2 + (row >> bit & 1)]
+        place = 4 * place + quadrant
+    return 4 * place + orientation

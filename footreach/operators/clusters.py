@@ -153,7 +153,7 @@ def batched_catchments(
     cut = partial(stop_batches, stops, houses, radius, plane=network.require_plane())
     batches, network = side_by_side(stops.sparkSession, cut, network.staged)
     alike = ["lon", "lat", "x", "y", "anchor_x", "anchor_y"]
-    distinct = aggregate(batches, alike, "min(stop_id) AS stop_id")
+    distinct = stage(aggregate(batches, alike, "min(stop_id) AS stop_id"), "origins")
     return batch_catchments(distinct, sites(houses, plane=network.plane), network, radius)
 
 

@@ -3,9 +3,9 @@
 A key can have few bytes and yet billions of matches, which adaptive execution does not see. So the
 plan follows from heavy-hitter summaries of the two sides:
 
-- A side that is known to be small is broadcast. If it has no crowded key either, the other side is
-  neither counted nor shuffled.
-- Otherwise both are shuffled, and each hot key is split into as many salts as its matches need.
+- A side that is known to be small is broadcast, and the other is then not shuffled.
+- If that side has no crowded key, the other is not even counted, as its bytes show its work.
+- Otherwise each hot key is split into as many salts as its matches need.
 
 A side is staged before it is counted, so nothing is computed twice. No choice affects the result.
 """
@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 from footreach.operators import frames
 from footreach.operators.frames import aggregate, attach, task_count
 from footreach.operators.summaries import KeySummary, summarise
-from footreach.session import side_by_side
 from footreach.sources.scratch import stage, staged_bytes
 
 BROADCAST_BYTES = 32 << 20
 
 # Up to this many matches per row, sizing tasks by bytes, as Spark does, is good enough.
-_MATCHES_PER_ROW = 50
+_MATCHES_PER_ROW = 300
 # Beyond this, tasks get longer instead of more numerous.
 _MAX_TASKS_PER_CORE = 64
 _VALUE_BYTES = 8
@@ -101,15 +100,11 @@ def salted_join(
         rows = left.join(right.withColumnsRenamed(aliases).hint(strategy), matches, how)
         return rows.drop(*aliases.values(), "_salt")
 
-    if many.is_view:
-        sides = (lambda side=side: side.summarised(key) for side in (many, few))
-        dealt, copied = side_by_side(many.table.sparkSession, *sides)
-    else:
-        dealt, copied = None, few.summarised(key)
-    if copied.is_small and copied.summary.peak <= _MATCHES_PER_ROW:
-        return joined(many.rows, copied.rows, "broadcast")
+    copied = few.summarised(key)
+    if copied.summary.peak <= min(_MATCHES_PER_ROW, math.isqrt(frames.TASK_PAIRS)):
+        return joined(many.rows, copied.rows, "broadcast" if copied.is_small else "merge")
 
-    dealt = dealt or many.summarised(key)
+    dealt = many.summarised(key)
     left, right, matches = dealt.rows, copied.rows, dealt.summary.most_matches(copied.summary)
     tasks = min(task_count(left, matches / frames.TASK_PAIRS), _MAX_TASKS_PER_CORE * task_count(left))
     is_heavy = matches > max(frames.TASK_PAIRS, _MATCHES_PER_ROW * dealt.summary.rows)

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from footreach.functions.hilbert import hilbert_index
+from footreach.functions.hilbert import hilbert_columns
+from footreach.sources.folders import Folder
 
 # Parquet skips row groups and pages by their least and greatest values, so both are kept small.
 _FINE_GRAINED = {
@@ -21,8 +22,9 @@ def write_clustered(lines: DataFrame, path: str, partition_by: Sequence[str] = (
 
     Files hold whole regions, which takes no sampling pass, and a huge region is shared by several.
     """
-    placed = lines.selectExpr("*", f"{hilbert_index('x1', 'y1')} AS _place")
-    placed = placed.selectExpr("*", f"_place >> {_REGION_BITS} AS _region")
+    placed = lines.selectExpr("*", *hilbert_columns("x1", "y1", "_place"))
+    placed = placed.selectExpr(*lines.columns, "_place", f"_place >> {_REGION_BITS} AS _region")
     ordered = placed.hint("rebalance", *partition_by, "_region")
     ordered = ordered.sortWithinPartitions(*partition_by, "_place").drop("_place", "_region")
-    ordered.write.options(**_FINE_GRAINED).partitionBy(*partition_by).parquet(path)
+    options = _FINE_GRAINED | Folder(lines.sparkSession, path).parquet_options
+    ordered.write.options(**options).partitionBy(*partition_by).parquet(path)

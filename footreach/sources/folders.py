@@ -6,6 +6,11 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Folder:
     """A folder, reached through the session's Hadoop file system. It need not exist yet."""
@@ -21,6 +26,11 @@ class Folder:
         """The full path with its scheme, which means the same on every machine of a cluster."""
         return self._files.makeQualified(self._root).toString()
 
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        """Options for writing here. Parquet has checksums, so a mounted file needs no second one."""
+        return _WITHOUT_CHECKSUM_FILES if self.uri.startswith("file:") else {}
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self._files.exists(self._root):

@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footreach.sources.folders import TemporaryFolder
 
+# Most staged columns are ids and coordinates, on which dictionary encoding only costs time.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 # Spark reads up to a row group at a time, and by default sizes those only every hundred rows.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
@@ -64,8 +69,7 @@ def stage(
     spark = spark or frame.sparkSession
     folder, entry = _new_entry(spark, name)
     path = f"{folder.path}/{entry}"
-    # Most staged columns are ids and coordinates, on which dictionary encoding only costs time.
-    options = {"parquet.enable.dictionary": "false", **(_SMALL_ROW_GROUPS if has_large_rows else {})}
+    options = _WRITE_OPTIONS | folder.parquet_options | (_SMALL_ROW_GROUPS if has_large_rows else {})
     frame.write.options(**options).parquet(path, compression=compression)
     staged = spark.read.schema(frame.schema).parquet(path)
     _staged[staged] = folder, entry

@@ -136,7 +136,8 @@ class AreaStore:
                 write_clustered(rows, path, ["area_id"])
             else:
                 # Rebalancing gives a small area one file, and spreads a huge one over many tasks.
-                rows.hint("rebalance", "area_id").write.partitionBy("area_id").parquet(path)
+                writer = rows.hint("rebalance", "area_id").write.partitionBy("area_id")
+                writer.options(**Folder(self._spark, path).parquet_options).parquet(path)
 
         filled = {name: rows for name, rows in tables.items() if rows is not None}
         side_by_side(

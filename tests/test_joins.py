@@ -56,7 +56,7 @@ def test_more_hot_keys_than_a_summary_holds_are_all_split(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(summaries, "CAPACITY", 2)
     monkeypatch.setattr(frames, "TASK_PAIRS", 200)
-    many, few = (spark.range(5 * n).selectExpr("id % 5 key", f"id AS id{n}") for n in (400, 10))
+    many, few = (spark.range(5 * n).selectExpr("id % 5 key", f"id AS id{n}") for n in (200, 20))
     joined = joins.salted_join(many, few, "key").selectExpr("*", "spark_partition_id() AS task")
     assert joined.groupBy("key", "task").count().selectExpr("max(count)").first()[0] < 4000 / 3
     assert largest_share(joined)[1] == 5 * 4000

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from footreach.functions.geodesy import METRES_PER_DEGREE
-from footreach.functions.hilbert import CELL_M, hilbert_index
+from footreach.functions.hilbert import CELL_M, hilbert_columns
 from footreach.operators.network import build_network, build_networks
 from footreach.operators.profile import Profile
 from footreach.operators.routing import tiles
@@ -45,8 +45,8 @@ def walk(spark, towns, lon):
 
 def test_the_curve_visits_every_cell_of_a_square_by_single_steps(spark):
     cells = spark.range(64 * 64).selectExpr("id % 64 - 64 AS x", "id DIV 64 + 640 AS y")
-    placed = cells.selectExpr(hilbert_index(f"x * {CELL_M}D", f"y * {CELL_M}D"), "x", "y")
-    steps = np.abs(np.diff(sorted(rows_of(placed)), axis=0))
+    placed = cells.selectExpr("*", *hilbert_columns(f"x * {CELL_M}D", f"y * {CELL_M}D", "place"))
+    steps = np.abs(np.diff(sorted(rows_of(placed.select("place", "x", "y"))), axis=0))
     assert (steps[:, 0] == 1).all() and (steps[:, 1:].sum(axis=1) == 1).all()
 
 
