@@ -64,7 +64,8 @@ def route(spark: SparkSession, options: argparse.Namespace) -> None:
     if network.is_on_sphere and (options.debug or options.method != "radius"):
         raise SystemExit("a network on the sphere takes the method 'radius', without --debug")
     tables = options.house_table, options.stop_table
-    layers = loading.read_layer_folders(spark, options.houses, options.stops, tables, options.columns)
+    paths = options.houses, options.stops
+    layers = loading.read_layer_folders(spark, *paths, tables, options.columns)
     _refuse(layers.unreadable, "unreadable layer")
     for layer, reason, count in layers.rejected().groupBy("layer", "reason").count().collect():
         print(f"{count} {layer} features have no usable position: {reason}")

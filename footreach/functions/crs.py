@@ -19,8 +19,8 @@ WGS84_DEFINITION = (
     'PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],AUTHORITY["EPSG","4326"]]'
 )
 
-# Row j holds the factors of e^2, e^4, e^6 and e^8 in the coefficient of sin(2jb), in the series from
-# authalic to geodetic latitude.
+# Row j holds the factors of e^2, e^4, e^6 and e^8 in the coefficient of sin(2jb), in the series
+# from authalic to geodetic latitude.
 FROM_AUTHALIC = (
     (1 / 3, 31 / 180, 517 / 5040, 120389 / 1814400),
     (0, 23 / 360, 251 / 3780, 102287 / 1814400),
@@ -39,7 +39,7 @@ def albers_cone(
     axis: float = SEMI_MAJOR_M,
     flattening: float = FLATTENING,
 ) -> tuple[float, float, float]:
-    """For two standard parallels: the constants n and C, and the way from the origin to the apex."""
+    """For two standard parallels: the constants n and C, and the way from origin to apex."""
     e2 = flattening * (2 - flattening)
     if first == second:
         n = math.sin(math.radians(first))
@@ -130,7 +130,8 @@ class Albers:
             false_easting false_northing""".split()
         listed = (f'PARAMETER["{name}",{value}]' for name, value in zip(names, astuple(self)))
         projection = 'PROJECTION["Albers_Conic_Equal_Area"]'
-        return f'PROJCS["Albers",{WGS84_DEFINITION},{projection},{",".join(listed)},UNIT["metre",1]]'
+        parts = ",".join([WGS84_DEFINITION, projection, *listed])
+        return f'PROJCS["Albers",{parts},UNIT["metre",1]]'
 
     def project(self, lon: str, lat: str) -> tuple[str, str]:
         """Easting and northing in metres."""
@@ -184,7 +185,8 @@ class Lambert:
 
     def project(self, lon: str, lat: str) -> tuple[str, str]:
         """Easting and northing."""
-        n, c, to_apex = lambert_cone(self.first_parallel, self.second_parallel, self.origin_latitude)
+        parallels = self.first_parallel, self.second_parallel
+        n, c, to_apex = lambert_cone(*parallels, self.origin_latitude)
         angle, e, unit = f"radians({lat})", double(_E), double(self.unit_m)
         isometric = f"(asinh(tan({angle})) - {e} * atanh({e} * sin({angle})))"
         rho = f"{double(c)} * exp({double(-n)} * {isometric})"

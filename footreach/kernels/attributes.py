@@ -41,7 +41,7 @@ def common_type(types: set[str]) -> str | None:
 
 
 def typed_column(values: Sequence, kind: pa.DataType) -> pa.Array:
-    """The values in a type that holds them. Text holds anything, and a time without a zone is UTC."""
+    """The values in a type that holds them. Text holds anything; a time without a zone is UTC."""
     if pa.types.is_string(kind):
         is_text = set(map(type, values)) <= {str, type(None)}
         return pa.array(values if is_text else list(map(as_text, values)), kind)
@@ -73,5 +73,6 @@ def _integer_type(value: int, declared: str | None) -> str:
 def _is_moment(text: str, declared: str | None) -> bool:
     if declared in ("date", "timestamp") and _ISO_MOMENT.fullmatch(text):
         with suppress(ValueError):
-            return bool((datetime.date if declared == "date" else datetime.datetime).fromisoformat(text))
+            (datetime.date if declared == "date" else datetime.datetime).fromisoformat(text)
+            return True
     return False

@@ -67,7 +67,8 @@ class Block(NamedTuple):
     """The finished searches of consecutive sources; valid until the next block is asked for.
 
     ``labels`` has a row per source, exact up to that source's weight in ``limit``, less what a
-    guide says remains. ``touched`` lists the flat positions of the labels that are set, with repeats.
+    guide says remains. ``touched`` lists the flat positions of the labels that are set, with
+    repeats.
     """
 
     sources: slice

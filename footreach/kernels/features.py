@@ -112,7 +112,8 @@ def read_geopackage(
         query = f"SELECT rowid, {selected} FROM {sqlite_name(table)} WHERE {' AND '.join(tests)}"
         for rows in batched(database.execute(query, bound), CHUNK_ROWS):
             fids, blobs, *values = zip(*rows, strict=True)
-            yield Chunk(fids, list(map(decode_geometry, blobs)), dict(zip(types, values, strict=True)))
+            geometries = list(map(decode_geometry, blobs))
+            yield Chunk(fids, geometries, dict(zip(types, values, strict=True)))
 
 
 def declared_type(column_type: str) -> str:
@@ -183,7 +184,9 @@ def sqlite_name(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _feature_table(database: sqlite3.Connection, name: str | None) -> tuple[str, str, int, list[str]]:
+def _feature_table(
+    database: sqlite3.Connection, name: str | None
+) -> tuple[str, str, int, list[str]]:
     """The table to read, its geometry column and srs id, and the tables that are passed over."""
     database.execute("PRAGMA trusted_schema = OFF")
     listed = database.execute(

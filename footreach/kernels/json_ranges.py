@@ -24,7 +24,7 @@ _FEATURE_DEPTH = 2
 
 
 class Effect(NamedTuple):
-    """A range's number of quotes, and its change of depth if it starts outside or inside a string."""
+    """A range's quotes, and its change of depth if it starts outside or inside a string."""
 
     quotes: int
     rise_outside: int
@@ -74,7 +74,7 @@ def boundaries_in(
 
 
 def feature_ranges(file: pa.NativeFile, boundaries: Iterable[Boundary]) -> list[FeatureRange]:
-    """Cut the features at the sorted boundaries, and check all of the text that lies around them."""
+    """Cut the features at the sorted boundaries, and check all of the text around them."""
     members, outline, position = [], b"", 0
     for boundary in boundaries:
         if boundary.kind == "beyond":
@@ -86,7 +86,8 @@ def feature_ranges(file: pa.NativeFile, boundaries: Iterable[Boundary]) -> list[
         position = boundary.offset + 1
     if members and members[-1][-1].kind != "close":
         raise ValueError("the JSON text is cut off")
-    match json.loads((outline + file.read_at(file.size() - position, position)).decode("utf-8-sig")):
+    outline += file.read_at(file.size() - position, position)
+    match json.loads(outline.decode("utf-8-sig")):
         case {"type": "FeatureCollection", "features": [number]}:
             features = members.pop(number)
         case _:
@@ -95,10 +96,12 @@ def feature_ranges(file: pa.NativeFile, boundaries: Iterable[Boundary]) -> list[
         json.loads(file.read_at(last.offset + 1 - first.offset, first.offset).decode())
     if file.read_at(1, features[0].offset) + file.read_at(1, features[-1].offset) != b"[]":
         raise ValueError("the features are no array")
+    if len(features) == 2:
+        return [FeatureRange(1, None, features[0].offset + 1, features[1].offset)]
     last_fids = accumulate(boundary.count for boundary in features)
     return [
-        FeatureRange(last - own.count + 1, last if len(features) > 2 else None, own.offset + 1, end.offset)
-        for (own, end), last in zip(pairwise(features), last_fids, strict=False)
+        FeatureRange(last - own.count + 1, last, own.offset + 1, following.offset)
+        for (own, following), last in zip(pairwise(features), last_fids, strict=False)
     ]
 
 
@@ -116,7 +119,7 @@ def all_boundaries(file: pa.NativeFile, range_bytes: int) -> list[Boundary]:
 def _structure(
     file: pa.NativeFile, start: int, end: int
 ) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """The number of quotes; and per bracket or comma its place, its rise, and the quotes' parity."""
+    """The number of quotes; and per bracket or comma its place, rise and parity of quotes."""
     lead = b"\\" * (_backslashes_before(file, start) % 2)
     text = _ESCAPE.sub(b"__", lead + file.read_at(min(end, file.size()) - start, start))
     data = np.frombuffer(text, np.uint8)[len(lead) :]

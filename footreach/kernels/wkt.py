@@ -33,7 +33,7 @@ _PARAMETERS = {
 
 
 class Grid(NamedTuple):
-    """A coordinate system. Angles are radians and lengths metres; ``unit`` turns x and y into those.
+    """A coordinate system, in radians and metres; ``unit`` turns x and y into those.
 
     ``shift`` is what the text states about the way to WGS84, and ``datum`` the EPSG code of its
     geographic system. A cone has the constants ``n`` and ``c``, and its apex at ``northing``.
@@ -127,7 +127,8 @@ def _projected(system: _Node) -> Grid:
     (method,) = (method for method, names in _METHODS.items() if name in names.split())
 
     def parameter(role: str, default_unit: float, default: float) -> float:
-        given = (one for one in conversion.all("PARAMETER") if one.name in _PARAMETERS[role].split())
+        names = _PARAMETERS[role].split()
+        given = (one for one in conversion.all("PARAMETER") if one.name in names)
         return next((one.measure(default_unit) for one in given), default)
 
     grid = base._replace(

@@ -1,6 +1,6 @@
 """Survey grids: into the UTM and Gauss-Krüger zones, and back from the grid that a file declares.
 
-Points are converted by column arithmetic without a shuffle, and every row may be in a grid of its own.
+Points are converted by column arithmetic without a shuffle, and each may be in a grid of its own.
 """
 
 from collections.abc import Iterable
@@ -128,8 +128,8 @@ def with_grid(definitions: DataFrame) -> DataFrame:
 
     It may be Transverse Mercator, Lambert conformal conic, Albers, Web Mercator or plain angles, in
     any unit. The shift to WGS84 is the one that the text states, or else that of its datum in
-    ``DATUMS``. The grid is null for any other system. It is null too for an unknown datum on another
-    ellipsoid than that of WGS84, as its points would be out by hundreds of metres.
+    ``DATUMS``. The grid is null for any other system. It is null too for an unknown datum on
+    another ellipsoid than that of WGS84, as its points would be out by hundreds of metres.
     """
 
     @F.arrow_udf(from_arrow_type(_GRID_TYPE))
@@ -168,7 +168,8 @@ def from_grid(points: DataFrame) -> DataFrame:
     rows = _let(_let(rows, _XYZ, own.geocentric("_lon", "_lat", "_height")), _XYZ, _helmert())
     rows = _let(rows, ("_lon", "_lat"), (f"degrees({angle})" for angle in WGS84.geodetic(*_XYZ)))
     lon, lat = wrap_longitude(quantize("_lon", _DECIMALS)), quantize("_lat", _DECIMALS)
-    rows = _let(rows, "xy", (f"if(NOT grid.is_wgs84, {lon}, x)", f"if(NOT grid.is_wgs84, {lat}, y)"))
+    is_foreign = "NOT grid.is_wgs84"
+    rows = _let(rows, "xy", (f"if({is_foreign}, {lon}, x)", f"if({is_foreign}, {lat}, y)"))
     return rows.select(*map(quoted, points.columns))
 
 
@@ -176,10 +177,12 @@ def _on_own_datum(points: DataFrame, own: Ellipsoid) -> DataFrame:
     """Undo each row's projection, which gives ``_lon`` and ``_lat`` in radians."""
 
     def by_method(**formulas: str) -> str:
-        return f"CASE grid.method {' '.join(f'WHEN {m!r} THEN {f}' for m, f in formulas.items())} END"
+        cases = (f"WHEN {literal(method)} THEN {formula}" for method, formula in formulas.items())
+        return f"CASE grid.method {' '.join(cases)} END"
 
     offsets = "x * grid.unit - grid.easting", "y * grid.unit - grid.northing"
-    constants = f"atan({own.conformal_tangent('grid.origin')})", f"grid.scale * {own.rectifying_radius}"
+    origin = f"atan({own.conformal_tangent('grid.origin')})"
+    constants = origin, f"grid.scale * {own.rectifying_radius}"
     rows = _let(points, ("_dx", "_dy", "_origin", "_radius"), (*offsets, *constants))
     north = f"_dy / _radius + {own.to_map('_origin', '0D')[0]}"
     q = "(grid.c - pow(hypot(_dx, _dy) * grid.n / grid.axis / grid.scale, 2)) / grid.n"

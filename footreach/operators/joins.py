@@ -59,7 +59,7 @@ class Side:
         side = self if is_ready else replace(self, table=stage(self.table, "join-side"))
         rows = side.rows
         own = summarise(side.table if side.home else rows, side.home or key, side.counted_share)
-        # Files show the size of texts, and the count that of numbers, which may compress to nothing.
+        # Files show the size of texts, and the count that of numbers, which compress well.
         values = rows.schema.simpleString().count(",") + 1
         size = max(staged_bytes(side.table) or 0, own.rows * values * _VALUE_BYTES)
         return _Known(rows, own.copied_to(side.offsets), size * (side.copies or len(side.offsets)))
@@ -106,7 +106,8 @@ def salted_join(
 
     dealt = many.summarised(key)
     left, right, matches = dealt.rows, copied.rows, dealt.summary.most_matches(copied.summary)
-    tasks = min(task_count(left, matches / frames.TASK_PAIRS), _MAX_TASKS_PER_CORE * task_count(left))
+    wanted = task_count(left, matches / frames.TASK_PAIRS)
+    tasks = min(wanted, _MAX_TASKS_PER_CORE * task_count(left))
     is_heavy = matches > max(frames.TASK_PAIRS, _MATCHES_PER_ROW * dealt.summary.rows)
     salts = _listed_salts(dealt.summary, copied.summary)
     if copied.is_small:

@@ -14,7 +14,7 @@ from footreach.operators.frames import aggregate, union_all
 from footreach.operators.joins import Side, salted_join
 from footreach.operators.profile import DEFAULT_PROFILE, Profile, Rule
 from footreach.sources.clustering import write_clustered
-from footreach.sources.scratch import new_path, stage
+from footreach.sources.scratch import new_path, short_lived, stage
 
 # What a segment inherits from its way under a profile.
 _RATES = (
@@ -92,7 +92,8 @@ class Network:
             return self
         spark = self.segments.sparkSession
         path = new_path(spark, "segments")
-        write_clustered(self.segments, path)
+        with short_lived(spark):
+            write_clustered(self.staged().segments, path)
         segments = spark.read.schema(self.segments.schema).parquet(path)
         return replace(self, segments=segments, is_staged=True, is_clustered=True)
 

@@ -33,7 +33,6 @@ from footreach.operators.routing.tiles import (
 from footreach.operators.routing.trips import WINDOW_ANSWER, settle
 from footreach.operators.snapping import SNAP_COLUMNS, snap_stacked, snap_to_network
 from footreach.operators.spatial import (
-    Vicinity,
     box_around,
     cell_size_for,
     in_cells,
@@ -78,8 +77,10 @@ class Shape:
         """One row of metres for each point; those within ``inner_radius`` are surely a pair."""
         if not self.is_on_sphere:
             return np.c_[floats(points["x"]), floats(points["y"])]
-        lon, lat = (np.radians(floats(pc.struct_field(points[end], name))) for name in ("lon", "lat"))
-        return EARTH_RADIUS_M * np.c_[np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+        own = points[end].combine_chunks()
+        lon, lat = (np.radians(floats(own.field(axis))) for axis in ("lon", "lat"))
+        across = np.cos(lat)
+        return EARTH_RADIUS_M * np.c_[across * np.cos(lon), across * np.sin(lon), np.sin(lat)]
 
     @property
     def inner_radius(self) -> float:

@@ -19,7 +19,13 @@ from footreach.kernels.guide import FAR_MS, Guide, as_marks
 from footreach.kernels.window import Window, as_costs, cost_columns
 from footreach.operators.components import relabel
 from footreach.operators.frames import aggregate, union_all
-from footreach.operators.routing.tiles import MARK_COLUMNS, Kernel, Plan, TiledGraph, extended_schema
+from footreach.operators.routing.tiles import (
+    MARK_COLUMNS,
+    Kernel,
+    Plan,
+    TiledGraph,
+    extended_schema,
+)
 from footreach.sources.scratch import release, stage, stage_and_count
 
 # Searches still running after this many steps are checked for goals that they can never reach.

@@ -213,9 +213,10 @@ class TiledGraph:
         """Where the windows of these points lie, if the graph's files can be skipped by place."""
         if not self.graph.is_clustered:
             return Vicinity(None)
-        side, halo = (m / 2**self.tiling.top_level for m in (self.tiling.tile_m, self.tiling.halo_m))
-        middle = (f"(floor({value} / {double(side)}) + 0.5D) * {double(side)}" for value in (x, y))
-        return Vicinity.of(points, box_around(*middle, double(side / 2 + halo + margin + 1)), 4 * side)
+        top = self.tiling.scaled(2.0**-self.tiling.top_level)
+        side, reach = double(top.tile_m), double(top.tile_m / 2 + top.halo_m + margin + 1)
+        middle = (f"(floor({value} / {side}) + 0.5D) * {side}" for value in (x, y))
+        return Vicinity.of(points, box_around(*middle, reach), 4 * top.tile_m)
 
     def within(self, vicinity: Vicinity) -> "TiledGraph":
         """The graph with only the links that the windows of a ``vicinity`` need."""

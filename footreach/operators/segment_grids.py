@@ -67,7 +67,7 @@ class LineGrid:
         return Vicinity.of(points, around, max(_PIECE_DEGREES)).may_touch("lon", "lat")
 
     def stretches(self, points: DataFrame, segments: DataFrame) -> DataFrame:
-        """The segments with the stretch of each, from ``_start`` to ``_end``, that is worth a search.
+        """The segments with the stretch, from ``_start`` to ``_end``, that is worth a search.
 
         One misplaced node makes a segment thousands of kilometres long. Such a segment is cut into
         pieces, and only those in a region with points are kept.
@@ -82,7 +82,8 @@ class LineGrid:
         return whole.where(f"NOT {is_long}").unionByName(pieces)
 
     def cell_of(self, lon: str, lat: str, reach_m: float) -> str:
-        return planar.cell_of(f"{lon} / {double(_CELL_ASPECT)}", lat, 2 * reach_m / METRES_PER_DEGREE)
+        height = 2 * reach_m / METRES_PER_DEGREE
+        return planar.cell_of(f"{lon} / {double(_CELL_ASPECT)}", lat, height)
 
     def cells_in_reach(self, probes: DataFrame, reach_m: float) -> DataFrame:
         """Repeat each probe for the cells that it looks into."""
@@ -95,7 +96,7 @@ class LineGrid:
         return in_cells(probes, box, 2 * reach)
 
     def cells_crossed(self, stretches: DataFrame, reach_m: float) -> DataFrame:
-        """Repeat each stretch for the cells on its line, rather than for all of its bounding box."""
+        """Repeat each stretch for the cells on its line, not for all of its bounding box."""
         height = 2 * reach_m / METRES_PER_DEGREE
         u1, v1, u2, v2 = ends = "_u1", "_v1", "_u2", "_v2"
         scaled = [
@@ -143,7 +144,10 @@ def _pieces_near(points: DataFrame, stretches: DataFrame, degrees: float) -> Dat
 class ArcGrid:
     """The methods of ``LineGrid`` for arcs. The grid lies on the seamless disc of ``Sphere``."""
 
-    probe_columns = [*SPHERE.columns("_lon", "_lat", "_x", "_y"), *sphere.unit_vector("_lon", "_lat", "_p")]
+    probe_columns = (
+        *SPHERE.columns("_lon", "_lat", "_x", "_y"),
+        *sphere.unit_vector("_lon", "_lat", "_p"),
+    )
     box = "_mid_lon - _wide", "_mid_lat - _high", "_mid_lon + _wide", "_mid_lat + _high"
     fraction = sphere.closest_fraction("_p")
     leg_mm = sphere.gap_mm("_p", sphere.on_arc("fraction"))
@@ -170,13 +174,13 @@ class ArcGrid:
         return in_cells(probes, box_around("_x", "_y", double(reach_m)), 2 * reach_m)
 
     def cells_crossed(self, stretches: DataFrame, reach_m: float) -> DataFrame:
-        """Arcs are cut into pieces no longer than a cell. Each lies within ``_half`` of its middle."""
+        """Arcs are cut into pieces no longer than a cell, each within ``_half`` of its middle."""
         length = f"_angle * {double(EARTH_RADIUS_M)}"
         lon, lat = sphere.degrees_of(sphere.on_arc("_share"))
         pieces = (
             stretches.selectExpr("*", f"floor({length} / {double(2 * reach_m)}) + 1 AS _count")
             .selectExpr("*", "explode(sequence(1, _count)) AS _piece")
-            .selectExpr("*", "(_piece - 0.5D) / _count AS _share", f"{length} / _count / 2 AS _half")
+            .selectExpr("*", "(_piece - 0.5D) / _count AS _share", f"{length} / _count / 2 _half")
             .selectExpr("*", f"{lon} AS _mid_lon", f"{lat} AS _mid_lat")
             .selectExpr("*", *SPHERE.columns("_mid_lon", "_mid_lat", "_mid_x", "_mid_y"))
         )

@@ -54,7 +54,8 @@ def new_stop_sites(
     ends = network.segments.where("startpoint").selectExpr(
         "stack(2, node1, x1, y1, node2, x2, y2) AS (node_id, x, y)"
     )
-    demand = stage(_uncovered(houses, stops, radius, network.require_plane(), *HOUSEHOLDS), "demand")
+    plane = network.require_plane()
+    demand = stage(_uncovered(houses, stops, radius, plane, *HOUSEHOLDS), "demand")
     near = in_neighbourhood(ends, demand, radius)
     places = stage(aggregate(near, ["x", "y"], "min(node_id) AS node_id"), "sites")
     gains, chosen = _coverage(demand, places, radius), []

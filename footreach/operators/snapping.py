@@ -52,7 +52,8 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
         snapped.append(tried.where(is_final))
         points = tried.where(f"NOT {is_final}").select(*columns)
     space, probes = replace(GLOBE, axes=("_lon", "_lat")), _probes(points, grid)
-    candidates = nearest_candidates(probes, grid.described(segments), grid.box, space, network.scope)
+    described = grid.described(segments)
+    candidates = nearest_candidates(probes, described, grid.box, space, network.scope)
     return union_all([*snapped, stage(_closest(points, candidates, grid), "snaps")])
 
 

@@ -217,7 +217,7 @@ def _at_home(points: DataFrame, radius: float, columns: Sequence[str]) -> Side:
 
 
 def _around(points: DataFrame, radius: float, columns: Sequence[str], prefix: str = "") -> Side:
-    """Like ``_at_home``, in all cells within the radius. The columns put ``prefix`` before x and y."""
+    """Like ``_at_home``, in all cells within the radius. The columns' x and y have a ``prefix``."""
     size, box = cell_size_for(radius), box_around(f"{prefix}x", f"{prefix}y", double(radius))
 
     def spread(rows: DataFrame) -> DataFrame:

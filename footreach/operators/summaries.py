@@ -15,7 +15,7 @@ _kept: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
 
 @dataclass(frozen=True)
 class KeySummary:
-    """Upper bounds on the ``rows`` per key: one for each ``heavy`` key, and a ``floor`` for the rest.
+    """Upper bounds on the ``rows`` per key: one for each ``heavy`` key, a ``floor`` for the rest.
 
     Its size is fixed, and the summaries of several tables merge into one of their union, as in
     Agarwal et al., "Mergeable Summaries" (2012).
@@ -57,10 +57,11 @@ class KeySummary:
 
     def most_matches(self, other: "KeySummary") -> int:
         """An upper bound on the rows of an inner join of the two tables."""
-        return min(
-            one.rows * two.floor + sum(one.at_most(k) * (n - two.floor) for k, n in two.heavy.items())
-            for one, two in ((self, other), (other, self))
-        )
+        return min(self._matches_in(other), other._matches_in(self))
+
+    def _matches_in(self, other: "KeySummary") -> int:
+        excess = (self.at_most(key) * (bound - other.floor) for key, bound in other.heavy.items())
+        return self.rows * other.floor + sum(excess)
 
 
 def summarise(table: DataFrame, key: str, share: float = 1.0) -> KeySummary:

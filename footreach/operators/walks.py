@@ -178,7 +178,8 @@ def trip_walks(
     key = [f"{end}_{axis}" for end in ends for axis in ("lon", "lat")]
     is_routable = " AND ".join(is_placed(f"{end}_lon", f"{end}_lat") for end in ends)
     pairs = stage(trips.select(*key).where(is_routable).distinct(), "trips")
-    spots = sites(pairs.selectExpr(f"stack(2, {', '.join(key)}) AS (lon, lat)"), plane=network.plane)
+    spots = pairs.selectExpr(f"stack(2, {', '.join(key)}) AS (lon, lat)")
+    spots = sites(spots, plane=network.plane)
     snapped, graph = side_by_side(
         trips.sparkSession,
         partial(snap_to_network, spots, network),

@@ -55,7 +55,9 @@ def export_zoned(points: DataFrame, id_column: str, output: str, grid: ZoneGrid)
     write_geopackages(zoned.sortWithinPartitions("srs_id", id_column), output, layer)
 
 
-def export_projected(points: DataFrame, id_column: str, output: str, plane: Albers | Lambert) -> None:
+def export_projected(
+    points: DataFrame, id_column: str, output: str, plane: Albers | Lambert
+) -> None:
     """Write points as GeoPackages in a conic grid. Unplaced ones are written without a geometry."""
     files = task_count(points, points.count() / _POINTS_PER_FILE)
     position = f"if({is_placed()}, array({', '.join(plane.project('lon', 'lat'))}), NULL)"

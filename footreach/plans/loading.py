@@ -20,7 +20,12 @@ from footreach.operators.walks import with_min_distance
 from footreach.plans.exports import write_points
 from footreach.plans.networks import prepare_whole_network
 from footreach.session import side_by_side
-from footreach.sources.layer_files import MAX_COLUMNS, LayerFiles, list_layer_files, read_layer_files
+from footreach.sources.layer_files import (
+    MAX_COLUMNS,
+    LayerFiles,
+    list_layer_files,
+    read_layer_files,
+)
 from footreach.sources.map_files import read_map_files
 from footreach.sources.scratch import stage
 from footreach.sources.tables import StreetMap, write_tables
@@ -53,7 +58,7 @@ def load_layer_files(
 def load_layer_folder(
     spark: SparkSession, path: str, layer: str, output: str, columns: int = MAX_COLUMNS
 ) -> LayerFiles:
-    """``load_layer_files`` for a file, folder or pattern, each file in the system that it declares."""
+    """``load_layer_files`` for a file, folder or pattern, each file in its declared system."""
     return load_layer_files(list_layer_files(spark, path, layer), output, True, columns)
 
 

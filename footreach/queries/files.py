@@ -26,7 +26,7 @@ def read_map_files(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def crop_map_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Catalogue the map extracts, cut each area's highways out of them, and list what was stored."""
+    """Catalogue the map extracts, cut each area's highways out of them, and list what is stored."""
     files, output = Tables(spark, folder)["map_files"], inputs.output_folder(spark, output)
     stored = networks.crop_map_files(files, inputs.areas(spark, folder), output)
     origin = {name: [name] * 3 for name in ("file_name", "block")}

@@ -13,18 +13,12 @@ _FINE_GRAINED = {
     "parquet.page.row.count.limit": 256,
     "parquet.enable.dictionary": "false",
 }
-# A stretch of 4^6 cells of the curve is a square of 64 by 64.
-_REGION_BITS = 12
 
 
 def write_clustered(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new table in the order of ``x1`` and ``y1`` along the curve.
-
-    Files hold whole regions, which takes no sampling pass, and a huge region is shared by several.
-    """
+    """Write a new table in the order of ``x1`` and ``y1`` along the curve. It is read twice."""
     placed = lines.selectExpr("*", *hilbert_columns("x1", "y1", "_place"))
-    placed = placed.selectExpr(*lines.columns, "_place", f"_place >> {_REGION_BITS} AS _region")
-    ordered = placed.hint("rebalance", *partition_by, "_region")
-    ordered = ordered.sortWithinPartitions(*partition_by, "_place").drop("_place", "_region")
+    ranges = placed.select(*lines.columns, "_place").repartitionByRange(*partition_by, "_place")
+    ordered = ranges.sortWithinPartitions(*partition_by, "_place").drop("_place")
     options = _FINE_GRAINED | Folder(lines.sparkSession, path).parquet_options
     ordered.write.options(**options).partitionBy(*partition_by).parquet(path)

@@ -39,7 +39,7 @@ class Drafts(WriterCommitMessage):
 
 
 class FileSetWriter(DataSourceArrowWriter):
-    """The commit protocol; a format adds ``parts``. Files that no such writer made are left alone."""
+    """The commit protocol; a format adds ``parts``. Other files in the folder are left alone."""
 
     def __init__(self, folder: str, overwrite: bool):
         self._uri, self._overwrite, self._run = folder, overwrite, uuid.uuid4().hex[:12]

@@ -28,7 +28,7 @@ class Folder:
 
     @property
     def parquet_options(self) -> dict[str, str]:
-        """Options for writing here. Parquet has checksums, so a mounted file needs no second one."""
+        """Options for writing here. Parquet has checksums, and needs no second file for them."""
         return _WITHOUT_CHECKSUM_FILES if self.uri.startswith("file:") else {}
 
     def names(self) -> list[str]:

@@ -174,9 +174,10 @@ def write_geopackages(rows: DataFrame, folder: str, layer: Layer, mode: str = "o
 
     They replace the folder's earlier parts or, in mode 'append', join them; see ``file_sets``.
     """
-    spark, system = rows.sparkSession, f"nvl(srs_id, {layer.srs_id})" if layer.grid else layer.srs_id
-    attributes = map(quoted, rows.drop(*layer.replaces).columns)
-    features = rows.selectExpr(f"{system} AS _srs_id", f"{layer.coordinates} _geometry", *attributes)
+    system = f"nvl(srs_id, {layer.srs_id})" if layer.grid else layer.srs_id
+    geometry = f"{system} AS _srs_id", f"{layer.coordinates} AS _geometry"
+    spark, attributes = rows.sparkSession, map(quoted, rows.drop(*layer.replaces).columns)
+    features = rows.selectExpr(*geometry, *attributes)
     features.write.format(registered(spark, GeoPackageSink)).mode(mode).save(
         task_path(spark, folder),
         table=layer.name,

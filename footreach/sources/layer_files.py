@@ -85,7 +85,7 @@ class LayerFiles:
         return own.selectExpr(*columns)
 
     def with_attributes(self, types: Mapping[str, str]) -> DataFrame:
-        """The features of all layers with just these attributes, as far as they are ``typed`` so."""
+        """The features of all layers with just these attributes, ``typed`` as given."""
 
         def value(name: str) -> str:
             own = [f"string({one.column})" for one in self.attributes if one.name == name]
@@ -137,9 +137,9 @@ def read_layer_files(
 ) -> LayerFiles:
     """Decode a table of ``file_name``, ``layer`` and ``content``.
 
-    With ``length`` in place of ``content``, as from ``list_layer_files``, the data source ``layers``
-    reads the files, and a large one is shared among tasks. An optional ``table_name`` picks the
-    feature table of a GeoPackage; otherwise the first is read.
+    With ``length`` in place of ``content``, as from ``list_layer_files``, the data source
+    ``layers`` reads the files, and a large one is shared among tasks. An optional ``table_name``
+    picks the feature table of a GeoPackage; otherwise the first is read.
 
     ``systems`` lists the coordinate systems that are understood, by GeoPackage srs id. With
     ``declared_grids``, a definition that ``grids.with_grid`` understands comes first.
@@ -152,7 +152,8 @@ def read_layer_files(
     table = "table_name" if "table_name" in files.columns else "string(NULL) AS table_name"
     pieces = split_files(files.selectExpr("file_name", "layer", table, *content), piece_bytes)
     findings = stage(map_rows(pieces, _survey, _FINDINGS), "layer-findings")
-    unreadable = aggregate(findings.where("reason IS NOT NULL"), ["file_name"], "min(reason) reason")
+    failures = findings.where("reason IS NOT NULL")
+    unreadable = aggregate(failures, ["file_name"], "min(reason) AS reason")
     findings = findings.join(unreadable, "file_name", "left_anti")
 
     attributes, schema = _attributes(findings, columns), feature_schema()
@@ -182,7 +183,7 @@ def read_layer_files(
 
 
 def typed(value: str, data_type: str) -> str:
-    """A stored value, or its text, in a given type. It is null if it does not fit; 12.0 is whole."""
+    """A stored value, or its text, in a given type; null if it does not fit. 12.0 is whole."""
     if data_type.startswith(("map", "array", "struct")):
         return f"from_json({value}, {literal(data_type)})"
     if data_type.endswith("int"):

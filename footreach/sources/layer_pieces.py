@@ -123,7 +123,8 @@ def survey(piece: Piece) -> tuple[Description, dict[str, set[str]]]:
 def attribute_names(schema: StructType, layer: str | None = None) -> dict[str, str]:
     """The attribute that each column holds for the features of a layer.
 
-    That is the one of its own name, unless its metadata name an ``attribute`` and perhaps a ``layer``.
+    That is the one of its own name, unless its metadata name an ``attribute`` and perhaps a
+    ``layer``.
     """
     return {
         field.name: field.metadata.get("attribute", field.name)
@@ -138,7 +139,8 @@ def decode(
 ) -> Iterator[pa.RecordBatch]:
     """The selected features, in the columns of ``schema``.
 
-    Those may be any of ``FEATURE_COLUMNS``, attributes, and a map of texts for ``other_attributes``.
+    Those may be any of ``FEATURE_COLUMNS``, attributes, and a map of texts for
+    ``other_attributes``.
     """
     arrow_schema, attributes = to_arrow_schema(schema), attribute_names(schema, piece.layer)
     records = _records(piece, selection)

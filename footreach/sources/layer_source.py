@@ -106,8 +106,8 @@ class LayerReader(datasource.DataSourceReader):
         self._pieces, self._schema, self._selection = pieces, schema, EVERYTHING
 
     def partitions(self) -> list[datasource.InputPartition]:
-        ranges = (self._selection.within(piece.first_fid, piece.last_fid) for piece in self._pieces)
-        wanted = (piece for piece, own in zip(self._pieces, ranges) if own.first_fid <= own.last_fid)
+        ranges = {one: self._selection.within(one.first_fid, one.last_fid) for one in self._pieces}
+        wanted = (one for one in self._pieces if ranges[one].first_fid <= ranges[one].last_fid)
         return [datasource.InputPartition(tuple(piece)) for piece in wanted]
 
     def read(self, partition: datasource.InputPartition | None) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ class FilteringLayerReader(LayerReader):
             self._selection = self._selection.within(low, high)
         elif column == "file_name" and comparison == "=":
             self._pieces = [piece for piece in self._pieces if piece.file_name == value]
-        elif attribute and (type(value) is str or type(value) in (int, float) and math.isfinite(value)):
+        elif attribute and _compares_alike_in_sqlite(value):
             conditions = (*self._selection.conditions, (attribute, comparison, value))
             self._selection = self._selection._replace(conditions=conditions)
 
@@ -171,6 +171,10 @@ def attribute_field(column: str, data_type: str | None, **metadata: str) -> T.St
     return T.StructField(column, _SPARK_TYPES[data_type or "string"], metadata=metadata)
 
 
+def _compares_alike_in_sqlite(value: object) -> bool:
+    return type(value) in (str, int) or (type(value) is float and math.isfinite(value))
+
+
 def _split_json(file: Piece, size: int) -> list[Piece]:
     with open_file(file.file_name) as text:
         return layer_pieces.split_at(file, json_ranges.all_boundaries(text, size))

@@ -18,7 +18,7 @@ _BOUNDARIES = "array<struct<offset: long, kind: string, count: long>>"
 
 
 def split_files(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Rows of ``PIECE_SCHEMA`` for files with a ``length``, dealt over enough tasks to read them."""
+    """Rows of ``PIECE_SCHEMA`` for files with a ``length``, dealt over enough tasks."""
     is_large = f"length > {piece_bytes}"
     size, large = files.selectExpr("nvl(sum(length), 0)", f"count_if({is_large})").first()
     pieces = [files.where(f"NOT {is_large}").to(StructType.fromDDL(PIECE_SCHEMA))]
@@ -37,7 +37,7 @@ def split_files(files: DataFrame, piece_bytes: int) -> DataFrame:
 
 
 def map_rows(rows: DataFrame, work: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
-    """Call ``work`` with the columns of each row, which stands for a file or a large part of one."""
+    """Call ``work`` with the columns of each row, which stands for a file or a part of one."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,9 +75,9 @@ def _split_json(files: DataFrame, range_bytes: int) -> DataFrame:
     tasks = task_count(files, ranges.count())
     effects = f"{named}, start long, quotes long, rise_outside long, rise_inside long"
     effects = stage(map_rows(ranges.repartition(tasks), measure, effects), "ranges")
-    states = effects.selectExpr("*", f"{before('quotes')} % 2 = 1 AS in_string").selectExpr(
-        *_FILE, "start", "in_string", f"{before('if(in_string, rise_inside, rise_outside)')} AS depth"
-    )
+    states = effects.selectExpr("*", f"{before('quotes')} % 2 = 1 AS in_string")
+    depth = before("if(in_string, rise_inside, rise_outside)")
+    states = states.selectExpr(*_FILE, "start", "in_string", f"{depth} AS depth")
     marks = map_rows(states.repartition(tasks), mark, f"{named}, boundaries {_BOUNDARIES}")
-    gathered = aggregate(marks, _FILE, "sort_array(flatten(collect_list(boundaries))) AS boundaries")
+    gathered = aggregate(marks, _FILE, "sort_array(flatten(collect_list(boundaries))) boundaries")
     return stage(map_rows(gathered, cut, PIECE_SCHEMA), "pieces")

@@ -34,8 +34,8 @@ class MapCatalogue:
     """The catalogue of some ``files``, as ``read_map_files`` takes them.
 
     ``blocks`` says where each block of a readable file lies. Its ``contents`` give the count, id
-    range and bounding box per kind of object. ``shadowed`` are the ordinals of those that an earlier
-    block or file has too. ``cells`` has the boxes in which a block is needed.
+    range and bounding box per kind of object. ``shadowed`` are the ordinals of those that an
+    earlier block or file has too. ``cells`` has the boxes in which a block is needed.
     """
 
     files: DataFrame
@@ -61,7 +61,8 @@ class MapCatalogue:
             wanted = wanted.selectExpr("file_name", f"inline({cut})")
         else:
             wanted = wanted.selectExpr("file_name", *fields, "binary(NULL) AS blob")
-        objects = decode_blocks(wanted.selectExpr("*", "'OSMData' blob_type", "string(NULL) reason"))
+        blobs = wanted.selectExpr("*", "'OSMData' AS blob_type", "string(NULL) AS reason")
+        objects = decode_blocks(blobs)
         changed = "raise_error(file_name || ' has changed since it was catalogued: ' || reason)"
         objects = stage(objects.where(f"if(reason IS NULL, true, {changed})"), "map-objects")
         return as_street_map(objects, "file_name", "block")
@@ -73,7 +74,7 @@ def open_catalogue(files: DataFrame, folder: str) -> MapCatalogue:
     Files are recognised by their name and content, or by what ``list_files`` says of them.
     """
     spark, log = files.sparkSession, CommitLog(files.sparkSession, folder)
-    known_by = [name for name in ("file_name", "content", "length", "modified") if name in files.columns]
+    known_by = sorted({"file_name", "content", "length", "modified"}.intersection(files.columns))
     digest = f"sum(CAST(xxhash64({', '.join(known_by)}) AS DECIMAL(38, 0)))"
     state, fingerprint = log.latest(), files.selectExpr(f"string(nvl({digest}, 0))").first()[0]
     if state.get("fingerprint") != fingerprint:
@@ -81,7 +82,8 @@ def open_catalogue(files: DataFrame, folder: str) -> MapCatalogue:
         with short_lived(spark):
             write_tables(dict(zip(_TABLES, _catalogued(files), strict=True)), f"{folder}/{build}")
         state = log.commit(state, build=build, fingerprint=fingerprint)
-    return MapCatalogue(files, *(spark.read.parquet(f"{folder}/{state['build']}/{t}") for t in _TABLES))
+    tables = (spark.read.parquet(f"{folder}/{state['build']}/{name}") for name in _TABLES)
+    return MapCatalogue(files, *tables)
 
 
 def _catalogued(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -96,17 +98,18 @@ def _catalogued(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _blocks(objects: DataFrame, firsts: DataFrame) -> DataFrame:
-    content = """struct(kind, count(*) AS n_objects, min(object_id) first_id, max(object_id) last_id,
+    content = """struct(kind, count(*) n_objects, min(object_id) first_id, max(object_id) last_id,
         min(lon) AS west, min(lat) AS south, max(lon) AS east, max(lat) AS north) AS content"""
     kinds = aggregate(objects, [*_BLOCK, "kind"], content)
     blocks = aggregate(kinds, _BLOCK, "collect_list(content) contents", "sum(content.n_objects) n")
     own = aggregate(firsts, _BLOCK, "collect_list(ordinal) AS own")
     shadowed = "array_except(sequence(0L, n - 1), nvl(own, array())) AS shadowed"
-    return blocks.join(own, list(_BLOCK), "left").selectExpr(*_BLOCK, _BLOCK_KEY, "contents", shadowed)
+    blocks = blocks.join(own, list(_BLOCK), "left")
+    return blocks.selectExpr(*_BLOCK, _BLOCK_KEY, "contents", shadowed)
 
 
 def _cells_of_blocks(street_map: StreetMap) -> DataFrame:
-    """(``block_key``, ``cell``) wherever a node inside an area makes a crop keep a block's object."""
+    """(``block_key``, ``cell``) wherever a node in an area makes a crop keep a block's object."""
     nodes, ways, relations = street_map
     cell = f"if({is_placed()}, {planar.cell_of('lon', 'lat', _CELL_DEGREES)}, NULL) AS cell"
     nodes = nodes.selectExpr("node_id", "block_key AS node_block", cell)
@@ -116,18 +119,19 @@ def _cells_of_blocks(street_map: StreetMap) -> DataFrame:
     way_cells = spans.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
 
     # A relation stays with any member, and a member node also stays with any way through it.
-    listed_nodes, listed_ways = (members(relations, kind, ["relation_id"]) for kind in ("node", "way"))
+    listed_nodes = members(relations, "node", ["relation_id"])
+    listed_ways = members(relations, "way", ["relation_id"])
     through = listed_nodes.join(way_nodes(ways, ["way_id"]), "node_id").drop("node_id")
     holders = (
         listed_nodes.join(nodes, "node_id"),
         listed_ways.unionByName(through).distinct().join(way_cells, "way_id"),
     )
-    starts = union_all(rows.selectExpr("cell AS label", "relation_id AS vertex") for rows in holders)
+    starts = union_all(one.selectExpr("cell AS label", "relation_id AS vertex") for one in holders)
     upward = members(relations.withColumnRenamed("relation_id", "v"), "relation", ["v"])
     nested = reachable(starts.dropna(), upward.withColumnRenamed("relation_id", "u"))
     needs = (
         nodes.selectExpr("node_block AS block_key", "cell"),
         way_cells.selectExpr("explode(array_append(node_blocks, block_key)) AS block_key", "cell"),
-        relations.join(nested.toDF("cell", "relation_id"), "relation_id").select("block_key", "cell"),
+        relations.join(nested.toDF("cell", "relation_id"), "relation_id"),
     )
-    return union_all(needs).dropna().distinct()
+    return union_all(rows.select("block_key", "cell") for rows in needs).dropna().distinct()

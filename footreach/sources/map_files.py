@@ -50,8 +50,8 @@ class MapFiles:
 
     def firsts(self, *scope: str) -> DataFrame:
         """The first occurrence of each object."""
-        firsts = top_rows(self.objects, ["object_id", "kind", *scope], "file_name, offset, ordinal", 1)
-        return stage(firsts, "map-objects")
+        key, order = ["object_id", "kind", *scope], "file_name, offset, ordinal"
+        return stage(top_rows(self.objects, key, order, 1), "map-objects")
 
 
 def as_street_map(objects: DataFrame, *carried: str) -> StreetMap:

@@ -69,7 +69,8 @@ def stage(
     spark = spark or frame.sparkSession
     folder, entry = _new_entry(spark, name)
     path = f"{folder.path}/{entry}"
-    options = _WRITE_OPTIONS | folder.parquet_options | (_SMALL_ROW_GROUPS if has_large_rows else {})
+    options = _WRITE_OPTIONS | folder.parquet_options
+    options |= _SMALL_ROW_GROUPS if has_large_rows else {}
     frame.write.options(**options).parquet(path, compression=compression)
     staged = spark.read.schema(frame.schema).parquet(path)
     _staged[staged] = folder, entry

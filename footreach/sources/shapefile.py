@@ -36,8 +36,8 @@ class ShapefileSink(DataSource):
 class ShapefileWriter(FileSetWriter):
     def __init__(self, options: Mapping[str, str], schema: StructType, overwrite: bool):
         super().__init__(options["path"], overwrite)
-        self._encoding, self._definition = options.get("encoding", "UTF-8"), options.get("definition")
-        self._schema = schema
+        self._schema, self._encoding = schema, options.get("encoding", "UTF-8")
+        self._definition = options.get("definition")
 
     def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, bytes]]:
         return map(self._encode, in_chunks(batches, _FILE_CELLS // len(self._schema)))

@@ -119,7 +119,8 @@ class AreaStore:
     ) -> None:
         """Make ``tables``, which hold no other areas, the content of ``areas``, all at once.
 
-        A table that is None has no rows for them. The ``clustered`` ones are stored in spatial order.
+        A table that is None has no rows for them. The ``clustered`` ones are stored in spatial
+        order.
         """
         state, build = self._log.latest(), f"build-{uuid.uuid4().hex}"
         catalog, builds = areas.selectExpr("*", f"{literal(build)} AS build"), [build]
@@ -145,8 +146,9 @@ class AreaStore:
             partial(catalog.write.parquet, f"{self._folder}/{build}/areas"),
             *(partial(write, name, rows) for name, rows in filled.items()),
         )
-        written = {name: rows.schema.jsonValue() for name, rows in (filled | {"areas": catalog}).items()}
-        schemas = dict.fromkeys(tables) | state.get("schemas", {}) | written
+        written = filled | {"areas": catalog}
+        schemas = dict.fromkeys(tables) | state.get("schemas", {})
+        schemas |= {name: rows.schema.jsonValue() for name, rows in written.items()}
         self._log.commit(state, newest=build, builds=builds, schemas=schemas)
 
     def _committed(self) -> dict[str, Any]:

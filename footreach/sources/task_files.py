@@ -7,6 +7,7 @@ folders, HDFS, S3, GCS and Azure with their default credentials, or one that is
 import os
 import re
 from collections.abc import Callable
+from threading import Lock
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -18,6 +19,8 @@ from footreach.sources.folders import Folder
 Opener = Callable[[str], tuple[FileSystem, str]]
 
 _openers: dict[str, Opener] = {}
+# Spark refuses a name that another thread registers at the same moment.
+_registering = Lock()
 
 
 def register_file_system(scheme: str, opener: Opener) -> None:
@@ -64,5 +67,6 @@ def list_files(spark: SparkSession, *paths: str, names: str = "*") -> DataFrame:
 def registered(spark: SparkSession, source: type[DataSource]) -> str:
     """The name of a Python data source, once it is known to the session and to this thread."""
     type(spark)._get_j_spark_session_class(spark._jvm).setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(source)
+    with _registering:
+        spark.dataSource.register(source)
     return source.name()

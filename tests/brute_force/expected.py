@@ -9,6 +9,7 @@ from fractions import Fraction
 from tests.brute_force import geometry, streets
 from tests.brute_force.streets import Streets, tags_of
 from tests.brute_force.world import (
+    World,
     grouped,
     highway_objects,
     located,

@@ -17,7 +17,8 @@ def vector(lon, lat):
 
 
 def angle(one, other):
-    return np.arctan2(np.linalg.norm(np.cross(one, other - one), axis=-1), (one * other).sum(axis=-1))
+    across = np.linalg.norm(np.cross(one, other - one), axis=-1)
+    return np.arctan2(across, (one * other).sum(axis=-1))
 
 
 def turned(rows, meridian, degrees):
@@ -25,7 +26,8 @@ def turned(rows, meridian, degrees):
     cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
 
     def moved(row):
-        x, y, z = [[cos, 0, -sin], [0, 1, 0], [sin, 0, cos]] @ vector(row["lon"] - meridian, row["lat"])
+        rotation = [[cos, 0, -sin], [0, 1, 0], [sin, 0, cos]]
+        x, y, z = rotation @ vector(row["lon"] - meridian, row["lat"])
         lon, lat = math.atan2(y, x), math.atan2(z, math.hypot(x, y))
         return row | {"lon": math.degrees(lon), "lat": math.degrees(lat)}
 
@@ -35,11 +37,11 @@ def turned(rows, meridian, degrees):
 def pairs(stops, houses, radius=500):
     houses = list(filter(placed, houses))
     spots = np.array([vector(house["lon"], house["lat"]) for house in houses]).reshape(-1, 3)
-    return [
-        (stop, houses[index])
-        for stop in filter(placed, stops)
-        for index in np.flatnonzero(RADIUS_M * angle(spots, vector(stop["lon"], stop["lat"])) <= radius)
-    ]
+    found = []
+    for stop in filter(placed, stops):
+        gaps = RADIUS_M * angle(spots, vector(stop["lon"], stop["lat"]))
+        found += [(stop, houses[index]) for index in np.flatnonzero(gaps <= radius)]
+    return found
 
 
 class ArcStreets(Streets):
@@ -51,12 +53,13 @@ class ArcStreets(Streets):
     def _snap(self, lon, lat):
         """Drop a perpendicular on each great circle; if its foot is off the arc, take an end."""
         keys, a, b = self._arcs
-        point = vector(*(math.copysign(math.floor(abs(v) * 1e5 + 0.5) / 1e5, v) for v in (lon, lat)))
+        lon, lat = (math.copysign(math.floor(abs(v) * 1e5 + 0.5) / 1e5, v) for v in (lon, lat))
+        point = vector(lon, lat)
         with np.errstate(invalid="ignore", divide="ignore"):
             pole = np.cross(a, b - a)
             pole /= np.linalg.norm(pole, axis=1, keepdims=True)
             foot = point - ((point - a) * pole).sum(axis=1, keepdims=True) * pole
-            sides = (np.cross(a, foot - a) * pole).sum(axis=1), (np.cross(foot, b - foot) * pole).sum(axis=1)
+            sides = [(np.cross(u, v - u) * pole).sum(axis=1) for u, v in ((a, foot), (foot, b))]
             is_on_arc, to_a, to_b = np.minimum(*sides) > 0, angle(a, point), angle(b, point)
             fraction = np.where(is_on_arc, angle(a, foot) / angle(a, b), to_b < to_a)
         gaps = np.where(is_on_arc, angle(foot, point), np.minimum(to_a, to_b))

@@ -29,7 +29,7 @@ def scalable_plans_only(spark):
 
 @contextmanager
 def measured_plans(spark):
-    """A list that gets (kind, path, rows) for the scans and shuffles of all that is written or fetched.
+    """A list that gets (kind, path, rows) for each scan and shuffle of what is written or fetched.
 
     A write keeps no metrics that could be read afterwards, so its DataFrame is run once more.
     """

@@ -139,7 +139,8 @@ def test_large_files_are_split_and_all_attributes_kept(spark, tmp_path, from_pat
         (tmp_path / name).write_bytes(content)
     in_table = spark.createDataFrame(contents.items(), SCHEMAS["map_files"])
     files = list_files(spark, str(tmp_path)) if from_paths else in_table
-    layers = layer_files.read_layer_files(files.selectExpr("*", "'house' AS layer"), piece_bytes=4096)
+    files = files.selectExpr("*", "'house' AS layer")
+    layers = layer_files.read_layer_files(files, piece_bytes=4096)
     points = layers.points("house").drop("file_name", "other_attributes")
     assert points.columns == ["fid", "lon", "lat", "height", "lon_", "photo", "a.b"]
     wanted = [(fid, 83.0, 55.0, float(n), None, photo, None) for fid, _, n, photo in many]

@@ -22,7 +22,8 @@ def test_merged_summaries_stay_small_and_bound_every_count(tables, other):
     def summary(counts):
         return KeySummary.of_bounds(counts.total(), counts)
 
-    merged, union = KeySummary.merged(map(summary, tables)).copied_to([0, 1]), sum(tables, Counter())
+    merged = KeySummary.merged(map(summary, tables)).copied_to([0, 1])
+    union = sum(tables, Counter())
     union += Counter({key + 1: count for key, count in union.items()})
     assert len(merged.heavy) <= 3 and merged.rows == union.total()
     assert all(count <= merged.at_most(key) <= merged.peak for key, count in union.items())

@@ -29,16 +29,16 @@ TRICKY_TEXT = st.text('\\"[]{},: aé', max_size=12)
 
 def read_in_ranges(content, range_bytes):
     file, names = pa.BufferReader(content), {}
-    for first, last, start, end in json_ranges.feature_ranges(
-        file, json_ranges.all_boundaries(file, range_bytes)
-    ):
-        _, *chunks = features.read_geojson_range(content[start:end], first, last, features.EVERYTHING)
+    boundaries = json_ranges.all_boundaries(file, range_bytes)
+    for first, last, start, end in json_ranges.feature_ranges(file, boundaries):
+        text = content[start:end]
+        _, *chunks = features.read_geojson_range(text, first, last, features.EVERYTHING)
         for chunk in chunks:
             names.update(zip(chunk.fids, chunk.values["name"], strict=True))
     return names
 
 
-@given(st.lists(TRICKY_TEXT, max_size=6), TRICKY_TEXT, st.integers(1, 90), st.sampled_from([None, 1]))
+@given(st.lists(TRICKY_TEXT, max_size=6), TRICKY_TEXT, st.integers(1, 90), st.none() | st.just(1))
 def test_any_byte_ranges_give_the_features_of_the_whole_text(names, title, range_bytes, indent):
     listed = [{"properties": {"name": name, "features": [1, 2]}} for name in names]
     collection = {title: title, "bbox": [1, 2], "features": listed, "crs": {"features": [{}, {}]}}
@@ -48,7 +48,9 @@ def test_any_byte_ranges_give_the_features_of_the_whole_text(names, title, range
 
 @pytest.mark.parametrize(
     "damaged",
-    ["[%s,]}", "[,%s]}", "[%s}}", "[%s]", "[%s", "[%s]} 1", "[%s]}{}", '[%s],"bbox":[1 2]}', '{"a":%s}}'],
+    '[%s,]} | [,%s]} | [%s}} | [%s] | [%s | [%s]} 1 | [%s]}{} | [%s],"b":[1 2]} | {"a":%s}}'.split(
+        " | "
+    ),
 )
 @pytest.mark.parametrize("range_bytes", [1, 7, 999])
 def test_damage_anywhere_in_a_split_text_is_noticed(damaged, range_bytes):
@@ -65,7 +67,8 @@ def test_several_tasks_read_one_feature_collection(spark, tmp_path):
     files = list_layer_files(spark, str(tmp_path), "house")
     assert split_files(files, 4096).selectExpr("spark_partition_id()").distinct().count() > 5
     layers = read_layer_files(files, piece_bytes=4096)
-    assert sorted(rows_of(layers.points("house").select("fid", "note"))) == list(enumerate(notes, 1))
+    found = layers.points("house").select("fid", "note")
+    assert sorted(rows_of(found)) == list(enumerate(notes, 1))
     assert [row.file_name[-11:] for row in layers.unreadable.collect()] == ["cut.geojson"]
     loaded = read_layers(spark, f"{tmp_path}/whole.geojson", piece_bytes=4096)
     assert sorted(rows_of(loaded.select("fid", "note"))) == list(enumerate(notes, 1))
@@ -109,10 +112,20 @@ def shapefile_by_hand(folder, name, **changes):
     for number, shape in enumerate(shapes, start=1):
         index += struct.pack(">2i", (100 + len(body)) // 2, len(shape) // 2)
         body += struct.pack(">2i", number, len(shape) // 2) + shape
-    fields = (b"street", b"C", 6, 0), (b"area", b"N", 5, 1), (b"built", b"D", 8, 0), (b"lift", b"L", 1, 0)
+    fields = [
+        (b"street", b"C", 6, 0),
+        (b"area", b"N", 5, 1),
+        (b"built", b"D", 8, 0),
+        (b"lift", b"L", 1, 0),
+    ]
     table = struct.pack("<B3xIHH20x", 3, 4, 33 + 32 * 4, 21)
     table += b"".join(struct.pack("<11sc4xBB14x", *field) for field in fields) + b"\r"
-    records = "  Мира  12.520240229T", "       *****        ?", "*" + " " * 20, " Ёлки      7about 70n"
+    records = [
+        "  Мира  12.520240229T",
+        "       *****        ?",
+        "*Gone    1.0        F",
+        " Ёлки      7about 70n",
+    ]
     parts = {
         suffix: struct.pack(">i20xi72x", 9994, (100 + len(data)) // 2) + data
         for suffix, data in (("shp", body), ("shx", index))
@@ -143,7 +156,8 @@ def test_a_shapefile_written_out_by_hand(spark, tmp_path, piece_bytes):
 
 def test_written_shapefiles_keep_what_the_format_can_hold(spark, tmp_path):
     day = datetime.date(999, 1, 2)
-    rows = [(-(2**63), 1.5, 2.5, "é" * 200, Decimal("-0.5"), day), (1, None, 0.0, "\n ", None, None)]
+    rows = [(-(2**63), 1.5, 2.5, "é" * 200, Decimal("-0.5"), day)]
+    rows += [(1, None, 0.0, "\n ", None, None)]
     schema = "id long, lon double, lat double, a_very_long_name string, area decimal(9,1), day date"
     write_shapefiles(spark.createDataFrame(rows, schema), str(tmp_path))
     found = read_layers(spark, str(tmp_path)).select("id", "x", "y", "a_very_lon", "area", "day")

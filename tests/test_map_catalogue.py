@@ -19,7 +19,8 @@ TOWNS = range(10, 30)
 
 
 def area(spark, town):
-    ring = [[town + dx, 50 + dy] for dx, dy in ((-0.1, -1), (0.1, -1), (0.1, 1), (-0.1, 1), (-0.1, -1))]
+    west, east = town - 0.1, town + 0.1
+    ring = [[west, 49], [east, 49], [east, 51], [west, 51], [west, 49]]
     row = town, json.dumps({"type": "Polygon", "coordinates": [ring]})
     return index_areas(spark.createDataFrame([row], "area_id long, geojson string"))
 
@@ -48,7 +49,7 @@ def folder(tmp_path_factory):
     return folder
 
 
-def test_a_crop_decodes_only_its_blocks_and_equals_that_of_the_whole_map(spark, folder, monkeypatch):
+def test_a_crop_decodes_only_its_blocks_and_loses_nothing(spark, folder, monkeypatch):
     files, output, first = list_files(spark, f"{folder}/*.pbf"), f"{folder}/out", area(spark, 10)
     whole = networks.area_streets(read_map_files(files).merged(), first)
     found = rows_of(list_objects(networks.crop_map_files(files, first, output), "area_id"))
@@ -57,7 +58,8 @@ def test_a_crop_decodes_only_its_blocks_and_equals_that_of_the_whole_map(spark,
 
     monkeypatch.delattr(map_catalogue, "read_map_files")
     catalogue = open_catalogue(files, f"{output}/catalogue")
-    needed = sorted((row.file_name[-5], row.block) for row in catalogue.needed_blocks(first).collect())
+    needed = catalogue.needed_blocks(first).collect()
+    needed = sorted((row.file_name[-5], row.block) for row in needed)
     assert needed == [*(("b", block) for block in (0, 19, 20, 40, 41, 42)), ("c", 0)]
     assert catalogue.blocks.count() == 46
     assert spark.read.parquet(f"{output}/quarantine/map_files").count() == 1

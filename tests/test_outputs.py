@@ -83,13 +83,14 @@ def test_layers_from_the_map_feed_the_distance_job(spark, odd_world, tmp_path):
 
 
 def test_a_shapefile_and_a_zoned_layer_are_paired_across_a_zone_border(spark, tmp_path):
-    nodes = spark.createDataFrame([(1, 83.99, 55.0, {}, ""), (2, 84.01, 55.0, {}, "")], SCHEMAS["osm_nodes"])
+    ends = [(1, 83.99, 55.0, {}, ""), (2, 84.01, 55.0, {}, "")]
+    nodes = spark.createDataFrame(ends, SCHEMAS["osm_nodes"])
     ways = spark.createDataFrame([(1, [1, 2], {"highway": "path"}, 1)], SCHEMAS["osm_ways"])
     houses = spark.sql("SELECT * FROM VALUES (1, 83.998D, 55D), (2, 84.001D, 55D) (id, lon, lat)")
     write_shapefiles(houses, f"{tmp_path}/houses", plane=PLANE)
     stops = spark.sql("SELECT 1 AS id, 83.999D AS lon, 55D AS lat")
     export_zoned(stops, "id", f"{tmp_path}/stops", GAUSS_KRUGER)
-    job = f"{tmp_path}/houses", f"{tmp_path}/stops", build_network(nodes, ways), f"{tmp_path}/result"
+    job = f"{tmp_path}/houses", f"{tmp_path}/stops", build_network(nodes, ways), f"{tmp_path}/out"
     found = dict(loading.run_on_layer_folders(*job).select("id", "min_distance").collect())
     assert found == pytest.approx({1: 63.779, 2: 127.558}, abs=0.1)
 

@@ -23,7 +23,8 @@ TURNS = [-MIDDLE[1], 180 - MIDDLE[1], 90 - MIDDLE[1], -90 - MIDDLE[1]]
 @pytest.fixture(scope="module")
 def copies(odd_world):
     """Per turn: the streets, the houses and the stops."""
-    tables = [node | {"tags": tags_of(node)} for node in odd_world.nodes], odd_world.houses, odd_world.stops
+    tagged = [node | {"tags": tags_of(node)} for node in odd_world.nodes]
+    tables = tagged, odd_world.houses, odd_world.stops
     turned = ([sphere.turned(rows, MIDDLE[0], turn) for rows in tables] for turn in TURNS)
     return [(sphere.ArcStreets(nodes, odd_world.ways), *points) for nodes, *points in turned]
 
@@ -40,7 +41,8 @@ def tables(spark, odd_world, copies):
 
     streets, houses, stops = zip(*copies, strict=True)
     nodes = table([own.nodes.values() for own in streets], "node_id", tags=TAGS)
-    ways = Tables(spark, odd_world.folder)["osm_ways"].selectExpr("*", "explode(sequence(0, 3)) copy")
+    ways = Tables(spark, odd_world.folder)["osm_ways"]
+    ways = ways.selectExpr("*", f"explode(sequence(0, {len(TURNS) - 1})) AS copy")
     network = build_network(nodes, ways, scope=["copy"], plane=SPHERE).staged()
     return table(houses, "house_id"), table(stops, "stop_id"), network
 
