@@ -13,6 +13,7 @@ A side is staged before it is counted, so nothing is computed twice. No choice a
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from footreach.operators import frames
 from footreach.operators.frames import aggregate, attach, task_count
 from footreach.operators.summaries import KeySummary, summarise
-from footreach.sources.scratch import stage, staged_bytes
+from footreach.sources.scratch import stage, stage_once
 
 BROADCAST_BYTES = 32 << 20
 
@@ -29,7 +30,11 @@ BROADCAST_BYTES = 32 << 20
 _MATCHES_PER_ROW = 300
 # Beyond this, tasks get longer instead of more numerous.
 _MAX_TASKS_PER_CORE = 64
-_VALUE_BYTES = 8
+_KEY_BYTES = 8
+
+
+def _as_it_is(table: DataFrame) -> DataFrame:
+    return table
 
 
 @dataclass(frozen=True)
@@ -39,42 +44,34 @@ class Side:
     By default their keys are counted. If ``spread`` copies each row only to keys that differ from
     its ``home`` by some of the ``offsets``, the table is counted by that instead, which serves
     every join that it takes part in; ``copies`` says to how many, if not to all. ``is_view`` says
-    that the table is as cheap as a scan already, and ``counted_share`` is for ``summarise``.
+    that the table is as cheap as a scan already, and ``is_sparse`` that most rows of the other side
+    have none of its keys. ``counted_share`` is for ``summarise``.
     """
 
     table: DataFrame
-    spread: Callable[[DataFrame], DataFrame] | None = None
+    spread: Callable[[DataFrame], DataFrame] = _as_it_is
     home: str | None = None
     offsets: Sequence[int] = (0,)
     copies: int | None = None
     is_view: bool = False
+    is_sparse: bool = False
     counted_share: float = 1.0
 
     @property
     def rows(self) -> DataFrame:
-        return self.spread(self.table) if self.spread else self.table
+        return self.spread(self.table)
 
     def summarised(self, key: str) -> "_Known":
-        is_ready = self.is_view or staged_bytes(self.table) is not None
-        side = self if is_ready else replace(self, table=stage(self.table, "join-side"))
+        side = self if self.is_view else replace(self, table=stage_once(self.table, "join-side"))
         rows = side.rows
         own = summarise(side.table if side.home else rows, side.home or key, side.counted_share)
-        # Files show the size of texts, and the count that of numbers, which compress well.
-        values = rows.schema.simpleString().count(",") + 1
-        size = max(staged_bytes(side.table) or 0, own.rows * values * _VALUE_BYTES)
-        return _Known(rows, own.copied_to(side.offsets), size * (side.copies or len(side.offsets)))
+        size = own.size * (side.copies or len(side.offsets))
+        return _Known(rows, replace(own.copied_to(side.offsets), size=size))
 
 
-@dataclass(frozen=True)
-class _Known:
+class _Known(NamedTuple):
     rows: DataFrame
     summary: KeySummary
-    size: int
-
-    @property
-    def is_small(self) -> bool:
-        limit = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        return self.size <= BROADCAST_BYTES and not limit.startswith("-")
 
 
 def salted_join(
@@ -101,8 +98,11 @@ def salted_join(
         return rows.drop(*aliases.values(), "_salt")
 
     copied = few.summarised(key)
+    is_small = _may_broadcast(copied.rows, copied.summary.size)
+    if few.is_sparse and not is_small and how in ("inner", "left_semi"):
+        many = _with_keys_of(many, copied, key)
     if copied.summary.peak <= min(_MATCHES_PER_ROW, math.isqrt(frames.TASK_PAIRS)):
-        return joined(many.rows, copied.rows, "broadcast" if copied.is_small else "merge")
+        return joined(many.rows, copied.rows, "broadcast" if is_small else "merge")
 
     dealt = many.summarised(key)
     left, right, matches = dealt.rows, copied.rows, dealt.summary.most_matches(copied.summary)
@@ -110,14 +110,14 @@ def salted_join(
     tasks = min(wanted, _MAX_TASKS_PER_CORE * task_count(left))
     is_heavy = matches > max(frames.TASK_PAIRS, _MATCHES_PER_ROW * dealt.summary.rows)
     salts = _listed_salts(dealt.summary, copied.summary)
-    if copied.is_small:
+    if is_small:
         return joined(left.repartition(tasks) if is_heavy or salts else left, right, "broadcast")
 
     if (hot := _hot_keys(dealt, copied, key, salts)) is not None:
+        # Rows come from their files in a fixed order, so a repeated task deals them as before.
+        left = left.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _draw")
         left, right = (attach(side, hot, [key]).fillna(1, "_salts") for side in (left, right))
-        # Rows are read from files in a fixed order, so a repeated task deals them as before.
-        salt = "pmod(xxhash64(monotonically_increasing_id()), _salts) AS _salt"
-        left = left.selectExpr("* EXCEPT (_salts)", salt)
+        left = left.selectExpr("* EXCEPT (_draw, _salts)", "pmod(_draw, _salts) AS _salt")
         right = right.selectExpr("* EXCEPT (_salts)", "explode(sequence(0L, _salts - 1)) AS _salt")
         keys.append("_salt")
     if is_heavy or hot is not None:
@@ -125,6 +125,20 @@ def salted_join(
     return joined(left, right, "merge")
 
 
+def _may_broadcast(rows: DataFrame, size: int) -> bool:
+    """A session that has turned Spark's own broadcasts off gets none from here either."""
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return size <= BROADCAST_BYTES and not threshold.startswith("-")
+
+
+def _with_keys_of(many: Side, few: _Known, key: str) -> Side:
+    """Drop the rows without a partner before their shuffle, if the keys alone can be broadcast."""
+    if not _may_broadcast(few.rows, few.summary.rows * _KEY_BYTES):
+        return many
+    present, spread = F.broadcast(few.rows.select(key).distinct()), many.spread
+    return replace(many, spread=lambda table: spread(table).join(present, key, "left_semi"))
+
+
 def _salt_count(dealt: int, copied: int) -> int:
     return min(math.ceil(dealt * copied / frames.TASK_PAIRS), dealt)
 

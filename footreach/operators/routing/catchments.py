@@ -131,7 +131,7 @@ class Catchments:
 
     def on(self, network: Network) -> "Catchments":
         """The same snaps on a variant of the network that has the same segments."""
-        return replace(self, graph=replace(self.graph, graph=build_graph(network)))
+        return replace(self, graph=replace(self.graph, graph=build_graph(network), landmarks=None))
 
     def _nearby_graph(self) -> TiledGraph:
         """Of a clustered graph, the part that holds the origins' windows and the points' ports."""

@@ -183,7 +183,9 @@ def _graph_of_turns(network: Network) -> Graph:
     scope = network.scope
     vertex = "concat_ws('/', node{end}, way_id, seq, '{direction}')"
     segments = _with_vertices(network.segments, vertex, with_tolls=False)
-    turns = network.prepared.turn_links if network.prepared else stage(turn_links(network), "links")
+    turns = network.prepared and network.prepared.turn_links
+    if turns is None:
+        turns = stage(turn_links(network), "turn-links")
     links = [
         segments.selectExpr(*scope, *_segment_link("forward", "true", "false")),
         segments.selectExpr(*scope, *_segment_link("backward", "false", "true")),

@@ -91,7 +91,7 @@ def _candidates_within(
         return grid.cells_in_reach(_probes(rows, grid), reach_m)
 
     home = grid.cell_of(*_ROUNDED, reach_m)
-    probes = Side(points, looking, home, NEIGHBOUR_CELLS, copies=4, is_view=True)
+    probes = Side(points, looking, home, NEIGHBOUR_CELLS, copies=4, is_view=True, is_sparse=True)
     crossings = Side(stretches, partial(grid.cells_crossed, reach_m=reach_m), is_view=True)
     return salted_join(crossings, probes, "cell", scope, grid.in_reach(reach_m))
 

@@ -1,15 +1,19 @@
-"""Heavy-hitter summaries: how many rows a table has, and which keys hold most of them."""
+"""Heavy-hitter summaries: how large a table is, and which keys hold most of its rows."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StructType
+
+from footreach.functions.sql import quoted
 
 CAPACITY = 1024
 
+_WORD_BYTES = 8
 _kept: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
 
 
@@ -17,34 +21,34 @@ _kept: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
 class KeySummary:
     """Upper bounds on the ``rows`` per key: one for each ``heavy`` key, a ``floor`` for the rest.
 
-    Its size is fixed, and the summaries of several tables merge into one of their union, as in
-    Agarwal et al., "Mergeable Summaries" (2012).
+    The table takes about ``size`` bytes in memory. A summary is always small, and those of several
+    tables merge into one of their union, as in Agarwal et al., "Mergeable Summaries" (2012).
     """
 
     rows: int
     heavy: Mapping[int, int]
     floor: int = 0
-
-    @classmethod
-    def of_bounds(cls, rows: int, bounds: Mapping[int, int], floor: int = 0) -> "KeySummary":
-        """Keep the heaviest keys. The floor rises to cover those that do not fit."""
-        ranked = sorted(bounds.items(), key=lambda entry: -entry[1])
-        floor = max([floor, *(bound for _, bound in ranked[CAPACITY : CAPACITY + 1])])
-        return cls(rows, {key: bound for key, bound in ranked[:CAPACITY] if bound > floor}, floor)
+    size: int = 0
 
     @classmethod
     def merged(cls, summaries: Iterable["KeySummary"]) -> "KeySummary":
-        rows, floor, excess = 0, 0, {}
-        for summary in summaries:
-            rows, floor = rows + summary.rows, floor + summary.floor
-            for key, bound in summary.heavy.items():
-                excess[key] = excess.get(key, 0) + bound - summary.floor
-        return cls.of_bounds(rows, {key: floor + more for key, more in excess.items()}, floor)
+        rows, floor, size, excess = 0, 0, 0, {}
+        for one in summaries:
+            rows, floor, size = rows + one.rows, floor + one.floor, size + one.size
+            for key, bound in one.heavy.items():
+                excess[key] = excess.get(key, 0) + bound - one.floor
+        return cls(rows, {key: floor + more for key, more in excess.items()}, floor, size).trimmed()
+
+    def trimmed(self) -> "KeySummary":
+        """Keep the heaviest keys. The floor rises to cover those that do not fit."""
+        ranked = sorted(self.heavy.items(), key=lambda entry: -entry[1])
+        floor = max([self.floor, *(bound for _, bound in ranked[CAPACITY : CAPACITY + 1])])
+        return replace(self, heavy={key: n for key, n in ranked if n > floor}, floor=floor)
 
     def copied_to(self, offsets: Iterable[int]) -> "KeySummary":
         """The summary after each row is copied to the keys that differ from its own by these."""
         return self.merged(
-            KeySummary(self.rows, {key + offset: n for key, n in self.heavy.items()}, self.floor)
+            replace(self, heavy={key + offset: bound for key, bound in self.heavy.items()})
             for offset in offsets
         )
 
@@ -79,8 +83,25 @@ def summarise(table: DataFrame, key: str, share: float = 1.0) -> KeySummary:
 
 
 def _counted(table: DataFrame, key: str, share: float) -> KeySummary:
-    keys = (table.sample(share, seed=0) if share < 1 else table).selectExpr(f"{key} AS key")
+    size = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
+    rows = table.sample(share, seed=0) if share < 1 else table
+    totals = rows.selectExpr(f"{key} AS key", f"{size} AS size").rollup("key")
+    totals = totals.agg(F.count("*").alias("count"), F.sum("size").alias("size"))
     # The grand total has the greatest count, so it arrives with the heavy keys.
-    counts = keys.rollup("key").count().orderBy(F.desc("count"), "key").take(CAPACITY + 3)
-    bounds = {key: round(count / share) for key, count in counts if key is not None}
-    return KeySummary.of_bounds(round(counts[0][1] / share) if counts else 0, bounds)
+    found = totals.orderBy(F.desc("count"), "key").take(CAPACITY + 3)
+    if not found:
+        return KeySummary(0, {})
+    bounds = {key: round(count / share) for key, count, _ in found if key is not None}
+    count, size = (round(total / share) for total in found[0][1:])
+    return KeySummary(count, bounds, size=size).trimmed()
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """What a value takes in a row. Each entry of an array or map takes a word, however short."""
+    if isinstance(kind, StructType):
+        fields = (_bytes_of(f"{value}.{quoted(one.name)}", one.dataType) for one in kind)
+        return " + ".join([f"{_WORD_BYTES}L", *fields])
+    if isinstance(kind, NumericType | BooleanType):
+        return f"{_WORD_BYTES}L"
+    per_character = _WORD_BYTES if kind.typeName() in ("array", "map") else 1
+    return f"{_WORD_BYTES}L + {per_character}L * nvl(octet_length(string({value})), 0)"

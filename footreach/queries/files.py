@@ -9,6 +9,7 @@ from footreach.operators.validation import as_features
 from footreach.plans import exports, loading, networks
 from footreach.queries import inputs
 from footreach.sources.geojson import area_positions, parse_areas
+from footreach.sources.map_catalogue import open_catalogue
 from footreach.sources.tables import Tables, write_table
 
 _OBJECT_DETAILS = {
@@ -25,6 +26,12 @@ def read_map_files(spark: SparkSession, folder: str, output: str | None = None)
     return list_objects(loading.load_map_files(files, output), "file_name", **_OBJECT_DETAILS)
 
 
+def catalogue_map_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Catalogue the map extracts, and give the count, id range and box of each kind in a block."""
+    files, output = Tables(spark, folder)["map_files"], inputs.output_folder(spark, output)
+    return open_catalogue(files, output).blocks.selectExpr("file_name", "block", "inline(contents)")
+
+
 def crop_map_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Catalogue the map extracts, cut each area's highways out of them, and list what is stored."""
     files, output = Tables(spark, folder)["map_files"], inputs.output_folder(spark, output)

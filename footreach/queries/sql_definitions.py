@@ -184,3 +184,42 @@ SELECT way_id, version, coalesce(array_to_string(node_ids, ','), '') AS refs_tex
     change_id
 FROM updated
 """
+
+# The Albers formulas of Snyder's manual. The three rows of "parallels" give the cone's constants.
+_AREA_FROM_EQUATOR = """(1 - e * e) * (sin(radians(lat)) / (1 - pow(e * sin(radians(lat)), 2))
+    + atanh(e * sin(radians(lat))) / e)"""
+_CONE = f"""
+WITH parallels AS (
+    SELECT lat, e, {_AREA_FROM_EQUATOR} AS q,
+        pow(cos(radians(lat)), 2) / (1 - pow(e * sin(radians(lat)), 2)) AS m2
+    FROM (VALUES (0), (52), (64)) t(lat), (SELECT sqrt(2 * 298.257223563 - 1) / 298.257223563 AS e)
+)
+SELECT a.e, (a.m2 - b.m2) / (b.q - a.q) AS n, a.m2 + n * a.q AS c,
+    6378137 * sqrt(c - n * origin.q) / n AS apex
+FROM parallels a, parallels b, parallels origin WHERE (origin.lat, a.lat, b.lat) = (0, 52, 64)
+"""
+
+
+def _on_plane(points: str) -> str:
+    return f"""
+    SELECT * EXCLUDE (e, n, c, apex, rho, theta),
+        18500000 + rho * sin(theta) AS x, apex - rho * cos(theta) AS y
+    FROM (
+        SELECT *, 6378137 * sqrt(c - n * {_AREA_FROM_EQUATOR}) / n AS rho,
+            n * radians(if(lon < -75, lon + 255, lon - 105)) AS theta
+        FROM {points}, ({_CONE}) WHERE {_PLACED})"""
+
+
+PAIRS_IN_RADIUS_SQL = f"""
+SELECT stop_id, house_id, sqrt(pow(h.x - s.x, 2) + pow(h.y - s.y, 2)) AS straight_m
+FROM ({_on_plane("stops")}) s, ({_on_plane("houses")}) h
+WHERE h.x BETWEEN s.x - 500 AND s.x + 500 AND straight_m <= 500
+"""
+
+HOUSES_OUT_OF_RANGE_SQL = f"""
+SELECT house_id, town_id, residents, stop_id AS nearest_stop_id,
+    sqrt(pow(h.x - s.x, 2) + pow(h.y - s.y, 2)) AS straight_m
+FROM ({_on_plane("houses")}) h LEFT JOIN ({_on_plane("stops")}) s ON true
+WHERE house_id NOT IN (SELECT house_id FROM ({PAIRS_IN_RADIUS_SQL}))
+QUALIFY row_number() OVER (PARTITION BY house_id ORDER BY straight_m, stop_id) = 1
+"""

@@ -27,7 +27,7 @@ from footreach.sources.task_files import open_file, open_file_system
 
 MANIFEST = "_MANIFEST"
 
-_PART_NAME = re.compile(r"part-\d+-\d+-[0-9a-f]{12}\.\w+")
+_PART_NAME = re.compile(r"part-\d+-\d+-[0-9a-f]{12}\.\w+|part-\d{5}\.gpkg")
 _CONCURRENT_MOVES = 16
 
 

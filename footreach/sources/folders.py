@@ -45,10 +45,6 @@ class Folder:
     def _prefix(self) -> str:
         return self._files.makeQualified(self._root).toUri().getPath() + "/"
 
-    def size_of(self, name: str) -> int:
-        """The bytes of a file, or of all files under a subfolder."""
-        return self._files.getContentSummary(self._path_type(self._root, name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._root, name))
         try:

@@ -148,7 +148,8 @@ def read_layer_files(
     ``columns`` of them, those that the fewest files have are kept as texts in ``other_attributes``.
     """
     is_inline = "content" in files.columns
-    content = ["content", "length(content) AS length"] if is_inline else ["length"]
+    inline = "nvl(content, X'') AS content", "nvl(length(content), 0) AS length"
+    content = inline if is_inline else ["length"]
     table = "table_name" if "table_name" in files.columns else "string(NULL) AS table_name"
     pieces = split_files(files.selectExpr("file_name", "layer", table, *content), piece_bytes)
     findings = stage(map_rows(pieces, _survey, _FINDINGS), "layer-findings")

@@ -82,14 +82,6 @@ def stage_once(frame: DataFrame, name: str) -> DataFrame:
     return frame if frame in _staged else stage(frame, name)
 
 
-def staged_bytes(table: DataFrame) -> int | None:
-    """The size of the files of a table that ``stage`` returned; None for any other DataFrame."""
-    if table not in _staged:
-        return None
-    folder, entry = _staged[table]
-    return folder.size_of(entry)
-
-
 def release(*tables: DataFrame) -> None:
     """Remove tables that ``stage`` returned, so that an iteration's rounds do not pile up.
 

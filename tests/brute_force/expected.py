@@ -700,6 +700,22 @@ def read_map_files(w):
             yield name, *key, *object_details(row)
 
 
+@returns(
+    "file_name string, block int, kind string, n_objects bigint, first_id bigint, last_id bigint,"
+    " west double, south double, east double, north double"
+)
+def catalogue_map_files(w):
+    for name, blocks in w.blocks.items():
+        for number, block in enumerate(blocks):
+            for kind, objects in grouped(block, lambda one: one[0]).items():
+                ids, lons, lats = (
+                    [row[key] for _, row in objects if key in row]
+                    for key in (f"{kind}_id", "lon", "lat")
+                )
+                box = (end(values, default=None) for end in (min, max) for values in (lons, lats))
+                yield name, number, kind, len(ids), min(ids), max(ids), *box
+
+
 def object_details(row):
     members = ("{type}:{ref}:{role}".format(**member) for member in row.get("members", ()))
     listed = ",".join(map(str, row.get("node_ids", members)))

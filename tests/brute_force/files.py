@@ -80,20 +80,27 @@ def block_objects(block):
             yield "relation", {"relation_id": found[1][0], "members": members, "tags": tags(found)}
 
 
-def map_objects(content):
-    """An extract's objects by (kind, id); none if it is cut off."""
-    stream, objects, number = io.BytesIO(content), {}, 0
+def map_blocks(content):
+    """The (kind, row) of every object in each data block of an extract; none if it is cut off."""
+    stream, blocks = io.BytesIO(content), []
     try:
         while stream.tell() < len(content):
             header = message(exactly(stream, int.from_bytes(exactly(stream, 4))))
             blob = message(exactly(stream, header[3][0]))
             if header[1] == [b"OSMData"]:
                 block = message(blob[1][0] if blob[1] else zlib.decompress(blob[3][0]))
-                for kind, row in block_objects(block):
-                    objects.setdefault((kind, row[f"{kind}_id"]), row | {"block": number})
-                number += 1
+                blocks.append(list(block_objects(block)))
     except EOFError:
-        return {}
+        return []
+    return blocks
+
+
+def map_objects(blocks):
+    """The first occurrence of each (kind, id), with the number of its block."""
+    objects = {}
+    for number, block in enumerate(blocks):
+        for kind, row in block:
+            objects.setdefault((kind, row[f"{kind}_id"]), row | {"block": number})
     return objects
 
 

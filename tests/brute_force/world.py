@@ -115,9 +115,10 @@ class World:
         self.responses = distinct("matrix_responses", "request_id", "attempt")
         self.feature_changes = distinct("feature_changes", "change_id")
         self.way_changes = distinct("way_changes", "change_id")
-        self.extracts = {
-            row["file_name"]: files.map_objects(row["content"]) for row in rows("map_files")
+        self.blocks = {
+            row["file_name"]: files.map_blocks(row["content"]) for row in rows("map_files")
         }
+        self.extracts = {name: files.map_objects(blocks) for name, blocks in self.blocks.items()}
         self.features = [
             each for row in rows("layer_files") for each in files.layer_features(**row)
         ]

@@ -20,7 +20,7 @@ KEYS = st.lists(st.integers(0, 12), max_size=60).map(Counter)
 @given(st.lists(KEYS, min_size=1, max_size=4), KEYS)
 def test_merged_summaries_stay_small_and_bound_every_count(tables, other):
     def summary(counts):
-        return KeySummary.of_bounds(counts.total(), counts)
+        return KeySummary(counts.total(), counts).trimmed()
 
     merged = KeySummary.merged(map(summary, tables)).copied_to([0, 1])
     union = sum(tables, Counter())
@@ -32,7 +32,7 @@ def test_merged_summaries_stay_small_and_bound_every_count(tables, other):
 
 def test_a_table_is_counted_once_and_its_floor_is_exact(spark):
     table = skewed(spark, 9000)
-    assert summarise(table, "key") == KeySummary(9000, {-7: 6000}, floor=1)
+    assert summarise(table, "key") == KeySummary(9000, {-7: 6000}, floor=1, size=9000 * 16)
     assert summarise(table, "key") is summarise(table, "key")
     assert summarise(table.limit(0), "key") == KeySummary(0, {})
 
@@ -68,3 +68,13 @@ def test_one_centre_shuffles_no_point(spark):
     with measured_plans(spark) as steps:
         near = spatial.within_radius(houses, spark.sql("SELECT 1e4D AS x, 0D AS y"), 500).collect()
     assert len(near) == 11 and rows_shuffled(steps) <= 2
+
+
+def test_a_few_wide_rows_are_not_broadcast_but_their_keys_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 50_000)
+    wide = spark.range(10).selectExpr("id AS key", "struct(repeat('a', 10000)) AS note")
+    many, few = spark.range(50_000).toDF("key"), joins.Side(wide, is_sparse=True)
+    joined = joins.salted_join(many, few, "key")
+    with measured_plans(spark) as steps:
+        assert len(joined.collect()) == 10
+    assert 20 <= rows_shuffled(steps) <= 30

@@ -46,12 +46,10 @@ def test_any_byte_ranges_give_the_features_of_the_whole_text(names, title, range
     assert read_in_ranges(content, range_bytes) == dict(enumerate(names, start=1))
 
 
-@pytest.mark.parametrize(
-    "damaged",
-    '[%s,]} | [,%s]} | [%s}} | [%s] | [%s | [%s]} 1 | [%s]}{} | [%s],"b":[1 2]} | {"a":%s}}'.split(
-        " | "
-    ),
-)
+DAMAGED_ENDINGS = "[%s,]} [,%s]} [%s}} [%s] [%s [%s]}1 [%s]}{}".split()
+
+
+@pytest.mark.parametrize("damaged", [*DAMAGED_ENDINGS, '[%s],"bbox":[1 2]}', '{"a":%s}}'])
 @pytest.mark.parametrize("range_bytes", [1, 7, 999])
 def test_damage_anywhere_in_a_split_text_is_noticed(damaged, range_bytes):
     text = '{"type":"FeatureCollection","features":' + damaged % '{"properties":{"name":""}}'
@@ -88,6 +86,7 @@ def test_the_source_has_typed_columns_and_a_partition_per_range(spark, register)
     ranges = loaded.selectExpr("fid", "spark_partition_id() AS task").groupBy("task").count()
     sizes = [row["count"] for row in ranges.collect()]
     assert len(sizes) > 4 and sum(sizes) == 5000
+    assert (loaded.where("fid <= 5").count(), loaded.count()) == (5, 5000)
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from footreach.operators.areas import index_areas
+from footreach.operators.routing.graph import build_graph
 from footreach.operators.walks import nearest_stop_distance
 from footreach.plans import distances, loading, networks, responses, updates
 from footreach.queries.inputs import points_and_network
@@ -130,6 +131,13 @@ def test_one_stored_area_routes_with_its_own_custom_turns(spark, odd_world, tmp_
     with pytest.raises(KeyError):
         networks.load_network(spark, str(tmp_path), 123_456)
 
+    # Once one area is rebuilt without the rule, the stored links no longer cover all areas.
+    assert networks.load_network(spark, str(tmp_path)).prepared.turn_links is not None
+    plain = index_areas(tables["crop_areas"].where(f"area_id = {area_id}"))
+    networks.prepare_networks(tables.street_map(), plain, str(tmp_path))
+    mixed = networks.load_network(spark, str(tmp_path))
+    assert build_graph(mixed).links.where("way_id IS NULL").count() == mixed.turns().count()
+
 
 def test_a_resumed_run_discards_half_written_work_and_publishes_once(spark, odd_world, tmp_path):
     job = *points_and_network(spark, odd_world.folder), str(tmp_path)
