@@ -154,8 +154,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """(``doc_id``, ``ids``) for every ``text``, with no token added, truncated or padded.
 
     Null text is empty and has no ids. Every row gives one row, also if it is repeated or its id is
-    null. No other column is read, and an empty table stays empty. A single unbroken word takes about
-    200 bytes of memory per letter while it is merged.
+    null. No other column is read, and an empty table stays empty. A single unbroken word takes
+    about 200 bytes of memory per letter while it is merged.
     """
     codec = _codec(docs, tokenizer_file)
 

@@ -1,7 +1,8 @@
 """Chat training text from multi-party dialogues, once from each participant's point of view.
 
 Only built-in Spark functions are used, and whole dialogues take one shuffle of their texts. A
-dialogue is one row of the result, so it has to fit in a task; for longer ones there are ``Windows``.
+dialogue is one row of the result, so it has to fit in a task; for longer ones there are
+``Windows``.
 """
 
 from dataclasses import dataclass
@@ -91,7 +92,7 @@ def rotate_perspectives(
         messages = _in_windows(messages, windows, template)
     else:
         messages = messages.selectExpr("*", "0L AS part", "false AS is_context")
-    ordered = "sort_array(collect_set(struct(is_last, turn, speaker, text, is_context))) AS messages"
+    ordered = "sort_array(collect_set(struct(is_last, turn, speaker, text, is_context))) messages"
     takes_part = f"NOT m.is_context AND NOT {one_of('m.speaker', template.system_speakers)}"
     participants = f"array_compact(array_distinct(filter(messages, m -> {takes_part}).speaker))"
     view, separator = ["conversation", "part", "perspective"], literal(template.separator)
@@ -104,15 +105,15 @@ def rotate_perspectives(
         .selectExpr("*", f"header || body || {separator} AS line")
         .selectExpr("*", f"sum(length(line)) OVER ({so_far}) - length({separator}) AS end")
     )
-    return aggregate(
+    span = "if(is_own, struct(end - length(body) AS start, end), NULL)"
+    dialogues = aggregate(
         rendered,
         view,
         "count(*) AS n_messages",
         "array_join(sort_array(collect_list(struct(place, line))).line, '') AS text",
-        "sort_array(collect_list(if(is_own, struct(end - length(body) AS start, end), NULL))) spans",
-    ).selectExpr(
-        "conversation.conv_id", "perspective", "part", "n_messages", "text", "spans AS loss_spans"
+        f"sort_array(collect_list({span})) AS loss_spans",
     )
+    return dialogues.selectExpr("conversation.conv_id", "* EXCEPT (conversation)")
 
 
 def _in_windows(messages: DataFrame, windows: Windows, template: Template) -> DataFrame:
@@ -122,7 +123,8 @@ def _in_windows(messages: DataFrame, windows: Windows, template: Template) -> Da
     ranked = with_position(distinct, ["conversation"], order, window_rows=0)
     lengths = aggregate(distinct, ["conversation"], f"(count(*) - 1) DIV {size} AS last_part")
     is_prompt = f"position = 0 AND {one_of('speaker', template.system_speakers)}"
-    last = f"if({is_prompt}, last_part, least(last_part, (position + {windows.context}) DIV {size}))"
+    last_with_context = f"least(last_part, (position + {windows.context}) DIV {size})"
+    last = f"if({is_prompt}, last_part, {last_with_context})"
     return (
         attach(ranked, lengths, ["conversation"])
         .selectExpr("*", f"explode(sequence(position DIV {size}, {last})) AS part")

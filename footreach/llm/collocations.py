@@ -38,10 +38,10 @@ DEFAULT_RULES = PhraseRules()
 def mine_collocations(docs: DataFrame, rules: PhraseRules = DEFAULT_RULES) -> DataFrame:
     """Each language's best phrases in rows of ``text`` and ``lang``.
 
-    The result has ``lang``, ``rank``, ``phrase``, its count ``a``, the counts ``l`` and ``r`` of the
-    two parts at its weakest cut, the language's number of words ``n``, and ``score``: the Dice
-    coefficient of that cut in millionths, rounded down. Of equal cuts the first counts. Equal scores
-    are ranked by falling count and then by the bytes of the phrase.
+    The result has ``lang``, ``rank``, ``phrase``, its count ``a``, the counts ``l`` and ``r`` of
+    the two parts at its weakest cut, the language's number of words ``n``, and ``score``: the Dice
+    coefficient of that cut in millionths, rounded down. Of equal cuts the first counts. Equal
+    scores are ranked by falling count and then by the bytes of the phrase.
 
     ``frequent_phrases`` says how texts are read and what becomes of odd rows.
     """
@@ -82,7 +82,7 @@ def _mine(docs: DataFrame, rules: PhraseRules) -> tuple[DataFrame, DataFrame]:
 
 
 def _spelled(groups: DataFrame, shorter: DataFrame | None = None) -> DataFrame:
-    """The ``lang`` and ``phrase`` of words, or of groups whose keys are ids of ``shorter`` phrases."""
+    """The ``lang`` and ``phrase`` of words, or of groups whose keys name ``shorter`` phrases."""
     if shorter is None:
         return groups.selectExpr("id", "head AS lang", "tail AS phrase", "count")
     heads = shorter.selectExpr("id AS head", "lang", "phrase")

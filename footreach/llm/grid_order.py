@@ -31,6 +31,7 @@ from footreach.sources.scratch import stage, stage_and_count, stage_result
 Interval = tuple[int, int]
 
 _FAN_OUT = 16
+_MAX_TASKS_PER_CORE = 64
 # Far more than the rounding error of a cosine, and far less than any gap that is worth skipping.
 _SLACK = 1e-9
 # Moments are summed as whole multiples of its reciprocal. Any axes give the same links.
@@ -41,8 +42,8 @@ _MOMENT_SCALE = 1 << 20
 class GridOrder:
     """Vectors link at a cosine of ``threshold`` or more. The other settings affect only speed.
 
-    The grid covers ``axes`` dimensions. A block has ``block_entries`` numbers at most, and intervals
-    of ``leaf_vectors`` or fewer are compared without further splitting.
+    The grid covers ``axes`` dimensions. A block has ``block_entries`` numbers at most, and
+    intervals of ``leaf_vectors`` or fewer are compared without further splitting.
     """
 
     threshold: float = 0.95
@@ -68,14 +69,15 @@ def embedding_components(
     """(``vec_id``, ``n_links``, ``component_id``, ``kept``) for every row.
 
     ``n_links`` counts the other rows that this one is linked with, ``component_id`` is the least
-    ``vec_id`` that a chain of links leads to, and the rows with that id are ``kept``. A cosine equal
-    to the threshold links. A vector that is null, empty or zero, or has a null or non-finite entry,
-    links with nothing. Shorter vectors are filled up with zeros. Repeated rows are copies of each
-    other, and a null ``vec_id`` takes part but names no component. No other column is read, and an
-    empty table stays empty.
+    ``vec_id`` that a chain of links leads to, and the rows with that id are ``kept``. A cosine
+    equal to the threshold links. A vector that is null, empty or zero, or has a null or non-finite
+    entry, links with nothing. Shorter vectors are filled up with zeros. Repeated rows are copies of
+    each other, and a null ``vec_id`` takes part but names no component. No other column is read,
+    and an empty table stays empty.
     """
     vector = quoted(column)
-    is_usable = f"{is_finite_vector(vector)} AND (array_max({vector}) > 0 OR array_min({vector}) < 0)"
+    is_zero = f"array_max({vector}) = 0 AND array_min({vector}) = 0"
+    is_usable = f"{is_finite_vector(vector)} AND NOT ({is_zero})"
     rows = embeddings.selectExpr("bigint(vec_id) vec_id", f"if({is_usable}, {vector}, NULL) vector")
     digest = "concat_ws(':', xxhash64(0, vector), xxhash64(1, vector)) AS digest"
 
@@ -193,11 +195,11 @@ def close_blocks(sequence: DataFrame, blocks: int, axes: int, epsilon: float) ->
 def _join_tiles(
     sequence: DataFrame, tiles: DataFrame, axes: np.ndarray, order: GridOrder
 ) -> DataFrame:
-    """Per pair of blocks and linked vector ``v``: its ``links`` there, and a connected one, ``u``."""
+    """Per pair of blocks and linked vector ``v``: its ``links`` there, and its root ``u``."""
 
     def join_tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
-        position, block, copies = (rows[name].to_numpy() for name in ("position", "block", "copies"))
+        position, block, copies = map(np.asarray, rows.select(["position", "block", "copies"]))
         join = IntervalJoin(*_scaled(rows["vector"], len(axes)), axes, order)
         first = 0, int(np.searchsorted(block, block[0], "right"))
         last = int(np.searchsorted(block, block[-1])), len(block)
@@ -215,7 +217,8 @@ def _join_tiles(
     tiles, count = stage_and_count(tiles, "tiles")
     visits = tiles.selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
     members = sequence.select("block", "position", "copies", "vector").join(visits, "block")
-    members = members.repartition(task_count(tiles, min(count, 64 * task_count(tiles))), "low", "high")
+    tasks = task_count(tiles, min(count, _MAX_TASKS_PER_CORE * task_count(tiles)))
+    members = members.repartition(tasks, "low", "high")
     return members.groupBy("low", "high").applyInArrow(join_tile, "u long, v long, links long")
 
 
@@ -230,7 +233,7 @@ class IntervalJoin:
         self.compared = 0
 
     def links(self, one: Interval, other: Interval) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each linked pair of two intervals once. They are either the same or have nothing in common."""
+        """Each linked pair of two intervals once. They are the same, or do not overlap."""
         if one[1] - one[0] < other[1] - other[0]:
             one, other = other, one
         (lows, highs), (other_lows, other_highs) = self._box(one), self._box(other)

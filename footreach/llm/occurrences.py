@@ -56,8 +56,9 @@ def word_occurrences(texts: DataFrame) -> DataFrame:
             text = Ragged(words.starts, words.offsets).owners()
             places = np.arange(len(text)) + text + np.searchsorted(piece_ends, words.starts)
             spelled = Ragged(data[~is_blank(data)], offsets_of(words.ends - words.starts))
-            (languages, language), (vocabulary, word) = map(_encoded, (batch["lang"], spelled.to_binary()))
-            yield _run(places, languages, language[text], vocabulary.cast(pa.string()), word)
+            languages, language = _encoded(batch["lang"])
+            vocabulary, word = _encoded(spelled.to_binary())
+            yield _run(places, languages, language[text], vocabulary.view(pa.string()), word)
 
     runs = texts.mapInArrow(tokenize, _RUN.format("string"))
     return _persist(runs.selectExpr("*", "monotonically_increasing_id() AS run"))
@@ -86,7 +87,8 @@ def count_groups(relation: DataFrame, min_count: int) -> DataFrame:
                 offsets = pa.array([*firsts, len(task)], pa.int32())
                 strips = [pa.ListArray.from_arrays(offsets, one) for one in (heads, tails, counts)]
                 names = ["run", "task", "first", "heads", "tails", "counts"]
-                yield pa.record_batch([pa.repeat(run, len(firsts)), task[firsts], firsts, *strips], names)
+                places = pa.repeat(run, len(firsts)), task[firsts], firsts
+                yield pa.record_batch([*places, *strips], names)
 
     def count(strips: pa.Table) -> pa.Table:
         tables = _count_strips(strips, min_count, tasks)

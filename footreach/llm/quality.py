@@ -3,8 +3,8 @@
 No labels and no thresholds per statistic are needed. Each document becomes a vector of transformed
 shares, each cohort gets a robust estimate of where its vectors lie, and a document goes if its
 Mahalanobis distance from there is too large. The estimate holds as long as more than half of a
-cohort's different texts are sound. Copies count once and near copies share their weight, or one much
-copied text would be the norm.
+cohort's different texts are sound. Copies count once and near copies share their weight, or one
+much copied text would be the norm.
 """
 
 from collections.abc import Sequence
@@ -57,9 +57,9 @@ class QualityRules:
     It is an outlier if a normal vector would lie further out with a chance below ``tail``.
 
     Every language and source has an estimate of its own. That is shrunk towards its language's, and
-    that towards the corpus's. A cohort of n different texts that pass the base rules keeps the share
-    ``1 / (1 + (even_cohort / n)^4)``. The curve is steep because a handful of vectors cannot show
-    their own outliers, while a few dozen can. Near copies count by their weight.
+    that towards the corpus's. A cohort of n different texts that pass the base rules keeps the
+    share ``1 / (1 + (even_cohort / n)^4)``. The curve is steep because a handful of vectors cannot
+    show their own outliers, while a few dozen can. Near copies count by their weight.
     """
 
     min_words: int = 50

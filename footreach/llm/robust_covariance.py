@@ -118,7 +118,8 @@ def mixed_estimate(parts: Column) -> Column:
         factors = np.linalg.inv(whitenings.reshape(len(shares), len(centre), -1))
         spreads = np.concatenate([factors, (centres - centre)[..., None]], axis=2)
         covariance = np.einsum("p,pik,pjk->ij", shares, spreads, spreads)
-        return {"centre": centre, "whitening": np.linalg.inv(np.linalg.cholesky(covariance)).ravel()}
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+        return {"centre": centre, "whitening": whitening.ravel()}
 
     @F.arrow_udf("centre array<double>, whitening array<double>")
     def mixtures(rows: pa.Array) -> pa.Array:

@@ -36,8 +36,8 @@ def fingerprint(text: Column) -> Column:
 
     Terms are words with A-Z in lower case. A term weighs its length in bytes (7 at most), which
     stands in for its rarity, times the number of binary digits of its count. Since no weight comes
-    from the corpus, fingerprints from different corpora and runs can be compared. A tied vote gives a 0
-    bit. Only the given column is read, one small batch of whole texts at a time.
+    from the corpus, fingerprints from different corpora and runs can be compared. A tied vote gives
+    a 0 bit. Only the given column is read, one small batch of whole texts at a time.
     """
 
     @F.arrow_udf("long")

@@ -312,7 +312,8 @@ class _Stream:
 
     def __init__(self, kind: str, data: bytes, start: int, chunk_bytes: int):
         if kind == "zip":
-            start += struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, data, start))
+            lengths = struct.unpack_from(_ZIP_HEADER, data, start)
+            start += struct.calcsize(_ZIP_HEADER) + sum(lengths)
         self._kind, self._data, self.chunk_bytes = kind, data, chunk_bytes
         self._decoder = _DECOMPRESSORS[kind]()
         self.content, self.end, self.is_whole = bytearray(), min(start, len(data)), False

@@ -24,7 +24,7 @@ STRICT_TERMS = (
 # Words that honest sites use too, by how strongly each points to such a site.
 SOFT_TERMS = {
     **dict.fromkeys("betting erotic escort escorts gambling nude nudes payday".split(), 1.5),
-    **dict.fromkeys("adult bet bets blackjack jackpot pills poker roulette sex slots".split(), 1.25),
+    **dict.fromkeys("adult bet bets jackpot pills poker roulette sex slots".split(), 1.25),
     **dict.fromkeys("crack dating loans lottery pharmacy replica torrent webcam".split(), 1.0),
     **dict.fromkeys("bonus buy cash cheap free hot prize win".split(), 0.75),
 }

@@ -120,7 +120,7 @@ def whiten(
 
 
 def identity_error(whitened: DataFrame, components: int) -> float:
-    """By how much, at most, the covariance of the first ``components`` differs from the identity."""
+    """The largest gap between the covariance of the first ``components`` and the identity."""
     rows = whitened.selectExpr(f"concat(array(1D), slice(whitened, 1, {components})) AS w")
     moments = _entry_sums(rows, "flatten(transform(w, a -> transform(w, b -> a * b)))")
     if len(moments) < 2:
@@ -132,7 +132,7 @@ def identity_error(whitened: DataFrame, components: int) -> float:
 
 @dataclass(frozen=True)
 class _RowBlocks:
-    """Staged blocks of centred rows, ``width`` wide, each with its own ``index`` below ``limit``."""
+    """Staged blocks of centred rows, each with its own ``index`` below ``limit``."""
 
     table: DataFrame
     width: int
@@ -141,7 +141,7 @@ class _RowBlocks:
 
     @classmethod
     def of(cls, rows: DataFrame, mean: np.ndarray) -> "_RowBlocks":
-        """Pack each ``vector``, followed by its ``id`` if the rows have one. Nothing is shuffled."""
+        """Pack each ``vector``, followed by its ``id`` if the rows have one, without a shuffle."""
         has_ids, schema = "id" in rows.columns, to_arrow_schema(_BLOCK_SCHEMA)
         width = len(mean) + has_ids * _ID_COLUMNS
         height = _block_height(width)

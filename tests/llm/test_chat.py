@@ -109,7 +109,8 @@ def test_windows_split_a_huge_conversation_even_if_its_turns_tie(spark):
     found = rotate_perspectives(turns, windows=Windows(50, 5)).collect()
     assert max(row.n_messages for row in found) == 55
     for own in "01":
-        spans = (row.text[a:b] for row in found if row.perspective == own for a, b in row.loss_spans)
+        parts = (row for row in found if row.perspective == own)
+        spans = (row.text[start:end] for row in parts for start, end in row.loss_spans)
         trained = sorted(int(span.removesuffix("<|im_end|>")) for span in spans)
         assert trained == list(range(int(own), 3000, 2))
 

@@ -50,7 +50,8 @@ def babble(seed):
 
 def test_awkward_rows_ties_and_the_cut_of_each_language(spark):
     rows = [(*row, "en") for row in awkward_rows()]
-    rows += [(seed % 50, babble(seed % 70), [None, "und", "", "de"][seed % 4]) for seed in range(90)]
+    languages = None, "und", "", "de"
+    rows += [(seed % 50, babble(seed % 70), languages[seed % 4]) for seed in range(90)]
     rules = PhraseRules(min_count=4, per_language=60)
     found = mine_collocations(documents(spark, rows), rules).collect()
     assert unordered(found) == unordered(plain_collocations(rows, rules))

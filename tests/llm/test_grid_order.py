@@ -17,7 +17,8 @@ from tests.plans import scalable_plans_only
 
 def plain_links(matrix, threshold=0.95):
     norms = np.linalg.norm(matrix, axis=1)
-    return (matrix @ matrix.T / np.outer(norms, norms) >= threshold) & ~np.eye(len(matrix), dtype=bool)
+    cosines = matrix @ matrix.T / np.outer(norms, norms)
+    return (cosines >= threshold) & ~np.eye(len(matrix), dtype=bool)
 
 
 def plain_components(matrix, threshold=0.95):

@@ -60,7 +60,8 @@ def sorting_mcd(vectors, floors=(0, 0, 0)):
 def plain_vector(text):
     n_words, chars, symbols, dup_lines, repeats = plain_counts(text)
     marks = [sum(map(text.count, kind)) for kind in (punctuation, ascii_uppercase, digits)]
-    shares = [*np.divide([symbols, *marks], chars), dup_lines / len(text.split("\n")), repeats / n_words]
+    lines = len(text.split("\n"))
+    shares = [*np.divide([symbols, *marks], chars), dup_lines / lines, repeats / n_words]
     return [np.log(chars / n_words), *np.arcsin(np.sqrt(shares))]
 
 
@@ -92,7 +93,8 @@ def test_verdicts_in_cohorts_of_every_size_equal_the_plain_version(spark):
         junk.append(len(rows))
         rows.append((len(rows), prose(len(rows)).replace(" ", "### "), *origin))
         rows += [(at, prose(at), *origin) for at in range(len(rows), len(rows) + size - 1)]
-    found, expected = sorted(judge_quality(documents(spark, rows)).collect()), list(plain_distances(rows))
+    found = sorted(judge_quality(documents(spark, rows)).collect())
+    expected = list(plain_distances(rows))
     assert [row.distance for row in found] == pytest.approx(expected, rel=0.05, abs=0.1)
     assert [row.kept for row in found] == [distance**2 <= 24.322 for distance in expected]
     assert [row.doc_id for row in found if not row.kept] == junk

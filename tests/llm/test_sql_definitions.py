@@ -41,7 +41,7 @@ def awkward_folder(tmp_path_factory):
     """Awkward rows, and a chain of texts in which only neighbours are linked."""
     folder, words = tmp_path_factory.mktemp("texts"), words_of(prose(50, 400))
     chain = [(900 - step, " ".join(words[12 * step :][:200])) for step in range(12)]
-    texts = [(*row, "en" if number % 5 else None) for number, row in enumerate(awkward_rows() + chain)]
+    texts = [(*row, "en" if at % 5 else None) for at, row in enumerate(awkward_rows() + chain)]
     vectors = list(enumerate([*UNUSABLE_VECTORS, [0.0] * 8, *clustered_vectors(300, 8).tolist()]))
     for table, rows in {"documents": texts, "conversations": TURNS, "embeddings": vectors}.items():
         columns = [pa.array(column) for column in zip(*rows, strict=True)]

@@ -58,7 +58,7 @@ def test_overlapping_terms_are_all_found(text, terms):
 @pytest.mark.parametrize(
     ("path", "verdict"),
     [
-        *((path, "allow") for path in ("x/ads", "report-spam-ads", "farm/track-order", "sex-education")),
+        *((path, "allow") for path in ("x/ads", "report-spam-ads", "farm/track", "sex-education")),
         *((path, "allow") for path in ("buy-cheap-tickets", "adult-learning", "pharmacy/hours")),
         *((path, "block") for path in ("buy-cheap-pills", "slots/bonus", "payday-loans", "warez")),
     ],

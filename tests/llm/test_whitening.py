@@ -78,7 +78,8 @@ def test_query_fits_copies_once(spark, sample_folder, tmp_path):
     vectors = sample + sample[:1] * 200
     embeddings(spark, list(enumerate(vectors))).write.parquet(f"{tmp_path}/embeddings.parquet")
     result = queries.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component")
-    found = {name: np.reshape(values, (-1, 4)) for name, values in result.toArrow().to_pydict().items()}
+    table = result.toArrow()
+    found = {name: np.reshape(table[name], (-1, 4)) for name in table.column_names}
 
     levels = np.floor(256 * np.array(vectors)).astype(np.int64)
     fitted = np.unique(levels, axis=0)
