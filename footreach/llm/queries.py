@@ -50,8 +50,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its group and links at a similarity of 85% of four-word shingles."""
-    return jaccard_components(Tables(spark, folder)["documents"], Similarity(width=4, percent=85))
+    """Per document: its group at a similarity of 85% of four-word shingles."""
+    docs = Tables(spark, folder)["documents"]
+    return jaccard_components(docs, Similarity(width=4, percent=85), count_links=False)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +153,7 @@ def whitened_embeddings(spark: SparkSession, folder: str, components: int = 4) -
 def _deviation(vectors: DataFrame, count: int) -> str:
     """The squared distance of ``count`` times an integer ``embedding`` from the vectors' sum."""
     entries = vectors.selectExpr("posexplode(embedding) AS (place, entry)")
-    totals = [total for _, total in sorted(aggregate(entries, ["place"], "try_sum(entry)").collect())]
+    totals = [row[1] for row in sorted(aggregate(entries, ["place"], "try_sum(entry)").collect())]
     if not totals or None in totals:
         return "bigint(NULL)"
     offset = f"try_subtract(try_multiply({literal(count)}, nvl(entry, 0)), total)"

@@ -31,8 +31,7 @@ WITH RECURSIVE texts AS MATERIALIZED (
     SELECT other, doc_id FROM reached JOIN links ON one = row_id
 )
 SELECT doc_id, (SELECT count(*) FROM members m WHERE m.row_id = t.row_id) AS n_shingles,
-    (SELECT min(r.doc_id) FROM reached r WHERE r.row_id = t.row_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = t.row_id) AS n_links
+    (SELECT min(r.doc_id) FROM reached r WHERE r.row_id = t.row_id) AS component_id
 FROM texts t
 """
 

@@ -154,4 +154,4 @@ def test_empty_table_and_wrong_threshold(spark):
 
 def test_query(spark, sample_folder, sample_rows):
     found = queries.similar_documents(spark, sample_folder).collect()
-    assert sorted(found) == sorted(expected_components(sample_rows, 4, 85))
+    assert sorted(found) == sorted(row[:3] for row in expected_components(sample_rows, 4, 85))
