@@ -95,7 +95,7 @@ def rotate_perspectives(
     ordered = "sort_array(collect_set(struct(is_last, turn, speaker, text, is_context))) messages"
     takes_part = f"NOT m.is_context AND NOT {one_of('m.speaker', template.system_speakers)}"
     participants = f"array_compact(array_distinct(filter(messages, m -> {takes_part}).speaker))"
-    view, separator = ["conversation", "part", "perspective"], literal(template.separator)
+    view, separator = ["conversation", "perspective", "part"], literal(template.separator)
     so_far = f"PARTITION BY {', '.join(view)} ORDER BY place ROWS UNBOUNDED PRECEDING"
     rendered = (
         aggregate(messages, ["conversation", "part"], ordered)
