@@ -140,7 +140,7 @@ class Catchments:
         if vicinity.boxes is None:
             return self.graph
         links = self.graph.within(vicinity).graph.links
-        ports = whole.ports.where(vicinity.may_touch("port.x", "port.y"))
+        ports = stage(whole.ports.where(vicinity.may_touch("port.x", "port.y")), "nearby-ports")
         # Snapping has no limit, so a point may have its port anywhere.
         key = ["way_id", "seq", *whole.scope]
         snaps = self.origins.select(*key).union(self.destinations.select(*key))

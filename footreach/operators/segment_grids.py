@@ -61,10 +61,12 @@ class LineGrid:
         """The segments with all that ``box``, ``fraction`` and ``leg_mm`` refer to."""
         return segments
 
-    def may_be_near(self, points: DataFrame) -> str:
-        """A filter on constants that keeps all segments within the widest reach of the points."""
-        around = box_around("lon", "lat", _WIDEST_REACH)
-        return Vicinity.of(points, around, max(_PIECE_DEGREES)).may_touch("lon", "lat")
+    def near(self, points: DataFrame, segments: DataFrame) -> DataFrame:
+        """Of clustered segments, at least those in the widest reach of the points, read once."""
+        vicinity = Vicinity.of(points, box_around("lon", "lat", _WIDEST_REACH), max(_PIECE_DEGREES))
+        if vicinity.boxes is None:
+            return segments
+        return stage(segments.where(vicinity.may_touch("lon", "lat")), "nearby-segments")
 
     def stretches(self, points: DataFrame, segments: DataFrame) -> DataFrame:
         """The segments with the stretch, from ``_start`` to ``_end``, that is worth a search.
@@ -160,9 +162,9 @@ class ArcGrid:
         capped = _with_arcs(segments).selectExpr("*", *cap)
         return capped.selectExpr("*", f"if(abs(_mid_lat) + _high < 90, {wide}, 180D) AS _wide")
 
-    def may_be_near(self, points: DataFrame) -> str:
-        """An arc may pass by places far from both of its ends, so constants rule out none."""
-        return "true"
+    def near(self, points: DataFrame, segments: DataFrame) -> DataFrame:
+        """An arc may pass by places far from both of its ends, so a box rules out none."""
+        return segments
 
     def stretches(self, points: DataFrame, segments: DataFrame) -> DataFrame:
         return _with_arcs(segments)

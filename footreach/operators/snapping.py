@@ -40,7 +40,7 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
     )
     points, columns, snapped = stage_once(points, "points"), points.columns, []
     grid = ArcGrid() if network.is_on_sphere else LineGrid(network.plane)
-    nearby = segments.where(grid.may_be_near(points)) if network.is_clustered else segments
+    nearby = grid.near(points, segments) if network.is_clustered else segments
     stretches = grid.stretches(points, nearby)
     for reach in REACHES_M:
         is_final = f"coalesce(snap_mm < {double(reach * 1000 - 1)}, false)"

@@ -86,7 +86,7 @@ def test_a_shapefile_and_a_zoned_layer_are_paired_across_a_zone_border(spark, tm
     ends = [(1, 83.99, 55.0, {}, ""), (2, 84.01, 55.0, {}, "")]
     nodes = spark.createDataFrame(ends, SCHEMAS["osm_nodes"])
     ways = spark.createDataFrame([(1, [1, 2], {"highway": "path"}, 1)], SCHEMAS["osm_ways"])
-    houses = spark.sql("SELECT * FROM VALUES (1, 83.998D, 55D), (2, 84.001D, 55D) (id, lon, lat)")
+    houses = spark.sql("SELECT * FROM VALUES (1, 83.998D, 55D), (2, 84.001D, 55D) t(id, lon, lat)")
     write_shapefiles(houses, f"{tmp_path}/houses", plane=PLANE)
     stops = spark.sql("SELECT 1 AS id, 83.999D AS lon, 55D AS lat")
     export_zoned(stops, "id", f"{tmp_path}/stops", GAUSS_KRUGER)
