@@ -1,4 +1,4 @@
-"""Survey grids: into the UTM and Gauss-Krüger zones, and back from the grid that a file declares.
+"""Map grids: into the UTM and Gauss-Krüger zones, and back from the grid that a file declares.
 
 Points are converted by column arithmetic without a shuffle, and each may be in a grid of its own.
 """

@@ -152,7 +152,7 @@ def read_layer_files(
     content = inline if is_inline else ["length"]
     table = "table_name" if "table_name" in files.columns else "string(NULL) AS table_name"
     pieces = split_files(files.selectExpr("file_name", "layer", table, *content), piece_bytes)
-    findings = stage(map_rows(pieces, _survey, _FINDINGS), "layer-findings")
+    findings = stage(map_rows(pieces, _examined, _FINDINGS), "layer-findings")
     failures = findings.where("reason IS NOT NULL")
     unreadable = aggregate(failures, ["file_name"], "min(reason) AS reason")
     findings = findings.join(unreadable, "file_name", "left_anti")
@@ -192,10 +192,10 @@ def typed(value: str, data_type: str) -> str:
     return f"try_cast({value} AS {data_type})"
 
 
-def _survey(**fields: object) -> list[dict]:
+def _examined(**fields: object) -> list[dict]:
     piece, found = Piece(**fields), {}
     try:
-        description, types = layer_pieces.survey(piece)
+        description, types = layer_pieces.examine(piece)
         found = description._asdict() | {"attributes": [(n, sorted(t)) for n, t in types.items()]}
     except DECODING_ERRORS as error:
         piece = piece if piece.reason else piece.failed(error)

@@ -1,4 +1,4 @@
-"""Pieces of layer files: how a file is cut, and how a task surveys or decodes one piece."""
+"""Pieces of layer files: how a file is cut, and how a task examines or decodes one piece."""
 
 import re
 from collections import defaultdict
@@ -109,7 +109,7 @@ def split_at(file: Piece, boundaries: list[json_ranges.Boundary]) -> list[Piece]
     return [file._replace(**found._asdict()) for found in ranges]
 
 
-def survey(piece: Piece) -> tuple[Description, dict[str, set[str]]]:
+def examine(piece: Piece) -> tuple[Description, dict[str, set[str]]]:
     """Read a piece to its end, for the ``types_of`` each attribute, in their order."""
     records = _records(piece, EVERYTHING)
     description = next(records)

@@ -76,7 +76,7 @@ class LayerSource(datasource.DataSource):
     def schema(self) -> T.StructType:
         types = defaultdict(set)
         for piece in self._pieces:
-            for name, found in layer_pieces.survey(piece)[1].items():
+            for name, found in layer_pieces.examine(piece)[1].items():
                 types[name] |= found
         schema = feature_schema()
         for name, found in types.items():
@@ -151,7 +151,8 @@ def read_layers(
     """Load layers. A condition given as ``where`` is pushed down, and its result is staged.
 
     Spark 4.1 keeps the filters that it has pushed into a Python source for later queries on the
-    same DataFrame, which would then miss rows. So pushdown is used here for one query alone.
+    same DataFrame, which would then miss rows. So pushdown is used here for one query alone. It
+    needs Spark's own switch for such sources, which is turned on in the session.
     """
     reader = spark.read.format(registered(spark, LayerSource)).options(**options)
     if where is None:
