@@ -87,7 +87,7 @@ def count_groups(relation: DataFrame, min_count: int) -> DataFrame:
                 offsets = pa.array([*firsts, len(task)], pa.int32())
                 strips = [pa.ListArray.from_arrays(offsets, one) for one in (heads, tails, counts)]
                 names = ["run", "task", "first", "heads", "tails", "counts"]
-                places = pa.repeat(run, len(firsts)), task[firsts], firsts
+                places = pa.repeat(run, len(firsts)), task[firsts].astype(np.int32), firsts
                 yield pa.record_batch([*places, *strips], names)
 
     def count(strips: pa.Table) -> pa.Table:
@@ -96,8 +96,9 @@ def count_groups(relation: DataFrame, min_count: int) -> DataFrame:
 
     lists = f"heads array<{key_type}>, tails array<{key_type}>, counts array<int>"
     groups = relation.select("run", "heads", "tails", "counts")
-    strips = groups.mapInArrow(cut, f"run long, task long, first long, {lists}")
-    counted = strips.repartition(tasks, "task").groupBy("task").applyInArrow(count, schema)
+    strips = groups.mapInArrow(cut, f"run long, task int, first long, {lists}")
+    # Hashing the task numbers again would give some partitions several tasks and others none.
+    counted = strips.repartitionById(tasks, "task").groupBy("task").applyInArrow(count, schema)
     return stage(counted, "groups", compression="zstd", has_large_rows=True)
 
 
