@@ -4,7 +4,8 @@ Unit vectors are linked if they lie within a distance epsilon. They are turned o
 axes and sorted by their cells in a grid of that width on the leading axes (Böhm et al., 2001). Two
 intervals of this sequence are joined by splitting them again and again, and a pair of intervals
 whose bounding boxes are more than epsilon apart is skipped. Spark runs the upper levels of that
-recursion, down to blocks that fit a task, and tasks the lower ones.
+recursion, down to blocks that fit a task, and tasks the lower ones. At the bottom, the leading axes
+bound each cosine from above, and only vectors that pass that screen are multiplied in full.
 
 No pairs are emitted: a task reports a count and one edge per linked vector. How much is skipped
 depends on the data. Vectors that vary equally in many directions fill only the cells next to the
@@ -34,6 +35,8 @@ _FAN_OUT = 16
 _MAX_TASKS_PER_CORE = 64
 # Far more than the rounding error of a cosine, and far less than any gap that is worth skipping.
 _SLACK = 1e-9
+# Per axis, more than the rounding error of a product of unit vectors in single precision.
+_SCREEN_SLACK = 1e-6
 # Moments are summed as whole multiples of its reciprocal. Any axes give the same links.
 _MOMENT_SCALE = 1 << 20
 
@@ -49,7 +52,7 @@ class GridOrder:
     threshold: float = 0.95
     axes: int = 16
     block_entries: int = 1 << 22
-    leaf_vectors: int = 256
+    leaf_vectors: int = 512
 
     def __post_init__(self) -> None:
         if not -1 <= self.threshold <= 1:
@@ -229,8 +232,11 @@ class IntervalJoin:
         self._vectors, self._norms, self._order = vectors, norms.ravel(), order
         self._units = vectors / norms
         self._leading = self._units @ axes
+        # What the other axes add to a cosine is at most the product of the lengths left in them.
+        rest = np.linalg.norm(self._units - self._leading @ axes.T, axis=1)
+        self._screened = np.c_[self._leading, rest].astype(np.float32)
         self._box = cache(self._measure_box)
-        self.compared = 0
+        self.compared = self.multiplied = 0
 
     def links(self, one: Interval, other: Interval) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each linked pair of two intervals once. They are the same, or do not overlap."""
@@ -252,12 +258,21 @@ class IntervalJoin:
         inside = self._leading[slice(*interval)]
         return inside.min(axis=0), inside.max(axis=0)
 
+    def _screen(self, one: Interval, other: Interval) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in each interval that may have a link into the other."""
+        bounds = self._screened[slice(*one)] @ self._screened[slice(*other)].T
+        self.compared += bounds.size
+        least = self._order.threshold - _SCREEN_SLACK * self._screened.shape[1]
+        rows = np.flatnonzero(bounds.max(axis=1) >= least)
+        columns = np.flatnonzero((bounds[rows] >= least).any(axis=0))
+        return one[0] + rows, other[0] + columns
+
     def _compare(self, one: Interval, other: Interval) -> tuple[np.ndarray, np.ndarray]:
-        threshold = self._order.threshold
-        cosines = self._units[slice(*one)] @ self._units[slice(*other)].T
-        self.compared += cosines.size
+        threshold, (rows, columns) = self._order.threshold, self._screen(one, other)
+        cosines = self._units[rows] @ self._units[columns].T
+        self.multiplied += cosines.size
         close = np.flatnonzero(cosines >= threshold - _SLACK)
-        left, right = np.divmod(close, cosines.shape[1]) + np.array([[one[0]], [other[0]]])
+        left, right = rows[close // len(columns)], columns[close % len(columns)]
         is_link = left < right if one == other else np.ones(len(close), dtype=bool)
         # A matrix product rounds by its shape, so close calls are decided pair by pair.
         doubtful = np.flatnonzero(cosines.take(close) < threshold + _SLACK)

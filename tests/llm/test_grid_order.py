@@ -59,6 +59,23 @@ def test_the_recursion_skips_distant_intervals():
     assert join.compared < 2000**2 / 20
 
 
+def test_the_screen_spares_most_products_and_keeps_links_at_the_threshold():
+    random = np.random.default_rng(0)
+    first, across = random.normal(size=(2, 1000, 64))
+    # Without other axes, the bound of these is their cosine, and only rounding tells them apart.
+    first[:50, 16:] = across[:50, 16:] = 0
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    across -= first * (first * across).sum(axis=1, keepdims=True)
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosines = 0.95 + np.tile([[1e-12], [-1e-12]], (500, 1))
+    matrix = np.vstack([first, first * cosines + across * np.sqrt(1 - cosines**2)])
+    order = GridOrder(leaf_vectors=64)
+    join = IntervalJoin(matrix, np.ones((2000, 1)), np.eye(64)[:, :16], order)
+    found = np.sort(np.hstack(list(join.links((0, 2000), (0, 2000)))).T)
+    assert sorted(found.tolist()) == [[row, 1000 + row] for row in range(0, 1000, 2)]
+    assert join.multiplied < join.compared / 10
+
+
 def test_awkward_rows(spark):
     rows = [
         # The cosine of the first two is 0.95 exactly, and that of the third falls just short.
