@@ -22,6 +22,12 @@ def cell_id(column: str, row: str) -> str:
     return f"coalesce(shiftleft(bigint({column}), 32) + {row}, 0L)"
 
 
+def cell_place(cell: str) -> tuple[str, str]:
+    """The column and the row of a ``cell_id``."""
+    column = f"shiftright({cell} + {1 << 31}L, 32)"
+    return column, f"({cell} - shiftleft({column}, 32))"
+
+
 def cell_of(x: str, y: str, size: float) -> str:
     """The square grid cell that holds a point."""
     return cell_id(f"floor(({x}) / {double(size)})", f"floor(({y}) / {double(size)})")

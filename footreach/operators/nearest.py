@@ -4,6 +4,9 @@ The items are summarised as bounding boxes on three grids, each 32 times finer t
 A point starts with all coarse boxes and, level by level, keeps only those that could hold
 something nearer than the far side of its best box. The plan has a fixed number of joins, however
 far away the nearest item is.
+
+The boxes of the middle grid are called regions. Stored with the items, they tell which few items a
+search has to read.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +22,7 @@ from footreach.sources.scratch import stage
 
 _LEAVES_PER_HALF_AXIS = 1 << 15
 _LEVEL_SHIFTS = (10, 5, 0)
+_REGION_SHIFT = _LEVEL_SHIFTS[1]
 _FAN_OUT_BITS = 5
 
 # Items whose distances round to the same millimetre must all stay candidates.
@@ -51,34 +55,62 @@ def nearest_candidates(
     The two inputs share only the scope columns, and the items are read more than once. A point
     gets no row if its scope has no items.
     """
-    west, south, east, north = box
-    leaves = items.selectExpr(
-        "*", f"{_leaf(west, space)} AS _column", f"{_leaf(south, space)} AS _row"
-    )
-    key = ["_column", "_row", *scope]
-    summary = stage(_merge_boxes(leaves, key, west, south, east, north), "boxes")
-    quadrants = "stack(4, -1L, -1L, -1L, 0L, 0L, -1L, 0L, 0L) AS (_column, _row)"
-    probes = points.repartition(*space.axes, *scope).selectExpr("*", quadrants)
-    for shift in _LEVEL_SHIFTS:
-        probes = _descend(probes, _discs(summary, shift, space, scope), space, scope)
+    leaves = _in_leaves(items, box, space)
+    summary = stage(_merge_boxes(leaves, ["_column", "_row", *scope], box), "boxes")
+    probes = _in_near_cells(points, summary, _LEVEL_SHIFTS, space, scope)
     # Points that lie far out in one direction all end up in the same few leaves.
     in_leaf = "* EXCEPT (_column, _row)", f"{planar.cell_id('_column', '_row')} AS _leaf"
     items = Side(leaves.selectExpr(*in_leaf), is_view=True)
     return salted_join(items, probes.selectExpr(*in_leaf), "_leaf", scope).drop("_leaf")
 
 
+def summarise_regions(
+    items: DataFrame, box: Sequence[str], space: Space, scope: Sequence[str], *measures: str
+) -> DataFrame:
+    """One row per region, keyed by its first leaf, with its box and ``measures`` of its items."""
+    firsts = (f"{axis} & {-1 << _REGION_SHIFT}L AS {axis}" for axis in ("_column", "_row"))
+    regions = _in_leaves(items, box, space).selectExpr("* EXCEPT (_column, _row)", *firsts)
+    return _merge_boxes(regions, ["_column", "_row", *scope], box, *measures)
+
+
+def nearest_regions(
+    points: DataFrame, regions: DataFrame, space: Space, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``summarise_regions`` that may hold the nearest item of any of the points."""
+    spots = points.select(*space.axes, *scope).distinct()
+    cells = _in_near_cells(spots, regions, _LEVEL_SHIFTS[:2], space, scope)
+    firsts = (f"{axis} << {_REGION_SHIFT} AS {axis}" for axis in ("_column", "_row"))
+    return regions.join(cells.selectExpr(*firsts, *scope), ["_column", "_row", *scope], "left_semi")
+
+
+def _in_leaves(items: DataFrame, box: Sequence[str], space: Space) -> DataFrame:
+    column, row = (_leaf(side, space) for side in box[:2])
+    return items.selectExpr("*", f"{column} AS _column", f"{row} AS _row")
+
+
+def _in_near_cells(
+    points: DataFrame, summary: DataFrame, shifts: Sequence[int], space: Space, scope: Sequence[str]
+) -> DataFrame:
+    """Repeat each point for the cells of the last level that may hold its nearest item."""
+    quadrants = "stack(4, -1L, -1L, -1L, 0L, 0L, -1L, 0L, 0L) AS (_column, _row)"
+    probes = points.repartition(*space.axes, *scope).selectExpr("*", quadrants)
+    for shift in shifts:
+        probes = _descend(probes, _discs(summary, shift, space, scope), space, scope)
+    return probes
+
+
 def _leaf(coordinate: str, space: Space) -> str:
     """A leaf's number along one axis. Outliers share the last leaf, whose box grows to fit."""
-    number = f"floor({coordinate} * {double(_LEAVES_PER_HALF_AXIS / space.half_extent)})"
+    number = f"floor(({coordinate}) * {double(_LEAVES_PER_HALF_AXIS / space.half_extent)})"
     return clamp(number, f"{-_LEAVES_PER_HALF_AXIS}L", f"{_LEAVES_PER_HALF_AXIS - 1}L")
 
 
 def _merge_boxes(
-    frame: DataFrame, key: Sequence[str], west: str, south: str, east: str, north: str
+    frame: DataFrame, key: Sequence[str], box: Sequence[str], *measures: str
 ) -> DataFrame:
-    return aggregate(
-        frame, key, f"min({west}) w", f"min({south}) s", f"max({east}) e", f"max({north}) n"
-    )
+    west, south, east, north = box
+    sides = f"min({west}) w", f"min({south}) s", f"max({east}) e", f"max({north}) n"
+    return aggregate(frame, key, *sides, *measures)
 
 
 def _discs(summary: DataFrame, shift: int, space: Space, scope: Sequence[str]) -> DataFrame:
@@ -87,7 +119,7 @@ def _discs(summary: DataFrame, shift: int, space: Space, scope: Sequence[str]) -
         coarser = summary.selectExpr(
             "* EXCEPT (_column, _row)", f"_column >> {shift} AS _column", f"_row >> {shift} AS _row"
         )
-        summary = _merge_boxes(coarser, ["_column", "_row", *scope], "w", "s", "e", "n")
+        summary = _merge_boxes(coarser, ["_column", "_row", *scope], ("w", "s", "e", "n"))
     return summary.selectExpr(
         *scope,
         "_column AS _child_column",

@@ -13,6 +13,7 @@ from footreach.operators import rules
 from footreach.operators.frames import aggregate, union_all
 from footreach.operators.joins import Side, salted_join
 from footreach.operators.profile import DEFAULT_PROFILE, Profile, Rule
+from footreach.operators.segment_grids import segment_regions
 from footreach.sources.clustering import write_clustered
 from footreach.sources.scratch import new_path, short_lived, stage
 
@@ -50,6 +51,7 @@ class Network:
 
     ``surcharged`` says that ``entry_ms`` is not 0 everywhere. Turns follow from the segments,
     unless a caller's ``turn_rule`` changes them or such changed turns were loaded as a table.
+    Segments in spatial order come with their ``regions``, the index of ``segment_regions``.
     """
 
     segments: DataFrame
@@ -59,9 +61,13 @@ class Network:
     turn_rule: Rule | None = None
     stored_turns: DataFrame | None = None
     is_staged: bool = False
-    is_clustered: bool = False
+    regions: DataFrame | None = None
     prepared: Prepared | None = None
 
+    @property
+    def is_clustered(self) -> bool:
+        return self.regions is not None
+
     @property
     def has_custom_turns(self) -> bool:
         return self.turn_rule is not None or self.stored_turns is not None
@@ -95,7 +101,8 @@ class Network:
         with short_lived(spark):
             write_clustered(self.staged().segments, path)
         segments = spark.read.schema(self.segments.schema).parquet(path)
-        return replace(self, segments=segments, is_staged=True, is_clustered=True)
+        regions = stage(segment_regions(segments, self.plane, self.scope), "regions")
+        return replace(self, segments=segments, is_staged=True, regions=regions)
 
     def nodes(self) -> DataFrame:
         """The nodes at an end of an edge; ``startpoint`` is true if any of their edges is one."""

@@ -110,15 +110,15 @@ class Catchments:
         These are expressions as in ``route_pairs``. A caller that goes on to pick each
         destination's ``shortest`` few walks can say so; pairs that are sure to lose are left out.
         """
-        nearby = self._nearby_graph()
-        scope, shape, work = nearby.scope, self.shape, self._dealt_points(nearby)
+        graph = self.graph.with_ports_of(self.origins, self.destinations)
+        scope, shape, work = graph.scope, self.shape, self._dealt_points(graph)
 
         def route_window(links: pa.Table, points: pa.Table) -> pa.Table:
             return _route_in_window(links, points, scope, shape, shortest)
 
         schema = extended_schema(work, [*scope, "origin", "totals", "destination"], WINDOW_ANSWER)
-        tried = nearby.run(self.plan, work, route_window, schema)
-        return settle(self.graph, tried.where(shape.holds_pair), columns)
+        tried = graph.run(self.plan, work, route_window, schema)
+        return settle(graph, tried.where(shape.holds_pair), columns)
 
     def minima(self) -> DataFrame:
         """The least ``distance_mm`` of each position in a catchment; null if none is routed."""
@@ -133,21 +133,6 @@ class Catchments:
         """The same snaps on a variant of the network that has the same segments."""
         return replace(self, graph=replace(self.graph, graph=build_graph(network), landmarks=None))
 
-    def _nearby_graph(self) -> TiledGraph:
-        """Of a clustered graph, the part that holds the origins' windows and the points' ports."""
-        whole, shape = self.graph.graph, self.shape
-        vicinity = self.graph.vicinity(self.origins, shape.x, shape.y, shape.radius)
-        if vicinity.boxes is None:
-            return self.graph
-        links = self.graph.within(vicinity).graph.links
-        ports = stage(whole.ports.where(vicinity.may_touch("port.x", "port.y")), "nearby-ports")
-        # Snapping has no limit, so a point may have its port anywhere.
-        key = ["way_id", "seq", *whole.scope]
-        snaps = self.origins.select(*key).union(self.destinations.select(*key))
-        if not snaps.where("seq IS NOT NULL").join(ports, key, "left_anti").isEmpty():
-            ports = whole.ports
-        return replace(self.graph, graph=replace(whole, links=links, ports=ports))
-
     def _dealt_points(self, graph: TiledGraph) -> DataFrame:
         """Send origins to their tile and destinations to all tiles in range.
 

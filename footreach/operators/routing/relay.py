@@ -30,6 +30,9 @@ from footreach.sources.scratch import release, stage, stage_and_count
 
 # Searches still running after this many steps are checked for goals that they can never reach.
 _STEPS_BEFORE_PRUNING = 2
+# That check reads the whole graph. If the steps do not, it waits until they have cost this much.
+_LOCAL_STEPS_BEFORE_PRUNING = 6
+_LOCAL_LABELS_BEFORE_PRUNING = 2_000
 _STEPS_BETWEEN_COMPACTIONS = 4
 # A frontier this small needs no more than one task per window.
 _FEW_LABELS = 32
@@ -67,6 +70,7 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
     seeds = seeds if is_tagged else seeds.selectExpr("*", "0L AS tag")
     seeds, size = stage_and_count(_least(seeds, key, [*_LABEL, "tile"]), "frontier")
     frontier, known, spent = seeds, [], []
+    relayed, may_prune = 0, has_targets and "marks" not in goals.columns
     for steps in itertools.count(1):
         labels = _search_step(graph, frontier, size, goals, kernel)
         found, at_borders = stage_and_count(labels, "labels", "tile IS NOT NULL")
@@ -85,8 +89,9 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
             earlier, lowered = goals, _with_lower_caps(goals, found, key)
             goals, unreached = stage_and_count(lowered, "goals", "cap_ms IS NULL")
             spent += [earlier] if steps > 1 else []
-            if unreached and steps == _STEPS_BEFORE_PRUNING and "marks" not in goals.columns:
-                goals = stage(_reachable_goals(graph, goals, seeds), "goals")
+            relayed += size
+            if unreached and may_prune and _is_worth_pruning(graph, steps, relayed):
+                goals, may_prune = stage(_reachable_goals(graph, goals, seeds), "goals"), False
         if steps % _STEPS_BETWEEN_COMPACTIONS == 0:
             known = [stage(_least(union_all(known), key, _LABEL), "labels")]
             release(*spent)
@@ -136,6 +141,11 @@ def _with_lower_caps(goals: DataFrame, labels: DataFrame, key: Sequence[str]) ->
     return aggregate(union_all([goals, reached]), key, *least)
 
 
+def _is_worth_pruning(graph: TiledGraph, steps: int, relayed_labels: int) -> bool:
+    is_small = steps < _LOCAL_STEPS_BEFORE_PRUNING and relayed_labels < _LOCAL_LABELS_BEFORE_PRUNING
+    return steps >= _STEPS_BEFORE_PRUNING and not (graph.graph.is_clustered and is_small)
+
+
 def _reachable_goals(graph: TiledGraph, goals: DataFrame, seeds: DataFrame) -> DataFrame:
     """Drop goals on an island or in a one-way pocket, for which a source would search on and on."""
 

@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 from footreach.functions import planar
 from footreach.functions.sql import double, literal
 from footreach.operators.components import Condensation, condense
-from footreach.operators.frames import aggregate, task_count
+from footreach.operators.frames import aggregate, task_count, union_all
 from footreach.operators.network import Network
 from footreach.operators.routing.graph import Graph, build_graph, leg_fields
 from footreach.operators.rules import DIRECTIONS
-from footreach.operators.spatial import Vicinity, box_around
+from footreach.operators.spatial import box_around
+from footreach.operators.vicinity import Vicinity
 from footreach.sources.scratch import stage
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
@@ -37,6 +38,8 @@ _MAX_SHARDS_PER_TASK = 64
 _WIDEST_LEVEL = -3
 _LEVEL_UNIT = 1 << 58
 _SMALLEST_TILE_M = 2.0
+# How far from a snapped point its segment is looked for. A plane stretches some lengths.
+_PORT_REACH = "(snap_mm * 1.25e-3D + 100D)"
 _SIDES = "array(array(-1, -1), array(-1, 1), array(1, -1), array(1, 1))"
 
 
@@ -101,6 +104,15 @@ class Tiling:
         corners = ((f"{x} {dx} {halo}", f"{y} {dy} {halo}") for dx in "-+" for dy in "-+")
         return f"array({', '.join(self.tile(*corner, level) for corner in corners)})"
 
+    def window_box(self, tile: str) -> list[str]:
+        """A box (west, south, east, north) just around the window of a tile of any level."""
+        level_bits = _LEVEL_UNIT.bit_length() - 1
+        level = f"shiftright({tile} + {literal(_LEVEL_UNIT // 2)}, {level_bits})"
+        size = f"({double(self.tile_m)} / pow(2, {level}))"
+        place = planar.cell_place(f"{tile} - {level} * {literal(_LEVEL_UNIT)}")
+        middle = (f"({number} + 0.5D) * {size}" for number in place)
+        return box_around(*middle, f"({size} / 2 + {self._halo(level)} + 1)")
+
     def in_tiles(self, frame: DataFrame, box: Sequence[str]) -> DataFrame:
         """Repeat each row for every ``tile`` that its box (west, south, east, north) touches."""
         for level in self._levels:
@@ -209,19 +221,21 @@ class TiledGraph:
         """How many marks guide a search; they hold only in the direction of travel."""
         return 0 if self.landmarks is None or self.backwards else self.landmarks.width
 
-    def vicinity(self, points: DataFrame, x: str, y: str, margin: float = 0) -> Vicinity:
-        """Where the windows of these points lie, if the graph's files can be skipped by place."""
+    def with_ports_of(self, *points: DataFrame) -> "TiledGraph":
+        """The graph with only the ports near some snapped points, if those lie in a few places."""
         if not self.graph.is_clustered:
-            return Vicinity(None)
-        top = self.tiling.scaled(2.0**-self.tiling.top_level)
-        side, reach = double(top.tile_m), double(top.tile_m / 2 + top.halo_m + margin + 1)
-        middle = (f"(floor({value} / {side}) + 0.5D) * {side}" for value in (x, y))
-        return Vicinity.of(points, box_around(*middle, reach), 4 * top.tile_m)
-
-    def within(self, vicinity: Vicinity) -> "TiledGraph":
-        """The graph with only the links that the windows of a ``vicinity`` need."""
-        links = self.graph.links.where(vicinity.may_touch("x", "y"))
-        return replace(self, graph=replace(self.graph, links=links))
+            return self
+        key = ["way_id", "seq", *self.scope]
+        snaps = union_all(table.select(*key, "x", "y", "snap_mm") for table in points)
+        snaps = snaps.where("seq IS NOT NULL")
+        vicinity = Vicinity.of(snaps, box_around("x", "y", _PORT_REACH), 4 * self.tiling.tile_m)
+        if not vicinity.is_tight:
+            return self
+        ports = vicinity.select(self.graph.ports, "port.x", "port.y")
+        # Far from its middle a plane stretches without bound, so a port may still lie elsewhere.
+        if not snaps.join(ports, key, "left_anti").isEmpty():
+            return self
+        return replace(self, graph=replace(self.graph, ports=ports))
 
     def legs(self, port: str, fraction: str, of_origin: bool, with_tiles: bool = False) -> str:
         """The two legs by which a search leaves an origin, or gets to a destination."""
@@ -257,11 +271,12 @@ class TiledGraph:
     ) -> DataFrame:
         """Call ``kernel(links, work)`` for each ``tile`` and ``shard`` of the work.
 
-        Links of tiles that are not in the plan are never shuffled. In a crowded window the work
-        meets the first part of the links, or every part in turn.
+        Links of tiles that are not in the plan are never shuffled, and in a clustered graph most
+        are not even read. In a crowded window the work meets the first part of the links, or every
+        part in turn.
         """
         tile_key = ["tile", *self.scope]
-        links = links_by_window(self.graph.links, self.tiling).join(plan.tiles, tile_key)
+        links = links_by_window(self._links_near(plan), self.tiling).join(plan.tiles, tile_key)
         links = self._with_parts(links).selectExpr(
             *tile_key,
             *self.link_columns(),
@@ -305,6 +320,13 @@ class TiledGraph:
             return vertex
         return f"to_json(struct({vertex} AS vertex, {', '.join(self.scope)}))"
 
+    def _links_near(self, plan: Plan) -> DataFrame:
+        if not self.graph.is_clustered:
+            return self.graph.links
+        widest = self.tiling.tile_m * 2.0**-self.tiling.top_level
+        vicinity = Vicinity.of(plan.tiles, self.tiling.window_box("tile"), 4 * widest)
+        return self.graph.links.where(vicinity.may_touch("x", "y"))
+
     def _with_parts(self, frame: DataFrame) -> DataFrame:
         if self.crowded is None:
             return frame.selectExpr("*", "1 AS parts")

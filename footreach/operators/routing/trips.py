@@ -31,6 +31,13 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
     structs, ``straight_m`` and the three figures of the route.
     """
     pairs = stage(pairs, "pairs")
+    fields = "way_id", "seq", "x", "y", "snap_mm"
+    ends = ([f"{end}.{field}" for field in fields] for end in ("origin", "destination"))
+    graph = graph.with_ports_of(*(pairs.select(*graph.scope, *end) for end in ends))
+    return _route_staged(graph, pairs, columns)
+
+
+def _route_staged(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
     plan, work = deal_pairs(graph, pairs)
     carried, mark_count = [*graph.scope, "origin", "totals", "destination"], graph.mark_count
 
@@ -43,8 +50,7 @@ def route_pairs(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) ->
     schema = extended_schema(work, carried, WINDOW_ANSWER)
     unsnapped = pairs.where("origin.seq IS NULL OR destination.seq IS NULL")
     unsnapped = unsnapped.selectExpr(*graph.scope, "origin", "destination", "true AS is_final")
-    nearby = graph.within(graph.vicinity(pairs, "origin.x", "origin.y"))
-    tried = nearby.run(plan, work, route_window, schema, MARK_COLUMNS if mark_count else ())
+    tried = graph.run(plan, work, route_window, schema, MARK_COLUMNS if mark_count else ())
     return settle(graph, union_all([tried, unsnapped]), columns)
 
 
@@ -110,8 +116,8 @@ def settle(graph: TiledGraph, tried: DataFrame, columns: Sequence[str]) -> DataF
         return final
     pending = answers.where("NOT is_final").select(*graph.scope, "unproven.*")
     if graph.can_widen:
-        retried = route_pairs(graph.widened(), pending.drop("weight_ms", "length_mm"), columns)
-        return final.unionByName(retried)
+        retried = stage(pending.drop("weight_ms", "length_mm"), "pairs")
+        return final.unionByName(_route_staged(graph.widened(), retried, columns))
     relayed = _relay_pairs(graph, stage(pending, "unproven-pairs"))
     return final.unionByName(stage(report(relayed), "routes"))
 

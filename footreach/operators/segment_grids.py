@@ -4,20 +4,24 @@
 point with its rounded position in ``_lon`` and ``_lat``, and with the grid's ``probe_columns``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from footreach.functions import planar, sphere
 from footreach.functions.crs import Albers
 from footreach.functions.geodesy import EARTH_RADIUS_M, METRES_PER_DEGREE, haversine_mm
-from footreach.functions.sphere import SPHERE
+from footreach.functions.sphere import SPHERE, Sphere
 from footreach.functions.sql import clamp, double
 from footreach.operators.frames import task_count
-from footreach.operators.spatial import Vicinity, box_around, in_cells
+from footreach.operators.nearest import GLOBE, nearest_regions, summarise_regions
+from footreach.operators.spatial import box_around, in_cells
+from footreach.operators.vicinity import Vicinity
 from footreach.sources.scratch import stage
 
 REACHES_M = (56.0, 640.0)
+PROBE_SPACE = replace(GLOBE, axes=("_lon", "_lat"))
 
 _EXTENT = "greatest(abs(lon2 - lon1), abs(lat2 - lat1))"
 # Grid cells span more degrees of longitude than of latitude, to be square at middle latitudes.
@@ -33,6 +37,12 @@ _WIDEST_REACH = (
     f"({double(2 * max(REACHES_M) / METRES_PER_DEGREE)}"
     f" / cos(radians(least(abs(lat), {double(_MAX_GRID_LATITUDE)}))))"
 )
+# Hardly any segment is longer than this, and rounding moves no point by as much as the slack.
+_SHORT_ARC_M = 5000.0
+_ROUNDING_SLACK_M = 2.0
+_HULL_CELL_M = 50_000.0
+# Where the segments of a region start, in the coordinates by which clustered files are ordered.
+_START_HULL = {"x_low": "min(x1)", "y_low": "min(y1)", "x_high": "max(x1)", "y_high": "max(y1)"}
 
 
 def _interpolated(fraction: str) -> list[str]:
@@ -62,11 +72,9 @@ class LineGrid:
         return segments
 
     def near(self, points: DataFrame, segments: DataFrame) -> DataFrame:
-        """Of clustered segments, at least those in the widest reach of the points, read once."""
+        """Of clustered segments, at least those in the widest reach of the points."""
         vicinity = Vicinity.of(points, box_around("lon", "lat", _WIDEST_REACH), max(_PIECE_DEGREES))
-        if vicinity.boxes is None:
-            return segments
-        return stage(segments.where(vicinity.may_touch("lon", "lat")), "nearby-segments")
+        return vicinity.select(segments, "lon", "lat")
 
     def stretches(self, points: DataFrame, segments: DataFrame) -> DataFrame:
         """The segments with the stretch, from ``_start`` to ``_end``, that is worth a search.
@@ -163,8 +171,11 @@ class ArcGrid:
         return capped.selectExpr("*", f"if(abs(_mid_lat) + _high < 90, {wide}, 180D) AS _wide")
 
     def near(self, points: DataFrame, segments: DataFrame) -> DataFrame:
-        """An arc may pass by places far from both of its ends, so a box rules out none."""
-        return segments
+        """A short arc is in reach only if one of its ends is near. A long one may pass anywhere."""
+        reach = double(max(REACHES_M) + _SHORT_ARC_M / 2 + _ROUNDING_SLACK_M)
+        box = box_around(*SPHERE.project("lon", "lat"), reach)
+        is_long = f"length_mm > {int(_SHORT_ARC_M * 1000)}L"
+        return Vicinity.of(points, box, _HULL_CELL_M).select(segments, "x", "y", also=is_long)
 
     def stretches(self, points: DataFrame, segments: DataFrame) -> DataFrame:
         return _with_arcs(segments)
@@ -192,6 +203,26 @@ class ArcGrid:
         return f"{planar.distance('_x', '_y', '_mid_x', '_mid_y')} <= _half + {double(reach_m)}"
 
 
+def grid_on(plane: Albers | Sphere) -> LineGrid | ArcGrid:
+    return ArcGrid() if isinstance(plane, Sphere) else LineGrid(plane)
+
+
+def segment_regions(segments: DataFrame, plane: Albers | Sphere, scope: Sequence[str]) -> DataFrame:
+    """An index of the segments that points may snap to, with a row for about every 20 km square."""
+    grid, hull = grid_on(plane), (f"{value} AS {name}" for name, value in _START_HULL.items())
+    return summarise_regions(
+        grid.described(segments.where("startpoint")), grid.box, PROBE_SPACE, scope, *hull
+    )
+
+
+def in_nearest_regions(
+    probes: DataFrame, segments: DataFrame, regions: DataFrame, scope: Sequence[str]
+) -> DataFrame:
+    """Of clustered segments, at least the nearest of each probe, by their ``segment_regions``."""
+    chosen = nearest_regions(probes, regions, PROBE_SPACE, scope)
+    return Vicinity.of(chosen, list(_START_HULL), _HULL_CELL_M).select(segments, "x", "y")
+
+
 def _with_arcs(segments: DataFrame) -> DataFrame:
     for columns in sphere.arc_columns():
         segments = segments.selectExpr("*", *columns)

@@ -5,7 +5,6 @@ the rest. A result is accepted once it is nearer than everything that was not se
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,16 @@ from footreach.functions.geodesy import quantize
 from footreach.functions.sql import double
 from footreach.operators.frames import aggregate, attach, union_all
 from footreach.operators.joins import Side, salted_join
-from footreach.operators.nearest import GLOBE, nearest_candidates
+from footreach.operators.nearest import nearest_candidates
 from footreach.operators.network import Network
-from footreach.operators.segment_grids import REACHES_M, ArcGrid, LineGrid
+from footreach.operators.segment_grids import (
+    PROBE_SPACE,
+    REACHES_M,
+    ArcGrid,
+    LineGrid,
+    grid_on,
+    in_nearest_regions,
+)
 from footreach.operators.spatial import NEIGHBOUR_CELLS
 from footreach.session import side_by_side
 from footreach.sources.scratch import stage, stage_and_count, stage_once
@@ -39,7 +45,7 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
         *(f"{axis}{end}" for end in (1, 2) for axis in ("lon", "lat", "x", "y")),
     )
     points, columns, snapped = stage_once(points, "points"), points.columns, []
-    grid = ArcGrid() if network.is_on_sphere else LineGrid(network.plane)
+    grid = grid_on(network.plane)
     nearby = grid.near(points, segments) if network.is_clustered else segments
     stretches = grid.stretches(points, nearby)
     for reach in REACHES_M:
@@ -51,9 +57,11 @@ def snap_to_network(points: DataFrame, network: Network) -> DataFrame:
             return union_all([*snapped, tried])
         snapped.append(tried.where(is_final))
         points = tried.where(f"NOT {is_final}").select(*columns)
-    space, probes = replace(GLOBE, axes=("_lon", "_lat")), _probes(points, grid)
+    probes = _probes(points, grid)
+    if network.is_clustered:
+        segments = in_nearest_regions(probes, segments, network.regions, network.scope)
     described = grid.described(segments)
-    candidates = nearest_candidates(probes, described, grid.box, space, network.scope)
+    candidates = nearest_candidates(probes, described, grid.box, PROBE_SPACE, network.scope)
     return union_all([*snapped, stage(_closest(points, candidates, grid), "snaps")])
 
 

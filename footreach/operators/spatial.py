@@ -1,7 +1,6 @@
 """Points on the plane, and distance joins written as equi-joins on grid cells."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -17,8 +16,6 @@ DEFAULT_RADIUS_M = 500.0
 # By how much the ids of a cell and of the eight around it differ from its own.
 NEIGHBOUR_CELLS = tuple((column << 32) + row for column in (-1, 0, 1) for row in (-1, 0, 1))
 
-# A filter of more boxes than this costs more than the reading that it saves.
-_MAX_BOXES = 32
 _UNDERSCORED = "x AS _x", "y AS _y"
 
 
@@ -87,40 +84,6 @@ def box_around(x: str, y: str, reach: str) -> list[str]:
     return [f"{x} - {reach}", f"{y} - {reach}", f"{x} + {reach}", f"{y} + {reach}"]
 
 
-@dataclass(frozen=True)
-class Vicinity:
-    """A few boxes (west, south, east, north) around some points, or None for everywhere.
-
-    Unlike a join with the points, a filter on these constants reaches the Parquet reader.
-    """
-
-    boxes: Sequence[Sequence[float]] | None
-
-    @classmethod
-    def of(cls, points: DataFrame, box: Sequence[str], cell_size: float) -> "Vicinity":
-        """Cover each point's ``box``, with one hull for all boxes that start in a grid cell."""
-        west, south, east, north = box
-        cells = points.selectExpr("*", f"{planar.cell_of(west, south, cell_size)} AS _cell")
-        sides = f"min({west})", f"min({south})", f"max({east})", f"max({north})"
-        hulls = aggregate(cells, ["_cell"], *sides).drop("_cell").take(_MAX_BOXES + 1)
-        return cls(hulls if len(hulls) <= _MAX_BOXES else None)
-
-    def may_touch(self, x: str, y: str) -> str:
-        """A condition that keeps every line in the vicinity, whose ends are columns 1 and 2."""
-        if self.boxes is None:
-            return "true"
-
-        def overlaps(axis: str, low: float, high: float) -> str:
-            bounds = f">= {double(low)}", f"<= {double(high)}"
-            return " AND ".join(f"({axis}1 {bound} OR {axis}2 {bound})" for bound in bounds)
-
-        touches = (
-            f"({overlaps(x, west, east)} AND {overlaps(y, south, north)})"
-            for west, south, east, north in self.boxes
-        )
-        return " OR ".join(touches) or "false"
-
-
 def cell_size_for(radius: float) -> float:
     """The side of the grid cells on which points within ``radius`` of each other are joined."""
     if not 0 <= radius < float("inf"):

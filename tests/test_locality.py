@@ -1,14 +1,21 @@
 """A stored network is ready to route, and a small job reads only the streets around it."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
+from footreach.functions.crs import PLANE
 from footreach.functions.geodesy import METRES_PER_DEGREE
 from footreach.functions.hilbert import CELL_M, hilbert_columns
+from footreach.functions.sphere import SPHERE
 from footreach.operators.network import build_network, build_networks
 from footreach.operators.profile import Profile
-from footreach.operators.routing import tiles
-from footreach.operators.walks import nearest_stop_distance
+from footreach.operators.routing import Tiling, relay, tiles
+from footreach.operators.snapping import snap_stacked
+from footreach.operators.spatial import box_around, project
+from footreach.operators.vicinity import Vicinity
+from footreach.operators.walks import nearest_stop_distance, trip_walks
 from footreach.plans.networks import load_network, prepare_whole_network
 from footreach.queries.streets import NIGHT_PROFILE
 from footreach.sources.tables import SCHEMAS, StreetMap, Tables
@@ -18,8 +25,8 @@ from tests.plans import measured_plans, rows_scanned
 TOWNS, NODES_PER_TOWN = 90, 500
 
 
-@pytest.fixture(scope="module")
-def towns(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[PLANE, SPHERE], ids=["plane", "sphere"])
+def towns(spark, tmp_path_factory, request):
     """The store of towns one degree apart, each with one path that runs north from 55 degrees."""
     ids = spark.range(TOWNS * NODES_PER_TOWN)
     nodes = ids.selectExpr(
@@ -32,7 +39,8 @@ def towns(spark, tmp_path_factory):
         "id AS way_id", "array(id - 1, id) AS node_ids", "map('highway', 'path') AS tags"
     )
     folder, relations = tmp_path_factory.mktemp("towns"), SCHEMAS["osm_relations"]
-    prepare_whole_network(StreetMap(nodes, ways, spark.createDataFrame([], relations)), str(folder))
+    street_map = StreetMap(nodes, ways, spark.createDataFrame([], relations))
+    prepare_whole_network(street_map, str(folder), plane=request.param)
     return str(folder)
 
 
@@ -59,9 +67,60 @@ def test_one_house_reads_under_a_tenth_of_a_loaded_network_and_derives_nothing(
     assert 0 < rows_scanned(steps, towns) < TOWNS * NODES_PER_TOWN / 10
 
 
-def test_points_far_from_any_street_still_reach_the_network(spark, towns):
-    # Both points are 0.4 degrees of longitude, about 25.5 km, from the nearest path.
-    assert walk(spark, towns, 100.4) == pytest.approx(2 * 25_510 + 222, abs=50)
+def test_points_far_from_any_street_reach_the_network_through_its_index(spark, towns):
+    with measured_plans(spark) as steps:
+        # Both points are 0.4 degrees of longitude, about 25.5 km, from the nearest path.
+        assert walk(spark, towns, 100.4) == pytest.approx(2 * 25_510 + 222, abs=50)
+    assert 0 < rows_scanned(steps, towns) < TOWNS * NODES_PER_TOWN / 4
+
+
+def test_a_relayed_search_reads_only_the_windows_that_it_enters(spark, towns, monkeypatch):
+    network = load_network(spark, towns, 0)
+    graph = tiles.tile_network(network, Tiling(150, 20)).widened()
+    trip = spark.sql("SELECT 100D from_lon, 55.01D from_lat, 100D to_lon, 55.035D to_lat")
+    monkeypatch.setattr(relay, "_search_step", Mock(wraps=relay._search_step))
+    with measured_plans(spark) as steps:
+        found = trip_walks(trip, network, graph).first()
+    assert found.distance == pytest.approx(0.025 * METRES_PER_DEGREE, abs=0.2)
+    assert relay._search_step.call_count > 1
+    assert 0 < rows_scanned(steps, towns) < TOWNS * NODES_PER_TOWN / 4
+
+
+def test_points_in_dozens_of_towns_leave_the_other_towns_unread(spark, towns):
+    network = load_network(spark, towns, 0)
+    points = project(spark.range(36).selectExpr("80D + id AS lon", "55.02D AS lat"), network.plane)
+    vicinity = Vicinity.of(points, box_around("x", "y", "5000D"), 10_000)
+    with measured_plans(spark) as steps:
+        assert vicinity.select(network.segments, "x", "y").count() == 36 * (NODES_PER_TOWN - 1)
+    assert not vicinity.is_tight and 0 < rows_scanned(steps, towns) < TOWNS * NODES_PER_TOWN / 2
+
+
+@pytest.mark.parametrize("count", [0, 32, 33, 5000])
+def test_a_vicinity_covers_any_number_of_points_with_few_boxes(spark, count):
+    points = spark.range(count).selectExpr("id % 71 * 3D - 100 AS x", "id DIV 71 * 5D - 100 AS y")
+    vicinity = Vicinity.of(points, box_around("x", "y", "0.5D"), 1)
+    corners = points.selectExpr("stack(2, x - 0.5D, y - 0.5D, x + 0.5D, y + 0.5D) AS (x1, y1)")
+    lines = corners.selectExpr("*", "x1 AS x2", "y1 AS y2")
+    assert lines.where(vicinity.may_touch("x", "y")).count() == 2 * count
+    assert len(vicinity.boxes) <= 32 and vicinity.is_tight == (count <= 32)
+
+
+@pytest.mark.parametrize("level", [-3, 0, 5])
+def test_the_box_of_a_window_holds_every_position_in_it(spark, level):
+    spots = spark.range(5000).selectExpr("hash(id) / 100D AS x", "hash(id, 1) / 100D AS y")
+    held = spots.selectExpr("*", f"explode({Tiling().windows_at('x', 'y', level)}) AS tile")
+    boxes = held.selectExpr("x", "y", *Tiling().window_box("tile")).collect()
+    x, y, west, south, east, north = np.array(boxes).T
+    assert ((west < x) & (x < east) & (south < y) & (y < north)).all()
+    assert np.r_[east - west, north - south] == pytest.approx(12_000 / 2**level + 2)
+
+
+def test_clustering_changes_no_snap_even_at_the_ends_of_the_earth(spark, extreme_world):
+    tables = Tables(spark, extreme_world.folder)
+    network = build_network(tables["osm_nodes"], tables["osm_ways"]).staged()
+    houses = project(tables["houses"].select("house_id", "lon", "lat"))
+    found, expected = (snap_stacked(houses, one) for one in (network.clustered(), network))
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
 def test_networks_built_together_equal_those_built_alone(spark, odd_world):

@@ -6,7 +6,7 @@ import pytest
 
 from footreach.functions.sphere import SPHERE
 from footreach.operators import clusters, walks
-from footreach.operators.network import build_network
+from footreach.operators.network import Network, build_network
 from footreach.operators.snapping import snap_stacked
 from footreach.plans.distances import tallied_distances
 from footreach.sources.tables import TAGS, Tables
@@ -47,8 +47,9 @@ def tables(spark, odd_world, copies):
     return table(houses, "house_id"), table(stops, "stop_id"), network
 
 
-def test_points_snap_to_their_nearest_arc_however_far(copies, tables):
-    houses, _, network = tables
+@pytest.mark.parametrize("arranged", [Network.staged, Network.clustered])
+def test_points_snap_to_their_nearest_arc_however_far(copies, tables, arranged):
+    houses, network = tables[0], arranged(tables[2])
     found = snap_stacked(houses.where("abs(lat) <= 90 AND abs(lon) <= 180"), network).collect()
     assert len(found) == sum(placed(house) for _, own, _ in copies for house in own)
     for row in found:
