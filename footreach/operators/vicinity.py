@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from footreach.functions import planar
 from footreach.functions.sql import double
 from footreach.operators.frames import aggregate
-from footreach.sources.scratch import stage
+from footreach.operators.spatial import box_around, cell_size_for
+from footreach.sources.clustering import write_clustered
+from footreach.sources.scratch import new_path, stage
 
 Box = Sequence[float]
 
@@ -19,6 +21,9 @@ _MAX_BOXES = 32
 _MAX_MERGED_BOXES = 8
 _MAX_FETCHED_BOXES = 4096
 _COARSENING = 64
+# Centres within about this many radii of each other share a box.
+_HULL_RADII = 16
+_ROUNDING_SLACK_M = 1.0
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,14 @@ class Vicinity:
             hulls = _merged(hulls, size)
         return cls(hulls)
 
+    def holds(self, x: str, y: str) -> str:
+        """A condition that keeps the points in the vicinity."""
+        inside = (
+            f"({x} >= {west} AND {x} <= {east} AND {y} >= {south} AND {y} <= {north})"
+            for west, south, east, north in (map(double, box) for box in self.boxes)
+        )
+        return " OR ".join(inside) or "false"
+
     def may_touch(self, x: str, y: str) -> str:
         """A condition that keeps every line in the vicinity, whose ends are columns 1 and 2."""
 
@@ -71,6 +84,26 @@ class Vicinity:
         return stage(selected, "nearby") if self.is_tight else selected
 
 
+@dataclass(frozen=True)
+class PointIndex:
+    """A ``table`` of projected points in spatial order, for many lookups around a few centres."""
+
+    table: DataFrame
+
+    @classmethod
+    def of(cls, points: DataFrame) -> "PointIndex":
+        """Sort rows with ``x`` and ``y`` into the shared scratch folder, once."""
+        spark, path = points.sparkSession, new_path(points.sparkSession, "point-index")
+        write_clustered(points, path, x="x", y="y")
+        return cls(spark.read.schema(points.schema).parquet(path))
+
+    def near(self, centres: DataFrame, radius: float) -> DataFrame:
+        """At least the points within ``radius`` of a projected centre, without reading the rest."""
+        box = box_around("x", "y", double(radius + _ROUNDING_SLACK_M))
+        vicinity = Vicinity.of(centres, box, _HULL_RADII * cell_size_for(radius))
+        return self.table.where(vicinity.holds("x", "y"))
+
+
 def _hulls(points: DataFrame, box: Sequence[str], cell_size: float) -> list[Box]:
     west, south, east, north = box
     cells = points.selectExpr("*", f"{planar.cell_of(west, south, cell_size)} AS _cell")

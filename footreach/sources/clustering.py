@@ -1,4 +1,4 @@
-"""Storing lines in Hilbert order, so that a filter on a small box reads a small part of them."""
+"""Storing rows in Hilbert order, so that a filter on a small box reads a small part of them."""
 
 from collections.abc import Sequence
 
@@ -15,10 +15,12 @@ _FINE_GRAINED = {
 }
 
 
-def write_clustered(lines: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new table in the order of ``x1`` and ``y1`` along the curve. It is read twice."""
-    placed = lines.selectExpr("*", *hilbert_columns("x1", "y1", "_place"))
-    ranges = placed.select(*lines.columns, "_place").repartitionByRange(*partition_by, "_place")
+def write_clustered(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), x: str = "x1", y: str = "y1"
+) -> None:
+    """Write a new table in the order of two coordinates along the curve. It is read twice."""
+    placed = rows.selectExpr("*", *hilbert_columns(x, y, "_place"))
+    ranges = placed.select(*rows.columns, "_place").repartitionByRange(*partition_by, "_place")
     ordered = ranges.sortWithinPartitions(*partition_by, "_place").drop("_place")
-    options = _FINE_GRAINED | Folder(lines.sparkSession, path).parquet_options
+    options = _FINE_GRAINED | Folder(rows.sparkSession, path).parquet_options
     ordered.write.options(**options).partitionBy(*partition_by).parquet(path)

@@ -12,6 +12,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footreach.functions.sql import literal, quoted
@@ -73,16 +74,19 @@ class KeyedTable:
         return name
 
     def _resolve(self, deltas: Sequence[str]) -> DataFrame:
+        """The first delta has most rows. While the later ones are small, it is not shuffled."""
         if not deltas:
             return self._spark.read.schema(self._schema).parquet()
         reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
-        rows = union_all(
-            reader.parquet(f"{self._folder}/{name}").selectExpr("*", f"{age} AS _age")
-            for age, name in enumerate(reversed(deltas))
-        )
-        if len(deltas) > 1:
-            rows = top_rows(rows, self._key, "_age, _deleted", 1).drop("rank")
-        return rows.where("NOT _deleted").drop("_deleted", "_age")
+        rows, *later = (reader.parquet(f"{self._folder}/{name}") for name in deltas)
+        if later:
+            aged = (one.selectExpr("*", f"{age} AS _age") for age, one in enumerate(later[::-1]))
+            changes = union_all(aged)
+            keys = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in self._key))
+            is_changed = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self._key))
+            newest = top_rows(changes, self._key, "_age, _deleted", 1).drop("rank", "_age")
+            rows = rows.join(keys, is_changed, "left_anti").unionByName(newest)
+        return rows.where("NOT _deleted").drop("_deleted")
 
 
 class AreaStore:
