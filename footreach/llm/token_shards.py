@@ -20,7 +20,7 @@ from footreach.llm.tokens import document_encoder
 from footreach.operators.frames import with_position
 from footreach.sources.folders import Folder
 from footreach.sources.scratch import stage
-from footreach.sources.task_files import open_file_system
+from footreach.sources.task_files import open_file_system, task_path
 
 BYTE_PLANES = Layout()
 
@@ -41,13 +41,13 @@ def write_token_shards(
     Returns the manifest. A shard is closed soon after ``shard_ids`` ids, and never inside a
     document. Null text is empty, so it gives the end id alone. Rows with a null ``doc_id`` come
     first, and repeated rows are all stored. An empty table gives an empty manifest. A folder that
-    already has a manifest is refused.
+    already has a manifest, or that tasks could not open, is refused before any work starts.
     """
     spark = docs.sparkSession
-    target = Folder(spark, folder)
+    target, shard_folder = Folder(spark, folder), f"{task_path(spark, folder)}/shards"
     if "manifest" in target.names():
         raise FileExistsError(f"{folder} already holds token shards")
-    encode, shard_folder = document_encoder(spark, tokenizer_file, end_id), f"{target.uri}/shards"
+    encode = document_encoder(spark, tokenizer_file, end_id)
 
     def write(batches: Batches) -> Batches:
         files, path = open_file_system(shard_folder)
@@ -80,7 +80,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it, and ``n_tokens`` includes the end id.
     """
-    shard_folder = f"{Folder(spark, folder).uri}/shards"
+    shard_folder = f"{task_path(spark, folder)}/shards"
 
     def read(batches: Batches) -> Batches:
         files, path = open_file_system(shard_folder)

@@ -107,3 +107,10 @@ def test_query(spark, sample_folder, sample_rows):
         expected.append((doc_id, start, len(ids), zlib.crc32(packed(ids))))
         start += len(ids)
     assert sorted(queries.token_shards(spark, sample_folder).collect()) == expected
+
+
+def test_a_folder_that_tasks_cannot_open_is_refused_before_any_text_is_read(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.ids.link./data", tmp_path.as_uri())
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
+    with pytest.raises(OSError, match="tasks cannot open viewfs://ids/data/out"):
+        write_token_shards(unreadable, "viewfs://ids/data/out", TOKENIZER)
