@@ -1,15 +1,19 @@
 """An exact self-join of embeddings on cosine similarity, in epsilon grid order.
 
 Unit vectors are linked if they lie within a distance epsilon. They are turned onto their principal
-axes and sorted by their cells in a grid of that width on the leading axes (Böhm et al., 2001). Two
-intervals of this sequence are joined by splitting them again and again, and a pair of intervals
-whose bounding boxes are more than epsilon apart is skipped. Spark runs the upper levels of that
-recursion, down to blocks that fit a task, and tasks the lower ones. At the bottom, the leading axes
-bound each cosine from above, and only vectors that pass that screen are multiplied in full.
+axes and sorted by their cells in a grid of that width on the leading axes (Böhm et al., 2001). The
+grid starts at their mean, and the cells of one orthant come together. Two intervals of this
+sequence are joined by splitting them again and again, and a pair of intervals whose bounding boxes
+are more than epsilon apart is skipped. Spark runs the upper levels of that recursion, down to
+blocks that fit a task, and tasks the lower ones.
+
+In many dimensions most boxes touch. At the bottom, each interval is therefore ordered by distance
+from the other's box, and bands that lie too deep on their own sides are skipped as well. For the
+rest the leading axes bound each cosine, and only what passes that screen is multiplied in full.
 
 No pairs are emitted: a task reports a count and one edge per linked vector. How much is skipped
-depends on the data. Vectors that vary equally in many directions fill only the cells next to the
-origin, and nearly all blocks are then compared, so the work grows with the square of their number.
+depends on the data. If the vectors vary equally in many directions, the work still grows much
+faster than their number.
 """
 
 import math
@@ -23,16 +27,24 @@ from pyspark.sql import DataFrame
 
 from footreach.functions.sql import double, quoted
 from footreach.llm.tasks import Batches, merged_roots, sum_vectors
-from footreach.llm.texts import Ragged
+from footreach.llm.texts import Ragged, run_starts
 from footreach.llm.vectors import as_matrix, is_finite_vector, principal_axes
 from footreach.operators.components import connected_components
-from footreach.operators.frames import aggregate, attach, task_count, with_position
-from footreach.sources.scratch import stage, stage_and_count, stage_result
+from footreach.operators.frames import aggregate, attach, task_count, union_all, with_position
+from footreach.session import tuned_session
+from footreach.sources.scratch import release, stage, stage_and_count, stage_result
 
 Interval = tuple[int, int]
 
 _FAN_OUT = 16
 _MAX_TASKS_PER_CORE = 64
+_MIN_WAVE_TILES_PER_CORE = 2
+_BAND_VECTORS = 256
+# An orthant's number has to be exact as a double.
+_ORTHANT_AXES = 52
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition.
+_ROW_BITS = 33
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Far more than the rounding error of a cosine, and far less than any gap that is worth skipping.
 _SLACK = 1e-9
 # Per axis, more than the rounding error of a product of unit vectors in single precision.
@@ -46,13 +58,16 @@ class GridOrder:
     """Vectors link at a cosine of ``threshold`` or more. The other settings affect only speed.
 
     The grid covers ``axes`` dimensions. A block has ``block_entries`` numbers at most, and
-    intervals of ``leaf_vectors`` or fewer are compared without further splitting.
+    intervals of ``leaf_vectors`` or fewer are compared without further splitting. Pairs of blocks
+    are joined in waves, each of which shuffles the table about ``wave_copies`` times, or as often
+    as it takes to keep the cores busy.
     """
 
     threshold: float = 0.95
     axes: int = 16
     block_entries: int = 1 << 22
-    leaf_vectors: int = 512
+    leaf_vectors: int = 4096
+    wave_copies: int = 2
 
     def __post_init__(self) -> None:
         if not -1 <= self.threshold <= 1:
@@ -66,6 +81,17 @@ class GridOrder:
 NEAR_DUPLICATES = GridOrder()
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """The leading ``axes`` as columns, and the mean's coordinates on them."""
+
+    axes: np.ndarray
+    origin: np.ndarray
+
+    def coordinates(self, vectors: pa.Array) -> np.ndarray:
+        return np.divide(*_scaled(vectors, len(self.axes))) @ self.axes - self.origin
+
+
 def embedding_components(
     embeddings: DataFrame, order: GridOrder = NEAR_DUPLICATES, column: str = "embedding"
 ) -> DataFrame:
@@ -83,14 +109,17 @@ def embedding_components(
     is_usable = f"{is_finite_vector(vector)} AND NOT ({is_zero})"
     rows = embeddings.selectExpr("bigint(vec_id) vec_id", f"if({is_usable}, {vector}, NULL) vector")
     digest = "concat_ws(':', xxhash64(0, vector), xxhash64(1, vector)) AS digest"
+    spark = embeddings.sparkSession
 
     def label() -> DataFrame:
         # Copies are merged before they are shuffled, and then take a single place in the order.
         measures = "count(*) AS copies", "min(vec_id) AS least_id"
         distinct = aggregate(rows.where("vector IS NOT NULL"), ["vector"], *measures)
-        return _labelled(stage(distinct.selectExpr("*", digest), "vectors"), order)
+        # Every step is staged, so its shuffle files are of no use once it has ended.
+        frugal = tuned_session(spark, _FREE_SHUFFLE_FILES)
+        return _labelled(stage(distinct.selectExpr("*", digest), "vectors", frugal), order)
 
-    labels = stage_result(embeddings.sparkSession, label, "labels")
+    labels = stage_result(spark, label, "labels")
     return (
         attach(rows.selectExpr("vec_id", digest), labels, ["digest"])
         .selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "nvl(leader, vec_id) AS component_id")
@@ -101,14 +130,16 @@ def embedding_components(
 def _labelled(vectors: DataFrame, order: GridOrder) -> DataFrame:
     """(``digest``, ``n_links``, ``leader``) for distinct, usable vectors."""
     count, dimensions = vectors.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
-    axes = _leading_axes(vectors, dimensions)[:, : order.axes]
+    grid = _fit_grid(vectors, dimensions, order)
     # A block is sent to each of its partners, so there are only as many as keep the cores busy.
     busy_size = max(math.ceil(count / math.sqrt(4 * task_count(vectors))), order.leaf_vectors)
     block_size = min(busy_size, max(order.block_entries // dimensions, 1))
-    sequence = _in_grid_order(vectors, axes, order.epsilon)
-    sequence = stage(sequence.selectExpr("*", f"position DIV {block_size} AS block"), "sequence")
-    tiles = close_blocks(sequence, math.ceil(count / block_size), axes.shape[1], order.epsilon)
-    found = stage(_join_tiles(sequence, tiles, axes, order), "links")
+    blocks = math.ceil(count / block_size)
+    sequence = _in_grid_order(vectors, grid, order.epsilon)
+    sequence = sequence.selectExpr("*", f"position DIV {block_size} AS block")
+    release(vectors)
+    tiles = close_blocks(_block_boxes(sequence, grid), blocks, len(grid.origin), order.epsilon)
+    found = _join_tiles(sequence, tiles, blocks, grid, order)
 
     totals = aggregate(found, ["v"], "sum(links) AS links").withColumnRenamed("v", "position")
     components = connected_components(found.selectExpr("u", "v", "u AS near"))
@@ -130,8 +161,14 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> tuple[np.nd
     return matrix, np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _leading_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    """The principal axes of all unit vectors, as columns."""
+def orthants(coordinates: np.ndarray) -> np.ndarray:
+    """Each row's signs as the bits of a number, in which the first axis weighs most."""
+    signs = coordinates[:, :_ORTHANT_AXES] >= 0
+    return signs @ (1 << np.arange(signs.shape[1]))[::-1]
+
+
+def _fit_grid(vectors: DataFrame, dimensions: int, order: GridOrder) -> _Grid:
+    """The principal axes and the mean of all unit vectors."""
 
     def moments_of(batches: Batches) -> np.ndarray:
         moments = np.zeros((dimensions + 1, dimensions + 1))
@@ -143,50 +180,71 @@ def _leading_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
     vectors, length = vectors.select("vector"), (dimensions + 1) ** 2
     sums = sum_vectors(vectors, moments_of, length, len(vectors.inputFiles()))
     moments = sums.reshape(dimensions + 1, -1) / max(sums[0], 1)
-    return principal_axes(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))[1]
+    mean = moments[0, 1:]
+    axes = principal_axes(moments[1:, 1:] - np.outer(mean, mean))[1][:, : order.axes]
+    return _Grid(axes, mean @ axes)
 
 
-def _in_grid_order(vectors: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
-    """Add the ``leading`` coordinates of each unit vector, and its ``position`` in the order."""
+def _in_grid_order(vectors: DataFrame, grid: _Grid, epsilon: float) -> DataFrame:
+    """Store the vectors in grid order, and add each one's ``position``, counted from 0."""
 
     def locate(batches: Batches) -> Batches:
         for batch in batches:
-            leading = (np.divide(*_scaled(batch["vector"], len(axes))) @ axes).ravel()
-            offsets = axes.shape[1] * np.arange(len(batch) + 1)
-            cells = np.floor(leading / epsilon).astype(np.int32)
-            batch = batch.append_column("leading", Ragged(leading, offsets).to_lists())
-            yield batch.append_column("cell", Ragged(cells, offsets).to_lists())
-
-    schema = f"{vectors.schema.toDDL()}, `leading` array<double>, cell array<int>"
-    located = stage(vectors.mapInArrow(locate, schema), "cells")
-    return with_position(located, [], ["cell", "digest"], window_rows=0).drop("cell")
+            cells = np.floor(grid.coordinates(batch["vector"]) / epsilon).astype(np.int32)
+            offsets = cells.shape[1] * np.arange(len(batch) + 1)
+            batch = batch.append_column("orthant", pa.array(orthants(cells)))
+            yield batch.append_column("cell", Ragged(cells.ravel(), offsets).to_lists())
+
+    key = "orthant", "cell", "digest"
+    located = vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, orthant long, cell array<int>")
+    ordered = located.repartitionByRange(*key).sortWithinPartitions(*key)
+    ordered = ordered.selectExpr(*vectors.columns, "monotonically_increasing_id() AS id")
+    stored = stage(ordered, "sequence").selectExpr("*", f"id >> {_ROW_BITS} AS part")
+    sizes = stage(aggregate(stored, ["part"], "count(*) AS size"), "parts")
+    starts = stage(with_position(sizes, [], ["part"], "size"), "starts")
+    position = f"position + id - (part << {_ROW_BITS}) AS position"
+    return stored.join(starts, "part").selectExpr(*vectors.columns, position)
+
+
+def _block_boxes(sequence: DataFrame, grid: _Grid) -> DataFrame:
+    """Each ``block`` with the ``lows`` and ``highs`` of its coordinates."""
+
+    def measure(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            block, coordinates = batch["block"].to_numpy(), grid.coordinates(batch["vector"])
+            firsts = np.flatnonzero(run_starts(block))
+            lows, highs = (pick.reduceat(coordinates, firsts) for pick in (np.minimum, np.maximum))
+            yield pa.record_batch({"block": block[firsts], "lows": [*lows], "highs": [*highs]})
+
+    schema = "block long, lows array<double>, highs array<double>"
+    pieces = sequence.select("block", "vector").mapInArrow(measure, schema)
+    return stage(_merged_boxes(pieces, "block", len(grid.origin)), "boxes")
+
+
+def _merged_boxes(boxes: DataFrame, key: str, axes: int) -> DataFrame:
+    corners = (
+        f"array({', '.join(f'{pick}({side}[{axis}])' for axis in range(axes))}) AS {side}"
+        for pick, side in (("min", "lows"), ("max", "highs"))
+    )
+    return aggregate(boxes, [key], *corners)
 
 
-def close_blocks(sequence: DataFrame, blocks: int, axes: int, epsilon: float) -> DataFrame:
+def close_blocks(boxes: DataFrame, blocks: int, axes: int, epsilon: float) -> DataFrame:
     """The pairs of blocks, ``low`` up to ``high``, whose boxes lie within ``epsilon``.
 
     The search starts with the whole sequence against itself. Each level splits the intervals of
     the remaining pairs, so blocks in distant intervals are never looked at.
     """
-
-    def corners(low: str, high: str) -> list[str]:
-        sides = ("min", low, "lows"), ("max", high, "highs")
-        return [
-            f"array({', '.join(f'{pick}({source}[{axis}])' for axis in range(axes))}) AS {name}"
-            for pick, source, name in sides
-        ]
-
-    boxes = stage(aggregate(sequence, ["block"], *corners("`leading`", "`leading`")), "boxes")
     gaps = (
         f"pow(greatest(a.lows[{axis}] - b.highs[{axis}], b.lows[{axis}] - a.highs[{axis}], 0), 2)"
         for axis in range(axes)
     )
     is_close = f"{' + '.join(gaps)} <= {double(epsilon**2)}"
-    pairs = sequence.sparkSession.range(1).selectExpr("id AS low", "id AS high")
+    pairs = boxes.sparkSession.range(1).selectExpr("id AS low", "id AS high")
     spans = [_FAN_OUT**level for level in range(blocks.bit_length()) if _FAN_OUT**level < blocks]
     for span in reversed(spans):
         intervals = boxes.selectExpr(f"block DIV {span} AS number", "lows", "highs")
-        intervals = aggregate(intervals, ["number"], *corners("lows", "highs"))
+        intervals = _merged_boxes(intervals, "number", axes)
         for side, box in (("low", "a"), ("high", "b")):
             parts = f"explode(sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1))"
             described = intervals.selectExpr(f"number AS {side}", f"struct(lows, highs) AS {box}")
@@ -196,14 +254,15 @@ def close_blocks(sequence: DataFrame, blocks: int, axes: int, epsilon: float) ->
 
 
 def _join_tiles(
-    sequence: DataFrame, tiles: DataFrame, axes: np.ndarray, order: GridOrder
+    sequence: DataFrame, tiles: DataFrame, blocks: int, grid: _Grid, order: GridOrder
 ) -> DataFrame:
     """Per pair of blocks and linked vector ``v``: its ``links`` there, and its root ``u``."""
 
     def join_tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
         position, block, copies = map(np.asarray, rows.select(["position", "block", "copies"]))
-        join = IntervalJoin(*_scaled(rows["vector"], len(axes)), axes, order)
+        vectors, norms = _scaled(rows["vector"], len(grid.axes))
+        join = IntervalJoin(vectors, norms, grid.axes, order, grid.origin)
         first = 0, int(np.searchsorted(block, block[0], "right"))
         last = int(np.searchsorted(block, block[-1])), len(block)
         links = np.zeros(len(block), dtype=np.int64)
@@ -217,25 +276,47 @@ def _join_tiles(
         roots = merged_roots(len(block), counted())
         return pa.table({"u": position[roots], "v": position, "links": links}).filter(links > 0)
 
-    tiles, count = stage_and_count(tiles, "tiles")
-    visits = tiles.selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
-    members = sequence.select("block", "position", "copies", "vector").join(visits, "block")
-    tasks = task_count(tiles, min(count, _MAX_TASKS_PER_CORE * task_count(tiles)))
-    members = members.repartition(tasks, "low", "high")
-    return members.groupBy("low", "high").applyInArrow(join_tile, "u long, v long, links long")
+    numbered = with_position(tiles, [], ["low", "high"]).withColumnRenamed("position", "number")
+    tiles, count = stage_and_count(numbered, "tiles")
+    cores = task_count(tiles)
+    wave_tiles = max(blocks * order.wave_copies / 2, _MIN_WAVE_TILES_PER_CORE * cores)
+    waves = max(math.ceil(count / wave_tiles), 1)
+    tasks = min(max(math.ceil(count / waves), 1), _MAX_TASKS_PER_CORE * cores)
 
+    def run_wave(wave: int) -> DataFrame:
+        visits = tiles.where(f"number % {waves} = {wave}").selectExpr(
+            "number",
+            f"int(number DIV {waves} % {tasks}) AS task",
+            "explode(array_distinct(array(low, high))) AS block",
+        )
+        members = sequence.select("block", "position", "copies", "vector").join(visits, "block")
+        by_tile = members.repartitionById(tasks, "task").groupBy("task", "number")
+        return stage(by_tile.applyInArrow(join_tile, "u long, v long, links long"), "links")
+
+    return union_all(map(run_wave, range(waves)))
 
-class IntervalJoin:
-    """The recursion within one task, over vectors that are already in grid order."""
 
-    def __init__(self, vectors: np.ndarray, norms: np.ndarray, axes: np.ndarray, order: GridOrder):
+class IntervalJoin:
+    """The recursion within one task. Any order gives the same links, and grid order is quickest."""
+
+    def __init__(
+        self,
+        vectors: np.ndarray,
+        norms: np.ndarray,
+        axes: np.ndarray,
+        order: GridOrder,
+        origin: np.ndarray | float = 0.0,
+    ):
         self._vectors, self._norms, self._order = vectors, norms.ravel(), order
         self._units = vectors / norms
         self._leading = self._units @ axes
         # What the other axes add to a cosine is at most the product of the lengths left in them.
         rest = np.linalg.norm(self._units - self._leading @ axes.T, axis=1)
         self._screened = np.c_[self._leading, rest].astype(np.float32)
-        self._box = cache(self._measure_box)
+        # Between two neighbours: how early the first axis is on which they change sides, or 0.
+        numbers = orthants(self._leading - origin)
+        self._border_ranks = np.frexp(numbers[:-1] ^ numbers[1:])[1]
+        self._box, self._cut = cache(self._measure_box), cache(self._find_cut)
         self.compared = self.multiplied = 0
 
     def links(self, one: Interval, other: Interval) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -247,9 +328,10 @@ class IntervalJoin:
         if gaps @ gaps > self._order.epsilon**2:
             return
         if one[1] - one[0] <= self._order.leaf_vectors:
-            yield self._compare(one, other)
+            for rows, columns in self._bands(one, other):
+                yield self._compare(*self._screen(rows, columns), is_one_interval=one == other)
             return
-        first, second = (one[0], sum(one) // 2), (sum(one) // 2, one[1])
+        first, second = (one[0], self._cut(one)), (self._cut(one), one[1])
         within = (first, first), (first, second), (second, second)
         for parts in within if one == other else ((first, other), (second, other)):
             yield from self.links(*parts)
@@ -258,22 +340,58 @@ class IntervalJoin:
         inside = self._leading[slice(*interval)]
         return inside.min(axis=0), inside.max(axis=0)
 
-    def _screen(self, one: Interval, other: Interval) -> tuple[np.ndarray, np.ndarray]:
-        """The positions in each interval that may have a link into the other."""
-        bounds = self._screened[slice(*one)] @ self._screened[slice(*other)].T
+    def _find_cut(self, interval: Interval) -> int:
+        """Of the borders between orthants on the earliest axis, the one nearest to the middle."""
+        ranks = self._border_ranks[interval[0] : interval[1] - 1]
+        cuts = interval[0] + 1 + np.flatnonzero(ranks == ranks.max())
+        return int(cuts[np.abs(2 * cuts - sum(interval)).argmin()])
+
+    def _bands(self, one: Interval, other: Interval) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bands of positions in one interval, each with its possible partners in the other.
+
+        Take an axis on which the boxes lie g apart, and two vectors that lie a and b deep in them.
+        Then (a + g + b)^2 is at least (a + g)^2 + (b + g)^2 - g^2. Summed over these axes, that
+        bounds their distance by how far each one is from the other's box.
+        """
+        (lows, highs), (other_lows, other_highs) = self._box(one), self._box(other)
+        is_below = highs < other_lows
+        apart = np.flatnonzero(is_below | (other_highs < lows))
+        face = np.where(is_below, highs, lows)[apart]
+        other_face = np.where(is_below, other_lows, other_highs)[apart]
+        allowed = self._order.epsilon**2 + np.square(face - other_face).sum()
+        rows, row_squares = self._nearest_first(one, apart, other_face)
+        columns, column_squares = self._nearest_first(other, apart, face)
+        for first in range(0, len(rows), _BAND_VECTORS):
+            start = first if one == other else 0
+            if end := np.searchsorted(column_squares, allowed - row_squares[first], "right"):
+                yield rows[first : first + _BAND_VECTORS], columns[start:end]
+
+    def _nearest_first(
+        self, interval: Interval, axes: np.ndarray, corner: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions within epsilon of a corner on some axes, and their squared distances."""
+        squares = np.square(self._leading[slice(*interval), axes] - corner).sum(axis=1)
+        near = np.flatnonzero(squares <= self._order.epsilon**2)
+        near = near[squares[near].argsort(kind="stable")]
+        return interval[0] + near, squares[near]
+
+    def _screen(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the positions on each side that may have a link to the other."""
+        bounds = self._screened.take(rows, axis=0) @ self._screened.take(columns, axis=0).T
         self.compared += bounds.size
         least = self._order.threshold - _SCREEN_SLACK * self._screened.shape[1]
-        rows = np.flatnonzero(bounds.max(axis=1) >= least)
-        columns = np.flatnonzero((bounds[rows] >= least).any(axis=0))
-        return one[0] + rows, other[0] + columns
+        has_partner = bounds.max(axis=1) >= least
+        return rows[has_partner], columns[(bounds[has_partner] >= least).any(axis=0)]
 
-    def _compare(self, one: Interval, other: Interval) -> tuple[np.ndarray, np.ndarray]:
-        threshold, (rows, columns) = self._order.threshold, self._screen(one, other)
+    def _compare(
+        self, rows: np.ndarray, columns: np.ndarray, is_one_interval: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        threshold = self._order.threshold
         cosines = self._units[rows] @ self._units[columns].T
         self.multiplied += cosines.size
         close = np.flatnonzero(cosines >= threshold - _SLACK)
         left, right = rows[close // len(columns)], columns[close % len(columns)]
-        is_link = left < right if one == other else np.ones(len(close), dtype=bool)
+        is_link = left < right if is_one_interval else np.ones(len(close), dtype=bool)
         # A matrix product rounds by its shape, so close calls are decided pair by pair.
         doubtful = np.flatnonzero(cosines.take(close) < threshold + _SLACK)
         a, b = left[doubtful], right[doubtful]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from footreach.llm import grid_order
-from footreach.llm.grid_order import GridOrder, IntervalJoin, embedding_components
+from footreach.llm.grid_order import GridOrder, IntervalJoin, embedding_components, orthants
 from tests.llm.corpus import (
     UNUSABLE_VECTORS,
     clustered_vectors,
@@ -40,7 +40,7 @@ def test_many_small_blocks_lose_no_link(spark, monkeypatch, dimensions, threshol
     monkeypatch.setattr(grid_order, "close_blocks", recorded)
     matrix = clustered_vectors(600, dimensions)
     matrix = np.vstack([matrix, matrix[:1].repeat(300, axis=0)])
-    order = GridOrder(threshold, block_entries=15 * dimensions, leaf_vectors=4)
+    order = GridOrder(threshold, block_entries=15 * dimensions, leaf_vectors=4, wave_copies=12)
     with scalable_plans_only(spark):
         found = embedding_components(embeddings(spark, list(enumerate(matrix.tolist()))), order)
         assert sorted(found.collect()) == plain_components(matrix, threshold)
@@ -59,6 +59,34 @@ def test_the_recursion_skips_distant_intervals():
     assert join.compared < 2000**2 / 20
 
 
+def in_orthant_order(matrix, axes):
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    return units[np.argsort(orthants(units @ axes), kind="stable")]
+
+
+@pytest.mark.parametrize("threshold", [-1, 0.3, 0.95, 0.999])
+@pytest.mark.parametrize("dimensions", [1, 2, 6, 70])
+def test_bands_lose_no_link_and_repeat_none(monkeypatch, dimensions, threshold):
+    monkeypatch.setattr(grid_order, "_BAND_VECTORS", 3)
+    random, axes = np.random.default_rng(dimensions), np.eye(dimensions)
+    groups = random.normal(size=(40, dimensions)).repeat(8, axis=0)
+    noise = random.normal(size=groups.shape) * random.choice([0.02, 0.2], (len(groups), 1))
+    matrix = in_orthant_order(groups + noise, axes)
+    join = IntervalJoin(matrix, np.ones((320, 1)), axes, GridOrder(threshold, leaf_vectors=20))
+    found = np.sort(np.hstack(list(join.links((0, 320), (0, 320)))).T)
+    assert sorted(found.tolist()) == np.argwhere(np.triu(plain_links(matrix, threshold))).tolist()
+
+
+def test_evenly_spread_vectors_are_compared_ever_more_seldom_as_they_grow_in_number():
+    random, axes, shares = np.random.default_rng(0), np.eye(64)[:, :16], []
+    for count in (4_000, 40_000):
+        matrix = in_orthant_order(random.normal(size=(count, 64)), axes)
+        join = IntervalJoin(matrix, np.ones((count, 1)), axes, GridOrder(leaf_vectors=1024))
+        assert not any(len(left) for left, _ in join.links((0, count), (0, count)))
+        shares.append(join.compared / (count**2 / 2))
+    assert shares[1] < 0.8 * min(shares[0], 1)
+
+
 def test_the_screen_spares_most_products_and_keeps_links_at_the_threshold():
     random = np.random.default_rng(0)
     first, across = random.normal(size=(2, 1000, 64))
