@@ -31,6 +31,9 @@ _MATCHES_PER_ROW = 300
 # Beyond this, tasks get longer instead of more numerous.
 _MAX_TASKS_PER_CORE = 64
 _KEY_BYTES = 8
+# A filter of 2^20 words still rejects most strangers when it holds 20 million keys.
+_FILTER_WORD_BITS = 20
+_FILTER_BYTES = 16 << _FILTER_WORD_BITS
 
 
 def _as_it_is(table: DataFrame) -> DataFrame:
@@ -125,6 +128,29 @@ def salted_join(
     return joined(left, right, "merge")
 
 
+def likely_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose ``keys`` occur in ``others``, and few more, without shuffling the rows.
+
+    This thins out one side ahead of an exact join. The keys of ``others`` set three bits each in a
+    Bloom filter of bounded size, which is broadcast as a table of words.
+    """
+    if not _may_broadcast(rows, _FILTER_BYTES):
+        return rows
+    typed = (f"CAST({name} AS {rows.schema[name].dataType.simpleString()})" for name in keys)
+    digest = f"xxhash64({', '.join(typed)})"
+    word = f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in (0, 6, 12))
+    words = others.selectExpr(f"{word} AS _word", f"{mask} AS _bits")
+    words = aggregate(words, ["_word"], "bit_or(_bits) AS _bits")
+    is_set = F.expr(f"{word} = _word AND (({mask}) & ~_bits) = 0")
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+    """Mark a table of ``size`` bytes in memory for broadcasting, if that is safe."""
+    return F.broadcast(rows) if _may_broadcast(rows, size) else rows
+
+
 def _may_broadcast(rows: DataFrame, size: int) -> bool:
     """A session that has turned Spark's own broadcasts off gets none from here either."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")

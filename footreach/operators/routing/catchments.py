@@ -148,7 +148,8 @@ class Catchments:
         points = union_all([origins, destinations])
         unsnapped = points.where("snap.seq IS NULL")
         leaving, arriving = (graph.legs("port", "snap.fraction", role) for role in (True, False))
-        legged = union_all([graph.with_port(points, "snap", "port"), unsnapped]).selectExpr(
+        ported = graph.serving(points, "snap").with_port(points, "snap", "port")
+        legged = union_all([ported, unsnapped]).selectExpr(
             "* EXCEPT (snap, port)",
             f"if(origin IS NULL, {arriving}, {leaving}) AS legs",
             f"if(origin IS NULL, NULL, {totals('port')}) AS totals",

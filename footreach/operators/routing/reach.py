@@ -32,7 +32,7 @@ def soonest_origin(graph: TiledGraph, origins: DataFrame, id_column: str) -> Dat
 def _seeds(graph: TiledGraph, origins: DataFrame, *columns: str) -> DataFrame:
     points = origins.selectExpr(*graph.scope, *columns, "struct(way_id, seq, fraction) AS snap")
     legs = graph.legs("port", "snap.fraction", of_origin=True, with_tiles=True)
-    ported = graph.with_port(points, "snap", "port")
+    ported = graph.serving(points, "snap").with_port(points, "snap", "port")
     seeds = ported.selectExpr("* EXCEPT (snap, port)", f"inline({legs})")
     return seeds.where("weight_ms IS NOT NULL")
 

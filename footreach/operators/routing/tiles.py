@@ -19,6 +19,7 @@ from footreach.functions import planar
 from footreach.functions.sql import double, literal
 from footreach.operators.components import Condensation, condense
 from footreach.operators.frames import aggregate, task_count, union_all
+from footreach.operators.joins import broadcast_if_small, likely_matches
 from footreach.operators.network import Network
 from footreach.operators.routing.graph import Graph, build_graph, leg_fields
 from footreach.operators.rules import DIRECTIONS
@@ -34,6 +35,7 @@ _OUTPUT_BATCH_ROWS = 10_000
 _TASKS_PER_CORE = 4
 _MIN_SHARDS_PER_TASK = 4
 _MAX_SHARDS_PER_TASK = 64
+_PLAN_ROW_BYTES = 48
 # A tile of level k has 2^-k of the usual side. The level is kept in the top bits of a tile's id.
 _WIDEST_LEVEL = -3
 _LEVEL_UNIT = 1 << 58
@@ -166,8 +168,8 @@ class Plan:
     @classmethod
     def of(cls, tiles: DataFrame) -> "Plan":
         tiles = stage(tiles, "plan")
-        total = tiles.selectExpr("sum(origin_shards * destination_shards)").first()[0]
-        return cls(tiles, total or 0)
+        total = tiles.selectExpr("sum(origin_shards * destination_shards)").first()[0] or 0
+        return cls(broadcast_if_small(tiles, total * _PLAN_ROW_BYTES), total)
 
     @property
     def tasks(self) -> int:
@@ -237,6 +239,15 @@ class TiledGraph:
             return self
         return replace(self, graph=replace(self.graph, ports=ports))
 
+    def serving(self, frame: DataFrame, *points: str) -> "TiledGraph":
+        """The graph with hardly more ports than those to which the structs ``points`` are snapped.
+
+        Most segments have no point, and ``with_port`` then shuffles none of those.
+        """
+        snaps = union_all(frame.select(f"{point}.way_id", f"{point}.seq") for point in points)
+        ports = likely_matches(self.graph.ports, snaps, ["way_id", "seq"])
+        return replace(self, graph=replace(self.graph, ports=ports))
+
     def legs(self, port: str, fraction: str, of_origin: bool, with_tiles: bool = False) -> str:
         """The two legs by which a search leaves an origin, or gets to a destination."""
         legs = []

@@ -56,6 +56,7 @@ def _route_staged(graph: TiledGraph, pairs: DataFrame, columns: Sequence[str]) -
 
 def with_legs(graph: TiledGraph, pairs: DataFrame, with_tiles: bool = False) -> DataFrame:
     """Add what a search needs: ``source``, ``departures``, ``arrivals`` and ``totals``."""
+    graph = graph.serving(pairs, "origin", "destination")
     ported = graph.with_port(graph.with_port(pairs, "origin", "_start"), "destination", "_finish")
     return ported.selectExpr(
         *pairs.columns,
