@@ -1,10 +1,14 @@
 """What a job shuffles follows what it needs, also where Spark broadcasts nothing by itself."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from footreach.functions.geodesy import METRES_PER_DEGREE
 from footreach.operators import walks
 from footreach.operators.network import build_network
+from footreach.operators.routing import Tiling, tile_network, tiles
+from footreach.queries.streets import NIGHT_PROFILE
 from tests.plans import measured_plans, rows_shuffled
 
 STEP = 1e-4
@@ -39,3 +43,14 @@ def test_segments_without_a_point_are_not_shuffled_for_their_ports(spark):
         (walk,) = catchments.minima().collect()
     assert walk.distance_mm == pytest.approx(10 * STEP_MM, abs=10)
     assert rows_shuffled(steps) < 20_000 / 5
+
+
+def test_windows_are_sized_from_bundles_of_links_and_still_exactly(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_crowded_windows", Mock(wraps=tiles._crowded_windows))
+    tiled = tile_network(street(spark, 4000, profile=NIGHT_PROFILE), Tiling(max_links=9000))
+    links, crowded = tiled.graph.links, set()
+    for level in range(-3, 1):
+        sizes = tiles.links_by_window(links, Tiling(top_level=level)).groupBy("tile").count()
+        crowded |= {row.tile for row in sizes.where("count > 9000").collect()}
+    assert crowded and tiled.tiling.split == crowded
+    assert tiles._crowded_windows.call_args.args[0].count() < links.count() / 100
