@@ -60,6 +60,11 @@ def rows_shuffled(steps):
     return sum(rows for kind, _, rows in steps if kind == "shuffle")
 
 
+def bytes_shuffled(steps):
+    """The size of the shuffled rows before compression."""
+    return sum(size for kind, _, size in steps if kind == "shuffled bytes")
+
+
 def _steps_of(node):
     kind = node.getClass().getSimpleName()
     if kind == "FileSourceScanExec":
@@ -69,6 +74,7 @@ def _steps_of(node):
         yield "source", "", node.metrics().apply("numOutputRows").value()
     elif kind == "ShuffleExchangeExec":
         yield "shuffle", "", node.metrics().apply("shuffleRecordsWritten").value()
+        yield "shuffled bytes", "", node.metrics().apply("dataSize").value()
     if kind == "AdaptiveSparkPlanExec":
         children = [node.executedPlan()]
     elif kind.endswith("QueryStageExec"):

@@ -4,12 +4,16 @@ from unittest.mock import Mock
 
 import pytest
 
+from footreach.functions.crs import PLANE
 from footreach.functions.geodesy import METRES_PER_DEGREE
-from footreach.operators import walks
+from footreach.functions.sphere import SPHERE
+from footreach.operators import joins, walks
 from footreach.operators.network import build_network
 from footreach.operators.routing import Tiling, tile_network, tiles
+from footreach.operators.snapping import snap_to_network
 from footreach.queries.streets import NIGHT_PROFILE
-from tests.plans import measured_plans, rows_shuffled
+from tests.comparing import rows_of
+from tests.plans import bytes_shuffled, measured_plans, rows_shuffled
 
 STEP = 1e-4
 STEP_MM = STEP * METRES_PER_DEGREE * 1000
@@ -54,3 +58,16 @@ def test_windows_are_sized_from_bundles_of_links_and_still_exactly(spark, monkey
         crowded |= {row.tile for row in sizes.where("count > 9000").collect()}
     assert crowded and tiled.tiling.split == crowded
     assert tiles._crowded_windows.call_args.args[0].count() < links.count() / 100
+
+
+@pytest.mark.parametrize("plane", [PLANE, SPHERE], ids=["plane", "sphere"])
+def test_snapping_shuffles_a_segment_about_once_and_without_derived_columns(
+    spark, monkeypatch, plane
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    network = street(spark, 5000, plane=plane).staged()
+    with measured_plans(spark) as steps:
+        snapped = snap_to_network(along(spark, "id", 50, "id * 100 + 0.5"), network)
+    found = sorted(rows_of(snapped.select("id", "way_id", "snap_mm")))
+    assert found == [(number, number * 100, 0) for number in range(50)]
+    assert bytes_shuffled(steps) < 5000 * 100
