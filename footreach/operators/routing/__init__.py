@@ -4,7 +4,7 @@
 windows. ``catchments`` and ``trips`` route inside the windows, to the points around an origin or
 between given pairs. Whatever they cannot prove there goes to ``relay``, which passes searches from
 window to window. ``landmarks`` makes searches head for far goals. ``paths`` recovers the routes
-themselves, and ``reach`` routes to all nodes.
+themselves, and ``reach`` routes to all nodes. ``listed`` is ``trips`` for pairs given by ids.
 """
 
 from footreach.operators.routing.catchments import (
@@ -13,6 +13,7 @@ from footreach.operators.routing.catchments import (
     Shape,
     snap_catchments,
 )
+from footreach.operators.routing.listed import route_listed
 from footreach.operators.routing.paths import trace_routes
 from footreach.operators.routing.reach import nodes_within, soonest_origin
 from footreach.operators.routing.tiles import DEFAULT_TILING, TiledGraph, Tiling, tile_network
@@ -26,6 +27,7 @@ __all__ = [
     "TiledGraph",
     "Tiling",
     "nodes_within",
+    "route_listed",
     "route_pairs",
     "snap_catchments",
     "soonest_origin",

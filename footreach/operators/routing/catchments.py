@@ -140,19 +140,10 @@ class Catchments:
         it, so any two of them meet exactly once.
         """
         shape = self.shape
-        shared = [*graph.scope, "struct(way_id, seq, fraction) AS snap"]
-        origins = self.origins.selectExpr(
-            *shared, "struct(*) origin", f"{shape.x} x", f"{shape.y} y"
-        )
-        destinations = self.destinations.selectExpr(*shared, "struct(*) AS destination", "x", "y")
-        points = union_all([origins, destinations])
-        unsnapped = points.where("snap.seq IS NULL")
-        leaving, arriving = (graph.legs("port", "snap.fraction", role) for role in (True, False))
-        ported = graph.serving(points, "snap").with_port(points, "snap", "port")
-        legged = union_all([ported, unsnapped]).selectExpr(
-            "* EXCEPT (snap, port)",
-            f"if(origin IS NULL, {arriving}, {leaving}) AS legs",
-            f"if(origin IS NULL, NULL, {totals('port')}) AS totals",
+        legged = legged_points(graph, self.origins, self.destinations).selectExpr(
+            "*",
+            f"if(origin IS NULL, destination.x, origin.{shape.x}) AS x",
+            f"if(origin IS NULL, destination.y, origin.{shape.y}) AS y",
         )
         reach = f"if(origin IS NULL, {double(shape.radius + _SLACK_M)}, 0D)"
         tiled = graph.tiling.in_tiles(legged, box_around("x", "y", reach))
@@ -222,6 +213,20 @@ def snap_catchments(
     )
 
 
+def legged_points(graph: TiledGraph, origins: DataFrame, destinations: DataFrame) -> DataFrame:
+    """Each snapped point as ``origin`` or ``destination``, with its ``legs`` and ``totals``."""
+    shared = [*graph.scope, "struct(way_id, seq, fraction) AS snap"]
+    roles = {"origin": origins, "destination": destinations}
+    points = union_all(rows.selectExpr(*shared, f"struct(*) {end}") for end, rows in roles.items())
+    leaving, arriving = (graph.legs("port", "snap.fraction", role) for role in (True, False))
+    ported = graph.serving(points, "snap").with_port(points, "snap", "port")
+    return union_all([ported, points.where("snap.seq IS NULL")]).selectExpr(
+        "* EXCEPT (snap, port)",
+        f"if(origin IS NULL, {arriving}, {leaving}) AS legs",
+        f"if(origin IS NULL, NULL, {totals('port')}) AS totals",
+    )
+
+
 def _plan(graph: TiledGraph, centres: DataFrame, points: DataFrame, radius: float) -> Plan:
     """Shard counts for the tiles with pairs, from counts of points on a grid of one radius."""
     scope, size = graph.scope, cell_size_for(radius)
@@ -244,7 +249,7 @@ def _route_in_window(
 ) -> pa.Table:
     """Pair and route the points of one task. Spark applies the exact catchment afterwards."""
     starts, finishes = (points.filter(points[end].is_valid()) for end in ("origin", "destination"))
-    starts, searcher = _by_snap_point(starts)
+    starts, searcher = by_snap_point(starts)
     ends = Ends(links, starts["legs"], finishes["legs"])
     centres, places = (floats(side["x"]) + 1j * floats(side["y"]) for side in (starts, finishes))
     spots = shape.places(starts, "origin"), shape.places(finishes, "destination")
@@ -278,7 +283,7 @@ def _route_in_window(
     )
 
 
-def _by_snap_point(starts: pa.Table) -> tuple[pa.Table, np.ndarray]:
+def by_snap_point(starts: pa.Table) -> tuple[pa.Table, np.ndarray]:
     """Origins sorted by snap point, and for each the first one there, whose search it shares."""
     origins = starts["origin"].combine_chunks()
     parts = (origins.field(name).cast(pa.string()) for name in ("way_id", "seq", "fraction"))

@@ -33,6 +33,8 @@ _STEPS_BEFORE_PRUNING = 2
 # That check reads the whole graph. If the steps do not, it waits until they have cost this much.
 _LOCAL_STEPS_BEFORE_PRUNING = 6
 _LOCAL_LABELS_BEFORE_PRUNING = 2_000
+# So many uncapped searches cost more than that check in their very first step.
+_MANY_SEARCHES = 1_000
 _STEPS_BETWEEN_COMPACTIONS = 4
 # A frontier this small needs no more than one task per window.
 _FEW_LABELS = 32
@@ -69,11 +71,14 @@ def spread(graph: TiledGraph, seeds: DataFrame, goals: DataFrame | None = None)
 
     seeds = seeds if is_tagged else seeds.selectExpr("*", "0L AS tag")
     seeds, size = stage_and_count(_least(seeds, key, [*_LABEL, "tile"]), "frontier")
-    frontier, known, spent = seeds, [], []
     relayed, may_prune = 0, has_targets and "marks" not in goals.columns
+    if may_prune and size >= _MANY_SEARCHES and _uncapped_searches(goals, scope) >= _MANY_SEARCHES:
+        goals, may_prune = stage(_reachable_goals(graph, goals, seeds), "goals"), False
+        seeds, size = stage_and_count(seeds.join(goals, key[1:], "left_semi"), "frontier")
+    frontier, known, spent = seeds, [], []
     for steps in itertools.count(1):
         labels = _search_step(graph, frontier, size, goals, kernel)
-        found, at_borders = stage_and_count(labels, "labels", "tile IS NOT NULL")
+        found, at_borders = stage_and_count(labels, "labels", "tile IS NOT NULL", is_bulky=True)
         known += [frontier.drop("tile"), found.where("tile IS NULL").drop("tile")]
         spent += [found] if frontier is seeds else [found, frontier]
         if not at_borders:
@@ -141,6 +146,10 @@ def _with_lower_caps(goals: DataFrame, labels: DataFrame, key: Sequence[str]) ->
     return aggregate(union_all([goals, reached]), key, *least)
 
 
+def _uncapped_searches(goals: DataFrame, scope: Sequence[str]) -> int:
+    return goals.where("cap_ms IS NULL").select("source", *scope).distinct().count()
+
+
 def _is_worth_pruning(graph: TiledGraph, steps: int, relayed_labels: int) -> bool:
     is_small = steps < _LOCAL_STEPS_BEFORE_PRUNING and relayed_labels < _LOCAL_LABELS_BEFORE_PRUNING
     return steps >= _STEPS_BEFORE_PRUNING and not (graph.graph.is_clustered and is_small)
@@ -193,7 +202,8 @@ def _spread_in_window(
     mark_count: int,
 ) -> pa.Table:
     """Search one window. Rows of ``work`` with a weight are seeds; the others are goals."""
-    window, work = Window(links), work.sort_by("source")
+    needed = work["vertex"].combine_chunks() if has_targets else None
+    window, work = Window(links, needed), work.sort_by("source")
     names, (source,) = numbered(work["source"])
     vertex = window.vertices(work["vertex"], window.entry)
     cost = as_costs(work["weight_ms"], work["length_mm"])

@@ -22,6 +22,7 @@ from footreach.operators.routing import (
     Shape,
     TiledGraph,
     Tiling,
+    route_listed,
     route_pairs,
     snap_catchments,
     tile_network,
@@ -215,12 +216,11 @@ def given_walks(
         lambda: stage(snap_stacked(project(points, network.plane), network), "snaps"),
         partial(tile_network, network, tiling),
     )
-    for layer, end in (("stop", "origin"), ("house", "destination")):
-        own = snapped.where(f"layer = '{layer}'").drop("layer")
-        own = own.selectExpr(f"feature_id AS {layer}_id", f"struct(*) AS {end}")
-        pairs = attach(pairs, own, [f"{layer}_id"], "inner")
-    ids = "origin.feature_id AS stop_id", "destination.feature_id AS house_id"
-    return route_pairs(graph, pairs.select("origin", "destination"), [*ids, "distance_mm"])
+    snapped = snapped.withColumnRenamed("feature_id", "point_id")
+    ends = (snapped.where(f"layer = '{layer}'").drop("layer") for layer in ("stop", "house"))
+    listed = pairs.selectExpr("stop_id AS origin_id", "house_id AS destination_id")
+    ids = "origin.point_id AS stop_id", "destination.point_id AS house_id"
+    return route_listed(graph, *ends, listed, [*ids, "distance_mm"])
 
 
 def stop_transfers(

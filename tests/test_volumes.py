@@ -9,10 +9,12 @@ from footreach.functions.geodesy import METRES_PER_DEGREE
 from footreach.functions.sphere import SPHERE
 from footreach.operators import joins, walks
 from footreach.operators.network import build_network
-from footreach.operators.routing import Tiling, tile_network, tiles
+from footreach.operators.routing import Tiling, relay, tile_network, tiles, trips
 from footreach.operators.snapping import snap_to_network
+from footreach.queries.inputs import points_and_network
 from footreach.queries.streets import NIGHT_PROFILE
-from tests.comparing import rows_of
+from tests.brute_force.geometry import placed
+from tests.comparing import assert_same_rows, rows_of
 from tests.plans import bytes_shuffled, measured_plans, rows_shuffled
 
 STEP = 1e-4
@@ -71,3 +73,28 @@ def test_snapping_shuffles_a_segment_about_once_and_without_derived_columns(
     found = sorted(rows_of(snapped.select("id", "way_id", "snap_mm")))
     assert found == [(number, number * 100, 0) for number in range(50)]
     assert bytes_shuffled(steps) < 5000 * 100
+
+
+def test_given_pairs_are_shuffled_as_ids(spark):
+    houses, stops = along(spark, "house_id", 200, "id % 50"), along(spark, "stop_id", 50)
+    pairs = spark.range(10_000).selectExpr("id % 50 AS stop_id", "id DIV 50 AS house_id")
+    network = street(spark, 50).staged()
+    with measured_plans(spark) as steps:
+        found = rows_of(walks.given_walks(pairs, houses, stops, network))
+    assert sorted(row[:2] for row in found) == sorted(rows_of(pairs))
+    assert all(abs(mm - abs(stop - house % 50) * STEP_MM) < 50 for stop, house, mm in found)
+    assert bytes_shuffled(steps) < 10_000 * 250
+
+
+def test_far_pairs_searched_from_their_busier_end_equal_brute_force(spark, odd_world, monkeypatch):
+    monkeypatch.setattr(trips, "_FEW_PAIRS", 1)
+    monkeypatch.setattr(relay, "_MANY_SEARCHES", 1)
+    monkeypatch.setattr(trips, "_route_staged", Mock(wraps=trips._route_staged))
+    houses, stops = ([*filter(placed, rows)] for rows in (odd_world.houses, odd_world.stops))
+    pairs = [(stop, house) for stop in stops for house in houses[:3]]
+    pairs += [(stops[0], house) for house in houses[3:]]
+    expected = [(a["stop_id"], b["house_id"], odd_world.streets.walk(a, b)[2]) for a, b in pairs]
+    listed = spark.createDataFrame([row[:2] for row in expected], "stop_id long, house_id long")
+    found = walks.given_walks(listed, *points_and_network(spark, odd_world.folder), Tiling(150, 30))
+    assert_same_rows(rows_of(found), expected)
+    assert {call.args[0].backwards for call in trips._route_staged.call_args_list} == {False, True}
