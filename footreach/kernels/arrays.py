@@ -61,17 +61,25 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
 
 
 def pairs_within(
-    centres: np.ndarray, points: np.ndarray, radius: float, chunk: int = 100_000
+    centres: np.ndarray,
+    points: np.ndarray,
+    radius: float,
+    chunk: int = 100_000,
+    groups: np.ndarray | None = None,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Indices of the centres and points, given as ``x + iy``, that lie within ``radius``.
 
     The pairs come ordered by centre, in one or more runs of about ``chunk`` tried pairs. Points
     are sorted into rows one radius high, so that each centre reads three short stretches of them.
+    ``groups`` may number the centres and then the points; pairs then stay within their group.
     """
-    keys = np.floor(points.imag / radius) + 1j * points.real
+    count = 1 if groups is None else groups.max(initial=0) + 1
+    rows = np.floor(np.r_[centres.imag, points.imag] / max(radius, 1.0))
+    rows = rows if groups is None else rows * count + groups
+    keys = rows[len(centres) :] + 1j * points.real
     order = np.argsort(keys)
     keys = keys[order]
-    rows = np.floor(centres.imag / radius)[:, None] + (-1, 0, 1)
+    rows = rows[: len(centres), None] + (-count, 0, count)
     first = np.searchsorted(keys, rows + 1j * (centres.real[:, None] - radius), "left")
     counts = np.searchsorted(keys, rows + 1j * (centres.real[:, None] + radius), "right") - first
     tried = counts.sum(axis=1)

@@ -51,7 +51,8 @@ _SLACK_M = 1e-6
 class Shape:
     """An origin's catchment: a circle, or a buffer of so many ``sides``, around two columns.
 
-    ``snap_catchments`` sets ``is_on_sphere`` from the network.
+    ``snap_catchments`` sets ``is_on_sphere`` from the network. With a ``group`` column, it holds
+    only the destinations that have the origin's value there.
     """
 
     radius: float
@@ -59,6 +60,7 @@ class Shape:
     x: str = "x"
     y: str = "y"
     is_on_sphere: bool = False
+    group: str | None = None
 
     def __post_init__(self) -> None:
         if self.is_on_sphere and (self.sides or (self.x, self.y) != ("x", "y")):
@@ -67,6 +69,11 @@ class Shape:
     @property
     def holds_pair(self) -> str:
         """Whether the struct ``destination`` lies in the catchment of ``origin``."""
+        belongs = f"origin.{self.group} = destination.{self.group}" if self.group else "true"
+        return f"{belongs} AND ({self._is_near})"
+
+    @property
+    def _is_near(self) -> str:
         if self.is_on_sphere:
             gap = haversine_m("origin.lon", "origin.lat", *DESTINATION_POSITION)
             return f"{gap} <= {double(self.radius)}"
@@ -99,6 +106,16 @@ class Catchments:
     shape: Shape
     plan: Plan
 
+    @classmethod
+    def of(
+        cls, graph: TiledGraph, origins: DataFrame, destinations: DataFrame, shape: Shape
+    ) -> "Catchments":
+        """For staged points that are snapped to the graph's network already."""
+        shape = replace(shape, is_on_sphere=graph.graph.is_on_sphere)
+        centres = origins.withColumns({"x": origins[shape.x], "y": origins[shape.y]})
+        plan = _plan(graph, centres, destinations, shape.radius, shape.group)
+        return cls(graph, origins, destinations, shape, plan)
+
     @property
     def position(self) -> list[str]:
         """The columns that identify the place of a destination."""
@@ -227,21 +244,28 @@ def legged_points(graph: TiledGraph, origins: DataFrame, destinations: DataFrame
     )
 
 
-def _plan(graph: TiledGraph, centres: DataFrame, points: DataFrame, radius: float) -> Plan:
+def _plan(
+    graph: TiledGraph,
+    centres: DataFrame,
+    points: DataFrame,
+    radius: float,
+    group: str | None = None,
+) -> Plan:
     """Shard counts for the tiles with pairs, from counts of points on a grid of one radius."""
     scope, size = graph.scope, cell_size_for(radius)
+    shared = [*scope, group] if group else scope
     homed = centres.selectExpr("*", f"{graph.tiling.home('x', 'y')} AS tile")
     looking = in_cells(homed, box_around("x", "y", double(radius)), size)
-    looking = aggregate(looking, ["cell", "tile", *scope], "count(*) AS origins")
-    present = points.selectExpr(*scope, f"{planar.cell_of('x', 'y', size)} AS cell")
-    present = aggregate(present, ["cell", *scope], "count(*) AS destinations")
+    looking = aggregate(looking, ["cell", "tile", *shared], "count(*) AS origins")
+    present = points.selectExpr(*shared, f"{planar.cell_of('x', 'y', size)} AS cell")
+    present = aggregate(present, ["cell", *shared], "count(*) AS destinations")
     # An origin looks into nine cells, and its circle covers about a third of them.
     shards = graph.tiling.shards(
         "greatest(ceil(sum(origins) / 9), max(origins))",
         "sum(destinations)",
         "sum(double(origins) * destinations) / 3",
     )
-    return Plan.of(aggregate(looking.join(present, ["cell", *scope]), ["tile", *scope], *shards))
+    return Plan.of(aggregate(looking.join(present, ["cell", *shared]), ["tile", *scope], *shards))
 
 
 def _route_in_window(
@@ -270,7 +294,11 @@ def _route_in_window(
         kept[sure] = among_least(distance, end[sure], len(places), shortest)
         return [column[kept] for column in trips]
 
-    pairs = pairs_within(centres, places, shape.radius + _SLACK_M)
+    groups = None
+    if shape.group:
+        values = pa.concat_arrays([snap.field(shape.group) for snap in snaps])
+        groups = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    pairs = pairs_within(centres, places, shape.radius + _SLACK_M, groups=groups)
     runs = [contenders(start, end, *ends.route(searcher[start], end)) for start, end in pairs]
     start, end, cost, is_final = contenders(*map(np.concatenate, zip(*runs, strict=True)))
     return pa.table(

@@ -2,19 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from footreach.functions import planar
 from footreach.functions.crs import PLANE, Albers
 from footreach.functions.geodesy import haversine_m, metres
 from footreach.operators.frames import aggregate, attach, top_rows, union_all
-from footreach.operators.joins import salted_join
+from footreach.operators.joins import likely_matches
 from footreach.operators.kmeans import kmeans
 from footreach.operators.network import Network
 from footreach.operators.rankings import HOUSEHOLDS, best_stops
-from footreach.operators.routing import nodes_within, route_pairs
+from footreach.operators.routing import Catchments, Shape, nodes_within
 from footreach.operators.snapping import snap_stacked
 from footreach.operators.spatial import (
     DEFAULT_RADIUS_M,
     in_neighbourhood,
+    project,
     radius_join,
     sites,
     within_radius,
@@ -91,36 +91,39 @@ def relocate_stops(
     The result has each stop's old and new position, ``node_id`` (null if it stays), ``moved_m``,
     its houses and residents, and their total walk before and after, in resident-metres.
     """
-    network.require_plane()
+    plane = network.require_plane()
     network = network.staged()
     people = ["count(*) AS n_houses", "sum(greatest(residents, 0)) AS residents"]
     catchments = stop_catchments(houses, stops, network, radius, house_measures=people)
 
     def served() -> DataFrame:
-        homes = catchments.destinations.selectExpr("lon", "lat", "struct(*) AS destination")
-        return stage(best_stops(catchments).join(homes, ["lon", "lat"]), "served")
+        homes = best_stops(catchments).join(catchments.destinations, ["lon", "lat"])
+        return stage(homes, "served", is_bulky=True)
 
     def options() -> DataFrame:
-        nodes = network.nodes().where("startpoint").select("node_id", "lon", "lat", "x", "y")
+        ends = network.segments.where("startpoint").selectExpr(
+            "stack(2, node1, lon1, lat1, node2, lon2, lat2) AS (node_id, lon, lat)"
+        )
         near = nodes_within(catchments.graph, catchments.origins, "stop_id", max_shift_ms)
-        snapped = snap_stacked(near.select("stop_id", "node_id").join(nodes, "node_id"), network)
-        return stage(snapped.selectExpr("stop_id", "struct(*) AS origin"), "options")
+        near = stage(near.select("stop_id", "node_id"), "near-nodes", is_bulky=True)
+        nodes = likely_matches(ends, near, ["node_id"]).distinct()
+        tried = stage(near.join(nodes, "node_id"), "near-nodes", is_bulky=True)
+        return stage(project(snap_stacked(tried, network), plane), "options", is_bulky=True)
 
     clients, candidates = side_by_side(houses.sparkSession, served, options)
     total = "sum(double(distance_mm) * residents)"
     today = aggregate(
-        clients.select("stop_id", "distance_mm", "destination.n_houses", "destination.residents"),
+        clients,
         ["stop_id"],
         "count(*) AS n_sites",
         "sum(n_houses) AS n_houses",
         "sum(residents) AS residents",
         f"{total} AS before_mm",
     )
-    in_range = planar.in_buffer("destination.x - origin.x", "destination.y - origin.y", radius)
-    trials = salted_join(clients, candidates, "stop_id", (), in_range)
-    trials = trials.select("origin", "destination")
+    homes, own_clients = clients.drop("distance_mm", "n_houses"), Shape(radius, group="stop_id")
+    trials = Catchments.of(catchments.graph, candidates, homes, own_clients)
     site = ["origin.stop_id", "origin.node_id", "origin.lon AS new_lon", "origin.lat AS new_lat"]
-    walks = route_pairs(catchments.graph, trials, [*site, "destination.residents", "distance_mm"])
+    walks = trials.walks(*site, "destination.residents", "distance_mm")
     outcomes = aggregate(
         walks,
         ["stop_id", "node_id", "new_lon", "new_lat"],

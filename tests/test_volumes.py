@@ -7,7 +7,7 @@ import pytest
 from footreach.functions.crs import PLANE
 from footreach.functions.geodesy import METRES_PER_DEGREE
 from footreach.functions.sphere import SPHERE
-from footreach.operators import joins, walks
+from footreach.operators import joins, siting, walks
 from footreach.operators.network import build_network
 from footreach.operators.routing import Tiling, relay, tile_network, tiles, trips
 from footreach.operators.snapping import snap_to_network
@@ -98,3 +98,15 @@ def test_far_pairs_searched_from_their_busier_end_equal_brute_force(spark, odd_w
     found = walks.given_walks(listed, *points_and_network(spark, odd_world.folder), Tiling(150, 30))
     assert_same_rows(rows_of(found), expected)
     assert {call.args[0].backwards for call in trips._route_staged.call_args_list} == {False, True}
+
+
+def test_relocation_shuffles_no_pair_of_a_tried_node_and_a_house(spark):
+    network, stops, sizes = street(spark, 44).staged(), along(spark, "stop_id", 1, 20), []
+    houses = along(spark, "house_id", 441, "id / 10").selectExpr("*", "1 AS residents")
+    for shift_ms in (30_000, 600_000):
+        with measured_plans(spark) as steps:
+            (moved,) = siting.relocate_stops(houses, stops, network, shift_ms).collect()
+        assert (moved.node_id, moved.n_houses) == (22, 441)
+        sizes.append(rows_shuffled(steps))
+    # The longer shift tries over thirty more nodes, each with every house.
+    assert sizes[1] - sizes[0] < 30 * 441 / 4
