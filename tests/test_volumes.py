@@ -11,6 +11,7 @@ from footreach.operators import joins, siting, walks
 from footreach.operators.network import build_network
 from footreach.operators.routing import Tiling, relay, tile_network, tiles, trips
 from footreach.operators.snapping import snap_to_network
+from footreach.plans import trips as stored_trips
 from footreach.queries.inputs import points_and_network
 from footreach.queries.streets import NIGHT_PROFILE
 from tests.brute_force.geometry import placed
@@ -110,3 +111,14 @@ def test_relocation_shuffles_no_pair_of_a_tried_node_and_a_house(spark):
         sizes.append(rows_shuffled(steps))
     # The longer shift tries over thirty more nodes, each with every house.
     assert sizes[1] - sizes[0] < 30 * 441 / 4
+
+
+def test_many_trips_share_the_copies_of_a_window(spark, tmp_path, monkeypatch):
+    stored_trips.prepare_routing(street(spark, 2000), str(tmp_path))
+    starts = along(spark, "id", 20_000, "id / 10")
+    wanted = starts.selectExpr("id", "lon from_lon", "lat from_lat", "83D to_lon", "55D to_lat")
+    dealt, deal = [], trips.deal_pairs
+    monkeypatch.setattr(trips, "deal_pairs", lambda *given: dealt.append(deal(*given)) or dealt[-1])
+    found = stored_trips.run_trips(wanted, str(tmp_path), f"{tmp_path}/walks")
+    assert found.where(f"abs(distance - id * {STEP_MM / 10_000}) < 1.5").count() == 20_000
+    assert dealt[0][0].shards < 20_000 / 128 / 3
