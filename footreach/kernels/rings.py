@@ -68,8 +68,13 @@ def outline_cells(cells: np.ndarray) -> list[np.ndarray]:
         column, row = np.nonzero(filled & ~np.roll(filled, (-dx, -dy), axis=(0, 1)))
         half_step = complex(dx, dy) / 2
         middle = corner + column + 1j * row + (0.5 + 0.5j) + half_step
-        sides.extend(middle[:, None] + [-1j * half_step, 1j * half_step])
-    return [_smoothed(ring) for ring in stitch_rings(sides)]
+        sides.append(middle[:, None] + [-1j * half_step, 1j * half_step])
+    starts, ends = np.concatenate(sides).T
+    order = np.lexsort((ends.imag, ends.real, starts.imag, starts.real))
+    starts, ends = starts[order], ends[order]
+    # As many sides leave a grid corner as arrive there, so the n-th end meets the n-th start.
+    following = dict(zip(np.argsort(ends, kind="stable").tolist(), range(len(ends)), strict=True))
+    return [_smoothed(starts[[*chain, chain[0]]]) for chain in _chains(len(starts), following)]
 
 
 def as_coordinates(polygons: list[list[np.ndarray]]) -> list:
@@ -107,10 +112,10 @@ def _chains(count: int, following: dict[int, int]) -> Iterator[list[int]]:
 
 def _smoothed(ring: np.ndarray, passes: int = 3) -> np.ndarray:
     """Cut corners by repeatedly joining the midpoints of the sides."""
-    points = ring[:-1]
     for _ in range(passes):
-        points = (points + np.roll(points, -1)) / 2
-    return np.append(points, points[0])
+        points = (ring[:-1] + ring[1:]) / 2
+        ring = np.concatenate([points, points[:1]])
+    return ring
 
 
 def _encloses(ring: np.ndarray, point: complex) -> bool:

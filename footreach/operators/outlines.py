@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from footreach.functions import planar
 from footreach.functions.sql import double
 from footreach.kernels import rings
+from footreach.kernels.arrays import in_chunks
 from footreach.operators.frames import aggregate, attach, task_count
 from footreach.operators.spatial import radius_join
 from footreach.sources.scratch import stage
@@ -25,6 +26,7 @@ _OUTLINE = (
 )
 _MIN_HOLE_M2 = 1.0
 _SLACK = 1e-9
+_OUTLINES_PER_BATCH = 256
 
 
 def dissolve_buffers(
@@ -83,7 +85,8 @@ def draw_outlines(
     arrow_schema = to_arrow_schema(added)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        chunks = in_chunks(batches, _OUTLINES_PER_BATCH)
+        for batch in (part for chunk in chunks for part in chunk.to_batches()):
             rows = [_measured(to_rings(each.values.to_numpy())) for each in batch["numbers"]]
             outlines = pa.RecordBatch.from_pylist(rows, arrow_schema)
             columns = [*batch.drop_columns("numbers").columns, *outlines.columns]

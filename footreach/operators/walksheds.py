@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from footreach.functions.sql import double
 from footreach.kernels.rings import outline_cells
-from footreach.operators.frames import aggregate, attach
-from footreach.operators.joins import Side, salted_join
+from footreach.operators.frames import aggregate, attach, task_count
+from footreach.operators.joins import Side, likely_matches, salted_join
 from footreach.operators.network import Network
 from footreach.operators.outlines import draw_outlines
 from footreach.operators.routing import (
@@ -26,6 +26,7 @@ from footreach.sources.scratch import stage
 MINUTE_MS = 60_000
 
 _CELL_M = 25.0
+_SITES_PER_TASK = 1000
 
 
 def walk_time_field(
@@ -60,9 +61,11 @@ def walkshed_outlines(stops: DataFrame, network: Network, minutes: Sequence[int]
     network = network.staged()
     origins, limit_ms, cell = _stop_sites(stops, network), MINUTE_MS * max(minutes), double(_CELL_M)
     share = f"least(coalesce(try_divide({limit_ms} - start_ms, weight_ms), 1D), 1D)"
+    # A site's stretches meet once, in tasks sized by their work. Its many cells are never shuffled.
     samples = (
         _stretches(origins, network, limit_ms)
         .where(f"weight_ms IS NOT NULL AND start_ms <= {limit_ms}")
+        .repartition(task_count(origins, origins.count() / _SITES_PER_TASK), "site_id")
         .selectExpr("*", f"{share} AS share")
         .selectExpr("*", f"floor(share * hypot(x2 - x1, y2 - y1) / {cell}) + 1 AS steps")
         .selectExpr("*", "explode(sequence(0, steps)) AS step")
@@ -95,10 +98,18 @@ def _stop_sites(stops: DataFrame, network: Network) -> DataFrame:
 
 
 def _per_stop(rows: DataFrame, stops: DataFrame, origins: DataFrame, network: Network) -> DataFrame:
-    """Repeat the rows of each site for all stops there."""
+    """Repeat the rows of each site for all stops there, as a view of staged tables.
+
+    Most sites have only the stop that names them, and their rows are not shuffled.
+    """
     position, key = ["lon", "lat", *network.scope], [*network.scope, "site_id"]
     members = attach(stops.select("stop_id", *position), origins, position).select(*key, "stop_id")
-    return salted_join(members, stage(rows, "by-site"), "site_id", network.scope).drop("site_id")
+    rows = stage(rows, "by-site", is_bulky=True).where("site_id IS NOT NULL")
+    naming = origins.selectExpr(*key, "site_id AS stop_id").distinct()
+    others = stage(members.where("site_id IS NOT NULL").exceptAll(naming), "other-stops")
+    shared = stage(likely_matches(rows, others, key), "by-site", is_bulky=True)
+    copies = stage(salted_join(others, shared, "site_id", network.scope), "by-stop", is_bulky=True)
+    return copies.unionByName(rows.selectExpr("*", "site_id AS stop_id")).drop("site_id")
 
 
 def _stretches(origins: DataFrame, network: Network, limit_ms: int) -> DataFrame:
@@ -112,9 +123,12 @@ def _stretches(origins: DataFrame, network: Network, limit_ms: int) -> DataFrame
         ) AS (forward, node_id, x1, y1, x2, y2, weight_ms, toll_ms)""",
     )
     nodes = nodes_within(tile_network(network), origins, "site_id", limit_ms)
-    arrivals = stage(nodes.selectExpr("site_id", "node_id", "weight_ms AS at_ms"), "arrivals")
-    onward = salted_join(arrivals, Side(edges, is_view=True), "node_id")
-    first = origins.select("site_id", "way_id", "seq", "fraction").join(edges, ["way_id", "seq"])
+    arrivals = nodes.selectExpr("site_id", "node_id", "weight_ms AS at_ms")
+    arrivals, key = stage(arrivals, "arrivals", is_bulky=True), ["way_id", "seq"]
+    leaving = Side(likely_matches(edges, arrivals, ["node_id"]), is_view=True)
+    onward = salted_join(arrivals, leaving, "node_id")
+    own_edges = likely_matches(edges, origins, key)
+    first = origins.select("site_id", *key, "fraction").join(own_edges, key)
     first = first.selectExpr("*", "if(forward, fraction, 1 - fraction) AS behind").selectExpr(
         "site_id",
         "x1 + behind * (x2 - x1) AS x1",

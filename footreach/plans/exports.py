@@ -135,7 +135,7 @@ def export_cluster_outlines(
         members, "cluster_id", radius * clusters.BUFFER_SHARE, clusters.BUFFER_SIDES
     )
     sizes = members.where("stop_id = cluster_id").select("cluster_id", "n_stops")
-    sized = sizes.join(shapes.hint("merge"), "cluster_id")
+    sized = stage(sizes.join(shapes.hint("merge"), "cluster_id"), "outlines")
     return _write_outlines(sized, output, "clusters", plane)
 
 
@@ -164,7 +164,6 @@ def _write_pair_lines(catchments: Catchments, output: str, plane: Albers) -> Dat
 
 
 def _write_outlines(shapes: DataFrame, output: str, name: str, plane: Albers) -> DataFrame:
-    shapes = stage(shapes, "outlines")
     layer = Layer(name, "MULTIPOLYGON", "polygons", ("polygons", "wkt"), plane)
     write_geopackages(shapes, output, layer)
     return shapes.drop("polygons")

@@ -6,7 +6,7 @@ import sqlite3
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -133,7 +133,7 @@ class GeoPackageWriter(FileSetWriter):
         with closing(sqlite3.connect(":memory:")) as database:
             self._create_layer(database, srs_id)
             for batch in batches:
-                shapes = batch.column(1).to_pylist()
+                shapes = _nested_lists(batch.column(1))
                 blobs = [encode_geometry(self._geometry_type, shape, srs_id) for shape in shapes]
                 database.executemany(
                     f"INSERT INTO {sqlite_name(self._table)} VALUES (NULL, {marks})",
@@ -206,6 +206,14 @@ def _one_system_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield batch[start:end]
 
 
+def _nested_lists(column: pa.Array) -> list:
+    """``to_pylist`` for numbers in lists of any depth, without an Arrow scalar for each of them."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
+    items, sizes = iter(_nested_lists(column.flatten())), _nested_lists(column.value_lengths())
+    return [None if size is None else list(islice(items, size)) for size in sizes]
+
+
 def _column_type(data_type: DataType) -> str:
     if isinstance(data_type, DecimalType) and data_type.precision <= _EXACT_DIGITS:
         return "DOUBLE"

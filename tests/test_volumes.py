@@ -2,12 +2,14 @@
 
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from footreach.functions.crs import PLANE
 from footreach.functions.geodesy import METRES_PER_DEGREE
 from footreach.functions.sphere import SPHERE
-from footreach.operators import joins, siting, walks
+from footreach.kernels import rings
+from footreach.operators import joins, siting, walks, walksheds
 from footreach.operators.network import build_network
 from footreach.operators.routing import Tiling, relay, tile_network, tiles, trips
 from footreach.operators.snapping import snap_to_network
@@ -122,3 +124,22 @@ def test_many_trips_share_the_copies_of_a_window(spark, tmp_path, monkeypatch):
     found = stored_trips.run_trips(wanted, str(tmp_path), f"{tmp_path}/walks")
     assert found.where(f"abs(distance - id * {STEP_MM / 10_000}) < 1.5").count() == 20_000
     assert dealt[0][0].shards < 20_000 / 128 / 3
+
+
+def test_only_the_outlines_of_shared_sites_are_shuffled(spark):
+    network, stops = street(spark, 200).staged(), along(spark, "stop_id", 102, "id % 100 * 2")
+    outlines = walksheds.walkshed_outlines(stops, network, [3])
+    with measured_plans(spark) as steps:
+        found = rows_of(outlines.select("stop_id", "wkt"))
+    shapes = dict(found)
+    assert sorted(stop for stop, _ in found) == list(range(102))
+    assert (shapes[100], shapes[101]) == (shapes[0], shapes[1]) and shapes[0] != shapes[50]
+    assert rows_shuffled(steps) == 0
+
+
+def test_cells_are_outlined_without_searching_for_the_next_side(monkeypatch):
+    monkeypatch.delattr(rings, "_successors")
+    frame = [complex(x, y) for x in range(7) for y in range(7) if {x, y} & {0, 6}]
+    found = rings.outline_cells(np.array([*frame, 20 + 0j]))
+    assert [len(ring) - 1 for ring in found] == [36, 12, 12]
+    assert [np.sign(rings.signed_area(ring)) for ring in found] == [1, -1, 1]
