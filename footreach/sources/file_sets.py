@@ -10,6 +10,7 @@ owner to restore or remove.
 import json
 import posixpath
 import re
+import shutil
 import uuid
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
@@ -17,6 +18,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cache
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -25,6 +28,8 @@ from pyspark.sql.datasource import DataSourceArrowWriter, WriterCommitMessage
 
 from footreach.sources.task_files import open_file, open_file_system
 
+Part = Mapping[str, bytes | BinaryIO]
+
 MANIFEST = "_MANIFEST"
 
 _PART_NAME = re.compile(r"part-\d+-\d+-[0-9a-f]{12}\.\w+|part-\d{5}\.gpkg")
@@ -47,8 +52,11 @@ class FileSetWriter(DataSourceArrowWriter):
         self._drafts = f"{self._folder}/_writing-{self._run}"
 
     @abstractmethod
-    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, bytes]]:
-        """For each part that the rows fill, the content of its files by their suffix."""
+    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
+        """For each part that the rows fill, the content of its files by their suffix.
+
+        A content that is an open file is copied before the next part is asked for.
+        """
 
     @abstractmethod
     def empty_part(self) -> Mapping[str, bytes]:
@@ -83,7 +91,7 @@ class FileSetWriter(DataSourceArrowWriter):
         with suppress(FileNotFoundError):
             self._files.delete_dir(self._drafts)
 
-    def _draft(self, parts: Iterable[Mapping[str, bytes]], partition: int) -> Drafts:
+    def _draft(self, parts: Iterable[Part], partition: int) -> Drafts:
         attempt, paths = f"{self._drafts}/{uuid.uuid4().hex}", []
         for number, contents in enumerate(parts):
             for suffix, content in contents.items():
@@ -95,10 +103,10 @@ class FileSetWriter(DataSourceArrowWriter):
         self._store(f"{self._drafts}/{MANIFEST}", json.dumps(sorted(names)).encode())
         self._files.move(f"{self._drafts}/{MANIFEST}", f"{self._folder}/{MANIFEST}")
 
-    def _store(self, path: str, content: bytes) -> None:
+    def _store(self, path: str, content: bytes | BinaryIO) -> None:
         self._files.create_dir(posixpath.dirname(path))
         with self._files.open_output_stream(path, compression=None) as output:
-            output.write(content)
+            shutil.copyfileobj(BytesIO(content) if isinstance(content, bytes) else content, output)
 
     def _move_all(self, paths: list[str], folder: str) -> None:
         self._files.create_dir(folder)

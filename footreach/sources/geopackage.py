@@ -3,11 +3,12 @@
 import datetime
 import json
 import sqlite3
+import tempfile
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from itertools import chain, groupby, islice, pairwise
-from typing import Any
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +21,7 @@ from footreach.functions.geodesy import is_placed
 from footreach.functions.sql import quoted, unused_name
 from footreach.kernels.features import declared_type, encode_geometry, sqlite_name
 from footreach.operators.grids import ZoneGrid
-from footreach.sources.file_sets import FileSetWriter
+from footreach.sources.file_sets import FileSetWriter, Part
 from footreach.sources.layer_files import typed
 from footreach.sources.layer_source import attribute_field, read_layers
 from footreach.sources.task_files import registered, task_path
@@ -112,7 +113,7 @@ class GeoPackageSink(DataSource):
 
 
 class GeoPackageWriter(FileSetWriter):
-    """Builds each file in memory. It ends when it is full, or where the srs id changes."""
+    """Builds each file on the task's disk. It ends when it is full, or where the srs id changes."""
 
     def __init__(self, options: Mapping[str, str], schema: StructType, overwrite: bool):
         super().__init__(options["path"], overwrite)
@@ -120,17 +121,25 @@ class GeoPackageWriter(FileSetWriter):
         self._geometry_type = options.get("geometry_type", "POINT")
         self._definitions = json.loads(options.get("definitions", "{}"))
 
-    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Mapping[str, bytes]]:
+    def parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
         for srs_id, run in groupby(_one_system_each(batches), lambda batch: batch[0][0].as_py()):
             for first in run:
-                yield self._file(srs_id, chain([first], run))
+                with self._file(srs_id, chain([first], run)) as file:
+                    yield {"gpkg": file}
 
     def empty_part(self) -> Mapping[str, bytes]:
-        return self._file(int(next(iter(self._definitions), _WGS84_SRS_ID)), iter(()))
+        with self._file(int(next(iter(self._definitions), _WGS84_SRS_ID)), iter(())) as file:
+            return {"gpkg": file.read()}
 
-    def _file(self, srs_id: int, batches: Iterator[pa.RecordBatch]) -> Mapping[str, bytes]:
+    @contextmanager
+    def _file(self, srs_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryIO]:
         marks, size = ", ".join("?" * (len(self._attributes) + 1)), 0
-        with closing(sqlite3.connect(":memory:")) as database:
+        with (
+            tempfile.NamedTemporaryFile(prefix="footreach-", suffix=".gpkg") as file,
+            closing(sqlite3.connect(file.name)) as database,
+        ):
+            # A failed task starts afresh, so the file needs no protection against a crash.
+            database.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF;")
             self._create_layer(database, srs_id)
             for batch in batches:
                 shapes = _nested_lists(batch.column(1))
@@ -143,7 +152,7 @@ class GeoPackageWriter(FileSetWriter):
                 if size >= _FILE_BYTES:
                     break
             database.commit()
-            return {"gpkg": database.serialize()}
+            yield file
 
     def _create_layer(self, database: sqlite3.Connection, srs_id: int) -> None:
         table, fields = self._table, self._attributes
