@@ -45,7 +45,7 @@ def trace_routes(graph: TiledGraph, routes: DataFrame) -> DataFrame:
 def _traced(graph: TiledGraph, routes: DataFrame) -> DataFrame:
     """Trace in the windows. Routes that may leave them get wider windows, and then corridors."""
     carried = [*routes.columns, "totals"]
-    plan, work = deal_pairs(graph, stage(routes, "pairs"))
+    plan, work = deal_pairs(graph, stage(routes, "pairs", is_bulky=True))
     schema = extended_schema(
         work,
         carried,
@@ -57,7 +57,7 @@ def _traced(graph: TiledGraph, routes: DataFrame) -> DataFrame:
         return _trace_in_window(links, rows, carried)
 
     traced = graph.run(plan, work, kernel, schema, link_columns=["way_id"])
-    traced, incomplete = stage_and_count(traced, "traces", "NOT is_complete")
+    traced, incomplete = stage_and_count(traced, "traces", "NOT is_complete", is_bulky=True)
     if not incomplete:
         return traced
     complete, straying = traced.where("is_complete"), traced.where("NOT is_complete")

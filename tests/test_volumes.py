@@ -9,7 +9,7 @@ from footreach.functions.crs import PLANE
 from footreach.functions.geodesy import METRES_PER_DEGREE
 from footreach.functions.sphere import SPHERE
 from footreach.kernels import rings
-from footreach.operators import joins, siting, walks, walksheds
+from footreach.operators import joins, rankings, siting, walks, walksheds
 from footreach.operators.network import build_network
 from footreach.operators.routing import Tiling, relay, tile_network, tiles, trips
 from footreach.operators.snapping import snap_to_network
@@ -143,3 +143,11 @@ def test_cells_are_outlined_without_searching_for_the_next_side(monkeypatch):
     found = rings.outline_cells(np.array([*frame, 20 + 0j]))
     assert [len(ring) - 1 for ring in found] == [36, 12, 12]
     assert [np.sign(rings.signed_area(ring)) for ring in found] == [1, -1, 1]
+
+
+def test_tracing_a_route_shuffles_only_the_ports_at_its_ends(spark):
+    houses, stops = along(spark, "house_id", 1, 3.5), along(spark, "stop_id", 1, 0.5)
+    catchments = walks.stop_catchments(houses, stops, street(spark, 20_000))
+    with measured_plans(spark) as steps:
+        (route,) = rankings.best_routes(catchments).collect()
+    assert route.node_path == [1, 2, 3] and rows_shuffled(steps) < 20_000 / 4
