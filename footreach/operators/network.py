@@ -135,7 +135,9 @@ class Network:
         """
         if self.stored_turns is not None:
             return self.stored_turns
-        edges, key = self.staged()._directed(), ("way_id", "seq", "forward")
+        segments = self.segments.drop("lon1", "lat1", "lon2", "lat2", *PROJECTED_ENDS)
+        segments = segments if self.is_staged else stage(segments, "segments", is_bulky=True)
+        edges, key = replace(self, segments=segments)._directed(), ("way_id", "seq", "forward")
         arriving = edges.selectExpr(
             *self.scope,
             "dst AS via_node",

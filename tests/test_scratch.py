@@ -41,3 +41,10 @@ def test_freeing_shuffles_leaves_the_session_as_it_was(spark):
     with scratch.freeing_shuffles(chosen):
         assert chosen.conf.get(CLEANUP) == "false"
     assert chosen.conf.get(CLEANUP, None) == "false"
+
+
+def test_turns_alone_are_made_without_storing_any_position(spark, odd_world):
+    network = whole_network(spark, odd_world.folder)
+    turns = network.turns()
+    assert not {"lon1", "lat1", "lon2", "lat2"} & set(pq.read_schema(files_of(turns)[0]).names)
+    assert sorted(rows_of(turns)) == sorted(rows_of(network.staged().turns()))
