@@ -8,8 +8,9 @@ from footreach.operators import changes, extracts
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
 from footreach.sources.tables import SCHEMAS, StreetMap
+from tests.comparing import rows_of
 from tests.plans import bytes_shuffled, measured_plans
-from tests.test_volumes import along
+from tests.test_volumes import along, street
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +43,11 @@ def test_editing_cropping_and_filtering_shuffle_the_tags_of_a_way_once(spark):
         kept = extracts.filter_by_tag(extracts.crop_to_areas(edited, areas), scope=["area_id"])
         assert sorted(way.way_id for way in kept.ways.collect()) == list(range(1, 500))
     assert bytes_shuffled(steps) < 500 * 4000 * 1.5
+
+
+def test_a_network_is_put_in_spatial_order_without_shuffling_projected_positions(spark):
+    network = street(spark, 2000).staged()
+    with measured_plans(spark) as steps:
+        clustered = network.clustered()
+    assert sorted(rows_of(clustered.segments)) == sorted(rows_of(network.segments))
+    assert bytes_shuffled(steps) < 2000 * 8 * (len(network.segments.columns) - 1)
