@@ -7,6 +7,7 @@ import pytest
 from footreach.operators import changes, extracts
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
+from footreach.operators.snapping import snap_to_network
 from footreach.sources.tables import SCHEMAS, StreetMap
 from tests.comparing import rows_of
 from tests.plans import bytes_shuffled, measured_plans
@@ -51,3 +52,12 @@ def test_a_network_is_put_in_spatial_order_without_shuffling_projected_positions
         clustered = network.clustered()
     assert sorted(rows_of(clustered.segments)) == sorted(rows_of(network.segments))
     assert bytes_shuffled(steps) < 2000 * 8 * (len(network.segments.columns) - 1)
+
+
+def test_snapping_to_an_area_shuffles_only_the_geometry_of_its_segments(spark):
+    ways = spark.range(3000).selectExpr("id AS way_id", "1L AS area_id")
+    by_area = street(spark, 3000).staged().on_ways(ways, ["area_id"])
+    points = along(spark, "id", 1, 7.5).selectExpr("*", "1L AS area_id")
+    with measured_plans(spark) as steps:
+        (snap,) = snap_to_network(points, by_area).collect()
+    assert (snap.way_id, snap.snap_mm) == (7, 0) and bytes_shuffled(steps) < 3000 * 120
