@@ -4,14 +4,15 @@ import json
 
 import pytest
 
-from footreach.operators import changes, extracts
+from footreach.operators import changes, comparisons, extracts
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
 from footreach.operators.snapping import snap_to_network
 from footreach.sources.tables import SCHEMAS, StreetMap
 from tests.comparing import rows_of
 from tests.plans import bytes_shuffled, measured_plans
-from tests.test_volumes import along, street
+from tests.test_scratch import files_of
+from tests.test_volumes import STEP_MM, along, street
 
 
 @pytest.fixture(autouse=True)
@@ -61,3 +62,15 @@ def test_snapping_to_an_area_shuffles_only_the_geometry_of_its_segments(spark):
     with measured_plans(spark) as steps:
         (snap,) = snap_to_network(points, by_area).collect()
     assert (snap.way_id, snap.snap_mm) == (7, 0) and bytes_shuffled(steps) < 3000 * 120
+
+
+def test_a_network_that_loses_a_way_is_not_copied_and_its_points_snap_anew(spark):
+    full = street(spark, 40).staged()
+    filtered = full.on_ways(spark.range(39).toDF("way_id"))
+    assert set(files_of(full.segments)) <= set(files_of(filtered.staged().segments))
+    houses = along(spark, "house_id", 2, "20 + id * 20")
+    houses = houses.selectExpr("house_id", "83.0002D AS lon", "lat")
+    (moved,) = comparisons.filter_loss(houses, along(spark, "stop_id", 1), full, filtered).collect()
+    aside = moved.full_distance - 40 * STEP_MM / 1000
+    expected = 39 * STEP_MM / 1000 + abs(complex(aside, STEP_MM / 1000))
+    assert moved.house_id == 1 and moved.filtered_distance == pytest.approx(expected, abs=0.1)
