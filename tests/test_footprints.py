@@ -8,9 +8,10 @@ from footreach.operators import changes, comparisons, extracts
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
 from footreach.operators.snapping import snap_to_network
+from footreach.sources.store import AreaStore
 from footreach.sources.tables import SCHEMAS, StreetMap
 from tests.comparing import rows_of
-from tests.plans import bytes_shuffled, measured_plans
+from tests.plans import bytes_shuffled, measured_plans, rows_shuffled
 from tests.test_scratch import files_of
 from tests.test_volumes import STEP_MM, along, street
 
@@ -74,3 +75,14 @@ def test_a_network_that_loses_a_way_is_not_copied_and_its_points_snap_anew(spark
     aside = moved.full_distance - 40 * STEP_MM / 1000
     expected = 39 * STEP_MM / 1000 + abs(complex(aside, STEP_MM / 1000))
     assert moved.house_id == 1 and moved.filtered_distance == pytest.approx(expected, abs=0.1)
+
+
+@pytest.mark.parametrize("count", [3, 100])
+def test_rows_are_shuffled_into_a_store_only_for_many_areas(spark, tmp_path, count):
+    store = AreaStore(spark, str(tmp_path))
+    rows = spark.range(5000).selectExpr("id", f"id % {count} AS area_id")
+    with measured_plans(spark) as steps:
+        store.replace(spark.range(count).toDF("area_id"), {"rows": rows})
+    assert sorted(rows_of(store.read("rows"))) == sorted(rows_of(rows))
+    assert rows_shuffled(steps) == (5000 if count == 100 else 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
