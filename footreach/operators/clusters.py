@@ -138,23 +138,31 @@ def batch_catchments(
     network: Network,
     radius: float = DEFAULT_RADIUS_M,
     stacked: bool = False,
+    known_snaps: DataFrame | None = None,
 ) -> Catchments:
     """The pairs of ``anchor_pairs``, for projected destinations, ready to be routed."""
     shape = Shape(radius, ANCHOR_BUFFER_SIDES, "anchor_x", "anchor_y")
     origins = batches.select("stop_id", "lon", "lat", "x", "y", shape.x, shape.y)
     tiling = _tiling_for(origins, radius)
-    return snap_catchments(origins, destinations, network, shape, tiling, stacked)
+    return snap_catchments(
+        origins, destinations, network, shape, tiling, stacked, known_snaps=known_snaps
+    )
 
 
 def batched_catchments(
-    houses: DataFrame, stops: DataFrame, network: Network, radius: float = DEFAULT_RADIUS_M
+    houses: DataFrame,
+    stops: DataFrame,
+    network: Network,
+    radius: float = DEFAULT_RADIUS_M,
+    known_snaps: DataFrame | None = None,
 ) -> Catchments:
     """The clustered counterpart of ``walks.stop_catchments``."""
     cut = partial(stop_batches, stops, houses, radius, plane=network.require_plane())
     batches, network = side_by_side(stops.sparkSession, cut, network.staged)
     alike = ["lon", "lat", "x", "y", "anchor_x", "anchor_y"]
     distinct = stage(aggregate(batches, alike, "min(stop_id) AS stop_id"), "origins")
-    return batch_catchments(distinct, sites(houses, plane=network.plane), network, radius)
+    destinations = sites(houses, plane=network.plane)
+    return batch_catchments(distinct, destinations, network, radius, known_snaps=known_snaps)
 
 
 def _tiling_for(batches: DataFrame, radius: float) -> Tiling:

@@ -1,12 +1,14 @@
 """Networks, crops and comparisons shuffle and store their large tables seldom, and narrowly."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
 
 from footreach.operators import changes, comparisons, extracts
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
+from footreach.operators.routing import catchments
 from footreach.operators.snapping import snap_to_network
 from footreach.sources.store import AreaStore
 from footreach.sources.tables import SCHEMAS, StreetMap
@@ -86,3 +88,12 @@ def test_rows_are_shuffled_into_a_store_only_for_many_areas(spark, tmp_path, cou
     assert sorted(rows_of(store.read("rows"))) == sorted(rows_of(rows))
     assert rows_shuffled(steps) == (5000 if count == 100 else 0)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_both_methods_share_one_search_for_snaps(spark, monkeypatch):
+    search = Mock(wraps=catchments.snap_to_network)
+    monkeypatch.setattr(catchments, "snap_to_network", search)
+    monkeypatch.setattr("footreach.operators.snapping.snap_to_network", search)
+    houses, stops = along(spark, "house_id", 20), along(spark, "stop_id", 1)
+    assert comparisons.batched_method_gap(houses, stops, street(spark, 30)).isEmpty()
+    assert search.call_count == 1
