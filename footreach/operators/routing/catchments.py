@@ -313,7 +313,10 @@ def _route_in_window(
         groups = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
     pairs = pairs_within(centres, places, shape.radius + _SLACK_M, groups=groups)
     runs = [contenders(start, end, *ends.route(searcher[start], end)) for start, end in pairs]
-    start, end, cost, is_final = contenders(*map(np.concatenate, zip(*runs, strict=True)))
+    trips = contenders(*map(np.concatenate, zip(*runs, strict=True)))
+    # Side by side, the walks of a destination store it once and are summed up before a shuffle.
+    order = np.argsort(trips[1], kind="stable")
+    start, end, cost, is_final = (column[order] for column in trips)
     return pa.table(
         {
             **{name: starts[name].take(start) for name in (*scope, "origin", "totals")},

@@ -3,9 +3,10 @@
 import json
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from footreach.operators import changes, comparisons, extracts
+from footreach.operators import changes, comparisons, extracts, walks
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
 from footreach.operators.routing import catchments
@@ -97,3 +98,11 @@ def test_both_methods_share_one_search_for_snaps(spark, monkeypatch):
     houses, stops = along(spark, "house_id", 20), along(spark, "stop_id", 1)
     assert comparisons.batched_method_gap(houses, stops, street(spark, 30)).isEmpty()
     assert search.call_count == 1
+
+
+def test_the_walks_to_a_position_are_stored_side_by_side(spark):
+    houses, stops = along(spark, "house_id", 30), along(spark, "stop_id", 10, "id * 3")
+    routed = walks.stop_catchments(houses, stops, street(spark, 30)).walks("destination.lat")
+    stored = [lat for file in files_of(routed) for lat in pq.read_table(file)["lat"].to_pylist()]
+    assert len(stored) == 300
+    assert sum(one != other for one, other in zip(stored, stored[1:], strict=False)) == 29
