@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from footreach.operators import changes, comparisons, extracts, walks
+from footreach.operators import changes, comparisons, extracts, rankings, walks
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
 from footreach.operators.routing import catchments
@@ -106,3 +106,11 @@ def test_the_walks_to_a_position_are_stored_side_by_side(spark):
     stored = [lat for file in files_of(routed) for lat in pq.read_table(file)["lat"].to_pylist()]
     assert len(stored) == 300
     assert sum(one != other for one, other in zip(stored, stored[1:], strict=False)) == 29
+
+
+def test_foot_traffic_traces_its_routes_without_the_positions_of_houses(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "trace_routes", Mock(wraps=rankings.trace_routes))
+    houses = along(spark, "house_id", 2, "id + 1.5").selectExpr("*", "3 AS residents")
+    found = rankings.foot_traffic(houses, along(spark, "stop_id", 1, 0.5), street(spark, 5))
+    assert sorted(rows_of(found)) == [(0, 2, 6, 1), (1, 2, 6, 1), (2, 1, 3, 1)]
+    assert "lat:" not in rankings.trace_routes.call_args.args[1].schema.simpleString()
