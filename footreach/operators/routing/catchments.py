@@ -207,13 +207,14 @@ def snap_catchments(
     shape = replace(shape, is_on_sphere=network.is_on_sphere)
     scope = [name for name in network.scope if name not in shared_by]
     centre = [*scope, f"{shape.x} AS x", f"{shape.y} AS y"]
+    projected = network.plane.columns()
 
     def sites_in_range() -> DataFrame:
         # Both joins then share the two tables and their summaries.
         centres, points = side_by_side(
             spark,
             partial(stage, origins.selectExpr(*centre, "struct(*) AS origin"), "origins"),
-            partial(stage, destinations, "destinations"),
+            partial(stage, destinations, "destinations", is_bulky=True),
         )
         starts, finishes = side_by_side(
             spark,
@@ -224,16 +225,18 @@ def snap_catchments(
         found = union_all([starts, finishes.selectExpr("*", "false AS is_origin")])
         for name, values in shared_by.items():
             found = found.selectExpr("*", f"explode({values}) AS {name}")
-        return stage(found, "sites", is_bulky=True)
+        # Projected positions are derived on reading, so that snapping does not carry them along.
+        return stage(found.drop("x", "y"), "sites", is_bulky=True)
 
     network, sites = side_by_side(spark, network.staged, sites_in_range)
 
     def tiled() -> tuple[TiledGraph, Plan]:
-        graph = tile_network(network, tiling)
-        centres = sites.where("is_origin").selectExpr(*shared_by, *centre)
-        return graph, _plan(graph, centres, sites.where("NOT is_origin"), shape.radius)
+        graph, placed = tile_network(network, tiling), sites.selectExpr("*", *projected)
+        centres = placed.where("is_origin").selectExpr(*shared_by, *centre)
+        return graph, _plan(graph, centres, placed.where("NOT is_origin"), shape.radius)
 
     snapped, (graph, plan) = side_by_side(spark, lambda: snap(sites, network), tiled)
+    snapped = snapped.selectExpr("*", *projected)
     return Catchments(
         graph,
         snapped.where("is_origin").select(*origins.columns, *shared_by, *SNAP_COLUMNS),

@@ -114,3 +114,11 @@ def test_foot_traffic_traces_its_routes_without_the_positions_of_houses(spark, m
     found = rankings.foot_traffic(houses, along(spark, "stop_id", 1, 0.5), street(spark, 5))
     assert sorted(rows_of(found)) == [(0, 2, 6, 1), (1, 2, 6, 1), (2, 1, 3, 1)]
     assert "lat:" not in rankings.trace_routes.call_args.args[1].schema.simpleString()
+
+
+def test_snapped_points_are_stored_without_their_projection(spark):
+    houses, network = along(spark, "house_id", 5), street(spark, 5)
+    snapped = walks.stop_catchments(houses, along(spark, "stop_id", 1), network).destinations
+    assert not {"x", "y"} & set(pq.read_schema(files_of(snapped)[0]).names)
+    expected = houses.selectExpr(*network.plane.columns())
+    assert sorted(rows_of(snapped.select("x", "y"))) == sorted(rows_of(expected))
