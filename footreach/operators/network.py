@@ -99,8 +99,8 @@ class Network:
         """
         if self.is_staged:
             return self
-        stored = stage(self.segments.drop(*PROJECTED_ENDS), "segments", is_bulky=True)
-        segments = with_projected_ends(stored, self.plane).select(*self.segments.columns)
+        stored = stage(self.packing.pack(self.segments), "segments", is_bulky=True)
+        segments = self.packing.unpack(stored).select(*self.segments.columns)
         return replace(self, segments=segments, is_staged=True)
 
     def clustered(self) -> "Network":
@@ -291,11 +291,13 @@ def _measured(
     spans: DataFrame, nodes: DataFrame, flags: Sequence[str], scope: Sequence[str], plane: Albers
 ) -> DataFrame:
     """Node pairs with their length, and the positions and ``flags`` of both nodes."""
+    nodes = pack_positions(nodes.select("node_id", *scope, "lon", "lat", *flags))
     for end in (1, 2):
-        columns = [f"{name} AS {name}{end}" for name in ("lon", "lat", *flags)]
+        columns = [f"{name} AS {name}{end}" for name in nodes.drop("node_id", *scope).columns]
         at_end = nodes.selectExpr(f"node_id AS node{end}", *scope, *columns)
         # Nodes are about as many as segments, so a broadcast costs more than it saves.
         spans = spans.join(at_end.hint("merge"), [f"node{end}", *scope])
+    spans = unpack_positions(spans, *BOTH_ENDS)
     length = f"{haversine_mm('lon1', 'lat1', 'lon2', 'lat2')} AS length_mm"
     return with_projected_ends(spans.selectExpr("*", length), plane)
 

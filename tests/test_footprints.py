@@ -122,3 +122,11 @@ def test_snapped_points_are_stored_without_their_projection(spark):
     assert not {"x", "y"} & set(pq.read_schema(files_of(snapped)[0]).names)
     expected = houses.selectExpr(*network.plane.columns())
     assert sorted(rows_of(snapped.select("x", "y"))) == sorted(rows_of(expected))
+
+
+def test_a_staged_network_holds_map_positions_as_whole_numbers(spark):
+    network = street(spark, 100)
+    segments = network.staged().segments
+    assert "double" not in map(str, pq.read_schema(files_of(segments)[0]).types)
+    starts = segments.select("node1", "lon1", "lat1")
+    assert sorted(rows_of(starts)) == sorted(rows_of(along(spark, "node_id", 100)))
