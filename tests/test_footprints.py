@@ -130,3 +130,12 @@ def test_a_staged_network_holds_map_positions_as_whole_numbers(spark):
     assert "double" not in map(str, pq.read_schema(files_of(segments)[0]).types)
     starts = segments.select("node1", "lon1", "lat1")
     assert sorted(rows_of(starts)) == sorted(rows_of(along(spark, "node_id", 100)))
+
+
+def test_nodes_are_projected_after_they_are_gathered(spark):
+    network = street(spark, 2000).staged()
+    with measured_plans(spark) as steps:
+        found = rows_of(network.nodes().select("node_id", "x", "y"))
+    expected = along(spark, "node_id", 2001).selectExpr("node_id", *network.plane.columns())
+    assert sorted(found) == sorted(rows_of(expected))
+    assert bytes_shuffled(steps) < rows_shuffled(steps) * 56
