@@ -15,14 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footreach.functions import planar
 from footreach.functions.geodesy import is_placed
 from footreach.kernels.arrays import joined
 from footreach.kernels.digraph import component_roots
 from footreach.operators.frames import aggregate, attach, task_count, union_all
+from footreach.operators.joins import broadcast_if_small, likely_matches
 from footreach.operators.network import Network
-from footreach.operators.snapping import snap_stacked
+from footreach.operators.snapping import snap_to_network
 from footreach.operators.topology import node_islands
 from footreach.session import side_by_side
 from footreach.sources.scratch import stage, stage_and_count
@@ -30,7 +32,10 @@ from footreach.sources.scratch import stage, stage_and_count
 _SEGMENT = ["way_id", "seq"]
 _WEIGHTS = ["n_houses", "residents"]
 _EDGES = "u long, v long, way_id long, seq int, n_houses long, residents long, region int"
-_NESTED_CELLS_M = (256_000.0, 16_000.0, 1_000.0)
+_CELL_M = 1_000.0
+# Regions follow squares of 256, of 16 and of single cells.
+_NESTING_BITS = (8, 4, 0)
+_ISLAND_BYTES = 48
 
 
 def critical_segments(
@@ -45,13 +50,15 @@ def critical_segments(
     loads, islands = side_by_side(
         houses.sparkSession, lambda: _loads(houses, stops, network), lambda: node_islands(network)
     )
-    segments = network.segments.select(*_SEGMENT, "node1", "node2", "x1", "y1")
+    cell = f"{planar.cell_of('x1', 'y1', _CELL_M)} AS cell"
+    segments = network.segments.selectExpr(*_SEGMENT, "node1", "node2", cell)
     segments = attach(segments, islands.toDF("node1", "island"), ["node1"])
     segments = segments.join(loads, _SEGMENT, "left").fillna(0, [*_WEIGHTS, "has_stop"])
-    segments, count = stage_and_count(segments, "loaded-segments")
+    segments, count = stage_and_count(segments, "loaded-segments", is_bulky=True)
     elsewhere = (f"sum((1 - has_stop) * {name}) AS other_{name}" for name in _WEIGHTS)
     served = aggregate(segments, ["island"], "sum(has_stop) AS stop_segments", *elsewhere)
-    segments = attach(segments, served.where("stop_segments > 0"), ["island"], "inner")
+    served, n_served = stage_and_count(served.where("stop_segments > 0"), "islands")
+    segments = segments.join(broadcast_if_small(served, n_served * _ISLAND_BYTES), "island")
 
     # Closing the only segment with stops strands a whole island, even where it lies on a loop.
     is_sole = "has_stop = 1 AND stop_segments = 1"
@@ -62,11 +69,17 @@ def critical_segments(
         f"if({is_sole}, NULL, way_id) AS way_id",
         "seq",
         *(f"(1 - has_stop) * {name} AS {name}" for name in _WEIGHTS),
-        f"array({', '.join(planar.cell_of('x1', 'y1', size) for size in _NESTED_CELLS_M)}) cells",
+        "cell",
     )
     regions = task_count(edges, count / region_edges)
-    edges = edges.repartitionByRange(regions, "cells", "way_id", "seq")
-    edges = stage(edges.selectExpr("* EXCEPT (cells)", "spark_partition_id() AS region"), "edges")
+    squares = (
+        F.expr(f"shiftright({number}, {bits})")
+        for bits in _NESTING_BITS
+        for number in planar.cell_place("cell")
+    )
+    edges = edges.repartitionByRange(regions, *squares, "way_id", "seq")
+    edges = edges.selectExpr("* EXCEPT (cell)", "spark_partition_id() AS region")
+    edges = stage(edges, "edges", is_bulky=True)
     return union_all([sole, *_bridges(edges, regions, region_edges)]).where("n_houses > 0")
 
 
@@ -74,7 +87,9 @@ def _loads(houses: DataFrame, stops: DataFrame, network: Network) -> DataFrame:
     homes = houses.selectExpr("lon", "lat", "residents", "0 AS is_stop")
     points = union_all([homes, stops.selectExpr("lon", "lat", "1 AS is_stop")]).where(is_placed())
     measures = "sum(1 - is_stop) n_houses", "sum(residents) residents", "max(is_stop) has_stop"
-    return aggregate(snap_stacked(points, network), _SEGMENT, *measures)
+    snapped = snap_to_network(aggregate(points, ["lon", "lat"], *measures), network)
+    totals = (f"sum({name}) AS {name}" for name in _WEIGHTS)
+    return aggregate(snapped, _SEGMENT, *totals, "max(has_stop) AS has_stop")
 
 
 def _bridges(edges: DataFrame, regions: int, region_edges: int) -> list[DataFrame]:
@@ -82,7 +97,8 @@ def _bridges(edges: DataFrame, regions: int, region_edges: int) -> list[DataFram
     while True:
         visits = edges.selectExpr("explode(array(u, v)) AS vertex", "region").dropna()
         spans = aggregate(visits, ["vertex"], "min(region) != max(region) AS is_shared")
-        borders = attach(visits, spans.where("is_shared"), ["vertex"], "inner")
+        shared = stage(spans.where("is_shared").select("vertex"), "borders", is_bulky=True)
+        borders = likely_matches(visits, shared, ["vertex"]).join(shared, "vertex", "left_semi")
         borders = borders.selectExpr("vertex", "region AS side").repartition(regions, "side")
         grouped = edges.repartition(regions, "region").groupBy("region")
         reduced = grouped.cogroup(borders.groupBy("side")).applyInArrow(_reduce_region, _EDGES)

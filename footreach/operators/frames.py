@@ -28,11 +28,12 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
     straight from a shuffle, which is not so when ``table`` was just grouped by the same keys.
-    Joining on a hash of the keys as well gives the join shuffles of its own.
+    Joining on a hash of the keys as well gives the join shuffles of its own. One bit of it is
+    enough for that, and unlike a whole hash it compresses.
     """
-    digest = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    digest = f"xxhash64({', '.join(keys)}) & 1 AS _key_hash"
     joined = rows.selectExpr("*", digest).join(
-        table.selectExpr("*", digest), ["_key_hash", *keys], how
+        table.selectExpr("*", digest), [*keys, "_key_hash"], how
     )
     added = [name for name in table.columns if name not in keys]
     return joined.selectExpr(*map(quoted, [*rows.columns, *added]))

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 
-from footreach.operators import changes, comparisons, extracts, rankings, walks
+from footreach.operators import bottlenecks, changes, comparisons, extracts, rankings, walks
 from footreach.operators.areas import index_areas
 from footreach.operators.packing import pack_positions, unpack_positions
 from footreach.operators.routing import catchments
@@ -139,3 +139,12 @@ def test_nodes_are_projected_after_they_are_gathered(spark):
     expected = along(spark, "node_id", 2001).selectExpr("node_id", *network.plane.columns())
     assert sorted(found) == sorted(rows_of(expected))
     assert bytes_shuffled(steps) < rows_shuffled(steps) * 56
+
+
+def test_the_search_for_bridges_shuffles_only_the_vertices_on_a_border_twice(spark):
+    houses = along(spark, "house_id", 2, 3.5).selectExpr("*", "4 AS residents")
+    stops, network = along(spark, "stop_id", 1, 0.5), street(spark, 4000).staged()
+    with measured_plans(spark) as steps:
+        found = rows_of(bottlenecks.critical_segments(houses, stops, network))
+    assert sorted(found) == [(way, 0, 2, 8) for way in range(3)]
+    assert rows_shuffled(steps) < 4000 * 11.5
