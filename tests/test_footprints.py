@@ -1,6 +1,7 @@
 """Networks, crops and comparisons shuffle and store their large tables seldom, and narrowly."""
 
 import json
+from dataclasses import replace
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -148,3 +149,22 @@ def test_the_search_for_bridges_shuffles_only_the_vertices_on_a_border_twice(spa
         found = rows_of(bottlenecks.critical_segments(houses, stops, network))
     assert sorted(found) == [(way, 0, 2, 8) for way in range(3)]
     assert rows_shuffled(steps) < 4000 * 11.5
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """A list that grows whenever the links of a graph are sent to their windows."""
+    calls, run = [], catchments.TiledGraph.run
+    monkeypatch.setattr(catchments.TiledGraph, "run", lambda *given: calls.append(1) or run(*given))
+    return calls
+
+
+def test_the_walks_out_and_home_share_one_shuffle_of_the_links(spark, passes):
+    network = street(spark, 10)
+    one_way = "if(way_id = 5, NULL, backward_ms) AS backward_ms"
+    segments = network.segments.selectExpr("* EXCEPT (backward_ms)", one_way)
+    houses, stops = along(spark, "house_id", 2, "id * 5 + 3.5"), along(spark, "stop_id", 1, 0.5)
+    found = comparisons.return_walks(houses, stops, replace(network, segments=segments))
+    near, far = (pytest.approx(steps * STEP_MM / 1000, abs=0.02) for steps in (3, 8))
+    assert sorted(rows_of(found)) == [(0, near, near, False), (1, far, float("inf"), True)]
+    assert len(passes) == 1
