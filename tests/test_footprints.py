@@ -168,3 +168,13 @@ def test_the_walks_out_and_home_share_one_shuffle_of_the_links(spark, passes):
     near, far = (pytest.approx(steps * STEP_MM / 1000, abs=0.02) for steps in (3, 8))
     assert sorted(rows_of(found)) == [(0, near, near, False), (1, far, float("inf"), True)]
     assert len(passes) == 1
+
+
+def test_closed_and_open_barriers_share_one_shuffle_of_the_links(spark, passes):
+    network = street(spark, 10)
+    fence = "node1 = 5 AS barrier1", "node2 = 5 AS barrier2"
+    segments = network.segments.selectExpr("* EXCEPT (barrier1, barrier2)", *fence)
+    houses, stops = along(spark, "town_id", 3, "id * 2 + 3.5"), along(spark, "stop_id", 1, 0.5)
+    found = comparisons.barrier_opening_gain(houses, stops, replace(network, segments=segments))
+    assert sorted(rows_of(found)) == [(town, 1, int(town > 0), 0, 0, 0) for town in range(3)]
+    assert len(passes) == 1
